@@ -2,10 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import to_amount
@@ -65,11 +63,10 @@ def _score(cells: DataFrame, listings: DataFrame) -> DataFrame:
     for name in _FEATURES:
         low, median, high = summary[name] or (0, 0, 0)
         tamed.append(f"least(greatest(coalesce({name}, {median}D), {low}D), {high}D) AS {name}")
-    stages = [
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=_REGULARIZATION),
-    ]
-    predicted = Pipeline(stages=stages).fit(cells.selectExpr(*tamed)).transform(
-        listings.selectExpr(*tamed)
-    )
-    return predicted.withColumn("sale_probability", vector_to_array("probability")[1])
+    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    regression = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION)
+    model = regression.fit(assembler.transform(cells.selectExpr(*tamed)))
+    terms = (f"{float(weight)}D * {name}" for name, weight in zip(_FEATURES, model.coefficients))
+    log_odds = " + ".join([f"{model.intercept}D", *terms])
+    probability = f"1 / (1 + exp(-({log_odds}))) AS sale_probability"
+    return listings.selectExpr(*tamed).selectExpr("*", probability)

@@ -20,7 +20,7 @@ REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 # Unicode noncharacters, which the standard sets aside for a program's own use.
 _OPEN, _CLOSE, _END = "\ufdd0", "\ufdd1", "\ufdd2"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _SHORT_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_FRAGILE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
@@ -29,28 +29,21 @@ Path = Sequence[str]
 
 
 def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column ``name``: the expression ``text`` parsed, or null if it is no JSON.
+    """Add the column ``name``: the expression ``text`` parsed, or null if it is no JSON.
 
-    The column comes out of a generator, so that filters on it are not pushed below it, where each
-    of them would parse the text again.
+    Read it with the accessors of this module. It comes out of a generator, so that filters on it
+    are not pushed below it, where each of them would parse the text again.
     """
     rows.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
     closing, marked_number = f',"{_END}"]', f'$1"{_OPEN}$2{_CLOSE}"'
     wrapped = f"concat('[', {text}, {literal(closing)})"
     marked = f"regexp_replace({wrapped}, {literal(_NEXT_FRAGILE_NUMBER)}, {literal(marked_number)})"
     complete = f"try_variant_get(_wrapped, '$[1]', 'string') = {literal(_END)}"
-    document = f"if({complete}, try_variant_get(_wrapped, '$[0]'), NULL)"
-    return (
-        rows.selectExpr("*", f"try_parse_json({marked}) AS _wrapped")
-        .selectExpr("* EXCEPT (_wrapped)", f"explode(array({document})) AS {name}")
+    return rows.selectExpr("*", f"try_parse_json({marked}) AS _wrapped").selectExpr(
+        "* EXCEPT (_wrapped)", f"explode(array(if({complete}, _wrapped, NULL))) AS {name}"
     )
 
 
-def marked_text(document: str, path: Path) -> str:
-    """``json_text`` before ``unmarked``, for callers that choose among many paths first."""
-    return f"try_variant_get({document}, {_variant_path(path)}, 'string')"
-
-
 def unmarked(text: str) -> str:
     """Text taken from a document, with its numbers as they were written."""
     opening, closing = literal(f'"{_OPEN}'), literal(f'{_CLOSE}"')
@@ -62,12 +55,12 @@ def json_text(document: str, path: Path) -> str:
 
     Strings give their content, and arrays and objects compact JSON with sorted keys.
     """
-    return unmarked(marked_text(document, path))
+    return unmarked(_marked_text(document, path))
 
 
 def json_string(document: str, path: Path) -> str:
     """The content of the string at a path; null if the value there is anything else."""
-    text = marked_text(document, path)
+    text = _marked_text(document, path)
     is_string = f"schema_of_variant(try_variant_get({document}, {_variant_path(path)})) = 'STRING'"
     return f"CASE WHEN {is_string} AND NOT startswith({text}, {literal(_OPEN)}) THEN {text} END"
 
@@ -80,8 +73,17 @@ def json_source(document: str, path: Path) -> str:
 
 def marked_elements(document: str) -> str:
     """The texts of an array's elements, each still to be ``unmarked``; null for a non-array."""
-    return f"try_variant_get({document}, '$', 'array<string>')"
+    return f"try_variant_get({document}, {_variant_path(())}, 'array<string>')"
+
+
+def marked_members(document: str, path: Path) -> str:
+    """The texts in the object at a path by key, each still to be ``unmarked``; else null."""
+    return f"try_variant_get({document}, {_variant_path(path)}, 'map<string, string>')"
+
+
+def _marked_text(document: str, path: Path) -> str:
+    return f"try_variant_get({document}, {_variant_path(path)}, 'string')"
 
 
 def _variant_path(path: Path) -> str:
-    return literal("$" + "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in path))
+    return literal("$[0]" + "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in path))

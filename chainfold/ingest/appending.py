@@ -40,8 +40,8 @@ class Appended:
 class NewEvents:
     """The events of some logs that a store lacks: decoded once, numbered and ready to append.
 
-    Logs need a ``log_id``, an ``output_id``, a ``ts`` and what the decoder needs. If ``buckets``
-    names the only ones that they lie in, just those are checked for stored events.
+    Logs need a ``log_id``, a ``ts`` and what the decoder needs. If ``buckets`` names the only ones
+    that they lie in, just those are checked for stored events.
     """
 
     def __init__(
@@ -54,7 +54,8 @@ class NewEvents:
     ):
         self._store, self._decoder, self._buckets = store, decoder, buckets
         decoded = decoder.decode(decoder.route(logs)).selectExpr(
-            *("log_id", "contract_id", "block_height", "tx_hash", "output_id", "ts"),
+            *("log_id", "contract_id", "block_height", "tx_hash", "ts"),
+            "output_id" if "output_id" in logs.columns else "CAST(NULL AS string) AS output_id",
             *("rule_no", "event_table", "event_hash", *(slot.name for slot in decoder.slots)),
             f"if(rejected, '{_REJECTED}', coalesce(event_table, '{_UNMAPPED}')) AS target",
             "if(rejected OR event_table IS NULL, log_id, NULL) AS _kept_apart",

@@ -1,18 +1,20 @@
 """Turning routed logs into typed values, for any number of event tables in one pass.
 
-Tables share a few typed *slots*: the second amount of every table is decoded into the column
-``_number1``, its first string into ``_text0``, and so on. The plan therefore grows with the widest
-table and not with the number of tables, rows stay narrow through shuffles, and getting a table's
+The rules enter the plan as data: a constant array of *layouts* says where each value of a log is,
+and one expression per type reads them all. Tables then share a few typed *slots*: the first string
+of every table lands in the column ``_text0``, its second amount in ``_number1``, and so on. The plan
+stays small however many rules there are, rows stay narrow through shuffles, and getting a table's
 own columns back is only a renaming.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+import json
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from chainfold.functions.documents import marked_text, unmarked
+from chainfold.functions.documents import marked_members, unmarked
 from chainfold.functions.numbers import AMOUNT, to_amount, to_bigint
 from chainfold.functions.sql import any_of, first_match, literal, one_of, translate
 from chainfold.functions.text import (
@@ -25,26 +27,33 @@ from chainfold.functions.text import (
 )
 from chainfold.ingest.routing import competing_rules, may_match, owned_by, route
 from chainfold.operators.grouping import first_per_key
-from chainfold.rules import DELIMITED, JSON, Field, RuleSet
+from chainfold.rules import DELIMITED, JSON, Rule, RuleSet
 
 _SLOT_PREFIXES = {"string": "_text", AMOUNT: "_number", "bigint": "_integer", "boolean": "_flag"}
 
+# Per layout, type and slot: a token's position, or a JSON object's number and a key in it.
+_LAYOUTS_TYPE = "array<array<array<struct<position: int, key: string, kind: string>>>>"
+
 # With more rules than this, searching a log for each type costs more than routing it.
 _MAX_SEARCHED_TYPES = 12
 
 
-@dataclass
+@dataclass(frozen=True)
 class Slot:
-    """A typed column that holds a different column, named in ``columns``, for each table."""
+    """The column that holds, for every table, its ``index``-th column of one type."""
 
-    name: str
     sql_type: str
-    columns: dict[str, str] = field(default_factory=dict)
+    index: int
+
+    @property
+    def name(self) -> str:
+        """The slot's column in decoded logs."""
+        return f"{_SLOT_PREFIXES[self.sql_type]}{self.index}"
 
     @property
     def text(self) -> str:
-        """The column with the selected text before it is typed."""
-        return self.name if self.sql_type == "string" else f"{self.name}_text"
+        """The selected text before it is typed."""
+        return f"get({_of_type('_texts', self.sql_type)}, {self.index})"
 
     @property
     def is_bad(self) -> str:
@@ -62,51 +71,55 @@ class Decoder:
         self.tables = list(rules.tables if tables is None else tables)
         rules.require(self.tables)
         self._competing = competing_rules(rules, self.tables)
-        self._wanted = {
-            n: rule for n, rule in self._competing.items() if rule.event_table in self.tables
-        }
-        self._slots_of = _assign_slots({table: rules.tables[table] for table in self.tables})
-        self.slots = list({s.name: s for slots in self._slots_of.values() for s in slots}.values())
+        self._rules = {n: r for n, r in self._competing.items() if r.event_table in self.tables}
+        self._slots_of = {table: _assign_slots(rules.tables[table]) for table in self.tables}
+        self.slots = list(dict.fromkeys(s for t in self._slots_of.values() for s in t.values()))
+        self._typed_slots = [slot for slot in self.slots if slot.sql_type != "string"]
+        self._objects: dict[tuple[str, ...], list[int]] = defaultdict(list)
+        for number, rule in self._rules.items():
+            for field in rule.fields if rule.parse_mode == JSON else ():
+                self._objects[field.path[:-1]].append(number)
 
     def candidates(self, logs: DataFrame) -> DataFrame:
         """Drop, without parsing them, logs that cannot belong to the tables."""
-        rules = list(self._wanted.values())
+        rules = list(self._rules.values())
         searched = may_match(rules) if len(rules) <= _MAX_SEARCHED_TYPES else "true"
         return logs.where(f"{owned_by(rules)} AND {searched}")
 
     def route(self, logs: DataFrame) -> DataFrame:
         """Add ``event_table``, which is null for logs of no table or of another one."""
-        tables = {number: rule.event_table for number, rule in self._wanted.items()}
+        tables = {number: rule.event_table for number, rule in self._rules.items()}
         event_table = f"{translate('rule_no', tables, 'string')} AS event_table"
         return route(logs, self._competing).selectExpr("*", event_table)
 
     def select(self, logs: DataFrame) -> DataFrame:
         """Only the logs that are routed to the tables, as ``route`` returns them."""
-        return self.route(self.candidates(logs)).where(one_of("rule_no", self._wanted))
+        return self.route(self.candidates(logs)).where(one_of("rule_no", self._rules))
 
     def decode(self, routed: DataFrame) -> DataFrame:
         """Add the slots, ``event_hash``, ``token_count`` and ``rejected`` to routed logs."""
-        typed = [slot for slot in self.slots if slot.sql_type != "string"]
-        steps = [
-            [f"{self._tokens()} AS _tokens", f"{self._key_delimiter()} AS _key_delimiter"],
-            [f"{self._token(slot)} AS {slot.name}_token" for slot in self.slots],
-            [f"{self._text(slot)} AS {slot.text}" for slot in self.slots],
-            [
-                f"if(_tokens IS NULL, {trimmed(slot.text)}, {slot.text}) AS {slot.name}_digits"
-                for slot in typed
-                if slot.sql_type != "boolean"
-            ],
-            [f"{self._value(slot)} AS {slot.name}" for slot in typed],
-            [
-                f"{EVENT_HASH} AS event_hash",
-                "array_size(_tokens) AS token_count",
-                # The generator keeps later filters on the verdict from repeating the decoding.
-                f"explode(array({any_of(slot.is_bad for slot in typed)})) AS rejected",
-            ],
-        ]
-        for columns in filter(None, steps):
-            routed = routed.selectExpr("*", *columns)
-        return routed
+        layouts, layout_number = self._layouts()
+        layout = f"get({layouts}, _layout)"
+        delimited = {n: rule for n, rule in self._rules.items() if rule.parse_mode == DELIMITED}
+        key_delimiters = {number: rule.key_delimiter for number, rule in delimited.items()}
+        split = routed.selectExpr(
+            "*",
+            f"{_tokens(delimited)} AS _tokens",
+            f"{self._members()} AS _members",
+            f"{translate('rule_no', key_delimiters, 'string')} AS _key_delimiter",
+            "array_size(_tokens) AS token_count",
+            f"{layout_number} AS _layout",
+            f"{_texts(layout)} AS _texts",
+        )
+        types = dict.fromkeys(slot.sql_type for slot in self.slots)
+        typed = split.selectExpr(
+            "*",
+            *(f"{_values(sql_type, layout)} AS {_SLOT_PREFIXES[sql_type]}" for sql_type in types),
+            *(f"get({_SLOT_PREFIXES[s.sql_type]}, {s.index}) AS {s.name}" for s in self.slots),
+        )
+        # The generator keeps later filters on the verdict from repeating the decoding.
+        rejected = f"explode(array({any_of(slot.is_bad for slot in self._typed_slots)}))"
+        return typed.selectExpr("*", f"{EVENT_HASH} AS event_hash", f"{rejected} AS rejected")
 
     def events(self, logs: DataFrame) -> DataFrame:
         """The logs that become rows: not rejected, and of each event hash the lowest ``log_id``."""
@@ -115,37 +128,33 @@ class Decoder:
 
     def columns(self, *tables: str) -> dict[str, str]:
         """The value of each column of some tables, for rows that belong to one of them."""
-        sources: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
-        types: dict[str, str] = {}
+        sources: dict[str, dict[Slot, list[str]]] = defaultdict(lambda: defaultdict(list))
         for table in tables:
-            for slot in self._slots_of[table]:
-                name = slot.columns[table]
-                if types.setdefault(name, slot.sql_type) != slot.sql_type:
-                    raise ValueError(f"the tables {tables} disagree on the type of {name}")
-                sources[name][slot.name].append(table)
-        return {
-            name: first_match(
-                (
-                    ("true" if len(users) == len(tables) else one_of("event_table", users), slot)
-                    for slot, users in by_slot.items()
-                ),
-                types[name],
-            )
-            for name, by_slot in sources.items()
-        }
+            for name, slot in self._slots_of[table].items():
+                sources[name][slot].append(table)
+        values = {}
+        for name, users in sources.items():
+            first, *others = users
+            if any(other.sql_type != first.sql_type for other in others):
+                raise ValueError(f"the tables {tables} disagree on the type of {name}")
+            branches = [(one_of("event_table", users[slot]), slot.name) for slot in users]
+            shared = len(users[first]) == len(tables)
+            values[name] = first.name if shared else first_match(branches, first.sql_type)
+        return values
 
     def rule_column(self, slot: Slot) -> str:
         """The name of the column that a row's rule decodes into a slot; null if there is none."""
-        names = {number: each.name for number, each in self._fields(slot)}
+        names = {
+            number: field.name
+            for number, rule in self._rules.items()
+            for field in rule.fields
+            if self._slots_of[rule.event_table][field.name] == slot
+        }
         return translate("rule_no", names, "string")
 
     def bad_columns(self) -> str:
         """The sorted names of the columns for which a log is rejected; null if it is not."""
-        names = [
-            f"if({slot.is_bad}, {self.rule_column(slot)}, NULL)"
-            for slot in self.slots
-            if slot.sql_type != "string"
-        ]
+        names = [f"if({slot.is_bad}, {self.rule_column(slot)}, NULL)" for slot in self._typed_slots]
         listed = f"concat_ws(',', {', '.join([*names, 'NULL'])})"
         return f"if(rejected, sort_array(split({listed}, ',')), NULL)"
 
@@ -155,78 +164,84 @@ class Decoder:
 
     def null_columns(self) -> str:
         """How many of the distinct columns of a row's rule are null."""
-        widths = {n: len({f.name for f in rule.fields}) for n, rule in self._wanted.items()}
+        widths = {n: len({field.name for field in rule.fields}) for n, rule in self._rules.items()}
         return f"{translate('rule_no', widths, 'int')} - {self.filled_columns()}"
 
-    def _fields(self, slot: Slot, parse_mode: str | None = None) -> Iterator[tuple[int, Field]]:
-        for number, rule in self._wanted.items():
-            if parse_mode in (None, rule.parse_mode):
-                column = slot.columns.get(rule.event_table)
-                yield from ((number, each) for each in rule.fields if each.name == column)
-
-    def _by_rule(self, values: Iterable[tuple[int, str]]) -> list[tuple[str, str]]:
-        """Branches that give each rule its first value, one branch per distinct value."""
-        first = dict(reversed(list(values)))
-        rules_of: dict[str, list[int]] = defaultdict(list)
-        for number in sorted(first):
-            rules_of[first[number]].append(number)
-        return [(one_of("rule_no", numbers), value) for value, numbers in rules_of.items()]
-
-    def _tokens(self) -> str:
-        splits = (
-            (number, tokens("log", rule.token_delimiter))
-            for number, rule in self._wanted.items()
-            if rule.parse_mode == DELIMITED
+    def _layouts(self) -> tuple[str, str]:
+        """The constant array of all layouts, and a log's place in it.
+
+        A rule has one layout for each token count that it names, and one for all other logs.
+        """
+        layouts, by_count, by_rule = [], [], {}
+        for number, rule in self._rules.items():
+            for count in sorted({field.token_count for field in rule.fields} - {None}):
+                by_count.append((f"rule_no = {number} AND token_count = {count}", str(len(layouts))))
+                layouts.append(self._layout(rule, count))
+            by_rule[number] = len(layouts)
+            layouts.append(self._layout(rule, None))
+        place = first_match([*by_count, ("true", translate("rule_no", by_rule, "int"))], "int")
+        return f"from_json({literal(json.dumps(layouts))}, '{_LAYOUTS_TYPE}')", place
+
+    def _layout(self, rule: Rule, token_count: int | None) -> list[list[dict | None]]:
+        """Where each slot's text is. A field for this token count wins over one for any count."""
+        fields = [f for count in (token_count, None) for f in rule.fields if f.token_count == count]
+        layout: dict[str, list[dict | None]] = {sql_type: [] for sql_type in _SLOT_PREFIXES}
+        for name, slot in self._slots_of[rule.event_table].items():
+            field = next((field for field in fields if field.name == name), None)
+            if field is None:
+                place = None
+            elif rule.parse_mode == JSON:
+                position = list(self._objects).index(field.path[:-1])
+                place = {"position": position, "key": field.path[-1], "kind": field.kind}
+            else:
+                place = {"position": int(field.selector), "kind": field.kind}
+            layout[slot.sql_type].append(place)
+        return list(layout.values())
+
+    def _members(self) -> str:
+        """The JSON objects that a log's rule takes values from, each as a map."""
+        objects = (
+            f"if({one_of('rule_no', numbers)}, {marked_members('document', path)}, NULL)"
+            for path, numbers in self._objects.items()
         )
-        return first_match(self._by_rule(splits), "array<string>")
-
-    def _key_delimiter(self) -> str:
-        delimiters = ((n, literal(rule.key_delimiter)) for n, rule in self._wanted.items())
-        branches = self._by_rule(delimiters)
-        return branches[0][1] if len(branches) == 1 else first_match(branches, "string")
-
-    def _token(self, slot: Slot) -> str:
-        """The trimmed token of a slot. A field for one layout wins over one for all layouts."""
-        fields = list(self._fields(slot, DELIMITED))
-        layouts = [
-            (f"rule_no = {number} AND size(_tokens) = {each.token_count}", each.selector)
-            for number, each in fields
-            if each.token_count is not None
-        ]
-        general = self._by_rule((n, f.selector) for n, f in fields if f.token_count is None)
-        if not fields:
-            return "CAST(NULL AS string)"
-        return trimmed(f"get(_tokens, {first_match(layouts + general, 'int')})")
-
-    def _text(self, slot: Slot) -> str:
-        choices = []
-        if any(self._fields(slot, DELIMITED)):
-            choices.append(after_first(f"{slot.name}_token", "_key_delimiter"))
-        paths = [(n, marked_text("document", f.path)) for n, f in self._fields(slot, JSON)]
-        if paths:
-            choices.append(unmarked(first_match(self._by_rule(paths), "string")))
-        return f"coalesce({', '.join([*choices, 'CAST(NULL AS string)'])})"
-
-    def _value(self, slot: Slot) -> str:
-        if slot.sql_type == "boolean":
-            readers = {"boolean": to_flag, "bool": is_spelled_true}
-            flags = ((n, readers[each.kind](slot.text)) for n, each in self._fields(slot))
-            return first_match(self._by_rule(flags), "boolean")
-        # A token that is no number reads as 0, whereas such JSON text is bad.
-        read = to_amount if slot.sql_type == AMOUNT else to_bigint
-        return read(f"{slot.name}_digits", otherwise="if(_tokens IS NULL, NULL, 0)")
-
-
-def _assign_slots(tables: dict[str, dict[str, str]]) -> dict[str, list[Slot]]:
-    """The slots of each table, in the order of its columns."""
-    shared: dict[str, Slot] = {}
-    assigned: dict[str, list[Slot]] = {table: [] for table in tables}
-    for table, columns in tables.items():
-        used: Counter[str] = Counter()
-        for column, sql_type in columns.items():
-            name = f"{_SLOT_PREFIXES[sql_type]}{used[sql_type]}"
-            used[sql_type] += 1
-            slot = shared.setdefault(name, Slot(name, sql_type))
-            slot.columns[table] = column
-            assigned[table].append(slot)
-    return assigned
+        return f"CAST(array({', '.join(objects)}) AS array<map<string, string>>)"
+
+
+def _assign_slots(columns: dict[str, str]) -> dict[str, Slot]:
+    types = list(columns.values())
+    return {name: Slot(types[i], types[:i].count(types[i])) for i, name in enumerate(columns)}
+
+
+def _of_type(per_type: str, sql_type: str) -> str:
+    return f"get({per_type}, {list(_SLOT_PREFIXES).index(sql_type)})"
+
+
+def _tokens(rules: dict[int, Rule]) -> str:
+    numbers_of = defaultdict(list)
+    for number, rule in rules.items():
+        numbers_of[rule.token_delimiter].append(number)
+    splits = ((one_of("rule_no", numbers), tokens("log", d)) for d, numbers in numbers_of.items())
+    return first_match(splits, "array<string>")
+
+
+def _texts(layout: str) -> str:
+    """Per type, the texts at the places of a layout. Only delimited logs have a key delimiter."""
+    member = unmarked("get(_members, place.position)[place.key]")
+    token = trimmed("get(_tokens, place.position)")
+    found = f"transform(places, place -> if(place.key IS NULL, {token}, {member}))"
+    cut = f"transform({found}, text -> {after_first('text', '_key_delimiter')})"
+    return f"transform({layout}, places -> {cut})"
+
+
+def _values(sql_type: str, layout: str) -> str:
+    """The texts of one type as values of that type, with null for those that are bad."""
+    texts = _of_type("_texts", sql_type)
+    if sql_type == "string":
+        return texts
+    if sql_type == "boolean":
+        flag = f"if(place.kind = 'bool', {is_spelled_true('text')}, {to_flag('text')})"
+        return f"zip_with({texts}, {_of_type(layout, sql_type)}, (text, place) -> {flag})"
+    # JSON text is trimmed and must then be a number, whereas any other token reads as 0.
+    digits = f"if(_tokens IS NULL, transform({texts}, text -> {trimmed('text')}), {texts})"
+    read = to_amount if sql_type == AMOUNT else to_bigint
+    return f"transform({digits}, text -> {read('text', 'if(_tokens IS NULL, NULL, 0)')})"

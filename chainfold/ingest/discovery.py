@@ -21,7 +21,7 @@ def new_contracts(outputs: DataFrame, rules: RuleSet, registry: DataFrame) -> Da
     events = {number: rule.discover_event for number, rule in templates.items()}
     logs = output_logs(outputs).where(may_match(templates.values()))
     announcements = (
-        route(logs, templates, applies=lambda _: "true")
+        route(logs, templates, any_contract=True)
         .where("rule_no IS NOT NULL")
         .selectExpr(
             "contract_id",

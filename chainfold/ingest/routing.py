@@ -1,12 +1,12 @@
 """Which contracts are tracked, and which rule each of their logs belongs to."""
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from chainfold.functions.documents import json_string, with_document
-from chainfold.functions.sql import any_of, first_match, literal, one_of, translate
+from chainfold.functions.sql import any_of, literal, one_of
 from chainfold.functions.text import first_token
 from chainfold.operators.joins import lookup
 from chainfold.rules import JSON, Rule, RuleSet
@@ -27,10 +27,9 @@ def track(rows: DataFrame, rules: RuleSet, registry: DataFrame | None) -> DataFr
 
 def start_height(rules: RuleSet) -> str:
     """The height from which a contract is indexed, which its first rule sets."""
-    heights: dict[str, str] = {}
-    for rule in rules:
-        heights.setdefault(owned_by([rule]), literal(rule.from_block_height or 0))
-    return first_match(heights.items(), "bigint")
+    first_rule = _least(_per_owner(dict(enumerate(rules)), lambda own: str(min(own))))
+    heights = [rule.from_block_height or 0 for rule in rules]
+    return f"get(from_json('{heights}', 'array<bigint>'), {first_rule})"
 
 
 def owned_by(rules: Iterable[Rule]) -> str:
@@ -65,30 +64,54 @@ def competing_rules(rules: RuleSet, tables: Collection[str]) -> dict[int, Rule]:
     }
 
 
-def route(
-    logs: DataFrame,
-    rules: Mapping[int, Rule],
-    applies: Callable[[list[Rule]], str] = owned_by,
-) -> DataFrame:
-    """Add ``rule_no``, the key of the first rule that applies to a log and matches it, or null.
+def route(logs: DataFrame, rules: Mapping[int, Rule], any_contract: bool = False) -> DataFrame:
+    """Add ``rule_no``, the key of the first of its contract's rules that a log matches, or null.
 
-    JSON is parsed once, into the column ``document``, and only for contracts with JSON rules.
+    With ``any_contract`` all rules apply to every log. JSON is parsed once, into the column
+    ``document``, and only for contracts with JSON rules.
     """
-    rules = {number: rule for number, rule in rules.items() if rule.can_match}
+    by_format: dict[str, dict[int, Rule]] = defaultdict(dict)
+    for number, rule in rules.items():
+        if rule.can_match:
+            by_format[_log_type(rule)][number] = rule
     json_rules = [rule for rule in rules.values() if rule.parse_mode == JSON]
     if json_rules:
-        logs = with_document(logs, f"if({applies(json_rules)}, log, NULL)", "document")
+        text = "log" if any_contract else f"if({owned_by(json_rules)}, log, NULL)"
+        logs = with_document(logs, text, "document")
+
+    log_types, matches = [], []
+    for index, (log_type, alike) in enumerate(by_format.items()):
+        log_types.append(f"{log_type} AS _type{index}")
+        tables = [_first_by_type(alike)] if any_contract else _per_owner(alike, _first_by_type)
+        matches += (f"{table}[_type{index}]" for table in tables)
+    typed = logs.selectExpr("*", *log_types)
+    # The generator keeps later filters on the rule from repeating the matching.
+    return typed.selectExpr("*", f"explode(array({_least(matches)})) AS rule_no")
 
-    def owner_and_format(number: int) -> tuple[str, str]:
-        return applies([rules[number]]), _log_type(rules[number])
 
-    candidates = []
-    for (owner, log_type), run in groupby(sorted(rules), owner_and_format):
-        first_by_type = {rules[number].log_type: number for number in reversed(list(run))}
-        candidates.append(f"if({owner}, {translate(log_type, first_by_type, 'int')}, NULL)")
-    first = f"coalesce({', '.join([*candidates, 'CAST(NULL AS int)'])})"
-    # The generator keeps later filters on the rule from repeating the matching.
-    return logs.selectExpr("*", f"explode(array({first})) AS rule_no")
+def _per_owner(rules: Mapping[int, Rule], value: Callable[[dict[int, Rule]], str]) -> list[str]:
+    """A value of the rules for a row's address, and of those for its template, where it has any."""
+    lookups = []
+    for column, attribute in (("contract_id", "address"), ("discover_event", "discover_event")):
+        owned: dict[str, dict[int, Rule]] = defaultdict(dict)
+        for number, rule in rules.items():
+            owned[getattr(rule, attribute)][number] = rule
+        pairs = [f"{literal(owner)}, {value(own)}" for owner, own in owned.items() if owner]
+        if pairs:
+            lookups.append(f"map({', '.join(pairs)})[{column}]")
+    return lookups
+
+
+def _first_by_type(rules: Mapping[int, Rule]) -> str:
+    first = {rules[number].log_type: number for number in sorted(rules, reverse=True)}
+    return f"map({', '.join(f'{literal(log_type)}, {n}' for log_type, n in first.items())})"
+
+
+def _least(numbers: list[str]) -> str:
+    """The least of some integers that may be null; Spark's ``least`` wants two or more."""
+    if len(numbers) > 1:
+        return f"least({', '.join(numbers)})"
+    return numbers[0] if numbers else "CAST(NULL AS int)"
 
 
 def _log_type(rule: Rule) -> str:

@@ -13,7 +13,7 @@ from chainfold.ingest.discovery import discover, extended_registry, new_contract
 from chainfold.ingest.enrich import output_logs, resolve_heights, resolve_times
 from chainfold.ingest.events import FROM_START, stored_logs, with_event_ids, with_output_logs
 from chainfold.ingest.indexer import Indexer
-from chainfold.jobs.setting import AS_OF, CLOCK, catalog, copy_tables, new_store
+from chainfold.jobs.setting import AS_OF, CLOCK, bucket_blocks, catalog, new_store
 from chainfold.plans.events import LogEvents
 from chainfold.service import Service, Settings
 from chainfold.sources.export import STORED_EVENT_TABLES, Export
@@ -33,9 +33,10 @@ def start_service(spark: SparkSession, folder: str) -> DataFrame:
         rules=f"{folder}/event_mappings.parquet",
         look_back=LOOK_BACK_BLOCKS,
         clock=CLOCK,
+        bucket_blocks=bucket_blocks(Export(spark, folder)),
     )
     service = Service(spark, settings)
-    copy_tables(service.source, service.store, RAW_LOGS, REGISTRY, *STORED_EVENT_TABLES)
+    service.source.copy_into(service.store, RAW_LOGS, REGISTRY, *STORED_EVENT_TABLES)
     service.start()
     started = service.status("started")
     service.poll()

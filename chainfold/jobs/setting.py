@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 from chainfold.plans.catalog import Catalog
 from chainfold.plans.events import LogEvents
-from chainfold.session import run_together
 from chainfold.sources.export import MIB, STORED_EVENT_TABLES, Export
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import RAW_LOGS, REGISTRY, Store
@@ -29,16 +28,13 @@ def catalog(spark: SparkSession, folder: str) -> Catalog:
     return Catalog(events, export.rules, export.table, AS_OF, NFT_SINCE, STORED_EVENT_TABLES)
 
 
-def copy_tables(export: Export, store: Store, *tables: str) -> Store:
-    """Load some of the tables that the export's indexer left into a store, and return it."""
-    copies = (
-        partial(store.load, table, export.table(STORED_EVENT_TABLES.get(table, table)))
-        for table in tables
-    )
-    run_together(export.spark, copies)
-    return store
+def bucket_blocks(export: Export) -> int:
+    """How many heights share a partition: 100,000 up to 100 GB of tables, down to 100 at 100 TB."""
+    return min(max(10**16 // max(export.size, 1), 100), 100_000)
 
 
 def new_store(export: Export, *tables: str) -> Store:
     """A store in the cluster's checkpoint folder that starts with copies of some tables."""
-    return copy_tables(export, Store(export.spark, Scratch(export.spark).new_path()), *tables)
+    store = Store(export.spark, Scratch(export.spark).new_path(), bucket_blocks(export))
+    export.copy_into(store, *tables)
+    return store

@@ -63,6 +63,6 @@ class NumberedRows:
     def _with_ordinal(self, rows: DataFrame, group_start: str) -> DataFrame:
         sizes = sum(map(Counter, self._runs.values()), Counter())
         starts = accumulate((sizes[part] for part in range(max(sizes, default=0))), initial=0)
-        part_start = f"CAST(split('{','.join(map(str, starts))}', ',') AS array<bigint>)[_part]"
+        part_start = f"get(from_json('{list(starts)}', 'array<bigint>'), _part)"
         ordinal = f"{part_start} + _row + 1 - {group_start} AS ordinal"
         return rows.selectExpr("* EXCEPT (_row, _part)", ordinal)

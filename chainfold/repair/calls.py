@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from chainfold.functions.documents import json_string, with_document
+from chainfold.functions.documents import json_string, marked_members, with_document
 from chainfold.functions.sql import literal
 from chainfold.functions.text import from_base64
 
@@ -51,6 +51,6 @@ def call_payloads(transactions: DataFrame) -> DataFrame:
     """Each call's action, encoding, sorted top-level keys and payload text."""
     return decode_calls(transactions).selectExpr(
         *("tx_id", "raw_action", "action", "encoding"),
-        "sort_array(map_keys(CAST(arguments AS map<string, variant>))) AS payload_keys",
+        f"sort_array(map_keys({marked_members('arguments', [])})) AS payload_keys",
         "payload",
     )

@@ -1,5 +1,6 @@
 """Events of old pool contracts that wrote no logs, rebuilt from their calls and return values."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -138,19 +139,23 @@ def merge_legacy_calls(indexer: Indexer, calls: DataFrame, scratch: Scratch) ->
 def _text(value: str) -> str:
     """A rebuilt value as text: empty if no place has it, null if the row's table has no use."""
     branches = [
-        (among(table), f"coalesce({', '.join(map(_present, columns[value][1:]))}, '')")
+        (among(table), _first_filled(columns[value][1:]))
         for table, columns in REBUILT_COLUMNS.items()
         if value in columns
     ]
     return first_match(branches, "string")
 
 
-def _present(place: str) -> str:
-    """The text at a place, unless it is missing, null, empty or the unquoted number 0."""
-    column, *path = place.split(".")
-    if not path:
-        return column
-    return f"if({is_zero(json_source(column, path))}, NULL, nullif({json_text(column, path)}, ''))"
+def _first_filled(places: Sequence[str]) -> str:
+    """The first text that is not missing, null, empty or the unquoted number 0."""
+    paths = [place.split(".") for place in places if "." in place]
+    found = ", ".join(
+        f"struct({json_source(document, path)} AS source, {json_text(document, path)} AS text)"
+        for document, *path in paths
+    )
+    filled = f"filter(array({found}), it -> it.text <> '' AND NOT {is_zero('it.source')})"
+    columns = [place for place in places if "." not in place]
+    return f"coalesce({', '.join([f'get({filled}, 0).text', *columns])}, '')"
 
 
 def _lower_case(text: str) -> str:

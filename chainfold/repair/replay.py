@@ -38,8 +38,6 @@ def replay(
     store.ensure_tables(rules.tables)
     if raw_logs is None:
         raw_logs = store.read(RAW_LOGS)
-    if "output_id" not in raw_logs.columns:
-        raw_logs = raw_logs.selectExpr("*", "CAST(NULL AS string) AS output_id")
     decoder = Decoder(rules, tables)
     logs = stored_logs(raw_logs, rules, store.read(REGISTRY)).where(FROM_START)
     events = NewEvents(store, decoder, logs if tables is None else decoder.candidates(logs), scratch)

@@ -47,7 +47,7 @@ class Field:
     @property
     def path(self) -> tuple[str, ...]:
         """The keys that a JSON selector steps through."""
-        return () if self.selector == "$" else tuple(self.selector.removeprefix("$.").split("."))
+        return tuple(self.selector.removeprefix("$.").split("."))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,5 @@
 """The indexer as a whole: configuration, start-up repair, polling and reads."""
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,18 +15,17 @@ from chainfold.repair.columns import fill_null_columns
 from chainfold.repair.rule_change import change_rules
 from chainfold.sources.config import read_rules, read_views
 from chainfold.sources.export import Export
-from chainfold.storage.store import REGISTRY, Store
+from chainfold.storage.store import DEFAULT_BUCKET_BLOCKS, REGISTRY, Store
 from chainfold.views.system import ingest_health
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Settings:
     """Where the node's export, the store, the rules and users' views are.
 
     ``look_back`` is how many recent blocks of each contract are repaired at the start, ``clock``
-    fixes the current time, and ``nft_since`` hides older NFT collections from the views.
+    fixes the current time, and ``nft_since`` hides older NFT collections from the views. A new
+    store partitions its tables by ranges of ``bucket_blocks`` heights.
     """
 
     source: str
@@ -37,6 +35,7 @@ class Settings:
     look_back: int = 0
     clock: datetime | None = None
     nft_since: datetime | None = None
+    bucket_blocks: int = DEFAULT_BUCKET_BLOCKS
 
 
 class Service:
@@ -47,7 +46,7 @@ class Service:
         self.source = Export(spark, settings.source)
         rules = read_rules(spark, settings.rules)
         self._user_views = self._read_views()
-        self.store = Store(spark, settings.store)
+        self.store = Store(spark, settings.store, settings.bucket_blocks)
         self.indexer = Indexer(self.store, rules, settings.clock)
 
     def start(self) -> dict[str, int]:

@@ -1,15 +1,17 @@
 """A folder of Parquet tables: a node's export, beside the tables that an indexer left."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chainfold.functions.sql import ddl
 from chainfold.rules import RuleSet
+from chainfold.session import run_together
 from chainfold.sources.config import read_rules
 from chainfold.sources.node import Node
 from chainfold.sources.schemas import TABLES
 from chainfold.storage.files import Folder
+from chainfold.storage.store import Store
 
 # The event tables that an export holds as they were stored, and their names in it.
 STORED_EVENT_TABLES = {"pool_fee": "stored_fees", "bridge_deposit": "stored_deposits"}
@@ -30,10 +32,20 @@ class Export:
         """The validated rules of the table ``event_mappings``."""
         return read_rules(self.spark, self._folder / "event_mappings.parquet")
 
+    @property
+    def size(self) -> int:
+        """The bytes in all tables."""
+        return self._folder.size(".")
+
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema."""
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self._folder / f"{name}.parquet")
 
+    def stream(self, name: str, **options: str | int) -> DataFrame:
+        """The files that arrive in a table's folder, with options of Spark's file source."""
+        reader = self.spark.readStream.schema(ddl(TABLES[name])).options(**options)
+        return reader.parquet(self._folder / f"{name}.parquet")
+
     def spread(self, name: str, above: int = 2 * MIB) -> DataFrame:
         """A table that is about to be parsed, dealt out to all cores if its scan would not be.
 
@@ -49,3 +61,8 @@ class Export:
         """The node's outputs and lookups."""
         names = ("contract_outputs", "transaction_pool", "chain_blocks", "block_ranges")
         return Node(*map(self.table, names))
+
+    def copy_into(self, store: Store, *tables: str) -> None:
+        """Start some tables of a store with the rows that the export's indexer left in them."""
+        exported = {table: self.table(STORED_EVENT_TABLES.get(table, table)) for table in tables}
+        run_together(self.spark, (partial(store.load, *entry) for entry in exported.items()))

@@ -1,6 +1,6 @@
 """The indexer's tables as partitioned Parquet folders.
 
-A table lies in ``<root>/<table>/indexer_bucket=<n>/indexer_revision=<r>``, where a bucket is a
+A table lies in the folders ``<root>/<table>/indexer_part=<bucket>_<revision>``, where a bucket is a
 range of block heights. New rows are plain Parquet appends. A correction writes the buckets that it
 touches again under a new revision and then names that revision in the state file, so it takes
 effect wholly or not at all. Nothing is ever deleted, and a DataFrame keeps showing the rows that
@@ -29,6 +29,7 @@ QUARANTINE = "quarantined_logs"
 
 DEFAULT_BUCKET_BLOCKS = 10_000
 _FIRST_REVISION = "0"
+_PART = "indexer_part"
 
 # The envelope column in which each attribute of an event is stored.
 STORED_AS = {
@@ -122,19 +123,19 @@ class Store:
     def read_stream(self, table: str) -> DataFrame:
         """A table as a stream. After a correction, rows come again under their old ids."""
         reader = self.spark.readStream.schema(ddl(self.columns(table)))
-        return reader.option("recursiveFileLookup", "true").parquet(self._root / f"{table}/*=*")
+        return reader.parquet(self._root / f"{table}/*=*")
 
     def envelopes(
         self, tables: Collection[str], buckets: Collection[int] | None = None
     ) -> DataFrame:
         """The envelope columns of many event tables in one scan, with their ``event_table``."""
         folders = self._current_folders(tables, buckets)
-        name = "split_part(_metadata.file_path, '/', -4)" if folders else "''"
+        name = "split_part(_metadata.file_path, '/', -3)" if folders else "''"
         return self._scan(_EVENT_SHAPE.columns, folders).selectExpr("*", f"{name} AS event_table")
 
     def filled(self, tables: Collection[str]) -> list[str]:
         """Those of the tables that have rows."""
-        return sorted({folder.split("/")[0] for folder in self._current_folders(tables, None)})
+        return sorted({_parse(folder)[0] for folder in self._current_folders(tables, None)})
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets of the rows' ``block_height``. They grow with time, not with traffic."""
@@ -202,7 +203,7 @@ class Store:
 
         The rows keep their heights. Those that meet ``delete_if`` are dropped instead.
         """
-        shape, revision = _shape(table), uuid.uuid4().hex
+        shape = _shape(table)
         with Scratch(self.spark) as scratch:
             changes, seen = scratch.stage_measured(
                 rows, buckets=f"collect_set({self._bucket(shape.height)})"
@@ -213,16 +214,29 @@ class Store:
                 written = changes.where(f"({delete_if}) IS NOT TRUE").selectExpr(
                     *map(quoted, self.columns(table))
                 )
-                self._write(table, kept.unionByName(written), literal(revision))
-        with self._state.changing() as state:
-            for bucket in seen["buckets"]:
-                state["revisions"].setdefault(table, {})[str(bucket)] = revision
+                self._revise(table, seen["buckets"], kept.unionByName(written))
         return seen["count"]
 
+    def compact(self, table: str, from_height: int = 0) -> None:
+        """Merge the small files that frequent appends leave, in the buckets from a height on."""
+        first = from_height // self._state.known["bucket_blocks"]
+        stored = (_parse(folder)[1] for folder in self._current_folders([table], None))
+        buckets = {bucket for bucket in stored if bucket >= first}
+        if buckets:
+            key = _shape(table).key
+            rows = self.read(table, buckets).repartitionByRange(key).sortWithinPartitions(key)
+            self._revise(table, buckets, rows)
+
     def superseded_folders(self) -> list[str]:
         """Folders that no table reads any more. An operator may delete them while no job runs."""
         current = set(self._current_folders([*_SYSTEM_SHAPES, *self.event_tables], None))
-        return [self._root / name for name in self._root.glob("*/*=*/*=*") if name not in current]
+        return [self._root / name for name in self._root.glob("*/*=*") if name not in current]
+
+    def _revise(self, table: str, buckets: Collection[int], rows: DataFrame) -> None:
+        revision = uuid.uuid4().hex
+        self._write(table, rows, literal(revision))
+        with self._state.changing() as state:
+            state["revisions"].setdefault(table, {}).update({str(b): revision for b in buckets})
 
     def _bucket(self, height: str) -> str:
         return f"({height} div {self._state.known['bucket_blocks']})"
@@ -233,17 +247,20 @@ class Store:
         revisions = self._state.current()["revisions"]
         prefix = next(iter(tables)) if len(tables) == 1 else "*"
         current = []
-        for folder in self._root.glob(f"{prefix}/*=*/*=*"):
-            table, bucket, revision = (part.rpartition("=")[2] for part in folder.split("/"))
-            wanted = table in tables and (buckets is None or int(bucket) in buckets)
-            if wanted and revision == revisions.get(table, {}).get(bucket, _FIRST_REVISION):
+        for folder in self._root.glob(f"{prefix}/*=*"):
+            table, bucket, revision = _parse(folder)
+            wanted = table in tables and (buckets is None or bucket in buckets)
+            if wanted and revision == revisions.get(table, {}).get(str(bucket), _FIRST_REVISION):
                 current.append(folder)
         return current
 
     def _scan(self, columns: Mapping[str, str], folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*(self._root / f for f in folders))
+        # Spark takes scans of the same folders for equal and may run only one of them, even if
+        # files were added in between. An option of its own tells this one apart.
+        reader = self.spark.read.schema(ddl(columns)).option("snapshot", uuid.uuid4().hex)
+        return reader.parquet(*(self._root / folder for folder in folders))
 
     def _write(self, table: str, rows: DataFrame, revision: str) -> None:
         present = set(rows.columns)
@@ -253,17 +270,20 @@ class Store:
             if name in present
         ]
         bucket = self._bucket(_shape(table).height)
-        placed = rows.selectExpr(
-            *typed, f"{bucket} AS indexer_bucket", f"{revision} AS indexer_revision"
-        )
+        placed = rows.selectExpr(*typed, f"concat({bucket}, '_', {revision}) AS {_PART}")
         # An attempt number of its own keeps this write from committing what a killed one left.
         options = {
             "mapreduce.job.application.attempt.id": random.randrange(2**31),
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
         }
-        placed.write.options(**options).parquet(
-            self._root / table, mode="append", partitionBy=["indexer_bucket", "indexer_revision"]
-        )
+        placed.write.options(**options).parquet(self._root / table, "append", _PART)
+
+
+def _parse(folder: str) -> tuple[str, int, str]:
+    """The table, bucket and revision of a folder under the root."""
+    table, part = folder.split(f"/{_PART}=")
+    bucket, revision = part.split("_")
+    return table, int(bucket), revision
 
 
 def _shape(table: str) -> _Shape:

@@ -43,7 +43,8 @@ def _tallied_creations(catalog: Catalog) -> DataFrame:
         f"count_if({among(_EXECUTED)}) AS executions",
         "count(executed_at) AS dated_executions",
         "count(DISTINCT participant) AS buyers",
-        *(f"sum({name}) AS {name}" for name in ("paid", "tickets", "burned", "donated")),
+        f"{total('tickets', among(_PURCHASE))} AS tickets",
+        *(f"sum({name}) AS {name}" for name in ("paid", "burned", "donated")),
         *(f"{total(name, executed)} AS {name}_when_executed" for name in ("burned", "donated")),
     )
     return creations.selectExpr(
