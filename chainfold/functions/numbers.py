@@ -8,7 +8,8 @@ AMOUNT = "decimal(38,6)"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _NUMBER = _MANTISSA + r"(?:[eE][+-]?\d++)?"
 _ZERO = r"[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)?"
-# Casting such a number would first compute a power of ten with a million digits or more.
+# Casting these would first compute a power of ten with a million digits or more.
+_EXTREME = _MANTISSA + r"[eE][+-]?0*+\d{7,}"
 _VANISHING = _MANTISSA + r"[eE]-0*+\d{7,}"
 
 _HEX_HALF = 14
@@ -30,6 +31,7 @@ def to_amount(text: str, otherwise: str = "NULL") -> str:
     return (
         f"CASE WHEN {matches(text, _MANTISSA)} THEN {cast}"
         f" WHEN {matches(text, f'{_ZERO}|{_VANISHING}')} THEN 0"
+        f" WHEN {matches(text, _EXTREME)} THEN NULL"
         f" WHEN {is_number(text)} THEN {cast}"
         f" WHEN {text} IS NOT NULL THEN {otherwise} END"
     )
@@ -47,7 +49,7 @@ def to_bigint(text: str, otherwise: str = "NULL") -> str:
         f"CASE WHEN {matches(text, '[+-]?[0-9]++')} THEN try_cast({text} AS bigint)"
         f" WHEN NOT {is_number(text)} THEN {otherwise}"
         f" WHEN {is_zero(text)} THEN 0"
-        f" WHEN {matches(text, _VANISHING)} THEN NULL"
+        f" WHEN {matches(text, _EXTREME)} THEN NULL"
         f" WHEN {digits} = btrim(CAST({integer} AS string), '-0') THEN {integer} END"
     )
 

@@ -68,7 +68,7 @@ class Decoder:
     """
 
     def __init__(self, rules: RuleSet, tables: Iterable[str] | None = None):
-        self.tables = list(rules.tables if tables is None else tables)
+        self.tables = list(rules.tables if tables is None else dict.fromkeys(tables))
         rules.require(self.tables)
         self._competing = competing_rules(rules, self.tables)
         self._rules = {n: r for n, r in self._competing.items() if r.event_table in self.tables}
@@ -123,8 +123,21 @@ class Decoder:
 
     def events(self, logs: DataFrame) -> DataFrame:
         """The logs that become rows: not rejected, and of each event hash the lowest ``log_id``."""
-        accepted = self.decode(self.select(logs)).where("NOT rejected")
-        return first_per_key(accepted, ["event_hash", "event_table"], ["log_id"])
+        return first_per_key(self._accepted(logs), ["event_hash", "event_table"], ["log_id"])
+
+    def shared_events(self, logs: DataFrame) -> DataFrame:
+        """``events`` for a query that reads them in several places, yet should decode them once.
+
+        Spark reuses a shuffle only if all its readers want the very same of it. The events cross
+        this one packed, so no reader's filter or choice of columns can be pushed into it.
+        """
+        columns = ["event_table", "contract_id", "block_height", "tx_hash", "ts"]
+        columns += (slot.name for slot in self.slots)
+        packed = self._accepted(logs).selectExpr(
+            "event_hash", "event_table", "log_id", f"array(struct({', '.join(columns)})) AS packed"
+        )
+        distinct = first_per_key(packed, ["event_hash", "event_table"], ["log_id"])
+        return distinct.selectExpr("event_hash", "log_id", "inline(packed)")
 
     def columns(self, *tables: str) -> dict[str, str]:
         """The value of each column of some tables, for rows that belong to one of them."""
@@ -167,6 +180,9 @@ class Decoder:
         widths = {n: len({field.name for field in rule.fields}) for n, rule in self._rules.items()}
         return f"{translate('rule_no', widths, 'int')} - {self.filled_columns()}"
 
+    def _accepted(self, logs: DataFrame) -> DataFrame:
+        return self.decode(self.select(logs)).where("NOT rejected")
+
     def _layouts(self) -> tuple[str, str]:
         """The constant array of all layouts, and a log's place in it.
 

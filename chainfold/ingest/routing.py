@@ -1,12 +1,12 @@
 """Which contracts are tracked, and which rule each of their logs belongs to."""
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from chainfold.functions.documents import json_string, with_document
-from chainfold.functions.sql import any_of, literal, one_of
+from chainfold.functions.sql import any_of, literal, one_of, translate
 from chainfold.functions.text import first_token
 from chainfold.operators.joins import lookup
 from chainfold.rules import JSON, Rule, RuleSet
@@ -27,7 +27,7 @@ def track(rows: DataFrame, rules: RuleSet, registry: DataFrame | None) -> DataFr
 
 def start_height(rules: RuleSet) -> str:
     """The height from which a contract is indexed, which its first rule sets."""
-    first_rule = _least(_per_owner(dict(enumerate(rules)), lambda own: str(min(own))))
+    first_rule = _least(_first_rules(dict(enumerate(rules))))
     heights = [rule.from_block_height or 0 for rule in rules]
     return f"get(from_json('{heights}', 'array<bigint>'), {first_rule})"
 
@@ -82,31 +82,35 @@ def route(logs: DataFrame, rules: Mapping[int, Rule], any_contract: bool = False
     log_types, matches = [], []
     for index, (log_type, alike) in enumerate(by_format.items()):
         log_types.append(f"{log_type} AS _type{index}")
-        tables = [_first_by_type(alike)] if any_contract else _per_owner(alike, _first_by_type)
-        matches += (f"{table}[_type{index}]" for table in tables)
+        if any_contract:
+            first = {alike[number].log_type: number for number in sorted(alike, reverse=True)}
+            matches.append(translate(f"_type{index}", first, "int"))
+        else:
+            matches += _first_rules(alike, f"_type{index}")
     typed = logs.selectExpr("*", *log_types)
     # The generator keeps later filters on the rule from repeating the matching.
     return typed.selectExpr("*", f"explode(array({_least(matches)})) AS rule_no")
 
 
-def _per_owner(rules: Mapping[int, Rule], value: Callable[[dict[int, Rule]], str]) -> list[str]:
-    """A value of the rules for a row's address, and of those for its template, where it has any."""
+def _first_rules(rules: Mapping[int, Rule], log_type: str | None = None) -> list[str]:
+    """The first rule for a row's address and the first for its template, of one type or of any.
+
+    The constant maps are flat, because Spark cannot see that two plans with nested ones are equal.
+    """
     lookups = []
     for column, attribute in (("contract_id", "address"), ("discover_event", "discover_event")):
-        owned: dict[str, dict[int, Rule]] = defaultdict(dict)
-        for number, rule in rules.items():
-            owned[getattr(rule, attribute)][number] = rule
-        pairs = [f"{literal(owner)}, {value(own)}" for owner, own in owned.items() if owner]
-        if pairs:
-            lookups.append(f"map({', '.join(pairs)})[{column}]")
+        owners = {n: getattr(rule, attribute) for n, rule in rules.items()}
+        owners = {number: owner for number, owner in sorted(owners.items(), reverse=True) if owner}
+        first_of = {owner: number for number, owner in owners.items()}
+        if log_type and owners:
+            by_type = {f"{first_of[owner]}:{rules[n].log_type}": n for n, owner in owners.items()}
+            prefix = translate(column, {owner: f"{n}:" for owner, n in first_of.items()}, "string")
+            lookups.append(translate(f"concat({prefix}, {log_type})", by_type, "int"))
+        elif owners:
+            lookups.append(translate(column, first_of, "int"))
     return lookups
 
 
-def _first_by_type(rules: Mapping[int, Rule]) -> str:
-    first = {rules[number].log_type: number for number in sorted(rules, reverse=True)}
-    return f"map({', '.join(f'{literal(log_type)}, {n}' for log_type, n in first.items())})"
-
-
 def _least(numbers: list[str]) -> str:
     """The least of some integers that may be null; Spark's ``least`` wants two or more."""
     if len(numbers) > 1:

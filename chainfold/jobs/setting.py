@@ -2,11 +2,12 @@
 
 from datetime import UTC, datetime
 from functools import partial
+from typing import override
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from chainfold.plans.catalog import Catalog
-from chainfold.plans.events import LogEvents
+from chainfold.plans.events import EventSource, LogEvents, needs_registry
 from chainfold.sources.export import MIB, STORED_EVENT_TABLES, Export
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import RAW_LOGS, REGISTRY, Store
@@ -16,15 +17,33 @@ AS_OF = datetime(2026, 4, 20, tzinfo=UTC)
 CLOCK = datetime(2026, 5, 8, tzinfo=UTC)
 NFT_SINCE = datetime(2026, 3, 11, tzinfo=UTC)
 
-# A view parses only a small share of the logs, so a short table is not worth spreading for it.
-_SPREAD_VIEWS_ABOVE = 16 * MIB
+
+class _ExportEvents(EventSource):
+    """The events of an export's raw logs."""
+
+    def __init__(self, export: Export):
+        self._export = export
+
+    @override
+    def stack(self, *tables: str) -> DataFrame:
+        return self._source(tables).stack(*tables)
+
+    @override
+    def sharing(self, *tables: str) -> EventSource:
+        return self._source(tables).sharing(*tables)
+
+    def _source(self, tables: tuple[str, ...]) -> LogEvents:
+        # One static contract has far fewer logs to parse than all contracts of a template.
+        export = self._export
+        worth_spreading = (2 if needs_registry(export.rules, tables) else 16) * MIB
+        raw_logs = export.spread(RAW_LOGS, above=worth_spreading)
+        return LogEvents(raw_logs, export.rules, partial(export.table, REGISTRY))
 
 
 def catalog(spark: SparkSession, folder: str) -> Catalog:
     """A catalog that decodes the export's raw logs as views read them."""
     export = Export(spark, folder)
-    raw_logs = export.spread(RAW_LOGS, _SPREAD_VIEWS_ABOVE)
-    events = LogEvents(raw_logs, export.rules, partial(export.table, REGISTRY))
+    events = _ExportEvents(export)
     return Catalog(events, export.rules, export.table, AS_OF, NFT_SINCE, STORED_EVENT_TABLES)
 
 

@@ -1,9 +1,10 @@
 """What a view can read, and the register of all views."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import wraps
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -38,6 +39,14 @@ class Catalog:
         self.rules.require(tables)
         return self.source.stack(*tables)
 
+    def sharing(self, *tables: str) -> Self:
+        """The catalog for a view that reads these event tables, and no others, in several places.
+
+        Where events are decoded from raw logs, all those reads then share one pass over the logs.
+        """
+        self.rules.require(tables)
+        return replace(self, source=self.source.sharing(*tables))
+
     def as_stored(self, table: str) -> DataFrame:
         """An event table with the stale and hand-made rows that its logs alone would not give."""
         if table in self.stored_names:

@@ -1,7 +1,8 @@
-"""Three ways to read event tables, so that a view is written once for all of them."""
+"""The ways to read event tables, so that a view is written once for all of them."""
 
-from collections.abc import Callable, Mapping
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Mapping
+from typing import override
 
 from pyspark.sql import DataFrame
 
@@ -18,61 +19,76 @@ from chainfold.storage.store import STORED_AS, Store
 ATTRIBUTES = ("event_table", "log_id", "event_hash", "contract_id", "block_height", "tx_hash", "ts")
 
 
-class EventSource(Protocol):
+class EventSource(ABC):
     """Event tables by name."""
 
+    @abstractmethod
     def stack(self, *tables: str) -> DataFrame:
         """The events of the tables, with null in the columns that an event's table lacks.
 
         A table's column that is named like one of the ``ATTRIBUTES`` gets the prefix ``data_``.
         """
 
+    def sharing(self, *tables: str) -> "EventSource":
+        """This source, told that one query will read these tables in several places."""
+        return self
 
-class StoredEvents:
+
+class StoredEvents(EventSource):
     """The event tables of a store."""
 
     def __init__(self, store: Store):
         self._store = store
 
+    @override
     def stack(self, *tables: str) -> DataFrame:
-        """See ``EventSource``."""
         return stack_rows(*(as_events(self._store.read(table), table) for table in tables))
 
 
-class LogEvents:
-    """Events decoded from raw logs when they are read: one scan for all tables of a stack."""
+class LogEvents(EventSource):
+    """Events that are decoded from raw logs when they are read, in one scan per query."""
 
     def __init__(self, raw_logs: DataFrame, rules: RuleSet, read_registry: Callable[[], DataFrame]):
         self._raw_logs, self._rules, self._read_registry = raw_logs, rules, read_registry
 
+    @override
     def stack(self, *tables: str) -> DataFrame:
-        """See ``EventSource``."""
         decoder = Decoder(self._rules, tables)
-        return _with_columns(self._decoded(decoder), decoder.columns(*tables))
+        return _with_columns(decoder.events(self._logs(decoder)), decoder.columns(*tables))
+
+    @override
+    def sharing(self, *tables: str) -> EventSource:
+        decoder = Decoder(self._rules, tables)
+        return _DecodedEvents(decoder.shared_events(self._logs(decoder)), decoder)
 
     def staged(self, scratch: Scratch) -> EventSource:
-        """All tables decoded once, for when many views will read them."""
+        """All tables decoded once and written down, for when many queries will read them."""
         decoder = Decoder(self._rules)
-        events = self._decoded(decoder).selectExpr(*ATTRIBUTES, *(s.name for s in decoder.slots))
+        slots = (slot.name for slot in decoder.slots)
+        events = decoder.events(self._logs(decoder)).selectExpr(*ATTRIBUTES, *slots)
         by_table = events.hint("rebalance", "event_table")
-        return _StagedEvents(scratch.stage(by_table, "event_table"), decoder)
+        return _DecodedEvents(scratch.stage(by_table, "event_table"), decoder)
 
-    def _decoded(self, decoder: Decoder) -> DataFrame:
+    def _logs(self, decoder: Decoder) -> DataFrame:
         # Without a template in play the registry is left out, so the addresses reach the scan.
-        rules = competing_rules(self._rules, decoder.tables).values()
-        registry = self._read_registry() if any(rule.discover_event for rule in rules) else None
-        return decoder.events(stored_logs(self._raw_logs, self._rules, registry).where(FROM_START))
+        registry = self._read_registry() if needs_registry(self._rules, decoder.tables) else None
+        return stored_logs(self._raw_logs, self._rules, registry).where(FROM_START)
 
 
-class _StagedEvents:
+class _DecodedEvents(EventSource):
     def __init__(self, events: DataFrame, decoder: Decoder):
         self._events, self._decoder = events, decoder
 
+    @override
     def stack(self, *tables: str) -> DataFrame:
-        """See ``EventSource``."""
         return _with_columns(self._events.where(among(*tables)), self._decoder.columns(*tables))
 
 
+def needs_registry(rules: RuleSet, tables: Collection[str]) -> bool:
+    """Whether a template feeds one of the tables or can take logs from it."""
+    return any(rule.discover_event for rule in competing_rules(rules, tables).values())
+
+
 def as_events(stored: DataFrame, table: str) -> DataFrame:
     """The rows of a stored event table under the names that views use.
 

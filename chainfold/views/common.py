@@ -1,6 +1,12 @@
-"""Expressions that the views of several apps share."""
+"""What the views of several apps share."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from chainfold.operators.grouping import among, latest
+from chainfold.operators.joins import with_facts
+from chainfold.plans.catalog import Catalog
 
 
 def tables_of(app: str, *names: str) -> list[str]:
@@ -8,6 +14,14 @@ def tables_of(app: str, *names: str) -> list[str]:
     return [f"{app}_{name}" for name in names]
 
 
+def lifecycle(
+    catalog: Catalog, created: str, follow_ups: Sequence[str], key: str, *facts: str
+) -> DataFrame:
+    """Each event of the table ``created`` with aggregates over the follow-ups that have its key."""
+    catalog = catalog.sharing(created, *follow_ups)
+    return with_facts(catalog.events(created), catalog.events(*follow_ups), key, *facts)
+
+
 def event_type(app: str) -> str:
     """The column ``event_type``: an event's table without the prefix of its app."""
     return f"substring(event_table, {len(app) + 2}) AS event_type"

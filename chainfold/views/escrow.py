@@ -7,13 +7,14 @@ from chainfold.operators.joins import fan_out, lookup
 from chainfold.plans.catalog import Catalog, view
 from chainfold.views.common import event_type
 
+_TABLES = ("escrow_created", "escrow_decision", "escrow_closed")
 _TERMS = ("payer", "payee", "arbitrator", "amount", "asset")
 
 
 @view
 def escrow_events(catalog: Catalog) -> DataFrame:
     """Creations, decisions and closings in one feed."""
-    return catalog.events("escrow_created", "escrow_decision", "escrow_closed").selectExpr(
+    return catalog.events(*_TABLES).selectExpr(
         *("log_id", event_type("escrow"), "escrow_id", *_TERMS),
         *("role", "address", "decision", "outcome", "block_height"),
     )
@@ -31,6 +32,7 @@ def escrow_latest_decision(catalog: Catalog) -> DataFrame:
 @view
 def escrow_state(catalog: Catalog) -> DataFrame:
     """Each escrow with its latest decision, once per closing or once if it is still open."""
+    catalog = catalog.sharing(*_TABLES)
     created = catalog.events("escrow_created").selectExpr(
         "log_id", "escrow_id", *_TERMS, "block_height AS created_block"
     )

@@ -7,7 +7,7 @@ from chainfold.functions.text import matches
 from chainfold.operators.grouping import aggregate, among, latest, occurs
 from chainfold.operators.joins import fan_out, lookup, with_facts
 from chainfold.plans.catalog import Catalog, view
-from chainfold.views.common import event_type, tables_of
+from chainfold.views.common import event_type, lifecycle, tables_of
 
 # The width and height of the board of each game type.
 BOARDS = {1: (3, 3), 2: (7, 6), 3: (15, 15), 4: (5, 5), 5: (5, 5), 6: (15, 15)}
@@ -33,9 +33,10 @@ def _unfinished(catalog: Catalog) -> DataFrame:
     """Each creation of a game that has not ended, with its sides, last move and opening steps."""
     choosing = "operation = 'choose' AND choice IS NOT NULL"
     trading = "choice = 'swap' OR operation = 'color' AND color = 2"
-    games = with_facts(
-        catalog.events("game_created"),
-        catalog.events("game_joined", "game_move", "game_swap", *ENDINGS),
+    games = lifecycle(
+        catalog,
+        "game_created",
+        ["game_joined", "game_move", "game_swap", *ENDINGS],
         "game_id",
         _LATEST_JOIN,
         f"{latest('actor', 'ts', where=among('game_move'))} AS last_move",
@@ -72,9 +73,10 @@ def player_activity(catalog: Catalog) -> DataFrame:
 @view
 def game_state(catalog: Catalog) -> DataFrame:
     """Each game with its latest event of every kind, and whether it is completed."""
-    games = with_facts(
-        catalog.events("game_created"),
-        catalog.events(*_ACTIONS, *ENDINGS),
+    games = lifecycle(
+        catalog,
+        "game_created",
+        [*_ACTIONS, *ENDINGS],
         "game_id",
         _LATEST_JOIN,
         f"{latest('winner', where=among('game_won'))}.winner AS winner",
@@ -110,6 +112,7 @@ def games_active(catalog: Catalog) -> DataFrame:
 @view
 def games_waiting(catalog: Catalog) -> DataFrame:
     """The games that nobody has joined and that have not ended."""
+    catalog = catalog.sharing("game_created", "game_joined", *ENDINGS)
     taken = catalog.events("game_joined", *ENDINGS).selectExpr("game_id").distinct()
     return lookup(catalog.events("game_created"), taken, ["game_id"], "left_anti").selectExpr(
         *("log_id", "game_id", "actor AS creator", "betamount", "betasset", "game_type"),
@@ -123,6 +126,7 @@ def game_boards(catalog: Catalog) -> DataFrame:
 
     Moves are reduced to the latest per cell first, so a game's marks never outgrow its board.
     """
+    catalog = catalog.sharing(*_ACTIONS)
     cells = max(width * height for width, height in BOARDS.values())
     per_cell = aggregate(
         catalog.events("game_joined", "game_move"),
@@ -188,6 +192,7 @@ def game_turns(catalog: Catalog) -> DataFrame:
 @view
 def game_joins(catalog: Catalog) -> DataFrame:
     """Every join with the creator and name of its game, for notifying the creator."""
+    catalog = catalog.sharing("game_created", "game_joined")
     creations = catalog.events("game_created").selectExpr(
         "game_id", "log_id AS created_log_id", "actor AS game_creator", "name AS game_name"
     )
@@ -201,6 +206,7 @@ def game_joins(catalog: Catalog) -> DataFrame:
 @view
 def game_moves(catalog: Catalog) -> DataFrame:
     """Every move with the player whose turn it is now; nobody's once the game has ended."""
+    catalog = catalog.sharing(*_ACTIONS, *ENDINGS)
     turns = _unfinished(catalog).selectExpr(
         "game_id",
         "log_id AS created_log_id",

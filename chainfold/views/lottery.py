@@ -12,12 +12,13 @@ from chainfold.operators.grouping import aggregate, among, latest, ordered_list,
 from chainfold.operators.joins import fan_out, lookup, with_facts
 from chainfold.operators.reads import most_recent
 from chainfold.plans.catalog import Catalog, view
-from chainfold.views.common import event_type
+from chainfold.views.common import event_type, lifecycle
 
 RECENT_EVENTS = 100
 
 _CREATED, _EXECUTED = "lottery_created", "lottery_executed"
 _PURCHASE, _PAYOUT = "lottery_joined", "lottery_payout"
+_MAIN_TABLES = (_CREATED, _EXECUTED, _PURCHASE, _PAYOUT)
 _ORIGIN = ("block_height", "ts", "tx_hash")
 _BY_POSITION = ("position", "log_id")
 
@@ -36,9 +37,10 @@ def _states(catalog: Catalog) -> DataFrame:
 def _tallied_creations(catalog: Catalog) -> DataFrame:
     """Each creation with the counts and sums of all its states, which are never listed."""
     executed = "executed_at IS NOT NULL"
-    creations = with_facts(
-        catalog.events(_CREATED),
-        catalog.events(_EXECUTED, _PURCHASE),
+    creations = lifecycle(
+        catalog,
+        _CREATED,
+        [_EXECUTED, _PURCHASE],
         "lottery_id",
         f"count_if({among(_EXECUTED)}) AS executions",
         "count(executed_at) AS dated_executions",
@@ -101,6 +103,7 @@ def lottery_state(catalog: Catalog) -> DataFrame:
     """Each state with its sales, draw and winners. At its very deadline it is neither active nor
     closed.
     """
+    catalog = catalog.sharing(*_MAIN_TABLES)
     states = with_facts(
         _states(catalog),
         catalog.events(_PURCHASE, _PAYOUT),
@@ -151,6 +154,7 @@ def lottery_detail(catalog: Catalog) -> DataFrame:
     """
     purchase = "struct(participant, tickets, paid, ticket_start, ticket_end, ts)"
     payout = "struct(winner, amount, share, position)"
+    catalog = catalog.sharing(*_MAIN_TABLES)
     states = with_facts(
         _states(catalog),
         catalog.events(_PURCHASE, _PAYOUT),
@@ -167,6 +171,7 @@ def lottery_detail(catalog: Catalog) -> DataFrame:
 @view
 def lottery_participation(catalog: Catalog) -> DataFrame:
     """Each purchase in a known lottery, once per state and per payout to its buyer."""
+    catalog = catalog.sharing(*_MAIN_TABLES)
     states = _states(catalog).selectExpr(
         "lottery_id", "name AS lottery_name", "draw.executed_at IS NOT NULL AS is_executed"
     )
@@ -189,6 +194,7 @@ def lottery_leaderboard(catalog: Catalog) -> DataFrame:
     Those rows repeat a purchase per payout and a payout per purchase, which inflates the sums of
     whoever has several. The repeats are multiplied in from counts here and never listed.
     """
+    catalog = catalog.sharing(*_MAIN_TABLES)
     lotteries = aggregate(
         catalog.events(_CREATED, _EXECUTED),
         ["lottery_id"],
@@ -225,6 +231,7 @@ def lottery_leaderboard(catalog: Catalog) -> DataFrame:
 @view
 def lottery_winners(catalog: Catalog) -> DataFrame:
     """Each payout in a known lottery, once per state, with what that lottery took in."""
+    catalog = catalog.sharing(*_MAIN_TABLES)
     states = _states(catalog).selectExpr(
         "lottery_id", "name AS lottery_name", "creator", "asset", "draw.executed_at"
     )
@@ -256,6 +263,7 @@ def lottery_creator_stats(catalog: Catalog) -> DataFrame:
 @view
 def lottery_global_stats(catalog: Catalog) -> DataFrame:
     """One row of totals over all states, with the distinct buyers of all purchases."""
+    catalog = catalog.sharing(_CREATED, _EXECUTED, _PURCHASE)
     buyers = catalog.events(_PURCHASE).selectExpr("participant")
     return aggregate(
         stack_rows(_tallied_creations(catalog), buyers),

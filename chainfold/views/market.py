@@ -10,7 +10,7 @@ from chainfold.functions.text import trimmed
 from chainfold.operators.grouping import among, first_per_key, latest, occurs, total
 from chainfold.operators.joins import with_facts
 from chainfold.plans.catalog import Catalog, view
-from chainfold.views.common import tables_of
+from chainfold.views.common import lifecycle
 
 _ORIGIN = ("contract_id", "block_height", "ts")
 _FILLED = f"{total('amount')} AS filled"
@@ -19,18 +19,14 @@ _OPEN = "closed IS NOT TRUE"
 _OPEN_AND_UNFILLED = f"{_OPEN} AND coalesce(filled, 0) < amount AS active"
 
 
-def _closed_by(*names: str) -> str:
-    return f"{occurs(among(*tables_of('market', *names)))} AS closed"
+def _closed_by(*tables: str) -> str:
+    return f"{occurs(among(*tables))} AS closed"
 
 
-def _events(catalog: Catalog, *names: str) -> DataFrame:
-    return catalog.events(*tables_of("market", *names))
-
-
-LISTING_FOLLOW_UPS = tables_of("market", "bought", "delisted", "listing_updated")
+LISTING_FOLLOW_UPS = ("market_bought", "market_delisted", "market_listing_updated")
 LISTING_FACTS = (
     _FILLED,
-    _closed_by("delisted"),
+    _closed_by("market_delisted"),
     f"{latest('new_price', where=among('market_listing_updated'))}.new_price AS new_price",
 )
 
@@ -47,21 +43,21 @@ def listing_state(listings: DataFrame) -> DataFrame:
 @view
 def market_listings(catalog: Catalog) -> DataFrame:
     """Fixed-price NFT listings with the amount left and the latest price."""
-    follow_ups = catalog.events(*LISTING_FOLLOW_UPS)
     return listing_state(
-        with_facts(_events(catalog, "listed"), follow_ups, "listing_id", *LISTING_FACTS)
+        lifecycle(catalog, "market_listed", LISTING_FOLLOW_UPS, "listing_id", *LISTING_FACTS)
     )
 
 
 @view
 def market_offers(catalog: Catalog) -> DataFrame:
     """Purchase offers with the amount that has not been accepted."""
-    offers = with_facts(
-        _events(catalog, "offer_made"),
-        _events(catalog, "offer_accepted", "offer_cancelled"),
+    offers = lifecycle(
+        catalog,
+        "market_offer_made",
+        ["market_offer_accepted", "market_offer_cancelled"],
         "offer_id",
         _FILLED,
-        _closed_by("offer_cancelled"),
+        _closed_by("market_offer_cancelled"),
     )
     return offers.selectExpr(
         *("log_id", "offer_id", "buyer", "nft_contract", "token_id", f"{_REMAINING} AS amount"),
@@ -73,13 +69,14 @@ def market_offers(catalog: Catalog) -> DataFrame:
 @view
 def market_auctions(catalog: Catalog) -> DataFrame:
     """Auctions with their latest bid, which need not be the largest, and whether they ended."""
-    auctions = with_facts(
-        _events(catalog, "auction_created"),
-        _events(catalog, "bid_placed", "auction_settled", "auction_cancelled"),
+    auctions = lifecycle(
+        catalog,
+        "market_auction_created",
+        ["market_bid_placed", "market_auction_settled", "market_auction_cancelled"],
         "auction_id",
         f"{latest('bidder', 'bid_amount', where=among('market_bid_placed'))} AS bid",
         f"{occurs(among('market_auction_settled'))} AS settled",
-        _closed_by("auction_settled", "auction_cancelled"),
+        _closed_by("market_auction_settled", "market_auction_cancelled"),
     )
     return auctions.selectExpr(
         *("log_id", "auction_id", "seller", "nft_contract", "token_id", "amount", "auction_type"),
@@ -92,9 +89,9 @@ def market_auctions(catalog: Catalog) -> DataFrame:
 @view
 def market_bundles(catalog: Catalog) -> DataFrame:
     """Listed bundles of NFTs, active until they are bought or delisted."""
-    closings = ("bundle_bought", "bundle_delisted")
-    listed, closed = _events(catalog, "bundle_listed"), _events(catalog, *closings)
-    return with_facts(listed, closed, "bundle_id", _closed_by(*closings)).selectExpr(
+    closings = ("market_bundle_bought", "market_bundle_delisted")
+    listed = lifecycle(catalog, "market_bundle_listed", closings, "bundle_id", _closed_by(*closings))
+    return listed.selectExpr(
         *("log_id", "bundle_id", "seller", "nft_contract", "item_count", "price"),
         *(f"{_OPEN} AS active", *_ORIGIN),
     )
@@ -103,9 +100,9 @@ def market_bundles(catalog: Catalog) -> DataFrame:
 @view
 def market_swaps(catalog: Catalog) -> DataFrame:
     """Proposed swaps of one NFT for another, active until they are accepted or cancelled."""
-    closings = ("swap_accepted", "swap_cancelled")
-    proposed, closed = _events(catalog, "swap_proposed"), _events(catalog, *closings)
-    return with_facts(proposed, closed, "swap_id", _closed_by(*closings)).selectExpr(
+    closings = ("market_swap_accepted", "market_swap_cancelled")
+    swaps = lifecycle(catalog, "market_swap_proposed", closings, "swap_id", _closed_by(*closings))
+    return swaps.selectExpr(
         "log_id", "swap_id", "proposer", "offered_nft", "wanted_nft", f"{_OPEN} AS active", *_ORIGIN
     )
 
@@ -113,12 +110,13 @@ def market_swaps(catalog: Catalog) -> DataFrame:
 @view
 def market_rentals(catalog: Catalog) -> DataFrame:
     """Rental listings with their latest renter. The end of a rental does not close the listing."""
-    rentals = with_facts(
-        _events(catalog, "rental_listed"),
-        _events(catalog, "rented", "rental_delisted"),
+    rentals = lifecycle(
+        catalog,
+        "market_rental_listed",
+        ["market_rented", "market_rental_delisted"],
         "rental_id",
         f"{latest('renter', 'until_block', where=among('market_rented'))} AS rental",
-        _closed_by("rental_delisted"),
+        _closed_by("market_rental_delisted"),
     )
     return rentals.selectExpr(
         *("log_id", "rental_id", "owner", "nft_contract", "token_id", "rental.renter"),
@@ -129,12 +127,13 @@ def market_rentals(catalog: Catalog) -> DataFrame:
 @view
 def market_mint_spots(catalog: Catalog) -> DataFrame:
     """Primary sales with the spots sold. A maximum of 0 means that there is no limit."""
-    listings = with_facts(
-        _events(catalog, "spots_listed"),
-        _events(catalog, "spot_bought", "spots_delisted"),
+    listings = lifecycle(
+        catalog,
+        "market_spots_listed",
+        ["market_spot_bought", "market_spots_delisted"],
         "listing_id",
         _FILLED,
-        _closed_by("spots_delisted"),
+        _closed_by("market_spots_delisted"),
     )
     return listings.selectExpr(
         *("log_id", "listing_id", "lister", "nft_contract", "token_id", "max_spots"),
@@ -146,17 +145,19 @@ def market_mint_spots(catalog: Catalog) -> DataFrame:
 @view
 def market_token_listings(catalog: Catalog) -> DataFrame:
     """Listings of fungible tokens. Their amounts are logged, and shown, as text."""
+    follow_ups = ("market_token_bought", "market_token_delisted")
+    catalog = catalog.sharing("market_token_listed", *follow_ups)
 
-    def with_numbers(*names: str) -> DataFrame:
-        events = _events(catalog, *names).selectExpr("*", f"{trimmed('amount')} AS digits")
+    def with_numbers(*tables: str) -> DataFrame:
+        events = catalog.events(*tables).selectExpr("*", f"{trimmed('amount')} AS digits")
         return events.selectExpr("* EXCEPT (amount, digits)", f"{to_amount('digits')} AS amount")
 
     listings = with_facts(
-        with_numbers("token_listed"),
-        with_numbers("token_bought", "token_delisted"),
+        with_numbers("market_token_listed"),
+        with_numbers(*follow_ups),
         "listing_id",
         _FILLED,
-        _closed_by("token_delisted"),
+        _closed_by("market_token_delisted"),
     )
     return listings.selectExpr(
         *("log_id", "listing_id", "seller", "token_contract", f"{plain_text(_REMAINING)} AS amount"),
@@ -167,7 +168,7 @@ def market_token_listings(catalog: Catalog) -> DataFrame:
 @view
 def market_payment_tokens(catalog: Catalog) -> DataFrame:
     """Whether each token is accepted as payment. Within a block, an addition beats a removal."""
-    changes = _events(catalog, "payment_added", "payment_removed").selectExpr(
+    changes = catalog.events("market_payment_added", "market_payment_removed").selectExpr(
         "token", f"{among('market_payment_added')} AS active", *_ORIGIN, "log_id"
     )
     order = ["block_height DESC", "active DESC", "log_id DESC"]

@@ -46,8 +46,10 @@ def itemized(events: DataFrame) -> DataFrame:
     )
 
 
-def _shown(catalog: Catalog, rows: DataFrame) -> DataFrame:
-    return matching(rows, nft_registry(catalog), ["contract_id"])
+def _shown(catalog: Catalog, *tables: str) -> DataFrame:
+    """The events of the collections in the registry."""
+    catalog = catalog.sharing("nft_init", *tables)
+    return matching(catalog.events(*tables), nft_registry(catalog), ["contract_id"])
 
 
 @view
@@ -65,7 +67,7 @@ def nft_registry(catalog: Catalog) -> DataFrame:
 @view
 def nft_transfers(catalog: Catalog) -> DataFrame:
     """One row per token moved, whether on its own or in a batch."""
-    return itemized(_shown(catalog, catalog.events(*TRANSFER_TABLES))).selectExpr(
+    return itemized(_shown(catalog, *TRANSFER_TABLES)).selectExpr(
         *("log_id", "item_pos", "contract_id", "operator", "from_addr", "to_addr", "token_id"),
         *("amount", "block_height", "ts", "tx_hash"),
     )
@@ -74,7 +76,7 @@ def nft_transfers(catalog: Catalog) -> DataFrame:
 @view
 def nft_template_tokens(catalog: Catalog) -> DataFrame:
     """Each token minted from a template with that template, which is its own item 0."""
-    mints = with_document(_shown(catalog, catalog.events("nft_template_mint")), "copy_ids", "copies")
+    mints = with_document(_shown(catalog, "nft_template_mint"), "copy_ids", "copies")
     tokens = f"concat(array(template_id), coalesce({marked_elements('copies')}, array()))"
     return mints.selectExpr("*", f"posexplode({tokens}) AS (item_pos, item)").selectExpr(
         *("log_id", "item_pos", "contract_id", "template_id", f"{unmarked('item')} AS token_id"),
@@ -85,9 +87,10 @@ def nft_template_tokens(catalog: Catalog) -> DataFrame:
 @view
 def nft_token_info(catalog: Catalog) -> DataFrame:
     """Each created token's supply limit, and whether it is soulbound and has properties."""
+    catalog = catalog.sharing("nft_init", "nft_token_created", "nft_properties_set")
     described = catalog.events("nft_properties_set").selectExpr(*_TOKEN, "true AS described")
-    tokens = lookup(catalog.events("nft_token_created"), described.distinct(), _TOKEN)
-    return _shown(catalog, tokens).selectExpr(
+    tokens = lookup(_shown(catalog, "nft_token_created"), described.distinct(), _TOKEN)
+    return tokens.selectExpr(
         *("log_id", *_TOKEN, "max_supply", "soulbound = 'true' AS soulbound", "block_height"),
         *("ts AS created_ts", "described IS TRUE AS has_properties"),
     )
@@ -116,24 +119,25 @@ def nft_token_count(catalog: Catalog) -> DataFrame:
 @view
 def nft_owner(catalog: Catalog) -> DataFrame:
     """The current owner of each collection whose owner has changed."""
-    changes = catalog.events("nft_owner_change")
-    return _shown(catalog, aggregate(changes, ["contract_id"], f"{latest_owner('nft')} AS owner"))
+    changes = _shown(catalog, "nft_owner_change")
+    return aggregate(changes, ["contract_id"], f"{latest_owner('nft')} AS owner")
 
 
 @view
 def nft_paused(catalog: Catalog) -> DataFrame:
     """Whether each collection that was ever paused or unpaused is paused now."""
-    switches = catalog.events("nft_paused", "nft_unpaused")
-    return _shown(catalog, aggregate(switches, ["contract_id"], f"{is_paused('nft')} AS paused"))
+    switches = _shown(catalog, "nft_paused", "nft_unpaused")
+    return aggregate(switches, ["contract_id"], f"{is_paused('nft')} AS paused")
 
 
 @view
 def nft_overview(catalog: Catalog) -> DataFrame:
     """Each collection with its current owner, token count, totals and pause state."""
-    events = catalog.events(*TRANSFER_TABLES, "nft_owner_change", "nft_paused", "nft_unpaused")
+    changes = (*TRANSFER_TABLES, "nft_owner_change", "nft_paused", "nft_unpaused")
+    catalog = catalog.sharing("nft_init", *changes)
     collections = with_facts(
         nft_registry(catalog),
-        itemized(events),
+        itemized(catalog.events(*changes)),
         "contract_id",
         *_COLLECTION_TOTALS,
         f"{latest_owner('nft')} AS new_owner",

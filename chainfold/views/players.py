@@ -11,6 +11,7 @@ from chainfold.operators.joins import lookup, with_facts
 from chainfold.plans.catalog import Catalog, view
 from chainfold.views.games import ENDINGS
 
+_TABLES = ("game_created", "game_joined", *ENDINGS)
 _NAMED = "coalesce(winner, resigner, timedout)"
 _OUTCOME_TABLES = {"wins": "game_won", "resigns": "game_resign", "timeouts": "game_timeout"}
 
@@ -21,6 +22,7 @@ def _results(catalog: Catalog, counts: str = "true") -> DataFrame:
     An ending gives every participant a result, so only the last ending of each game is joined to
     the participants, and never all endings to all of them.
     """
+    catalog = catalog.sharing(*_TABLES)
     created = catalog.events("game_created").selectExpr("game_id", "game_type", "actor AS player")
     joins = catalog.events("game_joined").selectExpr("game_id", "actor AS player")
     joined = lookup(joins, created.drop("player").distinct(), ["game_id"], "inner")
@@ -63,6 +65,7 @@ def player_stats(catalog: Catalog) -> DataFrame:
     The opponent in a finished game is not named and so counts as active, and a draw names only the
     creator. ``player_stats_by_type`` treats both players alike.
     """
+    catalog = catalog.sharing(*_TABLES)
     nameable = "game_id IS NOT NULL AND player IS NOT NULL"
     events = catalog.events("game_created", "game_joined", *_OUTCOME_TABLES.values())
     participations = aggregate(

@@ -63,9 +63,11 @@ def token_allowances(catalog: Catalog) -> DataFrame:
 @view
 def token_overview(catalog: Catalog) -> DataFrame:
     """Each initialised token with its current owner, supply and pause state."""
+    changes = tables_of("token", "transfer", "owner_change", "paused", "unpaused")
+    catalog = catalog.sharing("token_init", *changes)
     tokens = with_facts(
         token_registry(catalog),
-        catalog.events(*tables_of("token", "transfer", "owner_change", "paused", "unpaused")),
+        catalog.events(*changes),
         "contract_id",
         _SUPPLY,
         f"{latest_owner('token')} AS new_owner",

@@ -6,7 +6,7 @@ from chainfold.operators.balances import transfer_legs
 from chainfold.operators.grouping import aggregate, stack_rows, total
 from chainfold.plans.catalog import Catalog, view
 from chainfold.views.dao import dao_stake_balances
-from chainfold.views.market import market_listings
+from chainfold.views.market import LISTING_FOLLOW_UPS, market_listings
 from chainfold.views.nfts import TRANSFER_TABLES, itemized, nft_balances
 from chainfold.views.pools import pool_positions
 from chainfold.views.tokens import token_balances
@@ -15,6 +15,10 @@ from chainfold.views.tokens import token_balances
 @view
 def account_portfolio(catalog: Catalog) -> DataFrame:
     """How many tokens, NFTs, pool shares and governance stakes each account holds."""
+    catalog = catalog.sharing(
+        *("token_transfer", "nft_init", *TRANSFER_TABLES),
+        *("pool_add", "pool_remove", "dao_funds_added", "dao_funds_removed"),
+    )
     positions = stack_rows(
         token_balances(catalog).selectExpr("account", "balance AS token"),
         nft_balances(catalog).selectExpr("account", "balance AS nft"),
@@ -35,6 +39,7 @@ def account_portfolio(catalog: Catalog) -> DataFrame:
 @view
 def unbacked_listings(catalog: Catalog) -> DataFrame:
     """Sellers whose open listings offer more copies of an NFT, of any age, than they hold."""
+    catalog = catalog.sharing("market_listed", *LISTING_FOLLOW_UPS, *TRANSFER_TABLES)
     keys = ("seller", "nft_contract", "token_id")
     offered = market_listings(catalog).where("active").selectExpr(*keys, "amount AS offered")
     legs = transfer_legs(itemized(catalog.events(*TRANSFER_TABLES)), ["contract_id", "token_id"])

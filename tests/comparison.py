@@ -1,7 +1,9 @@
 """Comparing a job's result with what DuckDB computes from the same tables."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -42,3 +44,11 @@ def _comparable(value):
     if isinstance(value, float):
         return f"{value:.9e}"
     return value.astimezone(UTC).isoformat() if isinstance(value, datetime) else value
+
+
+def final_plan(result) -> str:
+    """The physical plan that a DataFrame ends up running with."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
