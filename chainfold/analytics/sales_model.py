@@ -35,7 +35,7 @@ def score_listings(catalog: Catalog, cut: datetime, scratch: Scratch) -> DataFra
         "listing_id",
         f"bool_or({before_cut}) AS sold_before_cut",
     ).selectExpr(
-        *("log_id", "listing_id", "sold_before_cut IS NOT NULL AS sold", f"{before_cut} AS past"),
+        "log_id", "listing_id", "sold_before_cut IS NOT NULL AS sold", f"{before_cut} AS past",
         "if(sold_before_cut, 1, 0) AS label",
         *(f"{value} AS {name}" for name, value in _FEATURES.items()),
     )

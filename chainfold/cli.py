@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,7 @@ from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import DEFAULT_BUCKET_BLOCKS, QUARANTINE, RAW_LOGS, REGISTRY
 from chainfold.streaming.frames import stream_frames
 from chainfold.streaming.outputs import stream_outputs
+from chainfold.views import VIEWS
 
 
 def _adopt(service: Service, _: argparse.Namespace) -> None:
@@ -44,10 +46,15 @@ def _poll(service: Service, _: argparse.Namespace) -> None:
 
 
 def _stream(service: Service, arguments: argparse.Namespace) -> None:
-    """Index output files as they arrive."""
-    outputs = service.source.stream("contract_outputs")
-    progress = f"{service.settings.store}/_progress/outputs"
-    query = stream_outputs(outputs, service.indexer, service.source.node, progress, arguments.every)
+    """Index output files as they arrive, and with a target publish views after each batch."""
+    query = stream_outputs(
+        service.source.stream("contract_outputs"),
+        service.indexer,
+        service.source.node,
+        progress=f"{service.settings.store}/_progress/outputs",
+        interval=arguments.every,
+        refresh=partial(_materialize, service, arguments) if arguments.target else None,
+    )
     query.awaitTermination()
 
 
@@ -105,8 +112,8 @@ def _audit(service: Service, arguments: argparse.Namespace) -> None:
 
 
 def _materialize(service: Service, arguments: argparse.Namespace) -> None:
-    """Publish all built-in views as tables."""
-    _show(materialize(service.catalog(), Results(service.spark, arguments.target)))
+    """Publish built-in views as tables."""
+    _show(materialize(service.catalog(), Results(service.spark, arguments.target), arguments.only))
 
 
 def _publish(service: Service, arguments: argparse.Namespace) -> None:
@@ -131,12 +138,13 @@ def _compact(service: Service, arguments: argparse.Namespace) -> None:
 
 _EVERY = {"--every": {"help": 'such as "5 seconds"; without it, stop when caught up'}}
 _TARGET = {"target": {"help": "the folder to publish in"}}
+_ONLY = {"--only": {"nargs": "+", "choices": VIEWS, "metavar": "VIEW", "help": "default: all"}}
 _FROM_HEIGHT = {"--from-height": {"type": int, "default": 0}}
 _COMMANDS = {
     "adopt": (_adopt, {}),
     "index": (_index, {}),
     "poll": (_poll, {}),
-    "stream": (_stream, _EVERY),
+    "stream": (_stream, {**_EVERY, "--target": _TARGET["target"], **_ONLY}),
     "stream-frames": (_stream_frames, _EVERY),
     "reload": (_reload, {"new_rules": {}}),
     "replay": (_replay, {}),
@@ -144,7 +152,7 @@ _COMMANDS = {
     "backfill-pools": (_backfill_pools, {}),
     "open-balances": (_open_balances, {"seeds": {"nargs": "*", "help": "non-signing accounts"}}),
     "audit": (_audit, _TARGET),
-    "materialize": (_materialize, _TARGET),
+    "materialize": (_materialize, {**_TARGET, **_ONLY}),
     "publish": (_publish, {"table": {}, "url": {"help": "a JDBC address"}, **_FROM_HEIGHT}),
     "sql": (_sql, {"query": {}}),
     "compact": (_compact, _FROM_HEIGHT),

@@ -54,9 +54,9 @@ class NewEvents:
     ):
         self._store, self._decoder, self._buckets = store, decoder, buckets
         decoded = decoder.decode(decoder.route(logs)).selectExpr(
-            *("log_id", "contract_id", "block_height", "tx_hash", "ts"),
+            "log_id", "contract_id", "block_height", "tx_hash", "ts",
             "output_id" if "output_id" in logs.columns else "CAST(NULL AS string) AS output_id",
-            *("rule_no", "event_table", "event_hash", *(slot.name for slot in decoder.slots)),
+            "rule_no", "event_table", "event_hash", *(slot.name for slot in decoder.slots),
             f"if(rejected, '{_REJECTED}', coalesce(event_table, '{_UNMAPPED}')) AS target",
             "if(rejected OR event_table IS NULL, log_id, NULL) AS _kept_apart",
             f"{decoder.bad_columns()} AS bad_columns",
@@ -69,7 +69,7 @@ class NewEvents:
         if buckets is not None:
             hashes = logs.selectExpr(f"{EVENT_HASH} AS event_hash")
             stored = matching(stored, hashes, ["event_hash"])
-        missing = lookup(distinct, stored, ["event_hash", "target"], "left_anti")
+        missing = lookup(distinct, stored.distinct(), ["event_hash", "target"], "left_anti")
         self._numbered = NumberedRows(missing, ["log_id"], scratch, by="target")
 
     def rows(self) -> DataFrame:

@@ -42,8 +42,8 @@ def missed_logs(
     stored = raw_logs.selectExpr("contract_address AS contract_id", *LOG_IDENTITY[1:])
     missed = lookup(resolve_heights(logs, transactions), stored, LOG_IDENTITY, "left_anti")
     return distinct_logs(missed).selectExpr(
-        *("output_id", "result_pos", "log_pos", "contract_id", "output_height", "cursor_height"),
-        *("block_height", "tx_hash", "log"),
+        "output_id", "result_pos", "log_pos", "contract_id", "output_height", "cursor_height",
+        "block_height", "tx_hash", "log",
     )
 
 
@@ -52,7 +52,7 @@ def rejected_logs(raw_logs: DataFrame, rules: RuleSet, registry: DataFrame) -> D
     decoder = Decoder(rules)
     decoded = decoder.decode(decoder.select(stored_logs(raw_logs, rules, registry)))
     return decoded.where("rejected").selectExpr(
-        *("log_id", "contract_id", "block_height", "tx_hash", "event_table"),
+        "log_id", "contract_id", "block_height", "tx_hash", "event_table",
         f"{decoder.bad_columns()} AS bad_columns",
         "log",
     )
@@ -66,7 +66,7 @@ def coverage(
     decoded = decoder.decode(decoder.route(stored_logs(raw_logs, rules, registry)))
     judged = scratch.stage(
         decoded.selectExpr(
-            *("log_id", "contract_id", "block_height", "event_table"),
+            "log_id", "contract_id", "block_height", "event_table",
             f"""CASE WHEN start_height IS NULL THEN 'untracked'
                      WHEN event_table IS NULL THEN 'unmapped'
                      WHEN block_height < start_height THEN 'early'
@@ -88,7 +88,8 @@ def coverage(
         "max(log_id) AS id",
     )
     texts = raw_logs.selectExpr("id", "log AS example_log")
-    return lookup(groups, texts, ["id"], "inner").drop("id")
+    # Staged, so that Spark knows whether the groups are few enough to be sent to the logs' scan.
+    return lookup(scratch.stage(groups), texts, ["id"], "inner").drop("id")
 
 
 def routed_logs(store: Store, rules: RuleSet) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The rules enter the plan as data: a constant array of *layouts* says where each value of a log is,
 and one expression per type reads them all. Tables then share a few typed *slots*: the first string
-of every table lands in the column ``_text0``, its second amount in ``_number1``, and so on. The plan
-stays small however many rules there are, rows stay narrow through shuffles, and getting a table's
-own columns back is only a renaming.
+of every table lands in the column ``_text0``, its second amount in ``_number1``, and so on. The
+plan stays small however many rules there are, rows stay narrow through shuffles, and getting a
+table's own columns back is only a renaming.
 """
 
 import json
@@ -191,7 +191,8 @@ class Decoder:
         layouts, by_count, by_rule = [], [], {}
         for number, rule in self._rules.items():
             for count in sorted({field.token_count for field in rule.fields} - {None}):
-                by_count.append((f"rule_no = {number} AND token_count = {count}", str(len(layouts))))
+                applies = f"rule_no = {number} AND token_count = {count}"
+                by_count.append((applies, str(len(layouts))))
                 layouts.append(self._layout(rule, count))
             by_rule[number] = len(layouts)
             layouts.append(self._layout(rule, None))

@@ -37,7 +37,7 @@ def with_output_logs(
     logs = stack_rows(raw_logs, added.withColumnRenamed("contract_id", "contract_address"))
     return logs.selectExpr(
         f"struct(id IS NULL AS added, id, {', '.join(OUTPUT_ORDER)}) AS id",
-        *("block_height", "tx_hash", "contract_address", "log", "ts"),
+        "block_height", "tx_hash", "contract_address", "log", "ts",
     )
 
 

@@ -58,7 +58,7 @@ class Indexer:
             return self._append(node, unread, found, scratch)
 
     def index_arrivals(self, arrivals: DataFrame, node: Node) -> Appended:
-        """Index a few of the node's outputs, and all its outputs of contracts that they announce."""
+        """Index newly arrived outputs, and the node's history of the contracts they announce."""
         with Scratch(self.store.spark) as scratch:
             found = discover(self.store, self.rules, arrivals, scratch)
             if found.total:

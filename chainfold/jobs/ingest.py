@@ -9,7 +9,12 @@ from chainfold.ingest import audits, inspection
 from chainfold.ingest.appending import quarantine
 from chainfold.ingest.cursors import poll_progress
 from chainfold.ingest.decoding import Decoder
-from chainfold.ingest.discovery import discover, extended_registry, new_contracts, register_contracts
+from chainfold.ingest.discovery import (
+    discover,
+    extended_registry,
+    new_contracts,
+    register_contracts,
+)
 from chainfold.ingest.enrich import output_logs, resolve_heights, resolve_times
 from chainfold.ingest.events import FROM_START, stored_logs, with_event_ids, with_output_logs
 from chainfold.ingest.indexer import Indexer
@@ -50,8 +55,8 @@ def index_outputs(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(export, REGISTRY)
     Indexer(store, rules, CLOCK).index(export.node())
     return audits.stored_outcomes(store, rules).selectExpr(
-        *("contract_id", f"{EVENT_HASH} AS event_hash", "block_height", "tx_hash", "output_id"),
-        *("ts", "log", "event_table", "outcome"),
+        "contract_id", f"{EVENT_HASH} AS event_hash", "block_height", "tx_hash", "output_id",
+        "ts", "log", "event_table", "outcome",
     )
 
 
@@ -87,18 +92,18 @@ def discover_contracts(spark: SparkSession, folder: str) -> DataFrame:
         found = discover(store, rules, export.table("contract_outputs"), scratch)
         register_contracts(store, found, CLOCK)
     return store.read(REGISTRY).selectExpr(
-        *("contract_id", "discover_event AS contract_type", "block_height", "discovered_at"),
+        "contract_id", "discover_event AS contract_type", "block_height", "discovered_at",
         f"id > {last_id} AS is_new",
     )
 
 
 def enrich_output_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every log of every output with its transaction, height and time, and where those came from."""
+    """Every output log with its transaction, height and time, and where those came from."""
     node = Export(spark, folder).node()
     logs = resolve_heights(output_logs(node.outputs).distinct(), node.transactions)
     return resolve_times(logs, node, CLOCK).selectExpr(
-        *("output_id", "result_pos", "log_pos", "output_height", "contract_id", "log", "tx_hash"),
-        *("block_height", "height_source", "ts", "time_source"),
+        "output_id", "result_pos", "log_pos", "output_height", "contract_id", "log", "tx_hash",
+        "block_height", "height_source", "ts", "time_source",
     )
 
 

@@ -32,7 +32,7 @@ def replay_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_null_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode recent logs again for fee rows with null columns; all rows, and whether they changed."""
+    """Fill the null columns of recent fee rows from their logs; all rows and if they changed."""
     export = Export(spark, folder)
     rules = export.rules
     store = new_store(export, REGISTRY, _FEES)
@@ -45,7 +45,7 @@ def repair_null_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_fee_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill the fee rows of the eight-token layout that were stored empty; all rows and their status."""
+    """Fill the eight-token fee rows that were stored empty; all rows and their status."""
     export = Export(spark, folder)
     store = new_store(export, _FEES)
     repair = fill_layout(store, export.table(RAW_LOGS), EIGHT_TOKEN_FEE, Scratch(spark))

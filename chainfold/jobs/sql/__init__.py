@@ -38,5 +38,6 @@ def with_steps(query: str, own_steps: Mapping[str, str] | None = None) -> str:
                 needed[name] = steps[name]
 
     include(query)
-    named = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in {**needed, "answer": query}.items())
+    needed["answer"] = query
+    named = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in needed.items())
     return f"WITH {named}\nFROM answer"

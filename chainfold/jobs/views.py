@@ -365,7 +365,7 @@ def lottery_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lottery_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Each state with its sales, draw and winners."""
+    """Each lottery with its sales, draw and winners."""
     return lottery.lottery_state(catalog(spark, folder))
 
 
@@ -380,32 +380,32 @@ def lotteries_completed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lottery_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Each state with all its purchases and payouts nested in order."""
+    """Each lottery with all its purchases and payouts nested in order."""
     return lottery.lottery_detail(catalog(spark, folder))
 
 
 def lottery_participation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each purchase in a known lottery, once per state and per payout to its buyer."""
+    """Each ticket purchase with its lottery and what the buyer won there."""
     return lottery.lottery_participation(catalog(spark, folder))
 
 
 def lottery_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Each participant's totals over the rows of ``lottery_participation``."""
+    """Each participant's lottery spending and winnings, with win rate and return."""
     return lottery.lottery_leaderboard(catalog(spark, folder))
 
 
 def lottery_winners(spark: SparkSession, folder: str) -> DataFrame:
-    """Each payout in a known lottery, once per state, with what that lottery took in."""
+    """Each payout with its lottery and what that lottery took in."""
     return lottery.lottery_winners(catalog(spark, folder))
 
 
 def lottery_creator_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Each creator's totals over all states."""
+    """Each creator's lotteries, volume, burns, donations and participants."""
     return lottery.lottery_creator_stats(catalog(spark, folder))
 
 
 def lottery_global_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of totals over all states, with the distinct buyers of all purchases."""
+    """One row of totals over all lotteries."""
     return lottery.lottery_global_stats(catalog(spark, folder))
 
 

@@ -20,7 +20,8 @@ def decimal_quantiles(
     is a thousandth of the key's rows, and the share 1 gives the exact maximum.
     """
     shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiled = rows.selectExpr(key, value, f"pmod(xxhash64({spread_by}), {shards}) AS shard").selectExpr(
+    dealt = rows.selectExpr(key, value, f"pmod(xxhash64({spread_by}), {shards}) AS shard")
+    tiled = dealt.selectExpr(
         "*", f"ntile({TILES}) OVER (PARTITION BY {key}, shard ORDER BY {value}) AS tile"
     )
     tiles = aggregate(tiled, [key, "shard", "tile"], f"max({value}) AS top", "count(*) AS weight")

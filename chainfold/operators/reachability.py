@@ -58,7 +58,8 @@ def _advance(edges: DataFrame, reached: DataFrame) -> DataFrame:
     # Nested, so that it is sent to executors by value and they need not have the library.
     def follow_routes(rows: pa.Table) -> pa.Table:
         leaving = defaultdict(list)
-        for source, time, target in zip(*(rows[c].to_pylist() for c in ("source", "time", "target"))):
+        columns = (rows[name].to_pylist() for name in ("source", "time", "target"))
+        for source, time, target in zip(*columns):
             leaving[source].append((time, target))
         waiting = sorted(leaving[None])
         arrivals: dict[str, int] = {}

@@ -28,7 +28,7 @@ def page(
         raise ValueError("a page needs an order, and a limit and offset that are not negative")
     keys = [(quoted(key.removeprefix("-")), key.startswith("-")) for key in order_by]
     columns = [expr(k).desc_nulls_first() if down else expr(k).asc_nulls_last() for k, down in keys]
-    order = ", ".join(f"{key} DESC NULLS FIRST" if down else f"{key} NULLS LAST" for key, down in keys)
+    order = ", ".join(f"{k} DESC NULLS FIRST" if down else f"{k} NULLS LAST" for k, down in keys)
     chosen = rows.where(where).orderBy(*columns).offset(offset).limit(min(limit, cap))
     return chosen.selectExpr(f"row_number() OVER (ORDER BY {order}) AS row_no", "*")
 

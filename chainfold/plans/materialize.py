@@ -19,7 +19,9 @@ from chainfold.views import VIEWS
 logger = logging.getLogger(__name__)
 
 
-def materialize(catalog: Catalog, results: Results, names: Iterable[str] | None = None) -> DataFrame:
+def materialize(
+    catalog: Catalog, results: Results, names: Iterable[str] | None = None
+) -> DataFrame:
     """Write views, all by default, as tables; returns each one's name, app and row count.
 
     A view that reads another waits for that one's table and reads it, so each is computed once

@@ -35,7 +35,7 @@ def decode_calls(transactions: DataFrame) -> DataFrame:
         "*", f"{json_string('inner_document', [])} AS unwrapped"
     )
     calls = with_document(inner, "unwrapped", "innermost_document").selectExpr(
-        *("tx_id", "first_seen", "signer", "raw_action"),
+        "tx_id", "first_seen", "signer", "raw_action",
         "nvl2(encoded, nvl2(unwrapped, 'base64_twice', 'base64'), 'plain') AS encoding",
         "nvl2(encoded, coalesce(unwrapped, decoded), sent) AS payload",
         "nvl2(encoded, nvl2(unwrapped, innermost_document, inner_document), outer_document)"
@@ -50,7 +50,7 @@ def decode_calls(transactions: DataFrame) -> DataFrame:
 def call_payloads(transactions: DataFrame) -> DataFrame:
     """Each call's action, encoding, sorted top-level keys and payload text."""
     return decode_calls(transactions).selectExpr(
-        *("tx_id", "raw_action", "action", "encoding"),
+        "tx_id", "raw_action", "action", "encoding",
         f"sort_array(map_keys({marked_members('arguments', [])})) AS payload_keys",
         "payload",
     )

@@ -83,7 +83,7 @@ def legacy_calls(outputs: DataFrame, transactions: DataFrame) -> DataFrame:
     inputs = (
         matching(succeeded, silent, ["contract_id"])
         .selectExpr(
-            *("id AS output_id", "contract_id", "block_height", "get(results.ret, 0) AS ret"),
+            "id AS output_id", "contract_id", "block_height", "get(results.ret, 0) AS ret",
             "posexplode(inputs) AS (input_pos, input)",
         )
         .selectExpr("* EXCEPT (input)", f"{transaction_id('input')} AS tx_id")
@@ -96,8 +96,8 @@ def legacy_calls(outputs: DataFrame, transactions: DataFrame) -> DataFrame:
         "*", *(f"{_text(value)} AS {value}" for value in _VALUES)
     )
     return texts.selectExpr(
-        *("output_id", "input_pos", "contract_id", "tx_id", "block_height"),
-        *("coalesce(first_seen, timestamp_seconds(0)) AS ts", "action", "event_table"),
+        "output_id", "input_pos", "contract_id", "tx_id", "block_height",
+        "coalesce(first_seen, timestamp_seconds(0)) AS ts", "action", "event_table",
         *(f"{_lower_case(asset)} AS {asset}" for asset in _ASSETS),
         *(f"CAST(nvl2({a}, {leading_integer(a)}, NULL) AS {AMOUNT}) AS {a}" for a in _AMOUNTS),
         "account",

@@ -81,8 +81,8 @@ def reconcile_deposits(
     _insert_openings(store, NumberedRows(lacking, ["account"], scratch), contract, now)
 
     deposits = lookup(store.read(DEPOSITS), gaps, key).selectExpr(
-        *("indexer_tx_hash AS tx_hash", "indexer_block_height AS block_height"),
-        *("recipient", "sender", "amount"),
+        "indexer_tx_hash AS tx_hash", "indexer_block_height AS block_height",
+        "recipient", "sender", "amount",
         f"if(indexer_id > {last_id}, 'inserted', if(gap > 0, 'updated', 'kept')) AS change",
     )
     return Reconciliation(examined, deposits)

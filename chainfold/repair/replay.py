@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Replayed:
-    """The counts of a replay, and its ``inserted`` events for as long as the scratch folder lasts."""
+    """The counts of a replay, and its ``inserted`` events while the scratch folder lasts."""
 
     counts: Appended
     inserted: DataFrame
@@ -40,11 +40,13 @@ def replay(
         raw_logs = store.read(RAW_LOGS)
     decoder = Decoder(rules, tables)
     logs = stored_logs(raw_logs, rules, store.read(REGISTRY)).where(FROM_START)
-    events = NewEvents(store, decoder, logs if tables is None else decoder.candidates(logs), scratch)
+    if tables is not None:
+        logs = decoder.candidates(logs)
+    events = NewEvents(store, decoder, logs, scratch)
     counts = events.append()
     logger.info("replayed %s", counts)
     inserted = events.rows().selectExpr(
-        *("log_id", "event_table", "event_hash", "contract_id", "block_height", "tx_hash", "ts"),
+        "log_id", "event_table", "event_hash", "contract_id", "block_height", "tx_hash", "ts",
         f"{decoder.null_columns()} AS null_columns",
     )
     return Replayed(counts, inserted)

@@ -36,8 +36,8 @@ def _temporary_folder() -> str:
 def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     """The rows, and their ``count`` and named aggregates for once they have been written."""
     seen = Observation()
-    named = (expr(f"{value} AS {name}") for name, value in {"count": "count(*)", **measures}.items())
-    return rows.observe(seen, *named), seen
+    named = (expr(f"{value} AS {name}") for name, value in measures.items())
+    return rows.observe(seen, expr("count(*) AS count"), *named), seen
 
 
 class Scratch:

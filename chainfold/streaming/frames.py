@@ -40,7 +40,7 @@ def read_frames(frames: DataFrame) -> DataFrame:
         return json_source("document", [*_EVENT, *keys])
 
     fields = with_document(frames, "frame", "document").selectExpr(
-        *("frame_no", "frame", "document", f"{json_string('document', ['type'])} AS frame_type"),
+        "frame_no", "frame", "document", f"{json_string('document', ['type'])} AS frame_type",
         f"{string('contractAddress')} AS contract_id",
         f"{source('blockHeight')} AS height_text",
         f"{string('timestamp')} AS time_text",
@@ -52,7 +52,7 @@ def read_frames(frames: DataFrame) -> DataFrame:
     )
     complete = " AND ".join(f"{column} IS NOT NULL" for column in (*LOG_IDENTITY, "ts"))
     return fields.selectExpr(
-        *("frame_no", *LOG_IDENTITY, "ts"),
+        "frame_no", *LOG_IDENTITY, "ts",
         f"""CASE WHEN frame_type IS NULL THEN 'unreadable'
                  WHEN frame_type = 'error' THEN 'error'
                  WHEN frame_type <> 'data' THEN 'control'

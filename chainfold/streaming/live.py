@@ -45,7 +45,8 @@ def _listing_rows(events: DataFrame) -> DataFrame:
     """A row for each creation, and one per listing id for its follow-ups, whichever comes first."""
     created = among("market_listed")
     keys = ["listing_id", f"if({created}, log_id, NULL) AS creation_id"]
-    return aggregate(events, keys, f"max(struct(*)) FILTER (WHERE {created}) AS listed", *LISTING_FACTS)
+    listed = f"max(struct(*)) FILTER (WHERE {created}) AS listed"
+    return aggregate(events, keys, listed, *LISTING_FACTS)
 
 
 def _present_listings(rows: DataFrame) -> DataFrame:

@@ -16,13 +16,19 @@ def stream_outputs(
     read_node: Callable[[], Node],
     progress: str,
     interval: str | None = None,
+    refresh: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Index a stream of outputs, late ones included, without loss or repeats across restarts.
 
     ``read_node`` is called for each batch. It gives the lookups, and all outputs that have arrived
     so far, from which the history of a newly discovered contract is taken. A transaction should
-    arrive before its outputs, since its height is part of a log's identity.
+    arrive before its outputs, since its height is part of a log's identity. ``refresh`` runs after
+    each batch, for instance to publish views again.
     """
-    return for_each_batch(
-        outputs, lambda batch, _: indexer.index_arrivals(batch, read_node()), progress, interval
-    )
+
+    def index(batch: DataFrame, _: int) -> None:
+        indexer.index_arrivals(batch, read_node())
+        if refresh:
+            refresh()
+
+    return for_each_batch(outputs, index, progress, interval)

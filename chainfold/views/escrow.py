@@ -15,8 +15,8 @@ _TERMS = ("payer", "payee", "arbitrator", "amount", "asset")
 def escrow_events(catalog: Catalog) -> DataFrame:
     """Creations, decisions and closings in one feed."""
     return catalog.events(*_TABLES).selectExpr(
-        *("log_id", event_type("escrow"), "escrow_id", *_TERMS),
-        *("role", "address", "decision", "outcome", "block_height"),
+        "log_id", event_type("escrow"), "escrow_id", *_TERMS,
+        "role", "address", "decision", "outcome", "block_height",
     )
 
 
@@ -41,10 +41,10 @@ def escrow_state(catalog: Catalog) -> DataFrame:
     )
     escrows = fan_out(created, closings, ["escrow_id"], "closed_log_id")
     return lookup(escrows, escrow_latest_decision(catalog), ["escrow_id"]).selectExpr(
-        *("log_id", "closed_log_id", "escrow_id", *_TERMS, "created_block", "decision"),
-        *("role AS last_decision_by_role", "address AS last_decision_address"),
+        "log_id", "closed_log_id", "escrow_id", *_TERMS, "created_block", "decision",
+        "role AS last_decision_by_role", "address AS last_decision_address",
         "block_height AS last_decision_block",
-        *("closed_log_id IS NOT NULL AS closed", "outcome", "closed_block"),
+        "closed_log_id IS NOT NULL AS closed", "outcome", "closed_block",
     )
 
 

@@ -47,7 +47,7 @@ def _unfinished(catalog: Catalog) -> DataFrame:
     )
     bought_first_move = matches("joining.fmp", "(?i)true")
     return games.where("ended IS NOT TRUE").selectExpr(
-        *("* EXCEPT (actor)", "actor AS creator", "joining.actor AS joiner"),
+        "* EXCEPT (actor)", "actor AS creator", "joining.actor AS joiner",
         *_sides(f"{bought_first_move} OR {_HAS_OPENING} AND traded"),
     )
 
@@ -56,8 +56,8 @@ def _unfinished(catalog: Catalog) -> DataFrame:
 def game_events(catalog: Catalog) -> DataFrame:
     """All events of all games in one feed."""
     return catalog.events(*_ACTIONS, *ENDINGS).selectExpr(
-        *("log_id", event_type("game"), "game_id", "actor", "fmp", "cell"),
-        *("winner", "resigner", "timedout", "operation", "choice", "color", "block_height"),
+        "log_id", event_type("game"), "game_id", "actor", "fmp", "cell",
+        "winner", "resigner", "timedout", "operation", "choice", "color", "block_height",
     )
 
 
@@ -88,9 +88,9 @@ def game_state(catalog: Catalog) -> DataFrame:
         "max(ts) AS last_event_ts",
     )
     return games.selectExpr(
-        *("log_id", "game_id", "actor AS creator", "betamount", "betasset", "game_type", "name"),
-        *("joining.actor AS joined_by", "winner", "resigner", "timedout"),
-        *("move.actor AS last_move_by", "move.cell AS last_move_cell", "step.actor AS last_swap_by"),
+        "log_id", "game_id", "actor AS creator", "betamount", "betasset", "game_type", "name",
+        "joining.actor AS joined_by", "winner", "resigner", "timedout",
+        "move.actor AS last_move_by", "move.cell AS last_move_cell", "step.actor AS last_swap_by",
         *(f"step.{name} AS last_swap_{name}" for name in ("operation", "color", "choice")),
         "last_event_ts",
         "coalesce(winner, resigner, timedout) IS NOT NULL OR drawn IS TRUE AS completed",
@@ -115,8 +115,8 @@ def games_waiting(catalog: Catalog) -> DataFrame:
     catalog = catalog.sharing("game_created", "game_joined", *ENDINGS)
     taken = catalog.events("game_joined", *ENDINGS).selectExpr("game_id").distinct()
     return lookup(catalog.events("game_created"), taken, ["game_id"], "left_anti").selectExpr(
-        *("log_id", "game_id", "actor AS creator", "betamount", "betasset", "game_type"),
-        *("fmcosts", "name", "block_height AS created_block"),
+        "log_id", "game_id", "actor AS creator", "betamount", "betasset", "game_type",
+        "fmcosts", "name", "block_height AS created_block",
     )
 
 
@@ -151,16 +151,14 @@ def game_boards(catalog: Catalog) -> DataFrame:
     paid_for_first_move = matches("fmp", r"(?=.*[1-9])\d+(\.\d+)?")
     widths, heights = ({kind: size[side] for kind, size in BOARDS.items()} for side in (0, 1))
     mark = "CASE marks[cell] WHEN x_player THEN '1' WHEN o_player THEN '2' ELSE '0' END"
+    board = f"concat_ws('', transform(sequence(0L, width * height - 1), cell -> {mark}))"
     return games.selectExpr(
-        *("log_id", "game_id", "game_type", "creator", "joiner"),
+        "log_id", "game_id", "game_type", "creator", "joiner",
         *_sides(f"{paid_for_first_move} OR {_HAS_OPENING} AND (by_creator OR by_joiner)"),
         f"{translate('game_type', widths, 'int')} AS width",
         f"{translate('game_type', heights, 'int')} AS height",
         "marks",
-    ).selectExpr(
-        "* EXCEPT (marks)",
-        f"concat_ws('', transform(sequence(0L, width * height - 1), cell -> {mark})) AS board_string",
-    )
+    ).selectExpr("* EXCEPT (marks)", f"{board} AS board_string")
 
 
 @view
@@ -182,10 +180,10 @@ def game_turns(catalog: Catalog) -> DataFrame:
                          WHEN chosen = 'add' THEN if(add_steps < 2, 's_2', 's_3')
                          ELSE 'm' END"""
     return _unfinished(catalog).selectExpr(
-        *("log_id", "game_id", "game_type", "creator", "joiner", "x_player", "o_player"),
-        *("last_move.actor AS last_move_by", "last_move.ts AS last_move_ts"),
-        *(f"if({o_is_next}, o_player, x_player) AS next_turn_player", f"{move_type} AS movetype"),
-        *("betamount", "betasset", "fmcosts", "name"),
+        "log_id", "game_id", "game_type", "creator", "joiner", "x_player", "o_player",
+        "last_move.actor AS last_move_by", "last_move.ts AS last_move_ts",
+        f"if({o_is_next}, o_player, x_player) AS next_turn_player", f"{move_type} AS movetype",
+        "betamount", "betasset", "fmcosts", "name",
     )
 
 
@@ -198,8 +196,8 @@ def game_joins(catalog: Catalog) -> DataFrame:
     )
     joins = fan_out(catalog.events("game_joined"), creations, ["game_id"], "created_log_id")
     return joins.selectExpr(
-        *("log_id", "created_log_id", "game_id", "actor", "fmp", "block_height", "ts", "tx_hash"),
-        *("game_creator", "game_name"),
+        "log_id", "created_log_id", "game_id", "actor", "fmp", "block_height", "ts", "tx_hash",
+        "game_creator", "game_name",
     )
 
 

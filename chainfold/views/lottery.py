@@ -66,16 +66,16 @@ def lottery_events(catalog: Catalog) -> DataFrame:
         return f"if({among(*kept)}, {column}, NULL)"
 
     return catalog.events(*tables).selectExpr(
-        *("log_id", event_type("lottery"), "lottery_id", "creator", "name", "created_at"),
-        *("deadline", "burn", "ticket"),
+        "log_id", event_type("lottery"), "lottery_id", "creator", "name", "created_at",
+        "deadline", "burn", "ticket",
         *(f"{only(name, _CREATED)} AS {name}" for name in ("asset", "winners")),
-        *("shares", "donation_account", "donation_percent", "participant"),
+        "shares", "donation_account", "donation_percent", "participant",
         f"{only('tickets', _PURCHASE)} AS tickets",
-        *("paid", "ticket_start", "ticket_end", "pool", "burned", "donated", "draw_value"),
+        "paid", "ticket_start", "ticket_end", "pool", "burned", "donated", "draw_value",
         f"{only('tickets', _EXECUTED)} AS total_tickets",
-        *("participants", "executed_at", "winner"),
+        "participants", "executed_at", "winner",
         f"{only('amount', _PAYOUT, 'lottery_undistributed')} AS amount",
-        *("share", "position", "recipient", "percent", *_ORIGIN),
+        "share", "position", "recipient", "percent", *_ORIGIN,
     )
 
 
@@ -83,9 +83,9 @@ def lottery_events(catalog: Catalog) -> DataFrame:
 def lottery_recent_activity(catalog: Catalog) -> DataFrame:
     """The latest lottery events, each with who acted and for how much."""
     return most_recent(lottery_events(catalog), RECENT_EVENTS).selectExpr(
-        *("place", "log_id", "event_type", "lottery_id"),
+        "place", "log_id", "event_type", "lottery_id",
         "coalesce(creator, participant, winner, recipient) AS actor",
-        *("coalesce(tickets, amount) AS value", "asset", "ts", "tx_hash"),
+        "coalesce(tickets, amount) AS value", "asset", "ts", "tx_hash",
     )
 
 
@@ -100,8 +100,9 @@ def lottery_latest_metadata(catalog: Catalog) -> DataFrame:
 
 @view
 def lottery_state(catalog: Catalog) -> DataFrame:
-    """Each state with its sales, draw and winners. At its very deadline it is neither active nor
-    closed.
+    """Each state with its sales, draw and winners.
+
+    At its very deadline a lottery that was not executed is neither active nor closed.
     """
     catalog = catalog.sharing(*_MAIN_TABLES)
     states = with_facts(
@@ -116,20 +117,20 @@ def lottery_state(catalog: Catalog) -> DataFrame:
     )
     now = _now(catalog)
     return states.selectExpr(
-        *("log_id", "draw.log_id AS executed_log_id", "lottery_id", "creator", "name"),
-        *("created_at", "deadline", "burn AS burn_percent", "ticket AS ticket_price", "asset"),
-        *("winners AS winner_count", "shares AS winner_shares"),
-        *("donation_account", "donation_percent"),
-        *("block_height AS created_block", "ts AS created_ts"),
+        "log_id", "draw.log_id AS executed_log_id", "lottery_id", "creator", "name",
+        "created_at", "deadline", "burn AS burn_percent", "ticket AS ticket_price", "asset",
+        "winners AS winner_count", "shares AS winner_shares",
+        "donation_account", "donation_percent",
+        "block_height AS created_block", "ts AS created_ts",
         "coalesce(buyers, 0) AS unique_participants",
         "coalesce(tickets, 0) AS total_tickets_sold",
         "coalesce(paid, 0) AS total_collected",
         "draw.executed_at IS NOT NULL AS is_executed",
         f"is_executed OR (deadline < {now}) IS TRUE AS is_closed",
         f"NOT is_executed AND (deadline > {now}) IS TRUE AS is_active",
-        *("draw.pool", "draw.burned", "draw.donated", "draw.draw_value", "draw.executed_at"),
-        *("draw.block_height AS executed_block", "draw.ts AS executed_ts"),
-        *("payouts.winner AS winners", "payouts.amount AS winner_amounts", "total_paid_to_winners"),
+        "draw.pool", "draw.burned", "draw.donated", "draw.draw_value", "draw.executed_at",
+        "draw.block_height AS executed_block", "draw.ts AS executed_ts",
+        "payouts.winner AS winners", "payouts.amount AS winner_amounts", "total_paid_to_winners",
     )
 
 
@@ -163,8 +164,8 @@ def lottery_detail(catalog: Catalog) -> DataFrame:
         f"{ordered_list(payout, _BY_POSITION, among(_PAYOUT))} AS winner_details",
     )
     return states.selectExpr(
-        *("log_id", "draw.log_id AS executed_log_id", "lottery_id", "creator", "name"),
-        *("participants", "winner_details"),
+        "log_id", "draw.log_id AS executed_log_id", "lottery_id", "creator", "name",
+        "participants", "winner_details",
     )
 
 
@@ -181,9 +182,9 @@ def lottery_participation(catalog: Catalog) -> DataFrame:
     buyer = ["lottery_id", "participant"]
     purchases = fan_out(catalog.events(_PURCHASE), payouts, buyer, "payout_id")
     return lookup(purchases, states, ["lottery_id"], "inner").selectExpr(
-        *("log_id", "participant", "lottery_id", "lottery_name", "tickets", "paid", "asset"),
-        *("ticket_start", "ticket_end", "block_height", "ts", "is_executed"),
-        *("payout_id IS NOT NULL AS is_winner", "amount AS win_amount", "position AS win_position"),
+        "log_id", "participant", "lottery_id", "lottery_name", "tickets", "paid", "asset",
+        "ticket_start", "ticket_end", "block_height", "ts", "is_executed",
+        "payout_id IS NOT NULL AS is_winner", "amount AS win_amount", "position AS win_position",
     )
 
 
@@ -199,7 +200,7 @@ def lottery_leaderboard(catalog: Catalog) -> DataFrame:
         catalog.events(_CREATED, _EXECUTED),
         ["lottery_id"],
         f"count_if({among(_CREATED)}) * greatest(count_if({among(_EXECUTED)}), 1) AS states",
-    )
+    ).where("states > 0")
     entries = aggregate(
         catalog.events(_PURCHASE, _PAYOUT),
         ["lottery_id", "coalesce(participant, winner) AS address"],
@@ -208,9 +209,9 @@ def lottery_leaderboard(catalog: Catalog) -> DataFrame:
         "sum(tickets) AS tickets",
         "sum(paid) AS paid",
         f"{total('amount', 'winner IS NOT NULL')} AS won",
-    )
+    ).where("purchases > 0")
     participants = aggregate(
-        lookup(entries.where("purchases > 0"), lotteries.where("states > 0"), ["lottery_id"], "inner"),
+        lookup(entries, lotteries, ["lottery_id"], "inner"),
         ["address"],
         "count(*) AS lotteries_entered",
         "count_if(payouts > 0) AS lotteries_won",
@@ -238,9 +239,9 @@ def lottery_winners(catalog: Catalog) -> DataFrame:
     states = with_facts(states, catalog.events(_PURCHASE), "lottery_id", "sum(paid) AS paid")
     payouts = catalog.events(_PAYOUT).drop("asset")
     return lookup(payouts, states, ["lottery_id"], "inner").selectExpr(
-        *("log_id", "lottery_id", "lottery_name", "creator", "asset", "winner", "amount"),
-        *("share AS share_percent", "position", "coalesce(paid, 0) AS lottery_pool"),
-        *("executed_at", *_ORIGIN),
+        "log_id", "lottery_id", "lottery_name", "creator", "asset", "winner", "amount",
+        "share AS share_percent", "position", "coalesce(paid, 0) AS lottery_pool",
+        "executed_at", *_ORIGIN,
     )
 
 

@@ -34,9 +34,9 @@ LISTING_FACTS = (
 def listing_state(listings: DataFrame) -> DataFrame:
     """The current state of listings that have their ``LISTING_FACTS``."""
     return listings.selectExpr(
-        *("log_id", "listing_id", "seller", "nft_contract", "token_id", f"{_REMAINING} AS amount"),
+        "log_id", "listing_id", "seller", "nft_contract", "token_id", f"{_REMAINING} AS amount",
         "coalesce(new_price, price_per_unit) AS price_per_unit",
-        *("payment_token", "expiration_block", _OPEN_AND_UNFILLED, *_ORIGIN),
+        "payment_token", "expiration_block", _OPEN_AND_UNFILLED, *_ORIGIN,
     )
 
 
@@ -60,9 +60,9 @@ def market_offers(catalog: Catalog) -> DataFrame:
         _closed_by("market_offer_cancelled"),
     )
     return offers.selectExpr(
-        *("log_id", "offer_id", "buyer", "nft_contract", "token_id", f"{_REMAINING} AS amount"),
-        *("price_per_unit", "payment_token", "expiration_block", "is_collection"),
-        *(_OPEN_AND_UNFILLED, *_ORIGIN),
+        "log_id", "offer_id", "buyer", "nft_contract", "token_id", f"{_REMAINING} AS amount",
+        "price_per_unit", "payment_token", "expiration_block", "is_collection",
+        _OPEN_AND_UNFILLED, *_ORIGIN,
     )
 
 
@@ -79,10 +79,10 @@ def market_auctions(catalog: Catalog) -> DataFrame:
         _closed_by("market_auction_settled", "market_auction_cancelled"),
     )
     return auctions.selectExpr(
-        *("log_id", "auction_id", "seller", "nft_contract", "token_id", "amount", "auction_type"),
-        *("start_price", "end_price", "start_block", "end_block"),
-        *("bid.bidder AS high_bidder", "bid.bid_amount AS high_bid"),
-        *("settled IS TRUE AS settled", f"{_OPEN} AS active", *_ORIGIN),
+        "log_id", "auction_id", "seller", "nft_contract", "token_id", "amount", "auction_type",
+        "start_price", "end_price", "start_block", "end_block",
+        "bid.bidder AS high_bidder", "bid.bid_amount AS high_bid",
+        "settled IS TRUE AS settled", f"{_OPEN} AS active", *_ORIGIN,
     )
 
 
@@ -90,10 +90,12 @@ def market_auctions(catalog: Catalog) -> DataFrame:
 def market_bundles(catalog: Catalog) -> DataFrame:
     """Listed bundles of NFTs, active until they are bought or delisted."""
     closings = ("market_bundle_bought", "market_bundle_delisted")
-    listed = lifecycle(catalog, "market_bundle_listed", closings, "bundle_id", _closed_by(*closings))
-    return listed.selectExpr(
-        *("log_id", "bundle_id", "seller", "nft_contract", "item_count", "price"),
-        *(f"{_OPEN} AS active", *_ORIGIN),
+    bundles = lifecycle(
+        catalog, "market_bundle_listed", closings, "bundle_id", _closed_by(*closings)
+    )
+    return bundles.selectExpr(
+        "log_id", "bundle_id", "seller", "nft_contract", "item_count", "price",
+        f"{_OPEN} AS active", *_ORIGIN,
     )
 
 
@@ -119,8 +121,8 @@ def market_rentals(catalog: Catalog) -> DataFrame:
         _closed_by("market_rental_delisted"),
     )
     return rentals.selectExpr(
-        *("log_id", "rental_id", "owner", "nft_contract", "token_id", "rental.renter"),
-        *("rental.until_block AS end_block", f"{_OPEN} AS active", *_ORIGIN),
+        "log_id", "rental_id", "owner", "nft_contract", "token_id", "rental.renter",
+        "rental.until_block AS end_block", f"{_OPEN} AS active", *_ORIGIN,
     )
 
 
@@ -136,9 +138,9 @@ def market_mint_spots(catalog: Catalog) -> DataFrame:
         _closed_by("market_spots_delisted"),
     )
     return listings.selectExpr(
-        *("log_id", "listing_id", "lister", "nft_contract", "token_id", "max_spots"),
+        "log_id", "listing_id", "lister", "nft_contract", "token_id", "max_spots",
         "coalesce(filled, 0) AS sold",
-        *(f"{_OPEN} AND (max_spots = 0 OR sold < max_spots) AS active", *_ORIGIN),
+        f"{_OPEN} AND (max_spots = 0 OR sold < max_spots) AS active", *_ORIGIN,
     )
 
 
@@ -160,8 +162,8 @@ def market_token_listings(catalog: Catalog) -> DataFrame:
         _closed_by("market_token_delisted"),
     )
     return listings.selectExpr(
-        *("log_id", "listing_id", "seller", "token_contract", f"{plain_text(_REMAINING)} AS amount"),
-        *("price_per_unit", "payment_token", "expiration_block", _OPEN_AND_UNFILLED, *_ORIGIN),
+        "log_id", "listing_id", "seller", "token_contract", f"{plain_text(_REMAINING)} AS amount",
+        "price_per_unit", "payment_token", "expiration_block", _OPEN_AND_UNFILLED, *_ORIGIN,
     )
 
 

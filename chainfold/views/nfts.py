@@ -59,8 +59,8 @@ def nft_registry(catalog: Catalog) -> DataFrame:
     if catalog.nft_since:
         inits = inits.where(f"ts >= {literal(catalog.nft_since)}")
     return inits.selectExpr(
-        *("log_id", "contract_id", "name", "symbol", "base_uri", "owner"),
-        *("block_height AS init_block", "ts AS init_ts"),
+        "log_id", "contract_id", "name", "symbol", "base_uri", "owner",
+        "block_height AS init_block", "ts AS init_ts",
     )
 
 
@@ -68,8 +68,8 @@ def nft_registry(catalog: Catalog) -> DataFrame:
 def nft_transfers(catalog: Catalog) -> DataFrame:
     """One row per token moved, whether on its own or in a batch."""
     return itemized(_shown(catalog, *TRANSFER_TABLES)).selectExpr(
-        *("log_id", "item_pos", "contract_id", "operator", "from_addr", "to_addr", "token_id"),
-        *("amount", "block_height", "ts", "tx_hash"),
+        "log_id", "item_pos", "contract_id", "operator", "from_addr", "to_addr", "token_id",
+        "amount", "block_height", "ts", "tx_hash",
     )
 
 
@@ -79,8 +79,8 @@ def nft_template_tokens(catalog: Catalog) -> DataFrame:
     mints = with_document(_shown(catalog, "nft_template_mint"), "copy_ids", "copies")
     tokens = f"concat(array(template_id), coalesce({marked_elements('copies')}, array()))"
     return mints.selectExpr("*", f"posexplode({tokens}) AS (item_pos, item)").selectExpr(
-        *("log_id", "item_pos", "contract_id", "template_id", f"{unmarked('item')} AS token_id"),
-        *("block_height", "ts"),
+        "log_id", "item_pos", "contract_id", "template_id", f"{unmarked('item')} AS token_id",
+        "block_height", "ts",
     )
 
 
@@ -91,8 +91,8 @@ def nft_token_info(catalog: Catalog) -> DataFrame:
     described = catalog.events("nft_properties_set").selectExpr(*_TOKEN, "true AS described")
     tokens = lookup(_shown(catalog, "nft_token_created"), described.distinct(), _TOKEN)
     return tokens.selectExpr(
-        *("log_id", *_TOKEN, "max_supply", "soulbound = 'true' AS soulbound", "block_height"),
-        *("ts AS created_ts", "described IS TRUE AS has_properties"),
+        "log_id", *_TOKEN, "max_supply", "soulbound = 'true' AS soulbound", "block_height",
+        "ts AS created_ts", "described IS TRUE AS has_properties",
     )
 
 
@@ -144,8 +144,8 @@ def nft_overview(catalog: Catalog) -> DataFrame:
         f"{is_paused('nft')} AS paused",
     )
     return collections.selectExpr(
-        *("log_id", "contract_id", "name", "symbol", "base_uri"),
-        *("coalesce(new_owner, owner) AS owner", "init_block", "init_ts"),
+        "log_id", "contract_id", "name", "symbol", "base_uri",
+        "coalesce(new_owner, owner) AS owner", "init_block", "init_ts",
         *(f"coalesce({n}, 0) AS {n}" for n in ("token_count", "total_minted", "total_burned")),
         "paused IS TRUE AS paused",
     )

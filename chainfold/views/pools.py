@@ -26,7 +26,8 @@ _FEES = {
 def pool_registry(catalog: Catalog) -> DataFrame:
     """Each initialisation of a pool, with its asset pair and fee."""
     return catalog.events("pool_init").selectExpr(
-        "log_id", _POOL, "asset0", "asset1", "fee_bps", "block_height AS init_block", "ts AS init_ts"
+        "log_id", _POOL, "asset0", "asset1", "fee_bps",
+        "block_height AS init_block", "ts AS init_ts",
     )
 
 
@@ -125,7 +126,7 @@ def pool_stabilizer_stats(catalog: Catalog) -> DataFrame:
 def pool_recent_swaps(catalog: Catalog) -> DataFrame:
     """The latest swaps over all pools."""
     swaps = catalog.events("pool_swap").selectExpr(
-        *("log_id", _POOL, "asset_in", "asset_out", "amount_in", "amount_out", "recipient"),
-        *("tx_hash", "block_height", "ts"),
+        "log_id", _POOL, "asset_in", "asset_out", "amount_in", "amount_out", "recipient",
+        "tx_hash", "block_height", "ts",
     )
     return most_recent(swaps, RECENT_SWAPS)

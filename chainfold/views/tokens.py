@@ -23,8 +23,8 @@ def latest_allowances(approvals: DataFrame) -> DataFrame:
 def token_registry(catalog: Catalog) -> DataFrame:
     """Each initialisation of a token, with its first owner."""
     return catalog.events("token_init").selectExpr(
-        *("log_id", "contract_id", "name", "symbol", "decimals", "max_supply", "owner"),
-        *("block_height AS init_block", "ts AS init_ts"),
+        "log_id", "contract_id", "name", "symbol", "decimals", "max_supply", "owner",
+        "block_height AS init_block", "ts AS init_ts",
     )
 
 
@@ -74,8 +74,8 @@ def token_overview(catalog: Catalog) -> DataFrame:
         f"{is_paused('token')} AS paused",
     )
     return tokens.selectExpr(
-        *("log_id", "contract_id", "name", "symbol", "decimals", "max_supply"),
-        *("coalesce(new_owner, owner) AS owner", "init_block", "init_ts"),
+        "log_id", "contract_id", "name", "symbol", "decimals", "max_supply",
+        "coalesce(new_owner, owner) AS owner", "init_block", "init_ts",
         "coalesce(current_supply, 0) AS current_supply",
         "paused IS TRUE AS paused",
     )

@@ -16,8 +16,8 @@ from chainfold.views.tokens import token_balances
 def account_portfolio(catalog: Catalog) -> DataFrame:
     """How many tokens, NFTs, pool shares and governance stakes each account holds."""
     catalog = catalog.sharing(
-        *("token_transfer", "nft_init", *TRANSFER_TABLES),
-        *("pool_add", "pool_remove", "dao_funds_added", "dao_funds_removed"),
+        "token_transfer", "nft_init", *TRANSFER_TABLES,
+        "pool_add", "pool_remove", "dao_funds_added", "dao_funds_removed",
     )
     positions = stack_rows(
         token_balances(catalog).selectExpr("account", "balance AS token"),
@@ -43,7 +43,7 @@ def unbacked_listings(catalog: Catalog) -> DataFrame:
     keys = ("seller", "nft_contract", "token_id")
     offered = market_listings(catalog).where("active").selectExpr(*keys, "amount AS offered")
     legs = transfer_legs(itemized(catalog.events(*TRANSFER_TABLES)), ["contract_id", "token_id"])
-    moved = legs.selectExpr("account AS seller", "contract_id AS nft_contract", "token_id", "amount")
+    moved = legs.withColumnsRenamed({"account": "seller", "contract_id": "nft_contract"})
     sellers = aggregate(
         stack_rows(offered, moved).where(" AND ".join(f"{key} IS NOT NULL" for key in keys)),
         keys,
@@ -51,4 +51,5 @@ def unbacked_listings(catalog: Catalog) -> DataFrame:
         "sum(offered) AS listed_amount",
         "greatest(sum(amount), 0) AS held_amount",
     )
-    return sellers.selectExpr("*", "listed_amount - held_amount AS shortfall").where("shortfall > 0")
+    unbacked = sellers.where("listed_amount > held_amount")
+    return unbacked.selectExpr("*", "listed_amount - held_amount AS shortfall")

@@ -39,6 +39,11 @@ def piped(log_type: str, event_table: str, *fields: Field, **owner) -> Rule:
     return Rule(log_type, event_table, fields, "csv", "|", "=", **owner)
 
 
+def logged(log_type: str, **attributes) -> str:
+    """A JSON log in the shape that the sample rules expect."""
+    return json.dumps({"type": log_type, "attributes": attributes})
+
+
 def transfer(sender: str, receiver: str, amount) -> str:
     """The log of a token transfer."""
     return json.dumps({"type": "transfer", "from": sender, "to": receiver, "amount": amount})
@@ -75,6 +80,7 @@ TOKEN_TRANSFER = Rule(
     ),
     discover_event="init_token",
 )
-TICK = piped("tick", "ticks", Field("price", "numeric", "1"), address="beacon", from_block_height=10)
+PRICE = Field("price", "numeric", "1")
+TICK = piped("tick", "ticks", PRICE, address="beacon", from_block_height=10)
 RULES = RuleSet([TOKEN_INIT, TOKEN_TRANSFER, TICK])
 ANNOUNCEMENT = '{"type":"init_token"}'

@@ -59,7 +59,8 @@ def sample(samples) -> str:
 @pytest.fixture(scope="session")
 def odd_export(samples, tmp_path_factory) -> str:
     template = samples / "sf0.001"
-    return str(write_export(tmp_path_factory.mktemp("odd"), template, OddRows(template, 1).tables()))
+    tables = OddRows(template, seed=1).tables()
+    return str(write_export(tmp_path_factory.mktemp("odd"), template, tables))
 
 
 @pytest.fixture(scope="session")

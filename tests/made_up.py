@@ -232,8 +232,9 @@ class OddRows:
 
     def _frame(self, number: int, logs: list[dict]) -> dict:
         stored = self.pick(logs[:25])
+        heights = [stored["block_height"], 8_400_000, 8_430_000, "8430000", 1.5]
         event = {
-            "blockHeight": self.pick([stored["block_height"], 8_400_000, 8_430_000, "8430000", 1.5]),
+            "blockHeight": self.pick(heights),
             "txHash": self.pick([stored["tx_hash"]] * 4 + [None, 7]),
             "contractAddress": stored["contract_address"],
             "log": self.pick([stored["log"]] * 6 + [None, {}]),

@@ -1,6 +1,5 @@
 """Estimates against exact answers, and the sales model on held-out listings."""
 
-import json
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
@@ -9,7 +8,7 @@ import pytest
 from chainfold.jobs import analytics
 from chainfold.jobs.sql import with_steps
 from chainfold.sources.export import Export
-from tests.builders import raw_log, rows_of
+from tests.builders import logged, raw_log, rows_of
 from tests.comparison import connect
 from tests.made_up import write_export
 
@@ -34,7 +33,7 @@ def test_active_accounts_are_within_five_percent(spark, request, export):
     folder = request.getfixturevalue(export)
     query = """SELECT ts::DATE, count(*), list(s['from_addr']) || list(s['to_addr'])
                FROM typed WHERE event_table = 'token_transfer' GROUP BY ALL"""
-    days = {day: (count, set(accounts) - {None, ""}) for day, count, accounts in exact(folder, query)}
+    days = {day: (count, set(sides) - {None, ""}) for day, count, sides in exact(folder, query)}
     estimates = rows_of(analytics.approx_active_accounts(spark, folder))
     assert [row[:2] for row in estimates] == [(day, days[day][0]) for day in sorted(days)]
     for day, _, daily, weekly in estimates:
@@ -79,13 +78,14 @@ def test_scores_ignore_later_purchases_and_cope_with_odd_prices(spark, samples,
     market = Export(spark, sample).rules.address_of("market")
 
     def log(number: int, days: int, log_type: str, listing: int, price=None) -> dict:
-        text = json.dumps({"type": log_type, "attributes": {"listingId": listing, "pricePerUnit": price}})
+        text = logged(log_type, listingId=listing, pricePerUnit=price)
         moment = analytics.TRAINING_CUT + timedelta(days)
         return {**raw_log(number, 9_000_000, market, text), "ts": moment}
 
     logs = [log(n, -1, "listed", n, 2**n) for n in range(10)]
     logs += [log(10 + n, -1, "bought", n) for n in range(5)]
-    logs += [log(20 + n, 0, "listed", 20 + n, p) for n, p in enumerate([1, 500, None, "free", "1e30"])]
+    prices = [1, 500, None, "free", "1e30"]
+    logs += [log(n, 0, "listed", n, price) for n, price in enumerate(prices, start=20)]
     later = [log(30 + n, 1, "bought", listing) for n, listing in enumerate([8, 9, 21])]
     scores = []
     for name, rows in {"without": logs, "with": logs + later, "untrained": logs[15:]}.items():

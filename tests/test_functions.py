@@ -56,7 +56,8 @@ def test_numbers_are_read_exactly(spark, texts):
 
 
 def test_extreme_numbers_neither_fail_nor_hang(spark):
-    texts = ["0e99", "1e-999999999", "1e2147483647", "1e99999999999", "5\n", "٥", "1." + "0" * 50 + "1"]
+    texts = ["0e99", "1e-999999999", "1e2147483647", "1e99999999999", "5\n", "٥"]
+    texts += ["1." + "0" * 50 + "1"]
     assert evaluate(spark, numbers.to_amount("text"), texts) == [0, 0, None, None, None, None, 1]
     assert evaluate(spark, numbers.to_bigint("text"), texts) == [0] + [None] * 6
 
@@ -115,8 +116,9 @@ def test_literals_survive_any_text(spark):
 
 
 json_strings = st.text('ab1.e,]}"\\é ', max_size=6)
+json_numbers = st.from_regex(JSON_NUMBER, fullmatch=True).map(Unquoted)
 json_values = st.recursive(
-    st.none() | st.booleans() | json_strings | st.from_regex(JSON_NUMBER, fullmatch=True).map(Unquoted),
+    st.none() | st.booleans() | json_strings | json_numbers,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(json_strings, inner, max_size=3),
     max_leaves=5,
 )

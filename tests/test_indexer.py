@@ -37,7 +37,7 @@ def assert_indexed_once(store: Store) -> None:
     raw_logs = dict(rows_of(store.read(RAW_LOGS), "id", "log"))
     assert len(raw_logs) == store.read(RAW_LOGS).count() == 6
     ticks = rows_of(store.read("ticks"), "indexer_id", "price", "indexer_log_id")
-    assert [(price, raw_logs[log_id]) for _, price, log_id in ticks] == [(2, "tick|2"), (3, "tick|3")]
+    assert [(price, raw_logs[log]) for _, price, log in ticks] == [(2, "tick|2"), (3, "tick|3")]
     assert rows_of(store.read("token_transfer"), "indexer_output_hash", "amount") == [("a", 5)]
     assert rows_of(store.read(QUARANTINE), "tx_hash", "bad_columns") == [("txb", ["amount"])]
     assert rows_of(store.read(REGISTRY), "contract_id", "block_height") == [("token", 150)]
@@ -47,7 +47,8 @@ def test_logs_get_their_transaction_height_and_time(spark):
     results = [{"logs": ["first", None, "third"]}, None, {"ok": False, "logs": ["no input"]}]
     outputs = [{**output("o", 50, "c"), "inputs": ["tx-1", "x"], "results": results}]
     outputs += [output("p", 99, "c", "late"), {**output("q", 1, "c", "lost"), "contract_id": None}]
-    blocks = [{"block": {"block_number": 40, "timestamp": f"2026-01-0{d}T00:00:00"}} for d in (3, 2)]
+    times = ["2026-01-03T00:00:00", "2026-01-02T00:00:00"]
+    blocks = [{"block": {"block_number": 40, "timestamp": time}} for time in times]
     ranges = [(1, 50, "2026-01-01T00:00:00Z"), (50, 60, "2026-01-05T00:00:00"), (0, 99, "soon")]
     source = node(spark, outputs, [("tx", 40)] * 2, blocks, ranges)
     logs = resolve_heights(output_logs(source.outputs), source.transactions)
@@ -71,7 +72,7 @@ def test_a_second_run_adds_nothing(spark, store):
 
 
 @pytest.mark.parametrize("failing", [RAW_LOGS, "ticks", REGISTRY])
-def test_a_poll_after_a_stop_between_writes_completes_all_tables(spark, store, monkeypatch, failing):
+def test_a_poll_completes_what_a_stopped_one_left(spark, store, monkeypatch, failing):
     append = Store.append
 
     def append_or_stop(self, table, rows):

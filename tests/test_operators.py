@@ -42,11 +42,12 @@ def test_points_find_the_least_interval_of_any_length(spark):
     intervals = [(*draw.sample(bounds, 2), draw.randrange(500, 999)) for _ in range(6)]
     intervals += [(low, low + draw.randrange(300), draw.randrange(500)) for low in bounds[::2]]
     intervals += [(-(2**63), -(10**18), 5), (10**18, 2**63 - 1, 6)]
-    edges = {bound + step for low, high, _ in intervals for bound in (low, high) for step in (-1, 0, 1)}
+    edges = {bound + step for *ends, _ in intervals for bound in ends for step in (-1, 0, 1)}
     points = sorted(point for point in edges | {*range(-400, 400)} if -(2**63) <= point < 2**63)
+    unbounded = [(None, 9, 0), (9, None, 0)]
     found = least_covering(
         frame(spark, "point bigint", [(point,) for point in points]),
-        frame(spark, "low bigint, high bigint, value int", [*intervals, (None, 9, 0), (9, None, 0)]),
+        frame(spark, "low bigint, high bigint, value int", intervals + unbounded),
     )
     holders = {point: [v for low, high, v in intervals if low <= point <= high] for point in points}
     assert rows_of(found) == [(point, min(values)) for point, values in holders.items() if values]
@@ -68,7 +69,8 @@ def test_a_hot_key_is_split_when_it_joins_an_aggregate(spark, settings):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     })
-    rows = spark.range(60_000, numPartitions=6).selectExpr("if(id % 4 > 0, 0, id % 1000) AS key", "id")
+    mostly_zero = "if(id % 4 > 0, 0, id % 1000) AS key"
+    rows = spark.range(60_000, numPartitions=6).selectExpr(mostly_zero, "id")
     joined = with_facts(rows, rows, "key", "count(*) AS size")
     assert "skew=true" in final_plan(aggregate(joined, ["key"], "max(size + id)"))
 

@@ -121,7 +121,8 @@ def test_opening_deposits_cover_the_gap_and_stay_put(spark, store, scratch):
         for number, deposit in enumerate(deposits, start=1)
     ]
     store.load(DEPOSITS, table(spark, "stored_deposits", rows))
-    balances = frame(spark, f"account string, balance {AMOUNT}", [("ann", 10), ("bo", 9), ("cy", 2)])
+    held = [("ann", 10), ("bo", 9), ("cy", 2)]
+    balances = frame(spark, f"account string, balance {AMOUNT}", held)
     for _ in range(2):
         examined = reconcile_deposits(store, balances, "bridge", CLOCK, scratch).examined
         assert rows_of(examined, "account", "gap") == [("ann", 7), ("bo", 0), ("cy", 2)]

@@ -62,8 +62,8 @@ def test_yaml_mappings_and_views(spark, tmp_path):
         Field("level", "numeric", "1", 3),
         Field("who", "string", "2", 3),
     )
-    expected = piped("on", "switches", *fields, discover_event="on", from_block_height=7, app="lamp")
-    assert read_rules(spark, str(tmp_path)).rules == (expected,)
+    rule = piped("on", "switches", *fields, discover_event="on", from_block_height=7, app="lamp")
+    assert read_rules(spark, str(tmp_path)).rules == (rule,)
     assert list(read_views(spark, str(tmp_path))) == ["early", "late"]
 
 

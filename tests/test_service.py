@@ -74,9 +74,11 @@ def test_defining_views_stops_at_the_first_invalid_one(spark, configured):
 
 
 def test_commands_take_over_a_store_and_publish_its_views(spark, configured, tmp_path, capsys):
-    places = ["--source", configured.source, "--store", configured.store, "--rules", configured.rules]
+    places = ["--source", configured.source, "--store", configured.store]
+    places += ["--rules", configured.rules]
     target = str(tmp_path / "published")
-    commands = (["adopt"], ["replay"], ["poll"], ["compact"], ["materialize", target], ["audit", target])
+    commands = [["adopt"], ["replay"], ["poll"], ["compact"], ["audit", target]]
+    commands += [["stream", "--target", target]]
     for command in commands:
         main([*places, *command])
     published = Results(spark, target)

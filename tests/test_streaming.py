@@ -19,6 +19,7 @@ from tests.builders import (
     CLOCK,
     RULES,
     frame,
+    logged,
     node,
     output,
     raw_log,
@@ -53,7 +54,7 @@ def fail_after(monkeypatch, owner: type, method: str, run) -> None:
         run()
 
 
-def test_a_contract_discovered_mid_stream_gets_its_history(spark, store, arrive, tmp_path, monkeypatch):
+def test_a_late_announcement_brings_the_history(spark, store, arrive, tmp_path, monkeypatch):
     indexer = Indexer(store, RULES, CLOCK)
 
     def read_node():
@@ -90,7 +91,8 @@ def test_frames_are_stored_once_and_faults_reported(spark, store, arrive, tmp_pa
 
     # The frames and their damage are made up for the test.
     first = [pushed("tick|1"), pushed("tick|1"), '{"type":"ka"}', '{"type":"error"}', '{"ty']
-    first += [pushed("tick|2", blockHeight="10"), pushed("tick|3", blockHeight=9), '{"type":"data"}']
+    first += [pushed("tick|2", blockHeight="10"), pushed("tick|3", blockHeight=9)]
+    first += ['{"type":"data"}']
     fail_after(monkeypatch, Store, "settle", lambda: run(*enumerate(first)))
     run((20, pushed("tick|1")), (21, pushed(None, txHash=None)))
     expected = [(0, "t", "tick|1"), (21, "", "")]
@@ -144,10 +146,6 @@ def test_live_balances_leave_and_return(spark, arrive, tokens, tmp_path, monkeyp
     assert run(late) == [("t1", "ann", 2), ("t1", "bo", 3)]
 
 
-def logged(log_type: str, **attributes) -> str:
-    return json.dumps({"type": log_type, "attributes": attributes})
-
-
 def test_a_late_approval_does_not_replace_a_newer_one(spark, arrive, tokens, sample, tmp_path):
     rules = Export(spark, sample).rules
     view = live.LiveView(spark, str(tmp_path / "view"), live.TOKEN_ALLOWANCES, rules, tokens)

@@ -31,7 +31,8 @@ def publication(spark, sample, tmp_path_factory):
     with Scratch(spark) as scratch:
         replay(store, export.rules, scratch)
     results = Results(spark, str(home / "published"))
-    return results, materialize(replace(catalog(spark, sample), source=StoredEvents(store)), results)
+    stored = replace(catalog(spark, sample), source=StoredEvents(store))
+    return results, materialize(stored, results)
 
 
 @pytest.mark.parametrize("name", VIEWS)
