@@ -60,9 +60,9 @@ def _stream(service: Service, arguments: argparse.Namespace) -> None:
 
 def _stream_frames(service: Service, arguments: argparse.Namespace) -> None:
     """Ingest files of pushed frames as they arrive."""
-    frames, root = service.source.stream("pushed_frames"), service.settings.store
-    reports, progress = Results(service.spark, f"{root}/_reports"), f"{root}/_progress/frames"
-    stream_frames(frames, service.indexer, reports, progress, arguments.every).awaitTermination()
+    frames = service.source.stream("pushed_frames")
+    progress = f"{service.settings.store}/_progress/frames"
+    stream_frames(frames, service.indexer, progress, arguments.every).awaitTermination()
 
 
 def _reload(service: Service, arguments: argparse.Namespace) -> None:
@@ -96,8 +96,7 @@ def _open_balances(service: Service, arguments: argparse.Namespace) -> None:
     indexer, table = service.indexer, service.source.table
     bridge, seeds = indexer.rules.address_of("bridge"), arguments.seeds
     balances = state_balances(table("transaction_pool"), table("state_entries"), bridge, seeds)
-    with Scratch(service.spark) as scratch:
-        _show(reconcile_deposits(service.store, balances, bridge, indexer.now(), scratch).examined)
+    _show(reconcile_deposits(service.store, balances, bridge, indexer.now()).examined)
 
 
 def _audit(service: Service, arguments: argparse.Namespace) -> None:

@@ -1,5 +1,6 @@
 """Ready-made jobs. Each takes a session and a folder of exported tables and returns a DataFrame.
 
-The export is only read. A job that writes does so in a new store in the cluster's checkpoint
-folder. ``sql/`` states the result of most jobs once more, in DuckDB SQL, for the tests.
+The export is only read. A job that writes does so in its ``target``, which by default is a new
+folder in the cluster's checkpoint folder. ``sql/`` states the result of most jobs once more, in
+DuckDB SQL, for the tests.
 """

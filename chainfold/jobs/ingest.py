@@ -18,7 +18,7 @@ from chainfold.ingest.discovery import (
 from chainfold.ingest.enrich import output_logs, resolve_heights, resolve_times
 from chainfold.ingest.events import FROM_START, stored_logs, with_event_ids, with_output_logs
 from chainfold.ingest.indexer import Indexer
-from chainfold.jobs.setting import AS_OF, CLOCK, bucket_blocks, catalog, new_store
+from chainfold.jobs.setting import AS_OF, CLOCK, bucket_blocks, catalog, new_store, workspace
 from chainfold.plans.events import LogEvents
 from chainfold.service import Service, Settings
 from chainfold.sources.export import STORED_EVENT_TABLES, Export
@@ -30,11 +30,11 @@ from chainfold.views.pools import pool_liquidity
 LOOK_BACK_BLOCKS = 5000
 
 
-def start_service(spark: SparkSession, folder: str) -> DataFrame:
+def start_service(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Start the indexer on the stored tables and poll once; its health before and after."""
     settings = Settings(
         source=folder,
-        store=Scratch(spark).new_path(),
+        store=workspace(spark, target),
         rules=f"{folder}/event_mappings.parquet",
         look_back=LOOK_BACK_BLOCKS,
         clock=CLOCK,
@@ -48,11 +48,11 @@ def start_service(spark: SparkSession, folder: str) -> DataFrame:
     return started.union(service.status("polled"))
 
 
-def index_outputs(spark: SparkSession, folder: str) -> DataFrame:
+def index_outputs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Index all outputs into empty log and event tables; each raw log and what became of it."""
     export = Export(spark, folder)
     rules = export.rules
-    store = new_store(export, REGISTRY)
+    store = new_store(export, REGISTRY, target=target)
     Indexer(store, rules, CLOCK).index(export.node())
     return audits.stored_outcomes(store, rules).selectExpr(
         "contract_id", f"{EVENT_HASH} AS event_hash", "block_height", "tx_hash", "output_id",
@@ -60,33 +60,34 @@ def index_outputs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def resume_indexing(spark: SparkSession, folder: str) -> DataFrame:
+def resume_indexing(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Go on from the stored logs after a stop; per contract, what was read and added."""
     export = Export(spark, folder)
     rules, node = export.rules, export.node()
-    store = new_store(export, RAW_LOGS, REGISTRY)
+    store = new_store(export, RAW_LOGS, REGISTRY, target=target)
     before = store.read(RAW_LOGS)
     Indexer(store, rules, CLOCK).poll(node)
     return poll_progress(node.outputs, rules, store.read(REGISTRY), before, store.read(RAW_LOGS))
 
 
-def refresh_pool_reserves(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_pool_reserves(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish each pool's reserves from the stored logs and all that the node has beyond them."""
     export = Export(spark, folder)
     rules, registry = export.rules, export.table(REGISTRY)
     outputs, transactions = export.table("contract_outputs"), export.table("transaction_pool")
     scratch = Scratch(spark)
     registry = scratch.stage(extended_registry(registry, new_contracts(outputs, rules, registry)))
-    logs = with_output_logs(export.table(RAW_LOGS), outputs, transactions, rules, registry)
+    logs = with_output_logs(export.spread(RAW_LOGS), outputs, transactions, rules, registry)
     current = replace(catalog(spark, folder), source=LogEvents(logs, rules, lambda: registry))
-    return Results(spark, scratch.new_path()).publish("pool_reserves", pool_liquidity(current))
+    results = Results(spark, workspace(spark, target))
+    return results.publish("pool_reserves", pool_liquidity(current))
 
 
-def discover_contracts(spark: SparkSession, folder: str) -> DataFrame:
+def discover_contracts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Register the contracts that announce themselves in any output; the registry afterwards."""
     export = Export(spark, folder)
     rules = export.rules
-    store = new_store(export, REGISTRY)
+    store = new_store(export, REGISTRY, target=target)
     last_id = store.last_id(REGISTRY)
     with Scratch(spark) as scratch:
         found = discover(store, rules, export.table("contract_outputs"), scratch)
@@ -121,11 +122,11 @@ def decode_delimited_logs(spark: SparkSession, folder: str) -> DataFrame:
     return inspection.delimited_values(outputs, export.rules, export.table(REGISTRY))
 
 
-def quarantine_bad_logs(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_logs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Set aside the stored logs that cannot become rows; the quarantine table afterwards."""
     export = Export(spark, folder)
     rejects = audits.rejected_logs(export.spread(RAW_LOGS), export.rules, export.table(REGISTRY))
-    store = new_store(export)
+    store = new_store(export, target=target)
     quarantine(store, rejects)
     return store.read(QUARANTINE).drop("block_height", "tx_hash")
 

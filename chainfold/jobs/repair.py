@@ -23,19 +23,19 @@ SEED_ACCOUNTS = ("acct:reserve.desk",)
 _FEES = "pool_fee"
 
 
-def replay_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
+def replay_raw_logs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Insert the events of the stored raw logs that their tables lack; one row for each."""
     export = Export(spark, folder)
     rules = export.rules
-    store = new_store(export, REGISTRY, *STORED_EVENT_TABLES)
+    store = new_store(export, REGISTRY, *STORED_EVENT_TABLES, target=target)
     return replay(store, rules, Scratch(spark), raw_logs=export.spread(RAW_LOGS)).inserted
 
 
-def repair_null_columns(spark: SparkSession, folder: str) -> DataFrame:
+def repair_null_columns(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Fill the null columns of recent fee rows from their logs; all rows and if they changed."""
     export = Export(spark, folder)
     rules = export.rules
-    store = new_store(export, REGISTRY, _FEES)
+    store = new_store(export, REGISTRY, _FEES, target=target)
     values = f"struct({', '.join(FEE_COLUMNS)})"
     before = store.read(_FEES).selectExpr("indexer_id", f"{values} AS before")
     fill_null_columns(store, rules, LOOK_BACK_BLOCKS, export.table(RAW_LOGS))
@@ -44,10 +44,10 @@ def repair_null_columns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def repair_fee_layout(spark: SparkSession, folder: str) -> DataFrame:
+def repair_fee_layout(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Fill the eight-token fee rows that were stored empty; all rows and their status."""
     export = Export(spark, folder)
-    store = new_store(export, _FEES)
+    store = new_store(export, _FEES, target=target)
     repair = fill_layout(store, export.table(RAW_LOGS), EIGHT_TOKEN_FEE, Scratch(spark))
     return lookup(store.read(_FEES), repair.statuses, ["indexer_id"]).selectExpr(
         "indexer_id", *FEE_COLUMNS, "coalesce(status, 'untouched') AS status"
@@ -66,11 +66,11 @@ def rebuild_pool_events(spark: SparkSession, folder: str) -> DataFrame:
     return legacy_pools.rebuilt_events(outputs, transactions)
 
 
-def backfill_legacy_pools(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_legacy_pools(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge events rebuilt from calls into the pool tables; the calls by action and outcome."""
     export = Export(spark, folder)
     rules = export.rules
-    store = new_store(export, REGISTRY)
+    store = new_store(export, REGISTRY, target=target)
     with Scratch(spark) as scratch:
         replay(store, rules, scratch, legacy_pools.REBUILT_COLUMNS, export.spread(RAW_LOGS))
     outputs, transactions = export.table("contract_outputs"), export.table("transaction_pool")
@@ -85,9 +85,11 @@ def bridge_state_balances(spark: SparkSession, folder: str) -> DataFrame:
     return state_balances(transactions, state, export.rules.address_of("bridge"), SEED_ACCOUNTS)
 
 
-def snapshot_opening_balances(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_opening_balances(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Bring the bridge's deposits in line with its state; all deposits and how each changed."""
     export = Export(spark, folder)
     bridge, balances = export.rules.address_of("bridge"), bridge_state_balances(spark, folder)
-    store = new_store(export, DEPOSITS)
-    return reconcile_deposits(store, balances, bridge, CLOCK, Scratch(spark)).deposits
+    store = new_store(export, DEPOSITS, target=target)
+    return reconcile_deposits(store, balances, bridge, CLOCK).deposits

@@ -1,5 +1,6 @@
 """What all jobs on an export share: its moments in time, its catalog and a store to work in."""
 
+import logging
 from datetime import UTC, datetime
 from functools import partial
 from typing import override
@@ -12,6 +13,8 @@ from chainfold.sources.export import MIB, STORED_EVENT_TABLES, Export
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import RAW_LOGS, REGISTRY, Store
 
+logger = logging.getLogger(__name__)
+
 # Jobs take fixed times, so that the same export always gives the same result.
 AS_OF = datetime(2026, 4, 20, tzinfo=UTC)
 CLOCK = datetime(2026, 5, 8, tzinfo=UTC)
@@ -52,8 +55,15 @@ def bucket_blocks(export: Export) -> int:
     return min(max(10**16 // max(export.size, 1), 100), 100_000)
 
 
-def new_store(export: Export, *tables: str) -> Store:
-    """A store in the cluster's checkpoint folder that starts with copies of some tables."""
-    store = Store(export.spark, Scratch(export.spark).new_path(), bucket_blocks(export))
+def workspace(spark: SparkSession, target: str | None = None) -> str:
+    """Where a job writes: its target, or else a new folder in the cluster's checkpoint folder."""
+    folder = target or Scratch(spark).new_path()
+    logger.info("writing to %s", folder)
+    return folder
+
+
+def new_store(export: Export, *tables: str, target: str | None = None) -> Store:
+    """A store that starts with copies of some of the export's tables, unless it has them."""
+    store = Store(export.spark, workspace(export.spark, target), bucket_blocks(export))
     export.copy_into(store, *tables)
     return store

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from chainfold.operators.grouping import aggregate
+from chainfold.session import shuffle_partitions
 
 TILES = 1000
 
@@ -19,7 +20,7 @@ def decimal_quantiles(
     the top and the size of each tile are merged. A rank is off by at most one tile per shard, which
     is a thousandth of the key's rows, and the share 1 gives the exact maximum.
     """
-    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shuffle_partitions(rows.sparkSession)
     dealt = rows.selectExpr(key, value, f"pmod(xxhash64({spread_by}), {shards}) AS shard")
     tiled = dealt.selectExpr(
         "*", f"ntile({TILES}) OVER (PARTITION BY {key}, shard ORDER BY {value}) AS tile"

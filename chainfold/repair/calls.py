@@ -9,24 +9,25 @@ from chainfold.functions.text import from_base64
 _STARTS_AS_OBJECT = literal(r"\A\s*\{")
 
 
-def decode_calls(transactions: DataFrame) -> DataFrame:
-    """One row per transaction whose payload comes out as a JSON object.
+def first_operations(transactions: DataFrame) -> DataFrame:
+    """Each transaction's first operation, still undecoded, if its payload can be an object."""
+    operations = transactions.selectExpr(
+        "id AS tx_id",
+        "first_seen",
+        "get(required_auths, 0) AS signer",
+        "get(ops.data.action, 0) AS raw_action",
+        "get(ops.data.payload, 0) AS sent",
+    )
+    return operations.where(f"sent RLIKE {_STARTS_AS_OBJECT}")
+
+
+def decode_calls(operations: DataFrame) -> DataFrame:
+    """The operations whose payload comes out as a JSON object, with their ``action``.
 
     A payload is plain JSON, or an object whose ``Data`` is the real one in base64, where it may be
     wrapped in a JSON string once more. ``payload`` is the object's text and ``arguments`` the same
     parsed. The generic action ``execute`` gives way to the payload's own ``type``.
     """
-    operations = (
-        transactions.selectExpr(
-            "id AS tx_id",
-            "first_seen",
-            "get(required_auths, 0) AS signer",
-            "get(ops.data.action, 0) AS raw_action",
-            "get(ops.data.payload, 0) AS sent",
-        )
-        .where(f"sent RLIKE {_STARTS_AS_OBJECT}")
-        .distinct()
-    )
     outer = with_document(operations, "sent", "outer_document").selectExpr(
         "*", f"nullif({json_string('outer_document', ['Data'])}, '') AS encoded"
     )
@@ -35,7 +36,7 @@ def decode_calls(transactions: DataFrame) -> DataFrame:
         "*", f"{json_string('inner_document', [])} AS unwrapped"
     )
     calls = with_document(inner, "unwrapped", "innermost_document").selectExpr(
-        "tx_id", "first_seen", "signer", "raw_action",
+        *operations.columns,
         "nvl2(encoded, nvl2(unwrapped, 'base64_twice', 'base64'), 'plain') AS encoding",
         "nvl2(encoded, coalesce(unwrapped, decoded), sent) AS payload",
         "nvl2(encoded, nvl2(unwrapped, innermost_document, inner_document), outer_document)"
@@ -49,7 +50,8 @@ def decode_calls(transactions: DataFrame) -> DataFrame:
 
 def call_payloads(transactions: DataFrame) -> DataFrame:
     """Each call's action, encoding, sorted top-level keys and payload text."""
-    return decode_calls(transactions).selectExpr(
+    operations = first_operations(transactions).selectExpr("tx_id", "raw_action", "sent")
+    return decode_calls(operations.distinct()).selectExpr(
         "tx_id", "raw_action", "action", "encoding",
         f"sort_array(map_keys({marked_members('arguments', [])})) AS payload_keys",
         "payload",

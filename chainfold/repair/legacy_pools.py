@@ -14,7 +14,7 @@ from chainfold.ingest.indexer import Indexer
 from chainfold.operators.grouping import aggregate, among, first_per_key, occurs, stack_rows
 from chainfold.operators.joins import lookup, matching
 from chainfold.operators.numbering import NumberedRows
-from chainfold.repair.calls import decode_calls
+from chainfold.repair.calls import decode_calls, first_operations
 from chainfold.session import run_together
 from chainfold.sources.node import USABLE
 from chainfold.storage.scratch import Scratch
@@ -89,7 +89,9 @@ def legacy_calls(outputs: DataFrame, transactions: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (input)", f"{transaction_id('input')} AS tx_id")
         .distinct()
     )
-    calls = lookup(inputs, decode_calls(transactions), ["tx_id"], "inner").selectExpr(
+    # Joined first, so that only the payloads of legacy contracts are parsed.
+    operations = lookup(inputs, first_operations(transactions), ["tx_id"], "inner").distinct()
+    calls = decode_calls(operations).selectExpr(
         "*", f"{translate('action', ACTION_TABLES, 'string')} AS event_table"
     )
     texts = with_document(calls, "ret", "returned").selectExpr(

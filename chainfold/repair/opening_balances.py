@@ -16,6 +16,7 @@ from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import Store
 
 DEPOSITS = "bridge_deposit"
+EXAMINED_ACCOUNTS = "examined_accounts"
 
 # How user accounts, balance keys and the hashes of hand-made deposits begin.
 ACCOUNT_PREFIX = "acct:"
@@ -54,19 +55,21 @@ def state_balances(
 
 
 def reconcile_deposits(
-    store: Store, balances: DataFrame, contract: str, now: datetime, scratch: Scratch
+    store: Store, balances: DataFrame, contract: str, now: datetime
 ) -> Reconciliation:
     """Give each account one opening deposit for what its balance exceeds its real deposits by.
 
-    Opening deposits that are no longer needed go, and so do all older stand-in rows.
+    Opening deposits that are no longer needed go, and so do all older stand-in rows. The accounts
+    that were examined are published among the store's reports.
     """
     stored, last_id = store.read(DEPOSITS), store.last_id(DEPOSITS)
     real = stored.where(f"NOT ({_IS_SNAPSHOT} OR {_IS_STAND_IN})")
     deposited = aggregate(real, ["recipient AS account"], f"{total('amount')} AS deposited")
-    examined = scratch.stage(
+    examined = store.reports.publish(
+        EXAMINED_ACCOUNTS,
         lookup(balances, deposited, ["account"]).selectExpr(
             "account", "balance", "balance - coalesce(deposited, 0) AS gap"
-        )
+        ),
     )
     key = ["indexer_tx_hash"]
     gaps = examined.selectExpr("*", f"concat('{SNAPSHOT_PREFIX}', account) AS indexer_tx_hash")
@@ -78,7 +81,8 @@ def reconcile_deposits(
 
     snapshots = stored.where(_IS_SNAPSHOT).selectExpr(*key).distinct()
     lacking = lookup(gaps.where("gap > 0"), snapshots, key, "left_anti")
-    _insert_openings(store, NumberedRows(lacking, ["account"], scratch), contract, now)
+    with Scratch(store.spark) as scratch:
+        _insert_openings(store, NumberedRows(lacking, ["account"], scratch), contract, now)
 
     deposits = lookup(store.read(DEPOSITS), gaps, key).selectExpr(
         "indexer_tx_hash AS tx_hash", "indexer_block_height AS block_height",

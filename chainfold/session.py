@@ -13,6 +13,8 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +22,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     REPEATED_KEYS_SETTING: "true",
 }
 
@@ -30,6 +36,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """The session if it shuffles into so many partitions, else a sibling that does."""
+    if partitions != shuffle_partitions(spark):
+        spark = spark.newSession()
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    return spark
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster.
 

@@ -30,7 +30,7 @@ class Export:
     @cached_property
     def rules(self) -> RuleSet:
         """The validated rules of the table ``event_mappings``."""
-        return read_rules(self.spark, self._folder / "event_mappings.parquet")
+        return read_rules(self.spark, self._path("event_mappings"))
 
     @property
     def size(self) -> int:
@@ -39,12 +39,12 @@ class Export:
 
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema."""
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(self._folder / f"{name}.parquet")
+        return self.spark.read.schema(ddl(TABLES[name])).parquet(self._path(name))
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """The files that arrive in a table's folder, with options of Spark's file source."""
         reader = self.spark.readStream.schema(ddl(TABLES[name])).options(**options)
-        return reader.parquet(self._folder / f"{name}.parquet")
+        return reader.option("basePath", self._folder.path).parquet(self._path(name))
 
     def spread(self, name: str, above: int = 2 * MIB) -> DataFrame:
         """A table that is about to be parsed, dealt out to all cores if its scan would not be.
@@ -66,3 +66,6 @@ class Export:
         """Start some tables of a store with the rows that the export's indexer left in them."""
         exported = {table: self.table(STORED_EVENT_TABLES.get(table, table)) for table in tables}
         run_together(self.spark, (partial(store.load, *entry) for entry in exported.items()))
+
+    def _path(self, name: str) -> str:
+        return self._folder / f"{name}.parquet"

@@ -7,7 +7,8 @@ effect wholly or not at all. Nothing is ever deleted, and a DataFrame keeps show
 were there when it was read. A store has one writer at a time.
 """
 
-import random
+import logging
+import secrets
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping
@@ -21,14 +22,16 @@ from chainfold.operators.joins import lookup
 from chainfold.rules import InvalidRules
 from chainfold.sources.schemas import ENVELOPE, TABLES
 from chainfold.storage.files import Folder, StateFile
+from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch, measured
 
+logger = logging.getLogger(__name__)
+
 RAW_LOGS = "contract_logs"
 REGISTRY = "discovered_contracts"
 QUARANTINE = "quarantined_logs"
 
 DEFAULT_BUCKET_BLOCKS = 10_000
-_FIRST_REVISION = "0"
 _PART = "indexer_part"
 
 # The envelope column in which each attribute of an event is stored.
@@ -86,6 +89,7 @@ class Store:
             "bucket_blocks": bucket_blocks,
             "event_tables": {},
             "last_ids": {},
+            "last_revision": 0,
             "revisions": {},
             "settled_log_id": None,
         }
@@ -96,6 +100,11 @@ class Store:
         """The data columns of every event table."""
         return self._state.known["event_tables"]
 
+    @property
+    def reports(self) -> Results:
+        """The side outputs of the jobs that work on this store."""
+        return Results(self.spark, self._root / "_reports")
+
     def columns(self, table: str) -> dict[str, str]:
         """All columns of a table, with their SQL types."""
         own = {} if table in _SYSTEM_SHAPES else self.event_tables[table]
@@ -123,7 +132,9 @@ class Store:
     def read_stream(self, table: str) -> DataFrame:
         """A table as a stream. After a correction, rows come again under their old ids."""
         reader = self.spark.readStream.schema(ddl(self.columns(table)))
-        return reader.parquet(self._root / f"{table}/*=*")
+        revision = "substring_index(split_part(_metadata.file_path, '/', -2), '_', -1)"
+        not_superseded = f"CAST({revision} AS int) >= {self._current_revision(table)}"
+        return reader.parquet(self._root / f"{table}/*=*").where(not_superseded)
 
     def envelopes(
         self, tables: Collection[str], buckets: Collection[int] | None = None
@@ -167,25 +178,20 @@ class Store:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows that already have their ids."""
-        buckets_of = defaultdict(list)
-        for bucket, revision in self._state.known["revisions"].get(table, {}).items():
-            buckets_of[revision].append(int(bucket))
-        bucket = self._bucket(_shape(table).height)
-        revised = [(one_of(bucket, numbers), literal(r)) for r, numbers in buckets_of.items()]
-        current = first_match([*revised, ("true", literal(_FIRST_REVISION))], "string")
-        self._write(table, rows, current)
+        self._write(table, rows, self._current_revision(table))
 
     def load(self, table: str, rows: DataFrame) -> None:
         """Fill a new table, all at once, with rows that another indexer stored, ids included.
 
-        A table that has given out ids already is left as it is.
+        A table that is in use already is left as it is.
         """
-        if table in self._state.known["last_ids"]:
+        if table in self._state.known["last_ids"] or self.filled([table]):
+            logger.info("%s is in use and is not loaded again", table)
             return
         shape = _shape(table)
         if table not in _SYSTEM_SHAPES:
             self.ensure_tables({table: {c: t for c, t in rows.dtypes if c not in shape.columns}})
-        revision = uuid.uuid4().hex
+        revision = self._new_revision()
         rows, seen = measured(
             rows,
             last_id=f"greatest(max({shape.key}), 0)",
@@ -233,11 +239,26 @@ class Store:
         return [self._root / name for name in self._root.glob("*/*=*") if name not in current]
 
     def _revise(self, table: str, buckets: Collection[int], rows: DataFrame) -> None:
-        revision = uuid.uuid4().hex
+        revision = self._new_revision()
         self._write(table, rows, literal(revision))
         with self._state.changing() as state:
             state["revisions"].setdefault(table, {}).update({str(b): revision for b in buckets})
 
+    def _new_revision(self) -> int:
+        """A number that no write has used, not even one that failed."""
+        with self._state.changing() as state:
+            state["last_revision"] += 1
+        return state["last_revision"]
+
+    def _current_revision(self, table: str) -> str:
+        """The revision that counts for a row's bucket."""
+        buckets_of = defaultdict(list)
+        for bucket, revision in self._state.current()["revisions"].get(table, {}).items():
+            buckets_of[revision].append(int(bucket))
+        bucket = self._bucket(_shape(table).height)
+        revised = [(one_of(bucket, numbers), literal(r)) for r, numbers in buckets_of.items()]
+        return first_match([*revised, ("true", "0")], "int")
+
     def _bucket(self, height: str) -> str:
         return f"({height} div {self._state.known['bucket_blocks']})"
 
@@ -250,7 +271,7 @@ class Store:
         for folder in self._root.glob(f"{prefix}/*=*"):
             table, bucket, revision = _parse(folder)
             wanted = table in tables and (buckets is None or bucket in buckets)
-            if wanted and revision == revisions.get(table, {}).get(str(bucket), _FIRST_REVISION):
+            if wanted and revision == revisions.get(table, {}).get(str(bucket), 0):
                 current.append(folder)
         return current
 
@@ -273,17 +294,17 @@ class Store:
         placed = rows.selectExpr(*typed, f"concat({bucket}, '_', {revision}) AS {_PART}")
         # An attempt number of its own keeps this write from committing what a killed one left.
         options = {
-            "mapreduce.job.application.attempt.id": random.randrange(2**31),
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
         }
         placed.write.options(**options).parquet(self._root / table, "append", _PART)
 
 
-def _parse(folder: str) -> tuple[str, int, str]:
+def _parse(folder: str) -> tuple[str, int, int]:
     """The table, bucket and revision of a folder under the root."""
     table, part = folder.split(f"/{_PART}=")
     bucket, revision = part.split("_")
-    return table, int(bucket), revision
+    return table, int(bucket), int(revision)
 
 
 def _shape(table: str) -> _Shape:

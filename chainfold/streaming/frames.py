@@ -14,7 +14,6 @@ from chainfold.ingest.events import FROM_START
 from chainfold.ingest.indexer import Indexer
 from chainfold.ingest.routing import track
 from chainfold.operators.grouping import first_per_key
-from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import REGISTRY
 from chainfold.streaming.queries import for_each_batch
@@ -64,25 +63,21 @@ def read_frames(frames: DataFrame) -> DataFrame:
 
 
 def stream_frames(
-    frames: DataFrame,
-    indexer: Indexer,
-    reports: Results,
-    progress: str,
-    interval: str | None = None,
+    frames: DataFrame, indexer: Indexer, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the logs of tracked contracts in a stream of frames; a log's first frame counts.
 
-    Error frames and unreadable ones go to the table ``frame_faults`` of ``reports``.
+    Error frames and unreadable ones go to the table ``frame_faults`` among the store's reports.
     """
+    store, reports = indexer.store, indexer.store.reports
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        store = indexer.store
         with Scratch(store.spark) as scratch:
             read, seen = scratch.stage_measured(read_frames(batch), faults=f"count_if({_IS_FAULT})")
-            if seen["faults"] and batch_id != reports.progress.get("frame_batch"):
+            if seen["faults"] and batch_id != reports.progress.get(progress):
                 logger.warning("%d of %d frames are faulty", seen["faults"], seen["count"])
                 faults = read.where(_IS_FAULT).selectExpr("frame_no", "kind", "frame")
-                reports.commit(extend=[reports.write(FAULTS, faults)], frame_batch=batch_id)
+                reports.commit(extend=[reports.write(FAULTS, faults)], **{progress: batch_id})
             logs = read.where("kind = 'log'").drop("kind", "frame")
             logs = track(logs, indexer.rules, store.read(REGISTRY)).where(FROM_START)
             logs = first_per_key(logs, LOG_IDENTITY, ["frame_no"])

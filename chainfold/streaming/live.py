@@ -17,6 +17,7 @@ from chainfold.operators.grouping import aggregate, among, first_per_key
 from chainfold.operators.joins import lookup, matching
 from chainfold.plans.events import LogEvents
 from chainfold.rules import RuleSet
+from chainfold.session import with_shuffle_partitions
 from chainfold.storage.results import Results
 from chainfold.storage.store import STORED_AS, Store
 from chainfold.streaming.queries import for_each_batch
@@ -73,6 +74,7 @@ class LiveView:
     """A fold over a stream of raw logs that arrive in id order, with all its state in one folder.
 
     After ``compact_after`` batches the result's upserts are merged, and removed rows vanish.
+    ``state_partitions`` is fixed at the first start and defaults to the session's shuffle setting.
     """
 
     def __init__(
@@ -83,8 +85,11 @@ class LiveView:
         rules: RuleSet,
         read_registry: Callable[[], DataFrame],
         compact_after: int = 30,
+        state_partitions: int | None = None,
     ):
         rules.require(fold.tables)
+        if state_partitions:
+            spark = with_shuffle_partitions(spark, state_partitions)
         self._folder, self._fold, self._rules = folder, fold, rules
         self._read_registry, self._compact_after = read_registry, compact_after
         self._results = Results(spark, folder)

@@ -112,7 +112,7 @@ def test_legacy_calls_become_rows_and_register_their_pool(spark, store, scratch,
     assert registered == [("old", "pool_init", 0)]
 
 
-def test_opening_deposits_cover_the_gap_and_stay_put(spark, store, scratch):
+def test_opening_deposits_cover_the_gap_and_stay_put(spark, store):
     deposits = [("real", "ann", 3), ("snapshot-ann", "ann", 1), ("backfill-1", "ann", 50)]
     deposits += [("real", "bo", 9), ("snapshot-bo", "bo", 1), ("snapshot-di", "di", 1)]
     names = ("indexer_tx_hash", "recipient", "amount")
@@ -124,7 +124,7 @@ def test_opening_deposits_cover_the_gap_and_stay_put(spark, store, scratch):
     held = [("ann", 10), ("bo", 9), ("cy", 2)]
     balances = frame(spark, f"account string, balance {AMOUNT}", held)
     for _ in range(2):
-        examined = reconcile_deposits(store, balances, "bridge", CLOCK, scratch).examined
+        examined = reconcile_deposits(store, balances, "bridge", CLOCK).examined
         assert rows_of(examined, "account", "gap") == [("ann", 7), ("bo", 0), ("cy", 2)]
         assert rows_of(store.read(DEPOSITS), "indexer_id", "amount", "indexer_contract_id") == [
             (1, 3, None),

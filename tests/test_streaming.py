@@ -83,11 +83,11 @@ def pushed(log, **changes) -> str:
 
 
 def test_frames_are_stored_once_and_faults_reported(spark, store, arrive, tmp_path, monkeypatch):
-    indexer, reports = Indexer(store, RULES, CLOCK), Results(spark, str(tmp_path / "reports"))
+    indexer = Indexer(store, RULES, CLOCK)
 
     def run(*frames):
         stream = arrive("pushed_frames", *frames)
-        stream_frames(stream, indexer, reports, str(tmp_path / "progress")).awaitTermination()
+        stream_frames(stream, indexer, str(tmp_path / "progress")).awaitTermination()
 
     # The frames and their damage are made up for the test.
     first = [pushed("tick|1"), pushed("tick|1"), '{"type":"ka"}', '{"type":"error"}', '{"ty']
@@ -98,7 +98,7 @@ def test_frames_are_stored_once_and_faults_reported(spark, store, arrive, tmp_pa
     expected = [(0, "t", "tick|1"), (21, "", "")]
     assert rows_of(store.read(RAW_LOGS), "frame_no", "tx_hash", "log") == expected
     assert rows_of(store.read("ticks"), "price") == [(1,)]
-    faults = rows_of(reports.read(FAULTS), "frame_no", "kind")
+    faults = rows_of(store.reports.read(FAULTS), "frame_no", "kind")
     assert faults == [(3, "error"), (4, "unreadable"), (5, "unreadable")]
 
 
@@ -121,6 +121,16 @@ def test_a_subscriber_gets_each_row_once(spark, store, tmp_path, monkeypatch):
     assert subscription.cursor == 20
 
 
+def test_a_new_subscriber_sees_rows_as_they_were_corrected(spark, store, tmp_path):
+    schema = "indexer_id bigint, indexer_block_height bigint, note string"
+    store.load("notes", frame(spark, schema, [(1, 5, "stale"), (2, 5, "gone"), (3, 500, "kept")]))
+    early = store.read("notes", buckets={0}).selectExpr("* EXCEPT (note)", "'fresh' AS note")
+    store.update("notes", early, delete_if="indexer_id = 2")
+    subscription = Subscription(spark, str(tmp_path / "outbox"))
+    subscription.follow(store.read_stream("notes")).awaitTermination()
+    assert rows_of(subscription.deliveries(), "indexer_id", "note") == [(1, "fresh"), (3, "kept")]
+
+
 @pytest.fixture
 def tokens(spark):
     contracts = [(1, "t1", "init_token"), (2, "t2", "init_token")]
