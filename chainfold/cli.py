@@ -28,9 +28,10 @@ from chainfold.streaming.outputs import stream_outputs
 from chainfold.views import VIEWS
 
 
-def _adopt(service: Service, _: argparse.Namespace) -> None:
-    """Copy the tables that an earlier indexer left in the export into a new store."""
+def _adopt(service: Service, arguments: argparse.Namespace) -> None:
+    """Start a store from an earlier indexer's tables, and rebuild the events that they lack."""
     service.source.copy_into(service.store, RAW_LOGS, REGISTRY, *STORED_EVENT_TABLES)
+    _replay(service, arguments)
 
 
 def _index(service: Service, _: argparse.Namespace) -> None:

@@ -4,7 +4,7 @@ Every table is checked against its own rows. What is new in an event table is ne
 what was new in the raw log table, because a job can stop between any two writes.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -19,7 +19,7 @@ from chainfold.operators.joins import lookup, matching
 from chainfold.operators.numbering import NumberedRows
 from chainfold.session import run_together
 from chainfold.storage.scratch import Scratch
-from chainfold.storage.store import QUARANTINE, RAW_LOGS, STORED_AS, Store
+from chainfold.storage.store import QUARANTINE, RAW_LOGS, STORED_AS, Heights, Store
 
 # Targets of the logs that go to no event table. No table can have such a name.
 _UNMAPPED = "(unmapped)"
@@ -40,8 +40,8 @@ class Appended:
 class NewEvents:
     """The events of some logs that a store lacks: decoded once, numbered and ready to append.
 
-    Logs need a ``log_id``, a ``ts`` and what the decoder needs. If ``buckets`` names the only ones
-    that they lie in, just those are checked for stored events.
+    Logs need a ``log_id``, a ``ts`` and what the decoder needs. If their ``heights`` are given,
+    only those are checked for stored events.
     """
 
     def __init__(
@@ -50,9 +50,9 @@ class NewEvents:
         decoder: Decoder,
         logs: DataFrame,
         scratch: Scratch,
-        buckets: Collection[int] | None = None,
+        heights: Heights | None = None,
     ):
-        self._store, self._decoder, self._buckets = store, decoder, buckets
+        self._store, self._decoder, self._heights = store, decoder, heights
         decoded = decoder.decode(decoder.route(logs)).selectExpr(
             "log_id", "contract_id", "block_height", "tx_hash", "ts",
             "output_id" if "output_id" in logs.columns else "CAST(NULL AS string) AS output_id",
@@ -63,10 +63,10 @@ class NewEvents:
             "if(rejected, log, NULL) AS log",
         )
         distinct = first_per_key(decoded, ["event_hash", "target", "_kept_apart"], ["log_id"])
-        stored = store.envelopes(decoder.tables, buckets).selectExpr(
+        stored = store.envelopes(decoder.tables, heights).selectExpr(
             "event_table AS target", "indexer_log_hash AS event_hash"
         )
-        if buckets is not None:
+        if heights is not None:
             hashes = logs.selectExpr(f"{EVENT_HASH} AS event_hash")
             stored = matching(stored, hashes, ["event_hash"])
         missing = lookup(distinct, stored.distinct(), ["event_hash", "target"], "left_anti")
@@ -85,7 +85,7 @@ class NewEvents:
         writes = [partial(self._append_table, table, last_ids[table]) for table in largest_first]
         if rejected:
             rejects = self._numbered.of(_REJECTED)
-            writes.insert(0, partial(quarantine, self._store, rejects, self._buckets))
+            writes.insert(0, partial(quarantine, self._store, rejects, self._heights))
         run_together(self._store.spark, writes)
         return Appended(events=counts, unmapped=unmapped, rejected=rejected)
 
@@ -98,9 +98,9 @@ class NewEvents:
         self._store.append(table, rows)
 
 
-def quarantine(store: Store, rejects: DataFrame, buckets: Collection[int] | None = None) -> None:
+def quarantine(store: Store, rejects: DataFrame, heights: Heights | None = None) -> None:
     """Set rejected logs aside, each once, with their ``bad_columns`` as the reason."""
-    stored = store.read(QUARANTINE, buckets).selectExpr("log_id")
+    stored = store.read(QUARANTINE, heights).selectExpr("log_id")
     store.append(QUARANTINE, lookup(rejects, stored, ["log_id"], "left_anti"))
 
 
@@ -109,17 +109,17 @@ def append_logs(
 ) -> Appended:
     """Store a batch of distinct, timed logs of tracked contracts, and then their events.
 
-    New logs get ids in the given order, above all stored ones. Only the height buckets that the
-    batch touches are read.
+    New logs get ids in the given order, above all stored ones. The store is read only around the
+    heights of the batch.
     """
     numbered = NumberedRows(logs, order, scratch)
     if not numbered.total:
         return Appended()
     batch = numbered.all()
-    buckets, known, known_count = None, None, 0
+    heights, known, known_count = None, None, 0
     if store.filled([RAW_LOGS]):
-        buckets = store.buckets_of(batch)
-        known, known_count = _stored_ids(store.read(RAW_LOGS, buckets), batch, scratch)
+        heights = store.heights_of(batch)
+        known, known_count = _stored_ids(store.read(RAW_LOGS, heights), batch, scratch)
 
     added = numbered.total - known_count
     last_id = store.reserve_ids({RAW_LOGS: numbered.total if added else 0})[RAW_LOGS]
@@ -133,7 +133,7 @@ def append_logs(
     raw_rows = batch.where("stored_id IS NULL").selectExpr(
         "*", "log_id AS id", "contract_id AS contract_address", "md5(log) AS log_hash"
     )
-    steps = [partial(NewEvents, store, decoder, batch, scratch, buckets)]
+    steps = [partial(NewEvents, store, decoder, batch, scratch, heights)]
     if added:
         steps.append(partial(store.append, RAW_LOGS, raw_rows))
     events = run_together(store.spark, steps)[0]

@@ -168,8 +168,8 @@ class Decoder:
     def bad_columns(self) -> str:
         """The sorted names of the columns for which a log is rejected; null if it is not."""
         names = [f"if({slot.is_bad}, {self.rule_column(slot)}, NULL)" for slot in self._typed_slots]
-        listed = f"concat_ws(',', {', '.join([*names, 'NULL'])})"
-        return f"if(rejected, sort_array(split({listed}, ',')), NULL)"
+        listed = f"CAST(array({', '.join(names)}) AS array<string>)"
+        return f"if(rejected, sort_array(array_compact({listed})), NULL)"
 
     def filled_columns(self) -> str:
         """How many columns of a row are not null."""

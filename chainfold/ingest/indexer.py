@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from chainfold.functions.sql import one_of
 from chainfold.ingest.appending import Appended, append_logs
 from chainfold.ingest.cursors import beyond_cursors, tracked_outputs
 from chainfold.ingest.decoding import Decoder
@@ -28,6 +29,8 @@ from chainfold.storage.store import REGISTRY, Store
 
 logger = logging.getLogger(__name__)
 
+_MAX_NAMED_CONTRACTS = 1000
+
 
 class Indexer:
     """Discovers contracts and appends their raw logs and events. Every method can be run again.
@@ -62,8 +65,7 @@ class Indexer:
         with Scratch(self.store.spark) as scratch:
             found = discover(self.store, self.rules, arrivals, scratch)
             if found.total:
-                history = matching(node.outputs, found.all(), ["contract_id"])
-                arrivals = history.unionByName(arrivals)
+                arrivals = _outputs_of(found, node.outputs).unionByName(arrivals)
             # Once its size is known, a small batch filters the transactions in their scan.
             outputs = scratch.stage(arrivals)
             inputs = outputs.selectExpr("explode(inputs) AS input")
@@ -86,3 +88,11 @@ class Indexer:
         appended = replace(appended, contracts=found.total)
         logger.info("indexed %s", appended)
         return appended
+
+
+def _outputs_of(contracts: NumberedRows, outputs: DataFrame) -> DataFrame:
+    """A few contracts are named in a filter, so that the scan can skip most of the history."""
+    if contracts.total > _MAX_NAMED_CONTRACTS:
+        return matching(outputs, contracts.all(), ["contract_id"])
+    names = [name for (name,) in contracts.all().selectExpr("contract_id").collect()]
+    return outputs.where(one_of("contract_id", names))

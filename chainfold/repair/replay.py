@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from chainfold.ingest.appending import Appended, NewEvents
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.events import FROM_START, stored_logs
+from chainfold.operators.joins import matching
 from chainfold.rules import RuleSet
 from chainfold.storage.scratch import Scratch
-from chainfold.storage.store import RAW_LOGS, REGISTRY, Store
+from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +34,7 @@ def replay(
 ) -> Replayed:
     """Insert every event of the raw logs whose hash its table lacks. Stored rows never change.
 
+    Logs that were rejected under earlier rules and now become events leave the quarantine.
     ``tables`` narrows the replay, and ``raw_logs`` replaces the store's own as its source.
     """
     store.ensure_tables(rules.tables)
@@ -43,6 +45,9 @@ def replay(
     if tables is not None:
         logs = decoder.candidates(logs)
     events = NewEvents(store, decoder, logs, scratch)
+    if store.filled([QUARANTINE]):
+        released = matching(store.read(QUARANTINE), events.rows(), ["log_id"])
+        store.update(QUARANTINE, released, delete_if="true")
     counts = events.append()
     logger.info("replayed %s", counts)
     inserted = events.rows().selectExpr(

@@ -44,7 +44,8 @@ class Export:
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """The files that arrive in a table's folder, with options of Spark's file source."""
         reader = self.spark.readStream.schema(ddl(TABLES[name])).options(**options)
-        return reader.option("basePath", self._folder.path).parquet(self._path(name))
+        # Written as a pattern, because a plain path would have to be a folder.
+        return reader.parquet(self._path("{" + name + "}"))
 
     def spread(self, name: str, above: int = 2 * MIB) -> DataFrame:
         """A table that is about to be parsed, dealt out to all cores if its scan would not be.

@@ -16,8 +16,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainfold.functions.sql import ddl, first_match, literal, one_of, quoted
+from chainfold.functions.sql import any_of, ddl, first_match, literal, one_of, quoted
 from chainfold.operators.constants import no_rows
+from chainfold.operators.grouping import aggregate
 from chainfold.operators.joins import lookup
 from chainfold.rules import InvalidRules
 from chainfold.sources.schemas import ENVELOPE, TABLES
@@ -33,6 +34,10 @@ QUARANTINE = "quarantined_logs"
 
 DEFAULT_BUCKET_BLOCKS = 10_000
 _PART = "indexer_part"
+_MAX_PUSHED_RANGES = 64
+
+# The least and the greatest height of some rows in each bucket that they touch.
+Heights = Mapping[int, tuple[int, int]]
 
 # The envelope column in which each attribute of an event is stored.
 STORED_AS = {
@@ -124,10 +129,13 @@ class Store:
                     if known.setdefault(name, sql_type) != sql_type:
                         raise InvalidRules(f"{table}.{name} is stored as {known[name]}")
 
-    def read(self, table: str, buckets: Collection[int] | None = None) -> DataFrame:
-        """A table, or some of its buckets, under its current columns; empty if it has no rows."""
-        folders = self._current_folders([table], buckets)
-        return self._scan(self.columns(table), folders)
+    def read(self, table: str, around: Heights | None = None) -> DataFrame:
+        """A table under its current columns, empty if it has no rows.
+
+        With ``around``, rows at other heights may be left out, and their files are not read.
+        """
+        folders = self._current_folders([table], around)
+        return _narrowed(self._scan(self.columns(table), folders), _shape(table), around)
 
     def read_stream(self, table: str) -> DataFrame:
         """A table as a stream. After a correction, rows come again under their old ids."""
@@ -136,22 +144,22 @@ class Store:
         not_superseded = f"CAST({revision} AS int) >= {self._current_revision(table)}"
         return reader.parquet(self._root / f"{table}/*=*").where(not_superseded)
 
-    def envelopes(
-        self, tables: Collection[str], buckets: Collection[int] | None = None
-    ) -> DataFrame:
+    def envelopes(self, tables: Collection[str], around: Heights | None = None) -> DataFrame:
         """The envelope columns of many event tables in one scan, with their ``event_table``."""
-        folders = self._current_folders(tables, buckets)
+        folders = self._current_folders(tables, around)
         name = "split_part(_metadata.file_path, '/', -3)" if folders else "''"
-        return self._scan(_EVENT_SHAPE.columns, folders).selectExpr("*", f"{name} AS event_table")
+        rows = self._scan(_EVENT_SHAPE.columns, folders).selectExpr("*", f"{name} AS event_table")
+        return _narrowed(rows, _EVENT_SHAPE, around)
 
     def filled(self, tables: Collection[str]) -> list[str]:
         """Those of the tables that have rows."""
         return sorted({_parse(folder)[0] for folder in self._current_folders(tables, None)})
 
-    def buckets_of(self, rows: DataFrame) -> set[int]:
-        """The buckets of the rows' ``block_height``. They grow with time, not with traffic."""
-        buckets = rows.selectExpr(self._bucket("block_height")).distinct()
-        return {bucket for (bucket,) in buckets.collect()}
+    def heights_of(self, rows: DataFrame) -> Heights:
+        """Where the rows' ``block_height`` lies. Buckets grow with time, not with traffic."""
+        bounds = ("min(block_height)", "max(block_height)")
+        buckets = aggregate(rows, [self._bucket("block_height")], *bounds)
+        return {bucket: (low, high) for bucket, low, high in buckets.collect()}
 
     def last_id(self, table: str) -> int:
         """The greatest id that a table has given out, 0 at first."""
@@ -215,7 +223,7 @@ class Store:
                 rows, buckets=f"collect_set({self._bucket(shape.height)})"
             )
             if seen["count"]:
-                stored = self.read(table, set(seen["buckets"]))
+                stored = self._read_buckets(table, set(seen["buckets"]))
                 kept = lookup(stored, changes.selectExpr(shape.key), [shape.key], "left_anti")
                 written = changes.where(f"({delete_if}) IS NOT TRUE").selectExpr(
                     *map(quoted, self.columns(table))
@@ -230,14 +238,17 @@ class Store:
         buckets = {bucket for bucket in stored if bucket >= first}
         if buckets:
             key = _shape(table).key
-            rows = self.read(table, buckets).repartitionByRange(key).sortWithinPartitions(key)
-            self._revise(table, buckets, rows)
+            rows = self._read_buckets(table, buckets).repartitionByRange(key)
+            self._revise(table, buckets, rows.sortWithinPartitions(key))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no table reads any more. An operator may delete them while no job runs."""
         current = set(self._current_folders([*_SYSTEM_SHAPES, *self.event_tables], None))
         return [self._root / name for name in self._root.glob("*/*=*") if name not in current]
 
+    def _read_buckets(self, table: str, buckets: Collection[int]) -> DataFrame:
+        return self._scan(self.columns(table), self._current_folders([table], buckets))
+
     def _revise(self, table: str, buckets: Collection[int], rows: DataFrame) -> None:
         revision = self._new_revision()
         self._write(table, rows, literal(revision))
@@ -300,6 +311,14 @@ class Store:
         placed.write.options(**options).parquet(self._root / table, "append", _PART)
 
 
+def _narrowed(rows: DataFrame, shape: _Shape, around: Heights | None) -> DataFrame:
+    """A filter on the heights, which lets Parquet skip most row groups within their buckets."""
+    if not around or len(around) > _MAX_PUSHED_RANGES:
+        return rows
+    ranges = (f"{shape.height} BETWEEN {low} AND {high}" for low, high in around.values())
+    return rows.where(any_of(ranges))
+
+
 def _parse(folder: str) -> tuple[str, int, int]:
     """The table, bucket and revision of a folder under the root."""
     table, part = folder.split(f"/{_PART}=")

@@ -22,6 +22,7 @@ from chainfold.storage.results import Results
 from chainfold.storage.store import STORED_AS, Store
 from chainfold.streaming.queries import for_each_batch
 from chainfold.views.market import LISTING_FACTS, LISTING_FOLLOW_UPS, listing_state
+from chainfold.views.pools import LIQUIDITY_TABLES, reserve_parts, summed_reserves
 from chainfold.views.tokens import ALLOWANCE_KEYS, latest_allowances
 
 _JOURNAL = "journal"
@@ -62,6 +63,12 @@ TOKEN_BALANCES = Fold(
     keep="balance > 0",
 )
 TOKEN_ALLOWANCES = Fold(tables=["token_approval"], keys=ALLOWANCE_KEYS, state=latest_allowances)
+POOL_LIQUIDITY = Fold(
+    tables=LIQUIDITY_TABLES,
+    keys=["pool_contract", "leg_asset"],
+    state=reserve_parts,
+    present=summed_reserves,
+)
 MARKET_LISTINGS = Fold(
     tables=["market_listed", *LISTING_FOLLOW_UPS],
     keys=["listing_id", "creation_id"],
@@ -122,7 +129,7 @@ class LiveView:
         events = LogEvents(raw_logs, self._rules, self._read_registry).stack(*self._fold.tables)
         rows = events.selectExpr("*", "log_id AS indexer_id").withColumnsRenamed(STORED_AS)
         if self._journal.filled([_JOURNAL]):
-            recorded = self._journal.read(_JOURNAL, self._journal.buckets_of(raw_logs))
+            recorded = self._journal.read(_JOURNAL, self._journal.heights_of(raw_logs))
             sent = raw_logs.selectExpr("tx_hash AS indexer_tx_hash")
             recorded = matching(recorded, sent, ["indexer_tx_hash"]).selectExpr("indexer_log_hash")
             rows = lookup(rows, recorded, ["indexer_log_hash"], "left_anti")
@@ -142,6 +149,6 @@ class LiveView:
 
     def _current(self) -> DataFrame:
         if not self._results.folders(_RESULT):
-            return self._state(self._journal.read(_JOURNAL, buckets=()))
+            return self._state(self._journal.read(_JOURNAL, around={}))
         newest = first_per_key(self._results.read(_RESULT), self._fold.keys, ["_batch DESC"])
         return newest.where(self._fold.keep)

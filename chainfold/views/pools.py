@@ -9,6 +9,7 @@ from chainfold.operators.spans import trailing_totals
 from chainfold.plans.catalog import Catalog, view
 
 RECENT_SWAPS = 100
+LIQUIDITY_TABLES = ("pool_init", "pool_add", "pool_remove", "pool_swap", "pool_fee")
 
 _POOL = "contract_id AS pool_contract"
 
@@ -22,24 +23,13 @@ _FEES = {
 }
 
 
-@view
-def pool_registry(catalog: Catalog) -> DataFrame:
-    """Each initialisation of a pool, with its asset pair and fee."""
-    return catalog.events("pool_init").selectExpr(
-        "log_id", _POOL, "asset0", "asset1", "fee_bps",
-        "block_height AS init_block", "ts AS init_ts",
-    )
-
-
-@view
-def pool_liquidity(catalog: Catalog) -> DataFrame:
-    """The reserves and outstanding shares of each pool that was ever given liquidity.
+def reserve_parts(events: DataFrame) -> DataFrame:
+    """What the events of each pool and ``leg_asset`` add to the pool's reserves and shares.
 
     Swaps and protocol fees name an asset rather than a side, so they count once for every init
     that puts their asset on a side. Each event is split into a leg per side and summed per pool
     and asset, which brings inits and trades together without a join.
     """
-    events = catalog.events("pool_init", "pool_add", "pool_remove", "pool_swap", "pool_fee")
     legs = events.selectExpr(
         "contract_id",
         "event_table",
@@ -58,7 +48,7 @@ def pool_liquidity(catalog: Catalog) -> DataFrame:
         inits = f"count(leg_asset) FILTER (WHERE {among('pool_init')} AND side = {side})"
         return f"{net('provided', side)} + {inits} * {total('traded')} AS reserve{side}"
 
-    per_asset = aggregate(
+    return aggregate(
         legs,
         [_POOL, "leg_asset"],
         reserve(0),
@@ -66,11 +56,30 @@ def pool_liquidity(catalog: Catalog) -> DataFrame:
         f"{net('shares', 0)} AS total_lp",
         f"{occurs(among('pool_add', 'pool_remove'))} AS funded",
     )
+
+
+def summed_reserves(parts: DataFrame) -> DataFrame:
+    """One row per funded pool from its ``reserve_parts``."""
     sums = (f"sum({name}) AS {name}" for name in ("reserve0", "reserve1", "total_lp"))
-    pools = aggregate(per_asset, ["pool_contract"], *sums, "bool_or(funded) AS funded")
+    pools = aggregate(parts, ["pool_contract"], *sums, "bool_or(funded) AS funded")
     return pools.where("funded").drop("funded")
 
 
+@view
+def pool_registry(catalog: Catalog) -> DataFrame:
+    """Each initialisation of a pool, with its asset pair and fee."""
+    return catalog.events("pool_init").selectExpr(
+        "log_id", _POOL, "asset0", "asset1", "fee_bps",
+        "block_height AS init_block", "ts AS init_ts",
+    )
+
+
+@view
+def pool_liquidity(catalog: Catalog) -> DataFrame:
+    """The reserves and outstanding shares of each pool that was ever given liquidity."""
+    return summed_reserves(reserve_parts(catalog.events(*LIQUIDITY_TABLES)))
+
+
 @view
 def pool_positions(catalog: Catalog) -> DataFrame:
     """Each provider's shares in each pool; zero and negative balances stay."""

@@ -44,6 +44,15 @@ def test_replay_inserts_only_what_is_missing(spark, store, scratch):
     assert rows_of(store.read(QUARANTINE), "log_id") == [(3,)]
 
 
+def test_replay_under_corrected_rules_releases_quarantined_logs(spark, store, scratch):
+    load_fees(spark, store, [(1, "fee|x|1e40|7"), (2, "fee|y|1e40|1e40")], [])
+    replay(store, FEE_RULES, scratch)
+    corrected = RuleSet([piped("fee", "fees", Field("fee", "numeric", "3"), address="c")])
+    replay(store, corrected, scratch)
+    assert rows_of(store.read("fees"), "fee") == [(7,)]
+    assert rows_of(store.read(QUARANTINE), "log_id") == [(2,)]
+
+
 def test_null_columns_are_filled_within_the_look_back(spark, store):
     logs = [(899, "fee|old|1"), (900, "fee|x|2"), (950, "fee|y|3"), (1000, "fee|z")]
     load_fees(spark, store, logs, [(None, None), (None, 77), ("full", 88), (None, 99)])

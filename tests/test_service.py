@@ -77,7 +77,7 @@ def test_commands_take_over_a_store_and_publish_its_views(spark, configured, tmp
     places = ["--source", configured.source, "--store", configured.store]
     places += ["--rules", configured.rules]
     target = str(tmp_path / "published")
-    commands = [["adopt"], ["replay"], ["poll"], ["compact"], ["audit", target]]
+    commands = [["adopt"], ["poll"], ["compact"], ["audit", target]]
     commands += [["stream", "--target", target]]
     for command in commands:
         main([*places, *command])

@@ -53,12 +53,19 @@ def test_an_update_rewrites_only_its_buckets_and_deletes_no_file(spark, notes, t
     notes.append("notes", frame(spark, NOTES, [(8, 7, "d")]))
     reopened = Store(spark, str(tmp_path / "store"))
     assert rows_of(reopened.read("notes"), "note") == [("a!",), ("c",), ("d",)]
-    assert rows_of(reopened.read("notes", buckets={2}), "note") == [("c",)]
+    assert rows_of(reopened.read("notes", around={2: (250, 250)}), "note") == [("c",)]
     assert rows_of(before, "note") == [("a",), ("b",), ("c",)]
     assert len(reopened.superseded_folders()) == 1
     assert files < set(tmp_path.rglob("*.parquet"))
 
 
+def test_a_batch_reads_the_store_only_around_its_heights(spark, notes):
+    batch = frame(spark, "block_height bigint", [(6,), (9,)])
+    nearby = notes.read("notes", notes.heights_of(batch))
+    assert rows_of(nearby, "note") == [("b",)]
+    assert all("indexer_part=0_" in file for file in nearby.inputFiles())
+
+
 def test_deleting_the_last_row_of_a_bucket(notes):
     notes.update("notes", notes.read("notes").where("note = 'c'"), delete_if="true")
     assert rows_of(notes.read("notes"), "note") == [("a",), ("b",)]

@@ -124,8 +124,9 @@ def test_a_subscriber_gets_each_row_once(spark, store, tmp_path, monkeypatch):
 def test_a_new_subscriber_sees_rows_as_they_were_corrected(spark, store, tmp_path):
     schema = "indexer_id bigint, indexer_block_height bigint, note string"
     store.load("notes", frame(spark, schema, [(1, 5, "stale"), (2, 5, "gone"), (3, 500, "kept")]))
-    early = store.read("notes", buckets={0}).selectExpr("* EXCEPT (note)", "'fresh' AS note")
-    store.update("notes", early, delete_if="indexer_id = 2")
+    early = store.read("notes").where("indexer_id < 3")
+    corrected = early.selectExpr("* EXCEPT (note)", "'fresh' AS note")
+    store.update("notes", corrected, delete_if="indexer_id = 2")
     subscription = Subscription(spark, str(tmp_path / "outbox"))
     subscription.follow(store.read_stream("notes")).awaitTermination()
     assert rows_of(subscription.deliveries(), "indexer_id", "note") == [(1, "fresh"), (3, "kept")]
