@@ -25,6 +25,7 @@ from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import DEFAULT_BUCKET_BLOCKS, QUARANTINE, RAW_LOGS, REGISTRY
 from chainfold.streaming.frames import stream_frames
 from chainfold.streaming.outputs import stream_outputs
+from chainfold.streaming.subscriptions import Subscription
 from chainfold.views import VIEWS
 
 
@@ -123,6 +124,14 @@ def _publish(service: Service, arguments: argparse.Namespace) -> None:
     DatabaseTable(service.spark, arguments.url, arguments.table, events.schema).deliver(recent)
 
 
+def _subscribe(service: Service, arguments: argparse.Namespace) -> None:
+    """Deliver the rows of an event table after a cursor to a subscriber's outbox."""
+    subscription = Subscription(service.spark, arguments.target, arguments.after)
+    events = service.store.read_stream(arguments.table)
+    subscription.follow(events, arguments.every).awaitTermination()
+    print(f"delivered up to id {subscription.cursor}")
+
+
 def _sql(service: Service, arguments: argparse.Namespace) -> None:
     """Show the first rows of a Spark SQL query over tables and views."""
     _show(service.sql(arguments.query))
@@ -140,6 +149,7 @@ _EVERY = {"--every": {"help": 'such as "5 seconds"; without it, stop when caught
 _TARGET = {"target": {"help": "the folder to publish in"}}
 _ONLY = {"--only": {"nargs": "+", "choices": VIEWS, "metavar": "VIEW", "help": "default: all"}}
 _FROM_HEIGHT = {"--from-height": {"type": int, "default": 0}}
+_AFTER = {"--after": {"type": int, "default": 0, "help": "the first cursor"}}
 _COMMANDS = {
     "adopt": (_adopt, {}),
     "index": (_index, {}),
@@ -154,6 +164,7 @@ _COMMANDS = {
     "audit": (_audit, _TARGET),
     "materialize": (_materialize, {**_TARGET, **_ONLY}),
     "publish": (_publish, {"table": {}, "url": {"help": "a JDBC address"}, **_FROM_HEIGHT}),
+    "subscribe": (_subscribe, {"table": {}, **_TARGET, **_EVERY, **_AFTER}),
     "sql": (_sql, {"query": {}}),
     "compact": (_compact, _FROM_HEIGHT),
 }

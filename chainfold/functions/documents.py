@@ -17,8 +17,8 @@ from chainfold.functions.sql import literal
 
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
-# Unicode noncharacters, which the standard sets aside for a program's own use.
-_OPEN, _CLOSE, _END = "\ufdd0", "\ufdd1", "\ufdd2"
+# Pairs of Unicode noncharacters, which the standard sets aside for a program's own use.
+_OPEN, _CLOSE, _END = "\ufde7\ufdd0", "\ufde7\ufdd1", "\ufde7\ufdd2"
 
 _STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _SHORT_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
@@ -46,8 +46,9 @@ def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 def unmarked(text: str) -> str:
     """Text taken from a document, with its numbers as they were written."""
-    opening, closing = literal(f'"{_OPEN}'), literal(f'{_CLOSE}"')
-    return f"btrim(replace(replace({text}, {opening}), {closing}), {literal(_OPEN + _CLOSE)})"
+    for mark in (f'"{_OPEN}', f'{_CLOSE}"', _OPEN, _CLOSE):
+        text = f"replace({text}, {literal(mark)})"
+    return text
 
 
 def json_text(document: str, path: Path) -> str:

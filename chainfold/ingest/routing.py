@@ -67,21 +67,24 @@ def competing_rules(rules: RuleSet, tables: Collection[str]) -> dict[int, Rule]:
 def route(logs: DataFrame, rules: Mapping[int, Rule], any_contract: bool = False) -> DataFrame:
     """Add ``rule_no``, the key of the first of its contract's rules that a log matches, or null.
 
-    With ``any_contract`` all rules apply to every log. JSON is parsed once, into the column
-    ``document``, and only for contracts with JSON rules.
+    With ``any_contract`` all rules apply to every log. A log is read only in the formats that its
+    contract's rules have, and JSON is parsed once, into the column ``document``.
     """
+
+    def where_owned(expression: str, some: Iterable[Rule]) -> str:
+        return expression if any_contract else f"if({owned_by(some)}, {expression}, NULL)"
+
     by_format: dict[str, dict[int, Rule]] = defaultdict(dict)
     for number, rule in rules.items():
         if rule.can_match:
             by_format[_log_type(rule)][number] = rule
     json_rules = [rule for rule in rules.values() if rule.parse_mode == JSON]
     if json_rules:
-        text = "log" if any_contract else f"if({owned_by(json_rules)}, log, NULL)"
-        logs = with_document(logs, text, "document")
+        logs = with_document(logs, where_owned("log", json_rules), "document")
 
     log_types, matches = [], []
     for index, (log_type, alike) in enumerate(by_format.items()):
-        log_types.append(f"{log_type} AS _type{index}")
+        log_types.append(f"{where_owned(log_type, alike.values())} AS _type{index}")
         if any_contract:
             first = {alike[number].log_type: number for number in sorted(alike, reverse=True)}
             matches.append(translate(f"_type{index}", first, "int"))

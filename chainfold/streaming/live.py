@@ -80,6 +80,7 @@ MARKET_LISTINGS = Fold(
 class LiveView:
     """A fold over a stream of raw logs that arrive in id order, with all its state in one folder.
 
+    The registry is read for each batch and must know a contract before its logs arrive.
     After ``compact_after`` batches the result's upserts are merged, and removed rows vanish.
     ``state_partitions`` is fixed at the first start and defaults to the session's shuffle setting.
     """

@@ -115,7 +115,7 @@ def test_literals_survive_any_text(spark):
     assert spark.sql(f"SELECT {literal(awkward)}").first()[0] == awkward
 
 
-json_strings = st.text('ab1.e,]}"\\é ', max_size=6)
+json_strings = st.text('ab1.e,]}"\\é \ufdd0', max_size=6)
 json_numbers = st.from_regex(JSON_NUMBER, fullmatch=True).map(Unquoted)
 json_values = st.recursive(
     st.none() | st.booleans() | json_strings | json_numbers,

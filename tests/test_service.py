@@ -89,3 +89,8 @@ def test_commands_take_over_a_store_and_publish_its_views(spark, configured, tmp
     capsys.readouterr()
     main([*places, "sql", "SELECT max(account) FROM token_balances"])
     assert "|bo " in capsys.readouterr().out
+    main([*places, "subscribe", "token_transfer", str(tmp_path / "outbox")])
+    assert "up to id 2" in capsys.readouterr().out
+    url = "jdbc:derby:memory:commands;create=true"
+    main([*places, "publish", "token_transfer", url])
+    assert rows_of(spark.read.jdbc(url, '"token_transfer"'), "to_addr") == [("ann",), ("bo",)]
