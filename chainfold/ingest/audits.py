@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from chainfold.functions.sql import literal
-from chainfold.ingest.cursors import stored_heights, tracked_outputs
+from chainfold.ingest.cursors import ABOVE_START, track_with_cursors
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.enrich import LOG_IDENTITY, distinct_logs, output_logs, resolve_heights
 from chainfold.ingest.events import stored_logs
@@ -36,9 +36,8 @@ def missed_logs(
     registry: DataFrame,
 ) -> DataFrame:
     """The logs that are not stored although their contract's cursor has passed them."""
-    tracked = tracked_outputs(outputs, rules, registry)
-    passed = lookup(tracked, stored_heights(raw_logs), ["contract_id"], "inner")
-    logs = output_logs(passed.where("block_height <= cursor_height"))
+    tracked = track_with_cursors(outputs, rules, registry, raw_logs)
+    logs = output_logs(tracked.where(f"{ABOVE_START} AND block_height <= cursor_height"))
     stored = raw_logs.selectExpr("contract_address AS contract_id", *LOG_IDENTITY[1:])
     missed = lookup(resolve_heights(logs, transactions), stored, LOG_IDENTITY, "left_anti")
     return distinct_logs(missed).selectExpr(

@@ -6,25 +6,34 @@ from chainfold.ingest.enrich import OUTPUT_ORDER, output_logs
 from chainfold.ingest.routing import start_height, track
 from chainfold.operators.constants import listed
 from chainfold.operators.grouping import aggregate, stack_rows
-from chainfold.operators.joins import lookup
 from chainfold.rules import RuleSet
 
+ABOVE_START = "block_height > start_height"
 
-def stored_heights(raw_logs: DataFrame) -> DataFrame:
-    """The greatest stored height of each contract that has logs, as ``cursor_height``."""
-    by_contract = ["contract_address AS contract_id"]
-    return aggregate(raw_logs, by_contract, "max(block_height) AS cursor_height")
+_BY_CONTRACT = ["contract_address AS contract_id"]
+_CURSOR = "max(block_height) AS cursor_height"
 
 
-def tracked_outputs(outputs: DataFrame, rules: RuleSet, registry: DataFrame) -> DataFrame:
-    """The outputs of tracked contracts that lie strictly above their start height."""
-    return track(outputs, rules, registry).where("block_height > start_height")
+def track_with_cursors(
+    rows: DataFrame, rules: RuleSet, registry: DataFrame, raw_logs: DataFrame
+) -> DataFrame:
+    """``track``, and in the same join each contract's greatest stored height, ``cursor_height``."""
+    cursors = aggregate(raw_logs, _BY_CONTRACT, _CURSOR)
+    contracts = _side_by_side(registry.selectExpr("contract_id", "discover_event"), cursors)
+    return track(rows, rules, contracts, "cursor_height")
+
 
+def tracked_outputs(
+    outputs: DataFrame, rules: RuleSet, registry: DataFrame, beyond: DataFrame | None = None
+) -> DataFrame:
+    """The outputs of tracked contracts that lie strictly above their start height.
 
-def beyond_cursors(outputs: DataFrame, raw_logs: DataFrame) -> DataFrame:
-    """The outputs that lie strictly above everything that is stored for their contract."""
-    outputs = lookup(outputs, stored_heights(raw_logs), ["contract_id"])
-    return outputs.where("(block_height > cursor_height) IS NOT FALSE").drop("cursor_height")
+    With the raw logs ``beyond``, they must also lie above all of those that their contract has.
+    """
+    if beyond is None:
+        return track(outputs, rules, registry).where(ABOVE_START)
+    unread = f"{ABOVE_START} AND (block_height > cursor_height) IS NOT FALSE"
+    return track_with_cursors(outputs, rules, registry, beyond).where(unread)
 
 
 def poll_progress(
@@ -35,24 +44,19 @@ def poll_progress(
     ``before`` and ``after`` are the raw log table on either side of the poll.
     """
     addresses = {rule.address for rule in rules if rule.address}
-    read = output_logs(beyond_cursors(tracked_outputs(outputs, rules, registry), before))
-    facts = stack_rows(
+    read = output_logs(tracked_outputs(outputs, rules, registry, beyond=before))
+    contracts = _side_by_side(
         registry.selectExpr("contract_id", "discover_event"),
         listed(registry.sparkSession, "contract_id", sorted(addresses)),
-        before.selectExpr("contract_address AS contract_id", "block_height AS height_before"),
-        after.selectExpr("contract_address AS contract_id", "true AS stored_after"),
-        read.selectExpr("contract_id", *OUTPUT_ORDER).distinct(),
-    )
-    contracts = aggregate(
-        facts,
-        ["contract_id"],
-        "max(discover_event) AS discover_event",
-        "max(height_before) AS cursor_height",
-        "count(height_before) AS logs_before",
-        "count(stored_after) AS total_logs",
-        "count(output_height) AS logs_read",
-        "max(output_height) AS last_read",
-    )
+        aggregate(before, _BY_CONTRACT, _CURSOR, "count(*) AS logs_before"),
+        aggregate(after, _BY_CONTRACT, "count(*) AS total_logs"),
+        aggregate(
+            read.selectExpr("contract_id", *OUTPUT_ORDER).distinct(),
+            ["contract_id"],
+            "count(*) AS logs_read",
+            "max(output_height) AS last_read",
+        ),
+    ).fillna(0, ["logs_before", "total_logs", "logs_read"])
     tracked = contracts.selectExpr("*", f"{start_height(rules)} AS start_height")
     return tracked.where("start_height IS NOT NULL").selectExpr(
         "contract_id",
@@ -62,3 +66,10 @@ def poll_progress(
         "total_logs",
         "greatest(last_read, cursor_height, start_height) AS next_height",
     )
+
+
+def _side_by_side(*parts: DataFrame) -> DataFrame:
+    """A full outer join, in one shuffle, of tables that have one row per contract."""
+    rows = stack_rows(*parts)
+    merged = (f"max({name}) AS {name}" for name in rows.columns if name != "contract_id")
+    return aggregate(rows, ["contract_id"], *merged)

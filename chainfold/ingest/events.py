@@ -15,10 +15,14 @@ from chainfold.storage.scratch import Scratch
 FROM_START = "block_height >= start_height"
 
 
+def as_logs(raw_logs: DataFrame) -> DataFrame:
+    """The rows of a raw log table under the names that logs have everywhere else."""
+    return raw_logs.withColumnsRenamed({"id": "log_id", "contract_address": "contract_id"})
+
+
 def stored_logs(raw_logs: DataFrame, rules: RuleSet, registry: DataFrame | None) -> DataFrame:
     """All rows of a raw log table as the decoder needs them, with ``start_height``."""
-    logs = raw_logs.withColumnsRenamed({"id": "log_id", "contract_address": "contract_id"})
-    return track(logs, rules, registry)
+    return track(as_logs(raw_logs), rules, registry)
 
 
 def with_output_logs(

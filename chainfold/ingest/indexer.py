@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from chainfold.functions.sql import one_of
 from chainfold.ingest.appending import Appended, append_logs
-from chainfold.ingest.cursors import beyond_cursors, tracked_outputs
+from chainfold.ingest.cursors import tracked_outputs
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.discovery import discover, extended_registry, register_contracts
 from chainfold.ingest.enrich import (
@@ -51,14 +51,13 @@ class Indexer:
         """Index all outputs of the node, however late they are."""
         with Scratch(self.store.spark) as scratch:
             found = discover(self.store, self.rules, node.outputs, scratch)
-            return self._append(node, node.outputs, found, scratch)
+            return self._append(node, found, scratch)
 
     def poll(self, node: Node) -> Appended:
         """Index only the outputs above the greatest height that is stored for their contract."""
         with Scratch(self.store.spark) as scratch:
             found = discover(self.store, self.rules, node.outputs, scratch)
-            unread = beyond_cursors(node.outputs, self.store.settled_logs())
-            return self._append(node, unread, found, scratch)
+            return self._append(node, found, scratch, beyond=self.store.settled_logs())
 
     def index_arrivals(self, arrivals: DataFrame, node: Node) -> Appended:
         """Index newly arrived outputs, and the node's history of the contracts they announce."""
@@ -72,14 +71,14 @@ class Indexer:
             wanted = inputs.selectExpr(f"{transaction_id('input')} AS id")
             transactions = matching(node.transactions, wanted, ["id"])
             narrowed = replace(node, outputs=outputs, transactions=transactions)
-            return self._append(narrowed, outputs, found, scratch)
+            return self._append(narrowed, found, scratch)
 
     def _append(
-        self, node: Node, outputs: DataFrame, found: NumberedRows, scratch: Scratch
+        self, node: Node, found: NumberedRows, scratch: Scratch, beyond: DataFrame | None = None
     ) -> Appended:
         now = self.now()
         registry = extended_registry(self.store.read(REGISTRY), found.all())
-        logs = output_logs(tracked_outputs(outputs, self.rules, registry))
+        logs = output_logs(tracked_outputs(node.outputs, self.rules, registry, beyond))
         logs = resolve_times(distinct_logs(resolve_heights(logs, node.transactions)), node, now)
         logs = logs.selectExpr(*LOG_IDENTITY, *OUTPUT_ORDER, "discover_event", "ts")
         appended = append_logs(self.store, self.decoder, logs, OUTPUT_ORDER, scratch)

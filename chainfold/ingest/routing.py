@@ -12,8 +12,8 @@ from chainfold.operators.joins import lookup
 from chainfold.rules import JSON, Rule, RuleSet
 
 
-def track(rows: DataFrame, rules: RuleSet, registry: DataFrame | None) -> DataFrame:
-    """Add the ``discover_event`` and ``start_height`` of each row's contract.
+def track(rows: DataFrame, rules: RuleSet, registry: DataFrame | None, *more: str) -> DataFrame:
+    """Add the ``discover_event`` and ``start_height`` of each row's contract, and ``more`` columns.
 
     The start height is null if no rule covers the contract. Without a registry only static
     contracts are tracked.
@@ -21,7 +21,8 @@ def track(rows: DataFrame, rules: RuleSet, registry: DataFrame | None) -> DataFr
     if registry is None:
         rows = rows.selectExpr("*", "CAST(NULL AS string) AS discover_event")
     else:
-        rows = lookup(rows, registry.selectExpr("contract_id", "discover_event"), ["contract_id"])
+        contracts = registry.selectExpr("contract_id", "discover_event", *more)
+        rows = lookup(rows, contracts, ["contract_id"])
     return rows.selectExpr("*", f"{start_height(rules)} AS start_height")
 
 

@@ -75,12 +75,12 @@ def refresh_pool_reserves(spark: SparkSession, folder: str, target: str | None =
     export = Export(spark, folder)
     rules, registry = export.rules, export.table(REGISTRY)
     outputs, transactions = export.table("contract_outputs"), export.table("transaction_pool")
-    scratch = Scratch(spark)
-    registry = scratch.stage(extended_registry(registry, new_contracts(outputs, rules, registry)))
-    logs = with_output_logs(export.spread(RAW_LOGS), outputs, transactions, rules, registry)
-    current = replace(catalog(spark, folder), source=LogEvents(logs, rules, lambda: registry))
     results = Results(spark, workspace(spark, target))
-    return results.publish("pool_reserves", pool_liquidity(current))
+    with Scratch(spark) as scratch:
+        known = scratch.stage(extended_registry(registry, new_contracts(outputs, rules, registry)))
+        logs = with_output_logs(export.spread(RAW_LOGS), outputs, transactions, rules, known)
+        current = replace(catalog(spark, folder), source=LogEvents(logs, rules, lambda: known))
+        return results.publish("pool_reserves", pool_liquidity(current))
 
 
 def discover_contracts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainfold.plans.catalog import Catalog
 from chainfold.plans.events import EventSource, LogEvents, needs_registry
+from chainfold.rules import RuleSet
 from chainfold.sources.export import MIB, STORED_EVENT_TABLES, Export
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import RAW_LOGS, REGISTRY, Store
@@ -27,6 +28,11 @@ class _ExportEvents(EventSource):
     def __init__(self, export: Export):
         self._export = export
 
+    @property
+    def rules(self) -> RuleSet:
+        """The export's rules, which are read only if a view needs them."""
+        return self._export.rules
+
     @override
     def stack(self, *tables: str) -> DataFrame:
         return self._source(tables).stack(*tables)
@@ -46,8 +52,7 @@ class _ExportEvents(EventSource):
 def catalog(spark: SparkSession, folder: str) -> Catalog:
     """A catalog that decodes the export's raw logs as views read them."""
     export = Export(spark, folder)
-    events = _ExportEvents(export)
-    return Catalog(events, export.rules, export.table, AS_OF, NFT_SINCE, STORED_EVENT_TABLES)
+    return Catalog(_ExportEvents(export), export.table, AS_OF, NFT_SINCE, STORED_EVENT_TABLES)
 
 
 def bucket_blocks(export: Export) -> int:

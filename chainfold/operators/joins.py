@@ -20,7 +20,7 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution splits a hot key over many tasks, but only where both sides come straight
     from a shuffle and nothing downstream relies on the join's partitioning. A plain join onto an
     aggregate by the same key meets neither condition. Null-safe equality partitions by derived
-    expressions, so the join gets shuffles of its own and can be split.
+    expressions, and the keys come back as new columns, so every lookup has shuffles of its own.
 
     An outer join is split on the left only; use ``fan_out`` if a key can repeat in ``facts``.
     """
@@ -28,7 +28,8 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     facts = facts.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     facts = facts.withColumnsRenamed(dict(zip(keys, matched)))
     condition = " AND ".join(f"{key} <=> {other}" for key, other in zip(keys, matched))
-    return rows.join(facts, expr(condition), how).drop(*matched)
+    joined = rows.join(facts, expr(condition), how).drop(*matched)
+    return joined.withColumns({key: expr(f"if({key} IS NULL, NULL, {key})") for key in keys})
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

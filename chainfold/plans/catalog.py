@@ -27,16 +27,19 @@ class Catalog:
     """
 
     source: EventSource
-    rules: RuleSet
     table: Callable[[str], DataFrame]
     as_of: datetime
     nft_since: datetime | None = None
     stored_names: Mapping[str, str] = field(default_factory=dict)
     resolver: Callable[[View, "Catalog"], DataFrame] | None = None
 
+    @property
+    def rules(self) -> RuleSet:
+        """The rules that define the event tables."""
+        return self.source.rules
+
     def events(self, *tables: str) -> DataFrame:
         """The events of one or more tables, told apart by ``event_table``."""
-        self.rules.require(tables)
         return self.source.stack(*tables)
 
     def sharing(self, *tables: str) -> Self:
@@ -44,7 +47,6 @@ class Catalog:
 
         Where events are decoded from raw logs, all those reads then share one pass over the logs.
         """
-        self.rules.require(tables)
         return replace(self, source=self.source.sharing(*tables))
 
     def as_stored(self, table: str) -> DataFrame:
@@ -58,7 +60,7 @@ def store_catalog(
     store: Store, rules: RuleSet, as_of: datetime | None = None, nft_since: datetime | None = None
 ) -> Catalog:
     """A catalog over the tables of a store, as of now unless a time is given."""
-    return Catalog(StoredEvents(store), rules, store.read, as_of or datetime.now(UTC), nft_since)
+    return Catalog(StoredEvents(store, rules), store.read, as_of or datetime.now(UTC), nft_since)
 
 
 def view(build: View) -> View:

@@ -20,7 +20,9 @@ ATTRIBUTES = ("event_table", "log_id", "event_hash", "contract_id", "block_heigh
 
 
 class EventSource(ABC):
-    """Event tables by name."""
+    """The event tables of some ``rules``, by name."""
+
+    rules: RuleSet
 
     @abstractmethod
     def stack(self, *tables: str) -> DataFrame:
@@ -37,11 +39,12 @@ class EventSource(ABC):
 class StoredEvents(EventSource):
     """The event tables of a store."""
 
-    def __init__(self, store: Store):
-        self._store = store
+    def __init__(self, store: Store, rules: RuleSet):
+        self._store, self.rules = store, rules
 
     @override
     def stack(self, *tables: str) -> DataFrame:
+        self.rules.require(tables)
         return stack_rows(*(as_events(self._store.read(table), table) for table in tables))
 
 
@@ -49,35 +52,37 @@ class LogEvents(EventSource):
     """Events that are decoded from raw logs when they are read, in one scan per query."""
 
     def __init__(self, raw_logs: DataFrame, rules: RuleSet, read_registry: Callable[[], DataFrame]):
-        self._raw_logs, self._rules, self._read_registry = raw_logs, rules, read_registry
+        self._raw_logs, self.rules, self._read_registry = raw_logs, rules, read_registry
 
     @override
     def stack(self, *tables: str) -> DataFrame:
-        decoder = Decoder(self._rules, tables)
+        decoder = Decoder(self.rules, tables)
         return _with_columns(decoder.events(self._logs(decoder)), decoder.columns(*tables))
 
     @override
     def sharing(self, *tables: str) -> EventSource:
-        decoder = Decoder(self._rules, tables)
-        return _DecodedEvents(decoder.shared_events(self._logs(decoder)), decoder)
+        decoder = Decoder(self.rules, tables)
+        return _DecodedEvents(decoder.shared_events(self._logs(decoder)), decoder, self.rules)
 
     def staged(self, scratch: Scratch) -> EventSource:
         """All tables decoded once and written down, for when many queries will read them."""
-        decoder = Decoder(self._rules)
+        decoder = Decoder(self.rules)
         slots = (slot.name for slot in decoder.slots)
         events = decoder.events(self._logs(decoder)).selectExpr(*ATTRIBUTES, *slots)
         by_table = events.hint("rebalance", "event_table")
-        return _DecodedEvents(scratch.stage(by_table, "event_table"), decoder)
+        return _DecodedEvents(scratch.stage(by_table, "event_table"), decoder, self.rules)
 
     def _logs(self, decoder: Decoder) -> DataFrame:
         # Without a template in play the registry is left out, so the addresses reach the scan.
-        registry = self._read_registry() if needs_registry(self._rules, decoder.tables) else None
-        return stored_logs(self._raw_logs, self._rules, registry).where(FROM_START)
+        registry = self._read_registry() if needs_registry(self.rules, decoder.tables) else None
+        return stored_logs(self._raw_logs, self.rules, registry).where(FROM_START)
 
 
 class _DecodedEvents(EventSource):
-    def __init__(self, events: DataFrame, decoder: Decoder):
-        self._events, self._decoder = events, decoder
+    """The events of a decoder's tables, with their values still in its slots."""
+
+    def __init__(self, events: DataFrame, decoder: Decoder, rules: RuleSet):
+        self._events, self._decoder, self.rules = events, decoder, rules
 
     @override
     def stack(self, *tables: str) -> DataFrame:

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chainfold.functions.sql import any_of, literal, quoted
-from chainfold.ingest.cursors import stored_heights
+from chainfold.ingest.cursors import track_with_cursors
 from chainfold.ingest.decoding import Decoder
-from chainfold.ingest.events import stored_logs
+from chainfold.ingest.events import as_logs, stored_logs
 from chainfold.operators.joins import lookup
 from chainfold.rules import RuleSet
 from chainfold.session import run_together
@@ -32,8 +32,7 @@ def fill_null_columns(
         return {}
     store.ensure_tables(rules.tables)
     raw_logs = store.read(RAW_LOGS) if raw_logs is None else raw_logs
-    logs = stored_logs(raw_logs, rules, store.read(REGISTRY))
-    logs = lookup(logs, stored_heights(raw_logs), ["contract_id"], "inner")
+    logs = track_with_cursors(as_logs(raw_logs), rules, store.read(REGISTRY), raw_logs)
     recent = logs.where(f"block_height >= cursor_height - {look_back}")
     changed = _decode_again(store, rules, recent, rules.tables, only_gaps=True)
     logger.info("repaired null columns in %s", changed)

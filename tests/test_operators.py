@@ -61,7 +61,7 @@ def test_fan_out_equals_a_left_join(spark):
     assert rows_of(fan_out(parents, children, ["key"], "child")) == expected
 
 
-def test_a_hot_key_is_split_when_it_joins_an_aggregate(spark, settings):
+def test_a_hot_key_is_split_in_each_of_two_joins_onto_aggregates(spark, settings):
     settings({
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -72,7 +72,8 @@ def test_a_hot_key_is_split_when_it_joins_an_aggregate(spark, settings):
     mostly_zero = "if(id % 4 > 0, 0, id % 1000) AS key"
     rows = spark.range(60_000, numPartitions=6).selectExpr(mostly_zero, "id")
     joined = with_facts(rows, rows, "key", "count(*) AS size")
-    assert "skew=true" in final_plan(aggregate(joined, ["key"], "max(size + id)"))
+    joined = with_facts(joined, rows, "key", "max(id) AS last")
+    assert final_plan(aggregate(joined, ["key"], "max(size + last + id)")).count("skew=true") == 2
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark):

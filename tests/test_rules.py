@@ -1,6 +1,7 @@
 """Validating rules and reading them from files."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -75,6 +76,12 @@ def test_missing_or_broken_files_are_refused(spark, tmp_path, content):
         read_rules(spark, str(tmp_path))
 
 
+def test_the_mappings_in_the_readme_are_valid(spark, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    (tmp_path / "example_mappings.yaml").write_text(readme.split("```yaml")[1].split("```")[0])
+    assert list(read_rules(spark, str(tmp_path)).tables) == ["pool_started", "fees", "awards"]
+
+
 def test_a_rule_table_can_be_a_folder_in_any_order(spark, sample, tmp_path):
     source, target = f"{sample}/event_mappings.parquet", str(tmp_path / "rules.parquet")
     spark.read.parquet(source).repartition(3).write.parquet(target)

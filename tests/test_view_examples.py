@@ -25,7 +25,7 @@ def after(spark, sample):
         rows = [raw_log(number, HEIGHT, contract, log) for number, log in enumerate(logs)]
         registry = table(spark, "discovered_contracts", [(1, contract, rule.discover_event)])
         events = LogEvents(table(spark, "contract_logs", rows), rules, lambda: registry)
-        return Catalog(events, rules, spark.table, as_of)
+        return Catalog(events, spark.table, as_of)
 
     return catalog
 

@@ -31,7 +31,7 @@ def publication(spark, sample, tmp_path_factory):
     with Scratch(spark) as scratch:
         replay(store, export.rules, scratch)
     results = Results(spark, str(home / "published"))
-    stored = replace(catalog(spark, sample), source=StoredEvents(store))
+    stored = replace(catalog(spark, sample), source=StoredEvents(store, export.rules))
     return results, materialize(stored, results)
 
 
