@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from chainfold.rules import InvalidRules
 from chainfold.storage.database import DatabaseTable
@@ -143,3 +144,18 @@ def test_database_round_trip_skips_known_keys(spark):
     target.deliver(frame(spark, schema, rows[:2]))
     target.deliver(frame(spark, schema, [("a", 1, None, "changed", None), rows[2], rows[2]]))
     assert rows_of(target.read()) == rows_of(events)
+
+
+def test_a_delivery_goes_on_after_a_task_repeats_its_rows(spark, monkeypatch):
+    events = frame(spark, "event_hash string, block_height bigint", [("a", 1), ("b", 2)])
+    target = DatabaseTable(spark, "jdbc:derby:memory:repeat;create=true", "swaps", events.schema)
+    write = DataFrameWriter.jdbc
+
+    def write_after_a_lost_task(writer, *destination):
+        monkeypatch.undo()
+        write(events.limit(1).write, *destination)
+        write(writer, *destination)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_after_a_lost_task)
+    target.deliver(events)
+    assert rows_of(target.read()) == rows_of(events)
