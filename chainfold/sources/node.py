@@ -8,8 +8,8 @@ from chainfold.functions.sql import ddl, literal
 from chainfold.sources.schemas import TABLES
 
 USABLE = "block_height IS NOT NULL AND contract_id IS NOT NULL"
-OUTPUT_SCHEMA = ddl(TABLES["contract_outputs"])
 
+_OUTPUT_SCHEMA = ddl(TABLES["contract_outputs"])
 _LOGS = "array_compact(flatten(array_compact(results.logs)))"
 _STRICT_JSON = (
     "map('columnNameOfCorruptRecord', 'damage', 'allowSingleQuotes', 'false',"
@@ -40,15 +40,18 @@ class JsonOutputs:
 
 def read_json_outputs(spark: SparkSession, path: str) -> JsonOutputs:
     """Read JSON lines of outputs. A line that is cut or mistyped gives no output, even in part."""
-    document = f"from_json(value, {literal(OUTPUT_SCHEMA + ', damage string')}, {_STRICT_JSON})"
+    # from_json ignores what follows the first value, so a key after the line marks its end.
+    wrapped = """concat('{"output":', value, ',"read_to_the_end":true}')"""
+    schema = f"output struct<{_OUTPUT_SCHEMA}>, read_to_the_end boolean, damage string"
+    document = f"from_json({wrapped}, {literal(schema)}, {_STRICT_JSON})"
     lines = (
         spark.read.text(path)
         .where("trim(value) <> ''")
         .selectExpr("_metadata.file_path AS file", "value AS line", f"inline(array({document}))")
     )
-    intact = "damage IS NULL AND id IS NOT NULL"
+    intact = "damage IS NULL AND read_to_the_end IS TRUE AND output.id IS NOT NULL"
     return JsonOutputs(
-        outputs=lines.where(intact).selectExpr(*TABLES["contract_outputs"]),
+        outputs=lines.where(intact).selectExpr("output.*"),
         damaged=lines.where(f"NOT ({intact})").selectExpr("file", "line"),
     )
 

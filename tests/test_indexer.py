@@ -123,7 +123,7 @@ def test_changed_rules_bring_history_rows_and_values(spark, store):
 def test_damaged_export_lines_are_set_aside(spark, tmp_path):
     # The lines and their damage are made up for the test.
     good = '{"id":"a","block_height":9,"contract_id":"c","results":[null,{"logs":["é",null,""]}]}'
-    damaged = [good[:45], good.replace("9", '"nine"'), "[]", "null"]
+    damaged = [good[:45], good.replace("9", '"nine"'), "[]", "null", good + good, good + "}"]
     old, silent = good.replace("9", "5"), good.replace('"é",null,""', "null")
     (tmp_path / "outputs.jsonl").write_text("\n".join([good, good, old, silent, "", *damaged]))
     loaded = read_json_outputs(spark, str(tmp_path))
