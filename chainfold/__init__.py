@@ -1,3 +1,10 @@
 """Index smart-contract logs into typed event tables on Spark and fold them into current state."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in Python tasks travels with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,7 @@
 """Joins that keep working when one key holds much of a table.
 
 None of them forces a broadcast: Spark broadcasts a side only after checking its size, and
-shuffles otherwise.
+shuffles otherwise. A filter on a key reaches the scans of both sides.
 """
 
 from collections.abc import Sequence
@@ -9,27 +9,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from chainfold.functions.sql import literal
 from chainfold.operators.grouping import aggregate
 
 SALTS = 1024
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on equally named keys, of which a null matches nothing.
+    """Join on equally named keys, of which a null matches nothing and one may be hot in ``rows``.
 
     Adaptive execution splits a hot key over many tasks, but only where both sides come straight
     from a shuffle and nothing downstream relies on the join's partitioning. A plain join onto an
-    aggregate by the same key meets neither condition. Null-safe equality partitions by derived
-    expressions, and the keys come back as new columns, so every lookup has shuffles of its own.
+    aggregate by the same key meets neither condition. So the sides also have to agree in a hash
+    of the keys that is peculiar to this join, which gives it shuffles of its own.
 
     An outer join is split on the left only; use ``fan_out`` if a key can repeat in ``facts``.
     """
     matched = [f"_matched_{key}" for key in keys]
-    facts = facts.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    tag = literal(" ".join(facts.columns))
+    tagged = (f"hash({tag}, {', '.join(side)})" for side in (keys, matched))
+    condition = " AND ".join(f"{left} = {right}" for left, right in [*zip(keys, matched), tagged])
     facts = facts.withColumnsRenamed(dict(zip(keys, matched)))
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in zip(keys, matched))
-    joined = rows.join(facts, expr(condition), how).drop(*matched)
-    return joined.withColumns({key: expr(f"if({key} IS NULL, NULL, {key})") for key in keys})
+    return rows.join(facts, expr(condition), how).drop(*matched)
+
+
+def lookup_where_known(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """A left ``lookup`` for rows of which many have a null key.
+
+    Those match nothing, so they are dealt out evenly by ``spread_by`` instead of crowding into
+    the partition of the null.
+    """
+    unknown = " OR ".join(f"{key} IS NULL" for key in keys)
+    rows = rows.selectExpr("*", f"if({unknown}, hash({spread_by}), 0) AS _spread")
+    facts = facts.selectExpr("*", f"if({unknown}, NULL, 0) AS _spread")
+    return lookup(rows, facts, [*keys, "_spread"]).drop("_spread")
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,9 +56,33 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, wanted.selectExpr(*keys).distinct(), keys, "left_semi")
 
 
-def with_facts(rows: DataFrame, events: DataFrame, key: str, *facts: str) -> DataFrame:
-    """Add to each row some aggregates over the events with its key; null if there are none."""
-    return lookup(rows, aggregate(events, [key], *facts), [key])
+def with_facts(
+    rows: DataFrame, events: DataFrame, key: str, *facts: str, hot: bool = False
+) -> DataFrame:
+    """Add to each row some aggregates over the events with its key; null if there are none.
+
+    A key may hold any share of the events, which are reduced before their one shuffle. Say that it
+    can be ``hot`` if the same goes for the rows.
+    """
+    reduced = aggregate(events, [key], *facts)
+    if hot:
+        return lookup(rows, reduced, [key])
+    reduced = reduced.withColumnRenamed(key, "_matched")
+    return rows.join(reduced, expr(f"{key} = _matched"), "left").drop("_matched")
+
+
+def with_group_facts(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, *facts: str, having: str = "true"
+) -> DataFrame:
+    """The rows of the groups that pass ``having``, each with some aggregates over its group.
+
+    A window would bring each group into one task. Here the rows are salted by ``spread_by`` and a
+    group's aggregates are sent to the salts that its rows occupy. Keys must not be null.
+    """
+    rows = _salted(rows, spread_by)
+    groups = aggregate(rows, keys, *facts, "collect_set(_salt) AS _salts").where(having)
+    groups = groups.selectExpr("* EXCEPT (_salts)", "explode(_salts) AS _salt")
+    return rows.join(groups, [*keys, "_salt"]).drop("_salt")
 
 
 def fan_out(
@@ -54,10 +93,20 @@ def fan_out(
     Children are salted by ``spread_by``, which should differ between the children of a key. A
     parent is sent only to the salts that its children occupy, so a large family is spread over
     many tasks and a small one costs no more rows than it yields. ``summaries`` are aggregates over
-    a key's children that are added to each of its rows.
+    a key's children that are added to each of its rows. They may be large, so they are shuffled
+    once per salt, however many parents there are, and joined last.
     """
-    children = children.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
-    families = aggregate(children, keys, "collect_set(_salt) AS _salts", *summaries)
-    parents = lookup(parents, families, keys)
-    parents = parents.selectExpr("* EXCEPT (_salts)", "explode_outer(_salts) AS _salt")
-    return lookup(parents, children, [*keys, "_salt"]).drop("_salt")
+    children = _salted(children, spread_by)
+    cell = [*keys, "_salt"]
+    each_salt = ("* EXCEPT (_salts)", "explode_outer(_salts) AS _salt")
+    salts = "collect_set(_salt) AS _salts"
+    parents = lookup(parents, aggregate(children, keys, salts), keys).selectExpr(*each_salt)
+    pairs = parents.join(children, cell, "left")
+    if summaries:
+        families = aggregate(children, keys, salts, *summaries).selectExpr(*each_salt)
+        pairs = pairs.join(families, cell, "left")
+    return pairs.select(*dict.fromkeys([*parents.columns, *pairs.columns])).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
