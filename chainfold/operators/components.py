@@ -1,93 +1,101 @@
-"""Connected components of many graphs at once, some of which may be huge."""
+"""Connected components of graphs of any size and shape."""
 
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chainfold.operators.grouping import aggregate
-from chainfold.operators.joins import lookup
+from chainfold.operators.joins import lookup, with_group_facts
+from chainfold.session import shuffle_partitions
 from chainfold.storage.scratch import Scratch
 
-TASK_EDGES = 500_000
+# A task merges about this many links at a time, whatever the size of its partition.
+RUN_LINKS = 500_000
 
 
-def connected_components(
-    links: DataFrame, scratch: Scratch, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``graph`` and ``node``, the least node of its ``component`` and that one's ``size``.
 
     ``links`` has the text columns ``graph``, ``a`` and ``b``; a link from a node to itself only
-    says that the node exists. A graph of at most ``task_edges`` edges is solved inside one task.
-    A larger one is first shrunk across the cluster by randomised contraction (Bögeholz, Brand and
-    Todor, 2020), which takes a number of steps that is logarithmic in its size, however long its
-    chains are.
+    says that the node exists.
     """
-    return _solve(links, scratch, task_edges, depth=0)
-
-
-def _solve(links: DataFrame, scratch: Scratch, task_edges: int, depth: int) -> DataFrame:
-    edges = links.selectExpr("graph", "least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    edges, seen = scratch.stage_measured(edges)
-    if seen["count"] <= task_edges:
-        return _solve_in_tasks(edges)
-    sizes = aggregate(edges, ["graph"], "count(*) AS edges")
-    large, seen = scratch.stage_measured(sizes.where(f"edges > {task_edges}"))
-    solved = _solve_in_tasks(lookup(edges, large, ["graph"], "left_anti"))
-    if not seen["count"]:
-        return solved
-
-    edges = lookup(edges, large, ["graph"], "left_semi")
-    leaders = scratch.stage(_leaders(edges, seed=depth))
-    merged = _solve(_contract(edges, leaders), scratch, task_edges, depth + 1)
-    merged = merged.selectExpr("graph", "node AS leader", "component")
-    labels = scratch.stage(
-        lookup(leaders, merged, ["graph", "leader"]).selectExpr(
-            "graph", "node", "coalesce(component, leader) AS label"
-        )
+    # The graph's name is put in front in hexadecimal, so the first colon ends it.
+    named = links.selectExpr(*(f"concat(hex(graph), ':', {end}) AS {end}" for end in "ab"))
+    members = component_labels(named, scratch).selectExpr(
+        "string(unhex(substring_index(node, ':', 1))) AS graph",
+        "substring(node, instr(node, ':') + 1) AS node",
+        "label",
     )
-    names = aggregate(labels, ["graph", "label"], "min(node) AS component", "count(*) AS size")
-    return solved.unionByName(lookup(labels, names, ["graph", "label"], "inner").drop("label"))
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node follows whichever of itself and its neighbours has the least hash."""
-    pairs = edges.selectExpr("graph", "stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    leader = f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS leader"
-    return aggregate(pairs, ["graph", "node"], leader)
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges that remain between different leaders."""
-    for end in ("a", "b"):
-        renamed = leaders.selectExpr("graph", f"node AS {end}", "leader")
-        edges = lookup(edges, renamed, ["graph", end], "inner")
-        edges = edges.selectExpr(f"* EXCEPT ({end}, leader)", f"leader AS {end}")
-    return edges.where("a <> b")
-
-
-def _solve_in_tasks(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is sent to executors by value and they need not have the library.
-    def union_find(graph: pa.Table) -> pa.Table:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for a, b in zip(graph["a"].to_pylist(), graph["b"].to_pylist()):
-            least, other = sorted((root(a), root(b)))
-            parent[other] = least
-        components = [root(node) for node in parent]
-        sizes = dict.fromkeys(components, 0)
-        for component in components:
-            sizes[component] += 1
-        return pa.table({
-            "graph": pa.repeat(graph["graph"][0], len(parent)),
-            "node": list(parent),
-            "component": components,
-            "size": [sizes[component] for component in components],
-        })
-
-    schema = "graph string, node string, component string, size bigint"
-    return edges.groupBy("graph").applyInArrow(union_find, schema)
+    facts = ("min(node) AS component", "count(*) AS size")
+    return with_group_facts(members, ["label"], "node", *facts).drop("label")
+
+
+def component_labels(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` at either end, ``a`` or ``b``, of a link, with one ``label`` per component.
+
+    The links are dealt out to tasks, each of which merges those that it has into local components
+    and names a root for each. A node that was given several roots links them, and those links are
+    the smaller graph of the next pass, until none is left. Roots are drawn by a fresh hash in each
+    pass, so even a chain shrinks by a constant share. A hub costs one row per task that sees it.
+    """
+    spark, kind = links.sparkSession, links.schema["a"].dataType.simpleString()
+    # Sorted, so that a task which is run again merges the same links together.
+    links = links.repartition(shuffle_partitions(spark), "a", "b").sortWithinPartitions("a", "b")
+    passes = []
+    for seed in count():
+        ranks = (f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab")
+        local = links.selectExpr("a", "b", *ranks).mapInArrow(
+            _local_roots, f"node {kind}, root {kind}"
+        )
+        nodes, seen = scratch.stage_measured(
+            aggregate(local, ["node"], "sort_array(collect_set(root)) AS roots"),
+            undecided="count_if(size(roots) > 1)",
+        )
+        passes.append(nodes.selectExpr("node", "roots[0] AS label"))
+        if not seen["undecided"]:
+            break
+        links = nodes.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
+
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        merged = labels.selectExpr("node AS label", "label AS merged")
+        labels = lookup(earlier, merged, ["label"]).selectExpr(
+            "node", "coalesce(merged, label) AS label"
+        )
+    return labels
+
+
+def unite(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: the ``least`` member of each index's set after linking a with b."""
+    least = least.copy()
+    while (apart := least[a] != least[b]).any():
+        a, b = least[a[apart]], least[b[apart]]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(higher := least[least], least):
+            least = higher
+    return least
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run: list[pa.RecordBatch] = []
+    for batch in batches:
+        run.append(batch)
+        if sum(map(len, run)) >= RUN_LINKS:
+            yield _roots(pa.concat_batches(run))
+            run = []
+    if run:
+        yield _roots(pa.concat_batches(run))
+
+
+def _roots(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Each node of some links with the node of least rank that they connect it to."""
+    ends = pa.concat_arrays([links["a"], links["b"]]).dictionary_encode()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[ends.indices] = np.concatenate([links["rank_a"], links["rank_b"]])
+    by_rank = np.argsort(ranks, kind="stable")
+    a, b = np.split(np.argsort(by_rank)[ends.indices], 2)
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch({"node": nodes, "root": nodes.take(unite(np.arange(len(nodes)), a, b))})

@@ -9,39 +9,38 @@ from pyspark.sql import DataFrame
 from chainfold.functions.sql import literal
 from chainfold.operators.constants import listed
 from chainfold.operators.grouping import aggregate, stack_rows
-from chainfold.operators.joins import lookup
+from chainfold.operators.joins import lookup, matching
 from chainfold.storage.scratch import Scratch
 
 SLICE_EDGES = 500_000
 _BEFORE_ALL = -(2**63)
 
 
-def earliest_arrivals(
-    edges: DataFrame, origin: str, scratch: Scratch, slice_edges: int = SLICE_EDGES
-) -> DataFrame:
+def earliest_arrivals(edges: DataFrame, origin: str, scratch: Scratch) -> DataFrame:
     """Each ``node`` that routes from ``origin`` reach, its least ``time``, and whether ``direct``.
 
     ``edges`` has the text columns ``source`` and ``target`` and the bigint ``time``. They are cut
-    by time into slices of about ``slice_edges`` edges. In one pass, each slice follows routes as
-    far as they go inside it, from the nodes whose arrival improved in the pass before. A route
-    visits slices in order, so the passes count the slices that it needs and not its hops.
+    by time into one slice per core and one more for every ``SLICE_EDGES`` edges. In a pass, the
+    slices that can be entered from a node whose arrival has just improved follow routes as far as
+    they go inside them, and passes go on until no arrival improves. A route visits slices in
+    order, so the passes count the slices that it needs and not its hops.
     """
+    spark = edges.sparkSession
     edges, seen = scratch.stage_measured(edges.selectExpr("source", "target", "time").distinct())
-    slices = -(-seen["count"] // slice_edges)
-    if slices > 1:
-        by_time = edges.repartitionByRange(slices, "time", "source", "target")
-        edges = scratch.stage(by_time.selectExpr("*", "spark_partition_id() AS slice"))
-    else:
-        edges = edges.selectExpr("*", "0 AS slice")
+    slices = spark.sparkContext.defaultParallelism + seen["count"] // SLICE_EDGES
+    by_time = edges.repartitionByRange(slices, "time", "source", "target")
+    edges = scratch.stage(by_time.selectExpr("*", "spark_partition_id() AS slice"))
 
-    start = listed(edges.sparkSession, "node", [origin])
-    reached = start.selectExpr("node", f"{_BEFORE_ALL}L AS time", "true AS improved")
-    reached = _advance(edges, reached)
-    while slices > 1:
-        reached, seen = scratch.stage_measured(reached, since="min(if(improved, time, NULL))")
-        if seen["since"] is None:
-            break
-        reached = _advance(edges.where(f"time >= {seen['since']}"), reached)
+    since = _BEFORE_ALL
+    reached = listed(spark, "node", [origin]).selectExpr(
+        "node", f"{since}L AS time", "true AS improved"
+    )
+    while since is not None:
+        reached, seen = scratch.stage_measured(
+            _advance(edges.where(f"time >= {since}L"), reached),
+            since="min(if(improved, time, NULL))",
+        )
+        since = seen["since"]
 
     first_hops = edges.where(f"source = {literal(origin)}").selectExpr("target AS node")
     return aggregate(
@@ -54,35 +53,40 @@ def earliest_arrivals(
 
 def _advance(edges: DataFrame, reached: DataFrame) -> DataFrame:
     """``reached`` after one pass. A slice gets its starting points as edges without a source."""
-
-    # Nested, so that it is sent to executors by value and they need not have the library.
-    def follow_routes(rows: pa.Table) -> pa.Table:
-        leaving = defaultdict(list)
-        columns = (rows[name].to_pylist() for name in ("source", "time", "target"))
-        for source, time, target in zip(*columns):
-            leaving[source].append((time, target))
-        waiting = sorted(leaving[None])
-        arrivals: dict[str, int] = {}
-        while waiting:
-            time, node = heapq.heappop(waiting)
-            if node not in arrivals:
-                arrivals[node] = time
-                for onward in leaving[node]:
-                    if onward[0] >= time:
-                        heapq.heappush(waiting, onward)
-        return pa.table({
-            "node": pa.array(list(arrivals), rows["target"].type),
-            "time": pa.array(list(arrivals.values()), pa.int64()),
-        })
-
     frontier = reached.where("improved").selectExpr("node AS source", "time AS arrival")
     departures = lookup(edges, frontier, ["source"], "inner").where("time >= arrival")
-    starts = aggregate(departures, ["slice", "target"], "min(time) AS time")
-    by_slice = stack_rows(edges, starts).groupBy("slice")
-    found = by_slice.applyInArrow(follow_routes, "node string, time bigint")
+    # An arrival that is known already has no slice, so it wins a tie and starts nothing.
+    offers = stack_rows(departures, reached.selectExpr("node AS target", "time"))
+    starts = (
+        aggregate(offers, ["target"], "min(struct(time, slice)) AS first")
+        .selectExpr("target", "first.*")
+        .where("slice IS NOT NULL")
+    )
+    entered = stack_rows(matching(edges, starts, ["slice"]), starts)
+    found = entered.groupBy("slice").applyInArrow(_follow_routes, "node string, time bigint")
     candidates = stack_rows(
         reached.selectExpr("node", "time", "false AS improved"),
         found.selectExpr("*", "true AS improved"),
     )
     best = aggregate(candidates, ["node"], "min(struct(time, improved)) AS best")
     return best.selectExpr("node", "best.*")
+
+
+def _follow_routes(rows: pa.Table) -> pa.Table:
+    leaving = defaultdict(list)
+    columns = (rows[name].to_pylist() for name in ("source", "time", "target"))
+    for source, time, target in zip(*columns):
+        leaving[source].append((time, target))
+    waiting = sorted(leaving[None])
+    arrivals: dict[str, int] = {}
+    while waiting:
+        time, node = heapq.heappop(waiting)
+        if node not in arrivals:
+            arrivals[node] = time
+            for onward in leaving[node]:
+                if onward[0] >= time:
+                    heapq.heappush(waiting, onward)
+    return pa.table({
+        "node": pa.array(list(arrivals), rows["target"].type),
+        "time": pa.array(list(arrivals.values()), pa.int64()),
+    })

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from chainfold.operators import components, reachability
 from chainfold.operators.components import connected_components
 from chainfold.operators.grouping import aggregate, first_per_key, ordered_list
 from chainfold.operators.intervals import least_covering
@@ -71,8 +72,8 @@ def test_a_hot_key_is_split_in_each_of_two_joins_onto_aggregates(spark, settings
     })
     mostly_zero = "if(id % 4 > 0, 0, id % 1000) AS key"
     rows = spark.range(60_000, numPartitions=6).selectExpr(mostly_zero, "id")
-    joined = with_facts(rows, rows, "key", "count(*) AS size")
-    joined = with_facts(joined, rows, "key", "max(id) AS last")
+    joined = with_facts(rows, rows, "key", "count(*) AS size", hot=True)
+    joined = with_facts(joined, rows, "key", "max(id) AS last", hot=True)
     assert final_plan(aggregate(joined, ["key"], "max(size + last + id)")).count("skew=true") == 2
 
 
@@ -89,8 +90,10 @@ def test_ordered_lists_keep_nulls_and_put_them_last(spark):
     assert rows_of(aggregate(rows, [], *lists)) == [(["a", None, "z"], None)]
 
 
-@pytest.mark.parametrize("task_edges", [1000, 40])
-def test_components_match_a_flood_fill(spark, scratch, task_edges):
+@pytest.mark.parametrize("run_links", [components.RUN_LINKS, 20])
+def test_components_match_a_flood_fill(spark, scratch, settings, monkeypatch, run_links):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    monkeypatch.setattr(components, "RUN_LINKS", run_links)
     draw = random.Random(3)
     links = [("chain", f"{n:03}", f"{n + 1:03}") for n in range(90)]
     links += [("star", "hub", f"leaf{n}") for n in range(60)] + [("star", "alone", "alone")]
@@ -103,11 +106,30 @@ def test_components_match_a_flood_fill(spark, scratch, task_edges):
     sizes = Counter((graph, name) for (graph, _), name in least.items())
     expected = sorted((*node, name, sizes[node[0], name]) for node, name in least.items())
     edges = frame(spark, "graph string, a string, b string", links)
-    assert rows_of(connected_components(edges, scratch, task_edges)) == expected
+    assert rows_of(connected_components(edges, scratch)) == expected
 
 
-@pytest.mark.parametrize("slice_edges", [1000, 90])
-def test_arrivals_match_repeated_relaxation(spark, scratch, slice_edges):
+def test_a_long_chain_and_a_hub_are_one_component_each(spark, scratch):
+    links = spark.range(100_000).selectExpr(
+        "stack(2, 'a:chain', string(id), string(id + 1), '', 'x:hub', string(id)) AS (graph, a, b)"
+    )
+    found = connected_components(links, scratch).groupBy("graph", "component", "size").count()
+    assert rows_of(found) == [(graph, "0", 100_001, 100_001) for graph in ("", "a:chain")]
+
+
+def test_arrivals_along_a_long_chain_and_from_a_hub(spark, scratch):
+    edges = spark.range(30_000).selectExpr(
+        "stack(2, string(id), string(id + 1), id DIV 7, '70', concat('leaf', id), id)"
+        " AS (source, target, time)"
+    )
+    expected = [(str(n + 1), n // 7, n == 0) for n in range(30_000)]
+    expected += [(f"leaf{n}", n, False) for n in range(69 // 7, 30_000)]
+    assert rows_of(earliest_arrivals(edges, "0", scratch)) == sorted(expected)
+
+
+@pytest.mark.parametrize("slice_edges", [reachability.SLICE_EDGES, 60])
+def test_arrivals_match_repeated_relaxation(spark, scratch, monkeypatch, slice_edges):
+    monkeypatch.setattr(reachability, "SLICE_EDGES", slice_edges)
     draw = random.Random(4)
     nodes = ["origin", *map(str, range(60))]
     edges = [(*draw.choices(nodes, k=2), draw.randrange(10)) for _ in range(150)]
@@ -121,7 +143,7 @@ def test_arrivals_match_repeated_relaxation(spark, scratch, slice_edges):
     direct = {target for source, target, _ in edges if source == "origin"}
     expected = sorted((n, time, n in direct) for n, time in arrivals.items() if n != "origin")
     rows = frame(spark, "source string, target string, time bigint", edges)
-    assert rows_of(earliest_arrivals(rows, "origin", scratch, slice_edges)) == expected
+    assert rows_of(earliest_arrivals(rows, "origin", scratch)) == expected
 
 
 def test_quantiles_tell_apart_amounts_that_doubles_cannot(spark):
