@@ -42,8 +42,9 @@ def component_labels(links: DataFrame, scratch: Scratch) -> DataFrame:
     pass, so even a chain shrinks by a constant share. A hub costs one row per task that sees it.
     """
     spark, kind = links.sparkSession, links.schema["a"].dataType.simpleString()
-    # Sorted, so that a task which is run again merges the same links together.
-    links = links.repartition(shuffle_partitions(spark), "a", "b").sortWithinPartitions("a", "b")
+    # Dealt in turn, which also spreads the copies of one link, and sorted, so that a task which
+    # is run again merges the same links together.
+    links = links.repartition(shuffle_partitions(spark)).sortWithinPartitions("a", "b")
     passes = []
     for seed in count():
         ranks = (f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab")
