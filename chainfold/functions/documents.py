@@ -1,14 +1,20 @@
 """Strict JSON that keeps the text of its numbers, on top of Spark's variant type.
 
-``try_parse_json`` alone falls short in three ways, which ``with_document`` makes up for:
+``try_parse_json`` alone falls short in four ways, which ``with_document`` makes up for:
 
 * It stops reading after the first value. The text is wrapped in an array with a closing element,
   and counts only if the parser got that far.
 * It drops trailing zeros and reads long or exponent numbers as doubles. Every number that is not a
   short integer is turned into a marked string first, and the accessors remove the marks.
+* It sorts keys by UTF-16 unit. The characters that this puts out of order get a prefix which
+  restores the order of code points.
 * It refuses repeated keys unless the session allows them; then the last one counts.
+
+Marks and prefix use one escape character, which is doubled where a text has it, so no text can
+forge a mark.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,8 +23,15 @@ from chainfold.functions.sql import literal
 
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
-# Pairs of Unicode noncharacters, which the standard sets aside for a program's own use.
-_OPEN, _CLOSE, _END = "\ufde7\ufdd0", "\ufde7\ufdd1", "\ufde7\ufdd2"
+# The last code point before the surrogates.
+_ESCAPE = "퟿"
+_OPEN, _CLOSE, _END = (_ESCAPE + tag for tag in "<>!")
+_ESCAPED = r"[퟿-￿]"
+_ESCAPED_IN_JSON = _ESCAPED + r"|\\u(?i:d7ff|[ef]\p{XDigit}{3})"
+_MARK = f'"?{_OPEN}|{_CLOSE}"?|{_ESCAPE}(.)'
+
+# What Spark's JSON parser takes at most: levels of nesting, characters of a key, bytes in all.
+MAX_DEPTH, _MAX_KEY, _MAX_BYTES = 999, 50_000, 2**24
 
 _STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _SHORT_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
@@ -36,7 +49,10 @@ def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     """
     rows.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
     closing, marked_number = f',"{_END}"]', f'$1"{_OPEN}$2{_CLOSE}"'
-    wrapped = f"concat('[', {text}, {literal(closing)})"
+    # With every escaped backslash spelled as a code, each backslash that is left starts an escape.
+    plain = rf"replace({text}, r'\\', concat(r'\u', '005c'))"
+    escaped = f"regexp_replace({plain}, {literal(_ESCAPED_IN_JSON)}, {literal(f'{_ESCAPE}$0')})"
+    wrapped = f"concat('[', {escaped}, {literal(closing)})"
     marked = f"regexp_replace({wrapped}, {literal(_NEXT_FRAGILE_NUMBER)}, {literal(marked_number)})"
     complete = f"try_variant_get(_wrapped, '$[1]', 'string') = {literal(_END)}"
     return rows.selectExpr("*", f"try_parse_json({marked}) AS _wrapped").selectExpr(
@@ -44,11 +60,27 @@ def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     )
 
 
+def exceeds_parser(text: str) -> str:
+    """Whether a text looks like a JSON object but is too deep or too long to be parsed."""
+    not_brackets = literal(rf'{_STRING}|[^"\[\]{{}}]++')
+    deepest = f"""aggregate(split(regexp_replace({text}, {not_brackets}, ''), ''), 0,
+        (depth, sign) -> CASE WHEN depth > {MAX_DEPTH} THEN depth
+                              WHEN sign IN ('[', '{{') THEN depth + 1 ELSE depth - 1 END)"""
+    keys = f"regexp_extract_all({text}, {literal(rf'({_STRING})\s*+:|{_STRING}')})"
+    return f"""CASE WHEN octet_length({text}) <= {2 * MAX_DEPTH} THEN false
+        WHEN NOT {text} RLIKE {literal(r'(?s)\A\s*+\{.*\}\s*+\z')} THEN false
+        ELSE octet_length({text}) > {_MAX_BYTES} OR {deepest} > {MAX_DEPTH}
+            OR exists({keys}, key -> length(key) > {_MAX_KEY + 2}) END"""
+
+
 def unmarked(text: str) -> str:
-    """Text taken from a document, with its numbers as they were written."""
-    for mark in (f'"{_OPEN}', f'{_CLOSE}"', _OPEN, _CLOSE):
-        text = f"replace({text}, {literal(mark)})"
-    return text
+    """Text taken from a document, with its numbers and characters as they were written."""
+    return f"regexp_replace({text}, {literal(_MARK)}, '$1')"
+
+
+def marked_key(key: str) -> str:
+    """An object's key as a document holds it."""
+    return re.sub(_ESCAPED, rf"{_ESCAPE}\g<0>", key)
 
 
 def json_text(document: str, path: Path) -> str:
@@ -63,7 +95,8 @@ def json_string(document: str, path: Path) -> str:
     """The content of the string at a path; null if the value there is anything else."""
     text = _marked_text(document, path)
     is_string = f"schema_of_variant(try_variant_get({document}, {_variant_path(path)})) = 'STRING'"
-    return f"CASE WHEN {is_string} AND NOT startswith({text}, {literal(_OPEN)}) THEN {text} END"
+    is_number = f"startswith({text}, {literal(_OPEN)})"
+    return f"CASE WHEN {is_string} AND NOT {is_number} THEN {unmarked(text)} END"
 
 
 def json_source(document: str, path: Path) -> str:
@@ -78,7 +111,7 @@ def marked_elements(document: str) -> str:
 
 
 def marked_members(document: str, path: Path) -> str:
-    """The texts in the object at a path by key, each still to be ``unmarked``; else null."""
+    """The texts in the object at a path by ``marked_key``, each still to be ``unmarked``."""
     return f"try_variant_get({document}, {_variant_path(path)}, 'map<string, string>')"
 
 
@@ -87,4 +120,5 @@ def _marked_text(document: str, path: Path) -> str:
 
 
 def _variant_path(path: Path) -> str:
-    return literal("$[0]" + "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in path))
+    steps = (f"['{key}']" if '"' in key else f'["{key}"]' for key in map(marked_key, path))
+    return literal("$[0]" + "".join(steps))

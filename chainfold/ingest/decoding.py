@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from chainfold.functions.documents import marked_members, unmarked
+from chainfold.functions.documents import marked_key, marked_members, unmarked
 from chainfold.functions.numbers import AMOUNT, to_amount, to_bigint
 from chainfold.functions.sql import any_of, first_match, literal, one_of, translate
 from chainfold.functions.text import (
@@ -209,7 +209,8 @@ class Decoder:
                 place = None
             elif rule.parse_mode == JSON:
                 position = list(self._objects).index(field.path[:-1])
-                place = {"position": position, "key": field.path[-1], "kind": field.kind}
+                key = marked_key(field.path[-1])
+                place = {"position": position, "key": key, "kind": field.kind}
             else:
                 place = {"position": int(field.selector), "kind": field.kind}
             layout[slot.sql_type].append(place)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from chainfold.functions.documents import json_string, marked_members, with_document
+from chainfold.functions.documents import json_string, marked_members, unmarked, with_document
 from chainfold.functions.sql import literal
 from chainfold.functions.text import from_base64
 
@@ -51,8 +51,8 @@ def decode_calls(operations: DataFrame) -> DataFrame:
 def call_payloads(transactions: DataFrame) -> DataFrame:
     """Each call's action, encoding, sorted top-level keys and payload text."""
     operations = first_operations(transactions).selectExpr("tx_id", "raw_action", "sent")
+    keys = f"transform(map_keys({marked_members('arguments', [])}), key -> {unmarked('key')})"
     return decode_calls(operations.distinct()).selectExpr(
-        "tx_id", "raw_action", "action", "encoding",
-        f"sort_array(map_keys({marked_members('arguments', [])})) AS payload_keys",
+        "tx_id", "raw_action", "action", "encoding", f"sort_array({keys}) AS payload_keys",
         "payload",
     )

@@ -30,24 +30,24 @@ def test_json_paths(spark):
     fields = (
         Field("id", "bigint", "$.attributes.id"),
         Field("from", "string", "$.attributes.from"),
-        Field("verified", "boolean", "$.user.profile.email.verified"),
+        Field("intact", "boolean", "$.crate.lid.seal.intact"),
     )
     assert decode(
         spark,
-        Rule("cr", "created", fields),
-        '{"type":"cr","attributes":{"id":42,"from":"alice"}}',
-        '{"user":{"profile":{"email":{"verified":true}}},"type":"\\u0063r"}',
-        '{"type":"cr","attributes":"text","user":[{"profile":1}]}',
-        '{"type":"cr","attributes":{"id":" 7 ","from":{"b":1.0,"a":[null]}}}',
-        '{"type":"cr","attributes":{"id":1.5},"user":{"profile":{"email":{"verified":""}}}}',
-        '{"type":"CR"}',
-        "not valid json",
+        Rule("cargo", "shipped", fields),
+        '{"type":"cargo","attributes":{"id":815,"from":"quay"}}',
+        '{"crate":{"lid":{"seal":{"intact":true}}},"type":"\\u0063argo"}',
+        '{"type":"cargo","attributes":"text","crate":[{"lid":1}]}',
+        '{"type":"cargo","attributes":{"id":" 7 ","from":{"b":1.0,"a":[null]}}}',
+        '{"type":"cargo","attributes":{"id":1.5},"crate":{"lid":{"seal":{"intact":""}}}}',
+        '{"type":"CARGO"}',
+        "cargo, in plain words",
     ) == [
-        (42, "alice", None),
+        (815, "quay", None),
         (None, None, True),
         (None, None, None),
         (7, '{"a":[null],"b":1.0}', None),
-        ["id", "verified"],
+        ["id", "intact"],
         None,
         None,
     ]
@@ -62,16 +62,16 @@ def test_token_positions(spark):
     assert decode(
         spark,
         piped("m", "moves", *fields),
-        "m|42|alice|true",
-        "\tm |id=123.456|\xa0by=a=b\n|on=yes",
+        "m|815|quay|True",
+        "\tm |id=60.125|\xa0by=a=b\n|on=yes",
         "m|n= 5||",
-        "m|not_a_number",
+        "m|plenty",
         "m|1e40",
         "m",
         "mm|1",
     ) == [
-        (42, "alice", True),
-        (Decimal("123.456"), "a=b", False),
+        (815, "quay", True),
+        (Decimal("60.125"), "a=b", False),
         (0, "", False),
         (0, None, None),
         ["id"],
@@ -81,8 +81,8 @@ def test_token_positions(spark):
 
 
 def test_without_a_delimiter_the_type_ends_at_a_space_and_tokens_at_any_white_space(spark):
-    rule = Rule("event", "events", (Field("n", "numeric", "1"), Field("s", "string", "2")), "csv")
-    assert decode(spark, rule, "event   123\tx", "event\t1", " event 1") == [(123, "x"), None, None]
+    rule = Rule("haul", "hauls", (Field("n", "numeric", "1"), Field("s", "string", "2")), "csv")
+    assert decode(spark, rule, "haul   64\tx", "haul\t1", " haul 1") == [(64, "x"), None, None]
 
 
 def test_delimiters_are_literal(spark):
@@ -97,8 +97,8 @@ def test_layouts_are_chosen_by_token_count(spark):
         Field("total", "numeric", "2", 4),
         Field("kind", "string", "0"),
     )
-    logs = ("fee|t=33|m=8", "fee|a=x|t=108|m=27", "fee|x")
-    expected = [(33, None, "fee"), (108, "x", "fee"), (None, None, "fee")]
+    logs = ("fee|sum=5|cut=1", "fee|in=x|sum=70|cut=2", "fee|x")
+    expected = [(5, None, "fee"), (70, "x", "fee"), (None, None, "fee")]
     assert decode(spark, piped("fee", "fees", *fields), *logs) == expected
 
 

@@ -115,7 +115,7 @@ def test_literals_survive_any_text(spark):
     assert spark.sql(f"SELECT {literal(awkward)}").first()[0] == awkward
 
 
-json_strings = st.text('ab1.e,]}"\\é \ufdd0', max_size=6)
+json_strings = st.text('ab1.e,]}"\\é <>!\ud7ff\ud7ff\ue000\uff5e\U0001f701', max_size=6)
 json_numbers = st.from_regex(JSON_NUMBER, fullmatch=True).map(Unquoted)
 json_values = st.recursive(
     st.none() | st.booleans() | json_strings | json_numbers,
@@ -135,6 +135,7 @@ def test_json_values_keep_their_text(spark, values):
 def test_json_is_strict(spark):
     broken = ['{"a":1} x', '{"a":1}]', '{"a":1},{}', '{"a":1,}', "{'a':1}", '{"a":01.5}', "{1.5:2}"]
     broken += ['{"a":NaN}', '{"a":1.}', '{"a":"\n"}', '{"a":[1', "", None]
+    broken += [f'{{"a":1}},"{end}"] garbage' for end in ("\ud7ff!", "\\ud7ff!", "\\uD7FF\\u0021")]
     assert not any(evaluate(spark, "document IS NOT NULL", broken))
 
 
@@ -151,3 +152,26 @@ def test_only_strings_are_strings(spark):
 def test_long_documents_are_read_whole(spark):
     value = {"pad": '\\"' * 300_000, "ids": list(range(100_000)), "z": Unquoted("1.10")}
     assert evaluate(spark, documents.json_text("document", ["z"]), [compact(value)]) == ["1.10"]
+
+
+def test_no_string_can_pass_for_a_mark(spark):
+    values = ["ann퟿<", "퟿<1.0퟿>", "퟿퟿>", "\\ud7ff<", "\\퟿", "﷧﷐"]
+    texts = [json.dumps({"～": v}, ensure_ascii=coded) for coded in (False, True) for v in values]
+    assert evaluate(spark, documents.json_string("document", ["～"]), texts) == values * 2
+
+
+def test_keys_are_sorted_by_code_point(spark):
+    value = dict.fromkeys(["\U0001f701", "～", "퟿", "퟾", "a～", "a\U0001f701"], 1)
+    texts = [json.dumps(value, ensure_ascii=coded) for coded in (False, True)]
+    assert evaluate(spark, documents.json_text("document", []), texts) == [compact(value)] * 2
+
+
+def test_what_the_parser_cannot_take_is_recognised(spark):
+    def nested(depth: int) -> str:
+        return '{"a":' + "[" * (depth - 1) + "]" * (depth - 1) + "}"
+
+    within = [nested(documents.MAX_DEPTH), compact({"k" * 50_000: [[]] * 2000, "b": "[" * 60_000})]
+    beyond = [nested(documents.MAX_DEPTH + 1), compact({"k" * 50_001: 1})]
+    expected = [False, False, True, True]
+    assert evaluate(spark, "document IS NULL", within + beyond) == expected
+    assert evaluate(spark, documents.exceeds_parser("text"), within + beyond) == expected
