@@ -1,32 +1,37 @@
 """How likely a new marketplace listing is to find a buyer."""
 
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
-from chainfold.functions.numbers import to_amount
+from chainfold.functions.numbers import is_number
 from chainfold.functions.sql import literal
 from chainfold.functions.text import trimmed
 from chainfold.operators.grouping import aggregate
 from chainfold.operators.joins import with_facts
+from chainfold.operators.quantiles import decimal_quantiles
 from chainfold.plans.catalog import Catalog
 from chainfold.storage.scratch import Scratch
 
-# Logarithms on a grid: amounts have at most 32 whole digits, so there are under 60,000 cells.
-_FEATURES = {
-    "log_price": f"round(log1p(abs({to_amount(trimmed('price_per_unit'))})), 1)",
-    "log_amount": "round(log1p(abs(amount)))",
+_PRICE = trimmed("price_per_unit")
+_VALUES = {
+    "price": f"if({is_number(_PRICE)}, least(greatest(double({_PRICE}), -1e300), 1e300), NULL)",
+    "amount": "double(amount)",
 }
+_QUANTILES = {f"q{step}": step / 16 for step in range(17)}
 _REGULARIZATION = 0.01
 
 
 def score_listings(catalog: Catalog, cut: datetime, scratch: Scratch) -> DataFrame:
     """Each listing from ``cut`` on, whether it was ``sold``, and its ``sale_probability``.
 
-    A logistic regression learns from the listings and purchases before the cut only. It is fitted
-    to the count of listings per grid cell, so all history is read once and scores are repeatable.
+    A logistic regression learns from the listings and purchases before the cut only. Its features
+    are the ranks of price and amount among those listings, so their scale plays no part. It is
+    fitted to the count of listings per cell of a grid, which makes scores repeatable.
     """
     before_cut = f"ts < {literal(cut)}"
     listings = with_facts(
@@ -37,36 +42,47 @@ def score_listings(catalog: Catalog, cut: datetime, scratch: Scratch) -> DataFra
     ).selectExpr(
         "log_id", "listing_id", "sold_before_cut IS NOT NULL AS sold", f"{before_cut} AS past",
         "if(sold_before_cut, 1, 0) AS label",
-        *(f"{value} AS {name}" for name, value in _FEATURES.items()),
+        *(f"{value} AS {name}" for name, value in _VALUES.items()),
     )
     listings = scratch.stage(listings)
-    cells = aggregate(listings.where("past"), [*_FEATURES, "label"], "count(*) AS weight")
-    cells = scratch.stage(cells.repartition(1).sortWithinPartitions(*_FEATURES, "label"))
-    scored = _score(cells, listings.where("NOT past").drop("label"))
-    return scored.selectExpr("log_id", "listing_id", "sold", "sale_probability")
+    knots = _knots(listings.where("past"))
+    listings = listings.withColumns({name: expr(_rank(name, knots.get(name))) for name in _VALUES})
+    grid = [*(f"round({name}, 2) AS {name}" for name in _VALUES), "label"]
+    cells = aggregate(listings.where("past"), grid, "count(*) AS weight")
+    cells, seen = scratch.stage_measured(
+        cells.repartition(1).sortWithinPartitions(*_VALUES, "label"),
+        listed="coalesce(sum(weight), 0)",
+        sold="coalesce(sum(weight * label), 0)",
+    )
+    if seen["sold"] in (0, seen["listed"]):
+        probability = f"{(seen['sold'] + 1) / (seen['listed'] + 2)}D"
+    else:
+        probability = f"1 / (1 + exp(-({_log_odds(cells)})))"
+    return listings.where("NOT past").selectExpr(
+        "log_id", "listing_id", "sold", f"{probability} AS sale_probability"
+    )
+
+
+def _knots(listings: DataFrame) -> dict[str, list[float]]:
+    """The distinct values at evenly spaced quantiles, for each feature that has any."""
+    values = listings.unpivot("log_id", list(_VALUES), "name", "value").where("value IS NOT NULL")
+    quantiles = decimal_quantiles(values, "name", "value", _QUANTILES, "log_id")
+    return {name: sorted(set(picks)) for name, _, *picks in quantiles.collect()}
+
 
+def _rank(value: str, knots: list[float] | None) -> str:
+    """From 0 at the first knot to 1 at the last, and still rising a little beyond; null is 0.5."""
+    if not knots or len(knots) < 2:
+        return "0.5D"
+    steps = [f"least(greatest(({value} - {a}D) / {b - a}D, 0), 1)" for a, b in pairwise(knots)]
+    beyond = f"({value} - least(greatest({value}, {knots[0]}D), {knots[-1]}D))"
+    tail = f"atan({beyond} / {knots[-1] - knots[0]}D) / 100"
+    return f"if({value} IS NULL, 0.5D, ({' + '.join(steps)}) / {len(steps)} + {tail})"
 
-def _score(cells: DataFrame, listings: DataFrame) -> DataFrame:
-    summary = aggregate(
-        cells,
-        [],
-        "coalesce(sum(weight), 0) AS listed",
-        "coalesce(sum(weight * label), 0) AS sold",
-        *(f"percentile({name}, array(0.01, 0.5, 0.99), weight) AS {name}" for name in _FEATURES),
-    ).first()
-    if summary.sold in (0, summary.listed):
-        base_rate = (summary.sold + 1) / (summary.listed + 2)
-        return listings.selectExpr("*", f"{base_rate}D AS sale_probability")
 
-    # Outliers are pulled in and missing values take the median, so neither can bend the fit.
-    tamed = [f"* EXCEPT ({', '.join(_FEATURES)})"]
-    for name in _FEATURES:
-        low, median, high = summary[name] or (0, 0, 0)
-        tamed.append(f"least(greatest(coalesce({name}, {median}D), {low}D), {high}D) AS {name}")
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+def _log_odds(cells: DataFrame) -> str:
+    assembler = VectorAssembler(inputCols=list(_VALUES), outputCol="features")
     regression = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION)
-    model = regression.fit(assembler.transform(cells.selectExpr(*tamed)))
-    terms = (f"{float(weight)}D * {name}" for name, weight in zip(_FEATURES, model.coefficients))
-    log_odds = " + ".join([f"{model.intercept}D", *terms])
-    probability = f"1 / (1 + exp(-({log_odds}))) AS sale_probability"
-    return listings.selectExpr(*tamed).selectExpr("*", probability)
+    model = regression.fit(assembler.transform(cells))
+    terms = (f"{float(weight)}D * {name}" for name, weight in zip(_VALUES, model.coefficients))
+    return " + ".join([f"{model.intercept}D", *terms])

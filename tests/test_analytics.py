@@ -1,5 +1,6 @@
 """Estimates against exact answers, and the sales model on held-out listings."""
 
+import random
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
@@ -95,3 +96,25 @@ def test_scores_ignore_later_purchases_and_cope_with_odd_prices(spark, samples,
     assert scores[0] == scores[1]
     assert 1 > scores[0][0] > scores[0][2] == scores[0][3] > scores[0][1] >= scores[0][4] > 0
     assert scores[2] == [0.5] * 5
+
+
+@pytest.mark.parametrize("price", ["{}e-9", "1000.000{:03}", "{}e40"])
+def test_the_model_ranks_by_price_at_any_scale(spark, samples, sample, tmp_path, price):
+    market, draw = Export(spark, sample).rules.address_of("market"), random.Random(1)
+    steps = {number: draw.randrange(1, 1000) for number in range(900)}
+    sold = {number: draw.randrange(1000) > step for number, step in steps.items()}
+    logs = []
+    for number, step in steps.items():
+        moment = {"ts": analytics.TRAINING_CUT + timedelta(1 if number < 400 else -1)}
+        listed = logged("listed", listingId=number, pricePerUnit=price.format(step))
+        logs.append(raw_log(number, 9_000_000, market, listed) | moment)
+        if sold[number]:
+            bought = logged("bought", listingId=number)
+            logs.append(raw_log(1000 + number, 9_000_000, market, bought) | moment)
+    folder = write_export(tmp_path, samples / "sf0.001", {"contract_logs": logs})
+    scored = analytics.predict_listing_sales(spark, str(folder))
+    scores = dict(rows_of(scored, "log_id", "sale_probability"))
+    later = {number: sold[number] for number in scores}
+    by_price = ranking_quality({number: -steps[number] for number in scores}, later)
+    assert ranking_quality(scores, later) >= by_price - 0.01
+    assert abs(sum(scores.values()) - sum(later.values())) <= 0.1 * len(later)
