@@ -1,13 +1,14 @@
 """What all jobs on an export share: its moments in time, its catalog and a store to work in."""
 
 import logging
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 from typing import override
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainfold.plans.catalog import Catalog
+from chainfold.plans.catalog import Catalog, View
 from chainfold.plans.events import EventSource, LogEvents, needs_registry
 from chainfold.rules import RuleSet
 from chainfold.sources.export import MIB, STORED_EVENT_TABLES, Export
@@ -55,6 +56,16 @@ def catalog(spark: SparkSession, folder: str) -> Catalog:
     return Catalog(_ExportEvents(export), export.table, AS_OF, NFT_SINCE, STORED_EVENT_TABLES)
 
 
+def on_export(view: View) -> Callable[[SparkSession, str], DataFrame]:
+    """A view as a job: a function of a session and an export's folder."""
+
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return view(catalog(spark, folder))
+
+    job.__name__, job.__doc__ = view.__name__, view.__doc__
+    return job
+
+
 def bucket_blocks(export: Export) -> int:
     """How many heights share a partition: 100,000 up to 100 GB of tables, down to 100 at 100 TB."""
     return min(max(10**16 // max(export.size, 1), 100), 100_000)

@@ -1,8 +1,6 @@
 """Each view as a job on an export. The views themselves describe their rows."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from chainfold.jobs.setting import catalog
+from chainfold.jobs.setting import on_export
 from chainfold.views import (
     bridge,
     dao,
@@ -18,402 +16,94 @@ from chainfold.views import (
     wallets,
 )
 
-
-def contract_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Each registered contract with the type of log that announced it."""
-    return system.contract_types(catalog(spark, folder))
-
-
-def pool_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """Each initialisation of a pool, with its asset pair and fee."""
-    return pools.pool_registry(catalog(spark, folder))
-
-
-def pool_liquidity(spark: SparkSession, folder: str) -> DataFrame:
-    """The reserves and outstanding shares of each pool that was ever given liquidity."""
-    return pools.pool_liquidity(catalog(spark, folder))
-
-
-def pool_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each provider's shares in each pool."""
-    return pools.pool_positions(catalog(spark, folder))
-
-
-def pool_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Swap counts and volumes, across both assets, per pool and trailing span."""
-    return pools.pool_volume(catalog(spark, folder))
-
-
-def pool_fees(spark: SparkSession, folder: str) -> DataFrame:
-    """Total, protocol and provider fees per pool and trailing span, over all log layouts."""
-    return pools.pool_fees(catalog(spark, folder))
-
-
-def pool_fees_by_asset(spark: SparkSession, folder: str) -> DataFrame:
-    """The fees that name an asset, per pool, asset and trailing span, by who receives them."""
-    return pools.pool_fees_by_asset(catalog(spark, folder))
-
-
-def pool_stabilizer_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """What each pool paid to the network, with its latest fee multiplier and ratio."""
-    return pools.pool_stabilizer_stats(catalog(spark, folder))
-
-
-def pool_recent_swaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest swaps over all pools."""
-    return pools.pool_recent_swaps(catalog(spark, folder))
-
-
-def bridge_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of all-time deposits, withdrawals and fees."""
-    return bridge.bridge_stats(catalog(spark, folder))
-
-
-def bridge_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """The deposits of each trailing span, with zeros for a span that has none."""
-    return bridge.bridge_volume(catalog(spark, folder))
-
-
-def bridge_recent_deposits(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest deposits."""
-    return bridge.bridge_recent_deposits(catalog(spark, folder))
-
-
-def bridge_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's deposits and transfers in, less its transfers out and withdrawals."""
-    return bridge.bridge_balances(catalog(spark, folder))
-
-
-def token_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """Each initialisation of a token, with its first owner."""
-    return tokens.token_registry(catalog(spark, folder))
-
-
-def token_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """Who holds a positive amount of each token."""
-    return tokens.token_balances(catalog(spark, folder))
-
-
-def token_supply(spark: SparkSession, folder: str) -> DataFrame:
-    """What was minted and not burned of each token that has transfers."""
-    return tokens.token_supply(catalog(spark, folder))
-
-
-def token_owner(spark: SparkSession, folder: str) -> DataFrame:
-    """The current owner of each token whose owner has changed."""
-    return tokens.token_owner(catalog(spark, folder))
-
-
-def token_paused(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each token that was ever paused or unpaused is paused now."""
-    return tokens.token_paused(catalog(spark, folder))
-
-
-def token_allowances(spark: SparkSession, folder: str) -> DataFrame:
-    """What each spender may move of each owner's tokens."""
-    return tokens.token_allowances(catalog(spark, folder))
-
-
-def token_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """Each initialised token with its current owner, supply and pause state."""
-    return tokens.token_overview(catalog(spark, folder))
-
-
-def nft_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """Each initialisation of a collection since the cut-off, with its first owner."""
-    return nfts.nft_registry(catalog(spark, folder))
-
-
-def nft_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per token moved, whether on its own or in a batch."""
-    return nfts.nft_transfers(catalog(spark, folder))
-
-
-def nft_template_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Each token minted from a template with that template, which is its own item 0."""
-    return nfts.nft_template_tokens(catalog(spark, folder))
-
-
-def nft_token_info(spark: SparkSession, folder: str) -> DataFrame:
-    """Each created token's supply limit, and whether it is soulbound and has properties."""
-    return nfts.nft_token_info(catalog(spark, folder))
-
-
-def nft_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """Who holds a positive number of copies of each token."""
-    return nfts.nft_balances(catalog(spark, folder))
-
-
-def nft_token_supply(spark: SparkSession, folder: str) -> DataFrame:
-    """The circulating and the minted copies of each token that was ever moved."""
-    return nfts.nft_token_supply(catalog(spark, folder))
-
-
-def nft_token_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Per collection with transfers, its distinct tokens and its minted and burned copies."""
-    return nfts.nft_token_count(catalog(spark, folder))
-
-
-def nft_owner(spark: SparkSession, folder: str) -> DataFrame:
-    """The current owner of each collection whose owner has changed."""
-    return nfts.nft_owner(catalog(spark, folder))
-
-
-def nft_paused(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each collection that was ever paused or unpaused is paused now."""
-    return nfts.nft_paused(catalog(spark, folder))
-
-
-def nft_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """Each collection with its current owner, token count, totals and pause state."""
-    return nfts.nft_overview(catalog(spark, folder))
-
-
-def market_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Fixed-price NFT listings with the amount left and the latest price."""
-    return market.market_listings(catalog(spark, folder))
-
-
-def market_offers(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase offers with the amount that has not been accepted."""
-    return market.market_offers(catalog(spark, folder))
-
-
-def market_auctions(spark: SparkSession, folder: str) -> DataFrame:
-    """Auctions with their latest bid, which need not be the largest, and whether they ended."""
-    return market.market_auctions(catalog(spark, folder))
-
-
-def market_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """Listed bundles of NFTs, active until they are bought or delisted."""
-    return market.market_bundles(catalog(spark, folder))
-
-
-def market_swaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Proposed swaps of one NFT for another, active until they are accepted or cancelled."""
-    return market.market_swaps(catalog(spark, folder))
-
-
-def market_rentals(spark: SparkSession, folder: str) -> DataFrame:
-    """Rental listings with their latest renter."""
-    return market.market_rentals(catalog(spark, folder))
-
-
-def market_mint_spots(spark: SparkSession, folder: str) -> DataFrame:
-    """Primary sales with the spots sold."""
-    return market.market_mint_spots(catalog(spark, folder))
-
-
-def market_token_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Listings of fungible tokens."""
-    return market.market_token_listings(catalog(spark, folder))
-
-
-def market_payment_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each token is accepted as payment."""
-    return market.market_payment_tokens(catalog(spark, folder))
-
-
-def dao_events(spark: SparkSession, folder: str) -> DataFrame:
-    """All governance events in one feed."""
-    return dao.dao_events(catalog(spark, folder))
-
-
-def dao_votes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every vote as it was cast, neither tallied nor reduced to one per voter."""
-    return dao.dao_votes(catalog(spark, folder))
-
-
-def dao_membership(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each past or present member of a project last joined or left it."""
-    return dao.dao_membership(catalog(spark, folder))
-
-
-def dao_treasury_movements(spark: SparkSession, folder: str) -> DataFrame:
-    """All money paid into and out of project treasuries."""
-    return dao.dao_treasury_movements(catalog(spark, folder))
-
-
-def dao_stake_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's stake per project and asset."""
-    return dao.dao_stake_balances(catalog(spark, folder))
-
-
-def dao_proposal_states(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest state of each proposal that has one."""
-    return dao.dao_proposal_states(catalog(spark, folder))
-
-
-def dao_proposal_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each proposal with its patched fields and its latest state, readiness and result."""
-    return dao.dao_proposal_summary(catalog(spark, folder))
-
-
-def dao_project_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """Each project with its patched settings, once per member and with the member lists."""
-    return dao.dao_project_overview(catalog(spark, folder))
-
-
-def dao_proposal_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """Each proposal's summary once per member of its project, with the member lists."""
-    return dao.dao_proposal_overview(catalog(spark, folder))
-
-
-def dao_notification_audience(spark: SparkSession, folder: str) -> DataFrame:
-    """Every new proposal and every result, once per currently active member of its project."""
-    return dao.dao_notification_audience(catalog(spark, folder))
-
-
-def escrow_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Creations, decisions and closings in one feed."""
-    return escrow.escrow_events(catalog(spark, folder))
-
-
-def escrow_latest_decision(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest decision on each escrow, and who made it."""
-    return escrow.escrow_latest_decision(catalog(spark, folder))
-
-
-def escrow_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Each escrow with its latest decision, once per closing or once if it is still open."""
-    return escrow.escrow_state(catalog(spark, folder))
-
-
-def escrow_open(spark: SparkSession, folder: str) -> DataFrame:
-    """The escrows that have not been closed."""
-    return escrow.escrow_open(catalog(spark, folder))
-
-
-def game_events(spark: SparkSession, folder: str) -> DataFrame:
-    """All events of all games in one feed."""
-    return games.game_events(catalog(spark, folder))
-
-
-def player_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Every creation, join, move and opening step with the player who made it."""
-    return games.player_activity(catalog(spark, folder))
-
-
-def game_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Each game with its latest event of every kind, and whether it is completed."""
-    return games.game_state(catalog(spark, folder))
-
-
-def games_completed(spark: SparkSession, folder: str) -> DataFrame:
-    """The games that were won, resigned, timed out or drawn."""
-    return games.games_completed(catalog(spark, folder))
-
-
-def games_active(spark: SparkSession, folder: str) -> DataFrame:
-    """The games that are not completed, whether or not anyone has joined."""
-    return games.games_active(catalog(spark, folder))
-
-
-def games_waiting(spark: SparkSession, folder: str) -> DataFrame:
-    """The games that nobody has joined and that have not ended."""
-    return games.games_waiting(catalog(spark, folder))
-
-
-def game_boards(spark: SparkSession, folder: str) -> DataFrame:
-    """The board of each game of a known type: per cell 1 for X, 2 for O and 0 for neither."""
-    return games.game_boards(catalog(spark, folder))
-
-
-def game_turns(spark: SparkSession, folder: str) -> DataFrame:
-    """Whose turn it is in each unfinished game, and which kind of move is due."""
-    return games.game_turns(catalog(spark, folder))
-
-
-def game_joins(spark: SparkSession, folder: str) -> DataFrame:
-    """Every join with the creator and name of its game, for notifying the creator."""
-    return games.game_joins(catalog(spark, folder))
-
-
-def game_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Every move with the player whose turn it is now."""
-    return games.game_moves(catalog(spark, folder))
-
-
-def player_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Each player's games, counted by the outcomes that name the player."""
-    return players.player_stats(catalog(spark, folder))
-
-
-def player_stats_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    """All-time wins, draws and losses per player and game type."""
-    return players.player_stats_by_type(catalog(spark, folder))
-
-
-def player_season_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Wins, draws and losses per player and game type in the current quarter."""
-    return players.player_season_stats(catalog(spark, folder))
-
-
-def lottery_events(spark: SparkSession, folder: str) -> DataFrame:
-    """All lottery events but metadata in one feed."""
-    return lottery.lottery_events(catalog(spark, folder))
-
-
-def lottery_recent_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest lottery events, each with who acted and for how much."""
-    return lottery.lottery_recent_activity(catalog(spark, folder))
-
-
-def lottery_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest metadata of each lottery that has any."""
-    return lottery.lottery_latest_metadata(catalog(spark, folder))
-
-
-def lottery_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Each lottery with its sales, draw and winners."""
-    return lottery.lottery_state(catalog(spark, folder))
-
-
-def lotteries_active(spark: SparkSession, folder: str) -> DataFrame:
-    """The lotteries that still sell tickets."""
-    return lottery.lotteries_active(catalog(spark, folder))
-
-
-def lotteries_completed(spark: SparkSession, folder: str) -> DataFrame:
-    """The lotteries that have been drawn."""
-    return lottery.lotteries_completed(catalog(spark, folder))
-
-
-def lottery_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Each lottery with all its purchases and payouts nested in order."""
-    return lottery.lottery_detail(catalog(spark, folder))
-
-
-def lottery_participation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ticket purchase with its lottery and what the buyer won there."""
-    return lottery.lottery_participation(catalog(spark, folder))
-
-
-def lottery_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Each participant's lottery spending and winnings, with win rate and return."""
-    return lottery.lottery_leaderboard(catalog(spark, folder))
-
-
-def lottery_winners(spark: SparkSession, folder: str) -> DataFrame:
-    """Each payout with its lottery and what that lottery took in."""
-    return lottery.lottery_winners(catalog(spark, folder))
-
-
-def lottery_creator_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Each creator's lotteries, volume, burns, donations and participants."""
-    return lottery.lottery_creator_stats(catalog(spark, folder))
-
-
-def lottery_global_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of totals over all lotteries."""
-    return lottery.lottery_global_stats(catalog(spark, folder))
-
-
-def account_portfolio(spark: SparkSession, folder: str) -> DataFrame:
-    """How many tokens, NFTs, pool shares and governance stakes each account holds."""
-    return wallets.account_portfolio(catalog(spark, folder))
-
-
-def unbacked_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Sellers whose open listings offer more copies of an NFT, of any age, than they hold."""
-    return wallets.unbacked_listings(catalog(spark, folder))
+contract_types = on_export(system.contract_types)
+
+pool_registry = on_export(pools.pool_registry)
+pool_liquidity = on_export(pools.pool_liquidity)
+pool_positions = on_export(pools.pool_positions)
+pool_volume = on_export(pools.pool_volume)
+pool_fees = on_export(pools.pool_fees)
+pool_fees_by_asset = on_export(pools.pool_fees_by_asset)
+pool_stabilizer_stats = on_export(pools.pool_stabilizer_stats)
+pool_recent_swaps = on_export(pools.pool_recent_swaps)
+
+bridge_stats = on_export(bridge.bridge_stats)
+bridge_volume = on_export(bridge.bridge_volume)
+bridge_recent_deposits = on_export(bridge.bridge_recent_deposits)
+bridge_balances = on_export(bridge.bridge_balances)
+
+token_registry = on_export(tokens.token_registry)
+token_balances = on_export(tokens.token_balances)
+token_supply = on_export(tokens.token_supply)
+token_owner = on_export(tokens.token_owner)
+token_paused = on_export(tokens.token_current_paused)
+token_allowances = on_export(tokens.token_allowances)
+token_overview = on_export(tokens.token_overview)
+
+nft_registry = on_export(nfts.nft_registry)
+nft_transfers = on_export(nfts.nft_transfers)
+nft_template_tokens = on_export(nfts.nft_template_tokens)
+nft_token_info = on_export(nfts.nft_token_info)
+nft_balances = on_export(nfts.nft_balances)
+nft_token_supply = on_export(nfts.nft_token_supply)
+nft_token_count = on_export(nfts.nft_token_count)
+nft_owner = on_export(nfts.nft_owner)
+nft_paused = on_export(nfts.nft_current_paused)
+nft_overview = on_export(nfts.nft_overview)
+
+market_listings = on_export(market.market_listings)
+market_offers = on_export(market.market_offers)
+market_auctions = on_export(market.market_auctions)
+market_bundles = on_export(market.market_bundles)
+market_swaps = on_export(market.market_swaps)
+market_rentals = on_export(market.market_rentals)
+market_mint_spots = on_export(market.market_mint_spots)
+market_token_listings = on_export(market.market_token_listings)
+market_payment_tokens = on_export(market.market_payment_tokens)
+
+dao_events = on_export(dao.dao_events)
+dao_votes = on_export(dao.dao_votes)
+dao_membership = on_export(dao.dao_membership)
+dao_treasury_movements = on_export(dao.dao_treasury_movements)
+dao_stake_balances = on_export(dao.dao_stake_balances)
+dao_proposal_states = on_export(dao.dao_proposal_states)
+dao_proposal_summary = on_export(dao.dao_proposal_summary)
+dao_project_overview = on_export(dao.dao_project_overview)
+dao_proposal_overview = on_export(dao.dao_proposal_overview)
+dao_notification_audience = on_export(dao.dao_notification_audience)
+
+escrow_events = on_export(escrow.escrow_events)
+escrow_latest_decision = on_export(escrow.escrow_latest_decision)
+escrow_state = on_export(escrow.escrow_state)
+escrow_open = on_export(escrow.escrow_open)
+
+game_events = on_export(games.game_events)
+player_activity = on_export(games.player_activity)
+game_state = on_export(games.game_state)
+games_completed = on_export(games.games_completed)
+games_active = on_export(games.games_active)
+games_waiting = on_export(games.games_waiting)
+game_boards = on_export(games.game_boards)
+game_turns = on_export(games.game_turns)
+game_joins = on_export(games.game_joins)
+game_moves = on_export(games.game_moves)
+
+player_stats = on_export(players.player_stats)
+player_stats_by_type = on_export(players.player_stats_by_type)
+player_season_stats = on_export(players.player_season_stats)
+
+lottery_events = on_export(lottery.lottery_events)
+lottery_recent_activity = on_export(lottery.lottery_recent_activity)
+lottery_metadata = on_export(lottery.lottery_latest_metadata)
+lottery_state = on_export(lottery.lottery_state)
+lotteries_active = on_export(lottery.lotteries_active)
+lotteries_completed = on_export(lottery.lotteries_completed)
+lottery_detail = on_export(lottery.lottery_detail)
+lottery_participation = on_export(lottery.lottery_participation)
+lottery_leaderboard = on_export(lottery.lottery_leaderboard)
+lottery_winners = on_export(lottery.lottery_winners)
+lottery_creator_stats = on_export(lottery.lottery_creator_stats)
+lottery_global_stats = on_export(lottery.lottery_global_stats)
+
+account_portfolio = on_export(wallets.account_portfolio)
+unbacked_listings = on_export(wallets.unbacked_listings)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from chainfold.functions.numbers import AMOUNT
 from chainfold.functions.sql import one_of
 
 
@@ -45,6 +46,20 @@ def total(amount: str, where: str = "true") -> str:
     return f"coalesce(sum({amount}) FILTER (WHERE {where}), 0)"
 
 
+def exact_total(amount: str, where: str = "true") -> str:
+    """``total`` for amounts that anyone can make huge: null if the sum itself does not fit.
+
+    Whole and fractional parts are summed apart, which leaves room for a million of the greatest
+    amounts in between. No other key is affected, whether or not the session is in ANSI mode.
+    """
+    rounded = f"CAST({amount} AS decimal(33,0))"
+    whole = f"try_sum({rounded}) FILTER (WHERE {where})"
+    rest = f"sum(CAST(({amount}) - {rounded} AS decimal(8,6))) FILTER (WHERE {where})"
+    # Each half fits even where the whole parts alone round up to just too much.
+    half = f"try_cast(try_divide({whole}, 2) AS {AMOUNT})"
+    return f"if({rest} IS NULL, 0, try_add(try_add({half}, {rest}), {half}))"
+
+
 def occurs(condition: str) -> str:
     """An aggregate: whether any row meets the condition."""
     return f"(count_if({condition}) > 0)"

@@ -25,12 +25,12 @@ def trailing_totals(
 
     A span holds the events with ``ts`` strictly after ``as_of`` minus its length, without an upper
     bound; one of no length holds all. A key has no row for a span without events. Without keys
-    every span has a row.
+    every span has a row. A sum that outgrows its type is null.
     """
     per_span = []
     for name, length in spans.items():
         inside = "true" if length is None else f"ts > {literal(as_of - length)}"
-        sums = (f"sum({value}) FILTER (WHERE {inside}) AS {n}" for n, value in amounts.items())
+        sums = (f"try_sum({sql}) FILTER (WHERE {inside}) AS {n}" for n, sql in amounts.items())
         fields = [f"{literal(name)} AS span", f"count_if({inside}) AS event_count", *sums]
         per_span.append(f"struct({', '.join(fields)})")
     totals = aggregate(events, keys, f"array({', '.join(per_span)}) AS _spans")

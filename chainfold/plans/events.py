@@ -2,11 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
+from functools import cache
 from typing import override
 
 from pyspark.sql import DataFrame
 
-from chainfold.functions.sql import literal, quoted
+from chainfold.functions.sql import literal, one_of, quoted
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.events import FROM_START, stored_logs
 from chainfold.ingest.routing import competing_rules
@@ -37,15 +38,16 @@ class EventSource(ABC):
 
 
 class StoredEvents(EventSource):
-    """The event tables of a store."""
+    """The event tables of a store, each as it was when it was first read here."""
 
     def __init__(self, store: Store, rules: RuleSet):
-        self._store, self.rules = store, rules
+        self.rules = rules
+        self._read = cache(lambda table: as_events(store.read(table), table))
 
     @override
     def stack(self, *tables: str) -> DataFrame:
         self.rules.require(tables)
-        return stack_rows(*(as_events(self._store.read(table), table) for table in tables))
+        return stack_rows(*map(self._read, tables))
 
 
 class LogEvents(EventSource):
@@ -73,8 +75,11 @@ class LogEvents(EventSource):
         return _DecodedEvents(scratch.stage(by_table, "event_table"), decoder, self.rules)
 
     def _logs(self, decoder: Decoder) -> DataFrame:
-        # Without a template in play the registry is left out, so the addresses reach the scan.
-        registry = self._read_registry() if needs_registry(self.rules, decoder.tables) else None
+        registry = None
+        if needs_registry(self.rules, decoder.tables):
+            registry = self._read_registry()
+        elif addresses := _started_by_templates(self.rules, decoder.tables):
+            registry = self._read_registry().where(one_of("contract_id", addresses))
         return stored_logs(self._raw_logs, self.rules, registry).where(FROM_START)
 
 
@@ -94,6 +99,19 @@ def needs_registry(rules: RuleSet, tables: Collection[str]) -> bool:
     return any(rule.discover_event for rule in competing_rules(rules, tables).values())
 
 
+def _started_by_templates(rules: RuleSet, tables: Collection[str]) -> list[str]:
+    """The tables' static contracts that get another start height if they are also registered."""
+    addresses = {rule.address for rule in rules if rule.event_table in tables}
+    template_starts, affected = set(), {}
+    for rule in rules:
+        start = rule.from_block_height or 0
+        if rule.address in addresses:
+            affected.setdefault(rule.address, template_starts - {start})
+        if rule.discover_event:
+            template_starts.add(start)
+    return [address for address, other_starts in affected.items() if other_starts]
+
+
 def as_events(stored: DataFrame, table: str) -> DataFrame:
     """The rows of a stored event table under the names that views use.
 

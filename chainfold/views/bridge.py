@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from chainfold.functions.sql import literal
 from chainfold.operators.balances import transfer_legs
-from chainfold.operators.grouping import aggregate, among, stack_rows, total
+from chainfold.operators.grouping import aggregate, among, exact_total, stack_rows, total
 from chainfold.operators.reads import most_recent
 from chainfold.operators.spans import RECENT, trailing_totals
 from chainfold.plans.catalog import Catalog, view
@@ -67,4 +67,4 @@ def bridge_balances(catalog: Catalog) -> DataFrame:
         ),
     )
     legs = transfer_legs(movements).where(f"account <> {literal(issuer(catalog.rules))}")
-    return aggregate(legs, ["account"], f"{total('amount')} AS balance")
+    return aggregate(legs, ["account"], f"{exact_total('amount')} AS balance")

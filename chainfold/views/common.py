@@ -36,3 +36,27 @@ def is_paused(app: str) -> str:
     """An aggregate: whether the latest of a contract's pauses and unpauses is a pause."""
     pause, unpause = tables_of(app, "paused", "unpaused")
     return f"{latest('event_table', where=among(pause, unpause))}.event_table = '{pause}'"
+
+
+def overview(
+    catalog: Catalog, app: str, contracts: DataFrame, transfers: DataFrame, **totals: str
+) -> DataFrame:
+    """Contracts with their current ``owner``, totals over their transfers, and if ``paused``.
+
+    Finding the latest event takes a sort, so the many transfers are summed apart from the few
+    changes of control.
+    """
+    control = catalog.events(*control_tables(app))
+    latest_facts = (f"{latest_owner(app)} AS new_owner", f"{is_paused(app)} AS paused")
+    sums = (f"{value} AS {name}" for name, value in totals.items())
+    rows = with_facts(contracts, transfers, "contract_id", *sums, "true AS moved")
+    return with_facts(rows, control, "contract_id", *latest_facts).selectExpr(
+        *("coalesce(new_owner, owner) AS owner" if n == "owner" else n for n in contracts.columns),
+        *(f"if(moved, {name}, 0) AS {name}" for name in totals),
+        "paused IS TRUE AS paused",
+    )
+
+
+def control_tables(app: str) -> list[str]:
+    """The tables that say who owns a contract and whether it is paused."""
+    return tables_of(app, "owner_change", "paused", "unpaused")

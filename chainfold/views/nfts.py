@@ -6,20 +6,20 @@ from chainfold.functions.documents import marked_elements, unmarked, with_docume
 from chainfold.functions.numbers import to_amount
 from chainfold.functions.sql import literal
 from chainfold.functions.text import trimmed
-from chainfold.operators.balances import BURNED, MINTED, net_balances
+from chainfold.operators.balances import BURNED, HELD, MINTED, SUPPLY, net_balances
 from chainfold.operators.grouping import aggregate, among
-from chainfold.operators.joins import lookup, matching, with_facts
+from chainfold.operators.joins import lookup, matching
 from chainfold.plans.catalog import Catalog, view
-from chainfold.views.common import is_paused, latest_owner
+from chainfold.views.common import control_tables, is_paused, latest_owner, overview
 
 TRANSFER_TABLES = ("nft_single", "nft_batch")
 
 _TOKEN = ("contract_id", "token_id")
-_COLLECTION_TOTALS = (
-    "count(DISTINCT token_id) AS token_count",
-    f"{MINTED} AS total_minted",
-    f"{BURNED} AS total_burned",
-)
+_COLLECTION_TOTALS = {
+    "token_count": "count(DISTINCT token_id)",
+    "total_minted": MINTED,
+    "total_burned": BURNED,
+}
 
 
 def itemized(events: DataFrame) -> DataFrame:
@@ -77,10 +77,10 @@ def nft_transfers(catalog: Catalog) -> DataFrame:
 def nft_template_tokens(catalog: Catalog) -> DataFrame:
     """Each token minted from a template with that template, which is its own item 0."""
     mints = with_document(_shown(catalog, "nft_template_mint"), "copy_ids", "copies")
-    tokens = f"concat(array(template_id), coalesce({marked_elements('copies')}, array()))"
-    return mints.selectExpr("*", f"posexplode({tokens}) AS (item_pos, item)").selectExpr(
-        "log_id", "item_pos", "contract_id", "template_id", f"{unmarked('item')} AS token_id",
-        "block_height", "ts",
+    copies = f"transform({marked_elements('copies')}, item -> {unmarked('item')})"
+    tokens = f"concat(array(template_id), coalesce({copies}, array()))"
+    return mints.selectExpr("*", f"posexplode({tokens}) AS (item_pos, token_id)").selectExpr(
+        "log_id", "item_pos", "contract_id", "template_id", "token_id", "block_height", "ts"
     )
 
 
@@ -99,21 +99,22 @@ def nft_token_info(catalog: Catalog) -> DataFrame:
 @view
 def nft_balances(catalog: Catalog) -> DataFrame:
     """Who holds a positive number of copies of each token."""
-    balances = net_balances(nft_transfers(catalog), _TOKEN).where("balance > 0")
+    balances = net_balances(nft_transfers(catalog), _TOKEN).where(HELD)
     return balances.selectExpr("contract_id", "account", "token_id", "balance")
 
 
 @view
 def nft_token_supply(catalog: Catalog) -> DataFrame:
     """The circulating and the minted copies of each token that was ever moved."""
-    supply = f"{MINTED} - {BURNED} AS current_supply"
+    supply = f"{SUPPLY} AS current_supply"
     return aggregate(nft_transfers(catalog), _TOKEN, supply, f"{MINTED} AS total_minted")
 
 
 @view
 def nft_token_count(catalog: Catalog) -> DataFrame:
     """Per collection with transfers, its distinct tokens and its minted and burned copies."""
-    return aggregate(nft_transfers(catalog), ["contract_id"], *_COLLECTION_TOTALS)
+    totals = (f"{value} AS {name}" for name, value in _COLLECTION_TOTALS.items())
+    return aggregate(nft_transfers(catalog), ["contract_id"], *totals)
 
 
 @view
@@ -124,7 +125,7 @@ def nft_owner(catalog: Catalog) -> DataFrame:
 
 
 @view
-def nft_paused(catalog: Catalog) -> DataFrame:
+def nft_current_paused(catalog: Catalog) -> DataFrame:
     """Whether each collection that was ever paused or unpaused is paused now."""
     switches = _shown(catalog, "nft_paused", "nft_unpaused")
     return aggregate(switches, ["contract_id"], f"{is_paused('nft')} AS paused")
@@ -133,19 +134,6 @@ def nft_paused(catalog: Catalog) -> DataFrame:
 @view
 def nft_overview(catalog: Catalog) -> DataFrame:
     """Each collection with its current owner, token count, totals and pause state."""
-    changes = (*TRANSFER_TABLES, "nft_owner_change", "nft_paused", "nft_unpaused")
-    catalog = catalog.sharing("nft_init", *changes)
-    collections = with_facts(
-        nft_registry(catalog),
-        itemized(catalog.events(*changes)),
-        "contract_id",
-        *_COLLECTION_TOTALS,
-        f"{latest_owner('nft')} AS new_owner",
-        f"{is_paused('nft')} AS paused",
-    )
-    return collections.selectExpr(
-        "log_id", "contract_id", "name", "symbol", "base_uri",
-        "coalesce(new_owner, owner) AS owner", "init_block", "init_ts",
-        *(f"coalesce({n}, 0) AS {n}" for n in ("token_count", "total_minted", "total_burned")),
-        "paused IS TRUE AS paused",
-    )
+    catalog = catalog.sharing("nft_init", *TRANSFER_TABLES, *control_tables("nft"))
+    transfers = itemized(catalog.events(*TRANSFER_TABLES))
+    return overview(catalog, "nft", nft_registry(catalog), transfers, **_COLLECTION_TOTALS)

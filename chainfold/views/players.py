@@ -32,6 +32,7 @@ def _results(catalog: Catalog, counts: str = "true") -> DataFrame:
         endings.where(f"{counts} AND (named IS NOT NULL OR {among('game_draw')})"),
         "game_id",
         f"max(struct(ts, block_height, log_id, named, {among('game_won')} AS won)) AS ending",
+        hot=True,
     )
     result = """CASE WHEN ending IS NULL THEN NULL
                      WHEN ending.named IS NULL THEN 'draw'
@@ -78,7 +79,7 @@ def player_stats(catalog: Catalog) -> DataFrame:
         ),
     ).where("entries > 0")
     participations = with_facts(
-        participations, catalog.events("game_draw"), "game_id", "count(*) AS game_draws"
+        participations, catalog.events("game_draw"), "game_id", "count(*) AS game_draws", hot=True
     ).selectExpr("*", "if(game_draws > 0, creations, 0) AS draws")
     outcomes = [*_OUTCOME_TABLES, "draws"]
     named = " + ".join(outcomes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import negated
-from chainfold.operators.grouping import aggregate, among, latest, occurs, total
+from chainfold.operators.grouping import aggregate, among, exact_total, latest, occurs, total
 from chainfold.operators.reads import most_recent
 from chainfold.operators.spans import trailing_totals
 from chainfold.plans.catalog import Catalog, view
@@ -42,11 +42,13 @@ def reserve_parts(events: DataFrame) -> DataFrame:
     )
 
     def net(amount: str, side: int) -> str:
-        return total(f"if({among('pool_add')}, {amount}, {negated(amount)})", f"side = {side}")
+        signed = f"if({among('pool_add')}, {amount}, {negated(amount)})"
+        return exact_total(signed, f"side = {side}")
 
     def reserve(side: int) -> str:
         inits = f"count(leg_asset) FILTER (WHERE {among('pool_init')} AND side = {side})"
-        return f"{net('provided', side)} + {inits} * {total('traded')} AS reserve{side}"
+        traded = f"if({inits} = 0, 0, try_multiply({inits}, {exact_total('traded')}))"
+        return f"try_add({net('provided', side)}, {traded}) AS reserve{side}"
 
     return aggregate(
         legs,
@@ -59,8 +61,11 @@ def reserve_parts(events: DataFrame) -> DataFrame:
 
 
 def summed_reserves(parts: DataFrame) -> DataFrame:
-    """One row per funded pool from its ``reserve_parts``."""
-    sums = (f"sum({name}) AS {name}" for name in ("reserve0", "reserve1", "total_lp"))
+    """One row per funded pool from its ``reserve_parts``. A figure that is too large is null."""
+    sums = (
+        f"if(count({name}) = count(*), {exact_total(name)}, NULL) AS {name}"
+        for name in ("reserve0", "reserve1", "total_lp")
+    )
     pools = aggregate(parts, ["pool_contract"], *sums, "bool_or(funded) AS funded")
     return pools.where("funded").drop("funded")
 
@@ -83,7 +88,8 @@ def pool_liquidity(catalog: Catalog) -> DataFrame:
 @view
 def pool_positions(catalog: Catalog) -> DataFrame:
     """Each provider's shares in each pool; zero and negative balances stay."""
-    balance = f"{total('lp_minted')} - {total('lp_burned')} AS lp_balance"
+    change = f"coalesce(lp_minted, {negated('lp_burned')})"
+    balance = f"{exact_total(change)} AS lp_balance"
     return aggregate(catalog.events("pool_add", "pool_remove"), [_POOL, "provider"], balance)
 
 

@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from chainfold.operators.balances import BURNED, MINTED, net_balances
+from chainfold.operators.balances import HELD, SUPPLY, net_balances
 from chainfold.operators.grouping import aggregate, latest
-from chainfold.operators.joins import with_facts
 from chainfold.plans.catalog import Catalog, view
-from chainfold.views.common import is_paused, latest_owner, tables_of
+from chainfold.views.common import control_tables, is_paused, latest_owner, overview
 
 ALLOWANCE_KEYS = ("contract_id", "owner", "spender")
 
-_SUPPLY = f"{MINTED} - {BURNED} AS current_supply"
-
 
 def latest_allowances(approvals: DataFrame) -> DataFrame:
     """The amount and height of the latest approval per token, owner and spender."""
@@ -30,14 +27,14 @@ def token_registry(catalog: Catalog) -> DataFrame:
 
 @view
 def token_balances(catalog: Catalog) -> DataFrame:
-    """Who holds a positive amount of each token."""
-    return net_balances(catalog.events("token_transfer"), ["contract_id"]).where("balance > 0")
+    """Who holds a positive amount of each token; the balance is null if it is too large."""
+    return net_balances(catalog.events("token_transfer"), ["contract_id"]).where(HELD)
 
 
 @view
 def token_supply(catalog: Catalog) -> DataFrame:
     """What was minted and not burned of each token that has transfers."""
-    return aggregate(catalog.events("token_transfer"), ["contract_id"], _SUPPLY)
+    return aggregate(catalog.events("token_transfer"), ["contract_id"], f"{SUPPLY} AS current_supply")
 
 
 @view
@@ -48,7 +45,7 @@ def token_owner(catalog: Catalog) -> DataFrame:
 
 
 @view
-def token_paused(catalog: Catalog) -> DataFrame:
+def token_current_paused(catalog: Catalog) -> DataFrame:
     """Whether each token that was ever paused or unpaused is paused now."""
     switches = catalog.events("token_paused", "token_unpaused")
     return aggregate(switches, ["contract_id"], f"{is_paused('token')} AS paused")
@@ -63,19 +60,6 @@ def token_allowances(catalog: Catalog) -> DataFrame:
 @view
 def token_overview(catalog: Catalog) -> DataFrame:
     """Each initialised token with its current owner, supply and pause state."""
-    changes = tables_of("token", "transfer", "owner_change", "paused", "unpaused")
-    catalog = catalog.sharing("token_init", *changes)
-    tokens = with_facts(
-        token_registry(catalog),
-        catalog.events(*changes),
-        "contract_id",
-        _SUPPLY,
-        f"{latest_owner('token')} AS new_owner",
-        f"{is_paused('token')} AS paused",
-    )
-    return tokens.selectExpr(
-        "log_id", "contract_id", "name", "symbol", "decimals", "max_supply",
-        "coalesce(new_owner, owner) AS owner", "init_block", "init_ts",
-        "coalesce(current_supply, 0) AS current_supply",
-        "paused IS TRUE AS paused",
-    )
+    catalog = catalog.sharing("token_init", "token_transfer", *control_tables("token"))
+    transfers = catalog.events("token_transfer")
+    return overview(catalog, "token", token_registry(catalog), transfers, current_supply=SUPPLY)

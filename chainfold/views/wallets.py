@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from chainfold.operators.balances import transfer_legs
-from chainfold.operators.grouping import aggregate, stack_rows, total
+from chainfold.operators.grouping import aggregate, exact_total, stack_rows
 from chainfold.plans.catalog import Catalog, view
 from chainfold.views.dao import dao_stake_balances
 from chainfold.views.market import LISTING_FOLLOW_UPS, market_listings
@@ -30,7 +30,7 @@ def account_portfolio(catalog: Catalog) -> DataFrame:
         ["account"],
         "count(token) AS tokens_held",
         "count(nft) AS nfts_held",
-        f"{total('nft')} AS nft_copies",
+        f"{exact_total('nft')} AS nft_copies",
         "count(pool) AS pools_held",
         "count(stake) AS stakes_held",
     )
@@ -49,7 +49,9 @@ def unbacked_listings(catalog: Catalog) -> DataFrame:
         keys,
         "count(offered) AS open_listings",
         "sum(offered) AS listed_amount",
-        "greatest(sum(amount), 0) AS held_amount",
+        f"{exact_total('amount')} AS held_amount",
     )
-    unbacked = sellers.where("listed_amount > held_amount")
+    unbacked = sellers.selectExpr(
+        "* EXCEPT (held_amount)", "if(held_amount < 0, 0, held_amount) AS held_amount"
+    ).where("listed_amount > held_amount")
     return unbacked.selectExpr("*", "listed_amount - held_amount AS shortfall")

@@ -24,6 +24,9 @@ def difference(actual: pa.Table, expected: pa.Table) -> str:
     """How two tables differ, apart from row order; empty if they do not."""
     if actual.column_names != expected.column_names:
         return f"columns {actual.column_names}, expected {expected.column_names}"
+    for column, stated in zip(actual.schema, expected.schema):
+        if not _same_kind(column.type, stated.type):
+            return f"{column.name} is a {column.type}, expected a {stated.type}"
     got, wanted = (Counter(map(_comparable, table.to_pylist())) for table in (actual, expected))
     if got == wanted:
         return ""
@@ -36,6 +39,19 @@ def assert_matches_sql(result, statement: str, folder: str | Path) -> None:
     assert not difference(result.toArrow(), connect(folder).sql(statement).to_arrow_table())
 
 
+def _same_kind(actual: pa.DataType, expected: pa.DataType) -> bool:
+    """DuckDB widens sums and has its own precisions, so exact numbers count as one kind."""
+    kinds = (
+        lambda kind: pa.types.is_integer(kind) or pa.types.is_decimal(kind),
+        pa.types.is_floating,
+        pa.types.is_boolean,
+        pa.types.is_timestamp,
+        pa.types.is_date,
+        pa.types.is_nested,
+    )
+    return all(is_kind(actual) == is_kind(expected) for is_kind in kinds)
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple(map(_comparable, value.values()))

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
     session = build_session({
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
@@ -48,6 +49,8 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample exports", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -56,8 +56,8 @@ CLOSINGS = ("delisted", "cancelled", "settled", "closed", "won", "resign", "time
 def write_export(folder: Path, sample: Path, tables: dict[str, list[dict]]) -> Path:
     """Write tables with the schemas and the rules of a sample export; the others are empty."""
     folder.mkdir(exist_ok=True)
-    rules = parquet.read_table(sample / "event_mappings.parquet")
-    parquet.write_table(rules, folder / "event_mappings.parquet")
+    for rules in ("event_mappings.parquet", "earlier_mappings.parquet"):
+        parquet.write_table(parquet.read_table(sample / rules), folder / rules)
     for name in TABLES:
         schema = parquet.read_schema(sample / f"{name}.parquet")
         rows = pa.Table.from_pylist(tables.get(name, []), schema)

@@ -5,10 +5,22 @@ from decimal import Decimal
 
 import pytest
 
+from chainfold.functions.numbers import AMOUNT
 from chainfold.plans.catalog import Catalog
 from chainfold.plans.events import LogEvents
 from chainfold.sources.export import Export
-from chainfold.views import dao, games, lottery, market, nfts, players, pools
+from chainfold.views import (
+    dao,
+    escrow,
+    games,
+    lottery,
+    market,
+    nfts,
+    players,
+    pools,
+    tokens,
+    wallets,
+)
 from tests.builders import CLOCK, logged, raw_log, rows_of, table
 
 HEIGHT = 9_000_000
@@ -16,20 +28,40 @@ HEIGHT = 9_000_000
 
 @pytest.fixture
 def after(spark, sample):
-    """A catalog in which one contract of an app has written some logs, all in one block."""
+    """A catalog in which one contract of an app has written some logs, all in one block.
+
+    Further apps can be given by name, each with its logs.
+    """
     rules = Export(spark, sample).rules
 
-    def catalog(app: str, *logs: str, as_of=CLOCK) -> Catalog:
-        rule = next(rule for rule in rules if rule.app == app)
-        contract = rule.address or app
-        rows = [raw_log(number, HEIGHT, contract, log) for number, log in enumerate(logs)]
-        registry = table(spark, "discovered_contracts", [(1, contract, rule.discover_event)])
+    def catalog(app: str, *logs: str, as_of=CLOCK, **others: list[str]) -> Catalog:
+        written, registered = [], []
+        for name, texts in {app: logs, **others}.items():
+            rule = next(rule for rule in rules if rule.app == name)
+            written += [(rule.address or name, text) for text in texts]
+            registered.append((len(registered), rule.address or name, rule.discover_event))
+        rows = [raw_log(number, HEIGHT, *log) for number, log in enumerate(written)]
+        registry = table(spark, "discovered_contracts", registered)
         events = LogEvents(table(spark, "contract_logs", rows), rules, lambda: registry)
         return Catalog(events, spark.table, as_of)
 
     return catalog
 
 
+def typed_rows(result, **columns: str) -> list[tuple]:
+    """Some columns of a result, which must have these SQL types."""
+    assert dict(result.select(*columns).dtypes) == columns
+    return rows_of(result, *columns)
+
+
+def moved(sender: str | None, receiver: str, amount) -> str:
+    return logged("transfer", **{"from": sender}, to=receiver, amount=amount)
+
+
+def copies_moved(sender: str, receiver: str, token: str, copies: int) -> str:
+    return logged("TransferSingle", **{"from": sender}, to=receiver, id=token, value=copies)
+
+
 def test_reserves_lose_the_protocol_share_of_fees_that_name_an_asset(after):
     catalog = after(
         "pool",
@@ -99,3 +131,101 @@ def test_two_purchases_count_one_payout_twice(after):
     catalog = after("lottery", "lc|1|ann", "lj|1|bo|1|1", "lj|1|bo|2|2", "lp|1|bo|10")
     columns = ("total_spent", "total_winnings", "roi_multiplier")
     assert rows_of(lottery.lottery_leaderboard(catalog), *columns) == [(3, 20, Decimal("6.67"))]
+
+
+def test_an_escrow_shows_its_last_decision_and_any_closing(after):
+    created = [logged("cr", id=number, f="ann", t="bo", am="2.5") for number in (1, 2, None)]
+    later = [logged("de", id=1, d="release"), logged("de", id=1, d="refund"), logged("cl", id=2)]
+    states = escrow.escrow_state(after("escrow", *created, *later, logged("cl", o="lost")))
+    half = Decimal("2.5")
+    assert typed_rows(
+        states, escrow_id="bigint", amount=AMOUNT, decision="string", closed="boolean"
+    ) == [(None, half, None, False), (1, half, "refund", False), (2, half, None, True)]
+
+
+def test_the_latest_bid_leads_even_if_it_is_lower(after):
+    logs = [logged("auction_created", auctionId=number) for number in (1, 2, 3)]
+    logs += [logged("bid_placed", auctionId=1, bidder="ann", bidAmount="90")]
+    logs += [logged("bid_placed", auctionId=1, bidder="bo", bidAmount="7")]
+    logs += [logged("auction_settled", auctionId=2), logged("auction_cancelled", auctionId=3)]
+    auctions = market.market_auctions(after("market", *logs))
+    assert typed_rows(
+        auctions, auction_id="bigint", high_bid="string", settled="boolean", active="boolean"
+    ) == [(1, "7", False, True), (2, None, True, False), (3, None, False, False)]
+
+
+def test_an_offer_is_open_until_it_is_filled_or_cancelled(after):
+    logs = [logged("offer_made", offerId=number, amount=5) for number in (1, 2, 3)]
+    logs += [logged("offer_accepted", offerId=n, amount=size) for n, size in ((1, 2), (2, 9))]
+    offers = market.market_offers(after("market", logged("offer_cancelled", offerId=3), *logs))
+    found = typed_rows(offers, offer_id="bigint", amount=AMOUNT, active="boolean")
+    assert found == [(1, 3, True), (2, 0, False), (3, 5, False)]
+
+
+def test_a_rental_keeps_its_last_renter_after_it_has_ended(after):
+    logs = [logged("rentalListed", rentalId=number) for number in (1, 2)]
+    logs += [logged("rented", rentalId=1, renter=who, until=n) for who, n in (("al", 9), ("bo", 8))]
+    logs += [logged("rentalEnded", rentalId=1), logged("rentalDelisted", rentalId=2)]
+    rentals = market.market_rentals(after("market", *logs))
+    assert typed_rows(
+        rentals, rental_id="bigint", renter="string", end_block="bigint", active="boolean"
+    ) == [(1, "bo", 8, True), (2, None, None, False)]
+
+
+def test_a_registered_marketplace_starts_where_its_template_does(spark, sample):
+    rules = Export(spark, sample).rules
+    address = rules.address_of("market")
+    logs = table(spark, "contract_logs", [raw_log(1, 5, address, logged("listed", listingId=1))])
+    for entries in ([], [(1, address, "init_token")]):
+        registry = table(spark, "discovered_contracts", entries)
+        catalog = Catalog(LogEvents(logs, rules, registry.distinct), spark.table, CLOCK)
+        assert market.market_listings(catalog).count() == len(entries)
+
+
+def test_a_token_overview_falls_back_on_the_first_owner(after):
+    logs = [logged("init_token", owner="ann"), moved("", "bo", 10), moved("bo", "", "0.25")]
+    logs += [moved(None, "bo", 99), logged("ownerChange", newOwner="cy"), logged("ownerChange")]
+    overview = tokens.token_overview(after("token", *logs, logged("unpaused"), logged("paused")))
+    found = typed_rows(overview, owner="string", current_supply=AMOUNT, paused="boolean")
+    assert found == [("ann", Decimal("9.75"), True)]
+
+
+def test_a_collection_overview_counts_every_token_that_moved(after):
+    logs = [copies_moved("", "ann", "a", 5), copies_moved("ann", "", "a", 2)]
+    logs += [copies_moved("ann", "bo", "b", 1), logged("ownerChange", newOwner="cy")]
+    overview = nfts.nft_overview(after("nft", logged("init_nft", owner="ann"), *logs))
+    assert typed_rows(
+        overview, owner="string", token_count="bigint", total_minted=AMOUNT, total_burned=AMOUNT
+    ) == [("cy", 2, 5, 2)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_huge_amounts_affect_only_a_total_that_cannot_hold_them(after, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
+    huge, most = 9 * 10**31, f"{'9' * 32}.999999"
+    catalog = after("token", moved("", "ann", huge), moved("", "ann", huge), moved("ann", "", huge))
+    assert typed_rows(tokens.token_supply(catalog), current_supply=AMOUNT) == [(huge,)]
+    assert typed_rows(tokens.token_balances(catalog), balance=AMOUNT) == [(huge,)]
+    mints = [moved("", "ann", huge)] * 3 + [moved("", "bo", most)]
+    catalog = after("token", logged("init_token"), *mints)
+    balances = rows_of(tokens.token_balances(catalog), "account", "balance")
+    assert balances == [("ann", None), ("bo", Decimal(most))]
+    assert rows_of(tokens.token_overview(catalog), "current_supply") == [(None,)]
+
+
+def test_a_wallet_counts_positive_holdings_and_listings_beyond_them(after):
+    listed = logged("listed", listingId=1, seller="ann", nftContract="nft", tokenId="a", amount=5)
+    catalog = after(
+        "token",
+        moved("", "ann", 1),
+        moved("bo", "", 1),
+        nft=[logged("init_nft"), copies_moved("", "ann", "a", 3), copies_moved("", "ann", "b", 4)],
+        pool=["add_liq|ann|1|1|2", "rem_liq|ann|1|1|2"],
+        market=[listed],
+    )
+    portfolio = wallets.account_portfolio(catalog)
+    assert typed_rows(
+        portfolio, account="string", tokens_held="bigint", nft_copies=AMOUNT, pools_held="bigint"
+    ) == [("ann", 1, 7, 0)]
+    unbacked = wallets.unbacked_listings(catalog)
+    assert typed_rows(unbacked, held_amount=AMOUNT, shortfall=AMOUNT) == [(3, 2)]

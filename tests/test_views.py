@@ -19,19 +19,28 @@ from chainfold.views import VIEWS
 from tests.builders import rows_of
 from tests.comparison import assert_matches_sql, final_plan
 
-JOB_NAMES = {"lottery_latest_metadata": "lottery_metadata"}
+JOB_NAMES = {
+    "lottery_latest_metadata": "lottery_metadata",
+    "token_current_paused": "token_paused",
+    "nft_current_paused": "nft_paused",
+}
 
 
 @pytest.fixture(scope="module")
-def publication(spark, sample, tmp_path_factory):
-    """All views, published from event tables into which the sample's raw logs were replayed."""
-    export, home = Export(spark, sample), tmp_path_factory.mktemp("views")
-    store = Store(spark, str(home / "store"), bucket_blocks=1_000_000)
+def stored(spark, sample, tmp_path_factory):
+    """A catalog of event tables into which the sample's raw logs were replayed."""
+    export = Export(spark, sample)
+    store = Store(spark, str(tmp_path_factory.mktemp("store")), bucket_blocks=1_000_000)
     export.copy_into(store, RAW_LOGS, REGISTRY)
     with Scratch(spark) as scratch:
         replay(store, export.rules, scratch)
-    results = Results(spark, str(home / "published"))
-    stored = replace(catalog(spark, sample), source=StoredEvents(store, export.rules))
+    return replace(catalog(spark, sample), source=StoredEvents(store, export.rules))
+
+
+@pytest.fixture(scope="module")
+def publication(spark, stored, tmp_path_factory):
+    """All views, published from the stored event tables."""
+    results = Results(spark, str(tmp_path_factory.mktemp("published")))
     return results, materialize(stored, results)
 
 
@@ -75,3 +84,16 @@ def test_a_static_address_and_the_log_types_reach_the_scan(spark, sample, settin
     (pushed,) = re.findall(r"PushedFilters: .*", plan)
     assert "EqualTo(contract_address" in pushed and "StringContains(log,mj)" in pushed
     assert "log_hash" not in pushed
+
+
+def test_reading_one_listing_filters_the_scans_on_both_sides(stored, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"})
+    plan = final_plan(VIEWS["market_listings"](stored).where("listing_id = 5"))
+    pushed = re.findall(r"PushedFilters: .*", plan)
+    assert len(pushed) == 4 and all("EqualTo(listing_id,5)" in filters for filters in pushed)
+
+
+@pytest.mark.parametrize("name", ["token_overview", "nft_overview"])
+def test_an_overview_sums_transfers_without_sorting_them(stored, name):
+    sums = re.findall(r"(\w+)Aggregate\(.*sum\(", final_plan(VIEWS[name](stored)))
+    assert set(sums) == {"Hash"}
