@@ -13,7 +13,15 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Streaming state on disk, so that it can outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,11 +30,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     REPEATED_KEYS_SETTING: "true",
+    **STATE_SETTINGS,
 }
 
 
@@ -38,15 +43,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """The session if it shuffles into so many partitions, else a sibling that does."""
-    if partitions != shuffle_partitions(spark):
-        spark = spark.newSession()
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
-    return spark
+def sibling_session(spark: SparkSession, changes: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with temporary views of its own, and this one's settings but for some changes."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **(changes or {})}.items():
+        if inherited.get(key) != value and sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -56,13 +56,18 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all."""
-        draft = self._new_path(self / f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._new_path(self / draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._new_path(self / name)):
+        self.reveal(draft, name)
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a finished draft, a file or a folder, a name that nothing has yet."""
+        paths = (self._new_path(self / each) for each in (draft, name))
+        if self.exists(name) or not self._fs.rename(*paths):
             raise FileExistsError(f"{self / name} was made by another writer")
 
 

@@ -96,7 +96,7 @@ class Store:
             "last_ids": {},
             "last_revision": 0,
             "revisions": {},
-            "settled_log_id": None,
+            "pending_logs": [],
         }
         self._state = StateFile(spark, self._root / "_state", empty)
 
@@ -161,6 +161,22 @@ class Store:
         buckets = aggregate(rows, [self._bucket("block_height")], *bounds)
         return {bucket: (low, high) for bucket, low, high in buckets.collect()}
 
+    def stage_with_heights(self, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, Heights]:
+        """Stage rows, and note in the same pass which buckets their ``block_height`` lies in."""
+        rows, seen = scratch.stage_measured(
+            rows,
+            buckets=f"collect_set({self._bucket('block_height')})",
+            low="min(block_height)",
+            high="max(block_height)",
+        )
+        return rows, dict.fromkeys(seen["buckets"], (seen["low"], seen["high"]))
+
+    def heights_between(self, spans: DataFrame) -> Heights:
+        """``heights_of`` all the heights from ``low`` to ``high`` in some rows."""
+        buckets = f"explode(sequence({self._bucket('low')}, {self._bucket('high')})) AS bucket"
+        bounds = aggregate(spans.selectExpr("*", buckets), ["bucket"], "min(low)", "max(high)")
+        return {bucket: (low, high) for bucket, low, high in bounds.collect()}
+
     def last_id(self, table: str) -> int:
         """The greatest id that a table has given out, 0 at first."""
         return self._state.known["last_ids"].get(table, 0)
@@ -175,14 +191,29 @@ class Store:
             state["last_ids"].update({table: before[table] + counts[table] for table in counts})
         return before
 
-    def settle(self) -> None:
-        """Record that every raw log so far has been decoded into its event table."""
+    def reserve_logs(self, count: int) -> int:
+        """``reserve_ids`` for raw logs, which are pending from now until they are settled."""
+        with self._state.changing() as state:
+            before = state["last_ids"].get(RAW_LOGS, 0)
+            state["last_ids"][RAW_LOGS] = before + count
+            if count:
+                state.setdefault("pending_logs", []).append([before + 1, before + count])
+        return before
+
+    @property
+    def pending_logs(self) -> list[list[int]]:
+        """The first and last id of each batch of raw logs whose events may be incomplete."""
+        return self._state.current().get("pending_logs", [])
+
+    def settle(self, first_id: int) -> None:
+        """Record that the batch of raw logs which starts with this id is in the event tables."""
         with self._state.changing() as state:
-            state["settled_log_id"] = state["last_ids"].get(RAW_LOGS)
+            state["pending_logs"] = [ids for ids in self.pending_logs if ids[0] != first_id]
 
     def settled_logs(self) -> DataFrame:
-        """The raw logs, without those of a batch that stopped halfway."""
-        return self.read(RAW_LOGS).where(f"id <= {literal(self._state.known['settled_log_id'])}")
+        """The raw logs, without those of batches that stopped halfway."""
+        pending = any_of(f"id BETWEEN {first} AND {last}" for first, last in self.pending_logs)
+        return self.read(RAW_LOGS).where(f"NOT {pending}")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows that already have their ids."""
@@ -209,8 +240,6 @@ class Store:
         with self._state.changing() as state:
             state["last_ids"][table] = seen.get["last_id"]
             state["revisions"][table] = {str(bucket): revision for bucket in seen.get["buckets"]}
-            if table == RAW_LOGS:
-                state["settled_log_id"] = state["last_ids"][table]
 
     def update(self, table: str, rows: DataFrame, delete_if: str = "false") -> int:
         """Replace stored rows by these, matched by id, all or nothing; returns how many they are.

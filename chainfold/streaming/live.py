@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chainfold.functions.sql import quoted
-from chainfold.operators.balances import net_balances
+from chainfold.operators.balances import HELD, net_balances
 from chainfold.operators.grouping import aggregate, among, first_per_key
 from chainfold.operators.joins import lookup, matching
 from chainfold.plans.events import LogEvents
 from chainfold.rules import RuleSet
-from chainfold.session import with_shuffle_partitions
+from chainfold.session import SHUFFLE_PARTITIONS, STATE_SETTINGS, sibling_session
 from chainfold.storage.results import Results
+from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import STORED_AS, Store
 from chainfold.streaming.queries import for_each_batch
 from chainfold.views.market import LISTING_FACTS, LISTING_FOLLOW_UPS, listing_state
@@ -60,7 +61,7 @@ TOKEN_BALANCES = Fold(
     tables=["token_transfer"],
     keys=["contract_id", "account"],
     state=lambda transfers: net_balances(transfers, ["contract_id"]),
-    keep="balance > 0",
+    keep=HELD,
 )
 TOKEN_ALLOWANCES = Fold(tables=["token_approval"], keys=ALLOWANCE_KEYS, state=latest_allowances)
 POOL_LIQUIDITY = Fold(
@@ -83,6 +84,7 @@ class LiveView:
     The registry is read for each batch and must know a contract before its logs arrive.
     After ``compact_after`` batches the result's upserts are merged, and removed rows vanish.
     ``state_partitions`` is fixed at the first start and defaults to the session's shuffle setting.
+    The state is kept in RocksDB, whatever the session's own choice.
     """
 
     def __init__(
@@ -96,8 +98,8 @@ class LiveView:
         state_partitions: int | None = None,
     ):
         rules.require(fold.tables)
-        if state_partitions:
-            spark = with_shuffle_partitions(spark, state_partitions)
+        partitions = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
+        spark = sibling_session(spark, {**STATE_SETTINGS, **partitions})
         self._folder, self._fold, self._rules = folder, fold, rules
         self._read_registry, self._compact_after = read_registry, compact_after
         self._results = Results(spark, folder)
@@ -128,13 +130,12 @@ class LiveView:
 
     def _record(self, raw_logs: DataFrame, _: int) -> None:
         events = LogEvents(raw_logs, self._rules, self._read_registry).stack(*self._fold.tables)
-        rows = events.selectExpr("*", "log_id AS indexer_id").withColumnsRenamed(STORED_AS)
-        if self._journal.filled([_JOURNAL]):
-            recorded = self._journal.read(_JOURNAL, self._journal.heights_of(raw_logs))
-            sent = raw_logs.selectExpr("tx_hash AS indexer_tx_hash")
-            recorded = matching(recorded, sent, ["indexer_tx_hash"]).selectExpr("indexer_log_hash")
-            rows = lookup(rows, recorded, ["indexer_log_hash"], "left_anti")
-        self._journal.append(_JOURNAL, rows)
+        journal, hashes = self._journal, ["indexer_log_hash"]
+        with Scratch(journal.spark) as scratch:
+            events, heights = journal.stage_with_heights(events, scratch)
+            rows = events.selectExpr("*", "log_id AS indexer_id").withColumnsRenamed(STORED_AS)
+            recorded = matching(journal.read(_JOURNAL, heights).select(*hashes), rows, hashes)
+            journal.append(_JOURNAL, lookup(rows, recorded, hashes, "left_anti"))
 
     def _state(self, journal: DataFrame) -> DataFrame:
         attributes = (f"{column} AS {name}" for name, column in STORED_AS.items())
