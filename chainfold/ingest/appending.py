@@ -10,7 +10,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chainfold.functions.sql import quoted
+from chainfold.functions.documents import exceeds_parser
+from chainfold.functions.sql import literal, quoted
 from chainfold.functions.text import EVENT_HASH
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.enrich import LOG_IDENTITY
@@ -25,16 +26,23 @@ from chainfold.storage.store import QUARANTINE, RAW_LOGS, STORED_AS, Heights, St
 _UNMAPPED = "(unmapped)"
 _REJECTED = "(rejected)"
 
+# Stands in the quarantine's ``bad_columns`` for a log that could not even be routed.
+BEYOND_PARSER = "(too deep or too long for the JSON parser)"
+
 
 @dataclass(frozen=True)
 class Appended:
-    """What one batch added, and how many of its logs could not become events."""
+    """What one batch added, and how many of its logs could not become events.
+
+    If ``heights`` are given, all that was added lies there.
+    """
 
     contracts: int = 0
     logs: int = 0
     events: dict[str, int] = field(default_factory=dict)
     unmapped: int = 0
     rejected: int = 0
+    heights: Heights | None = field(default=None, repr=False)
 
 
 class NewEvents:
@@ -53,14 +61,15 @@ class NewEvents:
         heights: Heights | None = None,
     ):
         self._store, self._decoder, self._heights = store, decoder, heights
-        decoded = decoder.decode(decoder.route(logs)).selectExpr(
+        set_aside = f"if(event_table IS NULL, {exceeds_parser('log')}, rejected) AS set_aside"
+        decoded = decoder.decode(decoder.route(logs)).selectExpr("*", set_aside).selectExpr(
             "log_id", "contract_id", "block_height", "tx_hash", "ts",
             "output_id" if "output_id" in logs.columns else "CAST(NULL AS string) AS output_id",
             "rule_no", "event_table", "event_hash", *(slot.name for slot in decoder.slots),
-            f"if(rejected, '{_REJECTED}', coalesce(event_table, '{_UNMAPPED}')) AS target",
+            f"if(set_aside, '{_REJECTED}', coalesce(event_table, '{_UNMAPPED}')) AS target",
             "if(rejected OR event_table IS NULL, log_id, NULL) AS _kept_apart",
             f"{decoder.bad_columns()} AS bad_columns",
-            "if(rejected, log, NULL) AS log",
+            "if(set_aside, log, NULL) AS log",
         )
         distinct = first_per_key(decoded, ["event_hash", "target", "_kept_apart"], ["log_id"])
         stored = store.envelopes(decoder.tables, heights).selectExpr(
@@ -84,7 +93,8 @@ class NewEvents:
         largest_first = sorted(counts, key=counts.get, reverse=True)
         writes = [partial(self._append_table, table, last_ids[table]) for table in largest_first]
         if rejected:
-            rejects = self._numbered.of(_REJECTED)
+            reasons = f"coalesce(bad_columns, array({literal(BEYOND_PARSER)})) AS bad_columns"
+            rejects = self._numbered.of(_REJECTED).selectExpr("* EXCEPT (bad_columns)", reasons)
             writes.insert(0, partial(quarantine, self._store, rejects, self._heights))
         run_together(self._store.spark, writes)
         return Appended(events=counts, unmapped=unmapped, rejected=rejected)
@@ -122,7 +132,7 @@ def append_logs(
         known, known_count = _stored_ids(store.read(RAW_LOGS, heights), batch, scratch)
 
     added = numbered.total - known_count
-    last_id = store.reserve_ids({RAW_LOGS: numbered.total if added else 0})[RAW_LOGS]
+    last_id = store.reserve_logs(numbered.total if added else 0)
     if known_count:
         batch = lookup(batch, known, ["ordinal"])
     else:
@@ -138,8 +148,8 @@ def append_logs(
         steps.append(partial(store.append, RAW_LOGS, raw_rows))
     events = run_together(store.spark, steps)[0]
     appended = events.append()
-    store.settle()
-    return replace(appended, logs=added)
+    store.settle(last_id + 1)
+    return replace(appended, logs=added, heights=heights)
 
 
 def _stored_ids(raw_logs: DataFrame, batch: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:

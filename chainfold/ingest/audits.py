@@ -10,7 +10,7 @@ from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.enrich import LOG_IDENTITY, distinct_logs, output_logs, resolve_heights
 from chainfold.ingest.events import stored_logs
 from chainfold.operators.grouping import aggregate, stack_rows
-from chainfold.operators.joins import lookup
+from chainfold.operators.joins import lookup, lookup_where_known
 from chainfold.rules import RuleSet
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store
@@ -79,7 +79,7 @@ def coverage(
     repeated = aggregate(judged, keys, "min(log_id) AS first_id", "count(*) AS copies")
     outcome = "if(log_id > first_id, 'duplicate', verdict) AS outcome"
     groups = aggregate(
-        lookup(judged, repeated.where("copies > 1"), keys),
+        lookup_where_known(judged, repeated.where("copies > 1"), keys, "log_id"),
         ["contract_id", "event_table", outcome],
         "count(*) AS logs",
         "min(block_height) AS first_height",

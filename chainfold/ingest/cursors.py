@@ -1,12 +1,17 @@
-"""Where indexing stands for each contract, as told by the stored raw logs."""
+"""Where indexing stands for each contract: saved by polls, or told by the stored raw logs."""
 
 from pyspark.sql import DataFrame
 
+from chainfold.functions.sql import literal
 from chainfold.ingest.enrich import OUTPUT_ORDER, output_logs
 from chainfold.ingest.routing import start_height, track
 from chainfold.operators.constants import listed
 from chainfold.operators.grouping import aggregate, stack_rows
+from chainfold.operators.joins import lookup
 from chainfold.rules import RuleSet
+from chainfold.sources.node import outputs_with_logs
+from chainfold.storage.scratch import Scratch
+from chainfold.storage.store import Store
 
 ABOVE_START = "block_height > start_height"
 
@@ -14,12 +19,67 @@ _BY_CONTRACT = ["contract_address AS contract_id"]
 _CURSOR = "max(block_height) AS cursor_height"
 
 
+class SavedCursors:
+    """How far polls have read, kept among a store's reports.
+
+    The table ``cursors`` has each contract's ``cursor_height``, at first the greatest height of its
+    stored logs, and the table ``polls`` what each poll read of each contract. They change in one
+    step with the discovery mark, after all else that a poll writes.
+    """
+
+    def __init__(self, store: Store, rules: RuleSet):
+        self._saved, self._rules = store.reports, rules
+        self._templates = [
+            [rule.log_type, rule.parse_mode, rule.token_delimiter]
+            for rule in rules
+            if rule.discovers
+        ]
+        if not self._saved.folders("cursors"):
+            self._saved.publish("cursors", newest_heights(store.settled_logs()))
+
+    @property
+    def discovery_mark(self) -> int | None:
+        """The output height up to which the present templates have been searched for, if any."""
+        progress = self._saved.progress
+        return progress["discovery_mark"] if progress.get("templates") == self._templates else None
+
+    def unread(self, outputs: DataFrame, registry: DataFrame, scratch: Scratch) -> DataFrame:
+        """The outputs with logs above ``from_height``, their contract's cursor or start height.
+
+        The least of those heights reaches the scan as a constant.
+        """
+        contracts = _tracked(self._rules, registry, self._saved.read("cursors")).selectExpr(
+            "contract_id", "discover_event", "greatest(cursor_height, start_height) AS from_height"
+        )
+        contracts, seen = scratch.stage_measured(contracts, least="min(from_height)")
+        recent = outputs_with_logs(outputs, seen["least"])
+        tracked = lookup(recent, contracts, ["contract_id"], "inner")
+        return tracked.where("block_height > from_height")
+
+    def advance(self, reads: DataFrame, mark: int | None) -> None:
+        """Record a poll: a row with the ``next_height`` of each contract that it read."""
+        saved = self._saved
+        number = saved.progress.get("polls", 0) + 1
+        stamps = f"{number} AS poll_no", "*", f"bigint({literal(mark)}) AS discovery_mark"
+        report = saved.write("polls", reads.selectExpr(*stamps))
+        moved = []
+        if report.measures["count"]:
+            ends = saved.read_part(report).selectExpr("contract_id", "next_height AS cursor_height")
+            moved.append(saved.write("cursors", side_by_side(saved.read("cursors"), ends)))
+        saved.commit(moved, [report], polls=number, discovery_mark=mark, templates=self._templates)
+
+
+def newest_heights(raw_logs: DataFrame) -> DataFrame:
+    """Each contract's greatest height in a raw log table, as ``cursor_height``."""
+    return aggregate(raw_logs, _BY_CONTRACT, _CURSOR)
+
+
 def track_with_cursors(
     rows: DataFrame, rules: RuleSet, registry: DataFrame, raw_logs: DataFrame
 ) -> DataFrame:
     """``track``, and in the same join each contract's greatest stored height, ``cursor_height``."""
-    cursors = aggregate(raw_logs, _BY_CONTRACT, _CURSOR)
-    contracts = _side_by_side(registry.selectExpr("contract_id", "discover_event"), cursors)
+    cursors = newest_heights(raw_logs)
+    contracts = side_by_side(registry.selectExpr("contract_id", "discover_event"), cursors)
     return track(rows, rules, contracts, "cursor_height")
 
 
@@ -43,11 +103,10 @@ def poll_progress(
 
     ``before`` and ``after`` are the raw log table on either side of the poll.
     """
-    addresses = {rule.address for rule in rules if rule.address}
     read = output_logs(tracked_outputs(outputs, rules, registry, beyond=before))
-    contracts = _side_by_side(
-        registry.selectExpr("contract_id", "discover_event"),
-        listed(registry.sparkSession, "contract_id", sorted(addresses)),
+    contracts = _tracked(
+        rules,
+        registry,
         aggregate(before, _BY_CONTRACT, _CURSOR, "count(*) AS logs_before"),
         aggregate(after, _BY_CONTRACT, "count(*) AS total_logs"),
         aggregate(
@@ -57,8 +116,7 @@ def poll_progress(
             "max(output_height) AS last_read",
         ),
     ).fillna(0, ["logs_before", "total_logs", "logs_read"])
-    tracked = contracts.selectExpr("*", f"{start_height(rules)} AS start_height")
-    return tracked.where("start_height IS NOT NULL").selectExpr(
+    return contracts.selectExpr(
         "contract_id",
         "greatest(cursor_height, start_height) AS resume_height",
         "logs_read",
@@ -68,8 +126,20 @@ def poll_progress(
     )
 
 
-def _side_by_side(*parts: DataFrame) -> DataFrame:
+def side_by_side(*parts: DataFrame) -> DataFrame:
     """A full outer join, in one shuffle, of tables that have one row per contract."""
     rows = stack_rows(*parts)
     merged = (f"max({name}) AS {name}" for name in rows.columns if name != "contract_id")
     return aggregate(rows, ["contract_id"], *merged)
+
+
+def _tracked(rules: RuleSet, registry: DataFrame, *facts: DataFrame) -> DataFrame:
+    """Each tracked contract with its ``start_height`` and its row of some other tables."""
+    addresses = sorted({rule.address for rule in rules if rule.address})
+    contracts = side_by_side(
+        registry.selectExpr("contract_id", "discover_event"),
+        listed(registry.sparkSession, "contract_id", addresses),
+        *facts,
+    )
+    tracked = contracts.selectExpr("*", f"{start_height(rules)} AS start_height")
+    return tracked.where("start_height IS NOT NULL")

@@ -8,7 +8,7 @@ from chainfold.functions.sql import literal
 from chainfold.functions.times import to_time
 from chainfold.operators.grouping import aggregate, first_per_key
 from chainfold.operators.intervals import least_covering
-from chainfold.operators.joins import lookup
+from chainfold.operators.joins import lookup, lookup_where_known
 from chainfold.sources.node import USABLE, Node
 
 OUTPUT_ORDER = ("output_height", "output_id", "result_pos", "log_pos")
@@ -43,7 +43,7 @@ def output_logs(outputs: DataFrame) -> DataFrame:
 def resolve_heights(logs: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add ``block_height``: where the log's transaction was included, else its output's height."""
     included = transactions.selectExpr("id AS tx_id", "anchr_height").distinct()
-    return lookup(logs, included, ["tx_id"]).selectExpr(
+    return lookup_where_known(logs, included, ["tx_id"], "output_id").selectExpr(
         "* EXCEPT (tx_id, anchr_height)",
         "coalesce(anchr_height, output_height) AS block_height",
         "nvl2(anchr_height, 'transaction', 'output') AS height_source",

@@ -14,6 +14,9 @@ from chainfold.storage.scratch import Scratch
 # Stored logs count from their contract's start height on, that height included.
 FROM_START = "block_height >= start_height"
 
+# In a store, a log that was taken from an output has passed its start by that output's height.
+STORED_FROM_START = f"({FROM_START} OR output_id IS NOT NULL AND start_height IS NOT NULL)"
+
 
 def as_logs(raw_logs: DataFrame) -> DataFrame:
     """The rows of a raw log table under the names that logs have everywhere else."""

@@ -1,14 +1,17 @@
 """Indexing a node's outputs into a store."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
+from threading import RLock
 
 from pyspark.sql import DataFrame
 
-from chainfold.functions.sql import one_of
-from chainfold.ingest.appending import Appended, append_logs
-from chainfold.ingest.cursors import tracked_outputs
+from chainfold.functions.sql import literal, one_of
+from chainfold.ingest.appending import Appended, NewEvents, append_logs
+from chainfold.ingest.cursors import SavedCursors, side_by_side, tracked_outputs
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.discovery import discover, extended_registry, register_contracts
 from chainfold.ingest.enrich import (
@@ -20,12 +23,14 @@ from chainfold.ingest.enrich import (
     resolve_times,
     transaction_id,
 )
+from chainfold.ingest.events import stored_logs
+from chainfold.operators.grouping import aggregate
 from chainfold.operators.joins import matching
 from chainfold.operators.numbering import NumberedRows
 from chainfold.rules import RuleSet
-from chainfold.sources.node import Node
+from chainfold.sources.node import LOG_COUNT, Node, outputs_with_logs
 from chainfold.storage.scratch import Scratch
-from chainfold.storage.store import REGISTRY, Store
+from chainfold.storage.store import RAW_LOGS, REGISTRY, Store
 
 logger = logging.getLogger(__name__)
 
@@ -36,50 +41,79 @@ class Indexer:
     """Discovers contracts and appends their raw logs and events. Every method can be run again.
 
     ``clock`` stands in for the current time, which times new contracts and logs of unknown blocks.
+    Threads, such as those of streams, take turns at writing and at changing the rules.
     """
 
     def __init__(self, store: Store, rules: RuleSet, clock: datetime | None = None):
-        store.ensure_tables(rules.tables)
-        self.store, self.rules, self.clock = store, rules, clock
-        self.decoder = Decoder(rules)
+        self.store, self.clock = store, clock
+        self._turn = RLock()
+        self.use_rules(rules)
+
+    def use_rules(self, rules: RuleSet) -> None:
+        """Index by other rules from the next batch on. ``change_rules`` also mends the past."""
+        with self._turn:
+            self.store.ensure_tables(rules.tables)
+            self.rules, self.decoder = rules, Decoder(rules)
 
     def now(self) -> datetime:
         """The current time, unless a clock was given."""
         return self.clock or datetime.now(UTC)
 
+    @contextmanager
+    def writing(self) -> Iterator[Scratch]:
+        """A turn at the store, at whose end the batches that stopped earlier are completed too."""
+        with self._turn, Scratch(self.store.spark) as scratch:
+            yield scratch
+            self._decode_pending(scratch)
+
     def index(self, node: Node) -> Appended:
         """Index all outputs of the node, however late they are."""
-        with Scratch(self.store.spark) as scratch:
+        with self.writing() as scratch:
             found = discover(self.store, self.rules, node.outputs, scratch)
-            return self._append(node, found, scratch)
+            outputs = tracked_outputs(node.outputs, self.rules, self._registry(found))
+            return self._append(outputs, node, found, scratch)
 
     def poll(self, node: Node) -> Appended:
-        """Index only the outputs above the greatest height that is stored for their contract."""
-        with Scratch(self.store.spark) as scratch:
-            found = discover(self.store, self.rules, node.outputs, scratch)
-            return self._append(node, found, scratch, beyond=self.store.settled_logs())
+        """Search above the discovery mark for contracts, and read each one above its cursor."""
+        store = self.store
+        with self.writing() as scratch:
+            cursors, last_id = SavedCursors(store, self.rules), store.last_id(RAW_LOGS)
+            unsearched = outputs_with_logs(node.outputs, cursors.discovery_mark)
+            newest = f"coalesce(max(block_height), {literal(cursors.discovery_mark)})"
+            (mark,) = unsearched.selectExpr(newest).first()
+            found = discover(store, self.rules, unsearched, scratch)
+            unread = cursors.unread(node.outputs, self._registry(found), scratch)
+            node = _narrowed(node, unread, scratch)
+            appended = self._append(node.outputs, node, found, scratch)
+            added = store.read(RAW_LOGS, appended.heights if appended.logs else {})
+            cursors.advance(_reads(node.outputs, found, added.where(f"id > {last_id}")), mark)
+            return appended
+
+    def index_arrivals(
+        self, arrivals: DataFrame, node: Node, searched: DataFrame | None = None
+    ) -> Appended:
+        """Index newly arrived outputs, and the node's history of the contracts they announce.
 
-    def index_arrivals(self, arrivals: DataFrame, node: Node) -> Appended:
-        """Index newly arrived outputs, and the node's history of the contracts they announce."""
-        with Scratch(self.store.spark) as scratch:
-            found = discover(self.store, self.rules, arrivals, scratch)
+        With ``searched``, announcements are looked for in those outputs instead.
+        """
+        with self.writing() as scratch:
+            searched = arrivals if searched is None else searched
+            found = discover(self.store, self.rules, searched, scratch)
             if found.total:
                 arrivals = _outputs_of(found, node.outputs).unionByName(arrivals)
-            # Once its size is known, a small batch filters the transactions in their scan.
-            outputs = scratch.stage(arrivals)
-            inputs = outputs.selectExpr("explode(inputs) AS input")
-            wanted = inputs.selectExpr(f"{transaction_id('input')} AS id")
-            transactions = matching(node.transactions, wanted, ["id"])
-            narrowed = replace(node, outputs=outputs, transactions=transactions)
-            return self._append(narrowed, found, scratch)
+            outputs = tracked_outputs(arrivals, self.rules, self._registry(found))
+            node = _narrowed(node, outputs, scratch)
+            return self._append(node.outputs, node, found, scratch)
+
+    def _registry(self, found: NumberedRows) -> DataFrame:
+        return extended_registry(self.store.read(REGISTRY), found.all())
 
     def _append(
-        self, node: Node, found: NumberedRows, scratch: Scratch, beyond: DataFrame | None = None
+        self, tracked: DataFrame, node: Node, found: NumberedRows, scratch: Scratch
     ) -> Appended:
         now = self.now()
-        registry = extended_registry(self.store.read(REGISTRY), found.all())
-        logs = output_logs(tracked_outputs(node.outputs, self.rules, registry, beyond))
-        logs = resolve_times(distinct_logs(resolve_heights(logs, node.transactions)), node, now)
+        logs = distinct_logs(resolve_heights(output_logs(tracked), node.transactions))
+        logs = resolve_times(logs, node, now)
         logs = logs.selectExpr(*LOG_IDENTITY, *OUTPUT_ORDER, "discover_event", "ts")
         appended = append_logs(self.store, self.decoder, logs, OUTPUT_ORDER, scratch)
         # Last, so that a batch that is run again still takes these contracts for new.
@@ -88,6 +122,57 @@ class Indexer:
         logger.info("indexed %s", appended)
         return appended
 
+    def _decode_pending(self, scratch: Scratch) -> None:
+        """A batch stays pending while it has logs of a contract that is not registered yet."""
+        store = self.store
+        for first, last in store.pending_logs:
+            raw_logs = store.read(RAW_LOGS).where(f"id BETWEEN {first} AND {last}")
+            logs = stored_logs(raw_logs, self.rules, store.read(REGISTRY))
+            logs, heights = store.stage_with_heights(logs, scratch)
+            if heights:
+                NewEvents(store, self.decoder, logs, scratch, heights).append()
+            if logs.where("start_height IS NULL").isEmpty():
+                store.settle(first)
+
+
+def _narrowed(node: Node, outputs: DataFrame, scratch: Scratch) -> Node:
+    """A node of some outputs, with only the transactions and block times that they can need.
+
+    Once its size is known, a small batch filters the transactions in their scan.
+    """
+    outputs, own = scratch.stage_measured(
+        outputs, low="min(block_height)", high="max(block_height)"
+    )
+    inputs = outputs.selectExpr("explode(inputs) AS input")
+    wanted = inputs.selectExpr(f"{transaction_id('input')} AS id")
+    transactions, both = scratch.stage_measured(
+        matching(node.transactions, wanted, ["id"]).select("id", "anchr_height"),
+        low=f"least(min(anchr_height), {literal(own['low'])})",
+        high=f"greatest(max(anchr_height), {literal(own['high'])})",
+    )
+    low, high = literal(both["low"]), literal(both["high"])
+    blocks = node.blocks.where(f"block.block_number BETWEEN {low} AND {high}")
+    ranges = node.ranges.where(f"start_block <= {high} AND end_block >= {low}")
+    return Node(outputs, transactions, blocks, ranges)
+
+
+def _reads(outputs: DataFrame, found: NumberedRows, added: DataFrame) -> DataFrame:
+    """Per contract, the heights between which a poll read, and the logs that it read and added."""
+    read = aggregate(
+        outputs.selectExpr(
+            "id", "contract_id", "from_height", "block_height", f"{LOG_COUNT} AS logs"
+        ).distinct(),
+        ["contract_id", "from_height"],
+        "max(block_height) AS next_height",
+        "sum(logs) AS logs_read",
+    )
+    added = aggregate(added, ["contract_address AS contract_id"], "count(*) AS logs_added")
+    contracts = side_by_side(read, added, found.all().selectExpr("contract_id", "true AS is_new"))
+    return contracts.where("logs_read > 0").selectExpr(
+        "contract_id", "is_new IS TRUE AS is_new", "from_height", "next_height", "logs_read",
+        "coalesce(logs_added, 0) AS logs_added",
+    )
+
 
 def _outputs_of(contracts: NumberedRows, outputs: DataFrame) -> DataFrame:
     """A few contracts are named in a filter, so that the scan can skip most of the history."""

@@ -7,14 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chainfold.functions.sql import any_of, literal, quoted
-from chainfold.ingest.cursors import track_with_cursors
+from chainfold.ingest.cursors import newest_heights
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.events import as_logs, stored_logs
+from chainfold.ingest.routing import track
 from chainfold.operators.joins import lookup
 from chainfold.rules import RuleSet
 from chainfold.session import run_together
 from chainfold.storage.scratch import Scratch
-from chainfold.storage.store import RAW_LOGS, REGISTRY, Store
+from chainfold.storage.store import RAW_LOGS, REGISTRY, Heights, Store
 
 logger = logging.getLogger(__name__)
 
@@ -27,14 +28,24 @@ def fill_null_columns(
     Such a row takes every value that its log now decodes to, also in columns that were filled,
     because older rules may have shifted them. A look-back of 0 turns the repair off. ``raw_logs``
     replaces the store's own as the source. Returns the number of changed rows per table.
+
+    Finding each contract's last block reads two narrow columns of all logs. Log texts and event
+    tables are read only in the buckets that some contract's look-back reaches.
     """
     if look_back <= 0:
         return {}
     store.ensure_tables(rules.tables)
-    raw_logs = store.read(RAW_LOGS) if raw_logs is None else raw_logs
-    logs = track_with_cursors(as_logs(raw_logs), rules, store.read(REGISTRY), raw_logs)
-    recent = logs.where(f"block_height >= cursor_height - {look_back}")
-    changed = _decode_again(store, rules, recent, rules.tables, only_gaps=True)
+    with Scratch(store.spark) as scratch:
+        all_logs = store.read(RAW_LOGS) if raw_logs is None else raw_logs
+        tails = scratch.stage(newest_heights(all_logs)).selectExpr(
+            "contract_id", f"cursor_height - {look_back} AS low", "cursor_height AS high"
+        )
+        heights = store.heights_between(tails)
+        nearby = store.read(RAW_LOGS, heights) if raw_logs is None else raw_logs
+        contracts = track(tails, rules, store.read(REGISTRY))
+        recent = lookup(as_logs(nearby), contracts, ["contract_id"], "inner")
+        recent = recent.where("block_height >= low")
+        changed = _decode_again(store, rules, recent, rules.tables, gaps_around=heights)
     logger.info("repaired null columns in %s", changed)
     return changed
 
@@ -45,11 +56,15 @@ def refresh_values(store: Store, rules: RuleSet, tables: Collection[str]) -> dic
     A row whose log is missing or now rejected stays. Returns the number of changed rows per table.
     """
     logs = stored_logs(store.read(RAW_LOGS), rules, store.read(REGISTRY))
-    return _decode_again(store, rules, logs, tables, only_gaps=False)
+    return _decode_again(store, rules, logs, tables)
 
 
 def _decode_again(
-    store: Store, rules: RuleSet, logs: DataFrame, tables: Iterable[str], only_gaps: bool
+    store: Store,
+    rules: RuleSet,
+    logs: DataFrame,
+    tables: Iterable[str],
+    gaps_around: Heights | None = None,
 ) -> dict[str, int]:
     tables = store.filled([table for table in tables if rules.tables[table]])
     if not tables:
@@ -61,19 +76,22 @@ def _decode_again(
     with Scratch(store.spark) as scratch:
         if len(tables) > 1:
             events = scratch.stage(events, "event_table")
-        updates = (partial(_update, store, decoder, events, table, only_gaps) for table in tables)
+        updates = (partial(_update, store, decoder, events, name, gaps_around) for name in tables)
         return dict(zip(tables, run_together(store.spark, updates)))
 
 
-def _update(store: Store, decoder: Decoder, events: DataFrame, table: str, only_gaps: bool) -> int:
+def _update(
+    store: Store, decoder: Decoder, events: DataFrame, table: str, gaps_around: Heights | None
+) -> int:
+    """Correct all rows of a table, or only those with a null column around some heights."""
     decoded = {quoted(name): value for name, value in decoder.columns(table).items()}
     fields = ", ".join(f"{value} AS {name}" for name, value in decoded.items())
     fresh = events.where(f"event_table = {literal(table)}").selectExpr(
         "indexer_log_hash", f"struct({fields}) AS _fresh"
     )
-    stored = store.read(table)
+    stored = store.read(table, gaps_around)
     values = {name: f"_fresh.{name}" for name in decoded}
-    if only_gaps:
+    if gaps_around is not None:
         stored = stored.where(any_of(f"{name} IS NULL" for name in decoded))
         values = {name: f"coalesce({value}, {name})" for name, value in values.items()}
     differing = lookup(stored, fresh, ["indexer_log_hash"], "inner").where(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from chainfold.ingest.appending import Appended, NewEvents
 from chainfold.ingest.decoding import Decoder
-from chainfold.ingest.events import FROM_START, stored_logs
+from chainfold.ingest.events import FROM_START, STORED_FROM_START, stored_logs
 from chainfold.operators.joins import matching
 from chainfold.rules import RuleSet
 from chainfold.storage.scratch import Scratch
@@ -38,10 +38,11 @@ def replay(
     ``tables`` narrows the replay, and ``raw_logs`` replaces the store's own as its source.
     """
     store.ensure_tables(rules.tables)
+    counts_as_event = FROM_START if raw_logs is not None else STORED_FROM_START
     if raw_logs is None:
         raw_logs = store.read(RAW_LOGS)
     decoder = Decoder(rules, tables)
-    logs = stored_logs(raw_logs, rules, store.read(REGISTRY)).where(FROM_START)
+    logs = stored_logs(raw_logs, rules, store.read(REGISTRY)).where(counts_as_event)
     if tables is not None:
         logs = decoder.candidates(logs)
     events = NewEvents(store, decoder, logs, scratch)

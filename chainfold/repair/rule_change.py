@@ -1,7 +1,7 @@
 """Bringing a store that was indexed under old rules in line with new ones."""
 
 from collections import Counter
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -14,18 +14,9 @@ from chainfold.repair.columns import refresh_values
 from chainfold.repair.replay import replay
 from chainfold.rules import RuleSet
 from chainfold.sources.node import Node
-from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import REGISTRY
 
 
-@dataclass(frozen=True)
-class RuleChange:
-    """The ``indexer`` for the new rules, and per event table the rows before, added and changed."""
-
-    indexer: Indexer
-    report: DataFrame
-
-
 def affected_tables(old: RuleSet, new: RuleSet) -> list[str]:
     """The tables whose logs the new rules may route or decode differently."""
     return [
@@ -36,37 +27,38 @@ def affected_tables(old: RuleSet, new: RuleSet) -> list[str]:
     ]
 
 
-def change_rules(current: Indexer, rules: RuleSet, node: Node) -> RuleChange:
-    """Switch to new rules, touching only the tables and the history that they affect.
+def change_rules(indexer: Indexer, rules: RuleSet, read_node: Callable[[], Node]) -> DataFrame:
+    """Switch an indexer to new rules, touching only the tables and the history that they affect.
 
     Stored rows get the values of added columns and layouts, stored logs of added types become
-    rows, and the node's history is fetched for contracts and heights that were not tracked. Rules
-    that do not fit the store are refused before anything changes. Running it again is harmless.
+    rows, and the node's history is fetched for contracts and heights that were not tracked. A
+    stream on the indexer waits meanwhile and goes on under the new rules. Rules that do not fit
+    the store are refused before anything changes, and running it again is harmless.
+
+    Returns the rows of each event table before, and how many were added and changed.
     """
-    store = current.store
-    indexer = Indexer(store, rules, current.clock)
-    before = store.envelopes(rules.tables)
-    affected = affected_tables(current.rules, rules)
-    changed = refresh_values(store, rules, affected)
-    added: Counter[str] = Counter()
-    if affected:
-        with Scratch(store.spark) as scratch:
-            added.update(replay(store, rules, scratch, affected).counts.events)
-    skipped = (
-        track(node.outputs, current.rules, store.read(REGISTRY))
-        .where("(block_height > start_height) IS NOT TRUE")
-        .drop("discover_event", "start_height")
-    )
-    added.update(indexer.index(replace(node, outputs=skipped)).events)
+    store = indexer.store
+    with indexer.writing() as scratch:
+        successor, node = Indexer(store, rules, indexer.clock), read_node()
+        before = store.envelopes(rules.tables)
+        affected = affected_tables(indexer.rules, rules)
+        changed = refresh_values(store, rules, affected)
+        added = Counter(replay(store, rules, scratch, affected).counts.events if affected else {})
+        skipped = (
+            track(node.outputs, indexer.rules, store.read(REGISTRY))
+            .where("(block_height > start_height) IS NOT TRUE")
+            .drop("discover_event", "start_height")
+        )
+        added.update(successor.index_arrivals(skipped, node, searched=node.outputs).events)
+        indexer.use_rules(rules)
 
     tables = listed(store.spark, "event_table", rules.tables)
     counts = aggregate(
         stack_rows(tables, before), ["event_table"], "count(indexer_id) AS rows_before"
     )
-    report = counts.selectExpr(
+    return counts.selectExpr(
         "*",
         f"coalesce({translate('event_table', added, 'bigint')}, 0) AS rows_added",
         f"coalesce({translate('event_table', changed, 'bigint')}, 0) AS rows_changed",
         "rows_before + rows_added AS rows_after",
     )
-    return RuleChange(indexer, report)

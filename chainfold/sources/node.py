@@ -11,6 +11,7 @@ USABLE = "block_height IS NOT NULL AND contract_id IS NOT NULL"
 
 _OUTPUT_SCHEMA = ddl(TABLES["contract_outputs"])
 _LOGS = "array_compact(flatten(array_compact(results.logs)))"
+LOG_COUNT = f"size({_LOGS})"
 _STRICT_JSON = (
     "map('columnNameOfCorruptRecord', 'damage', 'allowSingleQuotes', 'false',"
     " 'allowNonNumericNumbers', 'false')"
@@ -56,9 +57,10 @@ def read_json_outputs(spark: SparkSession, path: str) -> JsonOutputs:
     )
 
 
-def outputs_with_logs(outputs: DataFrame, after: int) -> DataFrame:
-    """The usable outputs strictly above a height that carry at least one log."""
-    return outputs.where(f"{USABLE} AND block_height > {literal(after)} AND size({_LOGS}) > 0")
+def outputs_with_logs(outputs: DataFrame, after: int | None) -> DataFrame:
+    """The usable outputs that carry at least one log, strictly above a height if one is given."""
+    recent = "true" if after is None else f"block_height > {after}"
+    return outputs.where(f"{USABLE} AND {recent} AND {LOG_COUNT} > 0")
 
 
 def output_sizes(outputs: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from chainfold.ingest.events import FROM_START
 from chainfold.ingest.indexer import Indexer
 from chainfold.ingest.routing import track
 from chainfold.operators.grouping import first_per_key
-from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import REGISTRY
 from chainfold.streaming.queries import for_each_batch
 
@@ -72,7 +71,7 @@ def stream_frames(
     store, reports = indexer.store, indexer.store.reports
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(store.spark) as scratch:
+        with indexer.writing() as scratch:
             read, seen = scratch.stage_measured(read_frames(batch), faults=f"count_if({_IS_FAULT})")
             if seen["faults"] and batch_id != reports.progress.get(progress):
                 logger.warning("%d of %d frames are faulty", seen["faults"], seen["count"])

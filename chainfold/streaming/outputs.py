@@ -23,7 +23,8 @@ def stream_outputs(
     ``read_node`` is called for each batch. It gives the lookups, and all outputs that have arrived
     so far, from which the history of a newly discovered contract is taken. A transaction should
     arrive before its outputs, since its height is part of a log's identity. ``refresh`` runs after
-    each batch, for instance to publish views again.
+    each batch, for instance to publish views again. Each batch uses the rules that the indexer has
+    at that time.
     """
 
     def index(batch: DataFrame, _: int) -> None:

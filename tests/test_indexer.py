@@ -1,15 +1,18 @@
 """Indexing hand-made outputs: reruns, stops halfway, cursors and changed rules."""
 
+import re
 from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
 
+from chainfold.ingest.appending import BEYOND_PARSER
 from chainfold.ingest.enrich import output_logs, resolve_heights, resolve_times
 from chainfold.ingest.indexer import Indexer
 from chainfold.repair.rule_change import change_rules
 from chainfold.rules import Field, InvalidRules, RuleSet
 from chainfold.sources.node import output_sizes, outputs_with_logs, read_json_outputs
+from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store
 from tests.builders import (
     ANNOUNCEMENT,
@@ -98,6 +101,39 @@ def test_a_poll_reads_beyond_the_cursor_and_indexing_also_behind_it(spark, store
     assert rows_of(store.read("ticks"), "indexer_id", "price") == [(1, 1), (2, 3), (3, 2)]
 
 
+def test_a_later_poll_scans_only_above_the_mark_and_the_cursors(
+    spark, store, tmp_path, settings, monkeypatch, capsys
+):
+    def poll(*outputs):
+        source, path = node(spark, outputs), str(tmp_path / "outputs")
+        source.outputs.write.parquet(path, mode="append")
+        Indexer(store, RULES, CLOCK).poll(replace(source, outputs=spark.read.parquet(path)))
+
+    poll(output("a", 50, "beacon", "tick|1"), output("b", 900, "token", ANNOUNCEMENT))
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    stage = Scratch.stage
+    monkeypatch.setattr(Scratch, "stage", lambda *given: given[1].explain() or stage(*given))
+    early = output("d", 7, "fresh", transfer("", "ann", 5))
+    poll(output("c", 60, "beacon", "tick|2"), early, output("e", 901, "fresh", ANNOUNCEMENT))
+    capsys.readouterr()
+    poll(output("f", 902, "beacon", "tick|3"))
+
+    scans = re.findall(r"FileScan parquet .*/outputs\].*", capsys.readouterr().out)
+    bounds = [re.search(r"GreaterThan\(block_height,(\d+)\)", scan)[1] for scan in scans]
+    assert bounds == ["901", "60"]
+    assert rows_of(store.reports.read("polls").where("poll_no > 1")) == [
+        (2, "beacon", False, 50, 60, 1, 1, 901),
+        (2, "fresh", True, 0, 901, 2, 2, 901),
+        (3, "beacon", False, 60, 902, 1, 1, 902),
+    ]
+
+
+def test_a_log_that_is_nested_too_deeply_is_quarantined(spark, store):
+    deep = transfer("", "ann", 5)[:-1] + ',"memo":' + "[" * 1100 + "]" * 1100 + "}"
+    Indexer(store, RULES, CLOCK).index(node(spark, [output("a", 20, "token", ANNOUNCEMENT, deep)]))
+    assert rows_of(store.read(QUARANTINE), "log", "bad_columns") == [(deep, [BEYOND_PARSER])]
+
+
 def test_changed_rules_bring_history_rows_and_values(spark, store):
     logs = ("tick|1|on=yes", "tick|2|on=junk", "tick|3", "tock|4")
     source = node(spark, [output("a", 20, "beacon", *logs), output("b", 5, "other", "tick|5")])
@@ -105,18 +141,18 @@ def test_changed_rules_bring_history_rows_and_values(spark, store):
     old.index(source)
     with pytest.raises(InvalidRules):
         retyped = replace(TICK, fields=(Field("price", "string", "1"),))
-        change_rules(old, RuleSet([retyped]), source)
+        change_rules(old, RuleSet([retyped]), lambda: source)
 
     rules = RuleSet([
         replace(TICK, fields=(*TICK.fields, Field("on", "boolean", "2"))),
         piped("tock", "tocks", address="beacon"),
         replace(TICK, address="other", from_block_height=None),
     ])
-    change = change_rules(old, rules, source)
-    assert rows_of(change.report) == [("ticks", 3, 1, 1, 4), ("tocks", 0, 1, 0, 1)]
+    report = change_rules(old, rules, lambda: source)
+    assert rows_of(report) == [("ticks", 3, 1, 1, 4), ("tocks", 0, 1, 0, 1)]
     expected = [(1, True), (2, None), (3, None), (5, None)]
     assert rows_of(store.read("ticks"), "price", "`on`") == expected
-    again = change_rules(old, rules, source).report
+    again = change_rules(Indexer(store, RuleSet([TICK]), CLOCK), rules, lambda: source)
     assert rows_of(again, "rows_added", "rows_changed") == [(0, 0), (0, 0)]
 
 

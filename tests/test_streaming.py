@@ -7,6 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chainfold.ingest.indexer import Indexer
+from chainfold.repair.rule_change import change_rules
+from chainfold.rules import Field, InvalidRules, RuleSet
+from chainfold.session import STATE_SETTINGS, sibling_session
 from chainfold.sources.export import Export
 from chainfold.storage.results import Results
 from chainfold.storage.store import RAW_LOGS, REGISTRY, Store
@@ -18,10 +21,12 @@ from tests.builders import (
     ANNOUNCEMENT,
     CLOCK,
     RULES,
+    TICK,
     frame,
     logged,
     node,
     output,
+    piped,
     raw_log,
     rows_of,
     table,
@@ -102,6 +107,54 @@ def test_frames_are_stored_once_and_faults_reported(spark, store, arrive, tmp_pa
     assert faults == [(3, "error"), (4, "unreadable"), (5, "unreadable")]
 
 
+def test_a_frame_completes_a_stopped_poll_and_hides_none_of_it(
+    spark, store, arrive, tmp_path, monkeypatch
+):
+    indexer, append = Indexer(store, RULES, CLOCK), Store.append
+    ticks = output("a", 20, "beacon", "tick|1", "tick|2")
+    source = node(spark, [ticks, output("b", 30, "token", ANNOUNCEMENT, transfer("", "ann", 5))])
+
+    def append_only_logs(self, name, rows):
+        if name != RAW_LOGS:
+            raise InterruptedError
+        append(self, name, rows)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Store, "append", append_only_logs)
+        indexer.poll(source)
+    frames = arrive("pushed_frames", (1, pushed("tick|3", blockHeight=99)))
+    stream_frames(frames, indexer, str(tmp_path / "progress")).awaitTermination()
+    assert rows_of(store.read("ticks"), "price") == [(1,), (2,), (3,)]
+    indexer.poll(source)
+    assert rows_of(store.read("ticks"), "price") == [(1,), (2,), (3,)]
+    assert rows_of(store.read("token_transfer"), "amount") == [(5,)]
+    assert (store.read(RAW_LOGS).count(), store.pending_logs) == (5, [])
+
+
+def test_a_running_stream_takes_new_rules(spark, store, arrive, tmp_path):
+    indexer = Indexer(store, RuleSet([TICK]), CLOCK)
+
+    def read_node():
+        outputs = Export(spark, str(tmp_path)).table("contract_outputs")
+        return replace(node(spark, []), outputs=outputs)
+
+    outputs = arrive("contract_outputs", output("a", 20, "beacon", "tick|1", "tock"))
+    query = stream_outputs(outputs, indexer, read_node, str(tmp_path / "progress"), "0 seconds")
+    try:
+        query.processAllAvailable()
+        with pytest.raises(InvalidRules):
+            retyped = replace(TICK, fields=(Field("price", "string", "1"),))
+            change_rules(indexer, RuleSet([retyped]), read_node)
+        change_rules(indexer, RuleSet([piped("tock", "tocks", address="beacon")]), read_node)
+        arrive("contract_outputs", output("b", 21, "beacon", "tick|2", "tock"))
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(store.read("tocks"), "indexer_output_hash") == [("a",), ("b",)]
+    assert rows_of(store.read("ticks"), "price") == [(1,)]
+
+
 def test_a_subscriber_gets_each_row_once(spark, store, tmp_path, monkeypatch):
     store.ensure_tables({"notes": {}})
 
@@ -179,3 +232,28 @@ def test_a_sale_waits_for_its_listing(spark, arrive, tokens, sample, tmp_path):
     for number, (log, expected) in enumerate(zip(logs, [[], [(1, 3, True)]])):
         view.catch_up(arrive(RAW_LOGS, raw_log(number, 9_000_000, rules.address_of("market"), log)))
         assert rows_of(view.read(), "listing_id", "amount", "active") == expected
+
+
+def test_huge_live_balances_are_kept_in_rocksdb_on_any_session(spark, arrive, tokens, tmp_path):
+    provider, rocksdb = next(iter(STATE_SETTINGS.items()))
+    plain = sibling_session(spark, {provider: rocksdb.replace("RocksDB", "HDFSBacked")})
+    view = live.LiveView(plain, str(tmp_path / "view"), live.TOKEN_BALANCES, RULES, tokens)
+    mint, burn = transfer("", "ann", 9 * 10**31), transfer("ann", "", 9 * 10**31)
+    batches = [[("t1", mint), ("t1", mint), ("t2", transfer("", "bo", 1))], [("t1", burn)]]
+    for first, logs, balance in zip((0, 10), batches, (None, 9 * 10**31)):
+        view.catch_up(arrive(RAW_LOGS, *(raw_log(n, 5, *log) for n, log in enumerate(logs, first))))
+        assert rows_of(view.read()) == [("t1", "ann", balance), ("t2", "bo", 1)]
+    assert any(tmp_path.glob("view/_progress/fold/state/**/*.changelog"))
+
+
+def test_live_reserves_count_a_swap_that_came_before_its_pool(spark, arrive, sample, tmp_path):
+    def pools():
+        return table(spark, "discovered_contracts", [(1, "pool", "pool_init")])
+
+    rules = Export(spark, sample).rules
+    view = live.LiveView(spark, str(tmp_path / "view"), live.POOL_LIQUIDITY, rules, pools)
+    logs = ["add_liq|ann|1000|2000|100", "swap|x|y|50|90|bo", "pool_init|x|y|30"]
+    logs = [raw_log(number, 9_000_000, "pool", log) for number, log in enumerate(logs)]
+    for batch, reserves in ((logs[:2], (1000, 2000)), (logs[2:], (1050, 1910))):
+        view.catch_up(arrive(RAW_LOGS, *batch))
+        assert rows_of(view.read()) == [("pool", *reserves, 100)]
