@@ -3,20 +3,22 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from chainfold.ingest import audits
 from chainfold.operators.reads import PUBLIC_PAGE_CAP
+from chainfold.plans.events import LogEvents
 from chainfold.plans.materialize import materialize
+from chainfold.repair.findings import event_table_findings
 from chainfold.repair.layout import EIGHT_TOKEN_FEE, fill_layout
 from chainfold.repair.legacy_pools import legacy_calls, merge_legacy_calls
 from chainfold.repair.opening_balances import reconcile_deposits, state_balances
+from chainfold.repair.release import release_quarantine
 from chainfold.repair.replay import replay
-from chainfold.service import Service, Settings
+from chainfold.service import DEFAULT_BATCH_BYTES, Service, Settings
 from chainfold.session import build_session
 from chainfold.sources.export import STORED_EVENT_TABLES
 from chainfold.storage.database import DatabaseTable
@@ -24,7 +26,6 @@ from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import DEFAULT_BUCKET_BLOCKS, QUARANTINE, RAW_LOGS, REGISTRY
 from chainfold.streaming.frames import stream_frames
-from chainfold.streaming.outputs import stream_outputs
 from chainfold.streaming.subscriptions import Subscription
 from chainfold.views import VIEWS
 
@@ -49,20 +50,17 @@ def _poll(service: Service, _: argparse.Namespace) -> None:
 
 def _stream(service: Service, arguments: argparse.Namespace) -> None:
     """Index output files as they arrive, and with a target publish views after each batch."""
-    query = stream_outputs(
-        service.source.stream("contract_outputs"),
-        service.indexer,
-        service.source.node,
-        progress=f"{service.settings.store}/_progress/outputs",
-        interval=arguments.every,
-        refresh=partial(_materialize, service, arguments) if arguments.target else None,
-    )
-    query.awaitTermination()
+
+    def publish() -> None:
+        if arguments.target:
+            _materialize(service, arguments)
+
+    service.stream(arguments.every, publish).awaitTermination()
 
 
 def _stream_frames(service: Service, arguments: argparse.Namespace) -> None:
     """Ingest files of pushed frames as they arrive."""
-    frames = service.source.stream("pushed_frames")
+    frames = service.source.stream("pushed_frames", maxBytesPerTrigger=arguments.batch_bytes)
     progress = f"{service.settings.store}/_progress/frames"
     stream_frames(frames, service.indexer, progress, arguments.every).awaitTermination()
 
@@ -78,6 +76,13 @@ def _replay(service: Service, _: argparse.Namespace) -> None:
         print(replay(service.store, service.indexer.rules, scratch).counts)
 
 
+def _release(service: Service, _: argparse.Namespace) -> None:
+    """Move the quarantined logs that the present rules accept into their event tables."""
+    with Scratch(service.spark) as scratch:
+        outcomes = release_quarantine(service.store, service.indexer.rules, scratch)
+        _show(outcomes.groupBy("outcome", "event_table").count())
+
+
 def _fill_fees(service: Service, _: argparse.Namespace) -> None:
     """Fill the fee rows of the eight-token layout that older rules stored empty."""
     with Scratch(service.spark) as scratch:
@@ -112,6 +117,16 @@ def _audit(service: Service, arguments: argparse.Namespace) -> None:
         results.publish("coverage", audits.coverage(raw_logs, rules, registry, scratch))
 
 
+def _verify(service: Service, arguments: argparse.Namespace) -> None:
+    """Publish where some event tables differ from what their raw logs decode to."""
+    store, rules = service.store, service.indexer.rules
+    decoded = LogEvents(store.read(RAW_LOGS), rules, lambda: store.read(REGISTRY))
+    stored = {table: store.read(table) for table in arguments.tables}
+    findings = event_table_findings(replace(service.catalog(), source=decoded), stored)
+    published = Results(service.spark, arguments.target).publish("findings", findings)
+    _show(published.groupBy("event_table", "finding").count())
+
+
 def _materialize(service: Service, arguments: argparse.Namespace) -> None:
     """Publish built-in views as tables."""
     _show(materialize(service.catalog(), Results(service.spark, arguments.target), arguments.only))
@@ -158,10 +173,12 @@ _COMMANDS = {
     "stream-frames": (_stream_frames, _EVERY),
     "reload": (_reload, {"new_rules": {}}),
     "replay": (_replay, {}),
+    "release": (_release, {}),
     "fill-fees": (_fill_fees, {}),
     "backfill-pools": (_backfill_pools, {}),
     "open-balances": (_open_balances, {"seeds": {"nargs": "*", "help": "non-signing accounts"}}),
     "audit": (_audit, _TARGET),
+    "verify": (_verify, {**_TARGET, "tables": {"nargs": "+"}}),
     "materialize": (_materialize, {**_TARGET, **_ONLY}),
     "publish": (_publish, {"table": {}, "url": {"help": "a JDBC address"}, **_FROM_HEIGHT}),
     "subscribe": (_subscribe, {"table": {}, **_TARGET, **_EVERY, **_AFTER}),
@@ -185,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--clock", type=datetime.fromisoformat, help="a fixed time in place of the current one")
     option("--nft-since", type=datetime.fromisoformat, help="hide older NFT collections")
     option("--bucket-blocks", type=int, default=DEFAULT_BUCKET_BLOCKS, help="heights per partition")
+    option("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="of files per stream batch")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

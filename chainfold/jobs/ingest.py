@@ -18,9 +18,20 @@ from chainfold.ingest.discovery import (
 from chainfold.ingest.enrich import output_logs, resolve_heights, resolve_times
 from chainfold.ingest.events import FROM_START, stored_logs, with_event_ids, with_output_logs
 from chainfold.ingest.indexer import Indexer
-from chainfold.jobs.setting import AS_OF, CLOCK, bucket_blocks, catalog, new_store, workspace
+from chainfold.jobs.setting import (
+    AS_OF,
+    CLOCK,
+    NFT_SINCE,
+    bucket_blocks,
+    catalog,
+    new_store,
+    workspace,
+)
 from chainfold.plans.events import LogEvents
+from chainfold.plans.user_views import describe
+from chainfold.repair.replay import replay
 from chainfold.service import Service, Settings
+from chainfold.session import sibling_session
 from chainfold.sources.export import STORED_EVENT_TABLES, Export
 from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch
@@ -28,19 +39,12 @@ from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY
 from chainfold.views.pools import pool_liquidity
 
 LOOK_BACK_BLOCKS = 5000
+DESCRIBED_VIEWS = ("ingest_health", "contract_types", "token_current_paused", "nft_current_paused")
 
 
 def start_service(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Start the indexer on the stored tables and poll once; its health before and after."""
-    settings = Settings(
-        source=folder,
-        store=workspace(spark, target),
-        rules=f"{folder}/event_mappings.parquet",
-        look_back=LOOK_BACK_BLOCKS,
-        clock=CLOCK,
-        bucket_blocks=bucket_blocks(Export(spark, folder)),
-    )
-    service = Service(spark, settings)
+    service = _service(spark, folder, target, LOOK_BACK_BLOCKS)
     service.source.copy_into(service.store, RAW_LOGS, REGISTRY, *STORED_EVENT_TABLES)
     service.start()
     started = service.status("started")
@@ -48,6 +52,17 @@ def start_service(spark: SparkSession, folder: str, target: str | None = None) -
     return started.union(service.status("polled"))
 
 
+def describe_catalog(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Start on the stored logs and their events; what SQL reads in each table and some views."""
+    service = _service(spark, folder, target, look_back=0)
+    export, rules = service.source, service.indexer.rules
+    export.copy_into(service.store, RAW_LOGS, REGISTRY)
+    with Scratch(service.spark) as scratch:
+        replay(service.store, rules, scratch, raw_logs=export.spread(RAW_LOGS))
+    service.start()
+    return describe(service.spark, rules.tables, DESCRIBED_VIEWS)
+
+
 def index_outputs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Index all outputs into empty log and event tables; each raw log and what became of it."""
     export = Export(spark, folder)
@@ -157,3 +172,17 @@ def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     raw_logs, registry = export.spread(RAW_LOGS), export.table(REGISTRY)
     return audits.coverage(raw_logs, export.rules, registry, Scratch(spark))
+
+
+def _service(spark: SparkSession, folder: str, target: str | None, look_back: int) -> Service:
+    """A service in a session of its own, so that its names replace none of the caller's."""
+    settings = Settings(
+        source=folder,
+        store=workspace(spark, target),
+        rules=f"{folder}/event_mappings.parquet",
+        look_back=look_back,
+        clock=CLOCK,
+        nft_since=NFT_SINCE,
+        bucket_blocks=bucket_blocks(Export(spark, folder)),
+    )
+    return Service(sibling_session(spark), settings)

@@ -2,16 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainfold.ingest.appending import quarantine
+from chainfold.ingest.audits import rejected_logs
 from chainfold.ingest.indexer import Indexer
 from chainfold.jobs.ingest import LOOK_BACK_BLOCKS
-from chainfold.jobs.setting import CLOCK, new_store
+from chainfold.jobs.setting import CLOCK, catalog, new_store
 from chainfold.operators.joins import lookup
 from chainfold.repair import legacy_pools
 from chainfold.repair.calls import call_payloads
 from chainfold.repair.columns import fill_null_columns
+from chainfold.repair.findings import event_table_findings
 from chainfold.repair.layout import EIGHT_TOKEN_FEE, fill_layout
 from chainfold.repair.opening_balances import DEPOSITS, reconcile_deposits, state_balances
+from chainfold.repair.release import release_quarantine
 from chainfold.repair.replay import replay
+from chainfold.sources.config import read_rules
 from chainfold.sources.export import STORED_EVENT_TABLES, Export
 from chainfold.sources.schemas import FEE_COLUMNS
 from chainfold.storage.scratch import Scratch
@@ -23,6 +28,30 @@ SEED_ACCOUNTS = ("acct:reserve.desk",)
 _FEES = "pool_fee"
 
 
+def audit_event_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What the stored fees and deposits lack, repeat or have wrong, judged by the raw logs."""
+    export = Export(spark, folder)
+    stored = {table: export.table(name) for table, name in STORED_EVENT_TABLES.items()}
+    return event_table_findings(catalog(spark, folder), stored)
+
+
+def release_quarantined_logs(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
+    """Decode the stored logs by the earlier rules, then try their rejects with the present ones."""
+    export = Export(spark, folder)
+    rules, earlier = export.rules, read_rules(spark, f"{folder}/earlier_mappings.parquet")
+    store = new_store(export, RAW_LOGS, REGISTRY, target=target)
+    raw_logs = export.spread(RAW_LOGS)
+    with Scratch(spark) as scratch:
+        replay(store, earlier, scratch, raw_logs=raw_logs)
+    # A replay passes over the logs below a start height, which other rules may lower.
+    latest_start = max((rule.from_block_height or 0 for rule in earlier), default=0)
+    early = raw_logs.where(f"block_height < {latest_start}")
+    quarantine(store, rejected_logs(early, earlier, store.read(REGISTRY)))
+    return release_quarantine(store, rules, Scratch(spark))
+
+
 def replay_raw_logs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Insert the events of the stored raw logs that their tables lack; one row for each."""
     export = Export(spark, folder)

@@ -2,7 +2,8 @@
 
 ``<job>.sql`` is one query over the exported tables and over the named steps in ``steps/``. A line
 ``-- with <step> as <other>`` puts one step in another's place, which lets the decoding steps run on
-other logs, rules or registries. The SQL is written for clarity and makes no attempt to scale.
+other logs, rules or registries; in a step, it holds for that step alone. The SQL is written for
+clarity and makes no attempt to scale.
 """
 
 import re
@@ -33,7 +34,11 @@ def with_steps(query: str, own_steps: Mapping[str, str] | None = None) -> str:
 
     def include(text: str) -> None:
         for name in _RELATION.findall(text):
-            if name in steps and name not in needed:
+            if name not in steps or name in needed:
+                continue
+            if _REPLACEMENT.search(steps[name]):
+                needed[name] = with_steps(steps[name])
+            else:
                 include(steps[name])
                 needed[name] = steps[name]
 

@@ -1,17 +1,26 @@
-"""Users' own Spark SQL over event tables, built-in views and their earlier views."""
+"""Tables and views under their names in Spark SQL, and users' own views on top of them."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
+from dataclasses import replace
+from functools import partial
+from itertools import batched
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from chainfold.functions.sql import quoted
-from chainfold.plans.catalog import Catalog
-from chainfold.rules import NotConfigured
+from chainfold.functions.sql import literal, quoted
+from chainfold.operators.grouping import stack_rows
+from chainfold.plans.catalog import Catalog, View
+from chainfold.plans.events import ATTRIBUTES
+from chainfold.rules import NotConfigured, RuleSet
+from chainfold.session import run_together
 from chainfold.storage.store import RAW_LOGS, REGISTRY
 from chainfold.views import VIEWS
 
+SYSTEM_TABLES = (RAW_LOGS, REGISTRY)
+
 _CREATE_VIEW = re.compile(r"\A\s*CREATE\s+(OR\s+REPLACE\s+)?VIEW\s+\S+\s+AS\b", re.IGNORECASE)
 
 
@@ -23,23 +32,60 @@ class InvalidView(ValueError):
         self.name = name
 
 
-def expose(catalog: Catalog, statements: Iterable[str]) -> None:
-    """Make the tables and built-in views that some SQL mentions readable under their names.
+def check_names(rules: RuleSet, user_views: Iterable[str] = ()) -> None:
+    """Refuse a view, built in or not, that has the name of a table. SQL ignores letter case."""
+    tables = {name.lower() for name in (*SYSTEM_TABLES, *rules.tables)}
+    for name in (*VIEWS, *user_views):
+        if name.lower() in tables:
+            raise InvalidView(name, "a table has this name")
+
+
+def expose(spark: SparkSession, catalog: Catalog, mentioned_in: str | None = None) -> None:
+    """Make all tables and built-in views readable under their names, or those that SQL mentions.
 
-    Only those are planned, and they show what the catalog holds at this moment.
+    They show what the catalog holds at this moment. Views of apps without rules are left out.
     """
-    mentioned = set(re.findall(r"\w+", " ".join(statements).lower()))
-    for name in mentioned & {RAW_LOGS, REGISTRY}:
-        catalog.table(name).createOrReplaceTempView(name)
-    for name in mentioned & VIEWS.keys():
-        try:
-            VIEWS[name](catalog).createOrReplaceTempView(name)
-        except NotConfigured:
-            # Its app is not configured, so the word must mean something else.
-            continue
-    for name in catalog.rules.tables:
-        if name.lower() in mentioned:
-            catalog.events(name).createOrReplaceTempView(name)
+    planned: dict[View, DataFrame] = {}
+
+    def planned_once(build: View, reading: Catalog) -> DataFrame:
+        return planned[build] if build in planned else planned.setdefault(build, build(reading))
+
+    def define(name: str, read: Callable[[], DataFrame]) -> None:
+        with suppress(NotConfigured):
+            read().createOrReplaceTempView(name)
+
+    remembering = replace(catalog, resolver=planned_once)
+    readers = {
+        **{name: partial(catalog.table, name) for name in SYSTEM_TABLES},
+        **{name: partial(catalog.events, name) for name in catalog.rules.tables},
+        **{name: partial(view, remembering) for name, view in VIEWS.items()},
+    }
+    if mentioned_in is not None:
+        words = set(re.findall(r"\w+", mentioned_in.lower()))
+        readers = {name: read for name, read in readers.items() if name.lower() in words}
+    run_together(spark, (partial(define, *entry) for entry in readers.items()))
+
+
+def describe(spark: SparkSession, event_tables: Iterable[str], views: Iterable[str]) -> DataFrame:
+    """What SQL reads under the names of the tables and some views: rows, and an event's columns."""
+
+    def counted(name: str, kind: str, has_data_columns: bool = False) -> DataFrame:
+        rows = spark.table(quoted(name))
+        own = ", ".join(map(literal, sorted(set(rows.columns) - set(ATTRIBUTES))))
+        columns = f"array({own})" if has_data_columns else "NULL"
+        return rows.selectExpr(
+            f"{literal(name)} AS name", f"'{kind}' AS kind", "count(*) AS row_count",
+            f"CAST({columns} AS array<string>) AS data_columns",
+        )
+
+    entries = [partial(counted, name, "table") for name in SYSTEM_TABLES]
+    entries += [partial(counted, name, "table", has_data_columns=True) for name in event_tables]
+    entries += [partial(counted, name, "view") for name in views]
+    parts = run_together(spark, entries)
+    # In pairs, because each union analyses all that it is made of again.
+    while len(parts) > 1:
+        parts = [stack_rows(*pair) for pair in batched(parts, 2)]
+    return parts[0]
 
 
 def define_views(spark: SparkSession, catalog: Catalog, views: Mapping[str, str]) -> None:
@@ -47,7 +93,8 @@ def define_views(spark: SparkSession, catalog: Catalog, views: Mapping[str, str]
 
     A definition is a query, with or without ``CREATE VIEW name AS`` before it.
     """
-    expose(catalog, views.values())
+    check_names(catalog.rules, views)
+    expose(spark, catalog, " ".join(views.values()))
     for name, text in views.items():
         query = _CREATE_VIEW.sub("", text)
         try:

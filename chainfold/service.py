@@ -1,23 +1,29 @@
 """The indexer as a whole: configuration, start-up repair, polling and reads."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from chainfold.functions.sql import literal
 from chainfold.ingest.appending import Appended
 from chainfold.ingest.indexer import Indexer
 from chainfold.operators.grouping import aggregate, stack_rows
 from chainfold.plans.catalog import Catalog, store_catalog
-from chainfold.plans.user_views import define_views, expose
+from chainfold.plans.user_views import check_names, define_views, expose
 from chainfold.repair.columns import fill_null_columns
 from chainfold.repair.rule_change import change_rules
+from chainfold.rules import RuleSet
 from chainfold.sources.config import read_rules, read_views
 from chainfold.sources.export import Export
 from chainfold.storage.store import DEFAULT_BUCKET_BLOCKS, REGISTRY, Store
+from chainfold.streaming.outputs import stream_outputs
 from chainfold.views.system import ingest_health
 
+DEFAULT_BATCH_BYTES = 2**36
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -25,7 +31,8 @@ class Settings:
 
     ``look_back`` is how many recent blocks of each contract are repaired at the start, ``clock``
     fixes the current time, and ``nft_since`` hides older NFT collections from the views. A new
-    store partitions its tables by ranges of ``bucket_blocks`` heights.
+    store partitions its tables by ranges of ``bucket_blocks`` heights, and a stream takes about
+    ``batch_bytes`` of files at most in one batch.
     """
 
     source: str
@@ -36,45 +43,73 @@ class Settings:
     clock: datetime | None = None
     nft_since: datetime | None = None
     bucket_blocks: int = DEFAULT_BUCKET_BLOCKS
+    batch_bytes: int = DEFAULT_BATCH_BYTES
 
 
 class Service:
-    """An indexer on one store. Invalid rules are refused before anything is written."""
+    """An indexer on one store. Invalid rules are refused before anything is written.
+
+    Once it is started, every table and view can be read by name in its session, and the names
+    follow what the service stores.
+    """
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark, self.settings = spark, settings
         self.source = Export(spark, settings.source)
-        rules = read_rules(spark, settings.rules)
-        self._user_views = self._read_views()
+        rules, self._user_views = self._read_configuration(settings.rules)
         self.store = Store(spark, settings.store, settings.bucket_blocks)
         self.indexer = Indexer(self.store, rules, settings.clock)
+        self._started = False
 
     def start(self) -> dict[str, int]:
-        """Repair the recent rows that have null columns and define the views.
+        """Repair the recent rows that have null columns, and define all tables and views.
 
         Returns the number of repaired rows per table.
         """
-        repaired = fill_null_columns(self.store, self.indexer.rules, self.settings.look_back)
-        self._define_views()
+        with self.indexer.writing():
+            repaired = fill_null_columns(self.store, self.indexer.rules, self.settings.look_back)
+        self._started = True
+        self.refresh()
         return repaired
 
     def poll(self) -> Appended:
-        """Discover contracts, index what lies beyond each one's cursor, and refresh the views."""
+        """Discover contracts and index what lies beyond each one's cursor."""
         appended = self.indexer.poll(self.source.node())
-        self._define_views()
+        self.refresh()
         return appended
 
+    def stream(
+        self, interval: str | None = None, after_batch: Callable[[], object] = lambda: None
+    ) -> StreamingQuery:
+        """Index output files as they arrive, every ``interval`` or until all are read."""
+
+        def refresh() -> None:
+            self.refresh()
+            after_batch()
+
+        source, settings = self.source, self.settings
+        outputs = source.stream("contract_outputs", maxBytesPerTrigger=settings.batch_bytes)
+        progress = f"{settings.store}/_progress/outputs"
+        return stream_outputs(outputs, self.indexer, source.node, progress, interval, refresh)
+
     def reload(self, rules: str | None = None) -> DataFrame:
         """Read the configuration again, or other rules, and bring the store in line with them.
 
-        Invalid rules leave the old ones in force. Returns the row counts per event table.
+        Running streams take the new rules with their next batch. Invalid rules leave the old ones
+        in force. Returns the row counts per event table.
         """
-        new_rules = read_rules(self.spark, rules or self.settings.rules)
-        user_views = self._read_views()
-        change = change_rules(self.indexer, new_rules, self.source.node())
-        self.indexer, self._user_views = change.indexer, user_views
-        self._define_views()
-        return change.report
+        new_rules, user_views = self._read_configuration(rules or self.settings.rules)
+        report = change_rules(self.indexer, new_rules, self.source.node)
+        self._user_views = user_views
+        self.refresh()
+        return report
+
+    def refresh(self) -> None:
+        """Let all names show what is stored now. Before the start there are none."""
+        if self._started:
+            catalog = self.catalog()
+            expose(self.spark, catalog)
+            define_views(self.spark, catalog, self._user_views)
 
     def catalog(self) -> Catalog:
         """The store's event tables at this moment, for any of the built-in views."""
@@ -83,11 +118,14 @@ class Service:
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL over the tables, the built-in views and users' views."""
-        self._define_views(query)
+        catalog = self.catalog()
+        expose(self.spark, catalog, query)
+        define_views(self.spark, catalog, self._user_views)
         return self.spark.sql(query)
 
     def status(self, phase: str) -> DataFrame:
-        """One row of health figures, with the registered contracts and event tables, as of now."""
+        """One row of health figures, with the registered contracts and readable event tables."""
+        readable = sum(map(self.spark.catalog.tableExists, self.indexer.rules.tables))
         health = ingest_health(self.catalog())
         contracts = self.store.read(REGISTRY).selectExpr("contract_id")
         return aggregate(
@@ -96,13 +134,11 @@ class Service:
             f"{literal(phase)} AS phase",
             *(f"max({figure}) AS {figure}" for figure in health.columns),
             "count(contract_id) AS registered_contracts",
-            f"{len(self.indexer.rules.tables)}L AS event_tables",
+            f"{readable}L AS event_tables",
         )
 
-    def _read_views(self) -> dict[str, str]:
-        return read_views(self.spark, self.settings.views) if self.settings.views else {}
-
-    def _define_views(self, *queries: str) -> None:
-        catalog = self.catalog()
-        expose(catalog, [ingest_health.__name__, *queries])
-        define_views(self.spark, catalog, self._user_views)
+    def _read_configuration(self, rules_path: str) -> tuple[RuleSet, dict[str, str]]:
+        rules = read_rules(self.spark, rules_path)
+        views = read_views(self.spark, self.settings.views) if self.settings.views else {}
+        check_names(rules, views)
+        return rules, views

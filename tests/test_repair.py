@@ -4,6 +4,8 @@ import base64
 import hashlib
 import json
 
+import pytest
+
 from chainfold.functions.numbers import AMOUNT
 from chainfold.ingest.indexer import Indexer
 from chainfold.repair.calls import call_payloads
@@ -11,10 +13,11 @@ from chainfold.repair.columns import fill_null_columns
 from chainfold.repair.layout import Layout, fill_layout
 from chainfold.repair.legacy_pools import legacy_calls, merge_legacy_calls
 from chainfold.repair.opening_balances import DEPOSITS, reconcile_deposits
+from chainfold.repair.release import release_quarantine
 from chainfold.repair.replay import replay
 from chainfold.rules import Field, RuleSet
 from chainfold.sources.export import Export
-from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY
+from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store
 from tests.builders import CLOCK, frame, output, piped, raw_log, rows_of, table
 
 FEE_RULES = RuleSet([
@@ -63,6 +66,29 @@ def test_null_columns_are_filled_within_the_look_back(spark, store):
     assert rows_of(store.read("fees"), "indexer_block_height", "asset", "fee") == expected
 
 
+def test_the_look_back_opens_no_event_file_of_an_old_bucket(spark, store, tmp_path):
+    load_fees(spark, store, [(5, "fee|old|1"), (1000, "fee|x|2")], [(None, None)] * 2)
+    (old,) = tmp_path.glob("store/fees/*=0_*/*.parquet")
+    # The damage is made up for the test: reading this file would fail.
+    old.write_bytes(b"unreadable")
+    assert fill_null_columns(store, FEE_RULES, look_back=100) == {"fees": 1}
+
+
+def test_a_release_survives_a_stop_and_keeps_only_the_rejected(spark, store, scratch, monkeypatch):
+    texts = ["fee|x|1e40|7", "fee|y|1e40|1e40", "fee|z|1e40|8"]
+    load_fees(spark, store, zip((5, 5, 1), texts), [])
+    replay(store, FEE_RULES, scratch)
+    total = Field("total", "numeric", "3")
+    corrected = RuleSet([piped("fee", "totals", total, address="c", from_block_height=2)])
+    with monkeypatch.context() as patched, pytest.raises(AttributeError):
+        patched.delattr(Store, "update")
+        release_quarantine(store, corrected, scratch)
+    outcomes = rows_of(release_quarantine(store, corrected, scratch), "log_id", "outcome")
+    assert outcomes == [(1, "released"), (2, "rejected"), (3, "early")]
+    assert rows_of(store.read("totals"), "total") == [(7,)]
+    assert rows_of(store.read(QUARANTINE), "log_id", "bad_columns") == [(2, ["total"])]
+
+
 def test_a_layout_adds_its_columns_and_leaves_unreadable_rows(spark, store, scratch):
     logs = [(1, "fee|a= x=y|n= 2 "), (2, "fee|a|n="), (3, "fee|a=z|n=junk"), (4, "fee|a=short")]
     load_fees(spark, store, logs, [(7,)] * 4, columns="fee decimal(38,6)")

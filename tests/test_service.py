@@ -1,5 +1,7 @@
 """The service and the command line on a hand-made export."""
 
+from dataclasses import replace
+
 import pytest
 
 from chainfold.cli import main
@@ -7,7 +9,8 @@ from chainfold.plans.user_views import InvalidView, define_views
 from chainfold.rules import InvalidRules
 from chainfold.service import Service, Settings
 from chainfold.storage.results import Results
-from tests.builders import ANNOUNCEMENT, CLOCK, output, raw_log, rows_of, transfer
+from chainfold.views import VIEWS as BUILT_IN_VIEWS
+from tests.builders import ANNOUNCEMENT, CLOCK, logged, output, raw_log, rows_of, transfer
 from tests.made_up import write_export
 
 MAPPINGS = """
@@ -66,6 +69,28 @@ def test_views_follow_polls_and_bad_reloads_change_nothing(spark, configured, tm
     assert rows_of(service.sql("SELECT amount FROM token_transfer")) == [(5,)]
 
 
+def test_every_table_and_view_has_its_own_name_from_the_start(spark, samples, configured, tmp_path):
+    paused = output("a", 5, "new", logged("init_token"), logged("paused", by="ann"))
+    source = write_export(tmp_path / "full", samples / "sf0.001", {"contract_outputs": [paused]})
+    settings = replace(configured, source=str(source), rules=f"{source}/event_mappings.parquet")
+    session = spark.newSession()
+    service = Service(session, settings)
+    service.start()
+    for name in (*service.store.event_tables, *BUILT_IN_VIEWS):
+        assert session.table(name).columns
+    service.poll()
+    assert rows_of(session.sql("SELECT paused FROM token_current_paused")) == [(True,)]
+    assert rows_of(session.sql("SELECT actor FROM token_paused")) == [("ann",)]
+    assert session.sql("SELECT paused FROM nft_current_paused").isEmpty()
+
+
+def test_a_view_cannot_have_the_name_of_a_table(spark, configured, tmp_path):
+    clashing = VIEWS.replace("rich_count", "Token_Started")
+    (tmp_path / "config" / "token_views.yaml").write_text(clashing)
+    with pytest.raises(InvalidView, match="a table has this name"):
+        Service(spark, configured)
+
+
 def test_defining_views_stops_at_the_first_invalid_one(spark, configured):
     views = {"fine": "SELECT 1", "broken": "SELECT nothing FROM fine", "unreached": "SELECT 2"}
     with pytest.raises(InvalidView, match="view broken"):
@@ -78,13 +103,13 @@ def test_commands_take_over_a_store_and_publish_its_views(spark, configured, tmp
     places += ["--rules", configured.rules]
     target = str(tmp_path / "published")
     commands = [["adopt"], ["poll"], ["compact"], ["audit", target]]
-    commands += [["stream", "--target", target]]
+    commands += [["stream", "--target", target], ["release"], ["verify", target, "token_transfer"]]
     for command in commands:
         main([*places, *command])
     published = Results(spark, target)
     assert rows_of(published.read("token_balances")) == [("known", "bo", 7), ("new", "ann", 5)]
     assert rows_of(published.read("coverage"), "sum(logs)") == [(3,)]
-    assert not published.folders("pool_liquidity")
+    assert published.read("findings").isEmpty() and not published.folders("pool_liquidity")
 
     capsys.readouterr()
     main([*places, "sql", "SELECT max(account) FROM token_balances"])
