@@ -59,7 +59,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and whether decoding gives the text back, as ``lossless``.
 
-    Every row is kept, a null text counts as empty, and columns of these names are replaced.
+    Every row is kept and a null text counts as empty. Input columns of these names, or named
+    ``decoded``, give way.
     """
     coded = bpe.round_trip(docs, tokenizer_file(BYTE_TOKENIZER))
     return coded.withColumn("lossless", expr("decoded = coalesce(text, '')")).drop("decoded")
