@@ -132,7 +132,7 @@ def append_logs(
         known, known_count = _stored_ids(store.read(RAW_LOGS, heights), batch, scratch)
 
     added = numbered.total - known_count
-    last_id = store.reserve_logs(numbered.total if added else 0)
+    last_id = store.reserve_logs(numbered.total if added else 0, heights)
     if known_count:
         batch = lookup(batch, known, ["ordinal"])
     else:

@@ -74,6 +74,17 @@ def newest_heights(raw_logs: DataFrame) -> DataFrame:
     return aggregate(raw_logs, _BY_CONTRACT, _CURSOR)
 
 
+def saved_newest_heights(store: Store) -> DataFrame:
+    """``newest_heights`` of a store, kept among its reports and updated from the new logs alone."""
+    saved, table = store.reports, "newest_heights"
+    logs = store.logs_after(saved.progress.get("last_log_id"))
+    known = [saved.read(table)] if saved.folders(table) else []
+    fresh = logs.selectExpr(*_BY_CONTRACT, "block_height AS cursor_height", "id AS last_id")
+    part = saved.write(table, side_by_side(fresh, *known), last_id="max(last_id)")
+    saved.commit([part], last_log_id=part.measures["last_id"])
+    return saved.read_part(part)
+
+
 def track_with_cursors(
     rows: DataFrame, rules: RuleSet, registry: DataFrame, raw_logs: DataFrame
 ) -> DataFrame:
@@ -127,7 +138,7 @@ def poll_progress(
 
 
 def side_by_side(*parts: DataFrame) -> DataFrame:
-    """A full outer join, in one shuffle, of tables that have one row per contract."""
+    """A full outer join by contract in one shuffle. Of several values, the greatest counts."""
     rows = stack_rows(*parts)
     merged = (f"max({name}) AS {name}" for name in rows.columns if name != "contract_id")
     return aggregate(rows, ["contract_id"], *merged)

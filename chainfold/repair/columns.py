@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chainfold.functions.sql import any_of, literal, quoted
-from chainfold.ingest.cursors import newest_heights
+from chainfold.ingest.cursors import newest_heights, saved_newest_heights
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.events import as_logs, stored_logs
 from chainfold.ingest.routing import track
@@ -29,23 +29,21 @@ def fill_null_columns(
     because older rules may have shifted them. A look-back of 0 turns the repair off. ``raw_logs``
     replaces the store's own as the source. Returns the number of changed rows per table.
 
-    Finding each contract's last block reads two narrow columns of all logs. Log texts and event
-    tables are read only in the buckets that some contract's look-back reaches.
+    The first repair of a store reads three narrow columns of all logs to find each contract's last
+    block. Beyond that, only the buckets that have grown or that a look-back reaches are read.
     """
     if look_back <= 0:
         return {}
     store.ensure_tables(rules.tables)
-    with Scratch(store.spark) as scratch:
-        all_logs = store.read(RAW_LOGS) if raw_logs is None else raw_logs
-        tails = scratch.stage(newest_heights(all_logs)).selectExpr(
-            "contract_id", f"cursor_height - {look_back} AS low", "cursor_height AS high"
-        )
-        heights = store.heights_between(tails)
-        nearby = store.read(RAW_LOGS, heights) if raw_logs is None else raw_logs
-        contracts = track(tails, rules, store.read(REGISTRY))
-        recent = lookup(as_logs(nearby), contracts, ["contract_id"], "inner")
-        recent = recent.where("block_height >= low")
-        changed = _decode_again(store, rules, recent, rules.tables, gaps_around=heights)
+    newest = saved_newest_heights(store) if raw_logs is None else newest_heights(raw_logs)
+    tails = newest.selectExpr(
+        "contract_id", f"cursor_height - {look_back} AS low", "cursor_height AS high"
+    )
+    heights = store.heights_between(tails)
+    nearby = store.read(RAW_LOGS, heights) if raw_logs is None else raw_logs
+    contracts = track(tails, rules, store.read(REGISTRY))
+    logs = lookup(as_logs(nearby), contracts, ["contract_id"], "inner").where("block_height >= low")
+    changed = _decode_again(store, rules, logs, rules.tables, gaps_around=heights)
     logger.info("repaired null columns in %s", changed)
     return changed
 

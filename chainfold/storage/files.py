@@ -34,8 +34,8 @@ class Folder:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._new_path(self / name)).getLength()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted names that fit a pattern."""
+    def glob(self, pattern: str, depth: int | None = None) -> list[str]:
+        """The sorted names that fit a pattern. Its slashes tell their ``depth`` by default."""
         root = "".join(f"\\{c}" if c in _GLOB_CHARACTERS else c for c in self.path)
         found = self._fs.globStatus(self._new_path(f"{root}/{pattern}"))
         if not found:
@@ -43,7 +43,7 @@ class Folder:
         # Joined in the JVM, because fetching the paths one by one takes a call for each.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        depth = pattern.count("/") + 1
+        depth = depth or pattern.count("/") + 1
         return sorted("/".join(line.split("/")[-depth:]) for line in listing.split("\n"))
 
     def read(self, name: str) -> bytes:

@@ -191,13 +191,18 @@ class Store:
             state["last_ids"].update({table: before[table] + counts[table] for table in counts})
         return before
 
-    def reserve_logs(self, count: int) -> int:
-        """``reserve_ids`` for raw logs, which are pending from now until they are settled."""
+    def reserve_logs(self, count: int, heights: Heights | None) -> int:
+        """``reserve_ids`` for raw logs, which are pending from now until they are settled.
+
+        Their ``heights`` may be left out only if the table is empty.
+        """
         with self._state.changing() as state:
             before = state["last_ids"].get(RAW_LOGS, 0)
             state["last_ids"][RAW_LOGS] = before + count
             if count:
                 state.setdefault("pending_logs", []).append([before + 1, before + count])
+                newest = dict.fromkeys(map(str, heights or ()), before + count)
+                state.setdefault("last_log_ids", {}).update(newest)
         return before
 
     @property
@@ -210,6 +215,14 @@ class Store:
         with self._state.changing() as state:
             state["pending_logs"] = [ids for ids in self.pending_logs if ids[0] != first_id]
 
+    def logs_after(self, last_id: int | None) -> DataFrame:
+        """The raw logs since this was the greatest stored id, from only the buckets that grew."""
+        if last_id is None:
+            return self.read(RAW_LOGS)
+        last_ids = self._state.current().get("last_log_ids", {})
+        grown = [int(bucket) for bucket, newest in last_ids.items() if newest > last_id]
+        return self._read_buckets(RAW_LOGS, grown).where(f"id > {last_id}")
+
     def settled_logs(self) -> DataFrame:
         """The raw logs, without those of batches that stopped halfway."""
         pending = any_of(f"id BETWEEN {first} AND {last}" for first, last in self.pending_logs)
@@ -307,8 +320,13 @@ class Store:
     ) -> list[str]:
         revisions = self._state.current()["revisions"]
         prefix = next(iter(tables)) if len(tables) == 1 else "*"
+        pattern = f"{prefix}/*=*"
+        if buckets is not None and len(buckets) <= _MAX_PUSHED_RANGES:
+            # A few buckets are asked for by name, so that no table's history is listed.
+            names = {f"{b}_{revisions.get(t, {}).get(str(b), 0)}" for t in tables for b in buckets}
+            pattern = "{" + ",".join(f"{prefix}/{_PART}={name}" for name in names) + "}"
         current = []
-        for folder in self._root.glob(f"{prefix}/*=*"):
+        for folder in self._root.glob(pattern, depth=2):
             table, bucket, revision = _parse(folder)
             wanted = table in tables and (buckets is None or bucket in buckets)
             if wanted and revision == revisions.get(table, {}).get(str(bucket), 0):

@@ -34,7 +34,8 @@ def token_balances(catalog: Catalog) -> DataFrame:
 @view
 def token_supply(catalog: Catalog) -> DataFrame:
     """What was minted and not burned of each token that has transfers."""
-    return aggregate(catalog.events("token_transfer"), ["contract_id"], f"{SUPPLY} AS current_supply")
+    transfers = catalog.events("token_transfer")
+    return aggregate(transfers, ["contract_id"], f"{SUPPLY} AS current_supply")
 
 
 @view

@@ -18,7 +18,7 @@ from chainfold.repair.replay import replay
 from chainfold.rules import Field, RuleSet
 from chainfold.sources.export import Export
 from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store
-from tests.builders import CLOCK, frame, output, piped, raw_log, rows_of, table
+from tests.builders import CLOCK, frame, node, output, piped, raw_log, rows_of, table
 
 FEE_RULES = RuleSet([
     piped("fee", "fees", Field("asset", "string", "1"), Field("fee", "numeric", "2"), address="c")
@@ -66,12 +66,16 @@ def test_null_columns_are_filled_within_the_look_back(spark, store):
     assert rows_of(store.read("fees"), "indexer_block_height", "asset", "fee") == expected
 
 
-def test_the_look_back_opens_no_event_file_of_an_old_bucket(spark, store, tmp_path):
-    load_fees(spark, store, [(5, "fee|old|1"), (1000, "fee|x|2")], [(None, None)] * 2)
-    (old,) = tmp_path.glob("store/fees/*=0_*/*.parquet")
-    # The damage is made up for the test: reading this file would fail.
-    old.write_bytes(b"unreadable")
+def test_a_later_look_back_follows_new_logs_and_opens_no_old_bucket(spark, store, tmp_path):
+    logs = [(5, "fee|old|1"), (700, "fee|x|2"), (850, "fee|y|3"), (1000, "fee|z|4")]
+    load_fees(spark, store, logs, [(None, None)] * 4)
     assert fill_null_columns(store, FEE_RULES, look_back=100) == {"fees": 1}
+    # The damage is made up for the test: reading these files would fail.
+    for name in ("fees", RAW_LOGS):
+        (old,) = tmp_path.glob(f"store/{name}/*=0_*/*.parquet")
+        old.write_bytes(b"unreadable")
+    Indexer(store, FEE_RULES, CLOCK).index(node(spark, [output("a", 1200, "c", "fee|new|5")]))
+    assert fill_null_columns(store, FEE_RULES, look_back=400) == {"fees": 1}
 
 
 def test_a_release_survives_a_stop_and_keeps_only_the_rejected(spark, store, scratch, monkeypatch):
