@@ -73,7 +73,8 @@ def test_case_punctuation_and_the_place_in_a_text_do_not_matter(spark):
 
 def test_text_without_spaces_is_compared_by_character(spark):
     item = "春夏秋冬東西南北上下左右前後"
-    result = find_contamination(documents(spark, [(1, f"一二{item}三")]), benchmark(spark, [(4, item)]))
+    docs = documents(spark, [(1, f"一二{item}三")])
+    result = find_contamination(docs, benchmark(spark, [(4, item)]))
     assert rows_of(result, "overlaps") == [([(2, 14)],)]
 
 
