@@ -24,12 +24,9 @@ from chainfold.llm.batches import (
     with_computed,
 )
 from chainfold.llm.pair_index import GAP, Merges, PairIndex
-from chainfold.llm.pieces import TOKEN_BATCH_BYTES, PieceEncoder, cut_rule_of
-
-# Byte-level vocabularies write a visible Latin-1 byte as itself, and the others from U+0100 on.
-_HIDDEN = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_OF_CHARACTER = {256 + number: byte for number, byte in enumerate(_HIDDEN)}
+from chainfold.llm.pieces import CHARACTER_OF_BYTE, TOKEN_BATCH_BYTES, PieceEncoder, cut_rule_of
 
+_BYTE_OF_CHARACTER = {character: byte for byte, character in enumerate(CHARACTER_OF_BYTE)}
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 

@@ -4,6 +4,7 @@ import os
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,10 @@ _CALL_BYTES = 2**16
 
 IDS = pa.list_(pa.int32())
 
+# Byte-level vocabularies write a visible Latin-1 byte as itself, and the others from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+CHARACTER_OF_BYTE = [256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte for byte in range(256)]
+
 _STOPS = ".,;:!?"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -123,13 +128,16 @@ def tokenizers_encoder(source: bytes) -> PieceEncoder:
     tokenizer = Tokenizer.from_buffer(source)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    cuts, merge = cut_rule_of(tokenizer), tokenizer.model.tokenize
 
-    def encode(pieces: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    # A plain word has nothing for the library to split, so it goes straight to its model.
+    def encode(piece: str) -> list[int]:
+        if cuts is _between_words and _is_plain_word(piece):
+            spelled = piece.encode().decode("latin-1").translate(CHARACTER_OF_BYTE)
+            return [token.id for token in merge(spelled)]
+        return tokenizer.encode(piece, add_special_tokens=False).ids
 
-    return PieceEncoder(cut_rule_of(tokenizer), _in_calls(encode))
+    return PieceEncoder(cuts, _in_calls(lambda pieces: [*map(encode, pieces)]))
 
 
 def sentencepiece_encoder(source: bytes) -> PieceEncoder:
@@ -156,6 +164,7 @@ def cut_rule_of(tokenizer: Tokenizer) -> CutRule:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(token.content.isalpha() for token in added)
         and not any({*token.content} & {*string.whitespace, *_STOPS} for token in added)
     )
     return _between_words if plain else _nowhere
@@ -171,14 +180,23 @@ def _words_are_independent(model: SentencePieceProcessor) -> bool:
 
 
 def _in_calls(encode: Callable[[list[str]], list[list[int]]]) -> Callable[[pa.Array], pa.ListArray]:
+    def encode_some(pieces: pa.Array) -> pa.ListArray:
+        found = encode(pieces.to_numpy(zero_copy_only=False).tolist())
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        return lists(ids, offsets_of([*map(len, found)]))
+
     def encode_all(pieces: pa.Array) -> pa.ListArray:
         calls = balanced(np.diff(flat_bytes(pieces)[1]), _CALL_BYTES)
-        found = (pa.array(encode(pieces[start:end].to_pylist()), IDS) for start, end in calls)
-        return pa.concat_arrays([pa.array([], IDS), *found])
+        return pa.concat_arrays([pa.array([], IDS), *(encode_some(pieces[a:b]) for a, b in calls)])
 
     return encode_all
 
 
+def _is_plain_word(piece: str) -> bool:
+    """Letters after at most one space, of scripts on which all versions of Unicode agree."""
+    return piece.removeprefix(" ").isalpha() and (piece.isascii() or max(piece) < "\u0500")
+
+
 def _nowhere(data: np.ndarray) -> np.ndarray:
     return np.zeros(len(data), bool)
 

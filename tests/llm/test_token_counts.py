@@ -43,6 +43,13 @@ def test_cutting_a_text_changes_no_token(name, texts):
     assert found.per_text().to_pylist() == [*map(whole_text_encoder(name), texts)]
 
 
+@pytest.mark.parametrize("name", NAMES[:2])
+def test_every_character_beside_a_cut_and_inside_a_word(name):
+    texts = [f"a{sign}b {sign} {sign}.\n{sign}" for sign in map(chr, range(0x3100))]
+    found = piece_encoder(name)(pa.array(texts)).per_text()
+    assert found.to_pylist() == [*map(whole_text_encoder(name), texts)]
+
+
 @pytest.mark.parametrize("name", NAMES[:2])
 def test_texts_are_cut_into_words_and_few_are_remembered(name, monkeypatch):
     monkeypatch.setattr(pieces, "MEMORY_BYTES", 1000)
