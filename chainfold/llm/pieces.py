@@ -29,7 +29,7 @@ IDS = pa.list_(pa.int32())
 _HIDDEN = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 CHARACTER_OF_BYTE = [256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte for byte in range(256)]
 
-_STOPS = ".,;:!?"
+_PUNCTUATION = ".,;:!?)\"#$%&*"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Takes the UTF-8 bytes of some texts and says before which of them a text may be cut.
@@ -165,7 +165,7 @@ def cut_rule_of(tokenizer: Tokenizer) -> CutRule:
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         and not any(token.content.isalpha() for token in added)
-        and not any({*token.content} & {*string.whitespace, *_STOPS} for token in added)
+        and not any({*token.content} & {*string.whitespace, *_PUNCTUATION} for token in added)
     )
     return _between_words if plain else _nowhere
 
@@ -209,16 +209,19 @@ def _between_words(data: np.ndarray) -> np.ndarray:
     """Places where the byte-level split pattern always splits, whatever lies further away.
 
     They are: where white space starts, after a single line end between visible characters, and
-    between a small letter and a stop.
+    between a Latin letter and punctuation.
     """
     follows_visible = _after(_ends_visible(data))
     line_end = (data == ord("\n")) & follows_visible
-    stop = np.logical_or.reduce([data == byte for byte in _STOPS.encode()])
+    sign = np.logical_or.reduce([data == byte for byte in _PUNCTUATION.encode()])
+    # A capital differs from its small letter in one bit. C3 B7, the division sign, is no letter.
+    small = data | 0x20
+    ends_letter = _within(small, ord("a"), ord("z")) | _after(data == 0xC3) & (small != 0xB7)
     return (
         (data == ord(" ")) & follows_visible
         | line_end
         | _after(line_end) & _within(data, ord("!"), ord("~"))
-        | stop & _after(_within(data, ord("a"), ord("z")))
+        | sign & _after(ends_letter)
     )
 
 

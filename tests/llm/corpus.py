@@ -38,7 +38,7 @@ ODD_ROWS = [
     (5, prose(6, 80)),
     (None, prose(7, 80)),
     (None, None),
-    (-(2**63), "Zoë's naïve  café\r\n\r\n你好，世界 \U0001f701<|endoftext|> <s>\x00\x0b ▁ "),
+    (-(2**63), "Zoë's\u00a0naïve  café\r\n\r\n你好，世界 \U0001f701<|endoftext|> <s>\x00\x0b ▁ "),
     (2**63 - 1, LONG_TEXT),
 ]
 
@@ -47,7 +47,7 @@ TRICKY_TEXTS = strategies.lists(
     strategies.lists(
         strategies.sampled_from([
             *" " * 6,
-            *"\n\n\t\r\x0b\x1c\x85\xa0   　▁\x00aaeZ1.,!'s-éà中́\U0001f701",
+            *"\n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000▁\x00aaeZ1.,!#'s-éà中\u0301\U0001f701",
             *"'ll the ing <|endoftext|> <|endo <s> </s> <0x0A> ==== aaaa".split(),
         ]),
         max_size=25,
