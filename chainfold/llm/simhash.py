@@ -68,6 +68,8 @@ def drop_near_duplicates(
     rows = keyed(docs)
     firsts = _labelled(rows, scratch, shingle_words, max_distance)
     firsts = aggregate(firsts, ["label"], "min(key) AS key")
+    # Given the type that staged keys have, the rows need one shuffle for both steps.
+    rows = rows.withColumn("key", rows["key"].cast(firsts.schema["key"].dataType))
     distinct = first_per_key(rows, ["key"], ["to_json(rest)"])
     return unkeyed(distinct.join(firsts, "key", "left_semi"), docs.columns)
 
