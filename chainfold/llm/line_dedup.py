@@ -124,9 +124,14 @@ def _repeated(chunks: DataFrame, by: str) -> DataFrame:
 
 
 def _with_spans(rows: DataFrame, chunks: DataFrame, how: str) -> DataFrame:
-    """Join each document with the ordered ``spans`` of its chunks."""
+    """Join each document with the ordered ``spans`` of its chunks.
+
+    Documents cross the shuffle packed, so that no reader's choice of columns is pushed into it and
+    Spark runs it once for all such joins.
+    """
     spans = aggregate(chunks, ["place.key AS key"], "sort_array(collect_set(place.span)) AS spans")
-    return lookup(rows, spans, ["key"], how)
+    packed = rows.selectExpr("key", "array(struct(text, rest)) AS packed")
+    return lookup(packed, spans, ["key"], how).selectExpr("key", "spans", "inline_outer(packed)")
 
 
 def _without_spans(rows: DataFrame) -> DataFrame:

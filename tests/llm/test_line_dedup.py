@@ -55,7 +55,7 @@ def test_the_job_matches_a_loop_and_stays_in_the_jvm(spark, sample, sample_rows)
 def test_only_chunks_with_equal_bytes_are_removed(spark, monkeypatch, chunk_hash):
     monkeypatch.setattr(line_dedup, "_CHUNK_HASH", chunk_hash)
     draw = random.Random(1)
-    lines = ["", " ", "a", "A", "a ", "é", "é", "b\r"]
+    lines = ["", " ", "a", "A", "a ", "é", "e\u0301", "b\r"]
     rows = [(n, "\n".join(draw.choices(lines, k=draw.randrange(1, 25)))) for n in range(200)]
     result = remove_repeated_chunks(documents(spark, rows))
     assert rows_of(result, "doc_id", "text", "n_removed_lines") == cleaned_by_loop(rows)

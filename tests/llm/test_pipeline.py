@@ -1,5 +1,6 @@
 """The stages in a row, on a made-up corpus with one planted case for each."""
 
+import re
 import textwrap
 
 import pytest
@@ -51,3 +52,11 @@ def test_each_stage_copes_with_odd_and_empty_input(spark, folder, odd_docs, numb
         assert set(found[name].to_pylist()) == {"mine"}
     assert result.dtypes == docs.dtypes or stage is corpus_pipeline.tokenize
     assert stage(spark, docs.limit(0), folder).isEmpty()
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:4]])
+def test_a_stage_shuffles_the_documents_once(spark, sample, settings, capsys, stage):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stage(spark, spark.read.parquet(f"{sample}/documents.parquet"), sample).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|packed)#", columns)) for columns in shuffled) == 1
