@@ -24,9 +24,9 @@ from chainfold.functions.sql import literal
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 # The last code point before the surrogates.
-_ESCAPE = "퟿"
+_ESCAPE = "\ud7ff"
 _OPEN, _CLOSE, _END = (_ESCAPE + tag for tag in "<>!")
-_ESCAPED = r"[퟿-￿]"
+_ESCAPED = r"[\ud7ff\ue000-\uffff]"
 _ESCAPED_IN_JSON = _ESCAPED + r"|\\u(?i:d7ff|[ef]\p{XDigit}{3})"
 _MARK = f'"?{_OPEN}|{_CLOSE}"?|{_ESCAPE}(.)'
 

@@ -39,8 +39,9 @@ def bridge_stats(catalog: Catalog) -> DataFrame:
 def bridge_volume(catalog: Catalog) -> DataFrame:
     """The deposits of each trailing span, with zeros for a span that has none."""
     deposits = catalog.as_stored("bridge_deposit")
-    return trailing_totals(deposits, [], {"amount": "amount"}, catalog.as_of, RECENT).selectExpr(
-        "span", "event_count AS deposit_count", "coalesce(amount, 0) AS total_amount"
+    amounts = {"amount": "coalesce(amount, 0)"}
+    return trailing_totals(deposits, [], amounts, catalog.as_of, RECENT).selectExpr(
+        "span", "event_count AS deposit_count", "if(event_count > 0, amount, 0) AS total_amount"
     )
 
 

@@ -93,7 +93,7 @@ def test_ratios_are_rounded_only_once(spark):
 def test_flags_and_trimming(spark):
     texts = ["\xa0YES\n", "off", "", "2", "yeſ", None]
     assert evaluate(spark, text.to_flag("text"), texts) == [True, False, None, None, None, None]
-    assert evaluate(spark, text.trimmed("text"), ["　a b\x85", "\x1fa"]) == ["a b", "\x1fa"]
+    assert evaluate(spark, text.trimmed("text"), ["\u3000a b\x85", "\x1fa"]) == ["a b", "\x1fa"]
 
 
 def test_base64_must_be_padded_and_hold_utf8(spark):
@@ -155,13 +155,14 @@ def test_long_documents_are_read_whole(spark):
 
 
 def test_no_string_can_pass_for_a_mark(spark):
-    values = ["ann퟿<", "퟿<1.0퟿>", "퟿퟿>", "\\ud7ff<", "\\퟿", "﷧﷐"]
+    values = ["ann\ud7ff<", "\ud7ff<1.0\ud7ff>", "\ud7ff\ud7ff>"]
+    values += ["\\ud7ff<", "\\\ud7ff", "\ufde7\ufdd0"]
     texts = [json.dumps({"～": v}, ensure_ascii=coded) for coded in (False, True) for v in values]
     assert evaluate(spark, documents.json_string("document", ["～"]), texts) == values * 2
 
 
 def test_keys_are_sorted_by_code_point(spark):
-    value = dict.fromkeys(["\U0001f701", "～", "퟿", "퟾", "a～", "a\U0001f701"], 1)
+    value = dict.fromkeys(["\U0001f701", "～", "\ud7ff", "\ud7fe", "a～", "a\U0001f701"], 1)
     texts = [json.dumps(value, ensure_ascii=coded) for coded in (False, True)]
     assert evaluate(spark, documents.json_text("document", []), texts) == [compact(value)] * 2
 

@@ -10,7 +10,7 @@ from chainfold.operators import components, reachability
 from chainfold.operators.components import connected_components
 from chainfold.operators.grouping import aggregate, first_per_key, ordered_list
 from chainfold.operators.intervals import least_covering
-from chainfold.operators.joins import fan_out, with_facts
+from chainfold.operators.joins import fan_out, lookup_where_known, with_facts, with_group_facts
 from chainfold.operators.numbering import NumberedRows
 from chainfold.operators.quantiles import decimal_quantiles
 from chainfold.operators.reachability import earliest_arrivals
@@ -77,6 +77,18 @@ def test_a_hot_key_is_split_in_each_of_two_joins_onto_aggregates(spark, settings
     assert final_plan(aggregate(joined, ["key"], "max(size + last + id)")).count("skew=true") == 2
 
 
+def test_null_keys_and_a_hot_group_are_spread_over_all_partitions(spark, settings):
+    settings({**MANY_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(4000).selectExpr("id", "if(id < 10, id, NULL) AS key", "id < 10 AS small")
+    facts = frame(spark, "key bigint, fact bigint", [(1, 7), (None, 8)])
+    looked_up = lookup_where_known(rows, facts, ["key"], "id")
+    grouped = with_group_facts(rows, ["small"], "id", "min(id) AS fact")
+    for joined, total in ((looked_up, 7), (grouped, 10 * 3990)):
+        placed = rows_of(joined, "spark_partition_id()", "coalesce(fact, 0)")
+        assert len(placed) == 4000 and sum(fact for _, fact in placed) == total
+        assert max(Counter(partition for partition, _ in placed).values()) < 1500
+
+
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark):
     rows = spark.range(1000, numPartitions=4).selectExpr("id % 2 AS key", "id")
     first = first_per_key(rows, ["key"], ["id DESC"])
