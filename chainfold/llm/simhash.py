@@ -6,7 +6,9 @@ their rows, so pairs for which that is too great are discarded and only the rest
 
 One table for a whole corpus would be scanned once per fingerprint. It is therefore sharded by
 blocks of bits, such that any two near fingerprints meet in a shard (Manku, Jain and Das Sarma,
-2007), and a crowded shard is cut into tiles. No link is lost at any step.
+2007). A crowded shard is cut into slabs, which are first searched alone. That connects most of a
+huge group of near copies, so its members need not be compared across slabs. No link that would
+change a group is lost at any step.
 """
 
 from collections.abc import Iterator
@@ -16,6 +18,7 @@ from itertools import combinations, count, islice, repeat
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import coalesce
 from xxhash import xxh64_intdigest
 
 from chainfold.llm.batches import with_computed
@@ -87,34 +90,83 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(majority.tobytes(), signed=True)
 
 
-def near_links(prints: DataFrame, max_distance: int, expected_rows: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect exactly the values of ``fingerprint`` that near pairs do.
+def label_fingerprints(
+    prints: DataFrame, scratch: Scratch, max_distance: int, expected_rows: int
+) -> DataFrame:
+    """The rows with a ``label`` that is equal where near pairs connect their ``fingerprint``.
 
-    A tile returns a spanning forest of its near pairs, so there are never more links than tile
-    members. ``expected_rows`` only tunes the number of shards.
+    ``expected_rows`` only tunes the number of shards.
     """
     shards = ", ".join(
         f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in _masks(max_distance, expected_rows)
     )
     members = prints.select("fingerprint").distinct()
     members = members.selectExpr("fingerprint", f"explode(array({shards})) AS shard")
-    crowded = aggregate(members, ["shard"], f"int(ceil(count(*) / {SLAB_ROWS})) AS slabs")
-    tiles = (
-        lookup(members, crowded.where("slabs > 1"), ["shard"])
+    crowded = aggregate(members, ["shard"], f"{_slabs_for('count(*)')} AS slabs").where("slabs > 1")
+    crowded, seen = scratch.stage_measured(crowded)
+
+    slab = "pmod(hash(shard, fingerprint), coalesce(slabs, 1))"
+    alone = lookup(members, crowded, ["shard"]).selectExpr(
+        f"xxhash64(shard, {slab}) AS tile", "0Y AS side", "fingerprint"
+    )
+    labels = component_labels(_near_links(alone, "fingerprint", max_distance), scratch)
+    prints = _relabelled(prints, "fingerprint", labels)
+    if not seen["count"]:
+        return prints
+
+    members = _relabelled(lookup(members, crowded, ["shard"], "left_semi"), "fingerprint", labels)
+    links = _near_links(_open_tiles(scratch.stage(members)), "label", max_distance)
+    return _relabelled(prints, "label", component_labels(links, scratch))
+
+
+def _open_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which all pairs of a shard meet, but those within its most frequent ``label``.
+
+    The other members, the strays, get the first slabs. Each of those is paired with every slab.
+    """
+    shards = aggregate(
+        aggregate(members, ["shard", "label"], "count(*) AS size"),
+        ["shard"],
+        "max(struct(size, label)).label AS main",
+        f"{_slabs_for('max(size)')} AS main_slabs",
+        f"{_slabs_for('sum(size) - max(size)')} AS stray_slabs",
+    )
+    return (
+        lookup(members, shards.where("stray_slabs > 0"), ["shard"], "inner")
         .selectExpr(
-            "fingerprint",
-            "shard",
-            "pmod(hash(fingerprint), coalesce(slabs, 1)) AS slab",
-            "explode(sequence(0, coalesce(slabs, 1) - 1)) AS other",
+            "*",
+            "if(label = main, stray_slabs + pmod(hash(fingerprint), main_slabs),"
+            " pmod(hash(fingerprint), stray_slabs)) AS slab",
+            "explode(sequence(0, stray_slabs + if(label = main, 0, main_slabs) - 1)) AS other",
         )
         .selectExpr(
             "xxhash64(shard, least(slab, other), greatest(slab, other)) AS tile",
             "tinyint(sign(slab - other)) AS side",
             "fingerprint",
+            "label",
         )
     )
+
+
+def _slabs_for(rows: str) -> str:
+    return f"int(ceil(({rows}) / {SLAB_ROWS}))"
+
+
+def _near_links(tiles: DataFrame, node: str, limit: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the values of ``node`` as the tiles' near pairs do.
+
+    They form spanning forests, so there are never more links than tile members.
+    """
     in_order = tiles.repartition("tile").sortWithinPartitions("tile", "fingerprint")
-    return in_order.mapInArrow(partial(_link_tiles, limit=max_distance), "a bigint, b bigint")
+    return in_order.selectExpr("tile", "side", "fingerprint", f"{node} AS node").mapInArrow(
+        partial(_link_tiles, limit=limit), "a bigint, b bigint"
+    )
+
+
+def _relabelled(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
+    """The rows with the ``label`` of their ``node``, which is its own if it has no link."""
+    rows = lookup(rows, labels.selectExpr(f"node AS {node}", "label AS merged"), [node])
+    return rows.withColumn("label", coalesce("merged", node)).drop("merged")
 
 
 def _grouped(rows: DataFrame, scratch: Scratch, shingle_words: int, limit: int) -> DataFrame:
@@ -132,10 +184,7 @@ def _labelled(rows: DataFrame, scratch: Scratch, shingle_words: int, limit: int)
 
     prints = with_computed(rows.select("key", "text"), fingerprints, "fingerprint bigint")
     prints, seen = scratch.stage_measured(prints.drop("text"))
-    labels = component_labels(near_links(prints, limit, seen["count"]), scratch)
-    return lookup(
-        prints, labels.withColumnRenamed("node", "fingerprint"), ["fingerprint"]
-    ).selectExpr("key", "fingerprint", "coalesce(label, fingerprint) AS label")
+    return label_fingerprints(prints, scratch, limit, seen["count"])
 
 
 def _masks(limit: int, rows: int) -> list[int]:
@@ -163,12 +212,13 @@ def _spanning_links(members: pa.RecordBatch, limit: int) -> pa.RecordBatch:
     Rows are ordered by their first pivot distance, so the search for a row ends where that
     coordinate alone differs by too much.
     """
-    tile, side, prints = (members[name].to_numpy() for name in ("tile", "side", "fingerprint"))
+    tile, side, prints, nodes = (column.to_numpy() for column in members.columns)
     table = np.bitwise_count(prints.view(np.uint64)[:, None] ^ PIVOTS).astype(np.int8)
     order = np.lexsort((table[:, 0], tile))
-    tile, side, prints, table = tile[order], side[order], prints[order], table[order]
+    tile, side, prints, nodes, table = (part[order] for part in (tile, side, prints, nodes, table))
 
-    searching = least = np.arange(len(prints))
+    _, firsts, node_numbers = np.unique(nodes, return_index=True, return_inverse=True)
+    searching, least = np.arange(len(prints)), firsts[node_numbers]
     for gap in count(1):
         a = searching[searching + gap < len(prints)]
         a = searching = a[(tile[a] == tile[a + gap]) & (table[a + gap, 0] - table[a, 0] <= limit)]
@@ -178,5 +228,5 @@ def _spanning_links(members: pa.RecordBatch, limit: int) -> pa.RecordBatch:
         a = a[np.abs(table[a] - table[a + gap]).max(axis=1) <= limit]
         a = a[np.bitwise_count((prints[a] ^ prints[a + gap]).view(np.uint64)) <= limit]
         least = unite(least, a, a + gap)
-    linked = least != np.arange(len(prints))
-    return pa.record_batch({"a": prints[least[linked]], "b": prints[linked]})
+    linked = firsts[least[firsts] != firsts]
+    return pa.record_batch({"a": nodes[least[linked]], "b": nodes[linked]})

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from chainfold.llm import simhash
 from chainfold.llm.jobs import near_duplicates
-from chainfold.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
+from chainfold.llm.simhash import drop_near_duplicates, label_fingerprints, near_duplicate_groups
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_ROWS, assert_keeps_rows, documents, prose
 
@@ -45,8 +45,8 @@ def test_the_job_matches_a_comparison_of_all_pairs(spark, sample, sample_rows):
     ("limit", "expected_rows", "slab_rows"),
     [(4, 1, 1024), (4, 1, 16), (4, 10**7, 50), (4, 10**12, 1024), (0, 1, 1024), (7, 1, 100)],
 )
-def test_links_connect_what_near_pairs_do(
-    spark, settings, monkeypatch, limit, expected_rows, slab_rows
+def test_labels_join_what_near_pairs_do(
+    spark, scratch, settings, monkeypatch, limit, expected_rows, slab_rows
 ):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
     monkeypatch.setattr(simhash, "SLAB_ROWS", slab_rows)
@@ -62,10 +62,27 @@ def test_links_connect_what_near_pairs_do(
     values = [value - 2**63 for value in values]
     near = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= limit]
     prints = frame(spark, "fingerprint bigint", zip(values))
-    links = rows_of(near_links(prints, limit, expected_rows))
+    links = rows_of(label_fingerprints(prints, scratch, limit, expected_rows))
     assert least_linked(values, links) == least_linked(values, near)
 
 
+def test_a_huge_group_is_compared_with_its_strays_only(spark, scratch, monkeypatch):
+    monkeypatch.setattr(simhash, "SLAB_ROWS", 64)
+    search, searched = simhash._near_links, []
+
+    def counted(tiles, *rest):
+        searched.append(tiles.count())
+        return search(tiles, *rest)
+
+    monkeypatch.setattr(simhash, "_near_links", counted)
+    # One stray is near a single member of the group, and the other is near none.
+    group, near, far = range(2**13), 0b1111 << 20, 0b101111 << 40
+    prints = frame(spark, "fingerprint bigint", zip([*group, near, far]))
+    labels = dict(rows_of(label_fingerprints(prints, scratch, 4, 1)))
+    assert {value for value, label in labels.items() if label != labels[0]} == {far}
+    assert len(searched) == 2 and sum(searched) < 10 * len(group)
+
+
 def test_odd_rows_get_fingerprints_and_groups(scratch, odd_docs, no_docs):
     blank = {1: 1, 2: 1, 3: 1}
     expected = [
