@@ -91,10 +91,12 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
     """The quotient rounded once, half up, to at most five places; 0 unless the divisor is positive.
 
     Decimal division already rounds to six places, and rounding again can be off by one. The
-    quotient is therefore cut, not rounded, one place after the last that is wanted.
+    quotient is therefore cut, not rounded, one place after the last that is wanted. It is null if
+    it is too large for an amount.
     """
     top, bottom = (f"CAST({side} AS {AMOUNT})" for side in (numerator, denominator))
     scale = 10 ** (places + 1)
-    whole = f"({top} - {top} % {bottom}) / {bottom}"
+    whole = f"try_divide({top} - {top} % {bottom}, {bottom})"
     fraction = f"CAST(try_multiply({top} % {bottom}, {scale}) div {bottom} AS {AMOUNT}) / {scale}"
-    return f"round(if({bottom} > 0, coalesce({whole} + {fraction}, {top} / {bottom}), 0), {places})"
+    quotient = f"coalesce(try_add({whole}, {fraction}), try_divide({top}, {bottom}))"
+    return f"round(if({bottom} > 0, {quotient}, 0), {places})"

@@ -41,23 +41,35 @@ def latest(*columns: str, where: str = "true") -> str:
     return f"max(struct({', '.join(['block_height', 'log_id', *columns])})) FILTER (WHERE {where})"
 
 
-def total(amount: str, where: str = "true") -> str:
-    """An aggregate: the sum of the amounts that are not null, 0 if there are none."""
-    return f"coalesce(sum({amount}) FILTER (WHERE {where}), 0)"
+def total(count: str) -> str:
+    """An aggregate: the sum of the counts that are not null, 0 if there are none."""
+    return f"coalesce(sum({count}), 0)"
 
 
-def exact_total(amount: str, where: str = "true") -> str:
-    """``total`` for amounts that anyone can make huge: null if the sum itself does not fit.
+def exact_total(amount: str, where: str = "true", empty: str = "0") -> str:
+    """An aggregate for amounts, which anyone can make huge: null if their sum does not fit.
 
-    Whole and fractional parts are summed apart, which leaves room for a million of the greatest
-    amounts in between. No other key is affected, whether or not the session is in ANSI mode.
+    Nulls are skipped, and without any amount the result is ``empty``. Whole and fractional parts
+    are summed apart, which leaves room for a million of the greatest amounts in between. No other
+    key is affected, whether or not the session is in ANSI mode.
     """
     rounded = f"CAST({amount} AS decimal(33,0))"
     whole = f"try_sum({rounded}) FILTER (WHERE {where})"
     rest = f"sum(CAST(({amount}) - {rounded} AS decimal(8,6))) FILTER (WHERE {where})"
     # Each half fits even where the whole parts alone round up to just too much.
     half = f"try_cast(try_divide({whole}, 2) AS {AMOUNT})"
-    return f"if({rest} IS NULL, 0, try_add(try_add({half}, {rest}), {half}))"
+    return f"if({rest} IS NULL, {empty}, try_add(try_add({half}, {rest}), {half}))"
+
+
+def exact_sum(amount: str) -> str:
+    """``exact_total``, but null where there is no amount, like SQL's ``sum``."""
+    return exact_total(amount, empty="NULL")
+
+
+def grand_total(subtotal: str, where: str = "true") -> str:
+    """``exact_total`` of such totals. One that did not fit is not skipped but makes this null."""
+    unknown = occurs(f"({where}) AND ({subtotal}) IS NULL")
+    return f"if({unknown}, NULL, {exact_total(subtotal, where)})"
 
 
 def occurs(condition: str) -> str:

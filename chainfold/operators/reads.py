@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from chainfold.functions.sql import Value, literal, quoted
-from chainfold.operators.grouping import aggregate
+from chainfold.operators.grouping import aggregate, exact_sum
 
 PUBLIC_PAGE_CAP = 100
 
@@ -51,13 +51,16 @@ def summarize(rows: DataFrame, where: str = "true", **measures: str) -> DataFram
 
 
 def amount_statistics(column: str) -> dict[str, str]:
-    """Measures for ``summarize``: count, exact sum and bounds, mean and sample deviation."""
+    """Measures for ``summarize``: count, exact sum and bounds, mean and sample deviation.
+
+    Sum and mean are null if the sum is too large for an amount.
+    """
     amount = quoted(column)
     return {
         f"{column}_count": f"count({amount})",
-        f"{column}_sum": f"sum({amount})",
+        f"{column}_sum": exact_sum(amount),
         f"{column}_min": f"min({amount})",
         f"{column}_max": f"max({amount})",
-        f"{column}_avg": f"try_divide(CAST(sum({amount}) AS double), count({amount}))",
+        f"{column}_avg": f"try_divide(CAST({exact_sum(amount)} AS double), count({amount}))",
         f"{column}_stddev": f"stddev_samp({amount})",
     }

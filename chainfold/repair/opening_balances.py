@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from chainfold.functions.numbers import hex_to_amount
 from chainfold.functions.sql import literal
 from chainfold.operators.constants import listed
-from chainfold.operators.grouping import aggregate, total
+from chainfold.operators.grouping import aggregate, exact_total
 from chainfold.operators.joins import lookup, matching
 from chainfold.operators.numbering import NumberedRows
 from chainfold.storage.scratch import Scratch
@@ -60,15 +60,18 @@ def reconcile_deposits(
     """Give each account one opening deposit for what its balance exceeds its real deposits by.
 
     Opening deposits that are no longer needed go, and so do all older stand-in rows. The accounts
-    that were examined are published among the store's reports.
+    that were examined are published among the store's reports. One whose deposits add up to more
+    than an amount can hold has a null ``gap`` there, and its opening deposit is left as it is.
     """
     stored, last_id = store.read(DEPOSITS), store.last_id(DEPOSITS)
     real = stored.where(f"NOT ({_IS_SNAPSHOT} OR {_IS_STAND_IN})")
-    deposited = aggregate(real, ["recipient AS account"], f"{total('amount')} AS deposited")
+    deposited = aggregate(
+        real, ["recipient AS account"], f"{exact_total('amount')} AS deposited", "true AS funded"
+    )
     examined = store.reports.publish(
         EXAMINED_ACCOUNTS,
         lookup(balances, deposited, ["account"]).selectExpr(
-            "account", "balance", "balance - coalesce(deposited, 0) AS gap"
+            "account", "balance", "try_subtract(balance, if(funded, deposited, 0)) AS gap"
         ),
     )
     key = ["indexer_tx_hash"]

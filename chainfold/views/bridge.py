@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from chainfold.functions.sql import literal
 from chainfold.operators.balances import transfer_legs
-from chainfold.operators.grouping import aggregate, among, exact_total, stack_rows, total
+from chainfold.operators.grouping import aggregate, among, exact_total, stack_rows
 from chainfold.operators.reads import most_recent
 from chainfold.operators.spans import RECENT, trailing_totals
 from chainfold.plans.catalog import Catalog, view
@@ -28,10 +28,10 @@ def bridge_stats(catalog: Catalog) -> DataFrame:
         events,
         [],
         f"count_if({among('bridge_deposit')}) AS total_deposits",
-        f"{total('amount')} AS total_deposited",
+        f"{exact_total('amount')} AS total_deposited",
         f"count_if({among('bridge_unmap')}) AS total_unmaps",
-        f"{total('protocol_fee')} AS total_protocol_fees",
-        f"{total('chain_fee')} AS total_chain_fees",
+        f"{exact_total('protocol_fee')} AS total_protocol_fees",
+        f"{exact_total('chain_fee')} AS total_chain_fees",
     )
 
 

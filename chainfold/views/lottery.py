@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import rounded_ratio
 from chainfold.functions.sql import literal
-from chainfold.operators.grouping import aggregate, among, latest, ordered_list, stack_rows, total
+from chainfold.operators.grouping import (
+    aggregate,
+    among,
+    exact_sum,
+    exact_total,
+    grand_total,
+    latest,
+    ordered_list,
+    stack_rows,
+    total,
+)
 from chainfold.operators.joins import fan_out, lookup, with_facts
 from chainfold.operators.reads import most_recent
 from chainfold.plans.catalog import Catalog, view
@@ -21,6 +31,7 @@ _PURCHASE, _PAYOUT = "lottery_joined", "lottery_payout"
 _MAIN_TABLES = (_CREATED, _EXECUTED, _PURCHASE, _PAYOUT)
 _ORIGIN = ("block_height", "ts", "tx_hash")
 _BY_POSITION = ("position", "log_id")
+_DEDUCTIONS = ("burned", "donated")
 
 
 def _now(catalog: Catalog) -> str:
@@ -45,9 +56,9 @@ def _tallied_creations(catalog: Catalog) -> DataFrame:
         f"count_if({among(_EXECUTED)}) AS executions",
         "count(executed_at) AS dated_executions",
         "count(DISTINCT participant) AS buyers",
-        f"{total('tickets', among(_PURCHASE))} AS tickets",
-        *(f"sum({name}) AS {name}" for name in ("paid", "burned", "donated")),
-        *(f"{total(name, executed)} AS {name}_when_executed" for name in ("burned", "donated")),
+        f"{exact_total('tickets', among(_PURCHASE))} AS tickets",
+        *(f"{exact_total(name)} AS {name}" for name in ("paid", *_DEDUCTIONS)),
+        *(f"{exact_total(name, executed)} AS {name}_when_executed" for name in _DEDUCTIONS),
     )
     return creations.selectExpr(
         "*",
@@ -57,6 +68,11 @@ def _tallied_creations(catalog: Catalog) -> DataFrame:
     )
 
 
+def _over_creations(subtotal: str) -> str:
+    """An aggregate of ``_tallied_creations``. One that nothing followed has no sums to add."""
+    return grand_total(subtotal, "executions IS NOT NULL")
+
+
 @view
 def lottery_events(catalog: Catalog) -> DataFrame:
     """All lottery events but metadata in one feed."""
@@ -110,9 +126,8 @@ def lottery_state(catalog: Catalog) -> DataFrame:
         catalog.events(_PURCHASE, _PAYOUT),
         "lottery_id",
         "count(DISTINCT participant) AS buyers",
-        "sum(tickets) AS tickets",
-        "sum(paid) AS paid",
-        "sum(amount) AS total_paid_to_winners",
+        *(f"{exact_total(name)} AS {name}" for name in ("tickets", "paid")),
+        f"{exact_sum('amount')} AS total_paid_to_winners",
         f"{ordered_list('struct(winner, amount)', _BY_POSITION, among(_PAYOUT))} AS payouts",
     )
     now = _now(catalog)
@@ -123,8 +138,8 @@ def lottery_state(catalog: Catalog) -> DataFrame:
         "donation_account", "donation_percent",
         "block_height AS created_block", "ts AS created_ts",
         "coalesce(buyers, 0) AS unique_participants",
-        "coalesce(tickets, 0) AS total_tickets_sold",
-        "coalesce(paid, 0) AS total_collected",
+        "if(buyers IS NULL, 0, tickets) AS total_tickets_sold",
+        "if(buyers IS NULL, 0, paid) AS total_collected",
         "draw.executed_at IS NOT NULL AS is_executed",
         f"is_executed OR (deadline < {now}) IS TRUE AS is_closed",
         f"NOT is_executed AND (deadline > {now}) IS TRUE AS is_active",
@@ -206,24 +221,29 @@ def lottery_leaderboard(catalog: Catalog) -> DataFrame:
         ["lottery_id", "coalesce(participant, winner) AS address"],
         f"count_if({among(_PURCHASE)}) AS purchases",
         "count(winner) AS payouts",
-        "sum(tickets) AS tickets",
-        "sum(paid) AS paid",
-        f"{total('amount', 'winner IS NOT NULL')} AS won",
+        *(f"{exact_total(name)} AS {name}" for name in ("tickets", "paid")),
+        *(f"count({name}) > 0 AS has_{name}" for name in ("tickets", "paid")),
+        f"{exact_total('amount', 'winner IS NOT NULL')} AS won",
     ).where("purchases > 0")
+
+    def purchased(name: str) -> str:
+        repeated = f"try_multiply({name}, states * greatest(payouts, 1))"
+        return f"if(bool_or(has_{name}), {grand_total(repeated)}, NULL)"
+
     participants = aggregate(
         lookup(entries, lotteries, ["lottery_id"], "inner"),
         ["address"],
         "count(*) AS lotteries_entered",
         "count_if(payouts > 0) AS lotteries_won",
-        "sum(tickets * (states * greatest(payouts, 1))) AS total_tickets_purchased",
-        "sum(paid * (states * greatest(payouts, 1))) AS total_spent",
-        "sum(won * (states * purchases)) AS total_winnings",
+        f"{purchased('tickets')} AS total_tickets_purchased",
+        f"{purchased('paid')} AS total_spent",
+        f"{grand_total('try_multiply(won, states * purchases)')} AS total_winnings",
     )
     win_rate = rounded_ratio("100 * lotteries_won", "lotteries_entered", 2)
     multiple = rounded_ratio("total_winnings", "total_spent", 2)
     return participants.selectExpr(
         "*",
-        "total_winnings - total_spent AS net_profit",
+        "try_subtract(total_winnings, total_spent) AS net_profit",
         f"CAST({win_rate} AS decimal(5,2)) AS win_rate_percent",
         f"CAST({multiple} AS decimal(38,2)) AS roi_multiplier",
     )
@@ -236,11 +256,12 @@ def lottery_winners(catalog: Catalog) -> DataFrame:
     states = _states(catalog).selectExpr(
         "lottery_id", "name AS lottery_name", "creator", "asset", "draw.executed_at"
     )
-    states = with_facts(states, catalog.events(_PURCHASE), "lottery_id", "sum(paid) AS paid")
+    takings = (f"{exact_total('paid')} AS paid", "true AS entered")
+    states = with_facts(states, catalog.events(_PURCHASE), "lottery_id", *takings)
     payouts = catalog.events(_PAYOUT).drop("asset")
     return lookup(payouts, states, ["lottery_id"], "inner").selectExpr(
         "log_id", "lottery_id", "lottery_name", "creator", "asset", "winner", "amount",
-        "share AS share_percent", "position", "coalesce(paid, 0) AS lottery_pool",
+        "share AS share_percent", "position", "if(entered, paid, 0) AS lottery_pool",
         "executed_at", *_ORIGIN,
     )
 
@@ -254,9 +275,9 @@ def lottery_creator_stats(catalog: Catalog) -> DataFrame:
         "sum(states) AS lotteries_created",
         "sum(completed) AS lotteries_completed",
         "sum(active) AS lotteries_active",
-        f"{total('paid * states')} AS total_volume",
-        f"{total('burned_when_executed')} AS total_burned",
-        f"{total('donated_when_executed')} AS total_donated",
+        f"{_over_creations('try_multiply(paid, states)')} AS total_volume",
+        f"{_over_creations('burned_when_executed')} AS total_burned",
+        f"{_over_creations('donated_when_executed')} AS total_donated",
         f"{total('buyers * states')} AS total_participants",
     )
 
@@ -272,10 +293,10 @@ def lottery_global_stats(catalog: Catalog) -> DataFrame:
         f"{total('states')} AS total_lotteries",
         f"{total('completed')} AS completed_lotteries",
         f"{total('active')} AS active_lotteries",
-        f"{total('paid * states')} AS total_volume",
-        f"{total('burned')} AS total_burned",
-        f"{total('donated')} AS total_donated",
-        f"{total('tickets * states')} AS total_tickets_sold",
+        f"{_over_creations('try_multiply(paid, states)')} AS total_volume",
+        f"{_over_creations('burned')} AS total_burned",
+        f"{_over_creations('donated')} AS total_donated",
+        f"{_over_creations('try_multiply(tickets, states)')} AS total_tickets_sold",
         "count(DISTINCT creator) AS unique_creators",
         "count(DISTINCT participant) AS unique_participants",
     )

@@ -1,22 +1,25 @@
 """The marketplace: each creation folded with its fills, updates and closings.
 
-Closing is permanent, and expiry is not evaluated.
+Closing is permanent, and expiry is not evaluated. Where fills add up to more than an amount can
+hold, what is left and whether it is still active are null.
 """
 
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import plain_text, to_amount
 from chainfold.functions.text import trimmed
-from chainfold.operators.grouping import among, first_per_key, latest, occurs, total
+from chainfold.operators.grouping import among, exact_total, first_per_key, latest, occurs
 from chainfold.operators.joins import with_facts
 from chainfold.plans.catalog import Catalog, view
 from chainfold.views.common import lifecycle
 
 _ORIGIN = ("contract_id", "block_height", "ts")
-_FILLED = f"{total('amount')} AS filled"
-_REMAINING = "greatest(amount - coalesce(filled, 0), 0)"
+_FILLED = f"{exact_total('amount')} AS filled"
+# Only a creation without any follow-up has no value for closed.
+_SOLD = "if(closed IS NULL, 0, filled)"
+_REMAINING = f"if(amount IS NULL OR {_SOLD} >= amount, 0, try_subtract(amount, {_SOLD}))"
 _OPEN = "closed IS NOT TRUE"
-_OPEN_AND_UNFILLED = f"{_OPEN} AND coalesce(filled, 0) < amount AS active"
+_OPEN_AND_UNFILLED = f"{_OPEN} AND {_SOLD} < amount AS active"
 
 
 def _closed_by(*tables: str) -> str:
@@ -139,7 +142,7 @@ def market_mint_spots(catalog: Catalog) -> DataFrame:
     )
     return listings.selectExpr(
         "log_id", "listing_id", "lister", "nft_contract", "token_id", "max_spots",
-        "coalesce(filled, 0) AS sold",
+        f"{_SOLD} AS sold",
         f"{_OPEN} AND (max_spots = 0 OR sold < max_spots) AS active", *_ORIGIN,
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import negated
-from chainfold.operators.grouping import aggregate, among, exact_total, latest, occurs, total
+from chainfold.operators.grouping import aggregate, among, exact_total, latest, occurs
 from chainfold.operators.reads import most_recent
 from chainfold.operators.spans import trailing_totals
 from chainfold.plans.catalog import Catalog, view
@@ -126,7 +126,7 @@ def pool_stabilizer_stats(catalog: Catalog) -> DataFrame:
     pools = aggregate(
         catalog.as_stored("pool_fee").where("contract_id IS NOT NULL"),
         [_POOL],
-        *(f"{total(name, 'node_bucket IS NOT NULL')} AS {name}_total" for name in paid),
+        *(f"{exact_total(name, 'node_bucket IS NOT NULL')} AS {name}_total" for name in paid),
         "count(node_bucket) AS payments",
         f"{latest('multiplier_bps', 's_bps', where='multiplier_bps IS NOT NULL')} AS newest",
     )

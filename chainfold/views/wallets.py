@@ -48,10 +48,10 @@ def unbacked_listings(catalog: Catalog) -> DataFrame:
         stack_rows(offered, moved).where(" AND ".join(f"{key} IS NOT NULL" for key in keys)),
         keys,
         "count(offered) AS open_listings",
-        "sum(offered) AS listed_amount",
+        f"{exact_total('offered')} AS listed_amount",
         f"{exact_total('amount')} AS held_amount",
     )
     unbacked = sellers.selectExpr(
         "* EXCEPT (held_amount)", "if(held_amount < 0, 0, held_amount) AS held_amount"
-    ).where("listed_amount > held_amount")
+    ).where("open_listings > 0 AND (listed_amount > held_amount) IS NOT FALSE")
     return unbacked.selectExpr("*", "listed_amount - held_amount AS shortfall")

@@ -24,6 +24,7 @@ from chainfold.views import (
 from tests.builders import CLOCK, logged, raw_log, rows_of, table
 
 HEIGHT = 9_000_000
+HUGE = 9 * 10**31
 
 
 @pytest.fixture
@@ -48,6 +49,12 @@ def after(spark, sample):
     return catalog
 
 
+@pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
+def any_mode(settings, request):
+    """Runs a test where an overflow would raise and where it would give null."""
+    settings({"spark.sql.ansi.enabled": request.param})
+
+
 def typed_rows(result, **columns: str) -> list[tuple]:
     """Some columns of a result, which must have these SQL types."""
     assert dict(result.select(*columns).dtypes) == columns
@@ -213,6 +220,37 @@ def test_huge_amounts_affect_only_a_total_that_cannot_hold_them(after, settings,
     assert rows_of(tokens.token_overview(catalog), "current_supply") == [(None,)]
 
 
+def test_huge_fills_leave_other_listings_alone(after, any_mode):
+    logs = [logged("listed", listingId=number, amount=5) for number in (1, 2, 3)]
+    fills = [(1, HUGE), (1, HUGE), (2, HUGE), (2, HUGE), (2, -HUGE), (2, 2 - HUGE)]
+    logs += [logged("bought", listingId=number, amount=size) for number, size in fills]
+    listings = market.market_listings(after("market", *logs))
+    found = typed_rows(listings, listing_id="bigint", amount=AMOUNT, active="boolean")
+    assert found == [(1, None, None), (2, 3, True), (3, 5, True)]
+
+
+def test_huge_stakes_leave_other_accounts_alone(after, any_mode):
+    logs = [f"af|1|{who}|{HUGE}|x|true" for who in ("ann", "ann", "bo", "bo")]
+    stakes = dao.dao_stake_balances(after("dao", *logs, f"rf|1|bo|{HUGE}|x|true"))
+    found = typed_rows(stakes, account="string", stake_amount=AMOUNT)
+    assert found == [("ann", None), ("bo", HUGE)]
+
+
+def test_huge_takings_show_as_null_in_every_total_that_holds_them(after, any_mode):
+    logs = ["lc|1|ann", "lc|2|bo", "lc|3|bo", f"lj|1|cy|1|{HUGE}", f"lj|1|cy|1|{HUGE}", "lp|1|cy|1"]
+    catalog = after("lottery", *logs, "lj|2|di|1|0.5", f"lp|2|di|{HUGE}")
+    half = Decimal("0.5")
+    states = rows_of(lottery.lottery_state(catalog), "lottery_id", "total_collected")
+    assert states == [(1, None), (2, half), (3, 0)]
+    assert rows_of(lottery.lottery_winners(catalog), "lottery_id", "lottery_pool") == states[:2]
+    creators = rows_of(lottery.lottery_creator_stats(catalog), "creator", "total_volume")
+    assert creators == [("ann", None), ("bo", half)]
+    overall = lottery.lottery_global_stats(catalog)
+    assert typed_rows(overall, total_volume=AMOUNT, total_tickets_sold=AMOUNT) == [(None, 3)]
+    board = rows_of(lottery.lottery_leaderboard(catalog), "total_spent", "roi_multiplier")
+    assert board == [(None, 0), (half, None)]
+
+
 def test_a_wallet_counts_positive_holdings_and_listings_beyond_them(after):
     listed = logged("listed", listingId=1, seller="ann", nftContract="nft", tokenId="a", amount=5)
     catalog = after(
