@@ -13,7 +13,7 @@ change a group is lost at any step.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, count, islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -210,7 +210,7 @@ def _spanning_links(members: pa.RecordBatch, limit: int) -> pa.RecordBatch:
     """Search many whole tiles at once, comparing each row with the next, the one after, and so on.
 
     Rows are ordered by their first pivot distance, so the search for a row ends where that
-    coordinate alone differs by too much.
+    coordinate alone differs by too much. It leaps over runs of rows that it is connected to.
     """
     tile, side, prints, nodes = (column.to_numpy() for column in members.columns)
     table = np.bitwise_count(prints.view(np.uint64)[:, None] ^ PIVOTS).astype(np.int8)
@@ -218,15 +218,26 @@ def _spanning_links(members: pa.RecordBatch, limit: int) -> pa.RecordBatch:
     tile, side, prints, nodes, table = (part[order] for part in (tile, side, prints, nodes, table))
 
     _, firsts, node_numbers = np.unique(nodes, return_index=True, return_inverse=True)
-    searching, least = np.arange(len(prints)), firsts[node_numbers]
-    for gap in count(1):
-        a = searching[searching + gap < len(prints)]
-        a = searching = a[(tile[a] == tile[a + gap]) & (table[a + gap, 0] - table[a, 0] <= limit)]
-        if not len(searching):
-            break
-        a = a[(side[a] == -side[a + gap]) & (least[a] != least[a + gap])]
-        a = a[np.abs(table[a] - table[a + gap]).max(axis=1) <= limit]
-        a = a[np.bitwise_count((prints[a] ^ prints[a + gap]).view(np.uint64)) <= limit]
-        least = unite(least, a, a + gap)
+    least = firsts[node_numbers]
+    places = 128 * _run_ends(tile) + table[:, 0]
+    stops, skips = np.searchsorted(places, places + limit, "right"), _run_ends(least)
+
+    a = b = np.arange(len(prints))
+    while len(a):
+        b = np.where(least[a] == least[b], skips[b], b + 1)
+        searching = b < stops[a]
+        a, b = a[searching], b[searching]
+        near = np.flatnonzero((side[a] == -side[b]) & (least[a] != least[b]))
+        near = near[np.abs(table[a[near]] - table[b[near]]).max(axis=1) <= limit]
+        near = near[np.bitwise_count((prints[a[near]] ^ prints[b[near]]).view(np.uint64)) <= limit]
+        if len(near):
+            least = unite(least, a[near], b[near])
+            skips = _run_ends(least)
     linked = firsts[least[firsts] != firsts]
     return pa.record_batch({"a": nodes[least[linked]], "b": nodes[linked]})
+
+
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    """For each position, where its run of equal values ends."""
+    ends = np.append(np.flatnonzero(values[1:] != values[:-1]) + 1, len(values))
+    return np.repeat(ends, np.diff(ends, prepend=0))
