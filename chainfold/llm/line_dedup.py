@@ -1,8 +1,10 @@
 """Removing runs of lines that a corpus repeats, found by content-defined chunking.
 
-Chunk boundaries lie at the local minima of a rolling hash over line hashes (Bjørner, Blass and
-Gurevich, 2010). Whether a chunk ends at a line depends only on the lines around it, so a passage is
-cut at the same places wherever it stands. Everything runs in Spark SQL.
+A rolling hash over line hashes chooses the boundaries. They lie at its local minima (Bjørner, Blass
+and Gurevich, 2010), which depend only on the lines around them, so a passage is cut at the same
+places wherever it stands. Minima alone would tie the ends of a passage to the lines beside it, and
+hide a short passage altogether. So a chunk also ends where the rolling hash stops being one that
+the corpus repeats. Everything runs in Spark SQL.
 """
 
 from pyspark.sql import DataFrame
@@ -15,17 +17,19 @@ from chainfold.operators.joins import lookup, with_group_facts
 
 _LINES = r"split(text, '\n')"
 _NOT_BLANK = r"RLIKE r'\S'"
-_CHUNK_HASH = "xxhash64(slice(hashes, span.first_line + 1, span.n_lines))"
+_WINDOW_HASH = "rolling[i]"
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, max_lines: int = 8) -> DataFrame:
     """The documents without every occurrence but the first of each repeated chunk of lines.
 
-    The rolling hash covers ``window`` lines. A chunk has three lines on average, at least two and
-    at most ``max_lines``, so a lone line is never removed, and the first and last few lines of a
-    repeated passage may stay. Chunks with equal hashes are compared byte by byte before one is
-    removed. "First" means the least ``doc_id``, null last, then the least line; a chunk that one
-    document repeats is removed too. Lines end at ``\\n``, and chunks of white space only are kept.
+    The rolling hash covers ``window`` lines. A passage is a run of overlapping windows whose hashes
+    occur more than once, without blank lines at its ends. It is cut into chunks of about three
+    lines, at least two and at most ``max_lines``, so a lone line is never removed. A chunk goes
+    only if an earlier one equals it byte by byte. Where two passages agree in part, a few lines at
+    the ends of that part may stay. "First" means the least ``doc_id``, null last, then the least
+    line; a chunk that one document repeats is removed too. Lines end at ``\\n``, and chunks of
+    white space only are kept.
 
     Every row is returned, with its ``text`` cleaned, ``n_removed_lines`` and the ``removed_chunks``
     (``first_line`` from 0 in the original, ``n_lines``). A text that loses all lines is empty; null
@@ -58,48 +62,70 @@ def drop_repeated_chunks(
 def _cleaned(rows: DataFrame, window: int, max_lines: int) -> DataFrame:
     """Keyed rows with their new text and the ``spans`` that were removed, null if none.
 
-    Hashes alone find the suspects, so only the bytes of chunks that seem repeated are compared.
+    Hashes alone find the passages, so only the bytes of chunks that seem repeated are compared.
     """
-    if window < 1 or max_lines < 3:
-        raise ValueError("the window needs at least one line and max_lines must be at least 3")
-    suspects = _repeated(_chunks(rows, window, max_lines), "chunk_hash")
-    content = r"array_join(slice(lines, span.first_line + 1, span.n_lines), '\n')"
-    contents = _let(_with_spans(rows, suspects, "inner"), "lines", _LINES).selectExpr(
-        "key", f"inline(transform(spans, span -> named_struct('span', span, 'content', {content})))"
-    )
-    later = _repeated(contents.where(f"content {_NOT_BLANK}"), "content").where("place <> first")
+    if not 2 <= window <= 64 or max_lines < 3:
+        raise ValueError("the window needs 2 to 64 lines and max_lines must be at least 3")
+    suspects = _with_spans(rows, _repeated(_windows(rows, window), "window_hash"), "inner")
+    chunks = _chunks(suspects, window, max_lines).where(f"content {_NOT_BLANK}")
+    later = _repeated(chunks, "content").where("place <> first")
     return _without_spans(_with_spans(rows, later, "left"))
 
 
-def _chunks(rows: DataFrame, window: int, max_lines: int) -> DataFrame:
-    """The ``key``, ``span`` and ``chunk_hash`` of every chunk."""
-    # A cyclic polynomial hash: each line's hash is rotated by its age.
-    older = (
-        f"coalesce(shiftleft(get(hashes, i - {age}), {age})"
-        f" | shiftrightunsigned(get(hashes, i - {age}), {64 - age}), 0)"
-        for age in range(1, window)
+def _hashed(rows: DataFrame, window: int) -> DataFrame:
+    """Add each text's ``lines`` and the ``rolling`` hash of the window that starts at each."""
+    # A cyclic polynomial hash: each line's hash is rotated by its distance from the window's end.
+    rotated = (
+        f"(shiftleft(hashes[i + {offset}], {turns})"
+        f" | shiftrightunsigned(hashes[i + {offset}], {-turns % 64}))"
+        for offset, turns in enumerate(reversed(range(window)))
     )
-    # Two neighbours cannot both be a minimum, and none counts that would leave one line at an end.
-    starts_chunk = (
-        "i BETWEEN 2 AND size(rolling) - 2"
-        " AND get(rolling, i - 1) < get(rolling, i - 2) AND get(rolling, i - 1) <= get(rolling, i)"
+    rows = _let(rows, "lines", _LINES)
+    rows = _let(rows, "hashes", "transform(lines, line -> xxhash64(line))")
+    starts = f"slice(hashes, 1, greatest(size(hashes) - {window - 1}, 0))"
+    return _let(rows, "rolling", f"transform({starts}, (own, i) -> {' ^ '.join(rotated)})")
+
+
+def _windows(rows: DataFrame, window: int) -> DataFrame:
+    """The ``key``, ``span`` and ``window_hash`` of every window."""
+    span = f"named_struct('first_line', i, 'n_lines', {window})"
+    each = f"named_struct('span', {span}, 'window_hash', {_WINDOW_HASH})"
+    return _hashed(rows.where(r"contains(text, '\n')"), window).selectExpr(
+        "key", f"inline(transform(rolling, (own, i) -> {each}))"
     )
+
+
+def _chunks(rows: DataFrame, window: int, max_lines: int) -> DataFrame:
+    """The ``key``, ``span`` and ``content`` of the chunks under the repeated windows, ``spans``."""
+    # Each passage as the numbers of its lines that are not blank.
+    passages = f"""filter(
+        zip_with(
+            filter(spans, (span, i) ->
+                (span.first_line - get(spans, i - 1).first_line < {window}) IS NOT TRUE),
+            filter(spans, (span, i) ->
+                (get(spans, i + 1).first_line - span.first_line < {window}) IS NOT TRUE),
+            (opening, closing) -> filter(
+                sequence(opening.first_line, closing.first_line + {window - 1}),
+                line -> lines[line] {_NOT_BLANK})),
+        passage -> size(passage) > 1)"""
+    # Only hashes inside the passage count. Two neighbours cannot both be a minimum, and none is
+    # taken that would leave one line at the end.
+    start, stop = "passage[0]", "element_at(passage, -1) + 1"
+    before, ending, after = (f"get(rolling, i - {window + step})" for step in (1, 0, -1))
+    cuts = f"""transform({passages}, passage -> filter(sequence({start}, {stop}), i ->
+        i IN ({start}, {stop})
+        OR i BETWEEN {start} + {window + 1} AND {stop} - 2
+            AND {ending} < {before} AND {ending} <= {after}))"""
     # Where the hash stands still there is no minimum, so a long stretch is cut at even steps.
     step = max_lines - 1
-    spans = f"""flatten(transform(slice(cuts, 2, size(cuts)), (stop, i) ->
-        transform(sequence(cuts[i], stop - 2, {step}), start -> named_struct(
-            'first_line', start,
-            'n_lines', if(stop - start > {max_lines}, {step}, stop - start)))))"""
-    rows = rows.where(r"contains(text, '\n')")
-    rows = _let(rows, "hashes", f"transform({_LINES}, line -> xxhash64(line))")
-    rows = _let(rows, "rolling", f"transform(hashes, (own, i) -> {' ^ '.join(['own', *older])})")
-    rows = _let(
-        rows,
-        "cuts",
-        f"filter(sequence(0, size(rolling)), i -> i IN (0, size(rolling)) OR {starts_chunk})",
-    )
-    chunk = f"named_struct('span', span, 'chunk_hash', {_CHUNK_HASH})"
-    return rows.selectExpr("key", f"inline(transform({spans}, span -> {chunk}))")
+    spans = f"""flatten(transform({cuts}, cuts ->
+        flatten(transform(slice(cuts, 2, size(cuts)), (stop, i) ->
+            transform(sequence(cuts[i], stop - 2, {step}), start -> named_struct(
+                'first_line', start,
+                'n_lines', if(stop - start > {max_lines}, {step}, stop - start)))))))"""
+    content = r"array_join(slice(lines, span.first_line + 1, span.n_lines), '\n')"
+    each = f"named_struct('span', span, 'content', {content})"
+    return _hashed(rows, window).selectExpr("key", f"inline(transform({spans}, span -> {each}))")
 
 
 def _let(rows: DataFrame, name: str, value: str) -> DataFrame:
@@ -111,10 +137,10 @@ def _let(rows: DataFrame, name: str, value: str) -> DataFrame:
     return rows.selectExpr("*", f"explode_outer(array({value})) AS {name}")
 
 
-def _repeated(chunks: DataFrame, by: str) -> DataFrame:
-    """The chunks whose ``by`` occurs in more than one ``place``, with the ``first`` of those."""
+def _repeated(spans: DataFrame, by: str) -> DataFrame:
+    """The spans whose ``by`` occurs in more than one ``place``, with the ``first`` of those."""
     return with_group_facts(
-        chunks.selectExpr(by, "struct(key, span) AS place"),
+        spans.selectExpr(by, "struct(key, span) AS place"),
         [by],
         "place",
         "min(place) AS first",
@@ -123,13 +149,13 @@ def _repeated(chunks: DataFrame, by: str) -> DataFrame:
     )
 
 
-def _with_spans(rows: DataFrame, chunks: DataFrame, how: str) -> DataFrame:
-    """Join each document with the ordered ``spans`` of its chunks.
+def _with_spans(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """Join each document with the ordered ``spans`` of its places.
 
     Documents cross the shuffle packed, so that no reader's choice of columns is pushed into it and
     Spark runs it once for all such joins.
     """
-    spans = aggregate(chunks, ["place.key AS key"], "sort_array(collect_set(place.span)) AS spans")
+    spans = aggregate(places, ["place.key AS key"], "sort_array(collect_set(place.span)) AS spans")
     packed = rows.selectExpr("key", "array(struct(text, rest)) AS packed")
     return lookup(packed, spans, ["key"], how).selectExpr("key", "spans", "inline_outer(packed)")
 

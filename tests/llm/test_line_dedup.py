@@ -1,7 +1,9 @@
 """Removing repeated chunks of lines, against a plain loop and on planted passages."""
 
 import random
-from itertools import pairwise
+from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -14,28 +16,40 @@ from tests.comparison import final_plan
 from tests.llm.corpus import ODD_ROWS, assert_keeps_rows, documents
 
 
-def chunks_of(lines: list[str]) -> list[list[str]]:
-    hashes = [0, *(xxh64_intdigest(line.encode(), 42) for line in lines)]
-    rolling = [(old << 1 | old >> 63) % 2**64 ^ new ^ 2**63 for old, new in pairwise(hashes)]
-    cuts = [n for n in range(2, len(lines) - 1) if rolling[n - 2] > rolling[n - 1] <= rolling[n]]
-    chunks = []
-    for start, stop in pairwise([0, *cuts, len(lines)]):
-        while stop - start > 8:
-            chunks.append(lines[start : start + 7])
-            start += 7
-        chunks.append(lines[start:stop])
-    return chunks
+def rolling_hashes(lines: list[str]) -> list[int]:
+    hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
+    return [(old << 1 | old >> 63) % 2**64 ^ new ^ 2**63 for old, new in pairwise(hashes)]
 
 
-def cleaned_by_loop(rows) -> list[tuple]:
+def chunks_of(lines: list[str], is_repeated) -> Iterator[tuple[int, int]]:
+    rolling = rolling_hashes(lines)
+    for repeated, run in groupby(range(len(rolling)), lambda n: is_repeated(rolling[n])):
+        run = [*run]
+        filled = [n for n in range(run[0], run[-1] + 2) if lines[n].strip()]
+        if not repeated or len(filled) < 2:
+            continue
+        inner = range(filled[0] + 3, filled[-1])
+        cuts = [n for n in inner if rolling[n - 3] > rolling[n - 2] <= rolling[n - 1]]
+        for start, stop in pairwise([filled[0], *cuts, filled[-1] + 1]):
+            while stop - start > 8:
+                yield start, start + 7
+                start += 7
+            yield start, stop
+
+
+def cleaned_by_loop(rows, all_collide: bool = False) -> list[tuple]:
+    texts = [(doc_id, text.split("\n")) for doc_id, text in sorted(rows)]
+    counts = Counter(value for _, lines in texts for value in rolling_hashes(lines))
     seen, cleaned = set(), []
-    for doc_id, text in sorted(rows):
-        kept = []
-        for chunk in chunks_of(text.split("\n")):
-            if len(chunk) < 2 or tuple(chunk) not in seen or not "".join(chunk).strip():
-                kept += chunk
-            seen.add(tuple(chunk))
-        cleaned.append((doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)))
+    for doc_id, lines in texts:
+        gone = set()
+        for start, stop in chunks_of(lines, lambda value: all_collide or counts[value] > 1):
+            chunk = "\n".join(lines[start:stop])
+            if chunk in seen and chunk.strip():
+                gone.update(range(start, stop))
+            seen.add(chunk)
+        kept = [line for n, line in enumerate(lines) if n not in gone]
+        cleaned.append((doc_id, "\n".join(kept), len(gone)))
     return cleaned
 
 
@@ -51,14 +65,15 @@ def test_the_job_matches_a_loop_and_stays_in_the_jvm(spark, sample, sample_rows)
     assert not any(word in final_plan(result) for word in ("Python", "Arrow", "Window"))
 
 
-@pytest.mark.parametrize("chunk_hash", [line_dedup._CHUNK_HASH, "0L"], ids=["hashed", "colliding"])
-def test_only_chunks_with_equal_bytes_are_removed(spark, monkeypatch, chunk_hash):
-    monkeypatch.setattr(line_dedup, "_CHUNK_HASH", chunk_hash)
+@pytest.mark.parametrize("all_collide", [False, True], ids=["hashed", "colliding"])
+def test_only_chunks_with_equal_bytes_are_removed(spark, monkeypatch, all_collide):
+    if all_collide:
+        monkeypatch.setattr(line_dedup, "_WINDOW_HASH", "0L")
     draw = random.Random(1)
     lines = ["", " ", "a", "A", "a ", "é", "e\u0301", "b\r"]
     rows = [(n, "\n".join(draw.choices(lines, k=draw.randrange(1, 25)))) for n in range(200)]
     result = remove_repeated_chunks(documents(spark, rows))
-    assert rows_of(result, "doc_id", "text", "n_removed_lines") == cleaned_by_loop(rows)
+    assert rows_of(result, "doc_id", "text", "n_removed_lines") == cleaned_by_loop(rows, all_collide)
 
 
 def test_a_passage_is_found_wherever_it_is_shifted_to(spark):
@@ -69,12 +84,34 @@ def test_a_passage_is_found_wherever_it_is_shifted_to(spark):
     assert first.split("\n") == texts[0] and none == []
     for doc_id, text, chunks in later:
         gone = {start + step for start, size in chunks for step in range(size)}
-        assert len(gone) >= 50 and {texts[doc_id][line] for line in gone} <= set(passage)
+        assert [texts[doc_id][line] for line in sorted(gone)] == passage
         assert text.split("\n") == [line for n, line in enumerate(texts[doc_id]) if n not in gone]
 
 
-def test_a_line_that_many_documents_share_stays(spark):
-    rows = [(n, f"before {n}\nthe same line\nafter {n}") for n in range(50)]
+@pytest.mark.parametrize("window", [2, 3])
+def test_short_passages_go_whole_whatever_stands_beside_them(spark, window):
+    rows, expected = [], []
+    for size in range(window, 12):
+        for copy in range(4):
+            head, tail = numbered(f"head {size} {copy}", copy), numbered(f"tail {size} {copy}", 2)
+            text = "\n".join([*head, *numbered(f"shared {size}", size), *tail])
+            expected.append((len(rows), "\n".join(head + tail) if copy else text))
+            rows.append((len(rows), text))
+    result = remove_repeated_chunks(documents(spark, rows), window)
+    assert rows_of(result, "doc_id", "text") == expected
+
+
+def test_passages_that_agree_in_part_are_cut_at_the_same_places(spark):
+    lines = numbered("shared", 90)
+    rows = [(n, "\n".join(part)) for n, part in enumerate([lines, lines[:70], lines[13:]])]
+    result = remove_repeated_chunks(documents(spark, rows))
+    (_, whole), *excerpts = rows_of(result, "doc_id", "text")
+    assert whole == rows[0][1] and all(text.count("\n") < 8 for _, text in excerpts)
+
+
+@pytest.mark.parametrize("gap", ["\n", "\n\n"])
+def test_a_line_that_many_documents_share_stays(spark, gap):
+    rows = [(n, f"before {n}{gap}the same line{gap}after {n}") for n in range(50)]
     assert_keeps_rows(remove_repeated_chunks(documents(spark, rows)), rows)
 
 
