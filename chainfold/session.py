@@ -23,6 +23,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A batch runs one small plan per event table, so much of its time goes into compiling them. Spark
+# by default keeps 100 generated classes, and keeps them apart for each session.
+_COMPILER_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,7 +37,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     REPEATED_KEYS_SETTING: "true",
+    **_COMPILER_SETTINGS,
     **STATE_SETTINGS,
 }
 
