@@ -13,7 +13,7 @@ from pyspark.sql.functions import expr
 from chainfold.functions.sql import quoted
 from chainfold.llm.rows import keyed, unkeyed
 from chainfold.operators.grouping import aggregate
-from chainfold.operators.joins import lookup, with_group_facts
+from chainfold.operators.joins import SALTS, lookup
 
 _LINES = r"split(text, '\n')"
 _NOT_BLANK = r"RLIKE r'\S'"
@@ -138,15 +138,17 @@ def _let(rows: DataFrame, name: str, value: str) -> DataFrame:
 
 
 def _repeated(spans: DataFrame, by: str) -> DataFrame:
-    """The spans whose ``by`` occurs in more than one ``place``, with the ``first`` of those."""
-    return with_group_facts(
-        spans.selectExpr(by, "struct(key, span) AS place"),
-        [by],
-        "place",
-        "min(place) AS first",
-        "count(*) AS places",
-        having="places > 1",
-    )
+    """The spans whose ``by`` occurs in more than one ``place``, with the ``first`` of those.
+
+    The spans are salted, so a frequent value is spread over tasks. They are shuffled before they
+    are aggregated, so that the aggregate and the join read one shuffle and texts are cut once.
+    """
+    placed = spans.selectExpr(
+        by, "struct(key, span) AS place", f"hash(key, span) & {SALTS - 1} AS salt"
+    ).repartition(by, "salt")
+    facts = ("min(place) AS first", "max(place) AS last", "collect_set(salt) AS salts")
+    repeats = aggregate(placed, [by], *facts).where("first <> last")
+    return placed.join(repeats.selectExpr(by, "first", "explode(salts) AS salt"), [by, "salt"])
 
 
 def _with_spans(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:

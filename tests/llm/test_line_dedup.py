@@ -133,3 +133,14 @@ def test_the_filter_drops_emptied_copies_but_not_a_repeated_row(spark):
     *firsts, (doc_id, rest, size) = rows_of(drop_repeated_chunks(docs, length_column="size"))
     assert firsts == [(7, text, 2)] * 2
     assert doc_id == 9 and rest.endswith("more") and size == len(rest) < 60
+
+
+def test_a_repeated_row_does_not_hide_a_passage_that_it_shares(spark):
+    first, second = (f"before {n}\nshared\npassage\nafter {n}" for n in (1, 2))
+    result = remove_repeated_chunks(documents(spark, [(1, first), (1, first), (2, second)]))
+    assert rows_of(result, "doc_id", "text") == [(1, first), (1, first), (2, "before 2\nafter 2")]
+
+
+def test_the_corpus_is_read_once_for_hashes_and_once_for_texts(spark, sample, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert final_plan(deduplicated_lines(spark, sample)).count("FileScan") == 2
