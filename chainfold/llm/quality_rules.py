@@ -1,10 +1,11 @@
 """Rejecting text that compresses much better or much worse than prose of its length."""
 
 from bisect import bisect_right
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
-from math import inf
+from math import ceil, inf
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from zstandard import ZstdCompressor
 
 from chainfold.llm.batches import with_computed
+from chainfold.operators.grouping import aggregate
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -22,6 +24,15 @@ _COLUMNS = (
     " compression_ratio double, n_chunks bigint, n_repetitive_chunks bigint,"
     " n_incompressible_chunks bigint"
 )
+_KEPT = _COLUMNS.split(", ").index("kept boolean")
+
+# The histogram has four classes of length per doubling, one more for chunks, and ratios in
+# thousandths. A text has one vote for its length and one that its chunks share.
+_CLASSES_PER_DOUBLING = 4
+_CLASS_STARTS = (0, *(ceil(16 * 2 ** (n / _CLASSES_PER_DOUBLING)) for n in range(108)))
+_CHUNK_CLASS = -1
+_RATIO_STEPS = 1000
+_VOTE = 2**20
 
 
 class Band(NamedTuple):
@@ -33,7 +44,8 @@ class Band(NamedTuple):
 
 
 # Wide enough for prose in alphabetic and ideographic scripts, too narrow for base64. Longer texts
-# compress better, and a very short one grows by its frame whatever it says.
+# compress better, and a very short one grows by its frame whatever it says. These are outer limits,
+# which ``fit_quality_rules`` narrows to a corpus.
 PROSE_BANDS = (
     Band(0, 0.35, inf),
     Band(256, 0.30, 0.98),
@@ -56,6 +68,7 @@ class QualityRules:
     chunk_bytes: int = 1024
     max_odd_chunk_percent: int = 30
     zstd_level: int = 3
+    chunk_band: Band | None = None
 
     def __post_init__(self) -> None:
         starts = [band.from_bytes for band in self.bands]
@@ -67,7 +80,58 @@ class QualityRules:
         return self.bands[bisect_right(self.bands, size, key=lambda band: band.from_bytes) - 1]
 
 
-def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+@dataclass(frozen=True)
+class Tolerance:
+    """By how many deviations a ratio may lie ``below`` or ``above`` the median of its length.
+
+    Names and numbers make good text less compressible, so there is more room above. A deviation is
+    at least ``min_deviation`` of the median, and it takes ``min_texts`` to estimate one.
+    """
+
+    below: float = 4.0
+    above: float = 6.0
+    min_deviation: float = 0.015
+    min_texts: int = 30
+
+    def limits(self, median: float, deviation: float) -> tuple[float, float]:
+        """The least and greatest ratio that are tolerated."""
+        deviation = max(deviation, self.min_deviation * median)
+        return median - self.below * deviation, median + self.above * deviation
+
+
+def fit_quality_rules(
+    docs: DataFrame, rules: QualityRules = QualityRules(), tolerance: Tolerance = Tolerance()
+) -> QualityRules:
+    """The rules with their bands narrowed to the ratios that are usual among the documents.
+
+    Every distinct text that the given rules keep is counted in a histogram, whose size does not
+    grow with the corpus. Limits come from medians and median absolute deviations, which a minority
+    of junk hardly moves. With too few texts the bands stay as given. Scripts differ in how well
+    they compress, so a corpus that mixes them should be fitted and judged script by script.
+    """
+    measured = with_computed(
+        docs.select("text"),
+        partial(_measure_all, rules=rules),
+        "kept boolean, length_class int, ratio double, chunks array<double>",
+    )
+    texts = measured.selectExpr("xxhash64(text)", "* EXCEPT (text)").distinct()
+    vote = f"named_struct('class', {{}}, 'step', int(round({{}} * {_RATIO_STEPS})), 'weight', {{}})"
+    of_text = vote.format("length_class", "ratio", f"{_VOTE}L")
+    of_chunk = vote.format(_CHUNK_CLASS, "chunk", f"ceil({_VOTE} / size(chunks))")
+    votes = f"if(kept, array_append(transform(chunks, chunk -> {of_chunk}), {of_text}), NULL)"
+    cells = aggregate(texts.selectExpr(f"inline({votes})"), ["class", "step"], "sum(weight)")
+    histograms = defaultdict(Counter)
+    for length_class, step, weight in cells.collect():
+        histograms[length_class][step / _RATIO_STEPS] = weight / _VOTE
+
+    chunks = histograms.pop(_CHUNK_CLASS, Counter())
+    chunk_band = rules.chunk_band or rules.band(rules.chunk_bytes)
+    if chunks.total() >= tolerance.min_texts:
+        chunk_band = _narrowed(chunk_band, rules.chunk_bytes, *tolerance.limits(*_usual(chunks)))
+    return replace(rules, bands=_fitted_bands(histograms, rules, tolerance), chunk_band=chunk_band)
+
+
+def apply_quality_rules(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame:
     """The documents with their measures, whether they are ``kept`` and else the ``reason``.
 
     Words are what lies between ASCII white space. Beside ``n_words`` there are ``word_chars``
@@ -80,27 +144,107 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     the band for its length, or too many chunks lie outside theirs: junk of both kinds in one text
     can cancel out in the whole.
 
-    Each row is judged on its whole text alone, so repeated rows get the same result and an empty
-    table gives none. A null text counts as empty: all counts are 0 and there is no ratio.
+    Without ``rules``, they are first fitted to the documents, which reads those once more. Each row
+    is then judged on its whole text, so repeated rows get the same result and an empty table gives
+    none. A null text counts as empty: all counts are 0 and there is no ratio.
     """
+    rules = rules or fit_quality_rules(docs)
     return with_computed(docs, partial(_judge_all, rules=rules), _COLUMNS)
 
 
+def _fitted_bands(
+    histograms: dict[int, Counter], rules: QualityRules, tolerance: Tolerance
+) -> tuple[Band, ...]:
+    """A band for each class of length, interpolated between those that have enough texts."""
+    pools = _pooled({n: ratios.total() for n, ratios in histograms.items()}, tolerance.min_texts)
+    if not pools:
+        return rules.bands
+    knots = [_median(pool) for pool in pools]
+    usual = np.array([_usual(sum((histograms[n] for n in pool), Counter())) for pool in pools])
+    # Near copies can fill one length, so its neighbours may outvote it. As many are taken on either
+    # side for the medians, which leaves their downward trend as it is.
+    reaches = [min(2, n, len(pools) - 1 - n) for n in range(len(pools))]
+    medians = [np.median(usual[n - reach : n + reach + 1, 0]) for n, reach in enumerate(reaches)]
+    deviations = [np.median(usual[max(n - 2, 0) : n + 3, 1]) for n in range(len(pools))]
+    lows, highs = zip(*map(tolerance.limits, medians, np.maximum(deviations, usual[:, 1])))
+
+    # Past the longest texts the floor falls on as over the last two doublings, if one was seen at
+    # least. Before the shortest, only the given ceiling holds.
+    seen = min(knots[-1] - knots[0], 2 * _CLASSES_PER_DOUBLING)
+    fall = min(medians[-1] / np.interp(knots[-1] - seen, knots, medians), 1)
+    decay = fall ** (1 / seen) if seen >= _CLASSES_PER_DOUBLING else 0
+    bands = []
+    for start in sorted({*_CLASS_STARTS, *(band.from_bytes for band in rules.bands)}):
+        at = _length_class(start)
+        low = np.interp(at, knots, lows) * decay ** max(at - knots[-1], 0)
+        high = np.interp(at, knots, highs, left=inf)
+        bands.append(_narrowed(rules.band(start), start, low, high))
+    return tuple(bands)
+
+
+def _pooled(counts: dict[int, float], least: int) -> list[Counter]:
+    """Neighbouring classes and their counts, in groups that add up to ``least`` or more."""
+    pools, rest = [], Counter()
+    for length_class, count in sorted(counts.items()):
+        rest[length_class] = count
+        if rest.total() >= least:
+            pools.append(rest)
+            rest = Counter()
+    if pools:
+        pools[-1].update(rest)
+    return pools
+
+
+def _usual(ratios: Counter) -> tuple[float, float]:
+    """The median, and the median absolute deviation scaled to a standard deviation."""
+    median, distances = _median(ratios), Counter()
+    for ratio, count in ratios.items():
+        distances[abs(ratio - median)] += count
+    return median, 1.4826 * _median(distances)
+
+
+def _median(counts: Counter) -> float:
+    values = sorted(counts)
+    return values[np.searchsorted(np.cumsum([counts[v] for v in values]), counts.total() / 2)]
+
+
+def _narrowed(band: Band, from_bytes: int, low: float, high: float) -> Band:
+    return Band(from_bytes, max(band.low, float(low)), min(band.high, float(high)))
+
+
+def _length_class(size: int) -> int:
+    return bisect_right(_CLASS_STARTS, size) - 1
+
+
+def _measure_all(texts: pa.Array, rules: QualityRules) -> list[tuple]:
+    measures = (
+        (_judge(text, ratio, chunks, rules)[_KEPT], _length_class(len(text)), ratio, chunks)
+        for text, ratio, chunks in _compressed(texts, rules)
+    )
+    return [*zip(*measures)]
+
+
 def _judge_all(texts: pa.Array, rules: QualityRules) -> list[tuple]:
-    compressor = ZstdCompressor(level=rules.zstd_level, write_content_size=False)
-    return [*zip(*(_judge(text, rules, compressor) for text in texts.cast("binary").to_pylist()))]
+    return [*zip(*(_judge(*measures, rules) for measures in _compressed(texts, rules)))]
+
+
+def _compressed(texts: pa.Array, rules: QualityRules) -> Iterator[tuple]:
+    """Each text's bytes, its ratio and those of its chunks."""
+    compress = ZstdCompressor(level=rules.zstd_level, write_content_size=False).compress
+    for text in texts.cast("binary").to_pylist():
+        size, width = len(text), rules.chunk_bytes
+        starts = [*range(0, size - width, width), size - width] if size >= width else []
+        chunks = [len(compress(text[start : start + width])) / width for start in starts]
+        yield text, len(compress(text)) / size if size else None, chunks
 
 
-def _judge(text: bytes, rules: QualityRules, compressor: ZstdCompressor) -> tuple:
+def _judge(text: bytes, ratio: float | None, chunks: list[float], rules: QualityRules) -> tuple:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     repeated = _repeated_words(words)
 
-    size, width = len(text), rules.chunk_bytes
-    ratio = len(compressor.compress(text)) / size if size else None
-    starts = [*range(0, size - width, width), size - width] if size >= width else []
-    chunks = [len(compressor.compress(text[start : start + width])) / width for start in starts]
-    whole_band, chunk_band = rules.band(size), rules.band(width)
+    size = len(text)
+    whole_band, chunk_band = rules.band(size), rules.chunk_band or rules.band(rules.chunk_bytes)
     below = sum(chunk < chunk_band.low for chunk in chunks)
     above = sum(chunk > chunk_band.high for chunk in chunks)
 

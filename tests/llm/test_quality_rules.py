@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+import string
 import textwrap
 from collections import Counter
 
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chainfold.llm.jobs import quality_verdicts
-from chainfold.llm.quality_rules import Band, QualityRules, apply_quality_rules
+from chainfold.llm.quality_rules import Band, QualityRules, apply_quality_rules, fit_quality_rules
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_ROWS, assert_keeps_rows, documents, prose
 
@@ -38,6 +39,10 @@ def noise(size: int) -> str:
     return textwrap.fill(base64.b64encode(random.Random(size).randbytes(size)).decode(), 30)
 
 
+def good_texts() -> list[str]:
+    return [prose(seed, int(60 * 1.012**seed)) for seed in range(400)]
+
+
 def test_the_job_counts_like_a_loop_and_keeps_good_documents(spark, sample, sample_rows):
     result = quality_verdicts(spark, sample)
     expected = sorted((row["doc_id"], *base_by_loop(row["text"])) for row in sample_rows)
@@ -77,3 +82,43 @@ def test_a_length_on_the_border_takes_the_later_band():
     assert [rules.band(size).from_bytes for size in (0, 1023, 1024, 10**9)] == [0, 512, 1024, 65536]
     with pytest.raises(ValueError):
         QualityRules(bands=(Band(10, 0, 1),))
+
+
+def test_junk_within_the_outer_bands_goes_and_prose_stays(spark):
+    # The junk is made up for the test.
+    draw = random.Random(3)
+    spam = [
+        " ".join(word + draw.choice("*$") * 3 for word in prose(1, size).split())
+        for size in (600, 5000)
+    ]
+    printable = "".join(draw.choices(string.printable[:94] + " " * 10, k=1000))
+    letters = "".join(draw.choices(string.ascii_lowercase + " " * 5, k=60_000))
+    cases = [
+        *((None, text) for text in [*good_texts(), prose(1, 100_000)]),
+        *(("repetitive", text) for text in spam),
+        *(("incompressible", text) for text in (printable, letters)),
+        ("odd_chunks", f"{spam[1][:4000]} {letters[:2000]}"),
+    ]
+    docs = documents(spark, enumerate(text for _, text in cases))
+    assert apply_quality_rules(docs, QualityRules()).where("NOT kept").isEmpty()
+    expected = [(number, reason) for number, (reason, _) in enumerate(cases)]
+    assert rows_of(apply_quality_rules(docs), "doc_id", "reason") == expected
+
+
+def test_crowds_of_copies_do_not_push_prose_out(spark):
+    # The junk is made up for the test.
+    good, spam = good_texts(), prose(1, 400).replace(" ", "*** ")
+    docs = documents(spark, enumerate(good))
+    once, often, varied = (
+        fit_quality_rules(documents(spark, enumerate(good + more)))
+        for more in ([spam], [spam] * 500, [f"{spam} {n}" for n in range(500)])
+    )
+    assert once == often
+    assert apply_quality_rules(docs, varied).where("NOT kept").isEmpty()
+
+
+def test_the_job_rejects_most_junk_that_has_enough_varied_words(spark, samples):
+    labels = spark.read.parquet(f"{samples}/sf0.1/labels.parquet")
+    judged = quality_verdicts(spark, f"{samples}/sf0.1").where("NOT base_failed")
+    counts = Counter(rows_of(judged.join(labels, "doc_id"), "quality", "kept"))
+    assert counts[0, False] > counts[0, True] and counts[1, False] <= counts[1, True] / 1000
