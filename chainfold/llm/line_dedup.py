@@ -3,8 +3,8 @@
 A rolling hash over line hashes chooses the boundaries. They lie at its local minima (Bjørner, Blass
 and Gurevich, 2010), which depend only on the lines around them, so a passage is cut at the same
 places wherever it stands. Minima alone would tie the ends of a passage to the lines beside it, and
-hide a short passage altogether. So a chunk also ends where the rolling hash stops being one that
-the corpus repeats. Everything runs in Spark SQL.
+hide a short passage altogether. So a chunk also ends wherever any of its repeats in the corpus
+starts or stops, even in the middle of a longer repeat. Everything runs in Spark SQL.
 """
 
 from pyspark.sql import DataFrame
@@ -23,23 +23,24 @@ _WINDOW_HASH = "rolling[i]"
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, max_lines: int = 8) -> DataFrame:
     """The documents without every occurrence but the first of each repeated chunk of lines.
 
-    The rolling hash covers ``window`` lines. A passage is a run of overlapping windows whose hashes
-    occur more than once, without blank lines at its ends. It is cut into chunks of about three
-    lines, at least two and at most ``max_lines``, so a lone line is never removed. A chunk goes
-    only if an earlier one equals it byte by byte. Where two passages agree in part, a few lines at
-    the ends of that part may stay. "First" means the least ``doc_id``, null last, then the least
-    line; a chunk that one document repeats is removed too. Lines end at ``\\n``, and chunks of
-    white space only are kept.
+    The rolling hash covers ``window`` lines. Blank lines do not count here, but belong to the
+    lines around them. A passage is a run of repeated windows that follow each other wherever one of
+    them occurs. It is cut into chunks of about three lines, at least two and at most ``max_lines``,
+    so a lone line is never removed. A chunk goes only if one that starts at least a window earlier
+    equals it byte by byte. So all lines go that lie in a window that came before. "First" means the
+    least ``doc_id``, null last, then the least line; a chunk that one document repeats is removed
+    too. Lines end at ``\\n``, and blank ones at the ends of a repeat are kept.
 
     Every row is returned, with its ``text`` cleaned, ``n_removed_lines`` and the ``removed_chunks``
-    (``first_line`` from 0 in the original, ``n_lines``). A text that loses all lines is empty; null
-    and empty texts stay as they are. Rows equal in id and text are one document: they get the same
-    result and are no repeats of each other. The work is linear in the length of a text.
+    (``first_line`` from 0 in the original, ``n_lines``), which overlap where two passages share a
+    line. A text that loses all lines is empty; null and empty texts stay as they are. Rows equal in
+    id and text are one document: they get the same result and are no repeats of each other. The
+    work is linear in the length of a text.
     """
     return unkeyed(
         _cleaned(keyed(docs), window, max_lines),
         docs.columns,
-        n_removed_lines="coalesce(aggregate(spans, 0, (sum, span) -> sum + span.n_lines), 0)",
+        n_removed_lines="n_removed",
         removed_chunks="coalesce(spans, array())",
     )
 
@@ -66,51 +67,65 @@ def _cleaned(rows: DataFrame, window: int, max_lines: int) -> DataFrame:
     """
     if not 2 <= window <= 64 or max_lines < 3:
         raise ValueError("the window needs 2 to 64 lines and max_lines must be at least 3")
-    suspects = _with_spans(rows, _repeated(_windows(rows, window), "window_hash"), "inner")
-    chunks = _chunks(suspects, window, max_lines).where(f"content {_NOT_BLANK}")
-    later = _repeated(chunks, "content").where("place <> first")
-    return _without_spans(_with_spans(rows, later, "left"))
+    suspects = _with_spans(rows, _repeated_windows(rows, window), "inner")
+    later = _repeated(_chunks(suspects, window, max_lines), "content").where(
+        f"place.key <> first.key OR place.span.start >= first.span.start + {window}"
+    )
+    removed = later.selectExpr(
+        "place.key AS key", "struct(place.span.first_line, place.span.n_lines) AS span"
+    )
+    return _without_spans(_with_spans(rows, removed, "left"))
 
 
 def _hashed(rows: DataFrame, window: int) -> DataFrame:
-    """Add each text's ``lines`` and the ``rolling`` hash of the window that starts at each."""
+    """Add each text's ``lines``, which are ``filled``, and the ``rolling`` hash from each such."""
     # A cyclic polynomial hash: each line's hash is rotated by its distance from the window's end.
+    # All but the last include the blank lines after them.
     rotated = (
-        f"(shiftleft(hashes[i + {offset}], {turns})"
-        f" | shiftrightunsigned(hashes[i + {offset}], {-turns % 64}))"
-        for offset, turns in enumerate(reversed(range(window)))
+        f"(shiftleft(spaced[i + {offset}], {turns})"
+        f" | shiftrightunsigned(spaced[i + {offset}], {64 - turns}))"
+        for offset, turns in enumerate(range(window - 1, 0, -1))
     )
+    rolling = " ^ ".join([*rotated, f"xxhash64(lines[filled[i + {window - 1}]])"])
+    blanks = "slice(lines, line + 2, coalesce(get(filled, i + 1) - line - 1, 0))"
     rows = _let(rows, "lines", _LINES)
-    rows = _let(rows, "hashes", "transform(lines, line -> xxhash64(line))")
-    starts = f"slice(hashes, 1, greatest(size(hashes) - {window - 1}, 0))"
-    return _let(rows, "rolling", f"transform({starts}, (own, i) -> {' ^ '.join(rotated)})")
+    rows = _let(rows, "filled", f"filter(sequence(0, size(lines) - 1), i -> lines[i] {_NOT_BLANK})")
+    rows = _let(rows, "spaced", f"transform(filled, (line, i) -> xxhash64(lines[line], {blanks}))")
+    starts = f"slice(filled, 1, greatest(size(filled) - {window - 1}, 0))"
+    return _let(rows, "rolling", f"transform({starts}, (own, i) -> {rolling})")
+
 
+def _repeated_windows(rows: DataFrame, window: int) -> DataFrame:
+    """The ``key`` and ``span`` of every window whose hash occurs more than once.
 
-def _windows(rows: DataFrame, window: int) -> DataFrame:
-    """The ``key``, ``span`` and ``window_hash`` of every window."""
-    span = f"named_struct('first_line', i, 'n_lines', {window})"
-    each = f"named_struct('span', {span}, 'window_hash', {_WINDOW_HASH})"
-    return _hashed(rows.where(r"contains(text, '\n')"), window).selectExpr(
+    A span has its ``start`` among the filled lines and two checksums: of all ``places`` of its
+    hash, and of their ``successors`` one line on. If one window's successors are the places of the
+    next, neither occurs without the other.
+    """
+    each = f"named_struct('span', i, 'window_hash', {_WINDOW_HASH})"
+    windows = _hashed(rows.where(r"contains(text, '\n')"), window).selectExpr(
         "key", f"inline(transform(rolling, (own, i) -> {each}))"
     )
+    checksums = (
+        f"sum(shiftright(xxhash64(place.key, place.span + {step}), 32)) AS {name}"
+        for step, name in enumerate(("places", "successors"))
+    )
+    return _repeated(windows, "window_hash", *checksums).selectExpr(
+        "place.key AS key", "struct(place.span AS start, places, successors) AS span"
+    )
 
 
 def _chunks(rows: DataFrame, window: int, max_lines: int) -> DataFrame:
     """The ``key``, ``span`` and ``content`` of the chunks under the repeated windows, ``spans``."""
-    # Each passage as the numbers of its lines that are not blank.
-    passages = f"""filter(
-        zip_with(
-            filter(spans, (span, i) ->
-                (span.first_line - get(spans, i - 1).first_line < {window}) IS NOT TRUE),
-            filter(spans, (span, i) ->
-                (get(spans, i + 1).first_line - span.first_line < {window}) IS NOT TRUE),
-            (opening, closing) -> filter(
-                sequence(opening.first_line, closing.first_line + {window - 1}),
-                line -> lines[line] {_NOT_BLANK})),
-        passage -> size(passage) > 1)"""
+    # Passages and cuts count filled lines only.
+    apart = "({0}.start + 1 = {1}.start AND {0}.successors = {1}.places) IS NOT TRUE"
+    passages = f"""zip_with(
+        filter(spans, (span, i) -> {apart.format("get(spans, i - 1)", "span")}),
+        filter(spans, (span, i) -> {apart.format("span", "get(spans, i + 1)")}),
+        (opening, closing) -> array(opening.start, closing.start + {window}))"""
     # Only hashes inside the passage count. Two neighbours cannot both be a minimum, and none is
     # taken that would leave one line at the end.
-    start, stop = "passage[0]", "element_at(passage, -1) + 1"
+    start, stop = "passage[0]", "passage[1]"
     before, ending, after = (f"get(rolling, i - {window + step})" for step in (1, 0, -1))
     cuts = f"""transform({passages}, passage -> filter(sequence({start}, {stop}), i ->
         i IN ({start}, {stop})
@@ -118,11 +133,14 @@ def _chunks(rows: DataFrame, window: int, max_lines: int) -> DataFrame:
             AND {ending} < {before} AND {ending} <= {after}))"""
     # Where the hash stands still there is no minimum, so a long stretch is cut at even steps.
     step = max_lines - 1
+    end = f"if(stop - start > {max_lines}, start + {step}, stop)"
+    end_line = f"if({end} = element_at(cuts, -1), filled[{end} - 1] + 1, filled[{end}])"
     spans = f"""flatten(transform({cuts}, cuts ->
         flatten(transform(slice(cuts, 2, size(cuts)), (stop, i) ->
             transform(sequence(cuts[i], stop - 2, {step}), start -> named_struct(
-                'first_line', start,
-                'n_lines', if(stop - start > {max_lines}, {step}, stop - start)))))))"""
+                'start', start,
+                'first_line', filled[start],
+                'n_lines', {end_line} - filled[start]))))))"""
     content = r"array_join(slice(lines, span.first_line + 1, span.n_lines), '\n')"
     each = f"named_struct('span', span, 'content', {content})"
     return _hashed(rows, window).selectExpr("key", f"inline(transform({spans}, span -> {each}))")
@@ -137,18 +155,20 @@ def _let(rows: DataFrame, name: str, value: str) -> DataFrame:
     return rows.selectExpr("*", f"explode_outer(array({value})) AS {name}")
 
 
-def _repeated(spans: DataFrame, by: str) -> DataFrame:
+def _repeated(spans: DataFrame, by: str, *measures: str) -> DataFrame:
     """The spans whose ``by`` occurs in more than one ``place``, with the ``first`` of those.
 
     The spans are salted, so a frequent value is spread over tasks. They are shuffled before they
     are aggregated, so that the aggregate and the join read one shuffle and texts are cut once.
+    ``measures`` are further aggregates over the places of a value.
     """
     placed = spans.selectExpr(
         by, "struct(key, span) AS place", f"hash(key, span) & {SALTS - 1} AS salt"
     ).repartition(by, "salt")
     facts = ("min(place) AS first", "max(place) AS last", "collect_set(salt) AS salts")
-    repeats = aggregate(placed, [by], *facts).where("first <> last")
-    return placed.join(repeats.selectExpr(by, "first", "explode(salts) AS salt"), [by, "salt"])
+    repeats = aggregate(placed, [by], *facts, *measures).where("first <> last")
+    salted = repeats.selectExpr("* EXCEPT (last, salts)", "explode(salts) AS salt")
+    return placed.join(salted, [by, "salt"])
 
 
 def _with_spans(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
@@ -157,20 +177,22 @@ def _with_spans(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
     Documents cross the shuffle packed, so that no reader's choice of columns is pushed into it and
     Spark runs it once for all such joins.
     """
-    spans = aggregate(places, ["place.key AS key"], "sort_array(collect_set(place.span)) AS spans")
+    spans = aggregate(places, ["key"], "sort_array(collect_set(span)) AS spans")
     packed = rows.selectExpr("key", "array(struct(text, rest)) AS packed")
     return lookup(packed, spans, ["key"], how).selectExpr("key", "spans", "inline_outer(packed)")
 
 
 def _without_spans(rows: DataFrame) -> DataFrame:
-    """Cut the lines of ``spans`` out of each text that has any."""
+    """Cut the lines of ``spans``, which may overlap, out of each text; ``n_removed`` in all."""
     gaps = """zip_with(
-        array_prepend(transform(spans, span -> span.first_line + span.n_lines), 0),
+        array_prepend(sort_array(transform(spans, span -> span.first_line + span.n_lines)), 0),
         array_append(spans.first_line, size(lines)),
-        (start, stop) -> slice(lines, start + 1, stop - start))"""
-    return _let(rows, "lines", f"if(spans IS NULL, NULL, {_LINES})").selectExpr(
+        (start, stop) -> slice(lines, start + 1, greatest(stop - start, 0)))"""
+    rows = _let(rows, "lines", f"if(spans IS NULL, NULL, {_LINES})")
+    return _let(rows, "kept", f"flatten({gaps})").selectExpr(
         "key",
         "rest",
         "spans",
-        rf"if(spans IS NULL, text, array_join(flatten({gaps}), '\n')) AS text",
+        r"if(spans IS NULL, text, array_join(kept, '\n')) AS text",
+        "if(spans IS NULL, 0, size(lines) - size(kept)) AS n_removed",
     )

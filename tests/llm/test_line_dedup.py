@@ -1,12 +1,8 @@
 """Removing repeated chunks of lines, against a plain loop and on planted passages."""
 
 import random
-from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby, pairwise
 
 import pytest
-from xxhash import xxh64_intdigest
 
 from chainfold.llm import line_dedup
 from chainfold.llm.jobs import deduplicated_lines
@@ -16,38 +12,16 @@ from tests.comparison import final_plan
 from tests.llm.corpus import ODD_ROWS, assert_keeps_rows, documents
 
 
-def rolling_hashes(lines: list[str]) -> list[int]:
-    hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
-    return [(old << 1 | old >> 63) % 2**64 ^ new ^ 2**63 for old, new in pairwise(hashes)]
-
-
-def chunks_of(lines: list[str], is_repeated) -> Iterator[tuple[int, int]]:
-    rolling = rolling_hashes(lines)
-    for repeated, run in groupby(range(len(rolling)), lambda n: is_repeated(rolling[n])):
-        run = [*run]
-        filled = [n for n in range(run[0], run[-1] + 2) if lines[n].strip()]
-        if not repeated or len(filled) < 2:
-            continue
-        inner = range(filled[0] + 3, filled[-1])
-        cuts = [n for n in inner if rolling[n - 3] > rolling[n - 2] <= rolling[n - 1]]
-        for start, stop in pairwise([filled[0], *cuts, filled[-1] + 1]):
-            while stop - start > 8:
-                yield start, start + 7
-                start += 7
-            yield start, stop
-
-
-def cleaned_by_loop(rows, all_collide: bool = False) -> list[tuple]:
-    texts = [(doc_id, text.split("\n")) for doc_id, text in sorted(rows)]
-    counts = Counter(value for _, lines in texts for value in rolling_hashes(lines))
-    seen, cleaned = set(), []
-    for doc_id, lines in texts:
-        gone = set()
-        for start, stop in chunks_of(lines, lambda value: all_collide or counts[value] > 1):
-            chunk = "\n".join(lines[start:stop])
-            if chunk in seen and chunk.strip():
-                gone.update(range(start, stop))
-            seen.add(chunk)
+def cleaned_by_loop(rows, window: int = 2) -> list[tuple]:
+    """Without every run of filled lines that came before, wherever chunks may end."""
+    firsts, cleaned = {}, []
+    for doc_id, text in sorted(rows):
+        lines, gone = text.split("\n"), set()
+        filled = [n for n, line in enumerate(lines) if line.strip()]
+        for at, (start, last) in enumerate(zip(filled, filled[window - 1 :])):
+            first = firsts.setdefault(tuple(lines[start : last + 1]), (doc_id, at))
+            if first <= (doc_id, at - window):
+                gone.update(range(start, last + 1))
         kept = [line for n, line in enumerate(lines) if n not in gone]
         cleaned.append((doc_id, "\n".join(kept), len(gone)))
     return cleaned
@@ -73,7 +47,7 @@ def test_only_chunks_with_equal_bytes_are_removed(spark, monkeypatch, all_collid
     lines = ["", " ", "a", "A", "a ", "é", "e\u0301", "b\r"]
     rows = [(n, "\n".join(draw.choices(lines, k=draw.randrange(1, 25)))) for n in range(200)]
     result = remove_repeated_chunks(documents(spark, rows))
-    assert rows_of(result, "doc_id", "text", "n_removed_lines") == cleaned_by_loop(rows, all_collide)
+    assert rows_of(result, "doc_id", "text", "n_removed_lines") == cleaned_by_loop(rows)
 
 
 def test_a_passage_is_found_wherever_it_is_shifted_to(spark):
@@ -101,6 +75,28 @@ def test_short_passages_go_whole_whatever_stands_beside_them(spark, window):
     assert rows_of(result, "doc_id", "text") == expected
 
 
+@pytest.mark.parametrize("gap", ["\n", "\n\n"])
+def test_a_short_passage_goes_although_its_first_holder_has_a_copy(spark, gap):
+    texts, expected = [], []
+    for size in range(2, 10):
+        passage = numbered(f"shared {size}", size)
+        holder = gap.join([*numbered(f"head {size}", 5), *passage, *numbered(f"tail {size}", 5)])
+        texts += [holder, holder, f"before {size}\n{gap.join(passage)}\nafter {size}"]
+        expected += [holder, "", f"before {size}\nafter {size}"]
+    result = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert rows_of(result, "doc_id", "text") == [*enumerate(expected)]
+
+
+@pytest.mark.parametrize("window", [2, 5])
+def test_excerpts_that_overlap_lose_every_run_that_came_before(spark, window):
+    draw = random.Random(4)
+    lines = [line + draw.choice(["", "", "\n"]) for line in numbered("shared", 400)]
+    starts = enumerate(draw.choices(range(400), k=60))
+    rows = [(n, "\n".join(lines[start : start + draw.randrange(1, 40)])) for n, start in starts]
+    result = remove_repeated_chunks(documents(spark, rows), window)
+    assert rows_of(result, "doc_id", "text", "n_removed_lines") == cleaned_by_loop(rows, window)
+
+
 def test_passages_that_agree_in_part_are_cut_at_the_same_places(spark):
     lines = numbered("shared", 90)
     rows = [(n, "\n".join(part)) for n, part in enumerate([lines, lines[:70], lines[13:]])]
