@@ -19,6 +19,7 @@ from chainfold.operators.joins import lookup
 # A run of letters, marks and digits, or one character of the scripts written without spaces.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 WORD = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"
+_WORDS = f"regexp_extract_all(lower(text), r'{WORD}', 0)"
 
 # Seeds are made from this many words at a time, so that a long text is many rows of bounded size.
 _SEGMENT_WORDS = 1024
@@ -76,9 +77,9 @@ def find_contamination(
     """The documents with what they share with the ``benchmark`` (``item_id``, ``text``).
 
     Words are compared in lower case, without punctuation, by their 64-bit hashes. By default a
-    document overlaps an item if 11 of 13 aligned words agree. A shorter item must occur whole, and
-    one with fewer words than the mask without gaps (7) is too short to prove anything. Inserted or
-    deleted words end an overlap.
+    document overlaps an item if 11 of 13 aligned words agree. An item of 11 words or fewer must
+    occur whole. That holds down to one word, so an item that is a common phrase marks every
+    document that has it. Inserted or deleted words end an overlap.
 
     Every row is returned with ``contaminated``, the sorted ``item_ids``, ``n_overlap_words`` and
     the merged ``overlaps`` (``first_word`` from 0, ``n_words``). Null and empty texts overlap
@@ -122,12 +123,13 @@ def drop_contaminated(
 def _overlaps(rows: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Verified hits: a document's ``key``, the ``item_id`` and the ``first`` and ``last`` word."""
     enough = f"least(n_words, {seeds.window - seeds.substitutions}) AS enough"
+    lengths = _short_lengths(benchmark, seeds)
     wanted = (
-        _seeded(benchmark, "item_id", seeds)
+        _seeded(benchmark, "item_id", seeds, lengths, whole=True)
         .selectExpr("seed", "item_id", enough, "context AS expected")
         .distinct()
     )
-    probes = _likely_among(_seeded(rows, "key", seeds), wanted).drop("n_words")
+    probes = _likely_among(_seeded(rows, "key", seeds, lengths), wanted).drop("n_words")
     agreeing = " | ".join(
         f"if(context[{i}] = expected[{i}], {1 << i}L, 0L)" for i in range(seeds.context)
     )
@@ -149,9 +151,21 @@ def _overlaps(rows: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     )
 
 
-def _seeded(rows: DataFrame, owner: str, seeds: SpacedSeeds) -> DataFrame:
-    """A ``seed`` for each mask at each ``position`` where it fits, with the words around it."""
-    words = f"transform(regexp_extract_all(lower(text), r'{WORD}', 0), word -> xxhash64(word))"
+def _short_lengths(benchmark: DataFrame, seeds: SpacedSeeds) -> list[int]:
+    """The distinct numbers of words of the items that no mask fits into."""
+    lengths = benchmark.selectExpr(f"size({_WORDS}) AS n_words")
+    short = lengths.where(f"n_words BETWEEN 1 AND {min(map(len, seeds.masks)) - 1}")
+    return sorted(length for (length,) in short.distinct().collect())
+
+
+def _seeded(
+    rows: DataFrame, owner: str, seeds: SpacedSeeds, lengths: list[int], whole: bool = False
+) -> DataFrame:
+    """A ``seed`` for each mask at each ``position`` where it fits, with the words around it.
+
+    Each of the ``lengths`` adds a mask without gaps, which may have to cover the ``whole`` text.
+    """
+    words = f"transform({_WORDS}, word -> xxhash64(word))"
     margin = "array_repeat(bigint(NULL), {})"
     padded = f"concat({margin.format(seeds.lead)}, {words}, {margin.format(seeds.window)})"
     segments = f"""transform(sequence(0, size(words) - {seeds.context}, {_SEGMENT_WORDS}),
@@ -159,9 +173,12 @@ def _seeded(rows: DataFrame, owner: str, seeds: SpacedSeeds) -> DataFrame:
             'start', start,
             'segment', slice(words, start + 1, {_SEGMENT_WORDS + seeds.context})))"""
     hashes = []
-    for number, mask in enumerate(seeds.masks):
+    for number, mask in enumerate([*seeds.masks, *("#" * length for length in lengths)]):
         picked = [f"get(segment, step + {seeds.lead + offset})" for offset in _hashed(mask)]
-        hashes.append(f"if({picked[-1]} IS NULL, NULL, xxhash64({number}, {', '.join(picked)}))")
+        unfit = f"{picked[-1]} IS NULL"
+        if whole and mask not in seeds.masks:
+            unfit += f" OR n_words <> {len(mask)}"
+        hashes.append(f"if({unfit}, NULL, xxhash64({number}, {', '.join(picked)}))")
     steps = f"sequence(0, greatest(size(segment) - {seeds.context} - 1, 0))"
     return (
         rows.where("text <> ''")

@@ -26,7 +26,7 @@ def overlaps_by_loop(text: list[str], items: list[list[str]]) -> tuple[list[int]
             same = [n for n, word in enumerate(item, shift) if n >= 0 and text[n : n + 1] == [word]]
             for start in same:
                 window = [n for n in same if start <= n < start + 13]
-                if len(window) >= max(7, min(11, len(item))):
+                if len(window) >= min(11, len(item)):
                     found.add(item_id)
                     covered.update(window)
     return sorted(found), sorted(covered)
@@ -65,6 +65,23 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert rows_of(result, "doc_id", "contaminated") == expected
 
 
+def test_items_shorter_than_every_mask_are_found_whole_and_only_whole(spark):
+    items = {size: [f"item{size}word{n}" for n in range(size)] for size in range(1, 8)}
+    cases = [(ITEM[:6], [], [])]
+    for size, words in items.items():
+        cases += [
+            (words, [size], [(0, size)]),
+            (["filler"] * 1022 + words + ["filler"], [size], [(1022, size)]),
+            ([*words[:-1], "x"], [], []),
+        ]
+    docs = documents(spark, enumerate(" ".join(words) for words, *_ in cases))
+    wanted = benchmark(spark, [(n, " ".join(words)) for n, words in {**items, 13: ITEM}.items()])
+    expected = [(doc_id, *found) for doc_id, (_, *found) in enumerate(cases)]
+    assert rows_of(find_contamination(docs, wanted), "doc_id", "item_ids", "overlaps") == expected
+    clean = [(doc_id,) for doc_id, item_ids, _ in expected if not item_ids]
+    assert rows_of(drop_contaminated(docs, wanted), "doc_id") == clean
+
+
 def test_case_punctuation_and_the_place_in_a_text_do_not_matter(spark):
     rows = [(lead, "filler " * lead + ",\n".join(ITEM).upper()) for lead in range(1005, 1030)]
     result = find_contamination(documents(spark, rows), benchmark(spark, [(1, " ".join(ITEM))]))
