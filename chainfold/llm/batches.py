@@ -73,6 +73,17 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def owners_of(lengths: np.ndarray) -> np.ndarray:
+    """For each item of some consecutive runs, the number of its run."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def ranges_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of many ranges, one range after the other."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts or binaries in one array, without a copy, and their offsets in it."""
     values = values.cast(pa.large_binary())

@@ -1,29 +1,37 @@
 """Each operator with its production settings, as a function of a session and a folder.
 
 The folder holds the Parquet tables ``documents`` (``doc_id``, ``text``, ``lang``), ``labels``
-(``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``) and ``conversations``
-(``conv_id``, ``turn``, ``role``, ``text``), each as ``<name>.parquet``.
+(``doc_id``, ``quality``), ``benchmark`` (``item_id``, ``text``), ``conversations`` (``conv_id``,
+``turn``, ``role``, ``text``) and ``embeddings`` (``vec_id``, ``embedding``), each as
+``<name>.parquet``.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainfold.llm import bpe
+from chainfold.llm.alignment import align_tokenizers
 from chainfold.llm.chat import format_conversations
 from chainfold.llm.decontamination import find_contamination
 from chainfold.llm.language_id import fit_language_model, identify_language
 from chainfold.llm.line_dedup import remove_repeated_chunks
+from chainfold.llm.minhash import Similarity, similar_groups
 from chainfold.llm.pieces import tokenizer_file
 from chainfold.llm.quality_ranking import fit_ranker, pairs_from_labels, rank_documents
 from chainfold.llm.quality_rules import apply_quality_rules
 from chainfold.llm.simhash import near_duplicate_groups
 from chainfold.llm.token_counts import count_tokens
 from chainfold.llm.token_files import read_token_files, write_token_files
+from chainfold.llm.whitening import fit_whitening, whiten
 from chainfold.storage.scratch import Scratch
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 QUALITY_PASS_MARK = 0.3
+WHITENED_COMPONENTS = 4
+NEAR_COPIES = Similarity(shingle_words=3, threshold=Fraction(85, 100))
 
 # The documents whose labels a model never sees, so that it can be measured on them.
 _QUALITY_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -112,5 +120,42 @@ def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and how usual that is."""
+    tokenizers = map(tokenizer_file, (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    digest = {"groups_sha256": "if(groups = '', '', sha2(groups, 256))"}
+    return align_tokenizers(_texts(spark, folder), *tokenizers, Scratch(spark), digest).documents
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's coordinate on each of the leading whitened components.
+
+    ``deviation`` outgrows 64 bits at some ten million vectors and is null from there on;
+    ``wide_deviation`` has the same number with 38 digits.
+    """
+    embeddings = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(embeddings, WHITENED_COMPONENTS)
+    coordinates = whiten(embeddings, model).selectExpr(
+        "vec_id", "deviation AS wide_deviation", "posexplode(whitened) AS (axis, whitened)"
+    )
+    return coordinates.selectExpr(
+        "vec_id",
+        "axis + 1 AS component",
+        f"{model.centre.count}L AS n",
+        "try_cast(wide_deviation AS bigint) AS deviation",
+        "whitened",
+        f"get(from_json('{model.explained.tolist()}', 'array<double>'), axis) AS explained",
+        f"{model.identity_error}D AS identity_error",
+        "wide_deviation",
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles, and the least id that chains of near copies reach."""
+    return similar_groups(_texts(spark, folder), Scratch(spark), NEAR_COPIES).selectExpr(
+        "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
+    )
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

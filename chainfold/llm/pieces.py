@@ -30,7 +30,7 @@ _HIDDEN = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).ispr
 CHARACTER_OF_BYTE = [256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte for byte in range(256)]
 
 _PUNCTUATION = ".,;:!?)\"#$%&*"
-_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Takes the UTF-8 bytes of some texts and says before which of them a text may be cut.
 CutRule = Callable[[np.ndarray], np.ndarray]
@@ -78,7 +78,7 @@ class PieceEncoder:
         encode: Callable[[pa.StringArray], pa.ListArray],
         leading_space: bool = False,
     ):
-        self._cuts, self._encode, self._leading_space = cuts, encode, leading_space
+        self.cuts, self._encode, self._leading_space = cuts, encode, leading_space
         self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], IDS)
         self._uses = np.zeros(0)
 
@@ -88,7 +88,7 @@ class PieceEncoder:
             filled = np.diff(offsets) > 0
             data = np.insert(data, offsets[:-1][filled], ord(" "))
             offsets = offsets + offsets_of(filled)
-        is_cut = np.append(self._cuts(data), True)
+        is_cut = np.append(self.cuts(data), True)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -145,7 +145,7 @@ def sentencepiece_encoder(source: bytes) -> PieceEncoder:
     model = SentencePieceProcessor(model_proto=source, num_threads=1)
     if not _words_are_independent(model):
         return PieceEncoder(_nowhere, _in_calls(model.encode))
-    lone_space = [model.piece_to_id(_SPACE_MARK)]
+    lone_space = [model.piece_to_id(SPACE_MARK)]
 
     # Every piece starts with a space, for which the library's own prefix stands in.
     def encode(pieces: list[str]) -> list[list[int]]:
@@ -174,8 +174,8 @@ def _words_are_independent(model: SentencePieceProcessor) -> bool:
     """Whether the model only marks spaces, adds one in front, and has no token across words."""
     probe = f"  a  {''.join(map(chr, range(1, 0xD800)))} "
     tokens = model.id_to_piece(list(range(model.vocab_size())))
-    return model.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK) and not any(
-        _SPACE_MARK in token.lstrip(_SPACE_MARK) for token in tokens
+    return model.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK) and not any(
+        SPACE_MARK in token.lstrip(SPACE_MARK) for token in tokens
     )
 
 
