@@ -6,11 +6,11 @@
   and counts only if the parser got that far.
 * It drops trailing zeros and reads long or exponent numbers as doubles. Every number that is not a
   short integer is turned into a marked string first, and the accessors remove the marks.
-* It sorts keys by UTF-16 unit. The characters that this puts out of order get a prefix which
+* It sorts keys by UTF-16 unit. Characters of two units get a prefix that sorts last, which
   restores the order of code points.
 * It refuses repeated keys unless the session allows them; then the last one counts.
 
-Marks and prefix use one escape character, which is doubled where a text has it, so no text can
+Marks and prefix use one escape character, which gets a dash where a text has it, so no text can
 forge a mark.
 """
 
@@ -23,14 +23,16 @@ from chainfold.functions.sql import literal
 
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
-# The last code point before the surrogates.
-_ESCAPE = "\ud7ff"
+# The last code point of one UTF-16 unit.
+_ESCAPE = "\uffff"
 _OPEN, _CLOSE, _END = (_ESCAPE + tag for tag in "<>!")
-_ESCAPED = r"[\ud7ff\ue000-\uffff]"
-_ESCAPED_IN_JSON = _ESCAPED + r"|\\u(?i:d7ff|[ef]\p{XDigit}{3})"
-_MARK = f'"?{_OPEN}|{_CLOSE}"?|{_ESCAPE}(.)'
+_ESCAPE_IN_JSON = rf"{_ESCAPE}|\\u(?i:ffff)"
+_TWO_UNITS = "[\U00010000-\U0010ffff]"
+_TWO_UNITS_IN_JSON = _TWO_UNITS + r"|\\u(?i:d[89ab])"
+_MARK = f'"?{_OPEN}|{_CLOSE}"?|({_ESCAPE})-|{_ESCAPE}'
 
-# What Spark's JSON parser takes at most: levels of nesting, characters of a key, bytes in all.
+# What Spark's JSON parser takes at most: levels of nesting, characters of a key, bytes in all. In a
+# key, a character from U+FFFF on counts as three.
 MAX_DEPTH, _MAX_KEY, _MAX_BYTES = 999, 50_000, 2**24
 
 _STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
@@ -51,8 +53,10 @@ def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     closing, marked_number = f',"{_END}"]', f'$1"{_OPEN}$2{_CLOSE}"'
     # With every escaped backslash spelled as a code, each backslash that is left starts an escape.
     plain = rf"replace({text}, r'\\', concat(r'\u', '005c'))"
-    escaped = f"regexp_replace({plain}, {literal(_ESCAPED_IN_JSON)}, {literal(f'{_ESCAPE}$0')})"
-    wrapped = f"concat('[', {escaped}, {literal(closing)})"
+    dashed = f"regexp_replace({plain}, {literal(_ESCAPE_IN_JSON)}, '$0-')"
+    escaped = f"regexp_replace({dashed}, {literal(_TWO_UNITS_IN_JSON)}, {literal(f'{_ESCAPE}$0')})"
+    is_ascii = rf"length({text}) = octet_length({text}) AND NOT contains({text}, r'\u')"
+    wrapped = f"concat('[', if({is_ascii}, {text}, {escaped}), {literal(closing)})"
     marked = f"regexp_replace({wrapped}, {literal(_NEXT_FRAGILE_NUMBER)}, {literal(marked_number)})"
     complete = f"try_variant_get(_wrapped, '$[1]', 'string') = {literal(_END)}"
     return rows.selectExpr("*", f"try_parse_json({marked}) AS _wrapped").selectExpr(
@@ -67,10 +71,11 @@ def exceeds_parser(text: str) -> str:
         (depth, sign) -> CASE WHEN depth > {MAX_DEPTH} THEN depth
                               WHEN sign IN ('[', '{{') THEN depth + 1 ELSE depth - 1 END)"""
     keys = f"regexp_extract_all({text}, {literal(rf'({_STRING})\s*+:|{_STRING}')})"
+    as_parsed = f"regexp_replace(key, {literal(f'{_ESCAPE}|{_TWO_UNITS}')}, '...')"
     return f"""CASE WHEN octet_length({text}) <= {2 * MAX_DEPTH} THEN false
         WHEN NOT {text} RLIKE {literal(r'(?s)\A\s*+\{.*\}\s*+\z')} THEN false
         ELSE octet_length({text}) > {_MAX_BYTES} OR {deepest} > {MAX_DEPTH}
-            OR exists({keys}, key -> length(key) > {_MAX_KEY + 2}) END"""
+            OR exists({keys}, key -> length({as_parsed}) > {_MAX_KEY + 2}) END"""
 
 
 def unmarked(text: str) -> str:
@@ -80,7 +85,7 @@ def unmarked(text: str) -> str:
 
 def marked_key(key: str) -> str:
     """An object's key as a document holds it."""
-    return re.sub(_ESCAPED, rf"{_ESCAPE}\g<0>", key)
+    return re.sub(_TWO_UNITS, rf"{_ESCAPE}\g<0>", key.replace(_ESCAPE, f"{_ESCAPE}-"))
 
 
 def json_text(document: str, path: Path) -> str:
@@ -105,6 +110,24 @@ def json_source(document: str, path: Path) -> str:
     return unmarked(f"if(is_variant_null({value}), NULL, to_json({value}))")
 
 
+def json_leaves(document: str) -> str:
+    """The ``selector`` and ``text`` of each value but objects that a dotted path can reach.
+
+    Objects are opened a level at a time, to any depth. An array is one value.
+    """
+    root = f"try_variant_get({document}, {_variant_path(())})"
+    levels = f"sequence(1, least(regexp_count(to_json({root}), '[{{]'), {MAX_DEPTH}))"
+    members = "map_entries(try_variant_get(node.value, '$', 'map<string, variant>'))"
+    opened = f"""transform(filter({members}, it -> it.key <> '' AND NOT contains(it.key, '.')),
+        it -> named_struct('selector', node.selector || '.' || it.key, 'value', it.value))"""
+    start = f"CAST(array(struct('$', {root})) AS array<struct<selector: string, value: variant>>)"
+    text = unmarked("try_variant_get(leaf.value, '$', 'string')")
+    return f"""aggregate({levels}, {start},
+        (nodes, level) -> flatten(transform(nodes, node -> coalesce({opened}, array(node)))),
+        leaves -> transform(leaves, leaf ->
+            named_struct('selector', {unmarked("leaf.selector")}, 'text', {text})))"""
+
+
 def marked_elements(document: str) -> str:
     """The texts of an array's elements, each still to be ``unmarked``; null for a non-array."""
     return f"try_variant_get({document}, {_variant_path(())}, 'array<string>')"

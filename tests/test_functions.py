@@ -115,7 +115,7 @@ def test_literals_survive_any_text(spark):
     assert spark.sql(f"SELECT {literal(awkward)}").first()[0] == awkward
 
 
-json_strings = st.text('ab1.e,]}"\\é <>!\ud7ff\ud7ff\ue000\uff5e\U0001f701', max_size=6)
+json_strings = st.text('ab1.e,]}"\\é <>!-\ud7ff\uffff\uffff\ue000\uff5e\U0001f701', max_size=6)
 json_numbers = st.from_regex(JSON_NUMBER, fullmatch=True).map(Unquoted)
 json_values = st.recursive(
     st.none() | st.booleans() | json_strings | json_numbers,
@@ -136,6 +136,7 @@ def test_json_is_strict(spark):
     broken = ['{"a":1} x', '{"a":1}]', '{"a":1},{}', '{"a":1,}', "{'a':1}", '{"a":01.5}', "{1.5:2}"]
     broken += ['{"a":NaN}', '{"a":1.}', '{"a":"\n"}', '{"a":[1', "", None]
     broken += [f'{{"a":1}},"{end}"] garbage' for end in ("\ud7ff!", "\\ud7ff!", "\\uD7FF\\u0021")]
+    broken += [f'{{"a":1}},"{end}"] garbage' for end in ("\uffff!", "\\uffff!", "\\uFFFF\\u0021")]
     assert not any(evaluate(spark, "document IS NOT NULL", broken))
 
 
@@ -157,12 +158,13 @@ def test_long_documents_are_read_whole(spark):
 def test_no_string_can_pass_for_a_mark(spark):
     values = ["ann\ud7ff<", "\ud7ff<1.0\ud7ff>", "\ud7ff\ud7ff>"]
     values += ["\\ud7ff<", "\\\ud7ff", "\ufde7\ufdd0"]
+    values += ["ann\uffff<", "\uffff<1.0\uffff>", "\uffff\uffff>", "\uffff-", "\\uffff<", "\\ud83d"]
     texts = [json.dumps({"～": v}, ensure_ascii=coded) for coded in (False, True) for v in values]
     assert evaluate(spark, documents.json_string("document", ["～"]), texts) == values * 2
 
 
 def test_keys_are_sorted_by_code_point(spark):
-    value = dict.fromkeys(["\U0001f701", "～", "\ud7ff", "\ud7fe", "a～", "a\U0001f701"], 1)
+    value = dict.fromkeys(["\U0001f701", "～", "\uffff", "\ud7ff", "\ud7fe", "a～", "a\U0001f701"], 1)
     texts = [json.dumps(value, ensure_ascii=coded) for coded in (False, True)]
     assert evaluate(spark, documents.json_text("document", []), texts) == [compact(value)] * 2
 
