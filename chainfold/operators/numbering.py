@@ -4,10 +4,10 @@ from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
-from chainfold.functions.sql import literal, translate
+from chainfold.functions.sql import literal, one_of, translate
 from chainfold.operators.grouping import aggregate
 from chainfold.storage.scratch import Scratch
 
@@ -24,9 +24,11 @@ class NumberedRows:
     tell all rows of a group apart, and there must be few groups, such as table names.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], scratch: Scratch, by: str = "''"):
+    def __init__(
+        self, rows: DataFrame, order: Sequence[str | Column], scratch: Scratch, by: str = "''"
+    ):
         self._by = by
-        keys = [expr(key) for key in (by, *order)]
+        keys = [expr(key) if isinstance(key, str) else key for key in (by, *order)]
         placed = (
             rows.repartitionByRange(*keys)
             .sortWithinPartitions(*keys)
@@ -56,6 +58,14 @@ class NumberedRows:
         )
         return self._with_ordinal(rows, literal(self._starts().get(group, 0)))
 
+    def between(self, first: int, last: int) -> DataFrame:
+        """The rows with these ordinals if there are no groups, from only their partitions."""
+        sizes = dict(sorted(self._runs.get("", {}).items()))
+        ends = dict(zip(sizes, accumulate(sizes.values())))
+        parts = (part for part, end in ends.items() if end >= first and end - sizes[part] < last)
+        rows = self._with_ordinal(self._staged.where(one_of("_part", parts)), "0")
+        return rows.where(f"ordinal BETWEEN {first} AND {last}")
+
     def _starts(self) -> dict[str, int]:
         """How many rows come before each group."""
         return dict(zip(self.counts, accumulate(self.counts.values(), initial=0)))

@@ -1,15 +1,21 @@
 """The reads that clients may ask of any table or view."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.functions import expr, lit, row_number
 
 from chainfold.functions.sql import Value, literal, quoted
 from chainfold.operators.grouping import aggregate, exact_sum
+from chainfold.operators.numbering import NumberedRows
+from chainfold.storage.scratch import Scratch
 
 PUBLIC_PAGE_CAP = 100
 
+# Up to this offset, skipping rows in one task costs less than sorting all of them on many.
+SHALLOW_OFFSET = 1000
+
 
 def page(
     rows: DataFrame,
@@ -18,19 +24,46 @@ def page(
     limit: int = PUBLIC_PAGE_CAP,
     offset: int = 0,
     cap: int = PUBLIC_PAGE_CAP,
+    after: Sequence[Any] | None = None,
 ) -> DataFrame:
     """At most ``cap`` of the rows that pass a filter, numbered from 1 as ``row_no``.
 
     ``order_by`` lists column names, with a leading ``-`` for descending order. Null sorts as the
-    greatest value. Each task keeps only its own best rows, so the table is never sorted.
+    greatest value, and a hash of the row breaks ties, so pages neither overlap nor leave gaps.
+
+    Each task keeps only its own best rows, so the table is not sorted. That holds at any depth for
+    a page that starts ``after`` the ordering values of a row, which suits an order without ties. A
+    deep ``offset`` is found by sorting the rows into ranges and counting those; that page is
+    computed at once.
     """
     if limit < 0 or offset < 0 or not order_by:
         raise ValueError("a page needs an order, and a limit and offset that are not negative")
-    keys = [(quoted(key.removeprefix("-")), key.startswith("-")) for key in order_by]
-    columns = [expr(k).desc_nulls_first() if down else expr(k).asc_nulls_last() for k, down in keys]
-    order = ", ".join(f"{k} DESC NULLS FIRST" if down else f"{k} NULLS LAST" for k, down in keys)
-    chosen = rows.where(where).orderBy(*columns).offset(offset).limit(min(limit, cap))
-    return chosen.selectExpr(f"row_number() OVER (ORDER BY {order}) AS row_no", "*")
+    keys = [(expr(f"row.{quoted(key.removeprefix('-'))}"), key.startswith("-")) for key in order_by]
+    order = [key.desc_nulls_first() if down else key.asc_nulls_last() for key, down in keys]
+    order.append(expr("xxhash64(to_json(row))"))
+    limit, packed = min(limit, cap), rows.where(where).selectExpr("struct(*) AS row")
+    if after is not None:
+        packed = packed.where(_beyond(keys, after))
+
+    if offset <= SHALLOW_OFFSET:
+        chosen = packed.orderBy(*order).offset(offset).limit(limit)
+    else:
+        with Scratch(rows.sparkSession) as scratch:
+            chosen = NumberedRows(packed, order, scratch).between(offset + 1, offset + limit)
+            chosen = rows.sparkSession.createDataFrame(chosen.toArrow(), chosen.schema)
+    return chosen.select(row_number().over(Window.orderBy(*order)).alias("row_no"), "row.*")
+
+
+def _beyond(keys: Sequence[tuple[Column, bool]], values: Sequence[Any]) -> Column:
+    """Whether a row sorts strictly after these values of the keys."""
+    later = lit(False)
+    for (key, down), value in reversed([*zip(keys, values, strict=True)]):
+        if value is None:
+            passed = key.isNotNull() & lit(down)
+        else:
+            passed = key < value if down else (key > value) | key.isNull()
+        later = passed | key.eqNullSafe(value) & later
+    return later
 
 
 def most_recent(events: DataFrame, count: int) -> DataFrame:
