@@ -1,5 +1,7 @@
 """Exact numbers: amounts never pass through floating point."""
 
+from typing import NamedTuple
+
 from chainfold.functions.sql import literal
 from chainfold.functions.text import matches, trimmed
 
@@ -13,6 +15,62 @@ _EXTREME = _MANTISSA + r"[eE][+-]?0*+\d{7,}"
 _VANISHING = _MANTISSA + r"[eE]-0*+\d{7,}"
 
 _HEX_HALF = 14
+_HIGH_UNIT = 10**16
+
+
+class Wide(NamedTuple):
+    """A sum of amounts as two expressions: so many ``high`` units of 10^16, plus ``low``.
+
+    Each has room for 10^16 of the greatest amounts, so no sum fails on its way to a result that
+    fits, whether or not the session is in ANSI mode. Both are null where nothing was added.
+    """
+
+    high: str
+    low: str
+
+    @staticmethod
+    def of(*terms: str) -> "Wide":
+        """One amount, or the sum of several in which null counts as 0."""
+        terms = [f"coalesce({term}, 0)" if len(terms) > 1 else f"({term})" for term in terms]
+        high, low = (" + ".join(f"{t} {op} {_HIGH_UNIT}BD" for t in terms) for op in ("div", "%"))
+        return Wide(f"CAST({high} AS decimal(28,0))", f"CAST({low} AS decimal(28,6))")
+
+    @staticmethod
+    def column(name: str) -> "Wide":
+        """What was selected as ``named``."""
+        return Wide(f"{name}_high", f"{name}_low")
+
+    def named(self, name: str) -> list[str]:
+        """Both expressions as columns."""
+        return [f"{part} AS {column}" for part, column in zip(self, Wide.column(name))]
+
+    def summed(self, where: str = "true") -> "Wide":
+        """An aggregate over the rows that meet a condition."""
+        return Wide(*(f"sum({part}) FILTER (WHERE {where})" for part in self))
+
+    def running(self, window: str) -> "Wide":
+        """The sum over a window."""
+        return Wide(*(f"sum({part}) OVER ({window})" for part in self))
+
+    def plus(self, other: "Wide", times: str = "1") -> "Wide":
+        """This and a multiple of another, where null counts as 0."""
+        pairs = zip(self, other)
+        return Wide(*(f"coalesce({own}, 0) + coalesce({more}, 0) * {times}" for own, more in pairs))
+
+    def only_if(self, condition: str) -> "Wide":
+        """This, or nothing."""
+        return Wide(*(f"if({condition}, {part}, NULL)" for part in self))
+
+    def amount(self, empty: str = "0") -> str:
+        """The sum as an amount: null if it does not fit, and ``empty`` if nothing was added."""
+        # Each half fits even where the high units alone are just too many.
+        half = f"try_cast(try_multiply({self.high}, {_HIGH_UNIT // 2}BD) AS {AMOUNT})"
+        return f"if(({self.low}) IS NULL, {empty}, try_add(try_add({half}, {self.low}), {half}))"
+
+    @property
+    def is_positive(self) -> str:
+        """Whether the sum is above zero, also if it does not fit."""
+        return f"coalesce({self.amount()} > 0, ({self.high}) > 0)"
 
 
 def is_number(text: str) -> str:

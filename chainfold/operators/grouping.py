@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from chainfold.functions.numbers import AMOUNT
+from chainfold.functions.numbers import Wide
 from chainfold.functions.sql import one_of
 
 
@@ -49,16 +49,15 @@ def total(count: str) -> str:
 def exact_total(amount: str, where: str = "true", empty: str = "0") -> str:
     """An aggregate for amounts, which anyone can make huge: null if their sum does not fit.
 
-    Nulls are skipped, and without any amount the result is ``empty``. Whole and fractional parts
-    are summed apart, which leaves room for a million of the greatest amounts in between. No other
-    key is affected, whether or not the session is in ANSI mode.
+    Nulls are skipped, and without any amount the result is ``empty``. No other key is affected.
     """
-    rounded = f"CAST({amount} AS decimal(33,0))"
-    whole = f"try_sum({rounded}) FILTER (WHERE {where})"
-    rest = f"sum(CAST(({amount}) - {rounded} AS decimal(8,6))) FILTER (WHERE {where})"
-    # Each half fits even where the whole parts alone round up to just too much.
-    half = f"try_cast(try_divide({whole}, 2) AS {AMOUNT})"
-    return f"if({rest} IS NULL, {empty}, try_add(try_add({half}, {rest}), {half}))"
+    return Wide.of(amount).summed(where).amount(empty)
+
+
+def signed_total(amount: str, name: str, empty: str = "0") -> list[str]:
+    """``exact_total`` under a name, and as ``held`` whether it is positive, even if it is null."""
+    wide = Wide.of(amount).summed()
+    return [f"{wide.amount(empty)} AS {name}", f"{wide.is_positive} AS held"]
 
 
 def exact_sum(amount: str) -> str:
