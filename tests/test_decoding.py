@@ -6,6 +6,7 @@ from decimal import Decimal
 from chainfold.functions.sql import quoted
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.events import stored_logs, with_event_ids
+from chainfold.ingest.profiling import profile_layouts
 from chainfold.plans.events import LogEvents
 from chainfold.rules import Field, Rule, RuleSet
 from tests.builders import RULES, frame, piped, raw_log, rows_of, table, transfer
@@ -153,3 +154,21 @@ def test_a_later_batch_continues_each_tables_ids(spark, scratch):
     last_ids = dict(first.groupBy("event_table").max("indexer_id").collect())
     later = with_event_ids(events.where("log_id >= 50"), scratch, last_ids)
     assert rows_of(first.union(later)) == rows_of(with_event_ids(events, scratch))
+
+
+def test_a_profile_lists_the_fields_that_logs_have_and_rules_read(spark):
+    nested = '{"type":"transfer","amount":" 1e3","to":null,"m":{"a.b":1,"":2,"e":{},"x":{"y":[1]}}}'
+    texts = [nested, "tick| p= 5 |q", " tock |", '{"type":"bare"}', '{"type":7,"a":"|"}', "words"]
+    logs = [raw_log(n, 10 * n, "beacon", text) for n, text in enumerate(texts, start=1)]
+    registry = table(spark, "discovered_contracts", [(1, "beacon", "init_token")])
+    profile = profile_layouts(table(spark, "contract_logs", logs), RULES, registry)
+    assert rows_of(profile.drop("contract_id")) == [
+        ("csv", "tick", 3, "1", 1, 1, 1, 20, 20),
+        ("csv", "tick", 3, "2", 1, 0, 0, 20, 20),
+        ("csv", "tock", 2, "1", 1, 0, 0, 30, 30),
+        ("json", "bare", None, None, 1, 0, 0, 40, 40),
+        ("json", "transfer", None, "$.amount", 1, 1, 1, 10, 10),
+        ("json", "transfer", None, "$.m.x.y", 1, 0, 0, 10, 10),
+        ("json", "transfer", None, "$.to", 1, 0, 1, 10, 10),
+        ("other", None, None, None, 2, 0, 0, 50, 60),
+    ]
