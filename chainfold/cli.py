@@ -3,12 +3,15 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import fields, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from chainfold.analytics.history import holders_at, publish_history
 from chainfold.ingest import audits
+from chainfold.ingest.profiling import profile_layouts
 from chainfold.operators.reads import PUBLIC_PAGE_CAP
 from chainfold.plans.events import LogEvents
 from chainfold.plans.materialize import materialize
@@ -18,6 +21,7 @@ from chainfold.repair.legacy_pools import legacy_calls, merge_legacy_calls
 from chainfold.repair.opening_balances import reconcile_deposits, state_balances
 from chainfold.repair.release import release_quarantine
 from chainfold.repair.replay import replay
+from chainfold.rules import NotConfigured
 from chainfold.service import DEFAULT_BATCH_BYTES, Service, Settings
 from chainfold.session import build_session
 from chainfold.sources.export import STORED_EVENT_TABLES
@@ -25,6 +29,7 @@ from chainfold.storage.database import DatabaseTable
 from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import DEFAULT_BUCKET_BLOCKS, QUARANTINE, RAW_LOGS, REGISTRY
+from chainfold.streaming.changes import publish_changed
 from chainfold.streaming.frames import stream_frames
 from chainfold.streaming.subscriptions import Subscription
 from chainfold.views import VIEWS
@@ -49,11 +54,15 @@ def _poll(service: Service, _: argparse.Namespace) -> None:
 
 
 def _stream(service: Service, arguments: argparse.Namespace) -> None:
-    """Index output files as they arrive, and with a target publish views after each batch."""
+    """Index output files as they arrive, and with a target keep views current there."""
+    views = {}
+    for name in (arguments.only or VIEWS) if arguments.target else ():
+        with suppress(NotConfigured):
+            views[name] = service.subscribe(name, f"{arguments.target}/_kept/{name}")
 
     def publish() -> None:
-        if arguments.target:
-            _materialize(service, arguments)
+        if views:
+            publish_changed(views, Results(service.spark, arguments.target), service.indexer.now())
 
     service.stream(arguments.every, publish).awaitTermination()
 
@@ -66,7 +75,7 @@ def _stream_frames(service: Service, arguments: argparse.Namespace) -> None:
 
 
 def _reload(service: Service, arguments: argparse.Namespace) -> None:
-    """Bring a store that was indexed under --rules in line with new rules."""
+    """Bring the store in line with --rules, or with other rules. Running indexers follow."""
     _show(service.reload(arguments.new_rules).where("rows_added + rows_changed > 0"))
 
 
@@ -142,11 +151,40 @@ def _publish(service: Service, arguments: argparse.Namespace) -> None:
 def _subscribe(service: Service, arguments: argparse.Namespace) -> None:
     """Deliver the rows of an event table after a cursor to a subscriber's outbox."""
     subscription = Subscription(service.spark, arguments.target, arguments.after)
-    events = service.store.read_stream(arguments.table)
-    subscription.follow(events, arguments.every).awaitTermination()
+    subscription.follow_table(service.store, arguments.table, arguments.every).awaitTermination()
     print(f"delivered up to id {subscription.cursor}")
 
 
+def _watch(service: Service, arguments: argparse.Namespace) -> None:
+    """Keep any view current and deliver the rows that appear, change or vanish."""
+    subscription = service.subscribe(arguments.view, arguments.target, arguments.key)
+    subscription.follow(arguments.every, service.settings.clock).awaitTermination()
+    print(f"delivered {subscription.delivered} changes in {subscription.steps} steps")
+
+
+def _row(service: Service, arguments: argparse.Namespace) -> None:
+    """Show a stored row by its id."""
+    _show(service.row(arguments.table, arguments.id))
+
+
+def _profile(service: Service, arguments: argparse.Namespace) -> None:
+    """Publish which types, layouts and fields each contract logs, and which no rule reads."""
+    raw_logs, registry = service.store.read(RAW_LOGS), service.store.read(REGISTRY)
+    layouts = profile_layouts(raw_logs, service.indexer.rules, registry)
+    Results(service.spark, arguments.target).publish("log_layouts", layouts)
+
+
+def _history(service: Service, arguments: argparse.Namespace) -> None:
+    """Publish every token balance with the heights between which it held."""
+    transfers = service.catalog().events("token_transfer")
+    publish_history(transfers, Results(service.spark, arguments.target))
+
+
+def _holders(service: Service, arguments: argparse.Namespace) -> None:
+    """Show who held tokens at the end of a block, from the published history."""
+    _show(holders_at(Results(service.spark, arguments.target), arguments.height))
+
+
 def _sql(service: Service, arguments: argparse.Namespace) -> None:
     """Show the first rows of a Spark SQL query over tables and views."""
     _show(service.sql(arguments.query))
@@ -171,7 +209,7 @@ _COMMANDS = {
     "poll": (_poll, {}),
     "stream": (_stream, {**_EVERY, "--target": _TARGET["target"], **_ONLY}),
     "stream-frames": (_stream_frames, _EVERY),
-    "reload": (_reload, {"new_rules": {}}),
+    "reload": (_reload, {"new_rules": {"nargs": "?"}}),
     "replay": (_replay, {}),
     "release": (_release, {}),
     "fill-fees": (_fill_fees, {}),
@@ -182,6 +220,11 @@ _COMMANDS = {
     "materialize": (_materialize, {**_TARGET, **_ONLY}),
     "publish": (_publish, {"table": {}, "url": {"help": "a JDBC address"}, **_FROM_HEIGHT}),
     "subscribe": (_subscribe, {"table": {}, **_TARGET, **_EVERY, **_AFTER}),
+    "watch": (_watch, {"view": {}, **_TARGET, **_EVERY, "--key": {"nargs": "+", "default": ()}}),
+    "row": (_row, {"table": {}, "id": {"type": int}}),
+    "profile": (_profile, _TARGET),
+    "history": (_history, _TARGET),
+    "holders": (_holders, {**_TARGET, "height": {"type": int}}),
     "sql": (_sql, {"query": {}}),
     "compact": (_compact, _FROM_HEIGHT),
 }

@@ -1,5 +1,8 @@
 """Times in UTC, whatever the session's time zone."""
 
+from datetime import datetime
+
+from chainfold.functions.sql import literal
 from chainfold.functions.text import matches
 
 _ISO_SECONDS = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ?"
@@ -14,3 +17,8 @@ def to_time(text: str) -> str:
 def utc_day(time: str) -> str:
     """The UTC calendar day of a timestamp."""
     return f"date_from_unix_date(CAST(floor(unix_seconds({time}) / 86400) AS int))"
+
+
+def moment(fixed: datetime | None) -> str:
+    """A fixed time, or without one the time at which the query runs."""
+    return "current_timestamp()" if fixed is None else literal(fixed)

@@ -1,7 +1,7 @@
 """Adding logs and events to a store so that doing it again adds nothing.
 
 Every table is checked against its own rows. What is new in an event table is never concluded from
-what was new in the raw log table, because a job can stop between any two writes.
+what was new in the raw log table, because a log can be stored long before a rule decodes it.
 """
 
 from collections.abc import Sequence
@@ -32,24 +32,21 @@ BEYOND_PARSER = "(too deep or too long for the JSON parser)"
 
 @dataclass(frozen=True)
 class Appended:
-    """What one batch added, and how many of its logs could not become events.
-
-    If ``heights`` are given, all that was added lies there.
-    """
+    """What one batch added, and how many of its logs could not become events."""
 
     contracts: int = 0
     logs: int = 0
     events: dict[str, int] = field(default_factory=dict)
     unmapped: int = 0
     rejected: int = 0
-    heights: Heights | None = field(default=None, repr=False)
 
 
 class NewEvents:
     """The events of some logs that a store lacks: decoded once, numbered and ready to append.
 
     Logs need a ``log_id``, a ``ts`` and what the decoder needs. If their ``heights`` are given,
-    only those are checked for stored events.
+    only those are checked for stored events. The store should be a transaction, so that the check
+    still holds when the events are committed.
     """
 
     def __init__(
@@ -117,7 +114,7 @@ def quarantine(store: Store, rejects: DataFrame, heights: Heights | None = None)
 def append_logs(
     store: Store, decoder: Decoder, logs: DataFrame, order: Sequence[str], scratch: Scratch
 ) -> Appended:
-    """Store a batch of distinct, timed logs of tracked contracts, and then their events.
+    """Add a batch of distinct, timed logs of tracked contracts and their events to a transaction.
 
     New logs get ids in the given order, above all stored ones. The store is read only around the
     heights of the batch.
@@ -132,7 +129,7 @@ def append_logs(
         known, known_count = _stored_ids(store.read(RAW_LOGS, heights), batch, scratch)
 
     added = numbered.total - known_count
-    last_id = store.reserve_logs(numbered.total if added else 0, heights)
+    last_id = store.reserve_ids({RAW_LOGS: numbered.total})[RAW_LOGS] if added else 0
     if known_count:
         batch = lookup(batch, known, ["ordinal"])
     else:
@@ -147,9 +144,7 @@ def append_logs(
     if added:
         steps.append(partial(store.append, RAW_LOGS, raw_rows))
     events = run_together(store.spark, steps)[0]
-    appended = events.append()
-    store.settle(last_id + 1)
-    return replace(appended, logs=added, heights=heights)
+    return replace(events.append(), logs=added)
 
 
 def _stored_ids(raw_logs: DataFrame, batch: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:

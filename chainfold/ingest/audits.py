@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from chainfold.functions.sql import literal
+from chainfold.functions.times import moment
 from chainfold.ingest.cursors import ABOVE_START, track_with_cursors
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.enrich import LOG_IDENTITY, distinct_logs, output_logs, resolve_heights
@@ -16,13 +16,13 @@ from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store
 
 
-def health(raw_logs: DataFrame, now: datetime) -> DataFrame:
+def health(raw_logs: DataFrame, now: datetime | None) -> DataFrame:
     """One row: the newest height and time, and how many contracts and logs are stored."""
     return aggregate(
         raw_logs,
         [],
         "coalesce(max(block_height), 0) AS latest_block_height",
-        f"coalesce(max(ts), {literal(now)}) AS last_update",
+        f"coalesce(max(ts), {moment(now)}) AS last_update",
         "count(DISTINCT contract_address) AS tracked_contracts",
         "count(*) AS total_logs",
     )

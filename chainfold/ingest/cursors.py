@@ -5,68 +5,113 @@ from pyspark.sql import DataFrame
 from chainfold.functions.sql import literal
 from chainfold.ingest.enrich import OUTPUT_ORDER, output_logs
 from chainfold.ingest.routing import start_height, track
-from chainfold.operators.constants import listed
+from chainfold.operators.constants import listed, no_rows
 from chainfold.operators.grouping import aggregate, stack_rows
-from chainfold.operators.joins import lookup
+from chainfold.operators.joins import lookup, with_facts
 from chainfold.rules import RuleSet
-from chainfold.sources.node import outputs_with_logs
+from chainfold.sources.node import USABLE, at_heights_of, outputs_with_logs
 from chainfold.storage.scratch import Scratch
-from chainfold.storage.store import Store
+from chainfold.storage.store import RAW_LOGS, Store
 
 ABOVE_START = "block_height > start_height"
 
 _BY_CONTRACT = ["contract_address AS contract_id"]
 _CURSOR = "max(block_height) AS cursor_height"
 
+# Over some outputs: a sum that grows with every one that is added.
+_CHECKSUM = f"sum(pmod(xxhash64(block_height), {2**20}) + 1)"
 
-class SavedCursors:
-    """How far polls have read, kept among a store's reports.
+
+class Poll:
+    """One poll's way through a node's outputs, from the progress among a store's reports.
 
     The table ``cursors`` has each contract's ``cursor_height``, at first the greatest height of its
     stored logs, and the table ``polls`` what each poll read of each contract. They change in one
     step with the discovery mark, after all else that a poll writes.
+
+    Cursors and mark pass only outputs with logs. Of those that stay above them a checksum is kept,
+    in the table ``silent`` and beside the mark. So two narrow columns tell where there is something
+    new, however late, and nested logs are read nowhere else.
     """
 
-    def __init__(self, store: Store, rules: RuleSet):
-        self._saved, self._rules = store.reports, rules
+    def __init__(self, store: Store, rules: RuleSet, outputs: DataFrame):
+        self._saved, self._rules, self._outputs = store.reports, rules, outputs.where(USABLE)
         self._templates = [
             [rule.log_type, rule.parse_mode, rule.token_delimiter]
             for rule in rules
             if rule.discovers
         ]
-        if not self._saved.folders("cursors"):
-            self._saved.publish("cursors", newest_heights(store.settled_logs()))
-
-    @property
-    def discovery_mark(self) -> int | None:
-        """The output height up to which the present templates have been searched for, if any."""
         progress = self._saved.progress
-        return progress["discovery_mark"] if progress.get("templates") == self._templates else None
-
-    def unread(self, outputs: DataFrame, registry: DataFrame, scratch: Scratch) -> DataFrame:
+        searched = progress if progress.get("templates") == self._templates else {}
+        self._mark, self._above_mark = searched.get("discovery_mark"), searched.get("above_mark")
+        self._above_cursors: DataFrame | None = None
+        if not self._saved.folders("cursors"):
+            self._saved.publish("cursors", newest_heights(store.read(RAW_LOGS)))
+
+    def unsearched(self) -> DataFrame:
+        """The outputs with logs above the discovery mark, which then moves past them."""
+        if self._checksum_above_mark() == self._above_mark:
+            return self._outputs.where("false")
+        outputs = outputs_with_logs(self._outputs, self._mark)
+        newest = f"coalesce(max(block_height), {literal(self._mark)})"
+        (self._mark,) = outputs.selectExpr(newest).first()
+        self._above_mark = self._checksum_above_mark()
+        return outputs
+
+    def unread(self, registry: DataFrame, scratch: Scratch) -> DataFrame | None:
         """The outputs with logs above ``from_height``, their contract's cursor or start height.
 
-        The least of those heights reaches the scan as a constant.
+        None if no output has arrived there since the last poll.
         """
-        contracts = _tracked(self._rules, registry, self._saved.read("cursors")).selectExpr(
-            "contract_id", "discover_event", "greatest(cursor_height, start_height) AS from_height"
+        saved = (self._saved.read(t) for t in ("cursors", "silent") if self._saved.folders(t))
+        unknown = no_rows(registry.sparkSession, {"silent_to": "bigint", "checksum": "bigint"})
+        contracts = _tracked(self._rules, registry, unknown, *saved).selectExpr(
+            "*", "greatest(cursor_height, start_height) AS from_height"
         )
         contracts, seen = scratch.stage_measured(contracts, least="min(from_height)")
-        recent = outputs_with_logs(outputs, seen["least"])
-        tracked = lookup(recent, contracts, ["contract_id"], "inner")
-        return tracked.where("block_height > from_height")
 
-    def advance(self, reads: DataFrame, mark: int | None) -> None:
-        """Record a poll: a row with the ``next_height`` of each contract that it read."""
-        saved = self._saved
+        def above_cursors(outputs: DataFrame, *facts: str) -> DataFrame:
+            cursors = contracts.select("contract_id", "from_height", *facts)
+            tracked = lookup(outputs, cursors, ["contract_id"], "inner")
+            return tracked.where("block_height > from_height")
+
+        recent = self._outputs.where(f"block_height > {literal(seen['least'])}")
+        cell = ["contract_id", "block_height", "block_height <= silent_to AS examined", "checksum"]
+        cells = above_cursors(recent, "silent_to", "checksum")
+        cells = scratch.stage(aggregate(cells, cell, f"{_CHECKSUM} AS share"))
+        same = "sum(share) = max(checksum) AS same"
+        compared = with_facts(cells, cells.where("examined"), "contract_id", same, hot=True)
+        outputs = at_heights_of(self._outputs, compared.where("(examined AND same) IS NOT TRUE"))
+        if outputs is None:
+            return None
+        self._above_cursors = cells
+        return above_cursors(outputs_with_logs(outputs, None), "discover_event")
+
+    def advance(self, reads: DataFrame) -> None:
+        """Record the poll: a row with the ``next_height`` of each contract that it read."""
+        saved, mark = self._saved, self._mark
         number = saved.progress.get("polls", 0) + 1
         stamps = f"{number} AS poll_no", "*", f"bigint({literal(mark)}) AS discovery_mark"
-        report = saved.write("polls", reads.selectExpr(*stamps))
-        moved = []
-        if report.measures["count"]:
-            ends = saved.read_part(report).selectExpr("contract_id", "next_height AS cursor_height")
-            moved.append(saved.write("cursors", side_by_side(saved.read("cursors"), ends)))
-        saved.commit(moved, [report], polls=number, discovery_mark=mark, templates=self._templates)
+        reports, moved = [], []
+        if self._above_cursors is not None or not saved.folders("polls"):
+            reports.append(saved.write("polls", reads.selectExpr(*stamps)))
+        if self._above_cursors is not None:
+            ends = saved.read_part(*reports).selectExpr("contract_id", "next_height cursor_height")
+            left = lookup(self._above_cursors, ends, ["contract_id"])
+            silent = aggregate(
+                left.where("(block_height <= cursor_height) IS NOT TRUE"),
+                ["contract_id"],
+                "max(block_height) AS silent_to",
+                "sum(share) AS checksum",
+            )
+            tables = {"cursors": side_by_side(saved.read("cursors"), ends), "silent": silent}
+            moved = [saved.write(name, rows) for name, rows in tables.items()]
+        marks = {"discovery_mark": mark, "above_mark": self._above_mark}
+        saved.commit(moved, reports, polls=number, templates=self._templates, **marks)
+
+    def _checksum_above_mark(self) -> int | None:
+        above = "true" if self._mark is None else f"block_height > {self._mark}"
+        return self._outputs.where(above).selectExpr(_CHECKSUM).first()[0]
 
 
 def newest_heights(raw_logs: DataFrame) -> DataFrame:
@@ -77,7 +122,8 @@ def newest_heights(raw_logs: DataFrame) -> DataFrame:
 def saved_newest_heights(store: Store) -> DataFrame:
     """``newest_heights`` of a store, kept among its reports and updated from the new logs alone."""
     saved, table = store.reports, "newest_heights"
-    logs = store.logs_after(saved.progress.get("last_log_id"))
+    last_id = saved.progress.get("last_log_id")
+    logs = store.read(RAW_LOGS) if last_id is None else store.read_ids(RAW_LOGS, last_id + 1)
     known = [saved.read(table)] if saved.folders(table) else []
     fresh = logs.selectExpr(*_BY_CONTRACT, "block_height AS cursor_height", "id AS last_id")
     part = saved.write(table, side_by_side(fresh, *known), last_id="max(last_id)")

@@ -1,7 +1,7 @@
 """Indexing a node's outputs into a store."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -10,8 +10,8 @@ from threading import RLock
 from pyspark.sql import DataFrame
 
 from chainfold.functions.sql import literal, one_of
-from chainfold.ingest.appending import Appended, NewEvents, append_logs
-from chainfold.ingest.cursors import SavedCursors, side_by_side, tracked_outputs
+from chainfold.ingest.appending import Appended, append_logs
+from chainfold.ingest.cursors import Poll, side_by_side, tracked_outputs
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.discovery import discover, extended_registry, register_contracts
 from chainfold.ingest.enrich import (
@@ -23,12 +23,17 @@ from chainfold.ingest.enrich import (
     resolve_times,
     transaction_id,
 )
-from chainfold.ingest.events import stored_logs
+from chainfold.ingest.heights import transaction_heights
+from chainfold.operators.constants import no_rows
 from chainfold.operators.grouping import aggregate
 from chainfold.operators.joins import matching
 from chainfold.operators.numbering import NumberedRows
+from chainfold.repair.switch import Counts, complete_switch
 from chainfold.rules import RuleSet
-from chainfold.sources.node import LOG_COUNT, Node, outputs_with_logs
+from chainfold.sources.node import LOG_COUNT, Node, at_heights_of
+from chainfold.storage.commits import retried
+from chainfold.storage.results import Results
+from chainfold.storage.saved_rules import RuleVersion, SavedRules
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import RAW_LOGS, REGISTRY, Store
 
@@ -36,124 +41,148 @@ logger = logging.getLogger(__name__)
 
 _MAX_NAMED_CONTRACTS = 1000
 
+_READ_COLUMNS = {"contract_id": "string", "is_new": "boolean"} | dict.fromkeys(
+    ("from_height", "next_height", "logs_read", "logs_added"), "bigint"
+)
+
 
 class Indexer:
     """Discovers contracts and appends their raw logs and events. Every method can be run again.
 
+    A batch is stored in all tables at once or not at all. If the store was indexed under other
+    rules, the first batch brings it in line with these. Rules that another indexer gives the store
+    after that are taken over.
+
     ``clock`` stands in for the current time, which times new contracts and logs of unknown blocks.
-    Threads, such as those of streams, take turns at writing and at changing the rules.
+    Threads, such as those of streams, take their ``turn`` at writing and at changing the rules.
     """
 
     def __init__(self, store: Store, rules: RuleSet, clock: datetime | None = None):
-        self.store, self.clock = store, clock
-        self._turn = RLock()
+        self.store, self.clock, self.turn = store, clock, RLock()
         self.use_rules(rules)
+        self._saved_rules = SavedRules(store, rules)
 
     def use_rules(self, rules: RuleSet) -> None:
-        """Index by other rules from the next batch on. ``change_rules`` also mends the past."""
-        with self._turn:
+        """Index by other rules from the next batch on, which first mends the past."""
+        with self.turn:
             self.store.ensure_tables(rules.tables)
-            self.rules, self.decoder = rules, Decoder(rules)
+            self.rules, self.decoder, self._unsaved = rules, Decoder(rules), True
 
     def now(self) -> datetime:
         """The current time, unless a clock was given."""
         return self.clock or datetime.now(UTC)
 
     @contextmanager
-    def writing(self) -> Iterator[Scratch]:
-        """A turn at the store, at whose end the batches that stopped earlier are completed too."""
-        with self._turn, Scratch(self.store.spark) as scratch:
-            yield scratch
-            self._decode_pending(scratch)
-
+    def writing(self) -> Iterator[tuple[Store, Scratch]]:
+        """A turn at the store: a transaction under the present rules, and a scratch folder."""
+        with self.turn, Scratch(self.store.spark) as scratch:
+            self._agree_on_rules()
+            with self.store.transaction() as store:
+                # Once more, because only a change from here on would fail the transaction.
+                self._agree_on_rules()
+                yield store, scratch
+
+    def finish_switch(self, read_node: Callable[[], Node]) -> dict[str, Counts]:
+        """Bring the store in line with the rules, unless it is; the rows per step and table."""
+        with self.turn:
+            version = self._agree_on_rules()
+            if not version.earlier:
+                return {}
+            node = read_node()
+
+            def index(history: DataFrame) -> Counts:
+                return self._index_arrivals(history, node, node.outputs).events
+
+            return complete_switch(self.store, self._saved_rules, version, node.outputs, index)
+
+    @retried
     def index(self, node: Node) -> Appended:
         """Index all outputs of the node, however late they are."""
-        with self.writing() as scratch:
-            found = discover(self.store, self.rules, node.outputs, scratch)
-            outputs = tracked_outputs(node.outputs, self.rules, self._registry(found))
-            return self._append(outputs, node, found, scratch)
+        self.finish_switch(lambda: node)
+        with self.writing() as (store, scratch):
+            found = discover(store, self.rules, node.outputs, scratch)
+            outputs = tracked_outputs(node.outputs, self.rules, _registry(store, found))
+            return self._append(store, outputs, node, found, scratch)
 
+    @retried
     def poll(self, node: Node) -> Appended:
         """Search above the discovery mark for contracts, and read each one above its cursor."""
-        store = self.store
-        with self.writing() as scratch:
-            cursors, last_id = SavedCursors(store, self.rules), store.last_id(RAW_LOGS)
-            unsearched = outputs_with_logs(node.outputs, cursors.discovery_mark)
-            newest = f"coalesce(max(block_height), {literal(cursors.discovery_mark)})"
-            (mark,) = unsearched.selectExpr(newest).first()
-            found = discover(store, self.rules, unsearched, scratch)
-            unread = cursors.unread(node.outputs, self._registry(found), scratch)
-            node = _narrowed(node, unread, scratch)
-            appended = self._append(node.outputs, node, found, scratch)
-            added = store.read(RAW_LOGS, appended.heights if appended.logs else {})
-            cursors.advance(_reads(node.outputs, found, added.where(f"id > {last_id}")), mark)
+        with self.turn, Scratch(self.store.spark) as scratch:
+            self.finish_switch(lambda: node)
+            with self.writing() as (store, _):
+                poll, last_id = Poll(store, self.rules, node.outputs), store.last_id(RAW_LOGS)
+                found = discover(store, self.rules, poll.unsearched(), scratch)
+                unread = poll.unread(_registry(store, found), scratch)
+                if unread is None:
+                    register_contracts(store, found, self.now())
+                    appended, reads = Appended(found.total), no_rows(store.spark, _READ_COLUMNS)
+                else:
+                    batch = self._narrowed(node, unread, scratch)
+                    appended = self._append(store, batch.outputs, batch, found, scratch)
+                    reads = _reads(batch.outputs, found, store.read_ids(RAW_LOGS, last_id + 1))
+            poll.advance(reads)
             return appended
 
-    def index_arrivals(
-        self, arrivals: DataFrame, node: Node, searched: DataFrame | None = None
-    ) -> Appended:
-        """Index newly arrived outputs, and the node's history of the contracts they announce.
+    def index_arrivals(self, arrivals: DataFrame, node: Node) -> Appended:
+        """Index newly arrived outputs, and the node's history of the contracts they announce."""
+        self.finish_switch(lambda: node)
+        return self._index_arrivals(arrivals, node, arrivals)
 
-        With ``searched``, announcements are looked for in those outputs instead.
-        """
-        with self.writing() as scratch:
-            searched = arrivals if searched is None else searched
-            found = discover(self.store, self.rules, searched, scratch)
+    @retried
+    def _index_arrivals(self, arrivals: DataFrame, node: Node, searched: DataFrame) -> Appended:
+        with self.writing() as (store, scratch):
+            found = discover(store, self.rules, searched, scratch)
             if found.total:
-                arrivals = _outputs_of(found, node.outputs).unionByName(arrivals)
-            outputs = tracked_outputs(arrivals, self.rules, self._registry(found))
-            node = _narrowed(node, outputs, scratch)
-            return self._append(node.outputs, node, found, scratch)
-
-    def _registry(self, found: NumberedRows) -> DataFrame:
-        return extended_registry(self.store.read(REGISTRY), found.all())
+                arrivals = _outputs_of(found, node.outputs, scratch).unionByName(arrivals)
+            outputs = tracked_outputs(arrivals, self.rules, _registry(store, found))
+            batch = self._narrowed(node, outputs, scratch)
+            return self._append(store, batch.outputs, batch, found, scratch)
+
+    def _agree_on_rules(self) -> RuleVersion:
+        """Save rules that were given here before writing by them; else follow the saved ones."""
+        if self._unsaved:
+            self._saved_rules.aim_at(self.rules)
+            self._unsaved = False
+        version = self._saved_rules.current()
+        self.store.require_rules(version.number)
+        if version.rules.rules != self.rules.rules:
+            self.rules, self.decoder = version.rules, Decoder(version.rules)
+        return version
 
     def _append(
-        self, tracked: DataFrame, node: Node, found: NumberedRows, scratch: Scratch
+        self, store: Store, tracked: DataFrame, node: Node, found: NumberedRows, scratch: Scratch
     ) -> Appended:
         now = self.now()
         logs = distinct_logs(resolve_heights(output_logs(tracked), node.transactions))
         logs = resolve_times(logs, node, now)
         logs = logs.selectExpr(*LOG_IDENTITY, *OUTPUT_ORDER, "discover_event", "ts")
-        appended = append_logs(self.store, self.decoder, logs, OUTPUT_ORDER, scratch)
-        # Last, so that a batch that is run again still takes these contracts for new.
-        register_contracts(self.store, found, now)
+        appended = append_logs(store, self.decoder, logs, OUTPUT_ORDER, scratch)
+        register_contracts(store, found, now)
         appended = replace(appended, contracts=found.total)
         logger.info("indexed %s", appended)
         return appended
 
-    def _decode_pending(self, scratch: Scratch) -> None:
-        """A batch stays pending while it has logs of a contract that is not registered yet."""
-        store = self.store
-        for first, last in store.pending_logs:
-            raw_logs = store.read(RAW_LOGS).where(f"id BETWEEN {first} AND {last}")
-            logs = stored_logs(raw_logs, self.rules, store.read(REGISTRY))
-            logs, heights = store.stage_with_heights(logs, scratch)
-            if heights:
-                NewEvents(store, self.decoder, logs, scratch, heights).append()
-            if logs.where("start_height IS NULL").isEmpty():
-                store.settle(first)
-
-
-def _narrowed(node: Node, outputs: DataFrame, scratch: Scratch) -> Node:
-    """A node of some outputs, with only the transactions and block times that they can need.
-
-    Once its size is known, a small batch filters the transactions in their scan.
-    """
-    outputs, own = scratch.stage_measured(
-        outputs, low="min(block_height)", high="max(block_height)"
-    )
-    inputs = outputs.selectExpr("explode(inputs) AS input")
-    wanted = inputs.selectExpr(f"{transaction_id('input')} AS id")
-    transactions, both = scratch.stage_measured(
-        matching(node.transactions, wanted, ["id"]).select("id", "anchr_height"),
-        low=f"least(min(anchr_height), {literal(own['low'])})",
-        high=f"greatest(max(anchr_height), {literal(own['high'])})",
-    )
-    low, high = literal(both["low"]), literal(both["high"])
-    blocks = node.blocks.where(f"block.block_number BETWEEN {low} AND {high}")
-    ranges = node.ranges.where(f"start_block <= {high} AND end_block >= {low}")
-    return Node(outputs, transactions, blocks, ranges)
+    def _narrowed(self, node: Node, outputs: DataFrame, scratch: Scratch) -> Node:
+        """A node of some outputs, with only the transactions and block times that they can need."""
+        outputs, own = scratch.stage_measured(
+            outputs, low="min(block_height)", high="max(block_height)"
+        )
+        inputs = outputs.selectExpr("explode(inputs) AS input")
+        wanted = inputs.selectExpr(f"{transaction_id('input')} AS id")
+        kept = Results(self.store.spark, self.store.root / "_transactions")
+        transactions, both = scratch.stage_measured(
+            transaction_heights(node, wanted, kept),
+            low=f"least(min(anchr_height), {literal(own['low'])})",
+            high=f"greatest(max(anchr_height), {literal(own['high'])})",
+        )
+        low, high = literal(both["low"]), literal(both["high"])
+        blocks = node.blocks.where(f"block.block_number BETWEEN {low} AND {high}")
+        ranges = node.ranges.where(f"start_block <= {high} AND end_block >= {low}")
+        return Node(outputs, transactions, blocks, ranges)
+
+
+def _registry(store: Store, found: NumberedRows) -> DataFrame:
+    return extended_registry(store.read(REGISTRY), found.all())
 
 
 def _reads(outputs: DataFrame, found: NumberedRows, added: DataFrame) -> DataFrame:
@@ -174,9 +203,12 @@ def _reads(outputs: DataFrame, found: NumberedRows, added: DataFrame) -> DataFra
     )
 
 
-def _outputs_of(contracts: NumberedRows, outputs: DataFrame) -> DataFrame:
-    """A few contracts are named in a filter, so that the scan can skip most of the history."""
+def _outputs_of(contracts: NumberedRows, outputs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The history of some contracts, whose nested logs are read only at their own heights."""
     if contracts.total > _MAX_NAMED_CONTRACTS:
-        return matching(outputs, contracts.all(), ["contract_id"])
-    names = [name for (name,) in contracts.all().selectExpr("contract_id").collect()]
-    return outputs.where(one_of("contract_id", names))
+        theirs = matching(outputs, contracts.all(), ["contract_id"])
+    else:
+        names = [name for (name,) in contracts.all().selectExpr("contract_id").collect()]
+        theirs = outputs.where(one_of("contract_id", names))
+    history = at_heights_of(theirs, scratch.stage(theirs.select("block_height").distinct()))
+    return outputs.where("false") if history is None else history

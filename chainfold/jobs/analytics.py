@@ -5,7 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chainfold.analytics import estimates, flows, sales_model
-from chainfold.jobs.setting import catalog
+from chainfold.analytics.history import publish_history
+from chainfold.jobs.setting import catalog, workspace
+from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch
 
 TRAINING_CUT = datetime(2026, 4, 1, tzinfo=UTC)
@@ -34,3 +36,9 @@ def approx_swap_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def predict_listing_sales(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each recent listing was to sell, as learned from the listings before it."""
     return sales_model.score_listings(catalog(spark, folder), TRAINING_CUT, Scratch(spark))
+
+
+def token_balance_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish every token balance with the heights between which it held; that table."""
+    transfers = catalog(spark, folder).events("token_transfer")
+    return publish_history(transfers, Results(spark, workspace(spark, target))).drop("held")

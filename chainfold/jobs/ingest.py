@@ -1,5 +1,6 @@
 """Jobs that index a node's outputs, and that look into the steps of indexing."""
 
+from contextlib import closing
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from chainfold.ingest.discovery import (
 from chainfold.ingest.enrich import output_logs, resolve_heights, resolve_times
 from chainfold.ingest.events import FROM_START, stored_logs, with_event_ids, with_output_logs
 from chainfold.ingest.indexer import Indexer
+from chainfold.ingest.profiling import profile_layouts
 from chainfold.jobs.setting import (
     AS_OF,
     CLOCK,
@@ -36,6 +38,8 @@ from chainfold.sources.export import STORED_EVENT_TABLES, Export
 from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY
+from chainfold.streaming.followers import TableFollower
+from chainfold.streaming.frames import stream_frames
 from chainfold.views.pools import pool_liquidity
 
 LOOK_BACK_BLOCKS = 5000
@@ -63,6 +67,29 @@ def describe_catalog(spark: SparkSession, folder: str, target: str | None = None
     return describe(service.spark, rules.tables, DESCRIBED_VIEWS)
 
 
+def follow_event_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replay the stored logs, ingest the frames and index the outputs; what SQL reads after each.
+
+    The names are defined once, while the event tables are still empty.
+    """
+    service = _service(spark, folder, target, look_back=0)
+    export, store, indexer = service.source, service.store, service.indexer
+    export.copy_into(store, RAW_LOGS, REGISTRY)
+    service.start()
+    client, tables = TableFollower(service.spark, store.root / "_follower"), indexer.rules.tables
+    with closing(service), Scratch(service.spark) as scratch:
+        replay(store, indexer.rules, scratch, raw_logs=export.spread(RAW_LOGS))
+        client.fetch(tables)
+        frames = export.stream("pushed_frames")
+        stream_frames(frames, indexer, store.root / "_progress/frames").awaitTermination()
+        client.fetch(tables)
+        indexer.index(export.node())
+        client.fetch(tables)
+    leading = ("event_table", "indexer_log_hash", "fetch_no AS stage")
+    rest = "* EXCEPT (event_table, indexer_log_hash, fetch_no)"
+    return client.envelopes().selectExpr(*leading, rest)
+
+
 def index_outputs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Index all outputs into empty log and event tables; each raw log and what became of it."""
     export = Export(spark, folder)
@@ -174,6 +201,12 @@ def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return audits.coverage(raw_logs, export.rules, registry, Scratch(spark))
 
 
+def profile_log_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which types, layouts and fields each contract logs, since when, and which no rule reads."""
+    export = Export(spark, folder)
+    return profile_layouts(export.spread(RAW_LOGS), export.rules, export.table(REGISTRY))
+
+
 def _service(spark: SparkSession, folder: str, target: str | None, look_back: int) -> Service:
     """A service in a session of its own, so that its names replace none of the caller's."""
     settings = Settings(

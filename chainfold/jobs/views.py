@@ -2,6 +2,7 @@
 
 from chainfold.jobs.setting import on_export
 from chainfold.views import (
+    activity,
     bridge,
     dao,
     escrow,
@@ -17,6 +18,7 @@ from chainfold.views import (
 )
 
 contract_types = on_export(system.contract_types)
+trailing_activity = on_export(activity.trailing_activity)
 
 pool_registry = on_export(pools.pool_registry)
 pool_liquidity = on_export(pools.pool_liquidity)

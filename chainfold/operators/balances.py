@@ -5,16 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import negated
-from chainfold.operators.grouping import aggregate, exact_total
+from chainfold.operators.grouping import aggregate, exact_total, signed_total
 
 # A transfer from the empty address is a mint and one to it a burn. Null is neither.
 MINTED = exact_total("amount", "from_addr = ''")
 BURNED = exact_total("amount", "to_addr = ''")
 SUPPLY = exact_total("if(from_addr = '', amount, 0) - if(to_addr = '', amount, 0)")
 
-# A balance that is too large for its column is shown as null rather than left out.
-HELD = "(balance > 0) IS NOT FALSE"
-
 
 def transfer_legs(transfers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Two rows of ``account`` and signed ``amount`` per transfer: its credit and its debit."""
@@ -23,6 +20,14 @@ def transfer_legs(transfers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def net_balances(transfers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Received minus sent as ``balance``, per key and ``account`` other than null and empty."""
+    """Received minus sent as ``balance``, per key and ``account`` other than null and empty.
+
+    A balance that is too large for its column is null. ``held`` tells if it is positive.
+    """
     legs = transfer_legs(transfers, keys).where("account <> ''")
-    return aggregate(legs, [*keys, "account"], f"{exact_total('amount')} AS balance")
+    return aggregate(legs, [*keys, "account"], *signed_total("amount", "balance"))
+
+
+def holdings(balances: DataFrame) -> DataFrame:
+    """The positive ones of some ``net_balances``."""
+    return balances.where("held").drop("held")

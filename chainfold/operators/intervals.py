@@ -1,5 +1,7 @@
 """Looking up points in intervals with an equi-join."""
 
+from itertools import batched, chain, pairwise
+
 from pyspark.sql import DataFrame
 
 from chainfold.operators.grouping import aggregate
@@ -8,6 +10,9 @@ from chainfold.operators.joins import lookup
 _BITS_PER_LEVEL = 4
 _LEVELS = f"explode(sequence(0, 63, {_BITS_PER_LEVEL})) AS shift"
 
+# Values are collected as the bounds of about this many equal cells.
+_CELLS = 4096
+
 
 def least_covering(points: DataFrame, intervals: DataFrame) -> DataFrame:
     """For each ``point``, the least ``value`` of the intervals ``low`` to ``high`` that hold it.
@@ -43,3 +48,19 @@ def least_covering(points: DataFrame, intervals: DataFrame) -> DataFrame:
     probes = points.selectExpr("point", _LEVELS).selectExpr("*", "shiftright(point, shift) AS cell")
     hits = lookup(probes, cells, ["shift", "cell"], "inner")
     return aggregate(hits, ["point"], "min(value) AS value")
+
+
+def covering_ranges(rows: DataFrame, column: str, most: int = 64) -> list[tuple[int, int]]:
+    """At most so many inclusive ranges that hold all values of a column and omit the widest gaps.
+
+    As a filter they let a scan skip files, row groups and pages, which a join would not.
+    """
+    low, high = rows.selectExpr(f"min({column})", f"max({column})").first()
+    if low is None:
+        return []
+    cell = f"{column} div {(high - low) // _CELLS + 1}"
+    bounds = aggregate(rows, [cell], f"min({column})", f"max({column})")
+    cells = sorted(row[1:] for row in bounds.collect() if row[0] is not None)
+    gaps = sorted(pairwise(cells), key=lambda pair: pair[0][1] - pair[1][0])[: most - 1]
+    cuts = sorted((before[1], after[0]) for before, after in gaps if after[0] > before[1] + 1)
+    return [*batched([low, *chain.from_iterable(cuts), high], 2)]

@@ -1,11 +1,14 @@
-"""Totals over several trailing time spans in one pass."""
+"""Totals over several trailing time spans."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from chainfold.functions.numbers import Wide
 from chainfold.functions.sql import literal
+from chainfold.functions.times import moment
 from chainfold.operators.grouping import aggregate
 
 Spans = Mapping[str, timedelta | None]
@@ -14,25 +17,50 @@ RECENT: Spans = {"24h": timedelta(hours=24), "7d": timedelta(days=7), "30d": tim
 RECENT_AND_ALL: Spans = {**RECENT, "all": None}
 
 
-def trailing_totals(
-    events: DataFrame,
-    keys: Sequence[str],
-    amounts: Mapping[str, str],
-    as_of: datetime,
-    spans: Spans = RECENT_AND_ALL,
-) -> DataFrame:
-    """Per key and ``span``, the ``event_count`` and the sum of each named amount.
+@dataclass(frozen=True)
+class Trailing:
+    """Per key and ``span``: the events, counted under the name ``count``, and sums of amounts.
 
-    A span holds the events with ``ts`` strictly after ``as_of`` minus its length, without an upper
-    bound; one of no length holds all. A key has no row for a span without events. Without keys
-    every span has a row. A sum that outgrows its type is null.
+    A span holds the events with ``ts`` strictly after the present time minus its length, without an
+    upper bound; one of no length holds all. A key has no row for a span without events. Without
+    keys every span has a row.
+
+    An amount is the sum of its terms. Totals are exact: null only if they do not fit, and ``empty``
+    where there is nothing to add.
     """
-    per_span = []
-    for name, length in spans.items():
-        inside = "true" if length is None else f"ts > {literal(as_of - length)}"
-        sums = (f"try_sum({sql}) FILTER (WHERE {inside}) AS {n}" for n, sql in amounts.items())
-        fields = [f"{literal(name)} AS span", f"count_if({inside}) AS event_count", *sums]
-        per_span.append(f"struct({', '.join(fields)})")
-    totals = aggregate(events, keys, f"array({', '.join(per_span)}) AS _spans")
-    totals = totals.selectExpr("* EXCEPT (_spans)", "inline(_spans)")
-    return totals.where("event_count > 0") if keys else totals
+
+    events: DataFrame
+    keys: Sequence[str]
+    amounts: Mapping[str, Sequence[str]]
+    spans: Spans = field(default_factory=lambda: RECENT_AND_ALL)
+    count: str | None = None
+    empty: str = "0"
+
+    @property
+    def lengths(self) -> dict[str, int | None]:
+        """The spans in microseconds."""
+        return {name: span and span // timedelta.resolution for name, span in self.spans.items()}
+
+    def entries(self) -> DataFrame:
+        """Each event's keys and ``ts``, and its amounts as wide columns."""
+        wide = (Wide.of(*terms).named(name) for name, terms in self.amounts.items())
+        return self.events.selectExpr(*self.keys, "ts", *(part for both in wide for part in both))
+
+    def columns(self, count: str, sums: Mapping[str, Wide]) -> list[str]:
+        """What a row shows after its keys and span."""
+        totals = [f"{wide.amount(self.empty)} AS {name}" for name, wide in sums.items()]
+        return [f"{count} AS {self.count}", *totals] if self.count else totals
+
+    def at(self, now: datetime | None) -> DataFrame:
+        """The totals at a time, by default that of the query, in one pass over all events."""
+        per_span = []
+        for span, length in self.lengths.items():
+            start = f"timestamp_micros(unix_micros({moment(now)}) - {length})"
+            inside = "true" if length is None else f"ts > {start}"
+            sums = {name: Wide.column(name).summed(inside) for name in self.amounts}
+            count = f"count_if({inside})"
+            fields = [f"{count} AS _count", f"{literal(span)} AS span", *self.columns(count, sums)]
+            per_span.append(f"struct({', '.join(fields)})")
+        totals = aggregate(self.entries(), self.keys, f"array({', '.join(per_span)}) AS _spans")
+        totals = totals.selectExpr(*self.keys, "inline(_spans)")
+        return totals.where("_count > 0" if self.keys else "true").drop("_count")

@@ -2,24 +2,26 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import wraps
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from chainfold.plans.events import EventSource, StoredEvents, as_events
+from chainfold.operators.spans import Trailing
+from chainfold.plans.events import EventSource, StoredEvents, TablesFrom, as_events
 from chainfold.rules import RuleSet
 from chainfold.storage.store import Store
 
 View = Callable[["Catalog"], DataFrame]
 
 VIEWS: dict[str, View] = {}
+TRAILING_VIEWS: dict[str, Callable[["Catalog"], Trailing]] = {}
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """Event tables and settings, as of one moment.
+    """Event tables and settings, ``as_of`` one moment or else as of when a view is read.
 
     ``table`` reads the indexer's other tables by name. ``nft_since`` hides NFT collections that
     were initialised earlier. ``stored_names`` says which event tables ``table`` also offers in
@@ -28,7 +30,7 @@ class Catalog:
 
     source: EventSource
     table: Callable[[str], DataFrame]
-    as_of: datetime
+    as_of: datetime | None
     nft_since: datetime | None = None
     stored_names: Mapping[str, str] = field(default_factory=dict)
     resolver: Callable[[View, "Catalog"], DataFrame] | None = None
@@ -57,10 +59,13 @@ class Catalog:
 
 
 def store_catalog(
-    store: Store, rules: RuleSet, as_of: datetime | None = None, nft_since: datetime | None = None
+    store: Store | TablesFrom,
+    rules: RuleSet,
+    as_of: datetime | None = None,
+    nft_since: datetime | None = None,
 ) -> Catalog:
-    """A catalog over the tables of a store, as of now unless a time is given."""
-    return Catalog(StoredEvents(store, rules), store.read, as_of or datetime.now(UTC), nft_since)
+    """A catalog over the tables of a store."""
+    return Catalog(StoredEvents(store, rules), store.read, as_of, nft_since)
 
 
 def view(build: View) -> View:
@@ -72,3 +77,9 @@ def view(build: View) -> View:
 
     VIEWS[build.__name__] = resolved
     return resolved
+
+
+def trailing_view(describe: Callable[[Catalog], Trailing]) -> View:
+    """Register totals over trailing spans, which can be computed at once or be kept current."""
+    TRAILING_VIEWS[describe.__name__] = describe
+    return view(wraps(describe)(lambda catalog: describe(catalog).at(catalog.as_of)))

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 from functools import cache
 from typing import override
 
@@ -13,6 +14,7 @@ from chainfold.ingest.events import FROM_START, stored_logs
 from chainfold.ingest.routing import competing_rules
 from chainfold.operators.grouping import among, stack_rows
 from chainfold.rules import RuleSet
+from chainfold.sources.schemas import ENVELOPE
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import STORED_AS, Store
 
@@ -36,19 +38,35 @@ class EventSource(ABC):
         """This source, told that one query will read these tables in several places."""
         return self
 
+    def named(self, table: str) -> DataFrame:
+        """What SQL reads under a table's name: its events, and their envelope if they have one."""
+        return self.stack(table)
+
+
+@dataclass(frozen=True)
+class TablesFrom:
+    """Stands in for a store where tables in stored form come from a function of their name."""
+
+    read: Callable[[str], DataFrame]
+
 
 class StoredEvents(EventSource):
     """The event tables of a store, each as it was when it was first read here."""
 
-    def __init__(self, store: Store, rules: RuleSet):
+    def __init__(self, store: Store | TablesFrom, rules: RuleSet):
         self.rules = rules
-        self._read = cache(lambda table: as_events(store.read(table), table))
+        self._stored = cache(store.read)
+        self._read = cache(lambda table: as_events(self._stored(table), table))
 
     @override
     def stack(self, *tables: str) -> DataFrame:
         self.rules.require(tables)
         return stack_rows(*map(self._read, tables))
 
+    @override
+    def named(self, table: str) -> DataFrame:
+        return as_events(self._stored(table), table, envelope=True)
+
 
 class LogEvents(EventSource):
     """Events that are decoded from raw logs when they are read, in one scan per query."""
@@ -112,8 +130,8 @@ def _started_by_templates(rules: RuleSet, tables: Collection[str]) -> list[str]:
     return [address for address, other_starts in affected.items() if other_starts]
 
 
-def as_events(stored: DataFrame, table: str) -> DataFrame:
-    """The rows of a stored event table under the names that views use.
+def as_events(stored: DataFrame, table: str, envelope: bool = False) -> DataFrame:
+    """The rows of a stored event table under the names that views use, and its ``envelope`` too.
 
     A row that does not know its raw log is ordered by its own id.
     """
@@ -122,6 +140,8 @@ def as_events(stored: DataFrame, table: str) -> DataFrame:
     if STORED_AS["log_id"] in columns:
         attributes["log_id"] = f"coalesce({STORED_AS['log_id']}, indexer_id)"
     own = {name: quoted(name) for name in columns if not name.startswith("indexer_")}
+    if envelope:
+        own |= {name: name for name in ENVELOPE}
     return _with_columns(stored, own, attributes)
 
 

@@ -16,6 +16,7 @@ from chainfold.plans.catalog import Catalog, View
 from chainfold.plans.events import ATTRIBUTES
 from chainfold.rules import NotConfigured, RuleSet
 from chainfold.session import run_together
+from chainfold.sources.schemas import ENVELOPE
 from chainfold.storage.store import RAW_LOGS, REGISTRY
 from chainfold.views import VIEWS
 
@@ -40,6 +41,12 @@ def check_names(rules: RuleSet, user_views: Iterable[str] = ()) -> None:
             raise InvalidView(name, "a table has this name")
 
 
+def mentioned(names: Iterable[str], sql: str) -> list[str]:
+    """Those of the names that occur as a word in some SQL."""
+    words = set(re.findall(r"\w+", sql.lower()))
+    return [name for name in names if name.lower() in words]
+
+
 def expose(spark: SparkSession, catalog: Catalog, mentioned_in: str | None = None) -> None:
     """Make all tables and built-in views readable under their names, or those that SQL mentions.
 
@@ -57,12 +64,11 @@ def expose(spark: SparkSession, catalog: Catalog, mentioned_in: str | None = Non
     remembering = replace(catalog, resolver=planned_once)
     readers = {
         **{name: partial(catalog.table, name) for name in SYSTEM_TABLES},
-        **{name: partial(catalog.events, name) for name in catalog.rules.tables},
+        **{name: partial(catalog.source.named, name) for name in catalog.rules.tables},
         **{name: partial(view, remembering) for name, view in VIEWS.items()},
     }
     if mentioned_in is not None:
-        words = set(re.findall(r"\w+", mentioned_in.lower()))
-        readers = {name: read for name, read in readers.items() if name.lower() in words}
+        readers = {name: readers[name] for name in mentioned(readers, mentioned_in)}
     run_together(spark, (partial(define, *entry) for entry in readers.items()))
 
 
@@ -71,7 +77,7 @@ def describe(spark: SparkSession, event_tables: Iterable[str], views: Iterable[s
 
     def counted(name: str, kind: str, has_data_columns: bool = False) -> DataFrame:
         rows = spark.table(quoted(name))
-        own = ", ".join(map(literal, sorted(set(rows.columns) - set(ATTRIBUTES))))
+        own = ", ".join(map(literal, sorted({*rows.columns} - {*ATTRIBUTES, *ENVELOPE})))
         columns = f"array({own})" if has_data_columns else "NULL"
         return rows.selectExpr(
             f"{literal(name)} AS name", f"'{kind}' AS kind", "count(*) AS row_count",
@@ -95,6 +101,11 @@ def define_views(spark: SparkSession, catalog: Catalog, views: Mapping[str, str]
     """
     check_names(catalog.rules, views)
     expose(spark, catalog, " ".join(views.values()))
+    create_views(spark, views)
+
+
+def create_views(spark: SparkSession, views: Mapping[str, str]) -> None:
+    """``define_views`` over names that the session has already."""
     for name, text in views.items():
         query = _CREATE_VIEW.sub("", text)
         try:

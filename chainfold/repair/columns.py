@@ -15,11 +15,12 @@ from chainfold.operators.joins import lookup
 from chainfold.rules import RuleSet
 from chainfold.session import run_together
 from chainfold.storage.scratch import Scratch
-from chainfold.storage.store import RAW_LOGS, REGISTRY, Heights, Store
+from chainfold.storage.store import RAW_LOGS, REGISTRY, Heights, Store, atomic
 
 logger = logging.getLogger(__name__)
 
 
+@atomic
 def fill_null_columns(
     store: Store, rules: RuleSet, look_back: int, raw_logs: DataFrame | None = None
 ) -> dict[str, int]:
@@ -48,6 +49,7 @@ def fill_null_columns(
     return changed
 
 
+@atomic
 def refresh_values(store: Store, rules: RuleSet, tables: Collection[str]) -> dict[str, int]:
     """Give all rows of some tables the values that their logs decode to under these rules.
 

@@ -12,7 +12,7 @@ from chainfold.functions.text import EVENT_HASH, tokens, trimmed
 from chainfold.operators.grouping import first_per_key
 from chainfold.operators.joins import lookup
 from chainfold.storage.scratch import Scratch
-from chainfold.storage.store import Store
+from chainfold.storage.store import Store, atomic
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +55,7 @@ class LayoutRepair:
     statuses: DataFrame
 
 
+@atomic
 def fill_layout(
     store: Store, raw_logs: DataFrame, layout: Layout, scratch: Scratch
 ) -> LayoutRepair:

@@ -1,6 +1,7 @@
 """Events of old pool contracts that wrote no logs, rebuilt from their calls and return values."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from chainfold.repair.calls import decode_calls, first_operations
 from chainfold.session import run_together
 from chainfold.sources.node import USABLE
 from chainfold.storage.scratch import Scratch
-from chainfold.storage.store import REGISTRY, Store
+from chainfold.storage.store import REGISTRY, Store, atomic
 
 # The event table that each action of a pool or router stands for.
 ACTION_TABLES = {
@@ -117,8 +118,11 @@ def merge_legacy_calls(indexer: Indexer, calls: DataFrame, scratch: Scratch) ->
     Rebuilt rows have no event hash, so a table takes one per contract and transaction. Returns the
     number of calls per contract, action and outcome.
     """
-    store = indexer.store
-    calls = scratch.stage(calls)
+    return _merge(indexer.store, scratch.stage(calls), indexer.now(), scratch)
+
+
+@atomic
+def _merge(store: Store, calls: DataFrame, now: datetime, scratch: Scratch) -> DataFrame:
     stored = store.envelopes(REBUILT_COLUMNS).selectExpr(
         "event_table", "indexer_contract_id AS contract_id", "indexer_tx_hash AS tx_id"
     )
@@ -130,8 +134,7 @@ def merge_legacy_calls(indexer: Indexer, calls: DataFrame, scratch: Scratch) ->
     unregistered = lookup(pools.distinct(), store.read(REGISTRY), ["contract_id"], "left_anti")
     entries = unregistered.selectExpr("*", "'pool_init' AS discover_event", "0L AS block_height")
     new_pools = NumberedRows(entries, ["contract_id"], scratch)
-    # First, because a second run no longer finds the pools whose rows are in place.
-    register_contracts(store, new_pools, indexer.now())
+    register_contracts(store, new_pools, now)
     last_ids = store.reserve_ids(inserted.counts)
     appends = (partial(_append, store, inserted, table, last) for table, last in last_ids.items())
     run_together(store.spark, appends)

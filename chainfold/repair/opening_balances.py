@@ -13,7 +13,7 @@ from chainfold.operators.grouping import aggregate, exact_total
 from chainfold.operators.joins import lookup, matching
 from chainfold.operators.numbering import NumberedRows
 from chainfold.storage.scratch import Scratch
-from chainfold.storage.store import Store
+from chainfold.storage.store import Store, atomic
 
 DEPOSITS = "bridge_deposit"
 EXAMINED_ACCOUNTS = "examined_accounts"
@@ -54,6 +54,7 @@ def state_balances(
     return matching(entries.where("balance > 0"), accounts, ["account"])
 
 
+@atomic
 def reconcile_deposits(
     store: Store, balances: DataFrame, contract: str, now: datetime
 ) -> Reconciliation:

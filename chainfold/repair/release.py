@@ -10,17 +10,18 @@ from chainfold.operators.grouping import aggregate
 from chainfold.operators.joins import lookup, matching
 from chainfold.rules import RuleSet
 from chainfold.storage.scratch import Scratch
-from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store
+from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store, atomic
 
 
+@atomic
 def release_quarantine(store: Store, rules: RuleSet, scratch: Scratch) -> DataFrame:
     """Decode the quarantined logs again, and move those that now become events into their tables.
 
     Returns each log, while the scratch folder lasts, with its table and bad columns before and
     after, and its ``outcome``: 'unmapped', 'rejected', 'early' (below its start height),
     'duplicate' (of an event with a lower id) or 'released'. Only the rejected stay quarantined,
-    with their present reasons. The store is read only around the heights of these logs, and the
-    quarantine changes last, so a run that stopped can be repeated.
+    with their present reasons. The store is read only around the heights of these logs, and all
+    tables change together.
     """
     store.ensure_tables(rules.tables)
     decoder = Decoder(rules)

@@ -12,7 +12,7 @@ from chainfold.ingest.events import FROM_START, STORED_FROM_START, stored_logs
 from chainfold.operators.joins import matching
 from chainfold.rules import RuleSet
 from chainfold.storage.scratch import Scratch
-from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store
+from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store, atomic
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +25,7 @@ class Replayed:
     inserted: DataFrame
 
 
+@atomic
 def replay(
     store: Store,
     rules: RuleSet,

@@ -7,24 +7,10 @@ from pyspark.sql import DataFrame
 
 from chainfold.functions.sql import translate
 from chainfold.ingest.indexer import Indexer
-from chainfold.ingest.routing import competing_rules, track
 from chainfold.operators.constants import listed
 from chainfold.operators.grouping import aggregate, stack_rows
-from chainfold.repair.columns import refresh_values
-from chainfold.repair.replay import replay
 from chainfold.rules import RuleSet
 from chainfold.sources.node import Node
-from chainfold.storage.store import REGISTRY
-
-
-def affected_tables(old: RuleSet, new: RuleSet) -> list[str]:
-    """The tables whose logs the new rules may route or decode differently."""
-    return [
-        table
-        for table in new.tables
-        if list(competing_rules(old, [table]).values())
-        != list(competing_rules(new, [table]).values())
-    ]
 
 
 def change_rules(indexer: Indexer, rules: RuleSet, read_node: Callable[[], Node]) -> DataFrame:
@@ -35,30 +21,25 @@ def change_rules(indexer: Indexer, rules: RuleSet, read_node: Callable[[], Node]
     stream on the indexer waits meanwhile and goes on under the new rules. Rules that do not fit
     the store are refused before anything changes, and running it again is harmless.
 
-    Returns the rows of each event table before, and how many were added and changed.
+    The new rules are compared with those that the store has saved. After a stop, any indexer that
+    has the new rules finishes the switch before its next batch.
+
+    Returns the rows of each event table before the switch, and how many it added and changed.
     """
-    store = indexer.store
-    with indexer.writing() as scratch:
-        successor, node = Indexer(store, rules, indexer.clock), read_node()
-        before = store.envelopes(rules.tables)
-        affected = affected_tables(indexer.rules, rules)
-        changed = refresh_values(store, rules, affected)
-        added = Counter(replay(store, rules, scratch, affected).counts.events if affected else {})
-        skipped = (
-            track(node.outputs, indexer.rules, store.read(REGISTRY))
-            .where("(block_height > start_height) IS NOT TRUE")
-            .drop("discover_event", "start_height")
-        )
-        added.update(successor.index_arrivals(skipped, node, searched=node.outputs).events)
+    with indexer.turn:
         indexer.use_rules(rules)
+        steps = indexer.finish_switch(read_node)
+        after = indexer.store.envelopes(rules.tables)
+    changed = steps.pop("values", {})
+    added = sum(map(Counter, steps.values()), Counter())
 
-    tables = listed(store.spark, "event_table", rules.tables)
+    tables = listed(indexer.store.spark, "event_table", rules.tables)
     counts = aggregate(
-        stack_rows(tables, before), ["event_table"], "count(indexer_id) AS rows_before"
-    )
-    return counts.selectExpr(
-        "*",
+        stack_rows(tables, after),
+        ["event_table"],
         f"coalesce({translate('event_table', added, 'bigint')}, 0) AS rows_added",
         f"coalesce({translate('event_table', changed, 'bigint')}, 0) AS rows_changed",
-        "rows_before + rows_added AS rows_after",
+        "count(indexer_id) AS rows_after",
     )
+    before = "rows_after - rows_added AS rows_before"
+    return counts.selectExpr("event_table", before, "* EXCEPT (event_table)")

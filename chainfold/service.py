@@ -1,6 +1,6 @@
 """The indexer as a whole: configuration, start-up repair, polling and reads."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,6 +12,7 @@ from chainfold.ingest.appending import Appended
 from chainfold.ingest.indexer import Indexer
 from chainfold.operators.grouping import aggregate, stack_rows
 from chainfold.plans.catalog import Catalog, store_catalog
+from chainfold.plans.names import Names
 from chainfold.plans.user_views import check_names, define_views, expose
 from chainfold.repair.columns import fill_null_columns
 from chainfold.repair.rule_change import change_rules
@@ -19,6 +20,7 @@ from chainfold.rules import RuleSet
 from chainfold.sources.config import read_rules, read_views
 from chainfold.sources.export import Export
 from chainfold.storage.store import DEFAULT_BUCKET_BLOCKS, REGISTRY, Store
+from chainfold.streaming.changes import ViewSubscription
 from chainfold.streaming.outputs import stream_outputs
 from chainfold.views.system import ingest_health
 
@@ -50,7 +52,7 @@ class Service:
     """An indexer on one store. Invalid rules are refused before anything is written.
 
     Once it is started, every table and view can be read by name in its session, and the names
-    follow what the service stores.
+    follow what any writer stores until the service is closed or dropped.
     """
 
     def __init__(self, spark: SparkSession, settings: Settings):
@@ -59,38 +61,37 @@ class Service:
         rules, self._user_views = self._read_configuration(settings.rules)
         self.store = Store(spark, settings.store, settings.bucket_blocks)
         self.indexer = Indexer(self.store, rules, settings.clock)
-        self._started = False
+        self._names: Names | None = None
 
     def start(self) -> dict[str, int]:
-        """Repair the recent rows that have null columns, and define all tables and views.
+        """Bring the store in line with the rules, repair recent null columns and define all names.
 
         Returns the number of repaired rows per table.
         """
-        with self.indexer.writing():
-            repaired = fill_null_columns(self.store, self.indexer.rules, self.settings.look_back)
-        self._started = True
-        self.refresh()
+        self.indexer.finish_switch(self.source.node)
+        repaired = fill_null_columns(self.store, self.indexer.rules, self.settings.look_back)
+        self._names = self._names or Names(self.store, self.settings.clock, self.settings.nft_since)
+        self._define_names()
         return repaired
 
+    def close(self) -> None:
+        """Let the names stop following the store."""
+        if self._names:
+            self._names.close()
+        self._names = None
+
     def poll(self) -> Appended:
         """Discover contracts and index what lies beyond each one's cursor."""
-        appended = self.indexer.poll(self.source.node())
-        self.refresh()
-        return appended
+        return self.indexer.poll(self.source.node())
 
     def stream(
         self, interval: str | None = None, after_batch: Callable[[], object] = lambda: None
     ) -> StreamingQuery:
         """Index output files as they arrive, every ``interval`` or until all are read."""
-
-        def refresh() -> None:
-            self.refresh()
-            after_batch()
-
         source, settings = self.source, self.settings
         outputs = source.stream("contract_outputs", maxBytesPerTrigger=settings.batch_bytes)
         progress = f"{settings.store}/_progress/outputs"
-        return stream_outputs(outputs, self.indexer, source.node, progress, interval, refresh)
+        return stream_outputs(outputs, self.indexer, source.node, progress, interval, after_batch)
 
     def reload(self, rules: str | None = None) -> DataFrame:
         """Read the configuration again, or other rules, and bring the store in line with them.
@@ -101,15 +102,12 @@ class Service:
         new_rules, user_views = self._read_configuration(rules or self.settings.rules)
         report = change_rules(self.indexer, new_rules, self.source.node)
         self._user_views = user_views
-        self.refresh()
+        self._define_names()
         return report
 
-    def refresh(self) -> None:
-        """Let all names show what is stored now. Before the start there are none."""
-        if self._started:
-            catalog = self.catalog()
-            expose(self.spark, catalog)
-            define_views(self.spark, catalog, self._user_views)
+    def refresh(self) -> list[str]:
+        """Let the names show other processes' commits at once; returns those that changed."""
+        return self._names.refresh() if self._names else []
 
     def catalog(self) -> Catalog:
         """The store's event tables at this moment, for any of the built-in views."""
@@ -118,11 +116,23 @@ class Service:
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL over the tables, the built-in views and users' views."""
-        catalog = self.catalog()
-        expose(self.spark, catalog, query)
-        define_views(self.spark, catalog, self._user_views)
+        if self._names:
+            self._names.refresh()
+        else:
+            catalog = self.catalog()
+            expose(self.spark, catalog, query)
+            define_views(self.spark, catalog, self._user_views)
         return self.spark.sql(query)
 
+    def row(self, table: str, row_id: int) -> DataFrame:
+        """A stored row by its primary key, from only the folders whose range of ids holds it."""
+        return self.store.read_ids(table, row_id, row_id)
+
+    def subscribe(self, view: str, folder: str, key: Sequence[str] = ()) -> ViewSubscription:
+        """A built-in or a user's view that is kept in a folder, with a feed of its changes."""
+        rules, since = self.indexer.rules, self.settings.nft_since
+        return ViewSubscription(self.store, rules, folder, view, key, self._user_views, since)
+
     def status(self, phase: str) -> DataFrame:
         """One row of health figures, with the registered contracts and readable event tables."""
         readable = sum(map(self.spark.catalog.tableExists, self.indexer.rules.tables))
@@ -137,6 +147,11 @@ class Service:
             f"{readable}L AS event_tables",
         )
 
+    def _define_names(self) -> None:
+        if self._names:
+            indexer = self.indexer
+            self._names.define(lambda: indexer.rules, self._user_views)
+
     def _read_configuration(self, rules_path: str) -> tuple[RuleSet, dict[str, str]]:
         rules = read_rules(self.spark, rules_path)
         views = read_views(self.spark, self.settings.views) if self.settings.views else {}

@@ -8,7 +8,7 @@ from chainfold.functions.sql import ddl
 from chainfold.rules import RuleSet
 from chainfold.session import run_together
 from chainfold.sources.config import read_rules
-from chainfold.sources.node import Node
+from chainfold.sources.node import Node, TableFiles
 from chainfold.sources.schemas import TABLES
 from chainfold.storage.files import Folder
 from chainfold.storage.store import Store
@@ -61,7 +61,9 @@ class Export:
     def node(self) -> Node:
         """The node's outputs and lookups."""
         names = ("contract_outputs", "transaction_pool", "chain_blocks", "block_ranges")
-        return Node(*map(self.table, names))
+        outputs, transactions, blocks, ranges = map(self.table, names)
+        files = TableFiles(transactions, self._path("transaction_pool"))
+        return Node(outputs, transactions, blocks, ranges, files)
 
     def copy_into(self, store: Store, *tables: str) -> None:
         """Start some tables of a store with the rows that the export's indexer left in them."""

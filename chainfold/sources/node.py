@@ -1,11 +1,14 @@
 """The tables of a chain node."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainfold.functions.sql import ddl, literal
+from chainfold.functions.sql import any_of, ddl, literal
+from chainfold.operators.intervals import covering_ranges
 from chainfold.sources.schemas import TABLES
+from chainfold.storage.files import glob_escaped
 
 USABLE = "block_height IS NOT NULL AND contract_id IS NOT NULL"
 
@@ -18,17 +21,37 @@ _STRICT_JSON = (
 )
 
 
+@dataclass(frozen=True)
+class TableFiles:
+    """Says that a DataFrame, ``rows``, is all Parquet files at a ``path`` and nothing else."""
+
+    rows: DataFrame
+    path: str
+
+    def listing(self) -> DataFrame:
+        """The ``path``, size and time of each file that is there now. None is opened."""
+        files = self.rows.sparkSession.read.load(self.path, "binaryFile")
+        return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+    def read(self, files: Iterable[str] | None = None) -> DataFrame:
+        """The rows of some of the files, or of all that are there now."""
+        paths = [self.path] if files is None else map(glob_escaped, files)
+        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(*paths)
+
+
 @dataclass(frozen=True)
 class Node:
     """Contract outputs, and the lookups that give their logs a height and a time.
 
-    The DataFrames can come from any connector as long as they have the declared columns.
+    The DataFrames can come from any connector as long as they have the declared columns. With
+    ``transaction_files``, small batches find their transactions without scanning all of them.
     """
 
     outputs: DataFrame
     transactions: DataFrame
     blocks: DataFrame
     ranges: DataFrame
+    transaction_files: TableFiles | None = None
 
 
 @dataclass(frozen=True)
@@ -74,3 +97,13 @@ def output_sizes(outputs: DataFrame) -> DataFrame:
         f"coalesce(array_size({_LOGS}), 0L) AS log_count",
         f"coalesce(octet_length(array_join({_LOGS}, '')), 0L) AS log_bytes",
     ).distinct()
+
+
+def at_heights_of(outputs: DataFrame, wanted: DataFrame) -> DataFrame | None:
+    """The outputs around each ``block_height`` of some rows, or None if there are no such rows.
+
+    The heights are found first, from narrow columns, so nested logs are read only where they lie.
+    """
+    ranges = covering_ranges(wanted, "block_height")
+    within = any_of(f"block_height BETWEEN {low} AND {high}" for low, high in ranges)
+    return outputs.where(within) if ranges else None

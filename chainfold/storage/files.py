@@ -1,18 +1,27 @@
 """Small files and listings on whatever file system Spark itself can reach."""
 
 import json
+import logging
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from copy import deepcopy
+from collections import defaultdict
+from collections.abc import Callable
 from threading import RLock
 from typing import Any
+from weakref import WeakMethod
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 _GLOB_CHARACTERS = "\\*?[]{}"
 
 
+def glob_escaped(path: str) -> str:
+    """A pattern that only this path fits."""
+    return "".join(f"\\{c}" if c in _GLOB_CHARACTERS else c for c in path)
+
+
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
@@ -26,6 +35,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def address(self) -> str:
+        """The path with its scheme, which is the same however the folder was named."""
+        return self._fs.makeQualified(self._new_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._fs.exists(self._new_path(self / name))
@@ -36,8 +50,7 @@ class Folder:
 
     def glob(self, pattern: str, depth: int | None = None) -> list[str]:
         """The sorted names that fit a pattern. Its slashes tell their ``depth`` by default."""
-        root = "".join(f"\\{c}" if c in _GLOB_CHARACTERS else c for c in self.path)
-        found = self._fs.globStatus(self._new_path(f"{root}/{pattern}"))
+        found = self._fs.globStatus(self._new_path(f"{glob_escaped(self.path)}/{pattern}"))
         if not found:
             return []
         # Joined in the JVM, because fetching the paths one by one takes a call for each.
@@ -55,14 +68,27 @@ class Folder:
             stream.close()
 
     def create(self, name: str, content: bytes) -> None:
-        """Make a new file that appears whole or not at all."""
+        """Make a new file that appears whole or not at all. Of two writers, one fails."""
+        is_local = self._fs.getScheme() == "file"
+        fs = self._fs.getRawFileSystem() if is_local else self._fs
         draft = f".draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._new_path(self / draft), False)
+        stream = fs.create(self._new_path(self / draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        self.reveal(draft, name)
+        if not is_local:
+            self.reveal(draft, name)
+            return
+        # A local rename replaces its target, whereas a link fails if the name is taken.
+        source, target = (fs.pathToFile(self._new_path(self / n)).toPath() for n in (draft, name))
+        files = getattr(self._jvm, "java.nio.file.Files")
+        try:
+            files.createLink(target, source)
+        except Py4JJavaError:
+            self.reveal(draft, name)
+        finally:
+            files.deleteIfExists(source)
 
     def reveal(self, draft: str, name: str) -> None:
         """Give a finished draft, a file or a folder, a name that nothing has yet."""
@@ -85,9 +111,14 @@ class OwnFolder(Folder):
 class StateFile:
     """A small JSON document kept as numbered versions, of which the highest is current."""
 
+    # By address, so that all objects for one file in this process take turns and are told.
+    _locks: dict[str, RLock] = {}
+    _listeners: dict[str, list[WeakMethod]] = defaultdict(list)
+
     def __init__(self, spark: SparkSession, path: str, initial: dict[str, Any]):
         self._folder = Folder(spark, path)
-        self._lock = RLock()
+        self._address = self._folder.address
+        self._lock = self._locks.setdefault(self._address, RLock())
         names = self._folder.glob("[0-9]*.json")
         self._version = int(names[-1].removesuffix(".json")) if names else 0
         self._document = json.loads(self._folder.read(names[-1])) if names else initial
@@ -98,22 +129,46 @@ class StateFile:
         return self._document
 
     def current(self) -> dict[str, Any]:
-        """Like ``known``, after catching up with what other processes have written."""
+        """Like ``known``, after catching up with what others have written."""
         with self._lock:
             while self._folder.exists(self._next_name()):
                 self._document = json.loads(self._folder.read(self._next_name()))
                 self._version += 1
             return self._document
 
-    @contextmanager
-    def changing(self) -> Iterator[dict[str, Any]]:
-        """A copy to modify, which becomes the next version unless the block fails."""
+    def update[T](self, change: Callable[[dict[str, Any]], T], announce: bool = False) -> T:
+        """Let a function modify a copy, which becomes the next version unless the function fails.
+
+        If another process writes that version first, the function is called again on the new one.
+        """
         with self._lock:
-            draft = deepcopy(self.current())
-            yield draft
-            if draft != self._document:
-                self._folder.create(self._next_name(), json.dumps(draft).encode())
-                self._document, self._version = draft, self._version + 1
+            while True:
+                draft = json.loads(json.dumps(self.current()))
+                result = change(draft)
+                if draft == self._document:
+                    return result
+                try:
+                    self._folder.create(self._next_name(), json.dumps(draft).encode())
+                    break
+                except FileExistsError:
+                    logger.debug("another process has changed %s", self._address)
+            self._document, self._version = draft, self._version + 1
+        if announce:
+            self._announce()
+        return result
+
+    def listen(self, listener: Callable[[], object]) -> None:
+        """Call a method after each announced change in this process, while its object lives."""
+        listeners = self._listeners[self._address]
+        listeners.append(WeakMethod(listener, listeners.remove))
+
+    def _announce(self) -> None:
+        """The change is stored, so a listener that fails must not fail the writer."""
+        for listener in filter(None, [weak() for weak in [*self._listeners[self._address]]]):
+            try:
+                listener()
+            except Exception:
+                logger.exception("a listener to %s failed", self._address)
 
     def _next_name(self) -> str:
         return f"{self._version + 1:012d}.json"

@@ -6,6 +6,7 @@ from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import lit
 from pyspark.sql.types import StructType
 
 from chainfold.storage.files import Folder, StateFile
@@ -21,6 +22,11 @@ class Part:
     schema: StructType
     measures: Mapping[str, Any]
 
+    @property
+    def folder(self) -> str:
+        """The part's name under the root."""
+        return _folder(self.table, self.number)
+
 
 class Results:
     """Named Parquet tables under one root, with one writer at a time.
@@ -43,30 +49,39 @@ class Results:
         """The folders that make up a table; none before its first commit."""
         return [self._root / _folder(table, number) for number in self._numbers(table)]
 
-    def read(self, table: str) -> DataFrame:
-        """A table as of its last commit."""
-        schema = StructType.fromJson(self._state.current()["tables"][table]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(table))
+    def schema(self, table: str) -> StructType:
+        """The columns of a table that has been committed."""
+        return StructType.fromJson(self._state.current()["tables"][table]["schema"])
+
+    def read(self, table: str, skip: int = 0) -> DataFrame:
+        """A table as of its last commit, without its first ``skip`` parts."""
+        return self._scan(self.schema(table), self.folders(table)[skip:])
+
+    def read_folders(self, schema: StructType, names: Iterable[str]) -> DataFrame:
+        """All files in those of some parts' folders and subfolders that exist."""
+        return self._scan(schema, [self._root / name for name in names if self._root.exists(name)])
 
-    def write(self, table: str, rows: DataFrame, **measures: str) -> Part:
+    def write(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, **measures: str
+    ) -> Part:
         """Write rows without showing them to readers yet, taking their ``count`` and measures."""
         after_last = count(max(self._numbers(table), default=0) + 1)
         number = next(n for n in after_last if not self._root.exists(_folder(table, n)))
         watched, seen = measured(rows, **measures)
-        watched.write.parquet(self._root / _folder(table, number))
+        watched.write.parquet(self._root / _folder(table, number), partitionBy=partition_by)
         return Part(table, number, rows.schema, seen.get)
 
     def read_part(self, part: Part) -> DataFrame:
         """The rows of a part, committed or not."""
-        path = self._root / _folder(part.table, part.number)
-        return self.spark.read.schema(part.schema).parquet(path)
+        return self.spark.read.schema(part.schema).parquet(self._root / part.folder)
 
     def commit(
         self, replace: Iterable[Part] = (), extend: Iterable[Part] = (), **progress: Any
     ) -> None:
         """Replace some tables, extend others and record progress, all in one step."""
-        replace = list(replace)
-        with self._state.changing() as state:
+        replace, extend = list(replace), list(extend)
+
+        def change(state: dict[str, Any]) -> None:
             for part in replace:
                 state["tables"].pop(part.table, None)
             for part in [*replace, *extend]:
@@ -78,6 +93,8 @@ class Results:
                     runs.append([part.number, part.number])
             state["progress"].update(progress)
 
+        self._state.update(change)
+
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table and read it back."""
         self.commit(replace=[self.write(table, rows)])
@@ -89,6 +106,12 @@ class Results:
         written = (self._root / name for name in self._root.glob("[^_]*/[0-9]*"))
         return [folder for folder in written if folder not in current]
 
+    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+        if not paths:
+            nulls = (lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(1).select(*nulls).where("false")
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+
     def _numbers(self, table: str) -> list[int]:
         runs = self._state.current()["tables"].get(table, {}).get("runs", [])
         return [number for first, last in runs for number in range(first, last + 1)]

@@ -1,28 +1,31 @@
 """The indexer's tables as partitioned Parquet folders.
 
-A table lies in the folders ``<root>/<table>/indexer_part=<bucket>_<revision>``, where a bucket is a
-range of block heights. New rows are plain Parquet appends. A correction writes the buckets that it
-touches again under a new revision and then names that revision in the state file, so it takes
-effect wholly or not at all. Nothing is ever deleted, and a DataFrame keeps showing the rows that
-were there when it was read. A store has one writer at a time.
+Each write makes new folders, one per bucket of block heights, and they count once the state file
+names them. So a transaction takes effect wholly or not at all, and an indexer, repairs and
+compaction can run side by side, also in different processes. Nothing is ever deleted, and a
+DataFrame keeps showing the rows that were there when it was read.
 """
 
 import logging
-import secrets
-import uuid
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from copy import copy, deepcopy
 from dataclasses import dataclass
+from functools import wraps
+from typing import Any, Concatenate, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainfold.functions.sql import any_of, ddl, first_match, literal, one_of, quoted
+from chainfold.functions.sql import any_of, ddl, quoted
 from chainfold.operators.constants import no_rows
 from chainfold.operators.grouping import aggregate
 from chainfold.operators.joins import lookup
 from chainfold.rules import InvalidRules
 from chainfold.sources.schemas import ENVELOPE, TABLES
+from chainfold.storage.commits import NEW_TABLE, Change, Conflict, retried
 from chainfold.storage.files import Folder, StateFile
+from chainfold.storage.parts import Part, from_runs, write_folder
 from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch, measured
 
@@ -33,7 +36,6 @@ REGISTRY = "discovered_contracts"
 QUARANTINE = "quarantined_logs"
 
 DEFAULT_BUCKET_BLOCKS = 10_000
-_PART = "indexer_part"
 _MAX_PUSHED_RANGES = 64
 
 # The least and the greatest height of some rows in each bucket that they touch.
@@ -88,17 +90,11 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str, bucket_blocks: int = DEFAULT_BUCKET_BLOCKS):
-        self.spark = spark
-        self._root = Folder(spark, root)
-        empty = {
-            "bucket_blocks": bucket_blocks,
-            "event_tables": {},
-            "last_ids": {},
-            "last_revision": 0,
-            "revisions": {},
-            "pending_logs": [],
-        }
-        self._state = StateFile(spark, self._root / "_state", empty)
+        self.spark, self.root = spark, Folder(spark, root)
+        empty = {"bucket_blocks": bucket_blocks, "event_tables": {}, "tables": {}, "rules": 1}
+        self._state = StateFile(spark, self.root / "_state", empty)
+        self._pinned: dict[str, Any] | None = None
+        self._changes: dict[str, Change] | None = None
 
     @property
     def event_tables(self) -> dict[str, dict[str, str]]:
@@ -108,7 +104,7 @@ class Store:
     @property
     def reports(self) -> Results:
         """The side outputs of the jobs that work on this store."""
-        return Results(self.spark, self._root / "_reports")
+        return Results(self.spark, self.root / "_reports")
 
     def columns(self, table: str) -> dict[str, str]:
         """All columns of a table, with their SQL types."""
@@ -120,7 +116,8 @@ class Store:
 
         A column cannot change its type; if one would, nothing is added.
         """
-        with self._state.changing() as state:
+
+        def add(state: dict[str, Any]) -> None:
             for table, columns in tables.items():
                 if table.lower() in _SYSTEM_SHAPES:
                     raise InvalidRules(f"the table name {table} is reserved")
@@ -129,31 +126,72 @@ class Store:
                     if known.setdefault(name, sql_type) != sql_type:
                         raise InvalidRules(f"{table}.{name} is stored as {known[name]}")
 
+        self._state.update(add, announce=True)
+
+    def require_rules(self, number: int) -> None:
+        """Refuse the rows of all transactions that began under an older version of the rules."""
+        self._state.update(lambda state: state.update(rules=max(state["rules"], number)))
+
+    def snapshot(self) -> Self:
+        """The store as it is now, for reads that must agree and for writes that rest on them."""
+        pinned = copy(self)
+        pinned._pinned = self._pinned or self._state.current()
+        return pinned
+
+    @contextmanager
+    def transaction(self) -> Iterator[Self]:
+        """A snapshot whose writes others see together at the end, or never if it fails.
+
+        Raises ``Conflict`` if another writer got in its way. One within another is part of that.
+        """
+        if self._changes is not None:
+            yield self
+            return
+        draft = self.snapshot()
+        draft._changes = defaultdict(Change)
+        yield draft
+        self._state.update(draft._commit, announce=True)
+
+    def on_commit(self, listener: Callable[[], object]) -> None:
+        """Call a method after each commit to this root in this process, while its object lives."""
+        self._state.listen(listener)
+
+    def version(self, table: str) -> object:
+        """A value that stays equal until a table gets other files or columns."""
+        return self._record(table)["runs"], self.columns(table)
+
+    def corrections(self, table: str) -> int:
+        """How many commits have changed or removed stored rows. Compaction does neither."""
+        return self._record(table)["corrections"]
+
+    def last_id(self, table: str) -> int:
+        """The greatest id that a table has committed, 0 at first. Later rows get greater ones."""
+        return self._record(table)["last_id"]
+
     def read(self, table: str, around: Heights | None = None) -> DataFrame:
         """A table under its current columns, empty if it has no rows.
 
         With ``around``, rows at other heights may be left out, and their files are not read.
         """
-        folders = self._current_folders([table], around)
-        return _narrowed(self._scan(self.columns(table), folders), _shape(table), around)
+        return _narrowed(self._read_parts(table, self._parts(table, around)), _shape(table), around)
 
-    def read_stream(self, table: str) -> DataFrame:
-        """A table as a stream. After a correction, rows come again under their old ids."""
-        reader = self.spark.readStream.schema(ddl(self.columns(table)))
-        revision = "substring_index(split_part(_metadata.file_path, '/', -2), '_', -1)"
-        not_superseded = f"CAST({revision} AS int) >= {self._current_revision(table)}"
-        return reader.parquet(self._root / f"{table}/*=*").where(not_superseded)
+    def read_ids(self, table: str, first: int, last: int = 2**63 - 1) -> DataFrame:
+        """The rows with an id from ``first`` on, up to ``last``, from only the parts with such."""
+        parts = (p for p in self._parts(table) if max(p.low, first) <= min(p.high, last))
+        wanted = f"{_shape(table).key} BETWEEN {first} AND {last}"
+        return self._read_parts(table, parts).where(wanted)
 
     def envelopes(self, tables: Collection[str], around: Heights | None = None) -> DataFrame:
         """The envelope columns of many event tables in one scan, with their ``event_table``."""
-        folders = self._current_folders(tables, around)
-        name = "split_part(_metadata.file_path, '/', -3)" if folders else "''"
+        now = self.snapshot()
+        folders = [f"{table}/{p.folder}" for table in tables for p in now._parts(table, around)]
+        name = "split_part(_metadata.file_path, '/', -4)" if folders else "''"
         rows = self._scan(_EVENT_SHAPE.columns, folders).selectExpr("*", f"{name} AS event_table")
         return _narrowed(rows, _EVENT_SHAPE, around)
 
     def filled(self, tables: Collection[str]) -> list[str]:
         """Those of the tables that have rows."""
-        return sorted({_parse(folder)[0] for folder in self._current_folders(tables, None)})
+        return sorted(filter(self.snapshot()._parts, tables))
 
     def heights_of(self, rows: DataFrame) -> Heights:
         """Where the rows' ``block_height`` lies. Buckets grow with time, not with traffic."""
@@ -177,185 +215,160 @@ class Store:
         bounds = aggregate(spans.selectExpr("*", buckets), ["bucket"], "min(low)", "max(high)")
         return {bucket: (low, high) for bucket, low, high in bounds.collect()}
 
-    def last_id(self, table: str) -> int:
-        """The greatest id that a table has given out, 0 at first."""
-        return self._state.known["last_ids"].get(table, 0)
-
     def reserve_ids(self, counts: Mapping[str, int]) -> dict[str, int]:
-        """Set ids aside for so many new rows of each table; returns the id before the first.
+        """Take the next ids for so many new rows of each table; returns the id before the first.
 
-        Ids are reserved before their rows are written, so a failure leaves a gap, not a repeat.
+        Ids that are taken in a transaction are free again if it fails, so they have no gaps.
         """
-        with self._state.changing() as state:
-            before = {table: state["last_ids"].get(table, 0) for table in counts}
-            state["last_ids"].update({table: before[table] + counts[table] for table in counts})
+        before = {}
+        with self.transaction() as store:
+            for table, record in store._claim_writes(counts).items():
+                change = store._changes[table]
+                taken = change.ids or range(record["last_id"] + 1, record["last_id"] + 1)
+                before[table] = taken.stop - 1
+                change.ids = range(taken.start, taken.stop + counts[table])
         return before
 
-    def reserve_logs(self, count: int, heights: Heights | None) -> int:
-        """``reserve_ids`` for raw logs, which are pending from now until they are settled.
-
-        Their ``heights`` may be left out only if the table is empty.
-        """
-        with self._state.changing() as state:
-            before = state["last_ids"].get(RAW_LOGS, 0)
-            state["last_ids"][RAW_LOGS] = before + count
-            if count:
-                state.setdefault("pending_logs", []).append([before + 1, before + count])
-                newest = dict.fromkeys(map(str, heights or ()), before + count)
-                state.setdefault("last_log_ids", {}).update(newest)
-        return before
-
-    @property
-    def pending_logs(self) -> list[list[int]]:
-        """The first and last id of each batch of raw logs whose events may be incomplete."""
-        return self._state.current().get("pending_logs", [])
-
-    def settle(self, first_id: int) -> None:
-        """Record that the batch of raw logs which starts with this id is in the event tables."""
-        with self._state.changing() as state:
-            state["pending_logs"] = [ids for ids in self.pending_logs if ids[0] != first_id]
-
-    def logs_after(self, last_id: int | None) -> DataFrame:
-        """The raw logs since this was the greatest stored id, from only the buckets that grew."""
-        if last_id is None:
-            return self.read(RAW_LOGS)
-        last_ids = self._state.current().get("last_log_ids", {})
-        grown = [int(bucket) for bucket, newest in last_ids.items() if newest > last_id]
-        return self._read_buckets(RAW_LOGS, grown).where(f"id > {last_id}")
-
-    def settled_logs(self) -> DataFrame:
-        """The raw logs, without those of batches that stopped halfway."""
-        pending = any_of(f"id BETWEEN {first} AND {last}" for first, last in self.pending_logs)
-        return self.read(RAW_LOGS).where(f"NOT {pending}")
-
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows that already have their ids."""
-        self._write(table, rows, self._current_revision(table))
+        with self.transaction() as store:
+            store._changes[table].appended += store._write(table, rows)
 
     def load(self, table: str, rows: DataFrame) -> None:
         """Fill a new table, all at once, with rows that another indexer stored, ids included.
 
         A table that is in use already is left as it is.
         """
-        if table in self._state.known["last_ids"] or self.filled([table]):
-            logger.info("%s is in use and is not loaded again", table)
-            return
-        shape = _shape(table)
-        if table not in _SYSTEM_SHAPES:
-            self.ensure_tables({table: {c: t for c, t in rows.dtypes if c not in shape.columns}})
-        revision = self._new_revision()
-        rows, seen = measured(
-            rows,
-            last_id=f"greatest(max({shape.key}), 0)",
-            buckets=f"collect_set({self._bucket(shape.height)})",
-        )
-        self._write(table, rows, literal(revision))
-        with self._state.changing() as state:
-            state["last_ids"][table] = seen.get["last_id"]
-            state["revisions"][table] = {str(bucket): revision for bucket in seen.get["buckets"]}
+        with self.transaction() as store:
+            if store._record(table)["appends"]:
+                logger.info("%s is in use and is not loaded again", table)
+                return
+            if table not in _SYSTEM_SHAPES:
+                own = {name: kind for name, kind in rows.dtypes if name not in _EVENT_SHAPE.columns}
+                store.ensure_tables({table: own})
+            store.append(table, rows)
 
     def update(self, table: str, rows: DataFrame, delete_if: str = "false") -> int:
         """Replace stored rows by these, matched by id, all or nothing; returns how many they are.
 
-        The rows keep their heights. Those that meet ``delete_if`` are dropped instead.
+        The rows keep their heights. Those that meet ``delete_if`` are dropped instead. Call it on
+        the snapshot that the rows were read from, so that no other correction is overwritten.
         """
         shape = _shape(table)
-        with Scratch(self.spark) as scratch:
+        with Scratch(self.spark) as scratch, self.transaction() as store:
             changes, seen = scratch.stage_measured(
                 rows, buckets=f"collect_set({self._bucket(shape.height)})"
             )
             if seen["count"]:
-                stored = self._read_buckets(table, set(seen["buckets"]))
+                parts = store._parts(table, set(seen["buckets"]))
+                stored = store._read_parts(table, parts)
                 kept = lookup(stored, changes.selectExpr(shape.key), [shape.key], "left_anti")
                 written = changes.where(f"({delete_if}) IS NOT TRUE").selectExpr(
                     *map(quoted, self.columns(table))
                 )
-                self._revise(table, seen["buckets"], kept.unionByName(written))
+                store._replace(table, parts, kept.unionByName(written)).corrects = True
         return seen["count"]
 
+    @retried
     def compact(self, table: str, from_height: int = 0) -> None:
-        """Merge the small files that frequent appends leave, in the buckets from a height on."""
-        first = from_height // self._state.known["bucket_blocks"]
-        stored = (_parse(folder)[1] for folder in self._current_folders([table], None))
-        buckets = {bucket for bucket in stored if bucket >= first}
-        if buckets:
-            key = _shape(table).key
-            rows = self._read_buckets(table, buckets).repartitionByRange(key)
-            self._revise(table, buckets, rows.sortWithinPartitions(key))
+        """Merge the parts of each bucket that has several, from a height on. No row changes."""
+        with self.transaction() as store:
+            in_bucket = defaultdict(list)
+            for part in store._parts(table):
+                if part.bucket >= from_height // self._state.known["bucket_blocks"]:
+                    in_bucket[part.bucket].append(part)
+            if parts := [part for some in in_bucket.values() if len(some) > 1 for part in some]:
+                key = _shape(table).key
+                rows = store._read_parts(table, parts).repartitionByRange(key)
+                store._replace(table, parts, rows.sortWithinPartitions(key))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no table reads any more. An operator may delete them while no job runs."""
-        current = set(self._current_folders([*_SYSTEM_SHAPES, *self.event_tables], None))
-        return [self._root / name for name in self._root.glob("*/*=*") if name not in current]
-
-    def _read_buckets(self, table: str, buckets: Collection[int]) -> DataFrame:
-        return self._scan(self.columns(table), self._current_folders([table], buckets))
-
-    def _revise(self, table: str, buckets: Collection[int], rows: DataFrame) -> None:
-        revision = self._new_revision()
-        self._write(table, rows, literal(revision))
-        with self._state.changing() as state:
-            state["revisions"].setdefault(table, {}).update({str(b): revision for b in buckets})
-
-    def _new_revision(self) -> int:
-        """A number that no write has used, not even one that failed."""
-        with self._state.changing() as state:
-            state["last_revision"] += 1
-        return state["last_revision"]
-
-    def _current_revision(self, table: str) -> str:
-        """The revision that counts for a row's bucket."""
-        buckets_of = defaultdict(list)
-        for bucket, revision in self._state.current()["revisions"].get(table, {}).items():
-            buckets_of[revision].append(int(bucket))
-        bucket = self._bucket(_shape(table).height)
-        revised = [(one_of(bucket, numbers), literal(r)) for r, numbers in buckets_of.items()]
-        return first_match([*revised, ("true", "0")], "int")
+        now, tables = self.snapshot(), [*_SYSTEM_SHAPES, *self.event_tables]
+        current = {f"{table}/{part.folder}" for table in tables for part in now._parts(table)}
+        return [self.root / name for name in self.root.glob("*/*=*/*=*") if name not in current]
+
+    def _record(self, table: str) -> dict[str, Any]:
+        return (self._pinned or self._state.current())["tables"].get(table, NEW_TABLE)
+
+    def _parts(self, table: str, buckets: Collection[int] | None = None) -> list[Part]:
+        parts = from_runs(self._record(table)["runs"])
+        if self._changes and table in self._changes:
+            parts = self._changes[table].applied_to(parts)
+        return [part for part in parts if buckets is None or part.bucket in buckets]
 
     def _bucket(self, height: str) -> str:
         return f"({height} div {self._state.known['bucket_blocks']})"
 
-    def _current_folders(
-        self, tables: Collection[str], buckets: Collection[int] | None
-    ) -> list[str]:
-        revisions = self._state.current()["revisions"]
-        prefix = next(iter(tables)) if len(tables) == 1 else "*"
-        pattern = f"{prefix}/*=*"
-        if buckets is not None and len(buckets) <= _MAX_PUSHED_RANGES:
-            # A few buckets are asked for by name, so that no table's history is listed.
-            names = {f"{b}_{revisions.get(t, {}).get(str(b), 0)}" for t in tables for b in buckets}
-            pattern = "{" + ",".join(f"{prefix}/{_PART}={name}" for name in names) + "}"
-        current = []
-        for folder in self._root.glob(pattern, depth=2):
-            table, bucket, revision = _parse(folder)
-            wanted = table in tables and (buckets is None or bucket in buckets)
-            if wanted and revision == revisions.get(table, {}).get(str(bucket), 0):
-                current.append(folder)
-        return current
+    def _read_parts(self, table: str, parts: Iterable[Part]) -> DataFrame:
+        return self._scan(self.columns(table), [f"{table}/{part.folder}" for part in parts])
 
     def _scan(self, columns: Mapping[str, str], folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, columns)
-        # Spark takes scans of the same folders for equal and may run only one of them, even if
-        # files were added in between. An option of its own tells this one apart.
-        reader = self.spark.read.schema(ddl(columns)).option("snapshot", uuid.uuid4().hex)
-        return reader.parquet(*(self._root / folder for folder in folders))
-
-    def _write(self, table: str, rows: DataFrame, revision: str) -> None:
-        present = set(rows.columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*(self.root / name for name in folders))
+
+    def _claim_writes(self, tables: Collection[str]) -> dict[str, dict[str, Any]]:
+        """Get for each table a folder that no write has used, not even one that failed."""
+
+        def claim(state: dict[str, Any]) -> dict[str, dict[str, Any]]:
+            for table in tables:
+                state["tables"].setdefault(table, deepcopy(NEW_TABLE))["last_write"] += 1
+            return {table: state["tables"][table] for table in tables}
+
+        records = self._state.update(claim)
+        for table, record in records.items():
+            self._changes[table].unused_writes.append(record["last_write"])
+        return records
+
+    def _commit(self, state: dict[str, Any]) -> None:
+        for table, change in self._changes.items():
+            if (change.appended or change.corrects) and state["rules"] > self._pinned["rules"]:
+                raise Conflict("the rules were changed meanwhile")
+            change.commit(table, self._record(table), state["tables"][table])
+
+    def _replace(self, table: str, parts: list[Part], rows: DataFrame) -> Change:
+        change = self._changes[table]
+        change.rewritten += self._write(table, rows)
+        change.replaced.update(part.folder for part in parts)
+        return change
+
+    def _write(self, table: str, rows: DataFrame) -> list[Part]:
+        shape, present = _shape(table), set(rows.columns)
         typed = [
             f"CAST({quoted(name)} AS {sql_type}) AS {quoted(name)}"
             for name, sql_type in self.columns(table).items()
             if name in present
         ]
-        bucket = self._bucket(_shape(table).height)
-        placed = rows.selectExpr(*typed, f"concat({bucket}, '_', {revision}) AS {_PART}")
-        # An attempt number of its own keeps this write from committing what a killed one left.
-        options = {
-            "mapreduce.job.application.attempt.id": secrets.randbits(31),
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-        }
-        placed.write.options(**options).parquet(self._root / table, "append", _PART)
+        bounds = {"low": f"min({shape.key})", "high": f"max({shape.key})"}
+        placed = rows.selectExpr(*typed, f"{self._bucket(shape.height)} AS indexer_bucket")
+        placed, watch = measured(placed, buckets="collect_set(indexer_bucket)", **bounds)
+        unused = self._changes[table].unused_writes
+        if not unused:
+            self._claim_writes([table])
+        write = unused.pop()
+        folder = f"{table}/{write_folder(write)}"
+        writer = placed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(self.root / folder, partitionBy="indexer_bucket")
+
+        seen = watch.get
+        ranges = [(bucket, seen["low"], seen["high"]) for bucket in seen["buckets"]]
+        if len(ranges) > 1:
+            ids = self._scan({shape.key: "bigint", "indexer_bucket": "bigint"}, [folder])
+            ranges = aggregate(ids, ["indexer_bucket"], *bounds.values()).collect()
+        return [Part(bucket, write, low, high) for bucket, low, high in ranges]
+
+
+def atomic[**P, T](job: Callable[Concatenate[Store, P], T]) -> Callable[Concatenate[Store, P], T]:
+    """Make a job on a store one transaction, which is run again if it meets a ``Conflict``."""
+
+    @retried
+    @wraps(job)
+    def in_transaction(store: Store, *arguments: P.args, **named: P.kwargs) -> T:
+        with store.transaction() as draft:
+            return job(draft, *arguments, **named)
+
+    return in_transaction
 
 
 def _narrowed(rows: DataFrame, shape: _Shape, around: Heights | None) -> DataFrame:
@@ -366,12 +379,5 @@ def _narrowed(rows: DataFrame, shape: _Shape, around: Heights | None) -> DataFra
     return rows.where(any_of(ranges))
 
 
-def _parse(folder: str) -> tuple[str, int, int]:
-    """The table, bucket and revision of a folder under the root."""
-    table, part = folder.split(f"/{_PART}=")
-    bucket, revision = part.split("_")
-    return table, int(bucket), int(revision)
-
-
 def _shape(table: str) -> _Shape:
     return _SYSTEM_SHAPES.get(table, _EVENT_SHAPE)

@@ -14,6 +14,7 @@ from chainfold.ingest.events import FROM_START
 from chainfold.ingest.indexer import Indexer
 from chainfold.ingest.routing import track
 from chainfold.operators.grouping import first_per_key
+from chainfold.storage.commits import retried
 from chainfold.storage.store import REGISTRY
 from chainfold.streaming.queries import for_each_batch
 
@@ -68,10 +69,11 @@ def stream_frames(
 
     Error frames and unreadable ones go to the table ``frame_faults`` among the store's reports.
     """
-    store, reports = indexer.store, indexer.store.reports
+    reports = indexer.store.reports
 
+    @retried
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        with indexer.writing() as scratch:
+        with indexer.writing() as (store, scratch):
             read, seen = scratch.stage_measured(read_frames(batch), faults=f"count_if({_IS_FAULT})")
             if seen["faults"] and batch_id != reports.progress.get(progress):
                 logger.warning("%d of %d frames are faulty", seen["faults"], seen["count"])

@@ -2,32 +2,39 @@
 
 Two queries form a chain. The first decodes each batch and adds its events to a journal, unless the
 journal has their hash. The second is a stateful aggregation of the journal, and upserts the keys
-that it changed into the result table.
+that it changed into the result table. That suits keys with very long histories; any other view is
+kept by ``streaming.changes``.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from chainfold.functions.sql import quoted
-from chainfold.operators.balances import HELD, net_balances
+from chainfold.operators.balances import holdings, net_balances
+from chainfold.operators.constants import no_rows
 from chainfold.operators.grouping import aggregate, among, first_per_key
 from chainfold.operators.joins import lookup, matching
 from chainfold.plans.events import LogEvents
 from chainfold.rules import RuleSet
 from chainfold.session import SHUFFLE_PARTITIONS, STATE_SETTINGS, sibling_session
+from chainfold.sources.schemas import TABLES
+from chainfold.storage.files import Folder
 from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch
-from chainfold.storage.store import STORED_AS, Store
+from chainfold.storage.store import RAW_LOGS, REGISTRY, Store
+from chainfold.storage.tiers import TieredTable, commit_tiers
 from chainfold.streaming.queries import for_each_batch
 from chainfold.views.market import LISTING_FACTS, LISTING_FOLLOW_UPS, listing_state
 from chainfold.views.pools import LIQUIDITY_TABLES, reserve_parts, summed_reserves
 from chainfold.views.tokens import ALLOWANCE_KEYS, latest_allowances
 
-_JOURNAL = "journal"
+_HASHES = "hashes"
 _RESULT = "result"
+_COMPACT_HASHES_AFTER = 64
 
 
 @dataclass(frozen=True)
@@ -61,7 +68,8 @@ TOKEN_BALANCES = Fold(
     tables=["token_transfer"],
     keys=["contract_id", "account"],
     state=lambda transfers: net_balances(transfers, ["contract_id"]),
-    keep=HELD,
+    keep="held",
+    present=holdings,
 )
 TOKEN_ALLOWANCES = Fold(tables=["token_approval"], keys=ALLOWANCE_KEYS, state=latest_allowances)
 POOL_LIQUIDITY = Fold(
@@ -82,7 +90,7 @@ class LiveView:
     """A fold over a stream of raw logs that arrive in id order, with all its state in one folder.
 
     The registry is read for each batch and must know a contract before its logs arrive.
-    After ``compact_after`` batches the result's upserts are merged, and removed rows vanish.
+    Once over ``compact_after`` of the result's parts have about one size, they are merged.
     ``state_partitions`` is fixed at the first start and defaults to the session's shuffle setting.
     The state is kept in RocksDB, whatever the session's own choice.
     """
@@ -94,7 +102,7 @@ class LiveView:
         fold: Fold,
         rules: RuleSet,
         read_registry: Callable[[], DataFrame],
-        compact_after: int = 30,
+        compact_after: int = 3,
         state_partitions: int | None = None,
     ):
         rules.require(fold.tables)
@@ -103,13 +111,17 @@ class LiveView:
         self._folder, self._fold, self._rules = folder, fold, rules
         self._read_registry, self._compact_after = read_registry, compact_after
         self._results = Results(spark, folder)
-        self._journal = Store(spark, f"{folder}/_events")
-        self._own = {name: t for table in fold.tables for name, t in rules.tables[table].items()}
-        self._journal.ensure_tables({_JOURNAL: {"event_table": "string", **self._own}})
+        self._journal = Folder(spark, f"{folder}/_journal")
+        self._recorded = Store(spark, f"{folder}/_recorded")
+        self._recorded.ensure_tables({_HASHES: {}})
+        no_logs, no_contracts = (no_rows(spark, TABLES[name]) for name in (RAW_LOGS, REGISTRY))
+        self._no_events = LogEvents(no_logs, rules, lambda: no_contracts).stack(*fold.tables)
 
     def read(self) -> DataFrame:
         """The view as of the last finished batch."""
-        return self._fold.present(self._current().drop("_batch"))
+        upserts = self._upserts()
+        rows = upserts.read() if upserts.parts else self._fold.state(self._no_events)
+        return self._fold.present(rows.drop("_batch"))
 
     def follow(self, raw_logs: DataFrame, interval: str) -> list[StreamingQuery]:
         """Keep the view current until the two returned queries are stopped."""
@@ -124,33 +136,37 @@ class LiveView:
         return for_each_batch(raw_logs, self._record, f"{self._folder}/_progress/journal", interval)
 
     def _start_fold(self, interval: str | None) -> StreamingQuery:
-        state = self._state(self._journal.read_stream(_JOURNAL))
+        reader = self._results.spark.readStream.schema(self._no_events.schema)
+        state = self._fold.state(reader.parquet(self._journal / "batch-*"))
         progress = f"{self._folder}/_progress/fold"
         return for_each_batch(state, self._upsert, progress, interval, output_mode="update")
 
-    def _record(self, raw_logs: DataFrame, _: int) -> None:
-        events = LogEvents(raw_logs, self._rules, self._read_registry).stack(*self._fold.tables)
-        journal, hashes = self._journal, ["indexer_log_hash"]
-        with Scratch(journal.spark) as scratch:
-            events, heights = journal.stage_with_heights(events, scratch)
-            rows = events.selectExpr("*", "log_id AS indexer_id").withColumnsRenamed(STORED_AS)
-            recorded = matching(journal.read(_JOURNAL, heights).select(*hashes), rows, hashes)
-            journal.append(_JOURNAL, lookup(rows, recorded, hashes, "left_anti"))
-
-    def _state(self, journal: DataFrame) -> DataFrame:
-        attributes = (f"{column} AS {name}" for name, column in STORED_AS.items())
-        return self._fold.state(
-            journal.selectExpr("event_table", *attributes, *map(quoted, self._own))
+    def _record(self, raw_logs: DataFrame, batch_id: int) -> None:
+        """A batch enters the journal whole and once, and its hashes are recorded after that."""
+        spark, name = self._results.spark, f"batch-{batch_id}"
+        if not self._journal.exists(name):
+            events = LogEvents(raw_logs, self._rules, self._read_registry).stack(*self._fold.tables)
+            key, draft = ["event_hash"], f"draft-{uuid.uuid4().hex}"
+            with Scratch(spark) as scratch:
+                events, heights = self._recorded.stage_with_heights(events, scratch)
+                known = self._recorded.read(_HASHES, heights)
+                known = matching(known.selectExpr("indexer_log_hash AS event_hash"), events, key)
+                lookup(events, known, key, "left_anti").write.parquet(self._journal / draft)
+            self._journal.reveal(draft, name)
+        hashes = spark.read.schema(self._no_events.schema).parquet(self._journal / name).selectExpr(
+            "log_id AS indexer_id",
+            "block_height AS indexer_block_height",
+            "event_hash AS indexer_log_hash",
         )
+        self._recorded.append(_HASHES, hashes)
+        if (batch_id + 1) % _COMPACT_HASHES_AFTER == 0:
+            self._recorded.compact(_HASHES)
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        part = self._results.write(_RESULT, changed.selectExpr("*", f"{batch_id}L AS _batch"))
-        self._results.commit(extend=[part])
-        if len(self._results.folders(_RESULT)) > self._compact_after:
-            self._results.publish(_RESULT, self._current())
-
-    def _current(self) -> DataFrame:
-        if not self._results.folders(_RESULT):
-            return self._state(self._journal.read(_JOURNAL, around={}))
-        newest = first_per_key(self._results.read(_RESULT), self._fold.keys, ["_batch DESC"])
-        return newest.where(self._fold.keep)
+        upserts = self._upserts()
+        upserts.add(changed.selectExpr("*", f"{batch_id}L AS _batch"))
+        commit_tiers(self._results, [upserts])
+
+    def _upserts(self) -> TieredTable:
+        newest = partial(first_per_key, keys=self._fold.keys, order=["_batch DESC"])
+        return TieredTable(self._results, _RESULT, newest, self._fold.keep, self._compact_after + 1)

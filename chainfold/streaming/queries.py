@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -20,3 +20,11 @@ def for_each_batch(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
     return writer.foreachBatch(handle).trigger(**trigger).start()
+
+
+def for_each_trigger(
+    spark: SparkSession, work: Callable[[], object], progress: str, interval: str | None = None
+) -> StreamingQuery:
+    """Do work that finds its own input every ``interval``, or without one once."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks.load(), lambda *_: work(), progress, interval)

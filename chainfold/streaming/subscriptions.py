@@ -1,5 +1,7 @@
 """Delivering the rows of an event table to a subscriber, each once and in bounded batches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,7 +9,8 @@ from chainfold.operators.joins import lookup
 from chainfold.operators.numbering import NumberedRows
 from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch
-from chainfold.streaming.queries import for_each_batch
+from chainfold.storage.store import Store
+from chainfold.streaming.queries import for_each_batch, for_each_trigger
 
 _OUTBOX = "outbox"
 
@@ -38,12 +41,32 @@ class Subscription:
     def follow(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Deliver a stream of an event table's rows, going on from the saved cursor."""
         wanted = events.where(f"indexer_id > {self._after}")
-        return for_each_batch(wanted, lambda rows, _: self._deliver(rows), self._progress, interval)
 
-    def _deliver(self, rows: DataFrame) -> None:
+        def deliver(rows: DataFrame, _: int) -> None:
+            self._deliver(self._undelivered(rows))
+
+        return for_each_batch(wanted, deliver, self._progress, interval)
+
+    def follow_table(self, store: Store, table: str, interval: str | None = None) -> StreamingQuery:
+        """``catch_up`` every ``interval``, or without one once."""
+        catch_up = partial(self.catch_up, store, table)
+        return for_each_trigger(store.spark, catch_up, f"{self._progress}_of_table", interval)
+
+    def catch_up(self, store: Store, table: str) -> None:
+        """Deliver what a store's table has committed above the cursor.
+
+        The store knows the range of ids in each of its folders. So only those that have new rows
+        are opened, none is listed if there are none, and a compaction delivers nothing again.
+        """
+        store = store.snapshot()
+        first = max(self.cursor, self._results.progress.get("examined", self.cursor)) + 1
+        if store.last_id(table) >= first:
+            self._deliver(store.read_ids(table, first), examined=store.last_id(table))
+
+    def _deliver(self, rows: DataFrame, **progress: int) -> None:
         delivered, batches = (self._results.progress.get(key, 0) for key in ("rows", "batches"))
         with Scratch(self._results.spark) as scratch:
-            numbered = NumberedRows(self._undelivered(rows), ["indexer_id"], scratch)
+            numbered = NumberedRows(rows, ["indexer_id"], scratch)
             batched = numbered.all().selectExpr(
                 "* EXCEPT (ordinal)",
                 f"{delivered} + ordinal AS delivery_no",
@@ -63,6 +86,7 @@ class Subscription:
             cursor=part.measures["cursor"],
             batches=part.measures["batches"],
             rows=delivered + numbered.total,
+            **progress,
         )
 
     def _undelivered(self, rows: DataFrame) -> DataFrame:

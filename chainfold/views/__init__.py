@@ -7,6 +7,7 @@ before or after what they follow.
 
 from chainfold.plans.catalog import VIEWS
 from chainfold.views import (
+    activity,
     bridge,
     dao,
     escrow,
@@ -23,6 +24,7 @@ from chainfold.views import (
 
 __all__ = [
     "VIEWS",
+    "activity",
     "bridge",
     "dao",
     "escrow",

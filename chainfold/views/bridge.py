@@ -6,8 +6,8 @@ from chainfold.functions.sql import literal
 from chainfold.operators.balances import transfer_legs
 from chainfold.operators.grouping import aggregate, among, exact_total, stack_rows
 from chainfold.operators.reads import most_recent
-from chainfold.operators.spans import RECENT, trailing_totals
-from chainfold.plans.catalog import Catalog, view
+from chainfold.operators.spans import RECENT, Trailing
+from chainfold.plans.catalog import Catalog, trailing_view, view
 from chainfold.rules import RuleSet
 
 RECENT_DEPOSITS = 50
@@ -35,14 +35,11 @@ def bridge_stats(catalog: Catalog) -> DataFrame:
     )
 
 
-@view
-def bridge_volume(catalog: Catalog) -> DataFrame:
+@trailing_view
+def bridge_volume(catalog: Catalog) -> Trailing:
     """The deposits of each trailing span, with zeros for a span that has none."""
     deposits = catalog.as_stored("bridge_deposit")
-    amounts = {"amount": "coalesce(amount, 0)"}
-    return trailing_totals(deposits, [], amounts, catalog.as_of, RECENT).selectExpr(
-        "span", "event_count AS deposit_count", "if(event_count > 0, amount, 0) AS total_amount"
-    )
+    return Trailing(deposits, [], {"total_amount": ["amount"]}, RECENT, "deposit_count")
 
 
 @view

@@ -7,7 +7,7 @@ creations and executions, or per creation if it was never executed.
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import rounded_ratio
-from chainfold.functions.sql import literal
+from chainfold.functions.times import moment
 from chainfold.operators.grouping import (
     aggregate,
     among,
@@ -36,7 +36,7 @@ _DEDUCTIONS = ("burned", "donated")
 
 def _now(catalog: Catalog) -> str:
     """The catalog's time in epoch seconds, as deadlines are."""
-    return f"(unix_micros({literal(catalog.as_of)}) / 1000000BD)"
+    return f"(unix_micros({moment(catalog.as_of)}) / 1000000BD)"
 
 
 def _states(catalog: Catalog) -> DataFrame:

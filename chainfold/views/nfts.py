@@ -6,7 +6,7 @@ from chainfold.functions.documents import marked_elements, unmarked, with_docume
 from chainfold.functions.numbers import to_amount
 from chainfold.functions.sql import literal
 from chainfold.functions.text import trimmed
-from chainfold.operators.balances import BURNED, HELD, MINTED, SUPPLY, net_balances
+from chainfold.operators.balances import BURNED, MINTED, SUPPLY, holdings, net_balances
 from chainfold.operators.grouping import aggregate, among
 from chainfold.operators.joins import lookup, matching
 from chainfold.plans.catalog import Catalog, view
@@ -99,7 +99,7 @@ def nft_token_info(catalog: Catalog) -> DataFrame:
 @view
 def nft_balances(catalog: Catalog) -> DataFrame:
     """Who holds a positive number of copies of each token."""
-    balances = net_balances(nft_transfers(catalog), _TOKEN).where(HELD)
+    balances = holdings(net_balances(nft_transfers(catalog), _TOKEN))
     return balances.selectExpr("contract_id", "account", "token_id", "balance")
 
 

@@ -1,11 +1,9 @@
 """Leaderboards of board-game players."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import rounded_ratio
-from chainfold.functions.sql import as_utc, literal
+from chainfold.functions.times import moment
 from chainfold.operators.grouping import aggregate, among, stack_rows
 from chainfold.operators.joins import lookup, with_facts
 from chainfold.plans.catalog import Catalog, view
@@ -101,6 +99,6 @@ def player_stats_by_type(catalog: Catalog) -> DataFrame:
 @view
 def player_season_stats(catalog: Catalog) -> DataFrame:
     """Wins, draws and losses per player and game type in the current quarter."""
-    now = as_utc(catalog.as_of)
-    quarter = datetime(now.year, now.month - (now.month - 1) % 3, 1, tzinfo=UTC)
-    return _leaderboard(_results(catalog, f"ts >= {literal(quarter)}").where("result IS NOT NULL"))
+    today = f"date_from_unix_date(int(unix_seconds({moment(catalog.as_of)}) div 86400))"
+    quarter = f"make_timestamp(year({today}), 3 * quarter({today}) - 2, 1, 0, 0, 0, 'UTC')"
+    return _leaderboard(_results(catalog, f"ts >= {quarter}").where("result IS NOT NULL"))

@@ -2,25 +2,28 @@
 
 from pyspark.sql import DataFrame
 
-from chainfold.functions.numbers import negated
-from chainfold.operators.grouping import aggregate, among, exact_total, latest, occurs
+from chainfold.functions.numbers import Wide, negated
+from chainfold.operators.grouping import aggregate, among, exact_total, latest, occurs, signed_total
 from chainfold.operators.reads import most_recent
-from chainfold.operators.spans import trailing_totals
-from chainfold.plans.catalog import Catalog, view
+from chainfold.operators.spans import Trailing
+from chainfold.plans.catalog import Catalog, trailing_view, view
 
 RECENT_SWAPS = 100
 LIQUIDITY_TABLES = ("pool_init", "pool_add", "pool_remove", "pool_swap", "pool_fee")
 
 _POOL = "contract_id AS pool_contract"
+_FIGURES = ("reserve0", "reserve1", "total_lp")
 
-# Older fee logs state the total and the protocol's share; the newest layout only their parts.
-_NETWORK_SHARE = "coalesce(node_share, 0) + coalesce(network_credit, 0)"
-_PROTOCOL_SHARE = f"coalesce(protocol_fee, {_NETWORK_SHARE})"
-_FEES = {
-    "total_fees": f"coalesce(total_fee, coalesce(lp_fee, 0) + {_NETWORK_SHARE})",
-    "protocol_fees": _PROTOCOL_SHARE,
-    "lp_fees": "coalesce(lp_fee, 0)",
-}
+
+def _stated_or(stated: str, first: str, *others: str) -> list[str]:
+    return [f"coalesce({stated}, {first})", *(f"nvl2({stated}, NULL, {part})" for part in others)]
+
+
+# Older fee logs state the total and the protocol's share; the newest layout only their parts. Both
+# are lists of terms, because the parts of one fee may add up to more than an amount can hold.
+TOTAL_FEE = _stated_or("total_fee", "lp_fee", "node_share", "network_credit")
+_PROTOCOL_SHARE = _stated_or("protocol_fee", "node_share", "network_credit")
+_FEES = {"total_fees": TOTAL_FEE, "protocol_fees": _PROTOCOL_SHARE, "lp_fees": ["lp_fee"]}
 
 
 def reserve_parts(events: DataFrame) -> DataFrame:
@@ -30,46 +33,49 @@ def reserve_parts(events: DataFrame) -> DataFrame:
     that puts their asset on a side. Each event is split into a leg per side and summed per pool
     and asset, which brings inits and trades together without a join.
     """
+    fee, more_fee = map(negated, _PROTOCOL_SHARE)
     legs = events.selectExpr(
         "contract_id",
         "event_table",
         f"""stack(2,
-            0, coalesce(asset0, asset_in, asset), coalesce(amount_in, {negated(_PROTOCOL_SHARE)}),
+            0, coalesce(asset0, asset_in, asset), coalesce(amount_in, {fee}),
                amount0, coalesce(lp_minted, lp_burned),
-            1, coalesce(asset1, asset_out), {negated('amount_out')},
+            1, coalesce(asset1, asset_out, asset), coalesce({negated('amount_out')}, {more_fee}),
                amount1, NULL
         ) AS (side, leg_asset, traded, provided, shares)""",
     )
 
-    def net(amount: str, side: int) -> str:
+    def net(amount: str, side: int) -> Wide:
         signed = f"if({among('pool_add')}, {amount}, {negated(amount)})"
-        return exact_total(signed, f"side = {side}")
+        return Wide.of(signed).summed(f"side = {side}")
 
-    def reserve(side: int) -> str:
+    def reserve(side: int) -> list[str]:
         inits = f"count(leg_asset) FILTER (WHERE {among('pool_init')} AND side = {side})"
-        traded = f"if({inits} = 0, 0, try_multiply({inits}, {exact_total('traded')}))"
-        return f"try_add({net('provided', side)}, {traded}) AS reserve{side}"
+        return net("provided", side).plus(Wide.of("traded").summed(), inits).named(f"reserve{side}")
 
     return aggregate(
         legs,
         [_POOL, "leg_asset"],
-        reserve(0),
-        reserve(1),
-        f"{net('shares', 0)} AS total_lp",
+        *reserve(0),
+        *reserve(1),
+        *net("shares", 0).named("total_lp"),
         f"{occurs(among('pool_add', 'pool_remove'))} AS funded",
     )
 
 
 def summed_reserves(parts: DataFrame) -> DataFrame:
     """One row per funded pool from its ``reserve_parts``. A figure that is too large is null."""
-    sums = (
-        f"if(count({name}) = count(*), {exact_total(name)}, NULL) AS {name}"
-        for name in ("reserve0", "reserve1", "total_lp")
-    )
+    sums = (f"{Wide.column(name).summed().amount()} AS {name}" for name in _FIGURES)
     pools = aggregate(parts, ["pool_contract"], *sums, "bool_or(funded) AS funded")
     return pools.where("funded").drop("funded")
 
 
+def shares(catalog: Catalog) -> DataFrame:
+    """``pool_positions``, and whether each is ``held``."""
+    balance = signed_total(f"coalesce(lp_minted, {negated('lp_burned')})", "lp_balance")
+    return aggregate(catalog.events("pool_add", "pool_remove"), [_POOL, "provider"], *balance)
+
+
 @view
 def pool_registry(catalog: Catalog) -> DataFrame:
     """Each initialisation of a pool, with its asset pair and fee."""
@@ -88,35 +94,29 @@ def pool_liquidity(catalog: Catalog) -> DataFrame:
 @view
 def pool_positions(catalog: Catalog) -> DataFrame:
     """Each provider's shares in each pool; zero and negative balances stay."""
-    change = f"coalesce(lp_minted, {negated('lp_burned')})"
-    balance = f"{exact_total(change)} AS lp_balance"
-    return aggregate(catalog.events("pool_add", "pool_remove"), [_POOL, "provider"], balance)
+    return shares(catalog).drop("held")
 
 
-@view
-def pool_volume(catalog: Catalog) -> DataFrame:
+@trailing_view
+def pool_volume(catalog: Catalog) -> Trailing:
     """Swap counts and volumes, across both assets, per pool and trailing span."""
-    volumes = {"total_volume_in": "amount_in", "total_volume_out": "amount_out"}
-    totals = trailing_totals(catalog.events("pool_swap"), [_POOL], volumes, catalog.as_of)
-    return totals.withColumnRenamed("event_count", "swap_count")
+    volumes = {"total_volume_in": ["amount_in"], "total_volume_out": ["amount_out"]}
+    swaps = catalog.events("pool_swap").selectExpr("*", _POOL)
+    return Trailing(swaps, ["pool_contract"], volumes, count="swap_count", empty="NULL")
 
 
-@view
-def pool_fees(catalog: Catalog) -> DataFrame:
+@trailing_view
+def pool_fees(catalog: Catalog) -> Trailing:
     """Total, protocol and provider fees per pool and trailing span, over all log layouts."""
-    fees = catalog.as_stored("pool_fee")
-    return trailing_totals(fees, [_POOL], _FEES, catalog.as_of).drop("event_count")
+    return Trailing(catalog.as_stored("pool_fee").selectExpr("*", _POOL), ["pool_contract"], _FEES)
 
 
-@view
-def pool_fees_by_asset(catalog: Catalog) -> DataFrame:
+@trailing_view
+def pool_fees_by_asset(catalog: Catalog) -> Trailing:
     """The fees that name an asset, per pool, asset and trailing span, by who receives them."""
-    fees = catalog.as_stored("pool_fee").where("asset IS NOT NULL")
-    amounts = _FEES | {
-        "node_fees": "coalesce(node_share, 0)",
-        "network_fees": "coalesce(network_credit, 0)",
-    }
-    return trailing_totals(fees, [_POOL, "asset"], amounts, catalog.as_of).drop("event_count")
+    fees = catalog.as_stored("pool_fee").where("asset IS NOT NULL").selectExpr("*", _POOL)
+    amounts = _FEES | {"node_fees": ["node_share"], "network_fees": ["network_credit"]}
+    return Trailing(fees, ["pool_contract", "asset"], amounts)
 
 
 @view

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from chainfold.operators.balances import HELD, SUPPLY, net_balances
+from chainfold.operators.balances import SUPPLY, holdings, net_balances
 from chainfold.operators.grouping import aggregate, latest
 from chainfold.plans.catalog import Catalog, view
 from chainfold.views.common import control_tables, is_paused, latest_owner, overview
@@ -28,7 +28,7 @@ def token_registry(catalog: Catalog) -> DataFrame:
 @view
 def token_balances(catalog: Catalog) -> DataFrame:
     """Who holds a positive amount of each token; the balance is null if it is too large."""
-    return net_balances(catalog.events("token_transfer"), ["contract_id"]).where(HELD)
+    return holdings(net_balances(catalog.events("token_transfer"), ["contract_id"]))
 
 
 @view

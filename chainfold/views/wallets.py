@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from chainfold.operators.balances import transfer_legs
-from chainfold.operators.grouping import aggregate, exact_total, stack_rows
+from chainfold.operators.grouping import aggregate, exact_total, grand_total, stack_rows
 from chainfold.plans.catalog import Catalog, view
-from chainfold.views.dao import dao_stake_balances
+from chainfold.views.dao import stakes
 from chainfold.views.market import LISTING_FOLLOW_UPS, market_listings
 from chainfold.views.nfts import TRANSFER_TABLES, itemized, nft_balances
-from chainfold.views.pools import pool_positions
+from chainfold.views.pools import shares
 from chainfold.views.tokens import token_balances
 
 
@@ -20,17 +20,17 @@ def account_portfolio(catalog: Catalog) -> DataFrame:
         "pool_add", "pool_remove", "dao_funds_added", "dao_funds_removed",
     )
     positions = stack_rows(
-        token_balances(catalog).selectExpr("account", "balance AS token"),
-        nft_balances(catalog).selectExpr("account", "balance AS nft"),
-        pool_positions(catalog).selectExpr("provider AS account", "lp_balance AS pool"),
-        dao_stake_balances(catalog).selectExpr("account", "stake_amount AS stake"),
+        token_balances(catalog).selectExpr("account", "true AS token"),
+        nft_balances(catalog).selectExpr("account", "true AS nft", "balance AS copies"),
+        shares(catalog).where("held").selectExpr("provider AS account", "true AS pool"),
+        stakes(catalog).where("held").selectExpr("account", "true AS stake"),
     )
     return aggregate(
-        positions.where("account <> '' AND coalesce(token, nft, pool, stake) > 0"),
+        positions.where("account <> ''"),
         ["account"],
         "count(token) AS tokens_held",
         "count(nft) AS nfts_held",
-        f"{exact_total('nft')} AS nft_copies",
+        f"{grand_total('copies', 'nft')} AS nft_copies",
         "count(pool) AS pools_held",
         "count(stake) AS stakes_held",
     )

@@ -119,8 +119,9 @@ def test_a_later_poll_scans_only_above_the_mark_and_the_cursors(
     poll(output("f", 902, "beacon", "tick|3"))
 
     scans = re.findall(r"FileScan parquet .*/outputs\].*", capsys.readouterr().out)
-    bounds = [re.search(r"GreaterThan\(block_height,(\d+)\)", scan)[1] for scan in scans]
-    assert bounds == ["901", "60"]
+    bounds = [re.search(r"GreaterThan\w*\(block_height,(\d+)\)", scan)[1] for scan in scans]
+    reads_logs = ["results" in scan for scan in scans]
+    assert [*zip(bounds, reads_logs)] == [("901", True), ("60", False), ("902", True)]
     assert rows_of(store.reports.read("polls").where("poll_no > 1")) == [
         (2, "beacon", False, 50, 60, 1, 1, 901),
         (2, "fresh", True, 0, 901, 2, 2, 901),
@@ -134,6 +135,16 @@ def test_a_log_that_is_nested_too_deeply_is_quarantined(spark, store):
     assert rows_of(store.read(QUARANTINE), "log", "bad_columns") == [(deep, [BEYOND_PARSER])]
 
 
+def test_a_log_with_a_very_long_key_is_decoded_or_quarantined(spark, store):
+    def with_key(amount: int, letter: str) -> str:
+        return transfer("", "ann", amount)[:-1] + f',"{letter * 26_000}":0}}'
+
+    logs = with_key(1, "\N{FULLWIDTH LATIN SMALL LETTER A}"), with_key(2, "\U0001f701")
+    Indexer(store, RULES, CLOCK).index(node(spark, [output("a", 20, "token", ANNOUNCEMENT, *logs)]))
+    assert rows_of(store.read("token_transfer"), "amount") == [(1,)]
+    assert rows_of(store.read(QUARANTINE), "log", "bad_columns") == [(logs[1], [BEYOND_PARSER])]
+
+
 def test_changed_rules_bring_history_rows_and_values(spark, store):
     logs = ("tick|1|on=yes", "tick|2|on=junk", "tick|3", "tock|4")
     source = node(spark, [output("a", 20, "beacon", *logs), output("b", 5, "other", "tick|5")])

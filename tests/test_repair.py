@@ -72,7 +72,7 @@ def test_a_later_look_back_follows_new_logs_and_opens_no_old_bucket(spark, store
     assert fill_null_columns(store, FEE_RULES, look_back=100) == {"fees": 1}
     # The damage is made up for the test: reading these files would fail.
     for name in ("fees", RAW_LOGS):
-        (old,) = tmp_path.glob(f"store/{name}/*=0_*/*.parquet")
+        (old,) = tmp_path.glob(f"store/{name}/*/indexer_bucket=0/*.parquet")
         old.write_bytes(b"unreadable")
     Indexer(store, FEE_RULES, CLOCK).index(node(spark, [output("a", 1200, "c", "fee|new|5")]))
     assert fill_null_columns(store, FEE_RULES, look_back=400) == {"fees": 1}

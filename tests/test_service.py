@@ -1,16 +1,32 @@
 """The service and the command line on a hand-made export."""
 
+import time
 from dataclasses import replace
 
 import pytest
 
 from chainfold.cli import main
 from chainfold.plans.user_views import InvalidView, define_views
-from chainfold.rules import InvalidRules
+from chainfold.repair.release import release_quarantine
+from chainfold.repair.replay import replay
+from chainfold.rules import Field, InvalidRules, RuleSet
 from chainfold.service import Service, Settings
+from chainfold.session import sibling_session
+from chainfold.storage.files import StateFile
 from chainfold.storage.results import Results
+from chainfold.storage.store import RAW_LOGS, REGISTRY, Store
 from chainfold.views import VIEWS as BUILT_IN_VIEWS
-from tests.builders import ANNOUNCEMENT, CLOCK, logged, output, raw_log, rows_of, transfer
+from tests.builders import (
+    ANNOUNCEMENT,
+    CLOCK,
+    TOKEN_TRANSFER,
+    logged,
+    node,
+    output,
+    raw_log,
+    rows_of,
+    transfer,
+)
 from tests.made_up import write_export
 
 MAPPINGS = """
@@ -84,6 +100,53 @@ def test_every_table_and_view_has_its_own_name_from_the_start(spark, samples, co
     assert session.sql("SELECT paused FROM nft_current_paused").isEmpty()
 
 
+def test_names_show_what_any_writer_stores_with_its_envelope(spark, configured, scratch):
+    session = sibling_session(spark)
+    service = Service(session, replace(configured, clock=None))
+    service.start()
+    elsewhere = Store(spark, configured.store)
+    service.source.copy_into(elsewhere, RAW_LOGS, REGISTRY)
+    replay(elsewhere, service.indexer.rules, scratch)
+    logs = transfer("", "ann", 5), transfer("", "cy", "much")
+    service.indexer.index(node(session, [output("a", 9, "known", *logs)]))
+    newest = "SELECT indexer_id, indexer_output_hash, to_addr FROM token_transfer"
+    newest = session.sql(f"{newest} ORDER BY indexer_id DESC LIMIT 5")
+    assert [*map(tuple, newest.collect())] == [(2, "a", "ann"), (1, None, "bo")]
+    assert rows_of(session.table("rich_count")) == [(2,)]
+    assert rows_of(service.row("token_transfer", 2), "to_addr") == [("ann",)]
+
+    as_text = Field("memo", "string", "$.amount")
+    lenient = replace(TOKEN_TRANSFER, event_table="memos", fields=(as_text,))
+    release_quarantine(elsewhere, RuleSet([lenient]), scratch)
+    assert rows_of(session.table("memos"), "indexer_id", "memo") == [(1, "much")]
+
+
+def test_names_find_unannounced_commits_and_plan_only_what_changed(spark, configured, monkeypatch):
+    session = sibling_session(spark)
+    service, planned = Service(session, configured), []
+    service.start()
+    kind = type(spark.range(1))
+    define = kind.createOrReplaceTempView
+    monkeypatch.setattr(StateFile, "_announce", lambda _: None)
+    monkeypatch.setattr(kind, define.__name__, lambda *it: (define(*it), planned.append(it[1])))
+    service.source.copy_into(Store(spark, configured.store), RAW_LOGS)
+    deadline = time.monotonic() + 60
+    while len(planned) < 2 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert rows_of(session.table("ingest_health"), "total_logs") == [(1,)]
+    assert (planned, service.refresh()) == ([RAW_LOGS, "ingest_health"], [])
+
+
+def test_a_start_on_edited_rules_brings_the_store_in_line(spark, configured, tmp_path):
+    mappings = tmp_path / "config" / "token_mappings.yaml"
+    mappings.write_text(MAPPINGS.replace("log_type: transfer", "log_type: other"))
+    Service(spark, configured).poll()
+    mappings.write_text(MAPPINGS)
+    restarted = Service(sibling_session(spark), configured)
+    restarted.start()
+    assert rows_of(restarted.sql("SELECT to_addr FROM token_transfer")) == [("ann",)]
+
+
 def test_a_view_cannot_have_the_name_of_a_table(spark, configured, tmp_path):
     clashing = VIEWS.replace("rich_count", "Token_Started")
     (tmp_path / "config" / "token_views.yaml").write_text(clashing)
@@ -116,6 +179,12 @@ def test_commands_take_over_a_store_and_publish_its_views(spark, configured, tmp
     assert "|bo " in capsys.readouterr().out
     main([*places, "subscribe", "token_transfer", str(tmp_path / "outbox")])
     assert "up to id 2" in capsys.readouterr().out
+    main([*places, "watch", "token_supply", str(tmp_path / "supply"), "--key", "contract_id"])
+    assert "2 changes in 1 steps" in capsys.readouterr().out
+    for command in (["profile", target], ["history", target], ["holders", target, "4"]):
+        main([*places, *command])
+    shown = capsys.readouterr().out
+    assert "|bo " in shown and "|ann " not in shown and published.folders("log_layouts")
     url = "jdbc:derby:memory:commands;create=true"
     main([*places, "publish", "token_transfer", url])
     assert rows_of(spark.read.jdbc(url, '"token_transfer"'), "to_addr") == [("ann",), ("bo",)]

@@ -64,7 +64,7 @@ def test_a_batch_reads_the_store_only_around_its_heights(spark, notes):
     batch = frame(spark, "block_height bigint", [(6,), (9,)])
     nearby = notes.read("notes", notes.heights_of(batch))
     assert rows_of(nearby, "note") == [("b",)]
-    assert all("indexer_part=0_" in file for file in nearby.inputFiles())
+    assert all("/indexer_bucket=0/" in file for file in nearby.inputFiles())
 
 
 def test_deleting_the_last_row_of_a_bucket(notes):

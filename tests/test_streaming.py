@@ -6,12 +6,14 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chainfold.ingest.appending import NewEvents
 from chainfold.ingest.indexer import Indexer
 from chainfold.repair.rule_change import change_rules
 from chainfold.rules import Field, InvalidRules, RuleSet
 from chainfold.session import STATE_SETTINGS, sibling_session
 from chainfold.sources.export import Export
 from chainfold.storage.results import Results
+from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import RAW_LOGS, REGISTRY, Store
 from chainfold.streaming import live
 from chainfold.streaming.frames import FAULTS, stream_frames
@@ -73,7 +75,9 @@ def test_a_late_announcement_brings_the_history(spark, store, arrive, tmp_path,
     tick = output("a", 500, "beacon", "tick|1")
     run(tick, output("b", 20, "token", transfer("", "ann", 5)))
     assert store.read("token_transfer").isEmpty()
-    fail_after(monkeypatch, Store, "settle", lambda: run(output("c", 30, "token", ANNOUNCEMENT)))
+    announcement = output("c", 30, "token", ANNOUNCEMENT)
+    fail_after(monkeypatch, NewEvents, "append", lambda: run(announcement))
+    fail_after(monkeypatch, Indexer, "index_arrivals", run)
     run(tick, output("late", 11, "beacon", "tick|2"))
     assert rows_of(store.read(RAW_LOGS), "output_id") == [("a",), ("b",), ("c",), ("late",)]
     assert rows_of(store.read("token_transfer"), "to_addr") == [("ann",)]
@@ -98,7 +102,7 @@ def test_frames_are_stored_once_and_faults_reported(spark, store, arrive, tmp_pa
     first = [pushed("tick|1"), pushed("tick|1"), '{"type":"ka"}', '{"type":"error"}', '{"ty']
     first += [pushed("tick|2", blockHeight="10"), pushed("tick|3", blockHeight=9)]
     first += ['{"type":"data"}']
-    fail_after(monkeypatch, Store, "settle", lambda: run(*enumerate(first)))
+    fail_after(monkeypatch, Scratch, "__exit__", lambda: run(*enumerate(first)))
     run((20, pushed("tick|1")), (21, pushed(None, txHash=None)))
     expected = [(0, "t", "tick|1"), (21, "", "")]
     assert rows_of(store.read(RAW_LOGS), "frame_no", "tx_hash", "log") == expected
@@ -107,7 +111,7 @@ def test_frames_are_stored_once_and_faults_reported(spark, store, arrive, tmp_pa
     assert faults == [(3, "error"), (4, "unreadable"), (5, "unreadable")]
 
 
-def test_a_frame_completes_a_stopped_poll_and_hides_none_of_it(
+def test_a_stopped_poll_stores_nothing_and_a_frame_hides_none_of_it(
     spark, store, arrive, tmp_path, monkeypatch
 ):
     indexer, append = Indexer(store, RULES, CLOCK), Store.append
@@ -122,13 +126,14 @@ def test_a_frame_completes_a_stopped_poll_and_hides_none_of_it(
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Store, "append", append_only_logs)
         indexer.poll(source)
+    assert store.read(RAW_LOGS).isEmpty()
     frames = arrive("pushed_frames", (1, pushed("tick|3", blockHeight=99)))
     stream_frames(frames, indexer, str(tmp_path / "progress")).awaitTermination()
-    assert rows_of(store.read("ticks"), "price") == [(1,), (2,), (3,)]
+    assert rows_of(store.read("ticks"), "price") == [(3,)]
     indexer.poll(source)
     assert rows_of(store.read("ticks"), "price") == [(1,), (2,), (3,)]
     assert rows_of(store.read("token_transfer"), "amount") == [(5,)]
-    assert (store.read(RAW_LOGS).count(), store.pending_logs) == (5, [])
+    assert rows_of(store.read(RAW_LOGS), "id") == [(1,), (2,), (3,), (4,), (5,)]
 
 
 def test_a_running_stream_takes_new_rules(spark, store, arrive, tmp_path):
@@ -162,7 +167,7 @@ def test_a_subscriber_gets_each_row_once(spark, store, tmp_path, monkeypatch):
         rows = frame(spark, "indexer_id bigint, indexer_block_height bigint", [(n, 1) for n in ids])
         store.append("notes", rows)
         subscription = Subscription(spark, str(tmp_path / "outbox"), after=1, batch_size=2)
-        subscription.follow(store.read_stream("notes")).awaitTermination()
+        subscription.follow_table(store, "notes").awaitTermination()
         return subscription
 
     fail_after(monkeypatch, Results, "commit", lambda: run(7, 1, 3, 4))
@@ -181,7 +186,7 @@ def test_a_new_subscriber_sees_rows_as_they_were_corrected(spark, store, tmp_pat
     corrected = early.selectExpr("* EXCEPT (note)", "'fresh' AS note")
     store.update("notes", corrected, delete_if="indexer_id = 2")
     subscription = Subscription(spark, str(tmp_path / "outbox"))
-    subscription.follow(store.read_stream("notes")).awaitTermination()
+    subscription.follow_table(store, "notes").awaitTermination()
     assert rows_of(subscription.deliveries(), "indexer_id", "note") == [(1, "fresh"), (3, "kept")]
 
 
