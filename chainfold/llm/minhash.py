@@ -5,10 +5,10 @@ lists of those values bring overlapping documents together, the sketch of a pair
 its similarity, and pairs that may reach the threshold are verified on their full sets.
 
 Two similar sketches must share one of their rarest values (Bayardo, Ma and Srikant, 2007), so only
-those are listed, and a passage that many documents hold brings none of them together. A crowded
-list is cut into slabs that each meet its most typical member, which connects a huge group in linear
-time. Only the members that are then outside its largest group meet the other slabs. Tasks get tiles
-of bounded size and return spanning links, never all pairs.
+those are listed, and a passage that many documents hold brings none of them together. Each document
+first meets the most typical member of its lists, which connects a huge group in linear time. Then
+the members that are outside a list's largest group meet all others. Tasks get tiles of bounded size
+and return spanning links, never all pairs.
 """
 
 from collections.abc import Callable, Iterator
@@ -37,6 +37,7 @@ SLAB_WEIGHT = 2**19
 _WEIGHT = "n_shingles + 512"
 
 _SKETCH_BATCH_BYTES = 2**19
+_TILE_COLUMNS = "tile bigint, node bigint, label bigint"
 
 
 @dataclass(frozen=True)
@@ -125,13 +126,13 @@ def _labelled(rows: DataFrame, scratch: Scratch, similarity: Similarity) -> Data
     )
     copies = scratch.stage(copies.where("node <> label").select("node", "label"))
     distinct = lookup(filled, copies.select("node"), ["node"], "left_anti")
-    members = scratch.stage(_members(distinct, similarity, scratch))
-    connect = partial(_connected, rows=rows, sketched=sketched, by=similarity, scratch=scratch)
+    members = _members(_listed(distinct, similarity, scratch), scratch)
+    connect = _Search(members, sketched, rows, similarity, scratch).connect
 
-    labels = connect(_slabs_alone(members))
+    labels = connect(_tiles_around_hubs(members))
     labelled = sketched.selectExpr("key", "n_shingles", "node", "node AS label")
     labelled = _relabelled(_relabelled(labelled, copies), labels)
-    tiles, seen = scratch.stage_measured(_open_tiles(_relabelled(members, labels)))
+    tiles, seen = scratch.stage_measured(_open_tiles(_bundled(_relabelled(members, labels))))
     return _relabelled(labelled, connect(tiles)) if seen["count"] else labelled
 
 
@@ -146,47 +147,72 @@ def _sketched(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _members(sketched: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Each ``node`` once per ``bundle`` of inverted lists that it is in, and how ``typical`` it is.
+def _listed(sketched: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each ``node`` with its rarest shared values, and how ``typical`` its values are on average.
 
-    Values that only one sketch has are the rarest and need no list. Near copies share many lists,
-    so lists whose members agree in two least hashes are bundled and searched as one.
+    Values that no other sketch has are the rarest of all. Most documents have so many of those
+    that they can have no link, and only the others look up how common their values are.
     """
     entries = sketched.selectExpr("node", "explode(sketch) AS value")
-    shared = aggregate(entries, ["value"], "count(*) AS holders").where("holders > 1")
+    values = aggregate(entries, ["value"], "count(*) AS holders", "min(node) AS node")
+    owned = ["if(holders = 1, node, NULL) AS node", "if(holders > 1, value, NULL) AS value"]
+    counts = scratch.stage(aggregate(values, owned, "sum(holders) AS holders"))
+    private = counts.where("node IS NOT NULL").selectExpr("node", "holders AS private")
+    shared = counts.where("value IS NOT NULL").drop("node")
+
+    wanted = f"int({similarity.listed('n_shingles')} - coalesce(private, 0)) AS wanted"
+    quotas = lookup(sketched, private, ["node"]).selectExpr("node", wanted).where("wanted > 0")
+    entries = sketched.join(scratch.stage(quotas), "node").selectExpr(
+        "node", "n_shingles", "wanted", "explode(sketch) AS value"
+    )
     ranked = aggregate(
-        lookup(entries, scratch.stage(shared), ["value"], "inner"),
-        ["node"],
+        lookup(entries, shared, ["value"], "inner"),
+        ["node", "n_shingles", "wanted"],
         "sort_array(collect_list(struct(holders, value))).value AS by_rarity",
-        "sum(holders) AS holders",
+        f"sum(holders) / least(n_shingles, {similarity.sketch_size}) AS typical",
     )
-    retained = f"least(n_shingles, {similarity.sketch_size})"
-    wanted = f"{similarity.listed('n_shingles')} - ({retained} - size(by_rarity))"
-    listed = ranked.join(sketched.select("node", "n_shingles"), "node").selectExpr(
-        "node",
-        "n_shingles",
-        f"holders / {retained} AS typical",
-        f"explode(slice(by_rarity, 1, int(greatest({wanted}, 0)))) AS value",
+    rarest = "explode(slice(by_rarity, 1, wanted)) AS value"
+    return scratch.stage(ranked.selectExpr("node", "n_shingles", "typical", rarest))
+
+
+def _members(listed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The inverted lists that have several members, each with its most typical one as ``hub``."""
+    lists = aggregate(listed, ["value"], "max(struct(typical, node)) AS hub", "count(*) AS length")
+    members = lookup(listed, lists.where("length > 1"), ["value"], "inner")
+    return scratch.stage(members.selectExpr("value", "node", "node AS label", "n_shingles", "hub"))
+
+
+def _tiles_around_hubs(members: DataFrame) -> DataFrame:
+    """Each node in one ``tile``, with the most typical of its hubs and others that chose it."""
+    followers = aggregate(members, ["node", "n_shingles"], "max(hub).node AS hub")
+    followers = followers.where("node <> hub")
+    hubs = aggregate(followers, ["hub"], f"{_slabs_for(f'sum({_WEIGHT})')} AS slabs")
+    placed = lookup(followers, hubs, ["hub"], "inner").selectExpr(
+        "hub", "node", "pmod(hash(node), slabs) AS slab"
     )
-    listed = scratch.stage(listed)
-    bundle = "xxhash64(min(xxhash64(1, node)), min(xxhash64(2, node))) AS bundle"
-    bundles = aggregate(listed, ["value"], bundle, "count(*) AS length").where("length > 1")
-    members = lookup(listed, bundles, ["value"], "inner")
-    return members.selectExpr("bundle", "node", "node AS label", "n_shingles", "typical").distinct()
+    placed = placed.union(hubs.selectExpr("hub", "hub", "explode(sequence(0, slabs - 1))"))
+    return placed.selectExpr("xxhash64(hub, slab) AS tile", "node", "node AS label")
 
 
-def _slabs_alone(members: DataFrame) -> DataFrame:
-    """A ``tile`` for each slab of a bundle. The bundle's most typical member is in all of them."""
-    slabs = f"{_slabs_for(f'sum({_WEIGHT})')} AS slabs"
-    bundles = aggregate(members, ["bundle"], slabs, "max(struct(typical, node)).node AS hub")
-    own = "if(node = hub, sequence(0, slabs - 1), array(pmod(hash(bundle, node), slabs)))"
-    placed = lookup(members, bundles, ["bundle"], "inner")
-    placed = placed.selectExpr("*", f"explode({own}) AS slab")
-    return placed.selectExpr("xxhash64(bundle, slab) AS tile", "node", "label")
+def _bundled(members: DataFrame) -> DataFrame:
+    """The members of the lists that still hold several labels, once per ``bundle`` of lists.
+
+    Near copies share many lists, which are searched as one: those that mostly hold the same group,
+    and those whose labels agree in two least hashes.
+    """
+    lists = aggregate(
+        aggregate(members, ["value", "label"], "count(*) AS size"),
+        ["value"],
+        "count(*) AS labels",
+        "if(2 * max(size) > sum(size), max_by(label, size),"
+        " xxhash64(min(xxhash64(1, label)), min(xxhash64(2, label)))) AS bundle",
+    )
+    bundled = lookup(members, lists.where("labels > 1"), ["value"], "inner")
+    return bundled.select("bundle", "node", "label", "n_shingles").distinct()
 
 
 def _open_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which all pairs of a crowded bundle meet, but those within its heaviest ``label``.
+    """Tiles in which all pairs of a bundle meet, but those within its heaviest ``label``.
 
     The other members, the strays, get the first slabs, and each of those meets every other slab.
     """
@@ -194,12 +220,10 @@ def _open_tiles(members: DataFrame) -> DataFrame:
         aggregate(members, ["bundle", "label"], f"sum({_WEIGHT}) AS weight"),
         ["bundle"],
         "max(struct(weight, label)).label AS main",
-        f"{_slabs_for('sum(weight)')} AS slabs",
         f"{_slabs_for('max(weight)')} AS main_slabs",
         f"{_slabs_for('sum(weight) - max(weight)')} AS stray_slabs",
     )
-    crowded = lookup(members, bundles.where("slabs > 1 AND stray_slabs > 0"), ["bundle"], "inner")
-    placed = crowded.selectExpr(
+    placed = lookup(members, bundles, ["bundle"], "inner").selectExpr(
         "*",
         "if(label = main, stray_slabs, 0)"
         " + pmod(hash(node), if(label = main, main_slabs, stray_slabs)) AS slab",
@@ -213,21 +237,31 @@ def _slabs_for(weight: str) -> str:
     return f"int(ceil(({weight}) / {SLAB_WEIGHT}))"
 
 
-def _connected(
-    tiles: DataFrame, rows: DataFrame, sketched: DataFrame, by: Similarity, scratch: Scratch
-) -> DataFrame:
-    """The new ``label`` of each old one, as ``node``, that a verified link of some tile touches.
-
-    Texts are fetched only for the members that the estimates leave.
-    """
-    sketches = lookup(tiles, sketched.select("node", "n_shingles", "sketch"), ["node"], "inner")
-    likely = _per_tile(sketches, partial(_likely, by=by), "tile bigint, node bigint, label bigint")
-    likely = scratch.stage(likely.distinct().join(sketched.select("node", "key"), "node"))
-    texts = first_per_key(matching(rows.select("key", "text"), likely, ["key"]), ["key"], ["key"])
-    texts = lookup(likely, texts, ["key"], "inner")
-    texts = texts.selectExpr("tile", "node", "label", "make_valid_utf8(text) AS text")
-    links = _per_tile(texts, partial(_verified, by=by), "a bigint, b bigint")
-    return scratch.stage(component_labels(links, scratch))
+class _Search:
+    """The sketches and texts of the members of all lists, fetched from the corpus once."""
+
+    def __init__(
+        self,
+        members: DataFrame,
+        sketched: DataFrame,
+        rows: DataFrame,
+        by: Similarity,
+        scratch: Scratch,
+    ):
+        self._by, self._scratch = by, scratch
+        nodes = scratch.stage(matching(sketched.select("node", "key"), members, ["node"]))
+        sketches = sketched.join(nodes, "node", "left_semi")
+        texts = first_per_key(lookup(rows, nodes, ["key"], "inner"), ["node"], ["node"])
+        self._sketches = scratch.stage(sketches.select("node", "n_shingles", "sketch"))
+        self._texts = scratch.stage(texts.selectExpr("node", "make_valid_utf8(text) AS text"))
+
+    def connect(self, tiles: DataFrame) -> DataFrame:
+        """The new ``label`` of each old one, as ``node``, that a verified link in a tile has."""
+        sketches = lookup(tiles, self._sketches, ["node"], "inner")
+        likely = _per_tile(sketches, partial(_likely, by=self._by), _TILE_COLUMNS)
+        texts = lookup(likely.distinct(), self._texts, ["node"], "inner")
+        links = _per_tile(texts, partial(_verified, by=self._by), "a bigint, b bigint")
+        return self._scratch.stage(component_labels(links, self._scratch))
 
 
 def _per_tile(

@@ -103,7 +103,7 @@ def test_hot_copies_and_passages_cost_linear_work(spark, scratch, monkeypatch, s
     found = similar_groups(documents(spark, enumerate(texts)), scratch, NEAR_COPIES)
     components = [least for _, least in rows_of(found, "doc_id", "component_id")]
     assert components == [*[0] * 1000, *range(1000, 2000), *[2000] * 1000]
-    assert len(searched) == 2 and max(searched) < 6 * len(near)
+    assert len(searched) == 2 and max(searched) < 2 * len(near)
 
 
 def test_odd_rows_get_sizes_and_groups(scratch, odd_docs, no_docs):
