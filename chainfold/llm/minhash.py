@@ -21,6 +21,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import broadcast, expr
 from xxhash import xxh3_64_intdigest
 
 from chainfold.llm.batches import with_computed
@@ -36,6 +37,9 @@ from chainfold.storage.scratch import Scratch
 SLAB_WEIGHT = 2**19
 _WEIGHT = "n_shingles + 512"
 
+# A sieve has at most this many rows of two numbers each.
+_SIEVE_WORDS = 2**21
+
 _SKETCH_BATCH_BYTES = 2**19
 _TILE_COLUMNS = "tile bigint, node bigint, label bigint"
 
@@ -126,8 +130,10 @@ def _labelled(rows: DataFrame, scratch: Scratch, similarity: Similarity) -> Data
     )
     copies = scratch.stage(copies.where("node <> label").select("node", "label"))
     distinct = lookup(filled, copies.select("node"), ["node"], "left_anti")
-    members = _members(_listed(distinct, similarity, scratch), scratch)
-    connect = _Search(members, sketched, rows, similarity, scratch).connect
+    suspects, shared = _suspects(distinct, filled, similarity, scratch)
+    members = _members(_listed(suspects, shared, similarity), scratch)
+    texts = scratch.stage(_texts_of(suspects, rows))
+    connect = partial(_connected, sketches=suspects, texts=texts, by=similarity, scratch=scratch)
 
     labels = connect(_tiles_around_hubs(members))
     labelled = sketched.selectExpr("key", "n_shingles", "node", "node AS label")
@@ -147,13 +153,15 @@ def _sketched(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _listed(sketched: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Each ``node`` with its rarest shared values, and how ``typical`` its values are on average.
+def _suspects(
+    distinct: DataFrame, sketched: DataFrame, similarity: Similarity, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct documents that can have a link, and the ``holders`` of each shared value.
 
     Values that no other sketch has are the rarest of all. Most documents have so many of those
-    that they can have no link, and only the others look up how common their values are.
+    that they can have no link. The others still have a number of values to list, ``wanted``.
     """
-    entries = sketched.selectExpr("node", "explode(sketch) AS value")
+    entries = distinct.selectExpr("node", "explode(sketch) AS value")
     values = aggregate(entries, ["value"], "count(*) AS holders", "min(node) AS node")
     owned = ["if(holders = 1, node, NULL) AS node", "if(holders > 1, value, NULL) AS value"]
     counts = scratch.stage(aggregate(values, owned, "sum(holders) AS holders"))
@@ -161,10 +169,32 @@ def _listed(sketched: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
     shared = counts.where("value IS NOT NULL").drop("node")
 
     wanted = f"int({similarity.listed('n_shingles')} - coalesce(private, 0)) AS wanted"
-    quotas = lookup(sketched, private, ["node"]).selectExpr("node", wanted).where("wanted > 0")
-    entries = sketched.join(scratch.stage(quotas), "node").selectExpr(
-        "node", "n_shingles", "wanted", "explode(sketch) AS value"
-    )
+    quotas = lookup(distinct, private, ["node"]).selectExpr("node", wanted)
+    quotas = scratch.stage(quotas.where("wanted > 0"))
+    return scratch.stage(_sieved(sketched, quotas, "node").join(quotas, "node")), shared
+
+
+def _texts_of(suspects: DataFrame, rows: DataFrame) -> DataFrame:
+    # Given the type that staged keys have, the texts need one shuffle for both steps.
+    rows = rows.select(rows["key"].cast(suspects.schema["key"].dataType), "text")
+    texts = first_per_key(_sieved(rows, suspects, "key"), ["key"], ["key"])
+    return texts.join(suspects, "key").selectExpr("node", "make_valid_utf8(text) AS text")
+
+
+def _sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose column may occur in ``wanted``, so that few others are shuffled for a join.
+
+    The sieve is a bitmap of bounded size. With ten million wanted rows it passes 7% of the others.
+    """
+    word = f"pmod(shiftright(xxhash64({column}), 6), {_SIEVE_WORDS})"
+    bit = f"shiftleft(1L, int(xxhash64({column}) & 63))"
+    sieve = aggregate(wanted, [f"{word} AS word"], f"bit_or({bit}) AS bits")
+    return rows.join(broadcast(sieve), expr(f"word = {word} AND bits & {bit} <> 0"), "left_semi")
+
+
+def _listed(suspects: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with its rarest shared values, and how ``typical`` its values are."""
+    entries = suspects.selectExpr("node", "n_shingles", "wanted", "explode(sketch) AS value")
     ranked = aggregate(
         lookup(entries, shared, ["value"], "inner"),
         ["node", "n_shingles", "wanted"],
@@ -172,11 +202,12 @@ def _listed(sketched: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
         f"sum(holders) / least(n_shingles, {similarity.sketch_size}) AS typical",
     )
     rarest = "explode(slice(by_rarity, 1, wanted)) AS value"
-    return scratch.stage(ranked.selectExpr("node", "n_shingles", "typical", rarest))
+    return ranked.selectExpr("node", "n_shingles", "typical", rarest)
 
 
 def _members(listed: DataFrame, scratch: Scratch) -> DataFrame:
     """The inverted lists that have several members, each with its most typical one as ``hub``."""
+    listed = scratch.stage(listed)
     lists = aggregate(listed, ["value"], "max(struct(typical, node)) AS hub", "count(*) AS length")
     members = lookup(listed, lists.where("length > 1"), ["value"], "inner")
     return scratch.stage(members.selectExpr("value", "node", "node AS label", "n_shingles", "hub"))
@@ -237,31 +268,15 @@ def _slabs_for(weight: str) -> str:
     return f"int(ceil(({weight}) / {SLAB_WEIGHT}))"
 
 
-class _Search:
-    """The sketches and texts of the members of all lists, fetched from the corpus once."""
-
-    def __init__(
-        self,
-        members: DataFrame,
-        sketched: DataFrame,
-        rows: DataFrame,
-        by: Similarity,
-        scratch: Scratch,
-    ):
-        self._by, self._scratch = by, scratch
-        nodes = scratch.stage(matching(sketched.select("node", "key"), members, ["node"]))
-        sketches = sketched.join(nodes, "node", "left_semi")
-        texts = first_per_key(lookup(rows, nodes, ["key"], "inner"), ["node"], ["node"])
-        self._sketches = scratch.stage(sketches.select("node", "n_shingles", "sketch"))
-        self._texts = scratch.stage(texts.selectExpr("node", "make_valid_utf8(text) AS text"))
-
-    def connect(self, tiles: DataFrame) -> DataFrame:
-        """The new ``label`` of each old one, as ``node``, that a verified link in a tile has."""
-        sketches = lookup(tiles, self._sketches, ["node"], "inner")
-        likely = _per_tile(sketches, partial(_likely, by=self._by), _TILE_COLUMNS)
-        texts = lookup(likely.distinct(), self._texts, ["node"], "inner")
-        links = _per_tile(texts, partial(_verified, by=self._by), "a bigint, b bigint")
-        return self._scratch.stage(component_labels(links, self._scratch))
+def _connected(
+    tiles: DataFrame, sketches: DataFrame, texts: DataFrame, by: Similarity, scratch: Scratch
+) -> DataFrame:
+    """The new ``label`` of each old one, as ``node``, that a verified link in some tile has."""
+    sketched = lookup(tiles, sketches.select("node", "n_shingles", "sketch"), ["node"], "inner")
+    likely = _per_tile(sketched, partial(_likely, by=by), _TILE_COLUMNS).distinct()
+    verify = partial(_verified, by=by)
+    links = _per_tile(lookup(likely, texts, ["node"], "inner"), verify, "a bigint, b bigint")
+    return scratch.stage(component_labels(links, scratch))
 
 
 def _per_tile(
