@@ -3,7 +3,7 @@
 A conversation is handled in parts of a bounded number of turns. The parts of a long one are first
 reduced to cost matrices, and those again in bounded groups, until one path through the whole is
 found. That fixes the state in which each part starts and ends, so all parts are repaired side by
-side and the total cost is still the least.
+side and the repair is the same as that of the whole.
 """
 
 from collections import Counter
@@ -30,7 +30,7 @@ _MATRIX = "part bigint, costs array<array<double>>"
 _RENDERED = (
     "part bigint, text string, roles array<string>,"
     " answers array<struct<start: bigint, stop: bigint>>, n_turns bigint, n_merges bigint,"
-    " n_relabels bigint, n_insertions bigint, cost bigint"
+    " n_relabels bigint, n_insertions bigint, cost bigint, n_marked_turns bigint"
 )
 
 
@@ -43,6 +43,11 @@ class ChatTemplate:
     separator: str = "\n\n"
     answering: str = "assistant"
 
+    @property
+    def markers(self) -> list[str]:
+        """The fixed texts by which a reader tells where turns open and close."""
+        return [*filter(None, map(str.strip, [*self.opening.split("{role}"), self.closing]))]
+
 
 def format_conversations(
     turns: DataFrame,
@@ -57,7 +62,12 @@ def format_conversations(
     text is dropped or changed. There is a row per ``conv_id`` and ``part``, from 0, of at most
     ``part_turns`` turns, and the ``text`` of the parts in order is the whole conversation. A row
     also has the ``roles`` that it opens, the spans of ``answers`` in its code points, ``n_turns``
-    before the repair, ``n_merges``, ``n_relabels``, ``n_insertions`` and their ``cost``.
+    before the repair, ``n_merges``, ``n_relabels``, ``n_insertions`` and their ``cost``. Texts are
+    not escaped: ``n_marked_turns`` counts the turns that hold a marker of the template and so could
+    pass for other turns. Leave such conversations out unless markers are encoded apart from text.
+
+    Equally cheap repairs are decided at the last turn where they differ, for the role that the
+    automaton lists first. So the text does not depend on ``part_turns``.
 
     Turns are ordered by number, null last, then by role and text. Repeated rows count once. Roles
     are trimmed and lower-cased, and a null or unknown one is relabelled. A null text is empty.
@@ -136,7 +146,9 @@ def _render(row: dict, automaton: TurnAutomaton, template: ChatTemplate) -> list
     turns = row["turns"]
     states = _states(row, [automaton.matrix(turn["role"]) for turn in turns], automaton)
     page = _Page(template, in_turn=states[0] != START)
-    tally = Counter(n_turns=len(turns))
+    markers = template.markers
+    marked = sum(any(marker in turn["text"] for marker in markers) for turn in turns)
+    tally = Counter(n_turns=len(turns), n_marked_turns=marked)
     for turn, before, after in zip(turns, states, states[1:]):
         edit = automaton.edit(turn["role"], before, after)
         if not edit.merged:

@@ -86,14 +86,14 @@ class TurnAutomaton:
         """The states before, between and after some steps, on a path of least cost.
 
         Without a ``last`` state, the path may end anywhere and pays for the closing from there.
-        Ties go to the state that is listed first.
+        Of equally cheap paths, the one wins whose state is listed first where they last differ.
         """
         totals = np.where(np.arange(len(self._states)) == first, 0, np.inf)
         origins = []
         for step in steps:
             through = totals[:, None] + step
             origins.append(through.argmin(axis=0))
-            totals = through.min(axis=0)
+            totals = np.floor(through.min(axis=0))
         if last is None:
             last = (totals + [self.costs.insertion * len(end) for end in self.closings]).argmin()
         states = [int(last)]
@@ -115,8 +115,20 @@ class TurnAutomaton:
 
 
 def chained(steps: Sequence[np.ndarray]) -> np.ndarray:
-    """The min-plus product: the least cost from each state to each other over all the steps."""
-    return reduce(lambda so_far, step: (so_far[:, :, None] + step).min(axis=1), steps)
+    """The min-plus product: the least cost from each state to each other over all the steps.
+
+    Costs are whole. An entry's fraction ranks its path among those with the same end by the rule
+    for ties, so the product leads to the same path as its steps would.
+    """
+    return reduce(_product, steps)
+
+
+def _product(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    (earlier_ranks, costs), later_ranks = np.modf(earlier), np.modf(later)[0]
+    through = costs[:, :, None] + later
+    middle, (first, last) = through.argmin(axis=1), np.indices(earlier.shape)
+    order = np.lexsort((earlier_ranks[first, middle], middle, later_ranks[middle, last]), axis=0)
+    return np.floor(through.min(axis=1)) + order.argsort(axis=0) / len(order)
 
 
 def _shortest_routes(follows: Mapping, origin: str | None) -> dict[str, tuple[str, ...]]:
