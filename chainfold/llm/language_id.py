@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +18,11 @@ from chainfold.operators.grouping import aggregate
 
 UNDETERMINED = "und"
 
-# The bound on languages times buckets, and so on what is collected and broadcast.
-MAX_MODEL_CELLS = 2**25
+# The bound on the pairs of a language and a bucket that it has shown, which are all that is
+# collected and broadcast. By default it takes over 256 languages that each fill all buckets.
+MAX_MODEL_CELLS = 2**26
 
-# A task works on this many characters at a time, and holds counts for this many languages.
+# A task works on this many characters at a time, and holds full rows for this many languages.
 _WINDOW_CHARS = 2**16
 _LANGUAGES_HELD = 16
 
@@ -76,6 +78,25 @@ class NgramHashing:
         return buckets.ravel()
 
 
+@dataclass(frozen=True)
+class LogProbabilities:
+    """A matrix by language and bucket, which holds values only for what a language has ``seen``.
+
+    Its other buckets have its ``unseen`` value if they are ``known`` from any language, else 0.
+    """
+
+    known: np.ndarray
+    unseen: list[float]
+    seen: list[tuple[np.ndarray, np.ndarray]]
+
+    def row(self, language: int) -> np.ndarray:
+        """One language's values for all buckets."""
+        weights = self.known * np.float32(self.unseen[language])
+        buckets, values = self.seen[language]
+        weights[buckets] = values
+        return weights
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The sorted ``languages`` with their log priors and a row of log-probabilities each."""
@@ -83,7 +104,7 @@ class LanguageModel:
     hashing: NgramHashing
     languages: list[str]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    log_probabilities: LogProbabilities
 
 
 def fit_language_model(
@@ -92,29 +113,35 @@ def fit_language_model(
     """Count the n-grams of every whole ``text`` under its ``lang``.
 
     Rows with a null language or without text teach nothing, and repeated rows count each time.
-    Tasks add up their own counts first, so a dominant language costs no more than another. More
-    languages than fit into ``MAX_MODEL_CELLS`` are refused; use fewer bits then.
+    Tasks add up their own counts first, so a dominant language costs no more than another. Any
+    number of languages is learnt, as long as all that they show fits into ``MAX_MODEL_CELLS``.
     """
     examples = docs.where("lang IS NOT NULL").selectExpr("lang", f"{TEXT_OR_EMPTY} AS text")
-    most = MAX_MODEL_CELLS >> hashing.bits
-    if examples.select("lang").distinct().count() > most:
-        raise ValueError(f"{hashing.bits} bits leave room for {most} languages only")
     partial_counts = examples.where("text <> ''").mapInArrow(
         partial(_count_ngrams, hashing=hashing), "lang string, bucket int, count bigint"
     )
-    cells = aggregate(partial_counts, ["lang", "bucket"], "sum(count) AS count").toArrow()
-
-    languages = pc.unique(cells["lang"]).sort()
-    counts = np.zeros((len(languages), 2**hashing.bits))
-    counts[pc.index_in(cells["lang"], languages), cells["bucket"]] = cells["count"]
-    documents = counts[:, 0]
+    cells = aggregate(partial_counts, ["lang", "bucket"], "sum(count) AS count")
+    possible = examples.select("lang").distinct().count() << hashing.bits
+    if possible > MAX_MODEL_CELLS and cells.count() > MAX_MODEL_CELLS:
+        raise ValueError(f"the languages show too many n-grams; use under {hashing.bits} bits")
+    cells = cells.toArrow().sort_by([("lang", "ascending"), ("bucket", "ascending")])
+
+    languages, sizes = pc.value_counts(cells["lang"]).flatten()
+    buckets, counts = cells["bucket"].to_numpy(), cells["count"].to_numpy()
+    bounds = offsets_of(sizes)
     # An n-gram that no language has shown is no evidence for the one with the least text.
-    known = np.flatnonzero(counts.any(axis=0))[1:]
-    smoothed = counts[:, known] + smoothing
-    log_probabilities = np.zeros(counts.shape, np.float32)
-    log_probabilities[:, known] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    known = np.zeros(2**hashing.bits, bool)
+    known[buckets[buckets > 0]] = True
+    matrix = LogProbabilities(known, [], [])
+    for start, end in pairwise(bounds):
+        own = counts[start + 1 : end]
+        total = own.sum() + smoothing * max(known.sum(), 1)
+        values = np.log((own + smoothing) / total).astype(np.float32)
+        matrix.unseen.append(np.log(smoothing / total))
+        matrix.seen.append((buckets[start + 1 : end], values))
+    documents = counts[bounds[:-1]]
     log_priors = np.log(documents / documents.sum())
-    return LanguageModel(hashing, languages.to_pylist(), log_priors, log_probabilities)
+    return LanguageModel(hashing, languages.to_pylist(), log_priors, matrix)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -132,9 +159,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if not len(log_priors):
             return names.repeat(len(texts)), np.zeros(len(texts))
         evidence = np.zeros((len(log_priors), len(texts)))
-        for owners, starts, buckets in hashing.rows(texts.to_pylist()):
-            for total, weights in zip(evidence, matrix.value):
-                np.add.at(total, owners, np.add.reduceat(weights.take(buckets), starts))
+        for block in batched(range(len(log_priors)), _LANGUAGES_HELD):
+            rows = [(evidence[language], matrix.value.row(language)) for language in block]
+            for owners, starts, buckets in hashing.rows(texts.to_pylist()):
+                for total, weights in rows:
+                    np.add.at(total, owners, np.add.reduceat(weights.take(buckets), starts))
         # Each character was counted once for every length of n-gram.
         odds = evidence / hashing.longest + log_priors[:, None]
         posterior = 1 / np.exp(odds - odds.max(axis=0)).sum(axis=0)

@@ -88,5 +88,16 @@ def test_ties_many_languages_and_none(spark):
     assert rows_of(identify_language(docs, tied), "lang_pred", "score") == [("l00", 1 / 40)]
     assert keep_identified(docs, tied).isEmpty()
     assert rows_of(identify_language(docs, fitted(spark, [])), "lang_pred", "score") == [("und", 0)]
+
+
+def test_two_hundred_languages_are_told_apart(spark):
+    examples = [(f"l{n:03}", f"{chr(0x4E00 + n) * 5} ab") for n in range(200)]
+    docs = documents(spark, enumerate(text for _, text in examples))
+    found = rows_of(identify_language(docs, fitted(spark, examples)), "doc_id", "lang_pred")
+    assert found == [*enumerate(language for language, _ in examples)]
+
+
+def test_a_model_beyond_the_bound_is_refused_before_it_is_collected(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_MODEL_CELLS", 20)
     with pytest.raises(ValueError, match="languages"):
-        fitted(spark, [(name, "text") for name in "abc"], hashing=NgramHashing(bits=24))
+        fitted(spark, [(name, "text") for name in "abc"])
