@@ -34,6 +34,9 @@ _CHUNK_CLASS = -1
 _RATIO_STEPS = 1000
 _VOTE = 2**20
 
+# Scripts are told apart by bytes per code point: Latin, mixed, other alphabets, and ideographs.
+_SCRIPT_STARTS = (1.25, 1.55, 2.2)
+
 
 class Band(NamedTuple):
     """The least and greatest ratio of compressed to plain bytes, for ``from_bytes`` and more."""
@@ -60,7 +63,10 @@ PROSE_BANDS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits within which a document is kept. A value that equals a limit is within it."""
+    """The limits within which a document is kept. A value that equals a limit is within it.
+
+    If there are rules ``by_script``, a text is judged by those of its script.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -69,6 +75,7 @@ class QualityRules:
     max_odd_chunk_percent: int = 30
     zstd_level: int = 3
     chunk_band: Band | None = None
+    by_script: tuple["QualityRules", ...] = ()
 
     def __post_init__(self) -> None:
         starts = [band.from_bytes for band in self.bands]
@@ -106,24 +113,30 @@ def fit_quality_rules(
 
     Every distinct text that the given rules keep is counted in a histogram, whose size does not
     grow with the corpus. Limits come from medians and median absolute deviations, which a minority
-    of junk hardly moves. With too few texts the bands stay as given. Scripts differ in how well
-    they compress, so a corpus that mixes them should be fitted and judged script by script.
+    of junk hardly moves. Scripts differ in how well they compress, so each gets bands of its own,
+    and one with too few texts keeps the given ones.
     """
     measured = with_computed(
         docs.select("text"),
         partial(_measure_all, rules=rules),
-        "kept boolean, length_class int, ratio double, chunks array<double>",
+        "kept boolean, script int, length_class int, ratio double, chunks array<double>",
     )
     texts = measured.selectExpr("xxhash64(text)", "* EXCEPT (text)").distinct()
     vote = f"named_struct('class', {{}}, 'step', int(round({{}} * {_RATIO_STEPS})), 'weight', {{}})"
     of_text = vote.format("length_class", "ratio", f"{_VOTE}L")
     of_chunk = vote.format(_CHUNK_CLASS, "chunk", f"ceil({_VOTE} / size(chunks))")
     votes = f"if(kept, array_append(transform(chunks, chunk -> {of_chunk}), {of_text}), NULL)"
-    cells = aggregate(texts.selectExpr(f"inline({votes})"), ["class", "step"], "sum(weight)")
-    histograms = defaultdict(Counter)
-    for length_class, step, weight in cells.collect():
-        histograms[length_class][step / _RATIO_STEPS] = weight / _VOTE
+    votes = texts.selectExpr("script", f"inline({votes})")
+    cells = aggregate(votes, ["script", "class", "step"], "sum(weight)")
+    histograms = [defaultdict(Counter) for _ in range(len(_SCRIPT_STARTS) + 1)]
+    for script, length_class, step, weight in cells.collect():
+        histograms[script][length_class][step / _RATIO_STEPS] = weight / _VOTE
+    return replace(rules, by_script=tuple(_fitted(own, rules, tolerance) for own in histograms))
+
 
+def _fitted(
+    histograms: dict[int, Counter], rules: QualityRules, tolerance: Tolerance
+) -> QualityRules:
     chunks = histograms.pop(_CHUNK_CLASS, Counter())
     chunk_band = rules.chunk_band or rules.band(rules.chunk_bytes)
     if chunks.total() >= tolerance.min_texts:
@@ -216,10 +229,14 @@ def _length_class(size: int) -> int:
     return bisect_right(_CLASS_STARTS, size) - 1
 
 
+def _script(text: bytes) -> int:
+    return bisect_right(_SCRIPT_STARTS, len(text) / max(len(text.decode()), 1))
+
+
 def _measure_all(texts: pa.Array, rules: QualityRules) -> list[tuple]:
     measures = (
-        (_judge(text, ratio, chunks, rules)[_KEPT], _length_class(len(text)), ratio, chunks)
-        for text, ratio, chunks in _compressed(texts, rules)
+        (_judge(text, *ratios, rules)[_KEPT], _script(text), _length_class(len(text)), *ratios)
+        for text, *ratios in _compressed(texts, rules)
     )
     return [*zip(*measures)]
 
@@ -239,6 +256,7 @@ def _compressed(texts: pa.Array, rules: QualityRules) -> Iterator[tuple]:
 
 
 def _judge(text: bytes, ratio: float | None, chunks: list[float], rules: QualityRules) -> tuple:
+    rules = rules.by_script[_script(text)] if rules.by_script else rules
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     repeated = _repeated_words(words)

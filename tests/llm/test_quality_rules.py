@@ -105,6 +105,16 @@ def test_junk_within_the_outer_bands_goes_and_prose_stays(spark):
     assert rows_of(apply_quality_rules(docs), "doc_id", "reason") == expected
 
 
+@pytest.mark.parametrize("step", [4, 40], ids=["own bands", "too few to fit"])
+def test_a_minority_script_is_not_judged_by_the_majority(spark, step):
+    good = good_texts()
+    template = " ".join(f"{'catalogueitemspage' * 3}{number}" for number in range(100))
+    cyrillic, ideographs = ({ord("a") + n: at + n for n in range(26)} for at in (0x430, 0x4E00))
+    minority = [text.translate(into) for into in (cyrillic, ideographs) for text in good[::step]]
+    docs = documents(spark, enumerate([template.translate(cyrillic), *good, *minority]))
+    assert rows_of(apply_quality_rules(docs).where("NOT kept"), "doc_id") == [(0,)]
+
+
 def test_crowds_of_copies_do_not_push_prose_out(spark):
     # The junk is made up for the test.
     good, spam = good_texts(), prose(1, 400).replace(" ", "*** ")
