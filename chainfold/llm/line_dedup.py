@@ -2,9 +2,9 @@
 
 A rolling hash over line hashes chooses the boundaries. They lie at its local minima (Bjørner, Blass
 and Gurevich, 2010), which depend only on the lines around them, so a passage is cut at the same
-places wherever it stands. Minima alone would tie the ends of a passage to the lines beside it, and
-hide a short passage altogether. So a chunk also ends wherever any of its repeats in the corpus
-starts or stops, even in the middle of a longer repeat. Everything runs in Spark SQL.
+places wherever it stands. These chunks are counted over the corpus. The first and last chunk of a
+passage are tied to the lines beside it, so each match is extended over the equal lines around it,
+and then compared byte by byte. Everything runs in Spark SQL.
 """
 
 from pyspark.sql import DataFrame
@@ -18,27 +18,39 @@ from chainfold.operators.joins import SALTS, lookup
 _LINES = r"split(text, '\n')"
 _NOT_BLANK = r"RLIKE r'\S'"
 _WINDOW_HASH = "rolling[i]"
+_CHUNK_HASH = "xxhash64(slice(pairs, span.start + 1, span.stop - span.start - 1))"
 
+# Two neighbours cannot both be a minimum, and neither can a text's first or last window.
+_IS_MINIMUM = (
+    "get(rolling, {0}) < get(rolling, {0} - 1) AND get(rolling, {0}) <= get(rolling, {0} + 1)"
+)
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, max_lines: int = 8) -> DataFrame:
+
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, max_lines: int = 8, exhaustive: bool = False
+) -> DataFrame:
     """The documents without every occurrence but the first of each repeated chunk of lines.
 
     The rolling hash covers ``window`` lines. Blank lines do not count here, but belong to the
-    lines around them. A passage is a run of repeated windows that follow each other wherever one of
-    them occurs. It is cut into chunks of about three lines, at least two and at most ``max_lines``,
-    so a lone line is never removed. A chunk goes only if one that starts at least a window earlier
-    equals it byte by byte. So all lines go that lie in a window that came before. "First" means the
-    least ``doc_id``, null last, then the least line; a chunk that one document repeats is removed
-    too. Lines end at ``\\n``, and blank ones at the ends of a repeat are kept.
+    lines around them. Chunks have about three lines, at least two and at most ``max_lines``, so a
+    lone line is never removed. A chunk goes, with the equal lines around it, only if its first
+    occurrence equals it byte by byte. "First" means the least ``doc_id``, null last, then the least
+    line; a chunk that one document repeats is removed too. Lines end at ``\\n``, and blank ones at
+    the ends of a repeat are kept.
+
+    A copy of a text always goes. A passage inside other text goes if it holds a whole chunk, which
+    most of eight lines do and none of five. ``exhaustive`` finds those too, for a shuffled row per
+    line instead of per chunk: it also cuts wherever a repeat starts or stops, so that all lines go
+    that lie in a window that came before.
 
     Every row is returned, with its ``text`` cleaned, ``n_removed_lines`` and the ``removed_chunks``
-    (``first_line`` from 0 in the original, ``n_lines``), which overlap where two passages share a
-    line. A text that loses all lines is empty; null and empty texts stay as they are. Rows equal in
-    id and text are one document: they get the same result and are no repeats of each other. The
-    work is linear in the length of a text.
+    (``first_line`` from 0 in the original, ``n_lines``), which can overlap. A text that loses all
+    lines is empty; null and empty texts stay as they are, and an empty table gives no rows. Rows
+    equal in id and text are one document: they get the same result and are no repeats of each
+    other. The work is linear in the length of a text.
     """
     return unkeyed(
-        _cleaned(keyed(docs), window, max_lines),
+        _cleaned(keyed(docs), window, max_lines, exhaustive),
         docs.columns,
         n_removed_lines="n_removed",
         removed_chunks="coalesce(spans, array())",
@@ -46,13 +58,18 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, max_lines: int = 8)
 
 
 def drop_repeated_chunks(
-    docs: DataFrame, window: int = 2, max_lines: int = 8, length_column: str | None = None
+    docs: DataFrame,
+    window: int = 2,
+    max_lines: int = 8,
+    length_column: str | None = None,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """``remove_repeated_chunks`` as a filter: no new columns, and no texts that it left blank.
 
     If there is a ``length_column``, it gets the number of characters of each shortened text.
     """
-    rows = _cleaned(keyed(docs), window, max_lines).where(f"spans IS NULL OR text {_NOT_BLANK}")
+    rows = _cleaned(keyed(docs), window, max_lines, exhaustive)
+    rows = rows.where(f"spans IS NULL OR text {_NOT_BLANK}")
     if length_column in docs.columns:
         name, kind = quoted(length_column), docs.schema[length_column].dataType.simpleString()
         length = expr(f"if(spans IS NULL, rest.{name}, CAST(length(text) AS {kind}))")
@@ -60,23 +77,106 @@ def drop_repeated_chunks(
     return unkeyed(rows, docs.columns)
 
 
-def _cleaned(rows: DataFrame, window: int, max_lines: int) -> DataFrame:
+def _cleaned(rows: DataFrame, window: int, max_lines: int, exhaustive: bool) -> DataFrame:
     """Keyed rows with their new text and the ``spans`` that were removed, null if none.
 
     Hashes alone find the passages, so only the bytes of chunks that seem repeated are compared.
     """
     if not 2 <= window <= 64 or max_lines < 3:
         raise ValueError("the window needs 2 to 64 lines and max_lines must be at least 3")
-    suspects = _with_spans(rows, _repeated_windows(rows, window), "inner")
-    later = _repeated(_chunks(suspects, window, max_lines), "content").where(
-        f"place.key <> first.key OR place.span.start >= first.span.start + {window}"
-    )
-    removed = later.selectExpr(
+    find = _later_passages if exhaustive else _later_chunks
+    removed = find(rows, window, max_lines).selectExpr(
         "place.key AS key", "struct(place.span.first_line, place.span.n_lines) AS span"
     )
     return _without_spans(_with_spans(rows, removed, "left"))
 
 
+def _later_chunks(rows: DataFrame, window: int, max_lines: int) -> DataFrame:
+    """The ``place`` of each extended chunk whose bytes came before."""
+    matches = _repeated(_hash_cut_chunks(rows, window, max_lines), "signature")
+    suspects = _split(_with_spans(rows, _extended(matches.where("place <> first")), "inner"))
+    first_line, n_lines = "filled[span.start]", "filled[span.stop - 1] - filled[span.start] + 1"
+    each = rf"""named_struct(
+        'span', struct(span.start, {first_line} AS first_line, {n_lines} AS n_lines, span.later),
+        'content', array_join(slice(lines, {first_line} + 1, {n_lines}), '\n'))"""
+    contents = suspects.selectExpr("key", f"inline(transform(spans, span -> {each}))")
+    return _repeated(contents, "content").where(
+        "place.span.later AND (place.key <> first.key OR place.span.start > first.span.start)"
+    )
+
+
+def _hash_cut_chunks(rows: DataFrame, window: int, max_lines: int) -> DataFrame:
+    """The ``key``, ``span`` and ``signature`` of the chunks between minima of the rolling hash.
+
+    A span has its ``start`` and ``stop`` among the filled lines, and short hashes of the lines
+    ``before`` and ``after`` it, nearest first. They reach as far as a passage can go on without
+    holding another chunk.
+    """
+    step, reach = max_lines - 1, max_lines + window
+    pair = "(line, i) -> xxhash64(spaced[i], lines[line])"
+    minimum = _IS_MINIMUM.format(f"i - {window // 2}")
+    cuts = f"filter(sequence(0, size(filled)), i -> i IN (0, size(filled)) OR {minimum})"
+    rows = _hashed(rows.where(r"contains(text, '\n')"), window).where("size(filled) > 1")
+    rows = _let(rows, "pairs", f"transform(slice(filled, 2, size(filled)), {pair})")
+    rows = _let(rows, "marks", "transform(pairs, pair -> hash(pair))")
+    rows = _let(rows, "cuts", cuts)
+    # Where the hash stands still there is no minimum, so a long stretch is cut at even steps.
+    spans = f"""flatten(transform(slice(cuts, 2, size(cuts)), (stop, i) ->
+        transform(sequence(cuts[i], stop - 2, {step}), start -> named_struct(
+            'start', start, 'stop', if(stop - start > {max_lines}, start + {step}, stop)))))"""
+    lead = f"least(span.start, {reach})"
+    each = f"""named_struct(
+        'span', named_struct(
+            'start', span.start,
+            'stop', span.stop,
+            'before', reverse(slice(marks, span.start - {lead} + 1, {lead})),
+            'after', slice(marks, span.stop, {reach})),
+        'signature', struct(span.stop - span.start AS size, {_CHUNK_HASH} AS digest))"""
+    return rows.selectExpr("key", f"inline(transform({spans}, span -> {each}))")
+
+
+def _extended(matches: DataFrame) -> DataFrame:
+    """The ``key`` and ``span`` of both sides of each match, grown over the lines that agree.
+
+    A match grows only until it meets the next one in its text, so a copy is compared about once.
+    It takes that one's first line too, and with it the blank lines in between.
+    """
+    lead, trail = (
+        f"""int(array_position(array_append(
+            zip_with(place.span.{side}, first.span.{side}, (a, b) -> a <=> b), false), false)) - 1"""
+        for side in ("before", "after")
+    )
+    room = "if(place.key = first.key, place.span.start - first.span.stop, NULL)"
+    match = f"""struct(place.span.start, place.span.stop, least({lead}, {room}) AS lead,
+        {trail} AS trail, first.key AS source, first.span.start - place.span.start AS shift)"""
+    matches = matches.selectExpr("place.key AS key", f"{match} AS match")
+    by_text = aggregate(matches, ["key"], "sort_array(collect_set(match)) AS matches")
+    grown = """transform(matches, (match, i) -> struct(match.source, match.shift,
+        greatest(match.start - match.lead, get(matches, i - 1).stop) AS start,
+        least(match.stop + match.trail, get(matches, i + 1).start + 1) AS stop))"""
+    sides = """stack(2,
+        key, struct(start, stop, true AS later),
+        source, struct(start + shift AS start, stop + shift AS stop, false AS later))"""
+    return by_text.selectExpr("key", f"inline({grown})").selectExpr(f"{sides} AS (key, span)")
+
+
+def _later_passages(rows: DataFrame, window: int, max_lines: int) -> DataFrame:
+    """The ``place`` of each chunk of a passage whose bytes start at least a window earlier too.
+
+    A passage is a run of repeated windows that follow each other wherever one of them occurs.
+    """
+    suspects = _with_spans(rows, _repeated_windows(rows, window), "inner")
+    return _repeated(_chunks(suspects, window, max_lines), "content").where(
+        f"place.key <> first.key OR place.span.start >= first.span.start + {window}"
+    )
+
+
+def _split(rows: DataFrame) -> DataFrame:
+    """Add each text's ``lines`` and the numbers of those that are ``filled``."""
+    filled = f"filter(sequence(0, size(lines) - 1), i -> lines[i] {_NOT_BLANK})"
+    return _let(_let(rows, "lines", _LINES), "filled", filled)
+
+
 def _hashed(rows: DataFrame, window: int) -> DataFrame:
     """Add each text's ``lines``, which are ``filled``, and the ``rolling`` hash from each such."""
     # A cyclic polynomial hash: each line's hash is rotated by its distance from the window's end.
@@ -88,8 +188,7 @@ def _hashed(rows: DataFrame, window: int) -> DataFrame:
     )
     rolling = " ^ ".join([*rotated, f"xxhash64(lines[filled[i + {window - 1}]])"])
     blanks = "slice(lines, line + 2, coalesce(get(filled, i + 1) - line - 1, 0))"
-    rows = _let(rows, "lines", _LINES)
-    rows = _let(rows, "filled", f"filter(sequence(0, size(lines) - 1), i -> lines[i] {_NOT_BLANK})")
+    rows = _split(rows)
     rows = _let(rows, "spaced", f"transform(filled, (line, i) -> xxhash64(lines[line], {blanks}))")
     starts = f"slice(filled, 1, greatest(size(filled) - {window - 1}, 0))"
     return _let(rows, "rolling", f"transform({starts}, (own, i) -> {rolling})")

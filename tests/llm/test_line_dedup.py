@@ -1,8 +1,10 @@
 """Removing repeated chunks of lines, against a plain loop and on planted passages."""
 
 import random
+from itertools import pairwise
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from chainfold.llm import line_dedup
 from chainfold.llm.jobs import deduplicated_lines
@@ -11,6 +13,8 @@ from tests.builders import frame, rows_of
 from tests.comparison import final_plan
 from tests.llm.corpus import ODD_ROWS, assert_keeps_rows, documents
 
+both_ways = pytest.mark.parametrize("exhaustive", [False, True], ids=["minima", "exhaustive"])
+
 
 def cleaned_by_loop(rows, window: int = 2) -> list[tuple]:
     """Without every run of filled lines that came before, wherever chunks may end."""
@@ -27,33 +31,122 @@ def cleaned_by_loop(rows, window: int = 2) -> list[tuple]:
     return cleaned
 
 
+def chunks_by_loop(lines: list[str], filled: list[int], window: int) -> list[tuple[int, int]]:
+    """Ranges of filled lines between the minima of the rolling hash, of at most eight lines."""
+    rolling = []
+    for at in range(len(filled) - window + 1):
+        numbers, value = filled[at : at + window], 0
+        for start, stop in pairwise([*numbers, numbers[-1] + 1]):
+            own = 42
+            for line in lines[start:stop]:
+                own = xxh64_intdigest(line.encode(), own)
+            value = (value << 1 | value >> 63) % 2**64 ^ own
+        rolling.append(value - (value >> 63 << 64))
+    inner = range(1, len(rolling) - 1)
+    minima = [n + window // 2 for n in inner if rolling[n - 1] > rolling[n] <= rolling[n + 1]]
+    cuts = [0]
+    for cut in [*minima, len(filled)]:
+        while cut - cuts[-1] > 8:
+            cuts.append(cuts[-1] + 7)
+        cuts.append(cut)
+    return [(start, stop) for start, stop in pairwise(cuts) if stop - start > 1]
+
+
+def cleaned_by_chunker(rows, window: int = 2) -> list[tuple]:
+    """Without each chunk that came before, and the lines around it that its first holder has."""
+    firsts, split, cleaned = {}, {}, []
+
+    def between(doc_id: int, start: int, stop: int) -> tuple | None:
+        lines, filled = split[doc_id]
+        inside = 0 <= start and stop <= len(filled)
+        return tuple(lines[filled[start] : filled[stop - 1] + 1]) if inside else None
+
+    def agree(start: int, stop: int) -> bool:
+        own = between(doc_id, start, stop)
+        return own is not None and own == between(source, start + shift, stop + shift)
+
+    for doc_id, text in sorted(rows):
+        lines, gone, later = text.split("\n"), set(), []
+        filled = [n for n, line in enumerate(lines) if line.strip()]
+        split[doc_id] = lines, filled
+        for start, stop in chunks_by_loop(lines, filled, window):
+            source, at = firsts.setdefault(between(doc_id, start, stop), (doc_id, start))
+            if (source, at) != (doc_id, start):
+                later.append((start, stop, source, at - start))
+        for n, (start, stop, source, shift) in enumerate(later):
+            low = max(start - 8 - window, n and later[n - 1][1], (source == doc_id) * (stop + shift))
+            high = min([stop + 8 + window, *(match[0] + 1 for match in later[n + 1 : n + 2])])
+            while start > low and agree(start - 1, stop):
+                start -= 1
+            while stop < high and agree(start, stop + 1):
+                stop += 1
+            gone.update(range(filled[start], filled[stop - 1] + 1))
+        kept = [line for n, line in enumerate(lines) if n not in gone]
+        cleaned.append((doc_id, "\n".join(kept), len(gone)))
+    return cleaned
+
+
+def look_alikes() -> list[tuple[int, str]]:
+    draw = random.Random(1)
+    lines = ["", " ", "a", "A", "a ", "é", "e\u0301", "b\r"]
+    return [(n, "\n".join(draw.choices(lines, k=draw.randrange(1, 25)))) for n in range(200)]
+
+
 def numbered(name: str, count: int) -> list[str]:
     return [f"{name} {number}" for number in range(count)]
 
 
-def test_the_job_matches_a_loop_and_stays_in_the_jvm(spark, sample, sample_rows):
+def test_the_job_matches_a_plain_chunker_and_stays_in_the_jvm(spark, sample, sample_rows):
     result = deduplicated_lines(spark, sample)
-    expected = cleaned_by_loop((row["doc_id"], row["text"]) for row in sample_rows)
+    expected = cleaned_by_chunker((row["doc_id"], row["text"]) for row in sample_rows)
     assert rows_of(result, "doc_id", "text", "n_removed_lines") == expected
     assert any(removed for *_, removed in expected)
     assert not any(word in final_plan(result) for word in ("Python", "Arrow", "Window"))
 
 
+def test_the_exhaustive_search_matches_a_loop(spark, sample, sample_rows):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    result = remove_repeated_chunks(docs, exhaustive=True)
+    expected = cleaned_by_loop((row["doc_id"], row["text"]) for row in sample_rows)
+    assert rows_of(result, "doc_id", "text", "n_removed_lines") == expected
+
+
+@pytest.mark.parametrize("window", [2, 3])
+def test_look_alike_and_blank_lines_are_chunked_as_by_a_loop(spark, window):
+    result = remove_repeated_chunks(documents(spark, look_alikes()), window)
+    expected = cleaned_by_chunker(look_alikes(), window)
+    assert rows_of(result, "doc_id", "text", "n_removed_lines") == expected
+
+
 @pytest.mark.parametrize("all_collide", [False, True], ids=["hashed", "colliding"])
 def test_only_chunks_with_equal_bytes_are_removed(spark, monkeypatch, all_collide):
     if all_collide:
         monkeypatch.setattr(line_dedup, "_WINDOW_HASH", "0L")
-    draw = random.Random(1)
-    lines = ["", " ", "a", "A", "a ", "é", "e\u0301", "b\r"]
-    rows = [(n, "\n".join(draw.choices(lines, k=draw.randrange(1, 25)))) for n in range(200)]
-    result = remove_repeated_chunks(documents(spark, rows))
-    assert rows_of(result, "doc_id", "text", "n_removed_lines") == cleaned_by_loop(rows)
+    result = remove_repeated_chunks(documents(spark, look_alikes()), exhaustive=True)
+    assert rows_of(result, "doc_id", "text", "n_removed_lines") == cleaned_by_loop(look_alikes())
+
+
+def test_chunks_that_share_only_their_hash_stay(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_CHUNK_HASH", "0L")
+    rows = [(n, "\n".join(numbered(f"text {n}", n))) for n in range(2, 20)]
+    assert_keeps_rows(remove_repeated_chunks(documents(spark, rows)), rows)
+
+
+def test_minima_keep_boundaries_in_place_after_inserted_lines(spark, monkeypatch):
+    passage = numbered("shared", 60)
+    heads = [numbered(f"head {n}", n) for n in range(7)]
+    docs = documents(spark, enumerate("\n".join(head + passage) for head in heads))
+    assert rows_of(remove_repeated_chunks(docs), "n_removed_lines") == [(0,)] + [(60,)] * 6
+    monkeypatch.setattr(line_dedup, "_IS_MINIMUM", "false")
+    assert rows_of(remove_repeated_chunks(docs), "n_removed_lines") == [(0,)] * 7
 
 
-def test_a_passage_is_found_wherever_it_is_shifted_to(spark):
+@both_ways
+def test_a_passage_is_found_wherever_it_is_shifted_to(spark, exhaustive):
     passage = numbered("shared", 60)
     texts = [[*numbered(f"head{n}", n), *passage, *numbered(f"tail{n}", 3)] for n in range(8)]
-    result = remove_repeated_chunks(documents(spark, enumerate(map("\n".join, texts))))
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    result = remove_repeated_chunks(docs, exhaustive=exhaustive)
     (_, first, none), *later = rows_of(result, "doc_id", "text", "removed_chunks")
     assert first.split("\n") == texts[0] and none == []
     for doc_id, text, chunks in later:
@@ -71,7 +164,7 @@ def test_short_passages_go_whole_whatever_stands_beside_them(spark, window):
             text = "\n".join([*head, *numbered(f"shared {size}", size), *tail])
             expected.append((len(rows), "\n".join(head + tail) if copy else text))
             rows.append((len(rows), text))
-    result = remove_repeated_chunks(documents(spark, rows), window)
+    result = remove_repeated_chunks(documents(spark, rows), window, exhaustive=True)
     assert rows_of(result, "doc_id", "text") == expected
 
 
@@ -83,7 +176,7 @@ def test_a_short_passage_goes_although_its_first_holder_has_a_copy(spark, gap):
         holder = gap.join([*numbered(f"head {size}", 5), *passage, *numbered(f"tail {size}", 5)])
         texts += [holder, holder, f"before {size}\n{gap.join(passage)}\nafter {size}"]
         expected += [holder, "", f"before {size}\nafter {size}"]
-    result = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    result = remove_repeated_chunks(documents(spark, enumerate(texts)), exhaustive=True)
     assert rows_of(result, "doc_id", "text") == [*enumerate(expected)]
 
 
@@ -93,7 +186,7 @@ def test_excerpts_that_overlap_lose_every_run_that_came_before(spark, window):
     lines = [line + draw.choice(["", "", "\n"]) for line in numbered("shared", 400)]
     starts = enumerate(draw.choices(range(400), k=60))
     rows = [(n, "\n".join(lines[start : start + draw.randrange(1, 40)])) for n, start in starts]
-    result = remove_repeated_chunks(documents(spark, rows), window)
+    result = remove_repeated_chunks(documents(spark, rows), window, exhaustive=True)
     assert rows_of(result, "doc_id", "text", "n_removed_lines") == cleaned_by_loop(rows, window)
 
 
