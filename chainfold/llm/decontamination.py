@@ -4,10 +4,14 @@ A spaced seed hashes the words under a fixed mask and ignores those in its gaps
 2002). The masks are chosen so that, wherever the allowed substitutions fall in a window, one mask
 fits between them (Kucherov, Noé and Roytberg, 2005). So a join on the seeds misses no overlap, and
 the words around each hit decide whether there is one.
+
+Items often share a preamble. Those that agree around a seed are verified once, as a class. A seed
+that many classes hold is replaced by heavier ones, each over as many words as an overlap needs, so
+no place in a document meets more than a fixed number of classes, however many items there are.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, expr
@@ -24,11 +28,14 @@ _WORDS = f"regexp_extract_all(lower(text), r'{WORD}', 0)"
 # Seeds are made from this many words at a time, so that a long text is many rows of bounded size.
 _SEGMENT_WORDS = 1024
 
-# The benchmark's Bloom filter has at most 2 ** _FILTER_BITS rows of two numbers each.
+# The benchmark's Bloom filter has at most 2 ** _FILTER_BITS rows of three numbers each.
 _FILTER_BITS = 21
 _SLOT = f"shiftrightunsigned(seed, {64 - _FILTER_BITS})"
 _MARKS = " | ".join(f"shiftleft(1L, int(shiftright(seed, {low}) & 63))" for low in (0, 6, 12))
 
+# A seed with more classes of items than this gives way to heavier ones. No result depends on it.
+_CROWD = 32
+
 
 def _hashed(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "#"]
@@ -70,6 +77,22 @@ class SpacedSeeds:
         """How many words around a seed such windows cover."""
         return self.lead + self.window
 
+    def proofs(self, mask: str) -> list[int]:
+        """The least sets of words around a seed that prove an overlap, as bits of its context.
+
+        They are the windows without their substitutions, and the runs that a short item can fill.
+        """
+        own = {self.lead + offset for offset in _hashed(mask)}
+        end, enough = self.lead + len(mask), self.window - self.substitutions
+        runs = (
+            range(start, start + size)
+            for size in range(len(mask), enough)
+            for start in range(max(end - size, 0), self.lead + 1)
+        )
+        windows = (range(start, start + self.window) for start in range(self.lead + 1))
+        parts = (part for window in windows for part in combinations(window, enough))
+        return sorted({sum(1 << n for n in part) for part in chain(runs, parts) if own <= {*part}})
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
@@ -79,28 +102,40 @@ def find_contamination(
     Words are compared in lower case, without punctuation, by their 64-bit hashes. By default a
     document overlaps an item if 11 of 13 aligned words agree. An item of 11 words or fewer must
     occur whole. That holds down to one word, so an item that is a common phrase marks every
-    document that has it. Inserted or deleted words end an overlap.
+    document that has it; ``split_short_items`` sets those aside. Inserted or deleted words end an
+    overlap.
 
     Every row is returned with ``contaminated``, the sorted ``item_ids``, ``n_overlap_words`` and
     the merged ``overlaps`` (``first_word`` from 0, ``n_words``). Null and empty texts overlap
     nothing, so an empty benchmark leaves all clean. An item without id counts but is not listed.
-    Repeated rows get the same result, and texts of any length are searched whole.
+    Repeated rows get the same result, an empty table gives none, and texts of any length are
+    searched whole.
     """
-    rows = keyed(docs)
+    rows, index = keyed(docs), _SeedIndex(benchmark, seeds)
     words = "flatten(transform(spans, span -> sequence(span.first, span.last)))"
     found = aggregate(
-        _overlaps(rows, benchmark, seeds),
+        _verified(index.hits(rows), seeds),
         ["key"],
-        "sort_array(collect_set(item_id)) AS item_ids",
+        "collect_set(class_id) AS classes",
         "collect_set(struct(first, last)) AS spans",
     ).selectExpr(
-        "key", "item_ids", f"explode(array(sort_array(array_distinct({words})))) AS covered"
+        "key", "classes", f"explode(array(sort_array(array_distinct({words})))) AS covered"
     )
     merged = """zip_with(
         filter(covered, (word, i) -> NOT get(covered, i - 1) <=> word - 1),
         filter(covered, (word, i) -> NOT get(covered, i + 1) <=> word + 1),
         (first, last) -> named_struct('first_word', first, 'n_words', last - first + 1))"""
-    found = found.selectExpr("key", "item_ids", "size(covered) AS words", f"{merged} AS spans")
+    found = found.selectExpr("key", "classes", "size(covered) AS words", f"{merged} AS spans")
+    found = found.selectExpr("*", "posexplode(classes) AS (n, class_id)").selectExpr(
+        "key", "class_id", "words", "if(n = 0, spans, NULL) AS spans"
+    )
+    members = lookup(found, index.classes(), ["class_id"], "inner")
+    found = aggregate(
+        members.selectExpr("key", "words", "spans", "explode_outer(item_ids) AS item_id"),
+        ["key", "words"],
+        "any_value(spans, true) AS spans",
+        "sort_array(collect_set(item_id)) AS item_ids",
+    )
     return unkeyed(
         lookup(rows, found, ["key"]),
         docs.columns,
@@ -116,20 +151,75 @@ def drop_contaminated(
 ) -> DataFrame:
     """The unchanged rows that ``find_contamination`` finds clean."""
     rows = keyed(docs)
-    contaminated = _overlaps(rows, benchmark, seeds).select("key").distinct()
+    contaminated = _verified(_SeedIndex(benchmark, seeds).hits(rows), seeds).select("key").distinct()
     return unkeyed(lookup(rows, contaminated, ["key"], "left_anti"), docs.columns)
 
 
-def _overlaps(rows: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Verified hits: a document's ``key``, the ``item_id`` and the ``first`` and ``last`` word."""
-    enough = f"least(n_words, {seeds.window - seeds.substitutions}) AS enough"
-    lengths = _short_lengths(benchmark, seeds)
-    wanted = (
-        _seeded(benchmark, "item_id", seeds, lengths, whole=True)
-        .selectExpr("seed", "item_id", enough, "context AS expected")
-        .distinct()
-    )
-    probes = _likely_among(_seeded(rows, "key", seeds, lengths), wanted).drop("n_words")
+def split_short_items(benchmark: DataFrame, min_words: int) -> tuple[DataFrame, DataFrame]:
+    """The items of at least ``min_words`` words, and the others, null and empty ones included.
+
+    Search for the first and report the second: an answer like "A" occurs in any corpus.
+    """
+    long_enough = f"size({_WORDS}) >= {max(min_words, 1)}"
+    return benchmark.where(long_enough), benchmark.where(f"({long_enough}) IS NOT TRUE")
+
+
+class _SeedIndex:
+    """A benchmark's seeds, each with the words that a class of items has around it.
+
+    A Bloom filter lets few of a corpus's seeds through to the shuffle, and a second one tells the
+    crowded seeds. Their size is bounded whatever the benchmark's. A larger benchmark only lets more
+    false probes through: about one in thirty at ten million words.
+    """
+
+    def __init__(self, benchmark: DataFrame, seeds: SpacedSeeds):
+        self._seeds, self._lengths = seeds, _short_lengths(benchmark, seeds)
+        items = _seeded(benchmark, "item_id", seeds, self._lengths, whole=True)
+        sizes = aggregate(items, ["seed"], "count(DISTINCT xxhash64(context)) AS classes")
+        self._bitmap = aggregate(
+            sizes,
+            [f"{_SLOT} AS slot"],
+            f"bit_or({_MARKS}) AS marks",
+            f"bit_or(if(classes > {_CROWD}, {_MARKS}, 0L)) AS crowded",
+        )
+        enough = f"least(n_words, {seeds.window - seeds.substitutions})"
+        self._wanted = aggregate(
+            self._sieved(items).where(f"proof IS NULL OR bit_count(proof) = {enough}"),
+            ["seed", f"{enough} AS enough", "context AS expected"],
+            "sort_array(collect_set(item_id)) AS item_ids",
+        ).selectExpr("*", "unhex(md5(to_json(item_ids))) AS class_id")
+
+    def classes(self) -> DataFrame:
+        """The ``item_ids`` of each ``class_id``."""
+        return self._wanted.select("class_id", "item_ids").distinct()
+
+    def hits(self, rows: DataFrame) -> DataFrame:
+        """Each place in some keyed texts with each class that has its seed."""
+        probes = self._sieved(_seeded(rows, "key", self._seeds, self._lengths))
+        return probes.drop("n_words", "proof").join(self._wanted.drop("item_ids"), "seed")
+
+    def _sieved(self, seeded: DataFrame) -> DataFrame:
+        """The seeds that pass the filter; a crowded one once per ``proof``, with only its words.
+
+        Texts and items ask the same filter, so they agree even where it errs.
+        """
+        passes = f"slot = {_SLOT} AND ({_MARKS}) & ~marks = 0"
+        proofs = [self._seeds.proofs(mask) for mask in _all_masks(self._seeds, self._lengths)]
+        of_mask = f"from_json('{proofs}', 'array<array<bigint>>')[mask]"
+        chosen = "transform(context, (word, i) -> if(getbit(proof, i) = 1, word, NULL))"
+        heavy = "xxhash64(proof, context)"
+        return (
+            seeded.join(broadcast(self._bitmap), expr(passes))
+            .selectExpr("*", f"explode_outer(if(({_MARKS}) & ~crowded = 0, {of_mask}, NULL)) proof")
+            .withColumn("context", expr(f"if(proof IS NULL, context, {chosen})"))
+            .where("proof IS NULL OR size(array_compact(context)) = bit_count(proof)")
+            .withColumn("seed", expr(f"if(proof IS NULL, seed, {heavy})"))
+            .drop("mask", *self._bitmap.columns)
+        )
+
+
+def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The overlaps: a document's ``key``, the ``class_id`` and the ``first`` and ``last`` word."""
     agreeing = " | ".join(
         f"if(context[{i}] = expected[{i}], {1 << i}L, 0L)" for i in range(seeds.context)
     )
@@ -138,13 +228,12 @@ def _overlaps(rows: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     word_at = f"position - {seeds.lead + 1} + length(bin({{}}))"
     # Generators, because the optimizer would copy an alias into every place that reads it.
     return (
-        probes.join(wanted, "seed")
-        .selectExpr("*", f"explode(array({agreeing})) AS agreeing")
+        hits.selectExpr("*", f"explode(array({agreeing})) AS agreeing")
         .selectExpr("*", f"explode(array({proven})) AS proven")
         .where("proven <> 0")
         .selectExpr(
             "key",
-            "item_id",
+            "class_id",
             f"{word_at.format('proven & -proven')} AS first",
             f"{word_at.format('proven')} AS last",
         )
@@ -158,10 +247,14 @@ def _short_lengths(benchmark: DataFrame, seeds: SpacedSeeds) -> list[int]:
     return sorted(length for (length,) in short.distinct().collect())
 
 
+def _all_masks(seeds: SpacedSeeds, lengths: list[int]) -> list[str]:
+    return [*seeds.masks, *("#" * length for length in lengths)]
+
+
 def _seeded(
     rows: DataFrame, owner: str, seeds: SpacedSeeds, lengths: list[int], whole: bool = False
 ) -> DataFrame:
-    """A ``seed`` for each mask at each ``position`` where it fits, with the words around it.
+    """A ``seed`` for each ``mask`` at each ``position`` where it fits, with the words around it.
 
     Each of the ``lengths`` adds a mask without gaps, which may have to cover the ``whole`` text.
     """
@@ -173,7 +266,7 @@ def _seeded(
             'start', start,
             'segment', slice(words, start + 1, {_SEGMENT_WORDS + seeds.context})))"""
     hashes = []
-    for number, mask in enumerate([*seeds.masks, *("#" * length for length in lengths)]):
+    for number, mask in enumerate(_all_masks(seeds, lengths)):
         picked = [f"get(segment, step + {seeds.lead + offset})" for offset in _hashed(mask)]
         unfit = f"{picked[-1]} IS NULL"
         if whole and mask not in seeds.masks:
@@ -186,24 +279,14 @@ def _seeded(
         .selectExpr(owner, f"explode(array(size(words) - {seeds.context})) AS n_words", "words")
         .selectExpr(owner, "n_words", f"inline({segments})")
         .selectExpr("*", f"explode({steps}) AS step")
-        .selectExpr("*", f"explode(array({', '.join(hashes)})) AS seed")
+        .selectExpr("*", f"posexplode(array({', '.join(hashes)})) AS (mask, seed)")
         .where("seed IS NOT NULL")
         .selectExpr(
             owner,
             "n_words",
+            "mask",
             "seed",
             "start + step AS position",
             f"slice(segment, step + 1, {seeds.context}) AS context",
         )
     )
-
-
-def _likely_among(probes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The probes that pass a Bloom filter of the wanted seeds, so that few are left to shuffle.
-
-    The filter's size is bounded whatever the benchmark's. A larger benchmark only lets more false
-    probes through: about one in thirty at ten million words.
-    """
-    bitmap = aggregate(wanted, [f"{_SLOT} AS slot"], f"bit_or({_MARKS}) AS marks")
-    passes = f"slot = {_SLOT} AND ({_MARKS}) & ~marks = 0"
-    return probes.join(broadcast(bitmap), expr(passes), "left_semi")

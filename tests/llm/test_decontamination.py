@@ -6,8 +6,15 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from chainfold.llm.decontamination import SpacedSeeds, drop_contaminated, find_contamination
+from chainfold.llm import decontamination
+from chainfold.llm.decontamination import (
+    SpacedSeeds,
+    drop_contaminated,
+    find_contamination,
+    split_short_items,
+)
 from chainfold.llm.jobs import benchmark_overlaps
+from chainfold.llm.rows import keyed
 from tests.builders import frame, rows_of
 from tests.comparison import final_plan
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_keeps_rows, documents, prose
@@ -32,7 +39,9 @@ def overlaps_by_loop(text: list[str], items: list[list[str]]) -> tuple[list[int]
     return sorted(found), sorted(covered)
 
 
-def test_items_and_spans_match_a_comparison_of_every_alignment(spark):
+@pytest.mark.parametrize("crowd", [32, 1, 0], ids=["light seeds", "mixed", "heavy seeds"])
+def test_items_and_spans_match_a_comparison_of_every_alignment(spark, monkeypatch, crowd):
+    monkeypatch.setattr(decontamination, "_CROWD", crowd)
     draw = random.Random(2)
     items = [draw.choices("abcdef", k=size) for size in (3, 7, 9, 12, 13, 20, 40)]
     texts = []
@@ -41,6 +50,7 @@ def test_items_and_spans_match_a_comparison_of_every_alignment(spark):
         part = [word if draw.random() > 0.15 else "x" for word in part]
         before, after = (draw.choices("abcdef", k=draw.choice((0, 1, 30))) for _ in range(2))
         texts.append(before + part + after)
+    items += [items[-1][:14] + [*ending] for ending in ("abc", "def")]
     result = find_contamination(
         documents(spark, enumerate(map(" ".join, texts))),
         benchmark(spark, enumerate(map(" ".join, items))),
@@ -55,6 +65,24 @@ def test_items_and_spans_match_a_comparison_of_every_alignment(spark):
         assert ends <= set(agreeing) <= covered
 
 
+def test_hits_on_a_shared_preamble_do_not_grow_with_the_items(spark):
+    def prefaced(seeds: range) -> list[tuple[int, str]]:
+        return [(n, " ".join([*ITEM, "now", *(f"own{n}x{k}" for k in range(9))])) for n in seeds]
+
+    docs = documents(spark, prefaced(range(1000, 1010)))
+    few, many = (benchmark(spark, prefaced(range(count))) for count in (40, 120))
+    indexes = (decontamination._SeedIndex(items, SpacedSeeds()) for items in (few, many))
+    assert len({index.hits(keyed(docs)).count() for index in indexes}) == 1
+    found = rows_of(find_contamination(docs, few), "item_ids", "overlaps")
+    assert found == [([*range(40)], [(0, 14)])] * 10
+
+
+def test_short_items_can_be_set_aside(spark):
+    items = benchmark(spark, enumerate([None, "", "A", "one, two", "one two three"]))
+    searched, skipped = (rows_of(part, "item_id") for part in split_short_items(items, 3))
+    assert (searched, skipped) == ([(4,)], [(0,), (1,), (2,), (3,)])
+
+
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [" ".join("x" if n in at else word for n, word in enumerate(ITEM)) for at in changes]
