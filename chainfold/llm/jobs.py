@@ -19,7 +19,7 @@ from chainfold.llm.line_dedup import remove_repeated_chunks
 from chainfold.llm.minhash import Similarity, similar_groups
 from chainfold.llm.pieces import tokenizer_file
 from chainfold.llm.quality_ranking import fit_ranker, pairs_from_labels, rank_documents
-from chainfold.llm.quality_rules import apply_quality_rules
+from chainfold.llm.quality_rules import quality_report
 from chainfold.llm.simhash import near_duplicate_groups
 from chainfold.llm.token_counts import count_tokens
 from chainfold.llm.token_files import read_token_files, write_token_files
@@ -78,7 +78,7 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word counts and compression ratios, and whether the rules keep it."""
-    return apply_quality_rules(_texts(spark, folder)).drop("text")
+    return quality_report(_texts(spark, folder), Scratch(spark))
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

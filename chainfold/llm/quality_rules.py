@@ -1,8 +1,9 @@
 """Rejecting text that compresses much better or much worse than prose of its length."""
 
+import json
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil, inf
@@ -10,21 +11,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from zstandard import ZstdCompressor
 
+from chainfold.functions.sql import quoted
 from chainfold.llm.batches import with_computed
+from chainfold.llm.rows import extended
+from chainfold.llm.words import Parts
 from chainfold.operators.grouping import aggregate
+from chainfold.storage.scratch import Scratch
 
 SYMBOLS = b"#*$%&|<>"
 
-_COLUMNS = (
-    "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
-    " n_repeat_words bigint, base_failed boolean, kept boolean, reason string,"
-    " compression_ratio double, n_chunks bigint, n_repetitive_chunks bigint,"
-    " n_incompressible_chunks bigint"
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURES = (
+    f"{', '.join(f'{name} bigint' for name in _COUNTS)},"
+    " n_bytes bigint, script int, length_class int, ratio double, chunks array<double>"
 )
-_KEPT = _COLUMNS.split(", ").index("kept boolean")
 
 # The histogram has four classes of length per doubling, one more for chunks, and ratios in
 # thousandths. A text has one vote for its length and one that its chunks share.
@@ -116,12 +120,13 @@ def fit_quality_rules(
     of junk hardly moves. Scripts differ in how well they compress, so each gets bands of its own,
     and one with too few texts keeps the given ones.
     """
-    measured = with_computed(
-        docs.select("text"),
-        partial(_measure_all, rules=rules),
-        "kept boolean, script int, length_class int, ratio double, chunks array<double>",
-    )
-    texts = measured.selectExpr("xxhash64(text)", "* EXCEPT (text)").distinct()
+    return _fit(_measured(docs, [], rules), rules, tolerance)
+
+
+def _fit(measured: DataFrame, rules: QualityRules, tolerance: Tolerance) -> QualityRules:
+    texts = _judged(measured, rules).selectExpr(
+        "digest", "reason IS NULL AS kept", "script", "length_class", "ratio", "chunks"
+    ).distinct()
     vote = f"named_struct('class', {{}}, 'step', int(round({{}} * {_RATIO_STEPS})), 'weight', {{}})"
     of_text = vote.format("length_class", "ratio", f"{_VOTE}L")
     of_chunk = vote.format(_CHUNK_CLASS, "chunk", f"ceil({_VOTE} / size(chunks))")
@@ -162,7 +167,22 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules | None = None) -> D
     none. A null text counts as empty: all counts are 0 and there is no ratio.
     """
     rules = rules or fit_quality_rules(docs)
-    return with_computed(docs, partial(_judge_all, rules=rules), _COLUMNS)
+    return _presented(_judged(_measured(docs, docs.columns, rules), rules), docs.columns)
+
+
+def quality_report(
+    docs: DataFrame,
+    scratch: Scratch,
+    rules: QualityRules = QualityRules(),
+    tolerance: Tolerance = Tolerance(),
+) -> DataFrame:
+    """``apply_quality_rules`` with fitted rules and without the texts, which are read only once.
+
+    Their measures are staged, and both the fit and the verdicts come from those.
+    """
+    columns = [name for name in docs.columns if name.lower() != "text"]
+    measured = scratch.stage(_measured(docs, columns, rules))
+    return _presented(_judged(measured, _fit(measured, rules, tolerance)), columns)
 
 
 def _fitted_bands(
@@ -229,72 +249,99 @@ def _length_class(size: int) -> int:
     return bisect_right(_CLASS_STARTS, size) - 1
 
 
-def _script(text: bytes) -> int:
-    return bisect_right(_SCRIPT_STARTS, len(text) / max(len(text.decode()), 1))
+def _measured(docs: DataFrame, columns: Sequence[str], rules: QualityRules) -> DataFrame:
+    """Each text's ``digest`` and measures, beside some ``columns`` under numbered names."""
+    own = (f"{quoted(name)} AS own{number}" for number, name in enumerate(columns))
+    rows = docs.selectExpr(*own, "xxhash64(text) AS digest", "text")
+    return with_computed(rows, partial(_measure, rules=rules), _MEASURES).drop("text")
 
 
-def _measure_all(texts: pa.Array, rules: QualityRules) -> list[tuple]:
-    measures = (
-        (_judge(text, *ratios, rules)[_KEPT], _script(text), _length_class(len(text)), *ratios)
-        for text, *ratios in _compressed(texts, rules)
+def _measure(texts: pa.Array, rules: QualityRules) -> tuple:
+    words, lines = Parts.words(texts), Parts.lines(texts)
+    sizes, points = pc.binary_length(texts).to_numpy(), pc.utf8_length(texts).to_numpy()
+    symbols, ratios, chunks = zip(*_compressed(texts, rules))
+    return (
+        words.total(),
+        points - (sizes - words.total(words.sizes)),
+        symbols,
+        lines.total() - lines.distinct(),
+        words.total(_in_repeated_runs(words)),
+        sizes,
+        np.searchsorted(_SCRIPT_STARTS, sizes / np.maximum(points, 1), "right"),
+        np.searchsorted(_CLASS_STARTS, sizes, "right") - 1,
+        ratios,
+        chunks,
     )
-    return [*zip(*measures)]
-
-
-def _judge_all(texts: pa.Array, rules: QualityRules) -> list[tuple]:
-    return [*zip(*(_judge(*measures, rules) for measures in _compressed(texts, rules)))]
 
 
 def _compressed(texts: pa.Array, rules: QualityRules) -> Iterator[tuple]:
-    """Each text's bytes, its ratio and those of its chunks."""
+    """Each text's number of symbols, its ratio and those of its chunks."""
     compress = ZstdCompressor(level=rules.zstd_level, write_content_size=False).compress
     for text in texts.cast("binary").to_pylist():
         size, width = len(text), rules.chunk_bytes
         starts = [*range(0, size - width, width), size - width] if size >= width else []
         chunks = [len(compress(text[start : start + width])) / width for start in starts]
-        yield text, len(compress(text)) / size if size else None, chunks
-
-
-def _judge(text: bytes, ratio: float | None, chunks: list[float], rules: QualityRules) -> tuple:
-    rules = rules.by_script[_script(text)] if rules.by_script else rules
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    repeated = _repeated_words(words)
-
-    size = len(text)
-    whole_band, chunk_band = rules.band(size), rules.chunk_band or rules.band(rules.chunk_bytes)
-    below = sum(chunk < chunk_band.low for chunk in chunks)
-    above = sum(chunk > chunk_band.high for chunk in chunks)
-
-    failures = {
-        "too_few_words": len(words) < rules.min_words,
-        "repeated_words": 100 * repeated > rules.max_repeat_percent * len(words),
-        "repetitive": ratio is not None and ratio < whole_band.low,
-        "incompressible": ratio is not None and ratio > whole_band.high,
-        "odd_chunks": 100 * (below + above) > rules.max_odd_chunk_percent * len(chunks),
-    }
-    reason = next((name for name, failed in failures.items() if failed), None)
-    return (
-        len(words),
-        len(b"".join(words).decode()),
-        size - len(text.translate(None, SYMBOLS)),
-        len(lines) - len(set(lines)),
-        repeated,
-        failures["too_few_words"] or failures["repeated_words"],
-        reason is None,
-        reason,
-        ratio,
-        len(chunks),
-        below,
-        above,
+        ratio = len(compress(text)) / size if size else None
+        yield size - len(text.translate(None, SYMBOLS)), ratio, chunks
+
+
+def _in_repeated_runs(words: Parts) -> np.ndarray:
+    """Whether each word lies in a run of three that its text has at least twice."""
+    triples, starts = words.triples()
+    repeats = np.zeros(len(starts) + 2, bool)
+    repeats[2:][starts] = triples.frequencies() > 1
+    return repeats[:-2] | repeats[1:-1] | repeats[2:]
+
+
+def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add how many chunks lie ``below`` and ``above`` their band, and any ``reason`` to reject."""
+    scripts = rules.by_script or [rules] * (len(_SCRIPT_STARTS) + 1)
+    limits = [
+        {
+            "words": own.min_words,
+            "repeats": own.max_repeat_percent,
+            "odd": own.max_odd_chunk_percent,
+            "chunk": (own.chunk_band or own.band(own.chunk_bytes))._asdict(),
+        }
+        for own in scripts
+    ]
+    bands = [[band._asdict() for band in own.bands] for own in scripts]
+    starts = [[band.from_bytes for band in own.bands] for own in scripts]
+
+    def of_script(values: list, kind: str) -> str:
+        return f"from_json('{json.dumps(values)}', 'array<{kind}>')[script]"
+
+    band = "struct<low double, high double>"
+    reached = f"size(filter({of_script(starts, 'array<bigint>')}, start -> start <= n_bytes))"
+    return measured.selectExpr(
+        "*",
+        f"{of_script(limits, f'struct<words int, repeats int, odd int, chunk {band}>')} AS limits",
+        f"{of_script(bands, f'array<{band}>')}[{reached} - 1] AS band",
+    ).selectExpr(
+        "*",
+        "bigint(size(filter(chunks, chunk -> chunk < limits.chunk.low))) AS below",
+        "bigint(size(filter(chunks, chunk -> chunk > limits.chunk.high))) AS above",
+        """CASE WHEN n_words < limits.words THEN 'too_few_words'
+                WHEN 100 * n_repeat_words > limits.repeats * n_words THEN 'repeated_words'
+                WHEN ratio < band.low THEN 'repetitive'
+                WHEN ratio > band.high THEN 'incompressible'
+                WHEN 100 * (below + above) > limits.odd * bigint(size(chunks)) THEN 'odd_chunks'
+           END AS reason""",
     )
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    """How many words lie in a run of three that occurs at least twice."""
-    runs = [*zip(words, words[1:], words[2:])]
-    seen = Counter(runs)
-    if len(seen) == len(runs):
-        return 0
-    starts = np.fromiter(map(seen.get, runs), np.int64, len(runs)) > 1
-    return int(np.count_nonzero(np.convolve(starts, [True] * 3)))
+def _presented(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return extended(
+        judged,
+        {name: f"own{number}" for number, name in enumerate(columns)},
+        {
+            **{name: name for name in _COUNTS},
+            "base_failed": "(reason IN ('too_few_words', 'repeated_words')) IS TRUE",
+            "kept": "reason IS NULL",
+            "reason": "reason",
+            "compression_ratio": "ratio",
+            "n_chunks": "bigint(size(chunks))",
+            "n_repetitive_chunks": "below",
+            "n_incompressible_chunks": "above",
+        },
+    )

@@ -9,10 +9,18 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from zstandard import ZstdCompressor
 
 from chainfold.llm.jobs import quality_verdicts
-from chainfold.llm.quality_rules import Band, QualityRules, apply_quality_rules, fit_quality_rules
+from chainfold.llm.quality_rules import (
+    Band,
+    QualityRules,
+    apply_quality_rules,
+    fit_quality_rules,
+    quality_report,
+)
 from tests.builders import rows_of
+from tests.comparison import final_plan
 from tests.llm.corpus import ODD_ROWS, assert_keeps_rows, documents, prose
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -35,6 +43,20 @@ def base_by_loop(text: str | None) -> tuple:
     )
 
 
+def verdict_by_loop(text: str, fitted: QualityRules) -> tuple:
+    def ratio(part: bytes) -> float:
+        return len(ZstdCompressor(level=3, write_content_size=False).compress(part)) / len(part)
+
+    data = text.encode()
+    rules = fitted.by_script[sum(len(data) / len(text) >= start for start in (1.25, 1.55, 2.2))]
+    chunks = [ratio(data[: start + 1024][-1024:]) for start in range(0, len(data), 1024)]
+    chunks = chunks if len(data) >= 1024 else []
+    odd = sum(not rules.chunk_band.low <= chunk <= rules.chunk_band.high for chunk in chunks)
+    _, low, high = rules.band(len(data))
+    usual = low <= ratio(data) <= high and 100 * odd <= 30 * len(chunks)
+    return ratio(data), len(chunks), odd, usual and not base_by_loop(text)[-1]
+
+
 def noise(size: int) -> str:
     return textwrap.fill(base64.b64encode(random.Random(size).randbytes(size)).decode(), 30)
 
@@ -53,6 +75,20 @@ def test_the_job_counts_like_a_loop_and_keeps_good_documents(spark, sample, samp
         assert kept != failed if doc_id in good else not (kept and failed)
 
 
+def test_the_job_judges_like_a_loop_from_staged_measures(spark, sample, sample_rows):
+    fitted = fit_quality_rules(spark.read.parquet(f"{sample}/documents.parquet"))
+    expected = [(row["doc_id"], *verdict_by_loop(row["text"], fitted)) for row in sample_rows]
+    result, odd = quality_verdicts(spark, sample), "n_repetitive_chunks + n_incompressible_chunks"
+    found = rows_of(result, "doc_id", "compression_ratio", "n_chunks", odd, "kept")
+    assert found == sorted(expected) and "Python" not in final_plan(result)
+
+
+def test_the_report_is_the_full_result_without_texts(odd_docs, no_docs, scratch):
+    report, full = quality_report(odd_docs, scratch), apply_quality_rules(odd_docs).drop("text")
+    assert (report.dtypes, rows_of(report)) == (full.dtypes, rows_of(full))
+    assert quality_report(no_docs, scratch).isEmpty()
+
+
 def test_odd_rows_are_counted_like_any_other(spark, no_docs):
     rows = [*ODD_ROWS, (8, "a a a a\n \n \na a a a\n#<b>\x1c|\x85"), (9, "x y z x y z q")]
     result = apply_quality_rules(documents(spark, rows))
