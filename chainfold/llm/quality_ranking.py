@@ -45,7 +45,7 @@ class Ranker:
 
     def strengths(self, texts: pa.Array) -> np.ndarray:
         """The strength of each text."""
-        total = (self.standardised(np.array(_features(texts))) * self.weights).sum(axis=1)
+        total = (self.standardised(text_features(texts)) * self.weights).sum(axis=1)
         return np.clip(total, -_STRENGTH_LIMIT, _STRENGTH_LIMIT)
 
 
@@ -85,7 +85,7 @@ def fit_ranker(
     pairs = pairs.orderBy(expr("xxhash64(winner, loser)"), "winner", "loser").limit(max_pairs)
     entrants = pairs.selectExpr("explode(array(winner, loser)) AS doc_id")
     texts = docs.select("doc_id", "text").join(broadcast(entrants), "doc_id", "left_semi")
-    described = with_computed(texts, lambda some: [_features(some)], "features array<double>")
+    described = with_computed(texts, _features, "features array<double>")
     known = aggregate(described, ["doc_id"], "min(features) AS features").toArrow()
     known = known.sort_by("doc_id")
 
@@ -169,8 +169,8 @@ def _verdicts(labels: DataFrame) -> DataFrame:
     return votes.where("quality = best").drop("best")
 
 
-def _features(texts: pa.Array) -> list[list[float]]:
-    return [text_features(text) for text in texts.cast("binary").to_pylist()]
+def _features(texts: pa.Array) -> list[list[np.ndarray]]:
+    return [[*text_features(texts)]]
 
 
 def _newton(differences: np.ndarray, penalty: float) -> np.ndarray:

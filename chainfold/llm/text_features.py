@@ -1,11 +1,13 @@
 """Numbers that describe the surface of a whole text, in any language."""
 
 import string
-from collections import Counter
-from math import log1p, sqrt
-from operator import eq
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+
+from chainfold.llm.batches import BATCH_BYTES, flat_bytes
+from chainfold.llm.words import Parts
 
 # Sets of bytes whose share of a text is a feature.
 _BYTE_CLASSES = {
@@ -41,24 +43,34 @@ FEATURE_NAMES = (
 )
 
 
-def text_features(text: bytes) -> list[float]:
-    """The values of ``FEATURE_NAMES`` for a text in UTF-8; all 0 for an empty one.
+def text_features(texts: pa.Array) -> np.ndarray:
+    """A row with the values of ``FEATURE_NAMES`` for each text; all 0 for an empty one.
 
     Those that are no logarithms are square roots of shares, which spreads out the small ones.
     """
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    frequencies = Counter(words)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    total = max(len(words), 1)
+    words, lines = Parts.words(texts), Parts.lines(texts)
+    triples, _ = words.triples()
+    commonest = np.zeros(len(texts), np.int32)
+    np.maximum.at(commonest, words.owners, words.frequencies())
+    n_words, n_lines = np.maximum(words.total(), 1), np.maximum(lines.total(), 1)
+    sizes = (words.total(), words.total(words.sizes) / n_words, words.total() / n_lines)
     shares = (
-        np.count_nonzero(lengths <= 3) / total,
-        len(frequencies) / total,
-        max(frequencies.values(), default=0) / total,
-        sum(map(eq, words, words[1:])) / total,
-        (max(len(words) - 2, 0) - len({*zip(words, words[1:], words[2:])})) / total,
-        (len(lines) - len({*lines})) / max(len(lines), 1),
-        *_MEMBERSHIP @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / (len(text) or 1),
+        words.total(words.sizes <= 3) / n_words,
+        words.distinct() / n_words,
+        commonest / n_words,
+        words.total(np.diff(words.ids, prepend=np.int32(-1)) == 0) / n_words,
+        (triples.total() - triples.distinct()) / n_words,
+        (lines.total() - lines.distinct()) / n_lines,
+        *_byte_shares(texts).T,
     )
-    sizes = (len(words), lengths.sum() / total, len(words) / max(len(lines), 1))
-    return [*map(log1p, sizes), *map(sqrt, shares)]
+    return np.column_stack([*np.log1p(sizes), *np.sqrt(shares)])
+
+
+def _byte_shares(texts: pa.Array) -> np.ndarray:
+    data, offsets = flat_bytes(texts)
+    counts = np.zeros((len(texts), len(_BYTE_CLASSES)))
+    for own, (start, end) in zip(counts, pairwise(offsets.tolist())):
+        # Counting widens each byte to eight, so a long text is counted a stretch at a time.
+        for at in range(start, end, BATCH_BYTES):
+            own += _MEMBERSHIP @ np.bincount(data[at : min(at + BATCH_BYTES, end)], minlength=256)
+    return counts / np.maximum(np.diff(offsets), 1)[:, None]

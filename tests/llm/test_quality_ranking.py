@@ -1,13 +1,21 @@
-"""The ranking model on held-out labels, and its threshold on made-up documents."""
+"""The ranking model against plain loops and held-out labels, and its threshold on made-up texts."""
+
+import zlib
+from collections import Counter
+from math import log1p, sqrt
+from operator import eq
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import example, given, settings
 
 from chainfold.llm.jobs import quality_scores
 from chainfold.llm.quality_ranking import _newton, fit_ranker, pairs_from_labels, rank_documents
+from chainfold.llm.text_features import _BYTE_CLASSES, text_features
 from tests.builders import frame, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, TRICKY_TEXTS, documents, prose
 
 # The higher the id, the more of the text is shouted.
 GRADED = [(n, f"{prose(n, 100 - 2 * n)} {prose(-n, 2 * n).upper()}") for n in range(40)]
@@ -17,17 +25,60 @@ def labelled(spark, rows):
     return frame(spark, "doc_id bigint, quality int", rows)
 
 
+def features_by_loop(text: str) -> list[float]:
+    data = text.encode()
+    words, lines = data.split(), [line for line in data.split(b"\n") if line.strip()]
+    triples, total = [*zip(words, words[1:], words[2:])], len(words) or 1
+    sizes = (len(words), sum(map(len, words)) / total, len(words) / (len(lines) or 1))
+    classes = (len(data) - len(data.translate(None, kind)) for kind in _BYTE_CLASSES.values())
+    shares = (
+        sum(len(word) <= 3 for word in words) / total,
+        len({*words}) / total,
+        max(Counter(words).values(), default=0) / total,
+        sum(map(eq, words, words[1:])) / total,
+        (len(triples) - len({*triples})) / total,
+        (len(lines) - len({*lines})) / (len(lines) or 1),
+        *(count / (len(data) or 1) for count in classes),
+    )
+    return [*map(log1p, sizes), *map(sqrt, shares)]
+
+
 @pytest.fixture(scope="module")
 def ranker(spark):
     pairs = [*((n, n + 10) for n in range(30)), (None, 1), (1, 999), (2, 2)]
     return fit_ranker(documents(spark, GRADED), frame(spark, "winner bigint, loser bigint", pairs))
 
 
+@settings(deadline=None)
+@given(TRICKY_TEXTS)
+@example([text or "" for _, text in ODD_ROWS])
+@example(["a b", "c a b", "c", "a b c a b c\f\na\na"])
+def test_features_match_a_loop(texts):
+    found = text_features(pa.array(["skipped", *texts])[1:])
+    assert found == pytest.approx(np.array([*map(features_by_loop, texts)]))
+
+
+def test_strengths_and_verdicts_match_plain_gradient_descent(spark, scratch, ranker):
+    features = np.array([features_by_loop(text) for _, text in GRADED])
+    features = ((features - features.mean(0)) / np.maximum(features.std(0), 0.02)).clip(-5, 5)
+    differences, weights = features[:30] - features[10:], np.zeros(features.shape[1])
+    for _ in range(50_000):
+        # The pair of a document with itself has no gradient, but counts in the mean.
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        weights -= 0.3 * (1e-3 * weights - upsets @ differences / 31)
+    strengths = features @ weights
+    result = rank_documents(documents(spark, GRADED), ranker, scratch, 0.25)
+    _, found, kept = zip(*rows_of(result, "doc_id", "strength", "kept"))
+    assert found == pytest.approx(strengths.tolist(), abs=1e-3)
+    assert [*kept] == (strengths >= sorted(strengths)[10]).tolist()
+
+
 def test_the_job_is_accurate_on_held_out_labels_and_never_reads_them(spark, sample, tmp_path):
     labels = pq.read_table(f"{sample}/labels.parquet").to_pylist()
     truth = {label["doc_id"]: label["quality"] for label in labels}
     found = rows_of(quality_scores(spark, sample))
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for *_, score, predicted in found)
+    assert all(held == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, held, *_ in found)
     held_out = {doc_id: guess for doc_id, held, _, guess in found if held and doc_id in truth}
     assert sum(truth[doc_id] == guess for doc_id, guess in held_out.items()) >= 0.95 * len(held_out)
 
