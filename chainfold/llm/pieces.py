@@ -2,6 +2,7 @@
 
 import os
 import string
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -23,6 +24,9 @@ TOKEN_BATCH_BYTES = 2**22
 MEMORY_BYTES = 12 * 2**20
 _CALL_BYTES = 2**16
 
+# A piece of more bytes is no word, and is cut further if its tokenizer allows.
+LONG_PIECE_BYTES = 256
+
 IDS = pa.list_(pa.int32())
 
 # Byte-level vocabularies write a visible Latin-1 byte as itself, and the others from U+0100 on.
@@ -69,7 +73,7 @@ class PieceEncoder:
     """Cuts texts by a rule and hands the pieces that it has not met lately to ``encode``.
 
     Words repeat so much that this saves most of the work. With ``leading_space``, a space is put
-    before each text that is not empty.
+    before each text that is not empty. Long pieces are cut again by ``inner_cuts``.
     """
 
     def __init__(
@@ -77,8 +81,10 @@ class PieceEncoder:
         cuts: CutRule,
         encode: Callable[[pa.StringArray], pa.ListArray],
         leading_space: bool = False,
+        inner_cuts: CutRule | None = None,
     ):
         self.cuts, self._encode, self._leading_space = cuts, encode, leading_space
+        self._inner_cuts = inner_cuts
         self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], IDS)
         self._uses = np.zeros(0)
 
@@ -91,6 +97,9 @@ class PieceEncoder:
         is_cut = np.append(self.cuts(data), True)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
+        if self._inner_cuts and (too_long := np.diff(cuts) > LONG_PIECE_BYTES).any():
+            is_cut[:-1] |= np.repeat(too_long, np.diff(cuts)) & self._inner_cuts(data)
+            cuts = np.flatnonzero(is_cut)
 
         known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, binaries(data, cuts)]).dictionary_encode()
@@ -147,11 +156,34 @@ def sentencepiece_encoder(source: bytes) -> PieceEncoder:
         return PieceEncoder(_nowhere, _in_calls(model.encode))
     lone_space = [model.piece_to_id(SPACE_MARK)]
 
-    # Every piece starts with a space, for which the library's own prefix stands in.
+    # The library's own prefix stands in for a piece's first space. Before a piece that starts
+    # inside a word it is a token of its own, and is dropped.
     def encode(pieces: list[str]) -> list[list[int]]:
-        return [ids or lone_space for ids in model.encode([piece[1:] for piece in pieces])]
+        found = zip(pieces, model.encode([piece.removeprefix(" ") for piece in pieces]))
+        return [(ids or lone_space) if piece[0] == " " else ids[1:] for piece, ids in found]
+
+    return PieceEncoder(_before_spaces, _in_calls(encode), True, _before_openers(model))
+
 
-    return PieceEncoder(_before_spaces, _in_calls(encode), leading_space=True)
+def _before_openers(model: SentencePieceProcessor) -> CutRule | None:
+    """Cuts before characters that no token has after its first, like line ends and ideographs.
+
+    Without byte tokens there are none, because a run of unknown characters is then one token.
+    """
+    ids = list(range(model.vocab_size()))
+    if not any(model.is_byte(ids)):
+        return None
+    inner = {SPACE_MARK, " ", *"".join(token[1:] for token in model.id_to_piece(ids))}
+    opens = np.ones(sys.maxunicode + 1, bool)
+    opens[[*map(ord, inner)]] = False
+
+    def cuts(data: np.ndarray) -> np.ndarray:
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        starts = data >> 6 != 0b10
+        starts[np.flatnonzero(starts)] = opens[points]
+        return starts
+
+    return cuts
 
 
 def cut_rule_of(tokenizer: Tokenizer) -> CutRule:

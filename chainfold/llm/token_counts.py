@@ -17,7 +17,8 @@ def count_tokens(
     No begin or end token is added, and special strings in a text are treated as the library does
     by default. An Arrow function takes the texts in batches of about ``batch_bytes``, cuts them
     where no token can cross, encodes the distinct pieces in calls that are balanced by bytes too,
-    and returns only the lengths. So a very long text costs no more per byte than a short one.
+    and returns only the lengths. So a very long text costs no more per byte than a short one. With
+    a sentencepiece model, text without spaces is cut at line ends and between ideographs.
 
     A null text counts as empty and has no tokens. Each row is counted on its own: repeated rows
     get the same result, and an empty table gives none.

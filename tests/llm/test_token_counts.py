@@ -2,11 +2,12 @@
 
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import example, given, settings, strategies
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -59,6 +60,22 @@ def test_texts_are_cut_into_words_and_few_are_remembered(name, monkeypatch):
     assert len(found.order) == 500 and len(found.ids) < 400
 
 
+@settings(max_examples=400, deadline=None)
+@given(texts=TRICKY_TEXTS)
+@example([f"a{sign}b {sign}{sign}  {sign}.\n{sign}" for sign in map(chr, range(0xA000))])
+def test_cutting_inside_words_changes_no_token(texts):
+    with patch.object(pieces, "LONG_PIECE_BYTES", 0):
+        found = piece_encoder(PIECE_TOKENIZER)(pa.array(texts)).per_text()
+    assert found.to_pylist() == [*map(whole_text_encoder(PIECE_TOKENIZER), texts)]
+
+
+def test_a_long_text_without_spaces_is_cut_into_small_pieces():
+    text = "".join(f"春夏秋冬，東西南北{number}。\n" for number in range(3000))
+    found = piece_encoder(PIECE_TOKENIZER)(pa.array([text]))
+    assert found.per_text().to_pylist() == [whole_text_encoder(PIECE_TOKENIZER)(text)]
+    assert len(found.order) > len(text) / 2
+
+
 @given(strategies.lists(strategies.integers(0, 300)), strategies.integers(1, 200))
 def test_batches_cover_all_items_within_the_budget(sizes, budget):
     batches = [sizes[start:end] for start, end in balanced(np.array(sizes), budget)]
