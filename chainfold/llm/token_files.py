@@ -20,7 +20,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
+from chainfold.functions.sql import literal
 from chainfold.llm.batches import binaries, flat_bytes, lists, offsets_of, with_computed
 from chainfold.llm.huffman import Coded, HuffmanCode, code_lengths
 from chainfold.llm.pieces import TOKEN_BATCH_BYTES, shared_encoder, vocabulary_size
@@ -32,6 +34,10 @@ from chainfold.storage.scratch import Scratch
 # Coding takes several 64-bit arrays with an entry per id, which should stay in the CPU's cache.
 _CODING_BATCH_BYTES = 2**18
 
+# A shard has about this many ids at most, and its bounds come from so many keys of a sample.
+_SHARD_TOKENS = 2**27
+_SAMPLED_PER_SHARD = 32
+
 
 def write_token_files(
     docs: DataFrame,
@@ -44,8 +50,8 @@ def write_token_files(
     """Tokenize every whole text, end it with ``end_id``, and write the ids to a new folder.
 
     The code is the best one of at most ``max_bits`` bits for the counts of the ids in all
-    documents. Those counts, one per id of the vocabulary, are all that is collected. Texts are
-    tokenized once, and only coded documents are shuffled.
+    documents. Those counts, one per id of the vocabulary, and a key per shard are all that is
+    collected. Texts are tokenized and coded once, and only coded documents are shuffled.
 
     Every row is a document, a repeated one too. A null text counts as empty and is just the end
     id. Null ids come last, and a hash of the text orders rows with equal ids. An empty table gives
@@ -58,10 +64,10 @@ def write_token_files(
     kind = np.min_scalar_type(n_ids - 1)
     with Scratch(spark) as scratch:
         tokenized = scratch.stage(_tokenized(docs, tokenizer_path, end_id, kind))
-        lengths = code_lengths(_id_counts(tokenized, n_ids, kind), max_bits)
+        counts = _id_counts(tokenized, n_ids, kind)
+        lengths = code_lengths(counts, max_bits)
         coded = _coded(tokenized, HuffmanCode(lengths, block_tokens), kind)
-        in_order = coded.repartitionByRange("key").sortWithinPartitions("key")
-        in_order = in_order.selectExpr(
+        in_order = _sharded(coded, _shard_bounds(tokenized, int(counts.sum()))).selectExpr(
             "key.doc_id", "spark_partition_id() AS shard", "0L AS offset", "* EXCEPT (key)"
         )
         in_order.mapInArrow(_with_offsets, in_order.schema).write.parquet(f"{target}/documents")
@@ -96,17 +102,17 @@ def read_token_files(spark: SparkSession, source: str, where: str = "true") -> D
 
 
 def _tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, kind: np.dtype) -> DataFrame:
-    """Each row's ``key`` and its ``ids`` as a binary of numbers of this kind."""
+    """Each row's ``key``, ``n_tokens`` and ``ids`` as a binary of numbers of this kind."""
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
-    def tokenize(texts: pa.Array) -> list[pa.Array]:
+    def tokenize(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         found = encoder.get()(texts).per_text()
         offsets = found.offsets.to_numpy()
         ids = np.insert(found.values.to_numpy().astype(kind), offsets[1:], end_id)
-        return [binaries(ids, offsets + np.arange(len(offsets)))]
+        return np.diff(offsets) + 1, binaries(ids, offsets + np.arange(len(offsets)))
 
-    rows = docs.selectExpr(DOCUMENT_KEY, "text")
-    return with_computed(rows, tokenize, "ids binary", batch_bytes=TOKEN_BATCH_BYTES).drop("text")
+    rows, columns = docs.selectExpr(DOCUMENT_KEY, "text"), "n_tokens bigint, ids binary"
+    return with_computed(rows, tokenize, columns, batch_bytes=TOKEN_BATCH_BYTES).drop("text")
 
 
 def _id_counts(tokenized: DataFrame, n_ids: int, kind: np.dtype) -> np.ndarray:
@@ -123,6 +129,29 @@ def _id_counts(tokenized: DataFrame, n_ids: int, kind: np.dtype) -> np.ndarray:
     return counts
 
 
+def _shard_bounds(tokenized: DataFrame, n_tokens: int) -> list[str]:
+    """The first key of each shard but the first, as JSON, so that all have about as many ids.
+
+    Spark's own range partitioning would code the whole corpus once more, just to sample its keys.
+    """
+    cores = tokenized.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(-(-n_tokens // _SHARD_TOKENS), cores)
+    spacing = max(n_tokens // (n_shards * _SAMPLED_PER_SHARD), 1)
+    sample = tokenized.where(f"pmod(xxhash64(key), {spacing}) < n_tokens")
+    sample = sample.selectExpr("key", f"ntile({n_shards}) OVER (ORDER BY key) AS shard")
+    firsts = aggregate(sample, ["shard"], "to_json(min(key))").collect()
+    return [key for _, key in sorted(firsts)[1:]]
+
+
+def _sharded(coded: DataFrame, bounds: list[str]) -> DataFrame:
+    """The rows in the order of their keys, each in the partition that a binary search finds."""
+    kind = f"array<{coded.schema['key'].dataType.simpleString()}>"
+    firsts = f"from_json({literal(f'[{', '.join(bounds)}]')}, '{kind}')"
+    shard = f"""aggregate(sequence({len(bounds).bit_length()}, 0), 0, (at, bit) ->
+        if(get({firsts}, at + shiftleft(1, bit) - 1) <= key, at + shiftleft(1, bit), at))"""
+    return coded.repartitionById(len(bounds) + 1, expr(shard)).sortWithinPartitions("key")
+
+
 def _coded(tokenized: DataFrame, code: HuffmanCode, kind: np.dtype) -> DataFrame:
     def encode(ids: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
         data, offsets = flat_bytes(ids)
