@@ -7,9 +7,13 @@ import json
 import pytest
 
 from chainfold.functions.numbers import AMOUNT
+from chainfold.functions.sql import ddl
 from chainfold.ingest.indexer import Indexer
+from chainfold.plans.catalog import Catalog
+from chainfold.plans.events import LogEvents
 from chainfold.repair.calls import call_payloads
 from chainfold.repair.columns import fill_null_columns
+from chainfold.repair.findings import event_table_findings
 from chainfold.repair.layout import Layout, fill_layout
 from chainfold.repair.legacy_pools import legacy_calls, merge_legacy_calls
 from chainfold.repair.opening_balances import DEPOSITS, reconcile_deposits
@@ -17,6 +21,7 @@ from chainfold.repair.release import release_quarantine
 from chainfold.repair.replay import replay
 from chainfold.rules import Field, RuleSet
 from chainfold.sources.export import Export
+from chainfold.sources.schemas import ENVELOPE
 from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store
 from tests.builders import CLOCK, frame, node, output, piped, raw_log, rows_of, table
 
@@ -37,6 +42,32 @@ def load_fees(spark, store, logs, stored_values, columns="asset string, fee deci
     store.load("fees", frame(spark, f"{envelope}, {columns}", rows))
 
 
+def test_the_audit_gives_each_faulty_row_its_first_finding(spark):
+    texts = ["fee|x|1", "fee|y|2", "fee|z|3", "fee|w", "unmapped"]
+    logs = [raw_log(number, 10 * number, "c", text) for number, text in enumerate(texts, 1)]
+    identities = ("{block_height}:{tx_hash}:{log}".format(**log).encode() for log in logs)
+    right, changed, lost, blank, _ = (hashlib.sha256(text).hexdigest() for text in identities)
+    rows = [
+        (right, "x", 1), (right, "also stale", 9), (changed, "Y", None), (blank, "w", None),
+        (None, "x", 1), (None, "x", 1), ("unknown", "x", 1), ("unknown", "x", 1),
+    ]
+    names = ("indexer_id", "indexer_block_height", "indexer_log_hash", "asset", "fee")
+    rows = [dict(zip(names, (number, 7, *row))) for number, row in enumerate(rows, 1)]
+    stored = frame(spark, ddl({**ENVELOPE, "asset": "string", "fee": AMOUNT}), rows)
+    tables = {RAW_LOGS: table(spark, RAW_LOGS, logs), REGISTRY: table(spark, REGISTRY, [])}
+    events = LogEvents(tables[RAW_LOGS], FEE_RULES, lambda: tables[REGISTRY])
+    found = event_table_findings(Catalog(events, tables.get, CLOCK), {"fees": stored})
+    assert rows_of(found.drop("event_table")) == [
+        (None, 3, "missing", lost, 30, None, None),
+        (2, 1, "duplicate", right, 10, None, None),
+        (3, 2, "stale", changed, 20, ["asset", "fee"], 30),
+        (5, None, "unhashed", None, 7, None, None),
+        (6, None, "unhashed", None, 7, None, None),
+        (7, None, "orphan", "unknown", 7, None, None),
+        (8, None, "duplicate", "unknown", 7, None, None),
+    ]
+
+
 def test_replay_inserts_only_what_is_missing(spark, store, scratch):
     logs = [(1, "fee|x|1"), (2, "fee|y"), (3, "fee|z|1e40"), (4, "other")]
     load_fees(spark, store, logs, [("stale", 9)])
