@@ -11,6 +11,7 @@ from chainfold.ingest.enrich import LOG_IDENTITY, distinct_logs, output_logs, re
 from chainfold.ingest.events import stored_logs
 from chainfold.operators.grouping import aggregate, stack_rows
 from chainfold.operators.joins import lookup, lookup_where_known
+from chainfold.operators.summaries import Summary, adding_up
 from chainfold.rules import RuleSet
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store
@@ -18,13 +19,22 @@ from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store
 
 def health(raw_logs: DataFrame, now: datetime | None) -> DataFrame:
     """One row: the newest height and time, and how many contracts and logs are stored."""
-    return aggregate(
-        raw_logs,
-        [],
+    return health_summary(raw_logs, now).view()
+
+
+def health_summary(raw_logs: DataFrame, now: datetime | None) -> Summary:
+    """``health`` from a row per contract, which new logs can be merged into."""
+    measures = ("max(block_height) AS block_height", "max(ts) AS ts", "count(*) AS logs")
+    figures = (
         "coalesce(max(block_height), 0) AS latest_block_height",
         f"coalesce(max(ts), {moment(now)}) AS last_update",
-        "count(DISTINCT contract_address) AS tracked_contracts",
-        "count(*) AS total_logs",
+        "count(contract_address) AS tracked_contracts",
+        "coalesce(sum(logs), 0) AS total_logs",
+    )
+    return Summary(
+        aggregate(raw_logs, ["contract_address"], *measures),
+        merge=adding_up(["contract_address"], greatest=["block_height", "ts"]),
+        present=lambda contracts: aggregate(contracts, [], *figures),
     )
 
 

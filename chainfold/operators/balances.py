@@ -10,12 +10,20 @@ from chainfold.operators.grouping import aggregate, exact_total, signed_total
 # A transfer from the empty address is a mint and one to it a burn. Null is neither.
 MINTED = exact_total("amount", "from_addr = ''")
 BURNED = exact_total("amount", "to_addr = ''")
-SUPPLY = exact_total("if(from_addr = '', amount, 0) - if(to_addr = '', amount, 0)")
+SUPPLY_CHANGE = "if(from_addr = '', amount, 0) - if(to_addr = '', amount, 0)"
+SUPPLY = exact_total(SUPPLY_CHANGE)
 
 
-def transfer_legs(transfers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Two rows of ``account`` and signed ``amount`` per transfer: its credit and its debit."""
-    legs = f"stack(2, to_addr, amount, from_addr, {negated('amount')}) AS (account, amount)"
+def transfer_legs(transfers: DataFrame, keys: Sequence[str] = (), apart: bool = False) -> DataFrame:
+    """Two rows of ``account`` and signed ``amount`` per transfer: its credit and its debit.
+
+    Read ``apart``, they take a scan each, but a condition on the account reaches both scans.
+    """
+    debit = negated("amount")
+    if apart:
+        credits = transfers.selectExpr(*keys, "to_addr AS account", "amount")
+        return credits.union(transfers.selectExpr(*keys, "from_addr", debit))
+    legs = f"stack(2, to_addr, amount, from_addr, {debit}) AS (account, amount)"
     return transfers.selectExpr(*keys, legs)
 
 

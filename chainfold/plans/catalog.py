@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from chainfold.operators.spans import Trailing
+from chainfold.operators.summaries import Summary
 from chainfold.plans.events import EventSource, StoredEvents, TablesFrom, as_events
 from chainfold.rules import RuleSet
 from chainfold.storage.store import Store
@@ -17,6 +18,7 @@ View = Callable[["Catalog"], DataFrame]
 
 VIEWS: dict[str, View] = {}
 TRAILING_VIEWS: dict[str, Callable[["Catalog"], Trailing]] = {}
+SUMMARY_VIEWS: dict[str, Callable[["Catalog"], Summary]] = {}
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,12 @@ def view(build: View) -> View:
     return resolved
 
 
+def summary_view(describe: Callable[[Catalog], Summary]) -> View:
+    """Register a view of a summary, which can be computed at once or be added to."""
+    SUMMARY_VIEWS[describe.__name__] = describe
+    return view(wraps(describe)(lambda catalog: describe(catalog).view()))
+
+
 def trailing_view(describe: Callable[[Catalog], Trailing]) -> View:
     """Register totals over trailing spans, which can be computed at once or be kept current."""
     TRAILING_VIEWS[describe.__name__] = describe

@@ -23,9 +23,13 @@ ATTRIBUTES = ("event_table", "log_id", "event_hash", "contract_id", "block_heigh
 
 
 class EventSource(ABC):
-    """The event tables of some ``rules``, by name."""
+    """The event tables of some ``rules``, by name.
+
+    If it ``is_columnar``, a read costs only the columns and row groups that it needs.
+    """
 
     rules: RuleSet
+    is_columnar = False
 
     @abstractmethod
     def stack(self, *tables: str) -> DataFrame:
@@ -53,6 +57,8 @@ class TablesFrom:
 class StoredEvents(EventSource):
     """The event tables of a store, each as it was when it was first read here."""
 
+    is_columnar = True
+
     def __init__(self, store: Store | TablesFrom, rules: RuleSet):
         self.rules = rules
         self._stored = cache(store.read)

@@ -27,20 +27,25 @@ _MARK = 7_364_019_285_000_000
 _CONDITION = re.compile(r"\(NOT \((xxhash64\(.*\)) = (\d+)L\)\)", re.DOTALL)
 _PREFIX = "probe_"
 
+# The conditions by which a view skips null and empty keys, which many rows share.
+_GUARD = re.compile(rf"\({_PREFIX}\w+ IS NOT NULL\)|\(NOT \({_PREFIX}\w+ = ''\)\)")
+
 
 @dataclass(frozen=True)
 class Lineage:
     """A view falls into slices by its ``columns``, and a slice depends only on its own rows.
 
     That goes for the tables in ``hashes``, which has for each of their scans the hash of each such
-    column. A row of any other of the ``tables`` can affect the whole view, and so can time passing
-    if the view ``reads_clock``.
+    column, as ``guards`` has a condition that all rows meet which the scan lets through. A row of
+    any other of the ``tables`` can affect the whole view, and so can time passing if the view
+    ``reads_clock``.
     """
 
     schema: StructType
     tables: list[str]
     columns: list[str]
     hashes: Mapping[str, list[list[str]]]
+    guards: Mapping[str, list[str]]
     reads_clock: bool
 
     @property
@@ -51,9 +56,10 @@ class Lineage:
     def sliced(self, table: str, rows: DataFrame, name: str) -> DataFrame:
         """Rows of a table as a struct with its name, once for each slice that they can affect."""
         whole = ", ".join(f"{_PREFIX}{column} AS {quoted(column)}" for column in rows.columns)
-        slices = ", ".join(map(_slice, self.hashes[table]))
+        scans = zip(self.guards[table], self.hashes[table], strict=True)
+        slices = ", ".join(f"if({guard}, {_slice(hashes)}, NULL)" for guard, hashes in scans)
         return _prefixed(rows).selectExpr(
-            f"explode(array_distinct(array({slices}))) AS {name}",
+            f"explode(array_distinct(array_compact(array({slices})))) AS {name}",
             f"struct({whole}) AS {quoted(table)}",
         )
 
@@ -76,12 +82,13 @@ def trace(store: Store, view: Callable[[Reader], DataFrame], key: Sequence[str]
     conditions = (f"xxhash64({quoted(name)}) <> {_MARK + n}" for n, name in enumerate(tried))
     execution = rows.where(" AND ".join(["true", *conditions]))._jdf.queryExecution()
 
-    scans = defaultdict(list)
+    scans, guards = defaultdict(list), defaultdict(list)
     for table, filters in _scans(execution.optimizedPlan()):
         found = (match.groups() for match in map(_CONDITION.fullmatch, filters) if match)
         marked = {int(mark) - _MARK: sql for sql, mark in found}
         usable = (n for n in range(len(tried)) if _can_compute(marked.get(n), placeholder(table)))
         scans[table].append({tried[n]: marked[n] for n in usable})
+        guards[table].append(" AND ".join(["true", *sorted(filter(_GUARD.fullmatch, filters))]))
     reach = {c: {t for t, own in scans.items() if all(c in scan for scan in own)} for c in tried}
     reached = max(reach.values(), key=len, default=set())
     columns = [name for name in tried if reached and reach[name] == reached]
@@ -89,7 +96,7 @@ def trace(store: Store, view: Callable[[Reader], DataFrame], key: Sequence[str]
 
     patterns = getattr(store.spark._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
     reads_clock = execution.analyzed().containsPattern(patterns.CURRENT_LIKE())
-    return Lineage(rows.schema, sorted(scans), columns, hashes, reads_clock)
+    return Lineage(rows.schema, sorted(scans), columns, hashes, dict(guards), reads_clock)
 
 
 def _slice(hashes: Sequence[str]) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainfold.functions.sql import as_utc, quoted
 from chainfold.operators.grouping import aggregate
-from chainfold.plans.catalog import TRAILING_VIEWS, Catalog, store_catalog
+from chainfold.plans.catalog import SUMMARY_VIEWS, TRAILING_VIEWS, Catalog, store_catalog
 from chainfold.plans.events import TablesFrom
 from chainfold.plans.lineage import Reader, trace
 from chainfold.plans.user_views import InvalidView, define_views, mentioned
@@ -21,7 +21,13 @@ from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import Store
 from chainfold.storage.tiers import PLACE, TieredTable, commit_tiers
 from chainfold.streaming.queries import for_each_trigger
-from chainfold.streaming.upkeep import Recomputed, Step, changed_slices, expiring_totals
+from chainfold.streaming.upkeep import (
+    Recomputed,
+    Step,
+    changed_slices,
+    expiring_totals,
+    merged_summary,
+)
 from chainfold.views import VIEWS
 
 _CHANGES = "changes"
@@ -31,10 +37,11 @@ _SIDES = ("old", "new")
 class ViewSubscription:
     """A built-in view or one of ``user_views``, its current rows and its changes, in one folder.
 
-    A step takes the rows that were committed since the last one. Totals over trailing spans add
-    them and expire old events by timers. Any other view is run on the slices that they can affect,
-    which its ``lineage`` tells. The whole view is computed only at first, after a repair has
-    changed stored rows, and for rows or times whose effect the lineage cannot narrow down.
+    A step takes the rows that were committed since the last one. Balances, reserves and lists of
+    the newest events merge them into a summary. Totals over trailing spans add them and expire old
+    events by timers. Any other view is run on the slices that they can affect, which its
+    ``lineage`` tells. The whole view is computed only at first, after a repair has changed stored
+    rows, and for rows or times whose effect the lineage cannot narrow down.
 
     Rows, changes and progress are committed together, so a stop neither skips nor repeats a change.
     A ``key`` tells the view's rows apart; without one, a changed row is a delete and an insert.
@@ -106,8 +113,9 @@ class ViewSubscription:
             store, results = self._store.snapshot(), self._results
             tables = self.lineage.tables
             shapes = {t: [store.corrections(t), len(store.columns(t))] for t in tables}
+            method = [self._name in SUMMARY_VIEWS, self.lineage.hashes, self.lineage.guards]
             progress = {
-                "basis": [shapes, self._sql, self.lineage.hashes, str(self._nft_since)],
+                "basis": [shapes, self._sql, method, str(self._nft_since)],
                 "cursors": {table: store.last_id(table) for table in tables},
                 "time": as_utc(now or datetime.now(UTC)).isoformat(),
             }
@@ -140,6 +148,9 @@ class ViewSubscription:
         if not self._sql and self._name in TRAILING_VIEWS:
             totals = TRAILING_VIEWS[self._name](self._catalog(step.arrived, step.now))
             return expiring_totals(totals, step, self._results, scratch)
+        if not self._sql and self._name in SUMMARY_VIEWS:
+            arrived = SUMMARY_VIEWS[self._name](self._catalog(step.arrived, step.now))
+            return merged_summary(arrived, step, self._results)
         view = partial(self._view, now=step.now)
         return changed_slices(view, self.lineage, step, self._results, scratch)
 

@@ -1,4 +1,4 @@
-"""Two ways to find the current rows of the part of a view that a step can have changed."""
+"""Three ways to find the current rows of the part of a view that a step can have changed."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from chainfold.operators.constants import listed
 from chainfold.operators.grouping import aggregate, stack_rows
 from chainfold.operators.joins import matching
 from chainfold.operators.spans import Trailing
+from chainfold.operators.summaries import Summary
 from chainfold.plans.lineage import Lineage, Reader
 from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch
@@ -85,6 +86,25 @@ def changed_slices(
     return Recomputed(matching(packed(read), slices, [PLACE]), slices, kept)
 
 
+def merged_summary(arrived: Summary, step: Step, results: Results) -> Recomputed:
+    """Merge the summary of the new events into the kept one, and present the keys that they have.
+
+    No earlier event is kept or read, so a key with a long history costs no more than a new one.
+    """
+    place = f"xxhash64({', '.join(['0', *arrived.keys])}) AS {PLACE}"
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return arrived.merge(rows.drop(PLACE)).selectExpr("*", place)
+
+    summary = TieredTable(results, "summary", merge)
+    if step.then is None:
+        summary.clear()
+    added = summary.add(merge(arrived.rows))
+    slices = results.read_part(added).select(PLACE) if step.then and arrived.keys else None
+    rows = arrived.present((summary.read() if slices is None else summary.at(slices)).drop(PLACE))
+    return Recomputed(rows.selectExpr(place, "struct(*) AS row"), slices, [summary])
+
+
 def expiring_totals(totals: Trailing, step: Step, results: Results, scratch: Scratch) -> Recomputed:
     """Add the events of ``totals`` to the spans that hold them, and take out what time has passed.
 
@@ -134,7 +154,8 @@ def expiring_totals(totals: Trailing, step: Step, results: Results, scratch: Scr
     slices = results.read_part(sums.add(change)).select(PLACE)
     amounts = {name: Wide.column(name).only_if(f"{name}_count > 0") for name in totals.amounts}
     row = f"struct({', '.join([*group, *totals.columns('events', amounts)])}) AS row"
-    return Recomputed(sums.at(slices).selectExpr(PLACE, row), slices, [sums, timers])
+    rows = sums.at(slices).selectExpr(PLACE, row)
+    return Recomputed(rows, slices if step.then else None, [sums, timers])
 
 
 def _added_up(rows: DataFrame, keys: list[str], measures: Mapping[str, str]) -> DataFrame:

@@ -1,13 +1,12 @@
 """The bridge to another chain: deposits, withdrawals and balances."""
 
-from pyspark.sql import DataFrame
-
+from chainfold.functions.numbers import Wide
 from chainfold.functions.sql import literal
 from chainfold.operators.balances import transfer_legs
-from chainfold.operators.grouping import aggregate, among, exact_total, stack_rows
-from chainfold.operators.reads import most_recent
+from chainfold.operators.grouping import aggregate, among, stack_rows
 from chainfold.operators.spans import RECENT, Trailing
-from chainfold.plans.catalog import Catalog, trailing_view, view
+from chainfold.operators.summaries import Summary, adding_up, newest_events, totals, wide_sums
+from chainfold.plans.catalog import Catalog, summary_view, trailing_view
 from chainfold.rules import RuleSet
 
 RECENT_DEPOSITS = 50
@@ -18,21 +17,27 @@ def issuer(rules: RuleSet) -> str:
     return f"contract:{rules.address_of('bridge')}"
 
 
-@view
-def bridge_stats(catalog: Catalog) -> DataFrame:
+@summary_view
+def bridge_stats(catalog: Catalog) -> Summary:
     """One row of all-time deposits, withdrawals and fees."""
     events = stack_rows(
         catalog.as_stored("bridge_deposit"), catalog.events("bridge_unmap", "bridge_fee")
     )
-    return aggregate(
+    sums = aggregate(
         events,
         [],
         f"count_if({among('bridge_deposit')}) AS total_deposits",
-        f"{exact_total('amount')} AS total_deposited",
         f"count_if({among('bridge_unmap')}) AS total_unmaps",
-        f"{exact_total('protocol_fee')} AS total_protocol_fees",
-        f"{exact_total('chain_fee')} AS total_chain_fees",
+        *wide_sums({name: name for name in ("amount", "protocol_fee", "chain_fee")}),
+    )
+    shown = (
+        "total_deposits",
+        f"{Wide.column('amount').amount()} AS total_deposited",
+        "total_unmaps",
+        f"{Wide.column('protocol_fee').amount()} AS total_protocol_fees",
+        f"{Wide.column('chain_fee').amount()} AS total_chain_fees",
     )
+    return Summary(sums, adding_up([]), lambda rows: rows.selectExpr(*shown))
 
 
 @trailing_view
@@ -42,16 +47,15 @@ def bridge_volume(catalog: Catalog) -> Trailing:
     return Trailing(deposits, [], {"total_amount": ["amount"]}, RECENT, "deposit_count")
 
 
-@view
-def bridge_recent_deposits(catalog: Catalog) -> DataFrame:
+@summary_view
+def bridge_recent_deposits(catalog: Catalog) -> Summary:
     """The latest deposits."""
-    return most_recent(catalog.as_stored("bridge_deposit"), RECENT_DEPOSITS).selectExpr(
-        "place", "recipient", "sender", "amount", "tx_hash", "block_height", "ts"
-    )
+    shown = ("place", "recipient", "sender", "amount", "tx_hash", "block_height", "ts")
+    return newest_events(catalog.as_stored("bridge_deposit"), RECENT_DEPOSITS, *shown)
 
 
-@view
-def bridge_balances(catalog: Catalog) -> DataFrame:
+@summary_view
+def bridge_balances(catalog: Catalog) -> Summary:
     """Each account's deposits and transfers in, less its transfers out and withdrawals.
 
     The issuer has no row. Zero and negative balances stay.
@@ -65,4 +69,4 @@ def bridge_balances(catalog: Catalog) -> DataFrame:
         ),
     )
     legs = transfer_legs(movements).where(f"account <> {literal(issuer(catalog.rules))}")
-    return aggregate(legs, ["account"], f"{exact_total('amount')} AS balance")
+    return totals(legs, ["account"], "balance", "amount")

@@ -20,8 +20,8 @@ from chainfold.operators.grouping import (
     total,
 )
 from chainfold.operators.joins import fan_out, lookup, with_facts
-from chainfold.operators.reads import most_recent
-from chainfold.plans.catalog import Catalog, view
+from chainfold.operators.summaries import Summary, newest_events
+from chainfold.plans.catalog import Catalog, summary_view, view
 from chainfold.views.common import event_type, lifecycle
 
 RECENT_EVENTS = 100
@@ -95,14 +95,15 @@ def lottery_events(catalog: Catalog) -> DataFrame:
     )
 
 
-@view
-def lottery_recent_activity(catalog: Catalog) -> DataFrame:
+@summary_view
+def lottery_recent_activity(catalog: Catalog) -> Summary:
     """The latest lottery events, each with who acted and for how much."""
-    return most_recent(lottery_events(catalog), RECENT_EVENTS).selectExpr(
+    shown = (
         "place", "log_id", "event_type", "lottery_id",
         "coalesce(creator, participant, winner, recipient) AS actor",
         "coalesce(tickets, amount) AS value", "asset", "ts", "tx_hash",
     )
+    return newest_events(lottery_events(catalog), RECENT_EVENTS, *shown)
 
 
 @view

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import Wide, negated
-from chainfold.operators.grouping import aggregate, among, exact_total, latest, occurs, signed_total
-from chainfold.operators.reads import most_recent
+from chainfold.operators.grouping import aggregate, among, exact_total, latest, signed_total
 from chainfold.operators.spans import Trailing
-from chainfold.plans.catalog import Catalog, trailing_view, view
+from chainfold.operators.summaries import Summary, adding_up, newest_events
+from chainfold.plans.catalog import Catalog, summary_view, trailing_view, view
 
 RECENT_SWAPS = 100
 LIQUIDITY_TABLES = ("pool_init", "pool_add", "pool_remove", "pool_swap", "pool_fee")
@@ -33,6 +33,11 @@ def reserve_parts(events: DataFrame) -> DataFrame:
     that puts their asset on a side. Each event is split into a leg per side and summed per pool
     and asset, which brings inits and trades together without a join.
     """
+    return _weighed(_leg_sums(events))
+
+
+def _leg_sums(events: DataFrame) -> DataFrame:
+    """Plain sums and counts per pool and ``leg_asset``, to which more events can be added."""
     fee, more_fee = map(negated, _PROTOCOL_SHARE)
     legs = events.selectExpr(
         "contract_id",
@@ -49,20 +54,28 @@ def reserve_parts(events: DataFrame) -> DataFrame:
         signed = f"if({among('pool_add')}, {amount}, {negated(amount)})"
         return Wide.of(signed).summed(f"side = {side}")
 
-    def reserve(side: int) -> list[str]:
-        inits = f"count(leg_asset) FILTER (WHERE {among('pool_init')} AND side = {side})"
-        return net("provided", side).plus(Wide.of("traded").summed(), inits).named(f"reserve{side}")
-
+    inits = f"count(leg_asset) FILTER (WHERE {among('pool_init')} AND side = {{0}}) AS inits{{0}}"
     return aggregate(
         legs,
         [_POOL, "leg_asset"],
-        *reserve(0),
-        *reserve(1),
+        *map(inits.format, (0, 1)),
+        *net("provided", 0).named("provided0"),
+        *net("provided", 1).named("provided1"),
+        *Wide.of("traded").summed().named("traded"),
         *net("shares", 0).named("total_lp"),
-        f"{occurs(among('pool_add', 'pool_remove'))} AS funded",
+        f"count_if({among('pool_add', 'pool_remove')}) AS fundings",
     )
 
 
+def _weighed(sums: DataFrame) -> DataFrame:
+    def reserve(side: int) -> list[str]:
+        provided = Wide.column(f"provided{side}")
+        return provided.plus(Wide.column("traded"), f"inits{side}").named(f"reserve{side}")
+
+    figures = (*reserve(0), *reserve(1), *Wide.column("total_lp"))
+    return sums.selectExpr("pool_contract", "leg_asset", *figures, "fundings > 0 AS funded")
+
+
 def summed_reserves(parts: DataFrame) -> DataFrame:
     """One row per funded pool from its ``reserve_parts``. A figure that is too large is null."""
     sums = (f"{Wide.column(name).summed().amount()} AS {name}" for name in _FIGURES)
@@ -85,10 +98,15 @@ def pool_registry(catalog: Catalog) -> DataFrame:
     )
 
 
-@view
-def pool_liquidity(catalog: Catalog) -> DataFrame:
+@summary_view
+def pool_liquidity(catalog: Catalog) -> Summary:
     """The reserves and outstanding shares of each pool that was ever given liquidity."""
-    return summed_reserves(reserve_parts(catalog.events(*LIQUIDITY_TABLES)))
+    return Summary(
+        _leg_sums(catalog.events(*LIQUIDITY_TABLES)),
+        merge=adding_up(["pool_contract", "leg_asset"]),
+        present=lambda sums: summed_reserves(_weighed(sums)),
+        keys=["pool_contract"],
+    )
 
 
 @view
@@ -137,11 +155,11 @@ def pool_stabilizer_stats(catalog: Catalog) -> DataFrame:
     )
 
 
-@view
-def pool_recent_swaps(catalog: Catalog) -> DataFrame:
+@summary_view
+def pool_recent_swaps(catalog: Catalog) -> Summary:
     """The latest swaps over all pools."""
     swaps = catalog.events("pool_swap").selectExpr(
         "log_id", _POOL, "asset_in", "asset_out", "amount_in", "amount_out", "recipient",
         "tx_hash", "block_height", "ts",
     )
-    return most_recent(swaps, RECENT_SWAPS)
+    return newest_events(swaps, RECENT_SWAPS)

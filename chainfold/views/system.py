@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from chainfold.ingest.audits import health
-from chainfold.plans.catalog import Catalog, view
+from chainfold.ingest.audits import health_summary
+from chainfold.operators.summaries import Summary
+from chainfold.plans.catalog import Catalog, summary_view, view
 from chainfold.storage.store import RAW_LOGS, REGISTRY
 
 
-@view
-def ingest_health(catalog: Catalog) -> DataFrame:
+@summary_view
+def ingest_health(catalog: Catalog) -> Summary:
     """How far the indexer has come and how much it holds, mapped or not."""
-    return health(catalog.table(RAW_LOGS), catalog.as_of)
+    return health_summary(catalog.table(RAW_LOGS), catalog.as_of)
 
 
 @view

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from chainfold.operators.balances import SUPPLY, holdings, net_balances
+from chainfold.operators.balances import SUPPLY, SUPPLY_CHANGE, transfer_legs
 from chainfold.operators.grouping import aggregate, latest
-from chainfold.plans.catalog import Catalog, view
+from chainfold.operators.summaries import Summary, totals
+from chainfold.plans.catalog import Catalog, summary_view, view
 from chainfold.views.common import control_tables, is_paused, latest_owner, overview
 
 ALLOWANCE_KEYS = ("contract_id", "owner", "spender")
@@ -25,17 +26,19 @@ def token_registry(catalog: Catalog) -> DataFrame:
     )
 
 
-@view
-def token_balances(catalog: Catalog) -> DataFrame:
+@summary_view
+def token_balances(catalog: Catalog) -> Summary:
     """Who holds a positive amount of each token; the balance is null if it is too large."""
-    return holdings(net_balances(catalog.events("token_transfer"), ["contract_id"]))
+    transfers, apart = catalog.events("token_transfer"), catalog.source.is_columnar
+    legs = transfer_legs(transfers, ["contract_id"], apart).where("account <> ''")
+    return totals(legs, ["contract_id", "account"], "balance", "amount", only_positive=True)
 
 
-@view
-def token_supply(catalog: Catalog) -> DataFrame:
+@summary_view
+def token_supply(catalog: Catalog) -> Summary:
     """What was minted and not burned of each token that has transfers."""
     transfers = catalog.events("token_transfer")
-    return aggregate(transfers, ["contract_id"], f"{SUPPLY} AS current_supply")
+    return totals(transfers, ["contract_id"], "current_supply", SUPPLY_CHANGE)
 
 
 @view

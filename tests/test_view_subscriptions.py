@@ -9,13 +9,14 @@ from pyspark.errors import PySparkException
 
 from chainfold.functions.sql import ddl
 from chainfold.jobs.reads import MEMBER_STAKE_VIEWS
-from chainfold.plans.catalog import store_catalog
+from chainfold.plans.catalog import SUMMARY_VIEWS, store_catalog
 from chainfold.plans.user_views import InvalidView
 from chainfold.sources.export import Export
 from chainfold.storage.results import Results
+from chainfold.storage.store import RAW_LOGS
 from chainfold.streaming.changes import ViewSubscription
 from chainfold.views import VIEWS
-from tests.builders import CLOCK, frame, rows_of
+from tests.builders import CLOCK, frame, raw_log, rows_of
 
 HUGE = Decimal(9 * 10**31)
 STAKE_KEY = ["project_id", "account", "asset"]
@@ -57,7 +58,7 @@ def spoil_stored_events(tmp_path) -> None:
     ("sql", "columns", "narrowed"),
     [
         ("FROM market_payment_tokens SELECT token", ["token"], 2),
-        ("SELECT contract_id, account FROM token_balances", ["contract_id"], 1),
+        ("SELECT contract_id, account FROM token_balances", ["contract_id", "account"], 1),
         ("SELECT left(member, 1) head, count(*) n FROM dao_member_left GROUP BY 1", ["head"], 1),
         ("SELECT member, rank() OVER (ORDER BY log_id) place FROM dao_member_left", [], 0),
         ("SELECT member FROM dao_member_left ORDER BY log_id LIMIT 3", [], 0),
@@ -128,6 +129,99 @@ def test_wrong_keys_and_folders_are_refused(emit, subscribe):
             subscribe(name, key)
 
 
+def moved(sender: str | None, receiver: str | None, amount, **more) -> dict:
+    return {"from_addr": sender, "to_addr": receiver, "amount": amount, **more}
+
+
+def at_heights(heights, **values) -> list[dict]:
+    return [{"indexer_block_height": height, **values} for height in heights]
+
+
+SWAP = {"asset_in": "gold", "asset_out": "tin", "amount_in": 3, "amount_out": 2}
+TRANSFERS = [
+    {"token_transfer": [moved("", "ann", HUGE)] * 2 + [moved("", "bo", 5), moved("", "di", 1)]},
+    {"token_transfer": [moved("ann", "", HUGE), moved("bo", "cy", 5), moved(None, "cy", None)]},
+]
+
+# For each view, events in two waves. The second has late ones, and brings a huge sum back in range.
+WAVES = {
+    "token_balances": TRANSFERS,
+    "token_supply": TRANSFERS,
+    "bridge_balances": [
+        {"bridge_deposit": [{"recipient": "ann", "amount": 7}, {"recipient": "di", "amount": 1}]},
+        {"bridge_transfer": [moved("ann", "bo", 7)], "bridge_unmap": [moved("bo", "x", None)]},
+    ],
+    "bridge_stats": [{}, {"bridge_deposit": [{"amount": 4}], "bridge_fee": [{"chain_fee": 1}]}],
+    "pool_liquidity": [
+        {"pool_swap": [SWAP], "pool_add": [{"amount0": 9}, {"indexer_contract_id": "other"}]},
+        {"pool_init": [{"asset0": "gold", "asset1": "tin"}] * 2},
+    ],
+    "pool_recent_swaps": [
+        {"pool_swap": at_heights([*range(10, 70)] * 2, **SWAP)},
+        {"pool_swap": at_heights([1, 40, 90])},
+    ],
+    "bridge_recent_deposits": [
+        {"bridge_deposit": at_heights(range(10, 70), amount=1)},
+        {"bridge_deposit": at_heights([1, 40, 90])},
+    ],
+    "lottery_recent_activity": [
+        {"lottery_joined": at_heights([5, 7], tickets=2)},
+        {"lottery_payout": at_heights([6], amount=3)},
+    ],
+}
+
+
+@pytest.mark.parametrize("name", sorted(SUMMARY_VIEWS.keys() - {"ingest_health"}))
+def test_a_summary_equals_its_batch_form_without_reading_history(
+    store, rules, emit, subscribe, tmp_path, name
+):
+    for wave in WAVES[name]:
+        earlier = [*tmp_path.glob("store/*/*/*/*.parquet")]
+        for table, events in wave.items():
+            emit(table, *events)
+        batch = VIEWS[name](store_catalog(store, rules))
+        expected = batch.dtypes, rows_of(batch)
+        # The damage is made up for the test: reading these files again would fail.
+        for file in earlier:
+            file.write_bytes(b"unreadable")
+        view = subscribe(name)
+        assert view.advance() and (view.read().dtypes, rows_of(view.read())) == expected
+    assert not (tmp_path / "view" / "events").exists()
+
+
+def test_health_follows_the_raw_logs_without_reading_them_again(spark, store, subscribe, tmp_path):
+    view = subscribe("ingest_health")
+    for logs in ([], [(1, 20, "a"), (2, 30, "b")], [(3, 10, "a")]):
+        rows = [raw_log(*log, "text") for log in logs]
+        store.append(RAW_LOGS, frame(spark, ddl(store.columns(RAW_LOGS)), rows))
+        view.advance()
+        spoil_stored_events(tmp_path)
+    figures = rows_of(view.read(), "latest_block_height", "tracked_contracts", "total_logs")
+    assert figures == [(30, 2, 3)] and view.advance() == 0
+
+
+def test_a_view_of_balances_keeps_no_slice_for_mints_and_burns(emit, subscribe, spark, tmp_path):
+    sql = {"rich": "SELECT * FROM token_balances WHERE balance >= 5"}
+    view = subscribe("rich", ["contract_id", "account"], sql)
+    for transfers in ([moved("", "ann", 9), moved("", "di", 5)], [moved("ann", "bo", 6)]):
+        emit("token_transfer", *transfers)
+        view.advance()
+        spoil_stored_events(tmp_path)
+    emit("token_transfer", moved("", None, 1))
+    assert view.advance() == 0
+    assert rows_of(view.read(), "account", "balance") == [("bo", 6), ("di", 5)]
+    assert Results(spark, str(tmp_path / "view")).read("events").count() == 4
+
+
+def test_a_repair_takes_the_last_rows_of_a_key_out_of_trailing_totals(store, emit, subscribe):
+    emit("pool_swap", SWAP, {**SWAP, "indexer_contract_id": "gone"})
+    view = subscribe("pool_volume")
+    view.advance(CLOCK)
+    store.update("pool_swap", store.read_ids("pool_swap", 2, 2), delete_if="true")
+    view.advance(CLOCK)
+    assert {*rows_of(view.read(), "pool_contract")} == {("c",)}
+
+
 def ago(hours: float, **values) -> dict:
     return {"indexer_ts": CLOCK - timedelta(hours=hours), **values}
 

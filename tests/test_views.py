@@ -93,6 +93,13 @@ def test_reading_one_listing_filters_the_scans_on_both_sides(stored, settings):
     assert len(pushed) == 4 and all("EqualTo(listing_id,5)" in filters for filters in pushed)
 
 
+def test_reading_one_wallet_filters_the_scans_of_credits_and_debits(stored, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"})
+    plan = final_plan(VIEWS["token_balances"](stored).where("account = 'ann'"))
+    credits, debits = re.findall(r"PushedFilters: .*", plan)
+    assert "EqualTo(to_addr,ann)" in credits and "EqualTo(from_addr,ann)" in debits
+
+
 @pytest.mark.parametrize("name", ["token_overview", "nft_overview"])
 def test_an_overview_sums_transfers_without_sorting_them(stored, name):
     sums = re.findall(r"(\w+)Aggregate\(.*sum\(", final_plan(VIEWS[name](stored)))
