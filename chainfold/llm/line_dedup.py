@@ -38,10 +38,10 @@ def remove_repeated_chunks(
     line; a chunk that one document repeats is removed too. Lines end at ``\\n``, and blank ones at
     the ends of a repeat are kept.
 
-    A copy of a text always goes. A passage inside other text goes if it holds a whole chunk, which
-    most of eight lines do and none of five. ``exhaustive`` finds those too, for a shuffled row per
-    line instead of per chunk: it also cuts wherever a repeat starts or stops, so that all lines go
-    that lie in a window that came before.
+    A copy of a text of several lines always goes. A passage inside other text goes if it holds a
+    whole chunk: few of two lines do, half of five lines and nine in ten of eight. ``exhaustive``
+    finds all, for a shuffled row per line instead of per chunk: it also cuts wherever a repeat
+    starts or stops, so that all lines go that lie in a window that came before.
 
     Every row is returned, with its ``text`` cleaned, ``n_removed_lines`` and the ``removed_chunks``
     (``first_line`` from 0 in the original, ``n_lines``), which can overlap. A text that loses all

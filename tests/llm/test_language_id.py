@@ -2,8 +2,11 @@
 
 import math
 import re
+import zlib
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from chainfold.llm import language_id
@@ -38,6 +41,17 @@ def test_the_job_is_accurate_on_held_out_documents(spark, sample, sample_rows):
     assert len(held_out) > 200 and sum(held_out) >= 0.98 * len(held_out)
 
 
+def test_the_job_never_reads_the_language_of_held_out_documents(spark, sample_rows, tmp_path):
+    held = {row["doc_id"]: zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2 for row in sample_rows}
+    # Only held-out rows get this made-up language, so a model that saw them would predict it.
+    hidden = {"lang": "hidden", "text": prose(1, 100, CYRILLIC)}
+    rows = [row | hidden if held[row["doc_id"]] else row for row in sample_rows]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    found = rows_of(predicted_languages(spark, str(tmp_path)), "doc_id", "held_out", "lang_pred")
+    assert {doc_id: held_out for doc_id, held_out, _ in found} == held
+    assert "hidden" not in {language for *_, language in found}
+
+
 def test_scores_equal_naive_bayes_on_plain_ngrams(spark):
     examples = [("x", "Abba, dab!"), ("x", "cab"), ("y", "dad cad  bad")]
     counts = {name: Counter() for name in "xy"}
