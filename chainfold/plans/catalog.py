@@ -8,9 +8,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from chainfold.functions.times import moment
 from chainfold.operators.spans import Trailing
 from chainfold.operators.summaries import Summary
 from chainfold.plans.events import EventSource, StoredEvents, TablesFrom, as_events
+from chainfold.plans.timings import Timing
 from chainfold.rules import RuleSet
 from chainfold.storage.store import Store
 
@@ -27,7 +29,8 @@ class Catalog:
 
     ``table`` reads the indexer's other tables by name. ``nft_since`` hides NFT collections that
     were initialised earlier. ``stored_names`` says which event tables ``table`` also offers in
-    stored form. ``resolver`` decides what a view gets when it calls another one.
+    stored form. ``resolver`` decides what a view gets when it calls another one. A catalog with
+    ``timings`` only serves to collect there how views depend on the time.
     """
 
     source: EventSource
@@ -36,12 +39,20 @@ class Catalog:
     nft_since: datetime | None = None
     stored_names: Mapping[str, str] = field(default_factory=dict)
     resolver: Callable[[View, "Catalog"], DataFrame] | None = None
+    timings: set[Timing] | None = None
 
     @property
     def rules(self) -> RuleSet:
         """The rules that define the event tables."""
         return self.source.rules
 
+    def now(self, timing: Timing) -> str:
+        """The time as SQL, for a view that depends on it only as the ``timing`` says."""
+        if self.timings is None:
+            return moment(self.as_of)
+        self.timings.add(timing)
+        return "CAST(NULL AS timestamp)"
+
     def events(self, *tables: str) -> DataFrame:
         """The events of one or more tables, told apart by ``event_table``."""
         return self.source.stack(*tables)

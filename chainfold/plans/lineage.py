@@ -93,10 +93,13 @@ def trace(store: Store, view: Callable[[Reader], DataFrame], key: Sequence[str]
     reached = max(reach.values(), key=len, default=set())
     columns = [name for name in tried if reached and reach[name] == reached]
     hashes = {t: [[scan[name] for name in columns] for scan in scans[t]] for t in sorted(reached)}
+    return Lineage(rows.schema, sorted(scans), columns, hashes, dict(guards), reads_clock(rows))
 
-    patterns = getattr(store.spark._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
-    reads_clock = execution.analyzed().containsPattern(patterns.CURRENT_LIKE())
-    return Lineage(rows.schema, sorted(scans), columns, hashes, dict(guards), reads_clock)
+
+def reads_clock(rows: DataFrame) -> bool:
+    """Whether a query asks for the current time or date."""
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return rows._jdf.queryExecution().analyzed().containsPattern(patterns.CURRENT_LIKE())
 
 
 def _slice(hashes: Sequence[str]) -> str:

@@ -1,6 +1,7 @@
 """Any view of a store, kept current at a cost that follows what is new, with a feed of changes."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from threading import Lock
@@ -12,7 +13,8 @@ from chainfold.functions.sql import as_utc, quoted
 from chainfold.operators.grouping import aggregate
 from chainfold.plans.catalog import SUMMARY_VIEWS, TRAILING_VIEWS, Catalog, store_catalog
 from chainfold.plans.events import TablesFrom
-from chainfold.plans.lineage import Reader, trace
+from chainfold.plans.lineage import Reader, reads_clock, trace
+from chainfold.plans.timings import Timing
 from chainfold.plans.user_views import InvalidView, define_views, mentioned
 from chainfold.rules import RuleSet
 from chainfold.session import run_together, sibling_session
@@ -20,6 +22,7 @@ from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import Store
 from chainfold.storage.tiers import PLACE, TieredTable, commit_tiers
+from chainfold.streaming.alarms import Alarms
 from chainfold.streaming.queries import for_each_trigger
 from chainfold.streaming.upkeep import (
     Recomputed,
@@ -40,8 +43,9 @@ class ViewSubscription:
     A step takes the rows that were committed since the last one. Balances, reserves and lists of
     the newest events merge them into a summary. Totals over trailing spans add them and expire old
     events by timers. Any other view is run on the slices that they can affect, which its
-    ``lineage`` tells. The whole view is computed only at first, after a repair has changed stored
-    rows, and for rows or times whose effect the lineage cannot narrow down.
+    ``lineage`` tells, and on those whose deadline has come. The whole view is computed only at
+    first, after a repair has changed stored rows, and for rows or times whose effect the lineage
+    cannot narrow down.
 
     Rows, changes and progress are committed together, so a stop neither skips nor repeats a change.
     A ``key`` tells the view's rows apart; without one, a changed row is a delete and an insert.
@@ -67,6 +71,7 @@ class ViewSubscription:
         self._store.ensure_tables(rules.tables)
         self._folder, self._published, self._turn = folder, Results(store.spark, folder), Lock()
         self.lineage = trace(self._store, partial(self._view, now=None), key)
+        self._timings = self._declared_timings() if self.lineage.reads_clock else []
         if not {*key} <= {*self.lineage.schema.names}:
             raise InvalidView(view, f"it lacks a column of the key {self._key}")
         columns = self.lineage.schema.simpleString()
@@ -107,7 +112,7 @@ class ViewSubscription:
     def advance(self, now: datetime | None = None) -> int:
         """Catch up with the store, at the given or the current time; returns the changes' number.
 
-        If neither can have changed the view, no job runs and no step is counted.
+        If neither can have changed the view, nothing is written and no step is counted.
         """
         with self._turn, Scratch(self._store.spark) as scratch:
             store, results = self._store.snapshot(), self._results
@@ -115,16 +120,17 @@ class ViewSubscription:
             shapes = {t: [store.corrections(t), len(store.columns(t))] for t in tables}
             method = [self._name in SUMMARY_VIEWS, self.lineage.hashes, self.lineage.guards]
             progress = {
-                "basis": [shapes, self._sql, method, str(self._nft_since)],
+                "basis": [shapes, self._sql, method, str(self._timings), str(self._nft_since)],
                 "cursors": {table: store.last_id(table) for table in tables},
                 "time": as_utc(now or datetime.now(UTC)).isoformat(),
             }
             step = self._step(store, results.progress, progress)
-            time_matters = self.lineage.reads_clock and step.then != step.now
-            if step.then and not step.arrivals and not time_matters:
+            alarms = Alarms(self._timings, self.lineage, results, step.then, step.now)
+            if not step.arrivals and not alarms.rang:
                 return 0
 
-            current, rows, number = self._recompute(step, scratch), _rows(results), self.steps + 1
+            current = self._recompute(step, alarms, scratch)
+            rows, number = _rows(results), self.steps + 1
             both = current.rows.selectExpr("*", "1L AS copies")
             if rows.parts:
                 old = rows.read() if current.slices is None else rows.at(current.slices)
@@ -144,7 +150,13 @@ class ViewSubscription:
         grown = {t: last for t, last in before["cursors"].items() if last < after["cursors"][t]}
         return Step(store, {t: store.read_ids(t, last + 1) for t, last in grown.items()}, then, now)
 
-    def _recompute(self, step: Step, scratch: Scratch) -> Recomputed:
+    def _declared_timings(self) -> list[Timing] | None:
+        """How the view depends on the time; None if it also reads the clock without saying how."""
+        timings: set[Timing] = set()
+        rows = self._view(partial(self._store.read, around={}), None, timings)
+        return None if reads_clock(rows) else sorted(timings, key=repr)
+
+    def _recompute(self, step: Step, alarms: Alarms, scratch: Scratch) -> Recomputed:
         if not self._sql and self._name in TRAILING_VIEWS:
             totals = TRAILING_VIEWS[self._name](self._catalog(step.arrived, step.now))
             return expiring_totals(totals, step, self._results, scratch)
@@ -152,15 +164,18 @@ class ViewSubscription:
             arrived = SUMMARY_VIEWS[self._name](self._catalog(step.arrived, step.now))
             return merged_summary(arrived, step, self._results)
         view = partial(self._view, now=step.now)
-        return changed_slices(view, self.lineage, step, self._results, scratch)
+        return changed_slices(view, self.lineage, step, alarms, self._results, scratch)
 
     def _catalog(self, read: Reader, now: datetime | None) -> Catalog:
         return store_catalog(TablesFrom(read), self._rules, now, self._nft_since)
 
-    def _view(self, read: Reader, now: datetime | None) -> DataFrame:
+    def _view(
+        self, read: Reader, now: datetime | None, timings: set[Timing] | None = None
+    ) -> DataFrame:
+        catalog = replace(self._catalog(read, now), timings=timings)
         if not self._sql:
-            return VIEWS[self._name](self._catalog(read, now))
-        define_views(self._store.spark, self._catalog(read, now), self._sql)
+            return VIEWS[self._name](catalog)
+        define_views(self._store.spark, catalog, self._sql)
         return self._store.spark.table(quoted(self._name))
 
     def _paired(self, differences: DataFrame, step: int) -> DataFrame:

@@ -19,6 +19,7 @@ from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import Store
 from chainfold.storage.tiers import PLACE, TieredTable
+from chainfold.streaming.alarms import Alarms
 
 
 @dataclass(frozen=True)
@@ -55,26 +56,29 @@ def changed_slices(
     view: Callable[[Reader], DataFrame],
     lineage: Lineage,
     step: Step,
+    alarms: Alarms,
     results: Results,
     scratch: Scratch,
 ) -> Recomputed:
-    """Run any view on only the events of the slices that new rows fall into.
+    """Run any view on only the events of the slices that new rows or ``alarms`` fall into.
 
     The store is laid out by height, so a copy of the view's events is kept by slice.
     """
-    events, kept, slices = TieredTable(results, "events"), [], None
+    events, kept = TieredTable(results, "events"), alarms.wind(step.arrivals)
+    touched = [] if alarms.slices is None else [alarms.slices]
     if step.then is None:
         events.clear()
     if lineage.hashes.keys() & step.arrivals.keys():
         arrivals = (lineage.sliced(table, step.arrived(table), PLACE) for table in lineage.hashes)
-        slices, kept = results.read_part(events.add(stack_rows(*arrivals))).select(PLACE), [events]
+        touched.append(results.read_part(events.add(stack_rows(*arrivals))).select(PLACE))
+        kept.append(events)
 
     def packed(read: Reader) -> DataFrame:
         return view(read).selectExpr(f"{lineage.slice_of_view} AS {PLACE}", "struct(*) AS row")
 
-    unbounded = step.then is None or lineage.reads_clock and step.then != step.now
-    if unbounded or step.arrivals.keys() - lineage.hashes.keys():
+    if alarms.everything or step.arrivals.keys() - lineage.hashes.keys():
         return Recomputed(packed(step.store.read), None, kept)
+    slices = stack_rows(*touched)
     nearby = scratch.stage(events.at(slices))
 
     def read(table: str) -> DataFrame:

@@ -7,7 +7,6 @@ creations and executions, or per creation if it was never executed.
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import rounded_ratio
-from chainfold.functions.times import moment
 from chainfold.operators.grouping import (
     aggregate,
     among,
@@ -22,6 +21,7 @@ from chainfold.operators.grouping import (
 from chainfold.operators.joins import fan_out, lookup, with_facts
 from chainfold.operators.summaries import Summary, newest_events
 from chainfold.plans.catalog import Catalog, summary_view, view
+from chainfold.plans.timings import Deadlines
 from chainfold.views.common import event_type, lifecycle
 
 RECENT_EVENTS = 100
@@ -36,7 +36,7 @@ _DEDUCTIONS = ("burned", "donated")
 
 def _now(catalog: Catalog) -> str:
     """The catalog's time in epoch seconds, as deadlines are."""
-    return f"(unix_micros({moment(catalog.as_of)}) / 1000000BD)"
+    return f"(unix_micros({catalog.now(Deadlines(_CREATED, 'deadline'))}) / 1000000BD)"
 
 
 def _states(catalog: Catalog) -> DataFrame:

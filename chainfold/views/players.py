@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import rounded_ratio
-from chainfold.functions.times import moment
 from chainfold.operators.grouping import aggregate, among, stack_rows
 from chainfold.operators.joins import lookup, with_facts
 from chainfold.plans.catalog import Catalog, view
+from chainfold.plans.timings import Periods
 from chainfold.views.games import ENDINGS
 
 _TABLES = ("game_created", "game_joined", *ENDINGS)
@@ -99,6 +99,6 @@ def player_stats_by_type(catalog: Catalog) -> DataFrame:
 @view
 def player_season_stats(catalog: Catalog) -> DataFrame:
     """Wins, draws and losses per player and game type in the current quarter."""
-    today = f"date_from_unix_date(int(unix_seconds({moment(catalog.as_of)}) div 86400))"
+    today = f"date_from_unix_date(int(unix_seconds({catalog.now(Periods(months=3))}) div 86400))"
     quarter = f"make_timestamp(year({today}), 3 * quarter({today}) - 2, 1, 0, 0, 0, 'UTC')"
     return _leaderboard(_results(catalog, f"ts >= {quarter}").where("result IS NOT NULL"))

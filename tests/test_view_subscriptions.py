@@ -256,3 +256,59 @@ def test_expiry_reads_no_stored_event_and_lets_old_timers_go(emit, subscribe, sp
     changes = rows_of(view.changes(after=2), "span", "change", "old.total", "new.total")
     assert changes == [("24h", "delete", 10, None), ("30d", "update", 13, 10)]
     assert Results(spark, str(tmp_path / "view")).read("timers").count() == 1
+
+
+def lottery(number: int, hours_left: float | None) -> dict:
+    deadline = hours_left and int(CLOCK.timestamp() + 3600 * hours_left)
+    return {"lottery_id": number, "creator": "ann", "deadline": deadline}
+
+
+def test_only_a_lottery_whose_deadline_has_come_is_recomputed(emit, subscribe, tmp_path):
+    def advance(**later: int) -> ViewSubscription:
+        view = subscribe("lottery_state", ["lottery_id"])
+        view.advance(CLOCK + timedelta(**later))
+        spoil_stored_events(tmp_path)
+        return view
+
+    emit("lottery_created", lottery(1, -1), lottery(2, 2), lottery(3, 50), lottery(4, None))
+    assert advance().steps == advance(hours=1).steps == 1
+    emit("lottery_created", lottery(5, 3))
+    advance(hours=2)
+    changes = advance(hours=4).changes(after=1)
+    assert rows_of(changes, "step", "lottery_id", "new.is_active", "new.is_closed") == [
+        (2, 2, False, False),
+        (2, 5, True, False),
+        (3, 2, False, True),
+        (3, 5, False, True),
+    ]
+
+
+def test_a_total_is_recomputed_at_deadlines_and_when_time_goes_back(emit, subscribe):
+    emit("lottery_created", lottery(1, 2), lottery(2, 50))
+    view, seen = subscribe("lottery_global_stats"), []
+    for hours in (0, 1, 3, 4, 1):
+        view.advance(CLOCK + timedelta(hours=hours))
+        seen.append((view.steps, view.read().first()["active_lotteries"]))
+    assert seen == [(1, 2), (1, 2), (2, 1), (2, 1), (3, 2)]
+
+
+@pytest.mark.parametrize(
+    ("condition", "steps", "rows"),
+    [("true", 1, [(1,)]), ("deadline < unix_seconds(current_timestamp()) - 1e10", 2, [])],
+)
+def test_a_users_view_rests_unless_it_reads_the_clock(emit, subscribe, condition, steps, rows):
+    emit("lottery_created", lottery(1, 50))
+    sql = {"mine": f"SELECT lottery_id FROM lotteries_active WHERE {condition}"}
+    view = subscribe("mine", sql=sql)
+    for hours in (0, 1):
+        view.advance(CLOCK + timedelta(hours=hours))
+    assert (view.steps, rows_of(view.read())) == (steps, rows)
+
+
+def test_a_season_rests_until_its_quarter_ends(emit, subscribe):
+    emit("game_created", {"game_id": 1, "game_type": 1, "actor": "ann"})
+    emit("game_won", {"game_id": 1, "winner": "ann"})
+    view = subscribe("player_season_stats")
+    times = (timedelta(0), timedelta(days=90, microseconds=-1), timedelta(days=90))
+    assert [view.advance(CLOCK + later) for later in times] == [1, 0, 1]
+    assert view.steps == 2 and view.read().isEmpty()
