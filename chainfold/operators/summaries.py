@@ -1,12 +1,14 @@
 """Views that need only a summary of their events, into which new events can be merged."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import Wide
 from chainfold.operators.grouping import aggregate
+from chainfold.operators.joins import matching
 from chainfold.operators.reads import most_recent
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -18,17 +20,27 @@ class Summary:
 
     ``merge`` turns the rows for several sets of events, in any order, into those for all of them.
     The ``keys`` are columns of both the rows and the view, and rows with different keys do not
-    affect each other.
+    affect each other. If some keys are ``admitted``, the view shows no others.
     """
 
     rows: DataFrame
     merge: Transform
     present: Transform
     keys: Sequence[str] = ()
+    admitted: DataFrame | None = None
+
+    def only(self, admitted: DataFrame) -> Self:
+        """The summary for a view of only the rows that have these values in some of their keys.
+
+        The other rows stay in it, because a later event can still admit them.
+        """
+        return replace(self, admitted=admitted)
 
     def view(self) -> DataFrame:
         """The view of just these events."""
-        return self.present(self.rows)
+        if self.admitted is None:
+            return self.present(self.rows)
+        return self.present(matching(self.rows, self.admitted, self.admitted.columns))
 
 
 def adding_up(group: Sequence[str], greatest: Sequence[str] = ()) -> Transform:
@@ -48,25 +60,21 @@ def wide_sums(amounts: Mapping[str, str]) -> list[str]:
 
 
 def totals(
-    events: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    amount: str,
-    empty: str = "0",
-    only_positive: bool = False,
+    events: DataFrame, keys: Sequence[str], positive: str | None = None, **amounts: str
 ) -> Summary:
-    """The exact sum of an ``amount`` per key, under a ``name``; ``empty`` if all amounts are null.
+    """The exact sums of named amounts per key, 0 without any; only where one is ``positive``.
 
     A sum that does not fit shows as null. It is kept whole, so later events can bring it back.
     """
-    total = Wide.column(name)
+    shown = [*keys, *(f"{Wide.column(name).amount()} AS {name}" for name in amounts)]
+    wanted = Wide.column(positive).is_positive if positive else "true"
+    sums = aggregate(events, keys, *wide_sums(amounts))
+    return Summary(sums, adding_up(keys), lambda rows: rows.where(wanted).selectExpr(*shown), keys)
 
-    def present(sums: DataFrame) -> DataFrame:
-        shown = sums.where(total.is_positive) if only_positive else sums
-        return shown.selectExpr(*keys, f"{total.amount(empty)} AS {name}")
 
-    sums = aggregate(events, keys, *wide_sums({name: amount}))
-    return Summary(sums, adding_up(keys), present, keys)
+def feed(rows: DataFrame, keys: Sequence[str]) -> Summary:
+    """Rows of which each comes from one event alone, and so never changes."""
+    return Summary(rows, lambda some: some, lambda some: some, keys)
 
 
 def newest_events(events: DataFrame, count: int, *columns: str) -> Summary:

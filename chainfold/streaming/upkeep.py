@@ -1,7 +1,7 @@
 """Three ways to find the current rows of the part of a view that a step can have changed."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -94,19 +94,29 @@ def merged_summary(arrived: Summary, step: Step, results: Results) -> Recomputed
     """Merge the summary of the new events into the kept one, and present the keys that they have.
 
     No earlier event is kept or read, so a key with a long history costs no more than a new one.
+    Only a step that admits keys scans the whole summary, for the rows that were hidden till then.
     """
     place = f"xxhash64({', '.join(['0', *arrived.keys])}) AS {PLACE}"
 
     def merge(rows: DataFrame) -> DataFrame:
         return arrived.merge(rows.drop(PLACE)).selectExpr("*", place)
 
-    summary = TieredTable(results, "summary", merge)
+    summary, admitted = TieredTable(results, "summary", merge), TieredTable(results, "admitted")
     if step.then is None:
         summary.clear()
-    added = summary.add(merge(arrived.rows))
-    slices = results.read_part(added).select(PLACE) if step.then and arrived.keys else None
-    rows = arrived.present((summary.read() if slices is None else summary.at(slices)).drop(PLACE))
-    return Recomputed(rows.selectExpr(place, "struct(*) AS row"), slices, [summary])
+        admitted.clear()
+    touched = results.read_part(summary.add(merge(arrived.rows))).select(PLACE)
+    current, kept = arrived, [summary]
+    if arrived.admitted is not None:
+        if (new := admitted.add(arrived.admitted.distinct())).measures["count"]:
+            hidden = matching(summary.read(), results.read_part(new), new.schema.names)
+            touched = touched.union(hidden.select(PLACE))
+        current, kept = arrived.only(admitted.read()), [summary, admitted]
+
+    slices = touched if step.then and arrived.keys else None
+    rows = summary.read() if slices is None else summary.at(slices)
+    view = replace(current, rows=rows.drop(PLACE)).view()
+    return Recomputed(view.selectExpr(place, "struct(*) AS row"), slices, kept)
 
 
 def expiring_totals(totals: Trailing, step: Step, results: Results, scratch: Scratch) -> Recomputed:

@@ -69,4 +69,4 @@ def bridge_balances(catalog: Catalog) -> Summary:
         ),
     )
     legs = transfer_legs(movements).where(f"account <> {literal(issuer(catalog.rules))}")
-    return totals(legs, ["account"], "balance", "amount")
+    return totals(legs, ["account"], balance="amount")

@@ -6,14 +6,16 @@ from chainfold.functions.documents import marked_elements, unmarked, with_docume
 from chainfold.functions.numbers import to_amount
 from chainfold.functions.sql import literal
 from chainfold.functions.text import trimmed
-from chainfold.operators.balances import BURNED, MINTED, SUPPLY, holdings, net_balances
+from chainfold.operators.balances import BURNED, MINTED, SUPPLY_CHANGE, transfer_legs
 from chainfold.operators.grouping import aggregate, among
 from chainfold.operators.joins import lookup, matching
-from chainfold.plans.catalog import Catalog, view
+from chainfold.operators.summaries import Summary, feed, totals
+from chainfold.plans.catalog import Catalog, summary_view, view
 from chainfold.views.common import control_tables, is_paused, latest_owner, overview
 
 TRANSFER_TABLES = ("nft_single", "nft_batch")
 
+_EVENT = ("contract_id", "log_id")
 _TOKEN = ("contract_id", "token_id")
 _COLLECTION_TOTALS = {
     "token_count": "count(DISTINCT token_id)",
@@ -46,10 +48,15 @@ def itemized(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_collections(catalog: Catalog, *tables: str) -> tuple[DataFrame, DataFrame]:
+    """The events of all collections, and the ``contract_id`` of those in the registry."""
+    catalog = catalog.sharing("nft_init", *tables)
+    return catalog.events(*tables), nft_registry(catalog).select("contract_id")
+
+
 def _shown(catalog: Catalog, *tables: str) -> DataFrame:
     """The events of the collections in the registry."""
-    catalog = catalog.sharing("nft_init", *tables)
-    return matching(catalog.events(*tables), nft_registry(catalog), ["contract_id"])
+    return matching(*_with_collections(catalog, *tables), ["contract_id"])
 
 
 @view
@@ -64,24 +71,28 @@ def nft_registry(catalog: Catalog) -> DataFrame:
     )
 
 
-@view
-def nft_transfers(catalog: Catalog) -> DataFrame:
+@summary_view
+def nft_transfers(catalog: Catalog) -> Summary:
     """One row per token moved, whether on its own or in a batch."""
-    return itemized(_shown(catalog, *TRANSFER_TABLES)).selectExpr(
+    events, collections = _with_collections(catalog, *TRANSFER_TABLES)
+    moves = itemized(events).selectExpr(
         "log_id", "item_pos", "contract_id", "operator", "from_addr", "to_addr", "token_id",
         "amount", "block_height", "ts", "tx_hash",
     )
+    return feed(moves, _EVENT).only(collections)
 
 
-@view
-def nft_template_tokens(catalog: Catalog) -> DataFrame:
+@summary_view
+def nft_template_tokens(catalog: Catalog) -> Summary:
     """Each token minted from a template with that template, which is its own item 0."""
-    mints = with_document(_shown(catalog, "nft_template_mint"), "copy_ids", "copies")
+    events, collections = _with_collections(catalog, "nft_template_mint")
+    mints = with_document(events, "copy_ids", "copies")
     copies = f"transform({marked_elements('copies')}, item -> {unmarked('item')})"
     tokens = f"concat(array(template_id), coalesce({copies}, array()))"
-    return mints.selectExpr("*", f"posexplode({tokens}) AS (item_pos, token_id)").selectExpr(
+    minted = mints.selectExpr("*", f"posexplode({tokens}) AS (item_pos, token_id)").selectExpr(
         "log_id", "item_pos", "contract_id", "template_id", "token_id", "block_height", "ts"
     )
+    return feed(minted, _EVENT).only(collections)
 
 
 @view
@@ -96,25 +107,29 @@ def nft_token_info(catalog: Catalog) -> DataFrame:
     )
 
 
-@view
-def nft_balances(catalog: Catalog) -> DataFrame:
+@summary_view
+def nft_balances(catalog: Catalog) -> Summary:
     """Who holds a positive number of copies of each token."""
-    balances = holdings(net_balances(nft_transfers(catalog), _TOKEN))
-    return balances.selectExpr("contract_id", "account", "token_id", "balance")
+    events, collections = _with_collections(catalog, *TRANSFER_TABLES)
+    legs = transfer_legs(itemized(events), _TOKEN).where("account <> ''")
+    keys = ["contract_id", "account", "token_id"]
+    return totals(legs, keys, positive="balance", balance="amount").only(collections)
 
 
-@view
-def nft_token_supply(catalog: Catalog) -> DataFrame:
+@summary_view
+def nft_token_supply(catalog: Catalog) -> Summary:
     """The circulating and the minted copies of each token that was ever moved."""
-    supply = f"{SUPPLY} AS current_supply"
-    return aggregate(nft_transfers(catalog), _TOKEN, supply, f"{MINTED} AS total_minted")
+    events, collections = _with_collections(catalog, *TRANSFER_TABLES)
+    minted = "if(from_addr = '', amount, NULL)"
+    supplies = totals(itemized(events), _TOKEN, current_supply=SUPPLY_CHANGE, total_minted=minted)
+    return supplies.only(collections)
 
 
 @view
 def nft_token_count(catalog: Catalog) -> DataFrame:
     """Per collection with transfers, its distinct tokens and its minted and burned copies."""
-    totals = (f"{value} AS {name}" for name, value in _COLLECTION_TOTALS.items())
-    return aggregate(nft_transfers(catalog), ["contract_id"], *totals)
+    figures = (f"{value} AS {name}" for name, value in _COLLECTION_TOTALS.items())
+    return aggregate(nft_transfers(catalog), ["contract_id"], *figures)
 
 
 @view

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import Wide, negated
-from chainfold.operators.grouping import aggregate, among, exact_total, latest, signed_total
+from chainfold.operators.grouping import aggregate, among, latest, signed_total
 from chainfold.operators.spans import Trailing
-from chainfold.operators.summaries import Summary, adding_up, newest_events
+from chainfold.operators.summaries import Summary, adding_up, newest_events, wide_sums
 from chainfold.plans.catalog import Catalog, summary_view, trailing_view, view
 
 RECENT_SWAPS = 100
@@ -137,22 +137,28 @@ def pool_fees_by_asset(catalog: Catalog) -> Trailing:
     return Trailing(fees, ["pool_contract", "asset"], amounts)
 
 
-@view
-def pool_stabilizer_stats(catalog: Catalog) -> DataFrame:
+@summary_view
+def pool_stabilizer_stats(catalog: Catalog) -> Summary:
     """What each pool paid to the network, with its latest fee multiplier and ratio."""
     paid = ("node_bucket", "node_share", "network_credit")
     pools = aggregate(
         catalog.as_stored("pool_fee").where("contract_id IS NOT NULL"),
         [_POOL],
-        *(f"{exact_total(name, 'node_bucket IS NOT NULL')} AS {name}_total" for name in paid),
+        *wide_sums({name: f"nvl2(node_bucket, {name}, NULL)" for name in paid}),
         "count(node_bucket) AS payments",
         f"{latest('multiplier_bps', 's_bps', where='multiplier_bps IS NOT NULL')} AS newest",
     )
-    return pools.where("payments > 0 AND newest IS NOT NULL").selectExpr(
-        "* EXCEPT (payments, newest)",
-        "newest.multiplier_bps AS last_multiplier_bps",
-        "newest.s_bps AS last_s_bps",
-    )
+
+    def present(rows: DataFrame) -> DataFrame:
+        return rows.where("payments > 0 AND newest IS NOT NULL").selectExpr(
+            "pool_contract",
+            *(f"{Wide.column(name).amount()} AS {name}_total" for name in paid),
+            "newest.multiplier_bps AS last_multiplier_bps",
+            "newest.s_bps AS last_s_bps",
+        )
+
+    keys = ["pool_contract"]
+    return Summary(pools, adding_up(keys, greatest=["newest"]), present, keys)
 
 
 @summary_view

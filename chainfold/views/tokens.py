@@ -31,14 +31,14 @@ def token_balances(catalog: Catalog) -> Summary:
     """Who holds a positive amount of each token; the balance is null if it is too large."""
     transfers, apart = catalog.events("token_transfer"), catalog.source.is_columnar
     legs = transfer_legs(transfers, ["contract_id"], apart).where("account <> ''")
-    return totals(legs, ["contract_id", "account"], "balance", "amount", only_positive=True)
+    return totals(legs, ["contract_id", "account"], positive="balance", balance="amount")
 
 
 @summary_view
 def token_supply(catalog: Catalog) -> Summary:
     """What was minted and not burned of each token that has transfers."""
     transfers = catalog.events("token_transfer")
-    return totals(transfers, ["contract_id"], "current_supply", SUPPLY_CHANGE)
+    return totals(transfers, ["contract_id"], current_supply=SUPPLY_CHANGE)
 
 
 @view

@@ -143,10 +143,33 @@ TRANSFERS = [
     {"token_transfer": [moved("ann", "", HUGE), moved("bo", "cy", 5), moved(None, "cy", None)]},
 ]
 
+# The collection "late" moves tokens before its initialisation is stored, and "never" has none.
+LATE, NEVER = ({"indexer_contract_id": name} for name in ("late", "never"))
+COLLECTIONS = [
+    {
+        "nft_init": [{}],
+        "nft_single": [moved("", "ann", 3, token_id="1", **where) for where in ({}, LATE, NEVER)],
+        "nft_template_mint": [{"template_id": "1", **where} for where in ({}, LATE, NEVER)],
+    },
+    {
+        "nft_init": [LATE, LATE],
+        "nft_batch": [{"from_addr": "ann", "to_addr": "bo", "ids": '["1",2]', "amounts": "[3,1]"}],
+        "nft_template_mint": [{"template_id": "2", "copy_ids": '["3"]'}],
+    },
+]
+
 # For each view, events in two waves. The second has late ones, and brings a huge sum back in range.
 WAVES = {
     "token_balances": TRANSFERS,
     "token_supply": TRANSFERS,
+    "nft_balances": COLLECTIONS,
+    "nft_token_supply": COLLECTIONS,
+    "nft_transfers": COLLECTIONS,
+    "nft_template_tokens": COLLECTIONS,
+    "pool_stabilizer_stats": [
+        {"pool_fee": at_heights([5], node_bucket=1, node_share=2, multiplier_bps=3)},
+        {"pool_fee": [*at_heights([4], node_bucket=1, multiplier_bps=9), {"node_share": 7}]},
+    ],
     "bridge_balances": [
         {"bridge_deposit": [{"recipient": "ann", "amount": 7}, {"recipient": "di", "amount": 1}]},
         {"bridge_transfer": [moved("ann", "bo", 7)], "bridge_unmap": [moved("bo", "x", None)]},
