@@ -224,9 +224,12 @@ def test_the_filter_drops_emptied_copies_but_not_a_repeated_row(spark):
     assert doc_id == 9 and rest.endswith("more") and size == len(rest) < 60
 
 
-def test_a_repeated_row_does_not_hide_a_passage_that_it_shares(spark):
-    first, second = (f"before {n}\nshared\npassage\nafter {n}" for n in (1, 2))
-    result = remove_repeated_chunks(documents(spark, [(1, first), (1, first), (2, second)]))
+@pytest.mark.parametrize(("size", "exhaustive"), [(16, False), (2, True)])
+def test_a_repeated_row_does_not_hide_a_passage_that_it_shares(spark, size, exhaustive):
+    passage = "\n".join(numbered("shared", size))
+    first, second = (f"before {n}\n{passage}\nafter {n}" for n in (1, 2))
+    docs = documents(spark, [(1, first), (1, first), (2, second)])
+    result = remove_repeated_chunks(docs, exhaustive=exhaustive)
     assert rows_of(result, "doc_id", "text") == [(1, first), (1, first), (2, "before 2\nafter 2")]
 
 
