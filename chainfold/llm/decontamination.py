@@ -151,7 +151,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The unchanged rows that ``find_contamination`` finds clean."""
     rows = keyed(docs)
-    contaminated = _verified(_SeedIndex(benchmark, seeds).hits(rows), seeds).select("key").distinct()
+    hits = _SeedIndex(benchmark, seeds).hits(rows)
+    contaminated = _verified(hits, seeds).select("key").distinct()
     return unkeyed(lookup(rows, contaminated, ["key"], "left_anti"), docs.columns)
 
 

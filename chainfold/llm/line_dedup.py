@@ -143,7 +143,8 @@ def _extended(matches: DataFrame) -> DataFrame:
     """
     lead, trail = (
         f"""int(array_position(array_append(
-            zip_with(place.span.{side}, first.span.{side}, (a, b) -> a <=> b), false), false)) - 1"""
+            zip_with(place.span.{side}, first.span.{side}, (a, b) -> a <=> b),
+            false), false)) - 1"""
         for side in ("before", "after")
     )
     room = "if(place.key = first.key, place.span.start - first.span.stop, NULL)"

@@ -74,7 +74,8 @@ def cleaned_by_chunker(rows, window: int = 2) -> list[tuple]:
             if (source, at) != (doc_id, start):
                 later.append((start, stop, source, at - start))
         for n, (start, stop, source, shift) in enumerate(later):
-            low = max(start - 8 - window, n and later[n - 1][1], (source == doc_id) * (stop + shift))
+            first_stop = stop + shift if source == doc_id else 0
+            low = max(start - 8 - window, n and later[n - 1][1], first_stop)
             high = min([stop + 8 + window, *(match[0] + 1 for match in later[n + 1 : n + 2])])
             while start > low and agree(start - 1, stop):
                 start -= 1
