@@ -5,13 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import negated
-from chainfold.operators.grouping import aggregate, exact_total, signed_total
+from chainfold.operators.grouping import aggregate, signed_total
 
 # A transfer from the empty address is a mint and one to it a burn. Null is neither.
-MINTED = exact_total("amount", "from_addr = ''")
-BURNED = exact_total("amount", "to_addr = ''")
 SUPPLY_CHANGE = "if(from_addr = '', amount, 0) - if(to_addr = '', amount, 0)"
-SUPPLY = exact_total(SUPPLY_CHANGE)
 
 
 def transfer_legs(transfers: DataFrame, keys: Sequence[str] = (), apart: bool = False) -> DataFrame:

@@ -41,11 +41,6 @@ def latest(*columns: str, where: str = "true") -> str:
     return f"max(struct({', '.join(['block_height', 'log_id', *columns])})) FILTER (WHERE {where})"
 
 
-def total(count: str) -> str:
-    """An aggregate: the sum of the counts that are not null, 0 if there are none."""
-    return f"coalesce(sum({count}), 0)"
-
-
 def exact_total(amount: str, where: str = "true", empty: str = "0") -> str:
     """An aggregate for amounts, which anyone can make huge: null if their sum does not fit.
 

@@ -1,13 +1,13 @@
 """Views that need only a summary of their events, into which new events can be merged."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from chainfold.functions.numbers import Wide
-from chainfold.operators.grouping import aggregate
+from chainfold.operators.grouping import aggregate, stack_rows
 from chainfold.operators.joins import matching
 from chainfold.operators.reads import most_recent
 
@@ -36,6 +36,10 @@ class Summary:
         """
         return replace(self, admitted=admitted)
 
+    def shown_as(self, shape: Transform) -> Self:
+        """The summary for a view that is made from this one's, key by key."""
+        return replace(self, present=lambda rows: shape(self.present(rows)))
+
     def view(self) -> DataFrame:
         """The view of just these events."""
         if self.admitted is None:
@@ -77,6 +81,41 @@ def feed(rows: DataFrame, keys: Sequence[str]) -> Summary:
     return Summary(rows, lambda some: some, lambda some: some, keys)
 
 
+def distinct_rows(rows: DataFrame, keys: Sequence[str]) -> Summary:
+    """Each different row once."""
+    return Summary(rows.distinct(), lambda some: some.distinct(), lambda some: some, keys)
+
+
+def maxima(events: DataFrame, keys: Sequence[str], **greatest: str) -> Summary:
+    """Named aggregates per key, each of which is the greatest of something."""
+    rows = aggregate(events, keys, *(f"{sql} AS {name}" for name, sql in greatest.items()))
+    return Summary(rows, adding_up(keys, [*greatest]), lambda some: some, keys)
+
+
+def combined(present: Callable[..., DataFrame], keys: Sequence[str], **parts: Summary) -> Summary:
+    """Summaries by the same keys as one, whose view is made from theirs, passed by name.
+
+    Computed at once, no part pays for the others: the optimizer takes the stack apart again.
+    """
+
+    def stacked(each: Iterable[DataFrame]) -> DataFrame:
+        tagged = (
+            rows.selectExpr(*keys, f"'{name}' AS part", f"struct(*) AS {name}")
+            for name, rows in zip(parts, each, strict=True)
+        )
+        return stack_rows(*tagged)
+
+    def own(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(f"part = '{name}'").selectExpr(f"{name}.*")
+
+    return Summary(
+        stacked(part.rows for part in parts.values()),
+        lambda rows: stacked(part.merge(own(rows, name)) for name, part in parts.items()),
+        lambda rows: present(**{name: parts[name].present(own(rows, name)) for name in parts}),
+        keys,
+    )
+
+
 def newest_events(events: DataFrame, count: int, *columns: str) -> Summary:
     """The newest events with their ``place``, or some ``columns`` of those."""
     return Summary(

@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from chainfold.functions.times import moment
+from chainfold.operators.rollups import Rollup
 from chainfold.operators.spans import Trailing
 from chainfold.operators.summaries import Summary
 from chainfold.plans.events import EventSource, StoredEvents, TablesFrom, as_events
@@ -21,6 +22,7 @@ View = Callable[["Catalog"], DataFrame]
 VIEWS: dict[str, View] = {}
 TRAILING_VIEWS: dict[str, Callable[["Catalog"], Trailing]] = {}
 SUMMARY_VIEWS: dict[str, Callable[["Catalog"], Summary]] = {}
+ROLLUP_VIEWS: dict[str, Callable[["Catalog"], Rollup]] = {}
 
 
 @dataclass(frozen=True)
@@ -98,6 +100,12 @@ def summary_view(describe: Callable[[Catalog], Summary]) -> View:
     return view(wraps(describe)(lambda catalog: describe(catalog).view()))
 
 
+def rollup_view(describe: Callable[[Catalog], Rollup]) -> View:
+    """Register totals over details, which can be computed at once or follow their changes."""
+    ROLLUP_VIEWS[describe.__name__] = describe
+    return view(wraps(describe)(lambda catalog: describe(catalog).view()))
+
+
 def trailing_view(describe: Callable[[Catalog], Trailing]) -> View:
     """Register totals over trailing spans, which can be computed at once or be kept current."""
     TRAILING_VIEWS[describe.__name__] = describe

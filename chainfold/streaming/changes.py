@@ -11,9 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainfold.functions.sql import as_utc, quoted
 from chainfold.operators.grouping import aggregate
-from chainfold.plans.catalog import SUMMARY_VIEWS, TRAILING_VIEWS, Catalog, store_catalog
+from chainfold.operators.rollups import Rollup
+from chainfold.plans.catalog import (
+    ROLLUP_VIEWS,
+    SUMMARY_VIEWS,
+    TRAILING_VIEWS,
+    Catalog,
+    store_catalog,
+)
 from chainfold.plans.events import TablesFrom
-from chainfold.plans.lineage import Reader, reads_clock, trace
+from chainfold.plans.lineage import Lineage, Reader, reads_clock, trace
 from chainfold.plans.timings import Timing
 from chainfold.plans.user_views import InvalidView, define_views, mentioned
 from chainfold.rules import RuleSet
@@ -21,19 +28,22 @@ from chainfold.session import run_together, sibling_session
 from chainfold.storage.results import Results
 from chainfold.storage.scratch import Scratch
 from chainfold.storage.store import Store
-from chainfold.storage.tiers import PLACE, TieredTable, commit_tiers
+from chainfold.storage.tiers import commit_tiers
 from chainfold.streaming.alarms import Alarms
 from chainfold.streaming.queries import for_each_trigger
 from chainfold.streaming.upkeep import (
     Recomputed,
     Step,
     changed_slices,
+    counted_rows,
     expiring_totals,
     merged_summary,
+    replace_rows,
+    rolled_up,
 )
 from chainfold.views import VIEWS
 
-_CHANGES = "changes"
+_CHANGES, _ROWS = "changes", "rows"
 _SIDES = ("old", "new")
 
 
@@ -42,8 +52,9 @@ class ViewSubscription:
 
     A step takes the rows that were committed since the last one. Balances, reserves and lists of
     the newest events merge them into a summary. Totals over trailing spans add them and expire old
-    events by timers. Any other view is run on the slices that they can affect, which its
-    ``lineage`` tells, and on those whose deadline has come. The whole view is computed only at
+    events by timers. Leaderboards and other rollups recompute the games or lotteries that they
+    touch and add the difference. Any other view is run on the slices that they can affect, which
+    its ``lineage`` tells, and on those whose deadline has come. The whole view is computed only at
     first, after a repair has changed stored rows, and for rows or times whose effect the lineage
     cannot narrow down.
 
@@ -71,6 +82,7 @@ class ViewSubscription:
         self._store.ensure_tables(rules.tables)
         self._folder, self._published, self._turn = folder, Results(store.spark, folder), Lock()
         self.lineage = trace(self._store, partial(self._view, now=None), key)
+        self._slicing = self._lineage_of_shares() or self.lineage
         self._timings = self._declared_timings() if self.lineage.reads_clock else []
         if not {*key} <= {*self.lineage.schema.names}:
             raise InvalidView(view, f"it lacks a column of the key {self._key}")
@@ -93,8 +105,8 @@ class ViewSubscription:
         """The view as of the last step."""
         if not self.steps:
             return self._published.read_folders(self.lineage.schema, [])
-        copies = _rows(self._published).read().selectExpr("row", "explode(sequence(1L, copies))")
-        return copies.selectExpr("row.*")
+        rows = counted_rows(self._published, _ROWS).read()
+        return rows.selectExpr("row", "explode(sequence(1L, copies))").selectExpr("row.*")
 
     def changes(self, after: int = 0) -> DataFrame:
         """What the steps after a given one delivered; there must have been a first.
@@ -118,24 +130,21 @@ class ViewSubscription:
             store, results = self._store.snapshot(), self._results
             tables = self.lineage.tables
             shapes = {t: [store.corrections(t), len(store.columns(t))] for t in tables}
-            method = [self._name in SUMMARY_VIEWS, self.lineage.hashes, self.lineage.guards]
+            kind = [self._name in views for views in (SUMMARY_VIEWS, ROLLUP_VIEWS)]
+            method = [kind, self._slicing.hashes, self._slicing.guards]
             progress = {
                 "basis": [shapes, self._sql, method, str(self._timings), str(self._nft_since)],
                 "cursors": {table: store.last_id(table) for table in tables},
                 "time": as_utc(now or datetime.now(UTC)).isoformat(),
             }
             step = self._step(store, results.progress, progress)
-            alarms = Alarms(self._timings, self.lineage, results, step.then, step.now)
+            alarms = Alarms(self._timings, self._slicing, results, step.then, step.now)
             if not step.arrivals and not alarms.rang:
                 return 0
 
             current = self._recompute(step, alarms, scratch)
-            rows, number = _rows(results), self.steps + 1
-            both = current.rows.selectExpr("*", "1L AS copies")
-            if rows.parts:
-                old = rows.read() if current.slices is None else rows.at(current.slices)
-                both = both.union(old.selectExpr(PLACE, "row", "-copies"))
-            differences = results.read_part(rows.add(_netted(both)))
+            rows, number = counted_rows(results, _ROWS), self.steps + 1
+            differences = replace_rows(rows, current, results)
             changes = results.write(_CHANGES, self._paired(differences, number))
             count = changes.measures["count"]
             progress |= {"steps": number, "delivered": self.delivered + count, "shape": self._shape}
@@ -163,9 +172,23 @@ class ViewSubscription:
         if not self._sql and self._name in SUMMARY_VIEWS:
             arrived = SUMMARY_VIEWS[self._name](self._catalog(step.arrived, step.now))
             return merged_summary(arrived, step, self._results)
+        if not self._sql and self._name in ROLLUP_VIEWS:
+            describe = partial(self._rollup, now=step.now)
+            return rolled_up(describe, self._slicing, step, alarms, self._results, scratch)
         view = partial(self._view, now=step.now)
         return changed_slices(view, self.lineage, step, alarms, self._results, scratch)
 
+    def _lineage_of_shares(self) -> Lineage | None:
+        """What the shares of each entity depend on, if the view is a rollup over entities."""
+        if self._sql or self._name not in ROLLUP_VIEWS:
+            return None
+        describe = partial(self._rollup, now=None)
+        entity = describe(partial(self._store.read, around={})).entity
+        return trace(self._store, lambda read: describe(read).shares(), entity) if entity else None
+
+    def _rollup(self, read: Reader, now: datetime | None) -> Rollup:
+        return ROLLUP_VIEWS[self._name](self._catalog(read, now))
+
     def _catalog(self, read: Reader, now: datetime | None) -> Catalog:
         return store_catalog(TablesFrom(read), self._rules, now, self._nft_since)
 
@@ -209,15 +232,6 @@ def publish_changed(
     results.commit(run_together(results.spark, writes), delivered=published | delivered)
 
 
-def _rows(results: Results) -> TieredTable:
-    """Each row of a view with how many ``copies`` of it a step has added or taken away."""
-    return TieredTable(results, "rows", _netted)
-
-
-def _netted(rows: DataFrame) -> DataFrame:
-    return aggregate(rows, [PLACE, "row"], "sum(copies) AS copies").where("copies <> 0")
-
-
 def _needed_for(view: str, user_views: Mapping[str, str]) -> dict[str, str]:
     """A user's view and the earlier ones that it reads, in their order; none for any other name."""
     needed = {view}

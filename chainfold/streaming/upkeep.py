@@ -1,6 +1,6 @@
-"""Three ways to find the current rows of the part of a view that a step can have changed."""
+"""Four ways to find the current rows of the part of a view that a step can have changed."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -11,7 +11,8 @@ from chainfold.functions.numbers import Wide, negated
 from chainfold.functions.sql import any_of, literal, quoted
 from chainfold.operators.constants import listed
 from chainfold.operators.grouping import aggregate, stack_rows
-from chainfold.operators.joins import matching
+from chainfold.operators.joins import lookup, matching
+from chainfold.operators.rollups import Rollup
 from chainfold.operators.spans import Trailing
 from chainfold.operators.summaries import Summary
 from chainfold.plans.lineage import Lineage, Reader
@@ -52,6 +53,20 @@ class Recomputed:
     kept: list[TieredTable]
 
 
+def counted_rows(results: Results, name: str) -> TieredTable:
+    """Each row of a view with how many ``copies`` of it a step has added or taken away."""
+    return TieredTable(results, name, _netted)
+
+
+def replace_rows(rows: TieredTable, current: Recomputed, results: Results) -> DataFrame:
+    """Bring some ``counted_rows`` up to date; returns what that added and took away."""
+    both = current.rows.selectExpr("*", "1L AS copies")
+    if rows.parts:
+        old = rows.read() if current.slices is None else rows.at(current.slices)
+        both = both.union(old.selectExpr(PLACE, "row", "-copies"))
+    return results.read_part(rows.add(_netted(both)))
+
+
 def changed_slices(
     view: Callable[[Reader], DataFrame],
     lineage: Lineage,
@@ -90,28 +105,35 @@ def changed_slices(
     return Recomputed(matching(packed(read), slices, [PLACE]), slices, kept)
 
 
-def merged_summary(arrived: Summary, step: Step, results: Results) -> Recomputed:
+def merged_summary(
+    arrived: Summary, step: Step, results: Results, name: str = "summary"
+) -> Recomputed:
     """Merge the summary of the new events into the kept one, and present the keys that they have.
 
     No earlier event is kept or read, so a key with a long history costs no more than a new one.
-    Only a step that admits keys scans the whole summary, for the rows that were hidden till then.
+    Keys that are not admitted yet are noted under what would admit them, and are presented then.
     """
-    place = f"xxhash64({', '.join(['0', *arrived.keys])}) AS {PLACE}"
+    place = _place(arrived.keys)
 
     def merge(rows: DataFrame) -> DataFrame:
         return arrived.merge(rows.drop(PLACE)).selectExpr("*", place)
 
-    summary, admitted = TieredTable(results, "summary", merge), TieredTable(results, "admitted")
+    summary, admitted = TieredTable(results, name, merge), TieredTable(results, "admitted")
+    waiting = TieredTable(results, "waiting", lambda rows: rows.distinct())
     if step.then is None:
-        summary.clear()
-        admitted.clear()
-    touched = results.read_part(summary.add(merge(arrived.rows))).select(PLACE)
-    current, kept = arrived, [summary]
+        for table in (summary, admitted, waiting):
+            table.clear()
+    added = results.read_part(summary.add(merge(arrived.rows)))
+    touched, current, kept = added.select(PLACE), arrived, [summary]
     if arrived.admitted is not None:
-        if (new := admitted.add(arrived.admitted.distinct())).measures["count"]:
-            hidden = matching(summary.read(), results.read_part(new), new.schema.names)
-            touched = touched.union(hidden.select(PLACE))
-        current, kept = arrived.only(admitted.read()), [summary, admitted]
+        gate = arrived.admitted.columns
+        new = admitted.add(arrived.admitted.distinct())
+        if new.measures["count"] and waiting.parts:
+            released = waiting.at(results.read_part(new).selectExpr(_place(gate)))
+            touched = touched.union(released.select("slice"))
+        hidden = lookup(added, admitted.read(), gate, "left_anti")
+        waiting.add(hidden.selectExpr(f"{PLACE} AS slice", _place(gate)).distinct())
+        current, kept = arrived.only(admitted.read()), [summary, admitted, waiting]
 
     slices = touched if step.then and arrived.keys else None
     rows = summary.read() if slices is None else summary.at(slices)
@@ -119,6 +141,43 @@ def merged_summary(arrived: Summary, step: Step, results: Results) -> Recomputed
     return Recomputed(view.selectExpr(place, "struct(*) AS row"), slices, kept)
 
 
+def rolled_up(
+    describe: Callable[[Reader], Rollup],
+    lineage: Lineage,
+    step: Step,
+    alarms: Alarms,
+    results: Results,
+    scratch: Scratch,
+) -> Recomputed:
+    """Recompute the details of the touched entities, and merge the change of their shares.
+
+    ``lineage`` is that of the shares. A key's other details are never read, so a player of many
+    games costs no more than one of few. Counted values are kept with the number of their details,
+    and change a figure only when their first comes or their last goes.
+    """
+    arrived, kept = describe(step.arrived), []
+
+    def change_of(name: str, current: Recomputed) -> DataFrame:
+        shares = counted_rows(results, name)
+        if step.then is None:
+            shares.clear()
+        kept.extend([shares, *current.kept])
+        return arrived.weighed(replace_rows(shares, current, results).selectExpr("row.*", "copies"))
+
+    change = arrived.shares()
+    own = replace(step, arrivals={t: step.arrived(t) for t in lineage.tables if t in step.arrivals})
+    if arrived.entity and (own.arrivals or alarms.rang):
+        details = changed_slices(
+            lambda read: describe(read).shares(), lineage, own, alarms, results, scratch
+        )
+        change = change_of("shares", details)
+    if arrived.counts_values:
+        values = merged_summary(arrived.by_value(change), step, results, "values")
+        change = change_of("value_shares", values)
+    totals = merged_summary(arrived.by_key(change), step, results)
+    return replace(totals, kept=[*kept, *totals.kept])
+
+
 def expiring_totals(totals: Trailing, step: Step, results: Results, scratch: Scratch) -> Recomputed:
     """Add the events of ``totals`` to the spans that hold them, and take out what time has passed.
 
@@ -172,5 +231,13 @@ def expiring_totals(totals: Trailing, step: Step, results: Results, scratch: Scr
     return Recomputed(rows, slices if step.then else None, [sums, timers])
 
 
+def _place(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *keys])}) AS {PLACE}"
+
+
+def _netted(rows: DataFrame) -> DataFrame:
+    return aggregate(rows, [PLACE, "row"], "sum(copies) AS copies").where("copies <> 0")
+
+
 def _added_up(rows: DataFrame, keys: list[str], measures: Mapping[str, str]) -> DataFrame:
     return aggregate(rows, keys, *(f"sum({name}) AS {name}" for name in measures))

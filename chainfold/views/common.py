@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from chainfold.operators.grouping import among, latest
 from chainfold.operators.joins import with_facts
+from chainfold.operators.summaries import Summary, combined, feed, maxima
 from chainfold.plans.catalog import Catalog
 
 
@@ -27,34 +28,44 @@ def event_type(app: str) -> str:
     return f"substring(event_table, {len(app) + 2}) AS event_type"
 
 
+def _last_handover(app: str) -> str:
+    return latest("new_owner", where=among(f"{app}_owner_change"))
+
+
+def _last_switch(app: str) -> str:
+    return latest("event_table", where=among(*tables_of(app, "paused", "unpaused")))
+
+
 def latest_owner(app: str) -> str:
     """An aggregate: the new owner in a contract's latest change of ownership."""
-    return f"{latest('new_owner', where=among(f'{app}_owner_change'))}.new_owner"
+    return f"{_last_handover(app)}.new_owner"
 
 
 def is_paused(app: str) -> str:
     """An aggregate: whether the latest of a contract's pauses and unpauses is a pause."""
-    pause, unpause = tables_of(app, "paused", "unpaused")
-    return f"{latest('event_table', where=among(pause, unpause))}.event_table = '{pause}'"
+    return f"{_last_switch(app)}.event_table = '{app}_paused'"
 
 
-def overview(
-    catalog: Catalog, app: str, contracts: DataFrame, transfers: DataFrame, **totals: str
-) -> DataFrame:
-    """Contracts with their current ``owner``, totals over their transfers, and if ``paused``.
+def overview(catalog: Catalog, app: str, registry: DataFrame, totals: Summary) -> Summary:
+    """A registry's contracts with their current ``owner``, their totals, and if ``paused``.
 
     Finding the latest event takes a sort, so the many transfers are summed apart from the few
     changes of control.
     """
-    control = catalog.events(*control_tables(app))
-    latest_facts = (f"{latest_owner(app)} AS new_owner", f"{is_paused(app)} AS paused")
-    sums = (f"{value} AS {name}" for name, value in totals.items())
-    rows = with_facts(contracts, transfers, "contract_id", *sums, "true AS moved")
-    return with_facts(rows, control, "contract_id", *latest_facts).selectExpr(
-        *("coalesce(new_owner, owner) AS owner" if n == "owner" else n for n in contracts.columns),
-        *(f"if(moved, {name}, 0) AS {name}" for name in totals),
-        "paused IS TRUE AS paused",
-    )
+    keys = ["contract_id"]
+
+    def present(contracts: DataFrame, totals: DataFrame, control: DataFrame) -> DataFrame:
+        rows = contracts.join(totals.selectExpr("*", "true AS moved"), keys, "left")
+        owner = "coalesce(handover.new_owner, owner) AS owner"
+        return rows.join(control, keys, "left").selectExpr(
+            *(owner if name == "owner" else name for name in contracts.columns),
+            *(f"if(moved, {name}, 0) AS {name}" for name in totals.columns if name not in keys),
+            f"switch.event_table <=> '{app}_paused' AS paused",
+        )
+
+    changes = catalog.events(*control_tables(app))
+    control = maxima(changes, keys, handover=_last_handover(app), switch=_last_switch(app))
+    return combined(present, keys, contracts=feed(registry, keys), totals=totals, control=control)
 
 
 def control_tables(app: str) -> list[str]:

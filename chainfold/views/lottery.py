@@ -12,15 +12,14 @@ from chainfold.operators.grouping import (
     among,
     exact_sum,
     exact_total,
-    grand_total,
     latest,
     ordered_list,
     stack_rows,
-    total,
 )
 from chainfold.operators.joins import fan_out, lookup, with_facts
+from chainfold.operators.rollups import Count, Distinct, Rollup, Total, total_of_totals
 from chainfold.operators.summaries import Summary, newest_events
-from chainfold.plans.catalog import Catalog, summary_view, view
+from chainfold.plans.catalog import Catalog, rollup_view, summary_view, view
 from chainfold.plans.timings import Deadlines
 from chainfold.views.common import event_type, lifecycle
 
@@ -32,6 +31,7 @@ _MAIN_TABLES = (_CREATED, _EXECUTED, _PURCHASE, _PAYOUT)
 _ORIGIN = ("block_height", "ts", "tx_hash")
 _BY_POSITION = ("position", "log_id")
 _DEDUCTIONS = ("burned", "donated")
+_BOUGHT = ("tickets", "paid")
 
 
 def _now(catalog: Catalog) -> str:
@@ -68,9 +68,9 @@ def _tallied_creations(catalog: Catalog) -> DataFrame:
     )
 
 
-def _over_creations(subtotal: str) -> str:
-    """An aggregate of ``_tallied_creations``. One that nothing followed has no sums to add."""
-    return grand_total(subtotal, "executions IS NOT NULL")
+def _over_creations(subtotal: str) -> Total:
+    """A total over ``_tallied_creations``. One that nothing followed has no sums to add."""
+    return total_of_totals(f"if(executions IS NULL, 0, {subtotal})")
 
 
 @view
@@ -127,7 +127,7 @@ def lottery_state(catalog: Catalog) -> DataFrame:
         catalog.events(_PURCHASE, _PAYOUT),
         "lottery_id",
         "count(DISTINCT participant) AS buyers",
-        *(f"{exact_total(name)} AS {name}" for name in ("tickets", "paid")),
+        *(f"{exact_total(name)} AS {name}" for name in _BOUGHT),
         f"{exact_sum('amount')} AS total_paid_to_winners",
         f"{ordered_list('struct(winner, amount)', _BY_POSITION, among(_PAYOUT))} AS payouts",
     )
@@ -204,8 +204,8 @@ def lottery_participation(catalog: Catalog) -> DataFrame:
     )
 
 
-@view
-def lottery_leaderboard(catalog: Catalog) -> DataFrame:
+@rollup_view
+def lottery_leaderboard(catalog: Catalog) -> Rollup:
     """Each participant's totals over the rows of ``lottery_participation``.
 
     Those rows repeat a purchase per payout and a payout per purchase, which inflates the sums of
@@ -222,23 +222,31 @@ def lottery_leaderboard(catalog: Catalog) -> DataFrame:
         ["lottery_id", "coalesce(participant, winner) AS address"],
         f"count_if({among(_PURCHASE)}) AS purchases",
         "count(winner) AS payouts",
-        *(f"{exact_total(name)} AS {name}" for name in ("tickets", "paid")),
-        *(f"count({name}) > 0 AS has_{name}" for name in ("tickets", "paid")),
+        *(f"{exact_total(name)} AS {name}" for name in _BOUGHT),
+        *(f"count({name}) > 0 AS has_{name}" for name in _BOUGHT),
         f"{exact_total('amount', 'winner IS NOT NULL')} AS won",
     ).where("purchases > 0")
-
-    def purchased(name: str) -> str:
-        repeated = f"try_multiply({name}, states * greatest(payouts, 1))"
-        return f"if(bool_or(has_{name}), {grand_total(repeated)}, NULL)"
-
-    participants = aggregate(
-        lookup(entries, lotteries, ["lottery_id"], "inner"),
-        ["address"],
-        "count(*) AS lotteries_entered",
-        "count_if(payouts > 0) AS lotteries_won",
-        f"{purchased('tickets')} AS total_tickets_purchased",
-        f"{purchased('paid')} AS total_spent",
-        f"{grand_total('try_multiply(won, states * purchases)')} AS total_winnings",
+    repeats = "states * greatest(payouts, 1)"
+    figures = {
+        "lotteries_entered": Count(),
+        "lotteries_won": Count("payouts > 0"),
+        **{name: total_of_totals(f"try_multiply({name}, {repeats})") for name in _BOUGHT},
+        **{f"with_{name}": Count(f"has_{name}") for name in _BOUGHT},
+        "total_winnings": total_of_totals("try_multiply(won, states * purchases)"),
+    }
+    entries = lookup(entries, lotteries, ["lottery_id"], "inner")
+    return Rollup(entries, ["address"], figures, ["lottery_id"], lambda sums: sums.shown_as(_rated))
+
+
+def _rated(participants: DataFrame) -> DataFrame:
+    """The leaderboard's figures with the ratios between them."""
+    participants = participants.selectExpr(
+        "address",
+        "lotteries_entered",
+        "lotteries_won",
+        "if(with_tickets > 0, tickets, NULL) AS total_tickets_purchased",
+        "if(with_paid > 0, paid, NULL) AS total_spent",
+        "total_winnings",
     )
     win_rate = rounded_ratio("100 * lotteries_won", "lotteries_entered", 2)
     multiple = rounded_ratio("total_winnings", "total_spent", 2)
@@ -267,37 +275,35 @@ def lottery_winners(catalog: Catalog) -> DataFrame:
     )
 
 
-@view
-def lottery_creator_stats(catalog: Catalog) -> DataFrame:
+@rollup_view
+def lottery_creator_stats(catalog: Catalog) -> Rollup:
     """Each creator's totals over all states. A buyer counts once in each of them."""
-    return aggregate(
-        _tallied_creations(catalog),
-        ["creator"],
-        "sum(states) AS lotteries_created",
-        "sum(completed) AS lotteries_completed",
-        "sum(active) AS lotteries_active",
-        f"{_over_creations('try_multiply(paid, states)')} AS total_volume",
-        f"{_over_creations('burned_when_executed')} AS total_burned",
-        f"{_over_creations('donated_when_executed')} AS total_donated",
-        f"{total('buyers * states')} AS total_participants",
-    )
-
-
-@view
-def lottery_global_stats(catalog: Catalog) -> DataFrame:
+    figures = {
+        "lotteries_created": Count("states"),
+        "lotteries_completed": Count("completed"),
+        "lotteries_active": Count("active"),
+        "total_volume": _over_creations("try_multiply(paid, states)"),
+        "total_burned": _over_creations("burned_when_executed"),
+        "total_donated": _over_creations("donated_when_executed"),
+        "total_participants": Count("buyers * states"),
+    }
+    return Rollup(_tallied_creations(catalog), ["creator"], figures, ["lottery_id"])
+
+
+@rollup_view
+def lottery_global_stats(catalog: Catalog) -> Rollup:
     """One row of totals over all states, with the distinct buyers of all purchases."""
     catalog = catalog.sharing(_CREATED, _EXECUTED, _PURCHASE)
-    buyers = catalog.events(_PURCHASE).selectExpr("participant")
-    return aggregate(
-        stack_rows(_tallied_creations(catalog), buyers),
-        [],
-        f"{total('states')} AS total_lotteries",
-        f"{total('completed')} AS completed_lotteries",
-        f"{total('active')} AS active_lotteries",
-        f"{_over_creations('try_multiply(paid, states)')} AS total_volume",
-        f"{_over_creations('burned')} AS total_burned",
-        f"{_over_creations('donated')} AS total_donated",
-        f"{_over_creations('try_multiply(tickets, states)')} AS total_tickets_sold",
-        "count(DISTINCT creator) AS unique_creators",
-        "count(DISTINCT participant) AS unique_participants",
-    )
+    buyers = catalog.events(_PURCHASE).selectExpr("lottery_id", "participant")
+    figures = {
+        "total_lotteries": Count("states"),
+        "completed_lotteries": Count("completed"),
+        "active_lotteries": Count("active"),
+        "total_volume": _over_creations("try_multiply(paid, states)"),
+        "total_burned": _over_creations("burned"),
+        "total_donated": _over_creations("donated"),
+        "total_tickets_sold": _over_creations("try_multiply(tickets, states)"),
+        "unique_creators": Distinct("creator"),
+        "unique_participants": Distinct("participant"),
+    }
+    return Rollup(stack_rows(_tallied_creations(catalog), buyers), [], figures, ["lottery_id"])

@@ -1,26 +1,30 @@
 """NFT collections. The views show only collections initialised since the catalog's cut-off."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from chainfold.functions.documents import marked_elements, unmarked, with_document
 from chainfold.functions.numbers import to_amount
 from chainfold.functions.sql import literal
 from chainfold.functions.text import trimmed
-from chainfold.operators.balances import BURNED, MINTED, SUPPLY_CHANGE, transfer_legs
+from chainfold.operators.balances import SUPPLY_CHANGE, transfer_legs
 from chainfold.operators.grouping import aggregate, among
 from chainfold.operators.joins import lookup, matching
-from chainfold.operators.summaries import Summary, feed, totals
-from chainfold.plans.catalog import Catalog, summary_view, view
+from chainfold.operators.rollups import Distinct, Rollup, Total
+from chainfold.operators.summaries import Summary, combined, distinct_rows, feed, totals
+from chainfold.plans.catalog import Catalog, rollup_view, summary_view, view
 from chainfold.views.common import control_tables, is_paused, latest_owner, overview
 
 TRANSFER_TABLES = ("nft_single", "nft_batch")
 
 _EVENT = ("contract_id", "log_id")
 _TOKEN = ("contract_id", "token_id")
+_MINTED = "if(from_addr = '', amount, NULL)"
 _COLLECTION_TOTALS = {
-    "token_count": "count(DISTINCT token_id)",
-    "total_minted": MINTED,
-    "total_burned": BURNED,
+    "token_count": Distinct("token_id"),
+    "total_minted": Total(_MINTED),
+    "total_burned": Total("if(to_addr = '', amount, NULL)"),
 }
 
 
@@ -95,16 +99,22 @@ def nft_template_tokens(catalog: Catalog) -> Summary:
     return feed(minted, _EVENT).only(collections)
 
 
-@view
-def nft_token_info(catalog: Catalog) -> DataFrame:
+@summary_view
+def nft_token_info(catalog: Catalog) -> Summary:
     """Each created token's supply limit, and whether it is soulbound and has properties."""
     catalog = catalog.sharing("nft_init", "nft_token_created", "nft_properties_set")
-    described = catalog.events("nft_properties_set").selectExpr(*_TOKEN, "true AS described")
-    tokens = lookup(_shown(catalog, "nft_token_created"), described.distinct(), _TOKEN)
-    return tokens.selectExpr(
+    tokens = catalog.events("nft_token_created").selectExpr(
         "log_id", *_TOKEN, "max_supply", "soulbound = 'true' AS soulbound", "block_height",
-        "ts AS created_ts", "described IS TRUE AS has_properties",
+        "ts AS created_ts",
     )
+    settings = catalog.events("nft_properties_set").selectExpr(*_TOKEN, "true AS is_described")
+
+    def present(created: DataFrame, described: DataFrame) -> DataFrame:
+        rows = lookup(created, described, _TOKEN)
+        return rows.selectExpr(*created.columns, "is_described IS TRUE AS has_properties")
+
+    parts = {"created": feed(tokens, _TOKEN), "described": distinct_rows(settings, _TOKEN)}
+    return combined(present, _TOKEN, **parts).only(nft_registry(catalog).select("contract_id"))
 
 
 @summary_view
@@ -120,16 +130,16 @@ def nft_balances(catalog: Catalog) -> Summary:
 def nft_token_supply(catalog: Catalog) -> Summary:
     """The circulating and the minted copies of each token that was ever moved."""
     events, collections = _with_collections(catalog, *TRANSFER_TABLES)
-    minted = "if(from_addr = '', amount, NULL)"
-    supplies = totals(itemized(events), _TOKEN, current_supply=SUPPLY_CHANGE, total_minted=minted)
+    supplies = totals(itemized(events), _TOKEN, current_supply=SUPPLY_CHANGE, total_minted=_MINTED)
     return supplies.only(collections)
 
 
-@view
-def nft_token_count(catalog: Catalog) -> DataFrame:
+@rollup_view
+def nft_token_count(catalog: Catalog) -> Rollup:
     """Per collection with transfers, its distinct tokens and its minted and burned copies."""
-    figures = (f"{value} AS {name}" for name, value in _COLLECTION_TOTALS.items())
-    return aggregate(nft_transfers(catalog), ["contract_id"], *figures)
+    events, collections = _with_collections(catalog, *TRANSFER_TABLES)
+    shown = partial(Summary.only, admitted=collections)
+    return Rollup(itemized(events), ["contract_id"], _COLLECTION_TOTALS, finish=shown)
 
 
 @view
@@ -146,9 +156,10 @@ def nft_current_paused(catalog: Catalog) -> DataFrame:
     return aggregate(switches, ["contract_id"], f"{is_paused('nft')} AS paused")
 
 
-@view
-def nft_overview(catalog: Catalog) -> DataFrame:
+@rollup_view
+def nft_overview(catalog: Catalog) -> Rollup:
     """Each collection with its current owner, token count, totals and pause state."""
     catalog = catalog.sharing("nft_init", *TRANSFER_TABLES, *control_tables("nft"))
     transfers = itemized(catalog.events(*TRANSFER_TABLES))
-    return overview(catalog, "nft", nft_registry(catalog), transfers, **_COLLECTION_TOTALS)
+    shown = partial(overview, catalog, "nft", nft_registry(catalog))
+    return Rollup(transfers, ["contract_id"], _COLLECTION_TOTALS, finish=shown)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from chainfold.functions.numbers import rounded_ratio
 from chainfold.operators.grouping import aggregate, among, stack_rows
 from chainfold.operators.joins import lookup, with_facts
-from chainfold.plans.catalog import Catalog, view
+from chainfold.operators.rollups import Count, Greatest, Rollup
+from chainfold.plans.catalog import Catalog, rollup_view
 from chainfold.plans.timings import Periods
 from chainfold.views.games import ENDINGS
 
@@ -36,29 +37,33 @@ def _results(catalog: Catalog, counts: str = "true") -> DataFrame:
                      WHEN ending.named IS NULL THEN 'draw'
                      WHEN (ending.named = player) = ending.won THEN 'win'
                      ELSE 'loss' END AS result"""
-    return participations.selectExpr("player", "game_type", "ending.ts", result)
-
-
-def _leaderboard(participations: DataFrame) -> DataFrame:
-    players = aggregate(
-        participations,
-        ["player", "game_type"],
-        "count(*) AS games_played",
-        "count_if(result = 'win') AS wins",
-        "count_if(result = 'draw') AS draws",
-        "count_if(result = 'loss') AS losses",
-        "count_if(result IS NULL) AS active_games",
-        "max(ts) AS last_result_ts",
-    )
-    return players.where("active_games < games_played").selectExpr(
-        "* EXCEPT (last_result_ts)",
-        f"CAST({rounded_ratio('wins', 'games_played', 4)} AS decimal(5,4)) AS win_ratio",
-        "last_result_ts",
-    )
+    return participations.selectExpr("game_id", "player", "game_type", "ending.ts", result)
+
+
+def _leaderboard(participations: DataFrame) -> Rollup:
+    figures = {
+        "games_played": Count(),
+        "wins": Count("result = 'win'"),
+        "draws": Count("result = 'draw'"),
+        "losses": Count("result = 'loss'"),
+        "active_games": Count("result IS NULL"),
+        # A game's result gives way only to a later one.
+        "last_result_ts": Greatest("ts"),
+    }
 
+    def ranked(players: DataFrame) -> DataFrame:
+        return players.where("active_games < games_played").selectExpr(
+            "* EXCEPT (last_result_ts)",
+            f"CAST({rounded_ratio('wins', 'games_played', 4)} AS decimal(5,4)) AS win_ratio",
+            "last_result_ts",
+        )
 
-@view
-def player_stats(catalog: Catalog) -> DataFrame:
+    keys = ["player", "game_type"]
+    return Rollup(participations, keys, figures, ["game_id"], lambda sums: sums.shown_as(ranked))
+
+
+@rollup_view
+def player_stats(catalog: Catalog) -> Rollup:
     """Each player's games, counted by the outcomes that name the player.
 
     The opponent in a finished game is not named and so counts as active, and a draw names only the
@@ -81,23 +86,22 @@ def player_stats(catalog: Catalog) -> DataFrame:
     ).selectExpr("*", "if(game_draws > 0, creations, 0) AS draws")
     outcomes = [*_OUTCOME_TABLES, "draws"]
     named = " + ".join(outcomes)
-    return aggregate(
-        participations,
-        ["player"],
-        f"sum(greatest({named}, 1)) AS total_games",
-        *(f"sum({name}) AS {name}" for name in outcomes),
-        f"count_if({named} = 0) AS active_games",
-    )
+    figures = {
+        "total_games": Count(f"greatest({named}, 1)"),
+        **{name: Count(name) for name in outcomes},
+        "active_games": Count(f"{named} = 0"),
+    }
+    return Rollup(participations, ["player"], figures, ["game_id"])
 
 
-@view
-def player_stats_by_type(catalog: Catalog) -> DataFrame:
+@rollup_view
+def player_stats_by_type(catalog: Catalog) -> Rollup:
     """All-time wins, draws and losses per player and game type."""
     return _leaderboard(_results(catalog))
 
 
-@view
-def player_season_stats(catalog: Catalog) -> DataFrame:
+@rollup_view
+def player_season_stats(catalog: Catalog) -> Rollup:
     """Wins, draws and losses per player and game type in the current quarter."""
     today = f"date_from_unix_date(int(unix_seconds({catalog.now(Periods(months=3))}) div 86400))"
     quarter = f"make_timestamp(year({today}), 3 * quarter({today}) - 2, 1, 0, 0, 0, 'UTC')"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from chainfold.operators.balances import SUPPLY, SUPPLY_CHANGE, transfer_legs
+from chainfold.operators.balances import SUPPLY_CHANGE, transfer_legs
 from chainfold.operators.grouping import aggregate, latest
 from chainfold.operators.summaries import Summary, totals
 from chainfold.plans.catalog import Catalog, summary_view, view
@@ -17,6 +17,10 @@ def latest_allowances(approvals: DataFrame) -> DataFrame:
     return newest.selectExpr(*ALLOWANCE_KEYS, "newest.amount AS allowance", "newest.block_height")
 
 
+def _supplies(catalog: Catalog) -> Summary:
+    return totals(catalog.events("token_transfer"), ["contract_id"], current_supply=SUPPLY_CHANGE)
+
+
 @view
 def token_registry(catalog: Catalog) -> DataFrame:
     """Each initialisation of a token, with its first owner."""
@@ -37,8 +41,7 @@ def token_balances(catalog: Catalog) -> Summary:
 @summary_view
 def token_supply(catalog: Catalog) -> Summary:
     """What was minted and not burned of each token that has transfers."""
-    transfers = catalog.events("token_transfer")
-    return totals(transfers, ["contract_id"], current_supply=SUPPLY_CHANGE)
+    return _supplies(catalog)
 
 
 @view
@@ -61,9 +64,8 @@ def token_allowances(catalog: Catalog) -> DataFrame:
     return latest_allowances(catalog.events("token_approval")).drop("block_height")
 
 
-@view
-def token_overview(catalog: Catalog) -> DataFrame:
+@summary_view
+def token_overview(catalog: Catalog) -> Summary:
     """Each initialised token with its current owner, supply and pause state."""
     catalog = catalog.sharing("token_init", "token_transfer", *control_tables("token"))
-    transfers = catalog.events("token_transfer")
-    return overview(catalog, "token", token_registry(catalog), transfers, current_supply=SUPPLY)
+    return overview(catalog, "token", token_registry(catalog), _supplies(catalog))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from chainfold.operators.balances import transfer_legs
-from chainfold.operators.grouping import aggregate, exact_total, grand_total, stack_rows
-from chainfold.plans.catalog import Catalog, view
+from chainfold.operators.grouping import aggregate, grand_total, stack_rows
+from chainfold.operators.rollups import Count, Rollup, Total
+from chainfold.operators.summaries import Summary, combined, totals
+from chainfold.plans.catalog import Catalog, rollup_view, view
 from chainfold.views.dao import stakes
 from chainfold.views.market import LISTING_FOLLOW_UPS, market_listings
 from chainfold.views.nfts import TRANSFER_TABLES, itemized, nft_balances
@@ -36,22 +38,26 @@ def account_portfolio(catalog: Catalog) -> DataFrame:
     )
 
 
-@view
-def unbacked_listings(catalog: Catalog) -> DataFrame:
+@rollup_view
+def unbacked_listings(catalog: Catalog) -> Rollup:
     """Sellers whose open listings offer more copies of an NFT, of any age, than they hold."""
     catalog = catalog.sharing("market_listed", *LISTING_FOLLOW_UPS, *TRANSFER_TABLES)
-    keys = ("seller", "nft_contract", "token_id")
-    offered = market_listings(catalog).where("active").selectExpr(*keys, "amount AS offered")
+    keys = ["seller", "nft_contract", "token_id"]
+    known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     legs = transfer_legs(itemized(catalog.events(*TRANSFER_TABLES)), ["contract_id", "token_id"])
     moved = legs.withColumnsRenamed({"account": "seller", "contract_id": "nft_contract"})
-    sellers = aggregate(
-        stack_rows(offered, moved).where(" AND ".join(f"{key} IS NOT NULL" for key in keys)),
-        keys,
-        "count(offered) AS open_listings",
-        f"{exact_total('offered')} AS listed_amount",
-        f"{exact_total('amount')} AS held_amount",
-    )
-    unbacked = sellers.selectExpr(
-        "* EXCEPT (held_amount)", "if(held_amount < 0, 0, held_amount) AS held_amount"
-    ).where("open_listings > 0 AND (listed_amount > held_amount) IS NOT FALSE")
-    return unbacked.selectExpr("*", "listed_amount - held_amount AS shortfall")
+
+    def present(offers: DataFrame, holdings: DataFrame) -> DataFrame:
+        sellers = offers.join(holdings.selectExpr("*", "true AS holds"), keys, "left").selectExpr(
+            *offers.columns, "if(holds IS NULL OR balance < 0, 0, balance) AS held_amount"
+        )
+        unbacked = sellers.where("(listed_amount > held_amount) IS NOT FALSE")
+        return unbacked.selectExpr("*", "listed_amount - held_amount AS shortfall")
+
+    def beside_holdings(offers: Summary) -> Summary:
+        holdings = totals(moved.where(known), keys, balance="amount")
+        return combined(present, keys, offers=offers, holdings=holdings)
+
+    listings = market_listings(catalog).where(f"active AND amount IS NOT NULL AND {known}")
+    figures = {"open_listings": Count(), "listed_amount": Total("amount")}
+    return Rollup(listings, keys, figures, ["listing_id"], beside_holdings)

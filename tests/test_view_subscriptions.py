@@ -9,11 +9,13 @@ from pyspark.errors import PySparkException
 
 from chainfold.functions.sql import ddl
 from chainfold.jobs.reads import MEMBER_STAKE_VIEWS
-from chainfold.plans.catalog import SUMMARY_VIEWS, store_catalog
+from chainfold.plans.catalog import ROLLUP_VIEWS, SUMMARY_VIEWS, store_catalog
 from chainfold.plans.user_views import InvalidView
 from chainfold.sources.export import Export
 from chainfold.storage.results import Results
 from chainfold.storage.store import RAW_LOGS
+from chainfold.storage.tiers import TieredTable
+from chainfold.streaming import upkeep
 from chainfold.streaming.changes import ViewSubscription
 from chainfold.views import VIEWS
 from tests.builders import CLOCK, frame, raw_log, rows_of
@@ -150,18 +152,92 @@ COLLECTIONS = [
         "nft_init": [{}],
         "nft_single": [moved("", "ann", 3, token_id="1", **where) for where in ({}, LATE, NEVER)],
         "nft_template_mint": [{"template_id": "1", **where} for where in ({}, LATE, NEVER)],
+        "nft_token_created": [{"token_id": "1", **where} for where in ({}, {}, LATE, NEVER)],
+        "nft_paused": at_heights([5]),
     },
     {
         "nft_init": [LATE, LATE],
         "nft_batch": [{"from_addr": "ann", "to_addr": "bo", "ids": '["1",2]', "amounts": "[3,1]"}],
         "nft_template_mint": [{"template_id": "2", "copy_ids": '["3"]'}],
+        "nft_properties_set": [{"token_id": "1"}] * 2,
+        "nft_unpaused": at_heights([4]),
     },
 ]
 
-# For each view, events in two waves. The second has late ones, and brings a huge sum back in range.
+
+def played(game: int | None, **values) -> dict:
+    return {"game_id": game, **values}
+
+
+def entered(number: int | None, buyer: str | None, paid) -> dict:
+    return {"lottery_id": number, "participant": buyer, "paid": paid, "tickets": paid and 1}
+
+
+def offered(number: int, seller: str, amount: int) -> dict:
+    token = {"nft_contract": "c", "token_id": "1"}
+    return {"listing_id": number, "seller": seller, "amount": amount, **token}
+
+
+# Game 1 gets another result, game 2 its first, and game 4 a creation after its result.
+GAMES = [
+    {
+        "game_created": [played(game, actor="ann", game_type=1) for game in (1, 2, 3, None)],
+        "game_joined": [played(1, actor="bo"), played(3, actor="di"), played(4, actor="cy")],
+        "game_won": [played(1, winner="ann"), played(3, winner="di"), played(4, winner="cy")],
+    },
+    {
+        "game_created": [played(4, actor="bo")],
+        "game_resign": [played(1, resigner="ann", indexer_ts=CLOCK + timedelta(hours=1))],
+        "game_draw": [played(2)],
+    },
+]
+
+# Lottery 1 is drawn twice, 2 gets its takings back in range, and 4 is created after its sales.
+LOTTERIES = [
+    {
+        "lottery_created": [{"lottery_id": number, "creator": "ann"} for number in (1, 2, 3)],
+        "lottery_joined": [
+            *(entered(number, "bo", 5) for number in (1, 3, 4, None)),
+            *[entered(2, "cy", HUGE)] * 2,
+            entered(3, None, None),
+        ],
+    },
+    {
+        "lottery_created": [{"lottery_id": 4, "creator": "bo"}, {}],
+        "lottery_joined": [entered(2, "cy", -HUGE), entered(1, "bo", 1), entered(None, "di", 1)],
+        "lottery_executed": [{"lottery_id": 1, "executed_at": 7, "burned": 2}] * 2,
+        "lottery_payout": [{"lottery_id": 1, "winner": "bo", "amount": 4}],
+    },
+]
+
+# Only the holdings change in the second wave, and only the listings in the third.
+LISTINGS = [
+    {
+        "market_listed": [offered(1, "ann", 2), offered(2, "ann", 3), offered(3, "bo", 1)],
+        "nft_single": [moved("", "ann", 4, token_id="1")],
+    },
+    {"nft_single": [moved("ann", "bo", 1, token_id="1")]},
+    {"market_delisted": [{"listing_id": 1}], "market_listed": [offered(4, "bo", 1)]},
+]
+
+# For each view, events in waves. The second has late ones, and brings a huge sum back in range.
 WAVES = {
     "token_balances": TRANSFERS,
     "token_supply": TRANSFERS,
+    "token_overview": [
+        {**TRANSFERS[0], "token_init": [{"owner": "ann"}], "token_paused": at_heights([5])},
+        {**TRANSFERS[1], "token_init": [{}, LATE], "token_owner_change": [{"new_owner": "bo"}]},
+    ],
+    "player_stats": GAMES,
+    "player_stats_by_type": GAMES,
+    "player_season_stats": GAMES,
+    "lottery_leaderboard": LOTTERIES,
+    "lottery_creator_stats": LOTTERIES,
+    "lottery_global_stats": LOTTERIES,
+    "unbacked_listings": LISTINGS,
+    "nft_overview": COLLECTIONS,
+    "nft_token_count": COLLECTIONS,
+    "nft_token_info": COLLECTIONS,
     "nft_balances": COLLECTIONS,
     "nft_token_supply": COLLECTIONS,
     "nft_transfers": COLLECTIONS,
@@ -194,24 +270,77 @@ WAVES = {
 }
 
 
+@pytest.fixture
+def follow_waves(store, rules, emit, subscribe, tmp_path):
+    """Compares a view with its batch form after each wave, with the earlier ones unreadable."""
+
+    def follow(name: str) -> None:
+        for wave in WAVES[name]:
+            earlier = {file: file.read_bytes() for file in tmp_path.glob("store/*/*/*/*.parquet")}
+            for table, events in wave.items():
+                emit(table, *events)
+            batch = VIEWS[name](store_catalog(store, rules, CLOCK))
+            expected = batch.dtypes, rows_of(batch)
+            # The damage is made up for the test: reading these files again would fail.
+            for file in earlier:
+                file.write_bytes(b"unreadable")
+            view = subscribe(name)
+            assert view.advance(CLOCK) and (view.read().dtypes, rows_of(view.read())) == expected
+            for file, content in earlier.items():
+                file.write_bytes(content)
+
+    return follow
+
+
 @pytest.mark.parametrize("name", sorted(SUMMARY_VIEWS.keys() - {"ingest_health"}))
-def test_a_summary_equals_its_batch_form_without_reading_history(
-    store, rules, emit, subscribe, tmp_path, name
-):
-    for wave in WAVES[name]:
-        earlier = [*tmp_path.glob("store/*/*/*/*.parquet")]
-        for table, events in wave.items():
-            emit(table, *events)
-        batch = VIEWS[name](store_catalog(store, rules))
-        expected = batch.dtypes, rows_of(batch)
-        # The damage is made up for the test: reading these files again would fail.
-        for file in earlier:
-            file.write_bytes(b"unreadable")
-        view = subscribe(name)
-        assert view.advance() and (view.read().dtypes, rows_of(view.read())) == expected
+def test_a_summary_equals_its_batch_form_without_reading_history(follow_waves, tmp_path, name):
+    follow_waves(name)
     assert not (tmp_path / "view" / "events").exists()
 
 
+@pytest.mark.parametrize("name", sorted(ROLLUP_VIEWS))
+def test_a_rollup_equals_its_batch_form_without_reading_history(follow_waves, name):
+    follow_waves(name)
+
+
+def test_a_rollup_recomputes_one_game_and_survives_a_stop_and_a_repair(
+    store, emit, subscribe, monkeypatch
+):
+    def advance() -> list[tuple]:
+        view = subscribe("player_stats", ["player"])
+        view.advance()
+        return rows_of(view.read(), "player", "total_games", "draws", "active_games")
+
+    def noting_games(*arguments) -> upkeep.Recomputed:
+        current = changed_slices(*arguments)
+        recomputed.update(rows_of(current.rows, "row.game_id"))
+        return current
+
+    emit("game_created", *(played(game, actor="ann") for game in range(50)), played(50, actor="bo"))
+    advance()
+    emit("game_draw", played(7))
+    recomputed, changed_slices = set(), upkeep.changed_slices
+    with monkeypatch.context() as patched, pytest.raises(AttributeError):
+        patched.setattr(upkeep, "changed_slices", noting_games)
+        patched.delattr(Results, "commit")
+        advance()
+    assert recomputed == {(7,)}
+    assert advance() == [("ann", 50, 1, 49), ("bo", 1, 0, 1)]
+    store.update("game_created", store.read_ids("game_created", 50), delete_if="true")
+    assert advance() == [("ann", 49, 1, 48)]
+
+
+def test_a_new_collection_finds_its_hidden_rows_without_a_scan(emit, subscribe, monkeypatch):
+    emit("nft_single", *(moved("", "ann", 3, token_id="1", **where) for where in (LATE, NEVER)))
+    view = subscribe("nft_balances")
+    assert view.advance() == 0
+    emit("nft_init", LATE)
+    scanned, read = set(), TieredTable.read
+    monkeypatch.setattr(TieredTable, "read", lambda table: scanned.add(table.name) or read(table))
+    assert view.advance() == 1 and scanned == {"admitted"}
+    assert rows_of(view.read()) == [("late", "ann", "1", 3)]
+
+
 def test_health_follows_the_raw_logs_without_reading_them_again(spark, store, subscribe, tmp_path):
     view = subscribe("ingest_health")
     for logs in ([], [(1, 20, "a"), (2, 30, "b")], [(3, 10, "a")]):
