@@ -15,11 +15,12 @@ from chainfold.functions.sql import literal, quoted
 from chainfold.functions.text import EVENT_HASH
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.enrich import LOG_IDENTITY
-from chainfold.operators.grouping import aggregate, first_per_key
-from chainfold.operators.joins import lookup, matching
-from chainfold.operators.numbering import NumberedRows
+from chainfold.operators.bitmaps import sieve
+from chainfold.operators.grouping import aggregate
+from chainfold.operators.joins import lookup
+from chainfold.operators.numbering import ChosenRows, NumberedRows, with_positions
 from chainfold.session import run_together
-from chainfold.storage.scratch import Scratch
+from chainfold.storage.scratch import DENSE, Scratch
 from chainfold.storage.store import QUARANTINE, RAW_LOGS, STORED_AS, Heights, Store
 
 # Targets of the logs that go to no event table. No table can have such a name.
@@ -29,6 +30,9 @@ _REJECTED = "(rejected)"
 # Stands in the quarantine's ``bad_columns`` for a log that could not even be routed.
 BEYOND_PARSER = "(too deep or too long for the JSON parser)"
 
+# With short pages, reading the decoded logs of one table skips nearly all those of the others.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "2048"}
+
 
 @dataclass(frozen=True)
 class Appended:
@@ -47,6 +51,9 @@ class NewEvents:
     Logs need a ``log_id``, a ``ts`` and what the decoder needs. If their ``heights`` are given,
     only those are checked for stored events. The store should be a transaction, so that the check
     still holds when the events are committed.
+
+    Logs are put in order before they are decoded, while they are narrow. Of the decoded rows, only
+    hashes and positions are shuffled.
     """
 
     def __init__(
@@ -58,8 +65,10 @@ class NewEvents:
         heights: Heights | None = None,
     ):
         self._store, self._decoder, self._heights = store, decoder, heights
+        scratch = scratch.with_options(DENSE)
+        routed = decoder.route(logs.repartitionByRange("log_id"))
         set_aside = f"if(event_table IS NULL, {exceeds_parser('log')}, rejected) AS set_aside"
-        decoded = decoder.decode(decoder.route(logs)).selectExpr("*", set_aside).selectExpr(
+        decoded = decoder.decode(routed).selectExpr("*", set_aside).selectExpr(
             "log_id", "contract_id", "block_height", "tx_hash", "ts",
             "output_id" if "output_id" in logs.columns else "CAST(NULL AS string) AS output_id",
             "rule_no", "event_table", "event_hash", *(slot.name for slot in decoder.slots),
@@ -68,15 +77,15 @@ class NewEvents:
             f"{decoder.bad_columns()} AS bad_columns",
             "if(set_aside, log, NULL) AS log",
         )
-        distinct = first_per_key(decoded, ["event_hash", "target", "_kept_apart"], ["log_id"])
+        decoded, seen = scratch.with_options(_SHORT_PAGES).stage_measured(
+            with_positions(decoded, "target", ["log_id"])
+        )
         stored = store.envelopes(decoder.tables, heights).selectExpr(
             "event_table AS target", "indexer_log_hash AS event_hash"
         )
         if heights is not None:
-            hashes = logs.selectExpr(f"{EVENT_HASH} AS event_hash")
-            stored = matching(stored, hashes, ["event_hash"])
-        missing = lookup(distinct, stored.distinct(), ["event_hash", "target"], "left_anti")
-        self._numbered = NumberedRows(missing, ["log_id"], scratch, by="target")
+            stored = sieve(stored, decoded, ["event_hash"], seen["count"])
+        self._numbered = ChosenRows(decoded, _first_missing(decoded, stored), "target", scratch)
 
     def rows(self) -> DataFrame:
         """The new events of all tables, with their values in the decoder's slots."""
@@ -105,6 +114,17 @@ class NewEvents:
         self._store.append(table, rows)
 
 
+def _first_missing(decoded: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``target`` and the first ``position`` of each decoded event that is not stored."""
+    event = ("target", "unhex(event_hash) AS digest")
+    claims = decoded.selectExpr(*event, "_kept_apart", "position")
+    # A stored hash that is null, or not in lower-case hex digits, is that of no event.
+    stored = stored.where("event_hash = lower(hex(unhex(event_hash)))")
+    claims = claims.union(stored.selectExpr(*event, "NULL", "-1"))
+    firsts = aggregate(claims, ["target", "digest", "_kept_apart"], "min(position) AS position")
+    return firsts.where("position >= 0")
+
+
 def quarantine(store: Store, rejects: DataFrame, heights: Heights | None = None) -> None:
     """Set rejected logs aside, each once, with their ``bad_columns`` as the reason."""
     stored = store.read(QUARANTINE, heights).selectExpr("log_id")

@@ -62,7 +62,7 @@ def describe_catalog(spark: SparkSession, folder: str, target: str | None = None
     export, rules = service.source, service.indexer.rules
     export.copy_into(service.store, RAW_LOGS, REGISTRY)
     with Scratch(service.spark) as scratch:
-        replay(service.store, rules, scratch, raw_logs=export.spread(RAW_LOGS))
+        replay(service.store, rules, scratch, raw_logs=export.table(RAW_LOGS))
     service.start()
     return describe(service.spark, rules.tables, DESCRIBED_VIEWS)
 
@@ -78,7 +78,7 @@ def follow_event_tables(spark: SparkSession, folder: str, target: str | None = N
     service.start()
     client, tables = TableFollower(service.spark, store.root / "_follower"), indexer.rules.tables
     with closing(service), Scratch(service.spark) as scratch:
-        replay(store, indexer.rules, scratch, raw_logs=export.spread(RAW_LOGS))
+        replay(store, indexer.rules, scratch, raw_logs=export.table(RAW_LOGS))
         client.fetch(tables)
         frames = export.stream("pushed_frames")
         stream_frames(frames, indexer, store.root / "_progress/frames").awaitTermination()

@@ -1,18 +1,21 @@
 """Gapless row numbers without a window over a whole table."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
 from chainfold.functions.sql import literal, one_of, translate
+from chainfold.operators.bitmaps import bit_of, word_of
 from chainfold.operators.grouping import aggregate
 from chainfold.storage.scratch import Scratch
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
+_PART = f"int(shiftright(position, {_ROW_BITS}))"
 
 
 class NumberedRows:
@@ -76,3 +79,82 @@ class NumberedRows:
         part_start = f"get(from_json('{list(starts)}', 'array<bigint>'), _part)"
         ordinal = f"{part_start} + _row + 1 - {group_start} AS ordinal"
         return rows.selectExpr("* EXCEPT (_row, _part)", ordinal)
+
+
+def with_positions(rows: DataFrame, by: str, order: Sequence[str]) -> DataFrame:
+    """Add a unique ``position`` to rows that are range-partitioned by ``order``; then stage them.
+
+    Within each value of the column ``by``, positions grow with that order.
+    """
+    position = "monotonically_increasing_id() AS position"
+    return rows.sortWithinPartitions(by, *order).selectExpr("*", position)
+
+
+class _Run(NamedTuple):
+    """How many rows of a group were chosen in one partition, and between which positions."""
+
+    length: int = 0
+    first: int = 0
+    last: int = -1
+
+
+class ChosenRows:
+    """Some staged rows ``with_positions``, counted 1, 2, 3 within each value of the column ``by``.
+
+    ``chosen`` has the group and the position of each, once. It becomes a bitmap with running
+    counts, from which the rows take their numbers as they are read. Three figures are fetched for
+    each group in each partition, so there must be few groups, such as table names.
+    """
+
+    def __init__(self, staged: DataFrame, chosen: DataFrame, by: str, scratch: Scratch):
+        self._staged, self._by = staged, by
+        word, part = f"{word_of('position')} AS _word", f"{_PART} AS _part"
+        words = aggregate(
+            chosen.selectExpr(by, "position", word, part).repartition(by, "_part"),
+            [by, "_part", "_word"],
+            f"bit_or({bit_of('position')}) AS _bits",
+            "min(position) AS _first",
+            "max(position) AS _last",
+        )
+        up_to = f"sum(bit_count(_bits)) OVER (PARTITION BY {by}, _part ORDER BY _word)"
+        self._words = scratch.stage(words.selectExpr("*", f"{up_to} - bit_count(_bits) AS _before"))
+        figures = ("sum(bit_count(_bits))", "min(_first)", "max(_last)")
+        runs = aggregate(self._words, [by, "_part"], *figures).collect()
+        self._runs: dict[str, dict[int, _Run]] = {}
+        for group, number, *run in sorted(runs):
+            self._runs.setdefault(group, {})[number] = _Run(*run)
+        self._parts = 1 + max(map(max, self._runs.values()), default=0)
+        self.counts = {
+            group: sum(run.length for run in own.values()) for group, own in self._runs.items()
+        }
+
+    def all(self) -> DataFrame:
+        """The chosen rows of all groups, without numbers."""
+        return _marked(self._staged, self._words).select(*self._staged.columns)
+
+    def of(self, group: str) -> DataFrame:
+        """The rows of a group in ``counts`` with their ``ordinal``, in its share of partitions."""
+        runs = [self._runs[group].get(part, _Run()) for part in range(self._parts)]
+        lengths, firsts, lasts = zip(*runs)
+        in_group = f"{self._by} = {literal(group)}"
+        rows = self._staged.where(in_group)
+        if all(run.length == run.last - run.first + 1 for run in runs):
+            rows = rows.where(f"position BETWEEN {_of_part(firsts)} AND {_of_part(lasts)}")
+            rank = f"position - {_of_part(firsts)} + 1"
+        else:
+            rows = _marked(rows, self._words.where(in_group))
+            rank = "_before + bit_count(shiftleft(_bits, 63 - int(position & 63)))"
+        ordinal = f"{_of_part(accumulate(lengths, initial=0))} + {rank} AS ordinal"
+        tasks = self._parts * self.counts[group] // sum(self.counts.values()) + 1
+        return rows.selectExpr(*self._staged.columns, ordinal).coalesce(tasks)
+
+
+def _marked(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """The rows whose bit is set, each with its word."""
+    is_set = f"{word_of('position')} = _word AND _bits & {bit_of('position')} <> 0"
+    return rows.join(words.select("_word", "_bits", "_before"), expr(is_set))
+
+
+def _of_part(figures: Iterable[int]) -> str:
+    """Of one figure for each partition, that of the partition in which a row got its position."""
+    return f"get(from_json('{list(figures)}', 'array<bigint>'), {_PART})"

@@ -35,7 +35,8 @@ class TableFollower:
             f" FROM {quoted(table)} WHERE indexer_id > {cursors.get(table, 0)}"
             for table in tables
         )
-        part = self._results.write(_ENVELOPES, self._spark.sql(query).hint("rebalance"))
+        cores = self._spark.sparkContext.defaultParallelism
+        part = self._results.write(_ENVELOPES, self._spark.sql(query).coalesce(cores))
         rows = self._results.read_part(part)
         newest = aggregate(rows, ["event_table"], "max(indexer_id)").collect()
         self._results.commit(extend=[part], cursors=cursors | dict(newest), fetches=number)
