@@ -139,14 +139,15 @@ def append_logs(
     New logs get ids in the given order, above all stored ones. The store is read only around the
     heights of the batch.
     """
-    numbered = NumberedRows(logs, order, scratch)
+    numbered = NumberedRows(logs, order, scratch.with_options(DENSE))
     if not numbered.total:
         return Appended()
     batch = numbered.all()
     heights, known, known_count = None, None, 0
     if store.filled([RAW_LOGS]):
         heights = store.heights_of(batch)
-        known, known_count = _stored_ids(store.read(RAW_LOGS, heights), batch, scratch)
+        raw_logs = store.read(RAW_LOGS, heights)
+        known, known_count = _stored_ids(raw_logs, batch, numbered.total, scratch)
 
     added = numbered.total - known_count
     last_id = store.reserve_ids({RAW_LOGS: numbered.total})[RAW_LOGS] if added else 0
@@ -167,15 +168,22 @@ def append_logs(
     return replace(events.append(), logs=added)
 
 
-def _stored_ids(raw_logs: DataFrame, batch: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+def _stored_ids(
+    raw_logs: DataFrame, batch: DataFrame, count: int, scratch: Scratch
+) -> tuple[DataFrame, int]:
     """The ``stored_id`` of each ``ordinal`` in the batch that is stored already, and their count.
 
-    As an inner join, this filters the stored logs in their scan when the batch is small.
+    The stored logs are sieved in their scan, and the rest meet the batch's ``count`` logs as
+    SHA-256 digests. The lengths in a digest tell where each text ends.
     """
     stored = raw_logs.selectExpr(
         "id AS stored_id", "contract_address AS contract_id", "block_height", "tx_hash", "log"
     )
-    matches = lookup(stored, batch.selectExpr("ordinal", *LOG_IDENTITY), LOG_IDENTITY, "inner")
+    texts = (f"octet_length(string({name})) || ':' || string({name})" for name in LOG_IDENTITY)
+    # The generator keeps the join's test for null from digesting the logs ahead of the sieve.
+    digest = f"explode(array(unhex(sha2({' || '.join(texts)}, 256)))) AS digest"
+    stored = sieve(stored, batch, LOG_IDENTITY, count).selectExpr("stored_id", digest)
+    matches = lookup(stored, batch.selectExpr("ordinal", digest), ["digest"], "inner")
     lowest = aggregate(matches, ["ordinal"], "min(stored_id) AS stored_id")
     known, seen = scratch.stage_measured(lowest)
     return known, seen["count"]

@@ -80,3 +80,13 @@ def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
     assert passed.where("id % 50 = 0").count() == 1000
     assert passed.count() < 4000
     assert sieve(rows, wanted.where("false"), ["id"], 0).isEmpty()
+
+
+def test_a_poll_does_not_shuffle_the_texts_of_stored_logs(spark, store, shuffles):
+    stored = [raw_log(1, 20, "beacon", "tick|1", "txa"), raw_log(2, 20, "beacon", "ick|2", "txat")]
+    store.load(RAW_LOGS, table(spark, RAW_LOGS, stored))
+    source = node(spark, [output("a", 30, "beacon", "tick|1", "tick|2")], [("txa", 20)])
+    assert Indexer(store, RULES, CLOCK).poll(source).logs == 1
+    assert rows_of(store.read("ticks"), "price", "indexer_log_id") == [(1, 1), (2, 4)]
+    of_stored = [columns for columns, _ in shuffles if "stored_id" in columns]
+    assert of_stored and not [columns for columns in of_stored if "log" in columns]
