@@ -56,10 +56,15 @@ def missed_logs(
     )
 
 
-def rejected_logs(raw_logs: DataFrame, rules: RuleSet, registry: DataFrame) -> DataFrame:
-    """The stored logs, at any height, with values that their ``bad_columns`` cannot hold."""
+def rejected_logs(
+    raw_logs: DataFrame, rules: RuleSet, registry: DataFrame, where: str = "true"
+) -> DataFrame:
+    """The stored logs, at any height, with values that their ``bad_columns`` cannot hold.
+
+    ``where`` narrows the logs before they are decoded, and may refer to their ``start_height``.
+    """
     decoder = Decoder(rules)
-    decoded = decoder.decode(decoder.select(stored_logs(raw_logs, rules, registry)))
+    decoded = decoder.decode(decoder.select(stored_logs(raw_logs, rules, registry).where(where)))
     return decoded.where("rejected").selectExpr(
         "log_id", "contract_id", "block_height", "tx_hash", "event_table",
         f"{decoder.bad_columns()} AS bad_columns",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainfold.ingest.appending import quarantine
 from chainfold.ingest.audits import rejected_logs
+from chainfold.ingest.events import FROM_START
 from chainfold.ingest.indexer import Indexer
 from chainfold.jobs.ingest import LOOK_BACK_BLOCKS
 from chainfold.jobs.setting import CLOCK, catalog, new_store
@@ -42,13 +43,13 @@ def release_quarantined_logs(
     export = Export(spark, folder)
     rules, earlier = export.rules, read_rules(spark, f"{folder}/earlier_mappings.parquet")
     store = new_store(export, RAW_LOGS, REGISTRY, target=target)
-    raw_logs = export.spread(RAW_LOGS)
+    raw_logs = export.table(RAW_LOGS)
     with Scratch(spark) as scratch:
         replay(store, earlier, scratch, raw_logs=raw_logs)
     # A replay passes over the logs below a start height, which other rules may lower.
     latest_start = max((rule.from_block_height or 0 for rule in earlier), default=0)
     early = raw_logs.where(f"block_height < {latest_start}")
-    quarantine(store, rejected_logs(early, earlier, store.read(REGISTRY)))
+    quarantine(store, rejected_logs(early, earlier, store.read(REGISTRY), f"NOT {FROM_START}"))
     return release_quarantine(store, rules, Scratch(spark))
 
 

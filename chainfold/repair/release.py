@@ -6,10 +6,11 @@ from chainfold.functions.text import EVENT_HASH
 from chainfold.ingest.appending import NewEvents
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.events import STORED_FROM_START, stored_logs
+from chainfold.operators.bitmaps import sieve
 from chainfold.operators.grouping import aggregate
 from chainfold.operators.joins import lookup, matching
 from chainfold.rules import RuleSet
-from chainfold.storage.scratch import Scratch
+from chainfold.storage.scratch import DENSE, Scratch
 from chainfold.storage.store import QUARANTINE, RAW_LOGS, REGISTRY, Store, atomic
 
 
@@ -24,14 +25,15 @@ def release_quarantine(store: Store, rules: RuleSet, scratch: Scratch) -> DataFr
     tables change together.
     """
     store.ensure_tables(rules.tables)
-    decoder = Decoder(rules)
+    decoder, scratch = Decoder(rules), scratch.with_options(DENSE)
     routed = store.read(QUARANTINE).where("event_table IS NOT NULL")
     held, heights = store.stage_with_heights(routed, scratch)
 
     # A log that is not quarantined can be the same event, so all with these hashes are judged.
     hashed = ("*", f"{EVENT_HASH} AS _hash")
     raw_logs = store.read(RAW_LOGS, heights).selectExpr(*hashed)
-    rivals = matching(raw_logs, held.selectExpr(*hashed), ["_hash"])
+    wanted = held.selectExpr(*hashed)
+    rivals = matching(sieve(raw_logs, wanted, ["_hash"], held.count()), wanted, ["_hash"])
     logs = scratch.stage(stored_logs(rivals, rules, store.read(REGISTRY)))
     judged = scratch.stage(
         decoder.decode(decoder.route(logs)).selectExpr(

@@ -9,9 +9,13 @@ import pytest
 from pyarrow.parquet import read_metadata
 from pyspark.sql import DataFrameWriter
 
+from chainfold.ingest.audits import rejected_logs
+from chainfold.ingest.events import FROM_START
 from chainfold.ingest.indexer import Indexer
 from chainfold.operators.bitmaps import sieve
+from chainfold.repair import release
 from chainfold.repair.replay import replay
+from chainfold.rules import Field, RuleSet
 from chainfold.storage.store import QUARANTINE, RAW_LOGS
 from chainfold.streaming.followers import TableFollower
 from tests.builders import CLOCK, RULES, frame, node, output, piped, raw_log, rows_of, table
@@ -90,3 +94,22 @@ def test_a_poll_does_not_shuffle_the_texts_of_stored_logs(spark, store, shuffles
     assert rows_of(store.read("ticks"), "price", "indexer_log_id") == [(1, 1), (2, 4)]
     of_stored = [columns for columns, _ in shuffles if "stored_id" in columns]
     assert of_stored and not [columns for columns in of_stored if "log" in columns]
+
+
+def test_a_release_joins_few_logs_but_the_held(spark, store, scratch, monkeypatch, shuffles):
+    matching, joined = release.matching, []
+    monkeypatch.setattr(release, "matching", lambda *it: joined.append(it[0]) or matching(*it))
+    logs = [raw_log(n, 20, "beacon", "tick|1" if n % 100 else "tick|1e99") for n in range(1, 301)]
+    store.load(RAW_LOGS, table(spark, RAW_LOGS, logs))
+    replay(store, RULES, scratch)
+    wordy = RuleSet([piped("tick", "notes", Field("note", "string", "1"), address="beacon")])
+    outcomes = release.release_quarantine(store, wordy, scratch)
+    assert rows_of(outcomes, "log_id", "outcome") == [(n, "released") for n in (100, 200, 300)]
+    assert joined[0].count() < 30
+    assert not [columns for columns, _ in shuffles if {"log", "_mask"} <= columns]
+
+
+def test_the_search_for_rejects_can_be_narrowed_to_early_logs(spark):
+    logs = table(spark, RAW_LOGS, [raw_log(n, n, "beacon", "tick|1e99") for n in (9, 10)])
+    assert rows_of(rejected_logs(logs, RULES, None), "log_id") == [(9,), (10,)]
+    assert rows_of(rejected_logs(logs, RULES, None, f"NOT {FROM_START}"), "log_id") == [(9,)]
