@@ -15,7 +15,7 @@ from chainfold.functions.sql import literal, quoted
 from chainfold.functions.text import EVENT_HASH
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.enrich import LOG_IDENTITY
-from chainfold.operators.bitmaps import sieve
+from chainfold.operators.bitmaps import sieve, split_by
 from chainfold.operators.grouping import aggregate
 from chainfold.operators.joins import lookup
 from chainfold.operators.numbering import ChosenRows, NumberedRows, with_positions
@@ -151,16 +151,14 @@ def append_logs(
 
     added = numbered.total - known_count
     last_id = store.reserve_ids({RAW_LOGS: numbered.total})[RAW_LOGS] if added else 0
-    if known_count:
-        batch = lookup(batch, known, ["ordinal"])
-    else:
-        batch = batch.selectExpr("*", "NULL AS stored_id")
-    batch = batch.selectExpr(
-        "* EXCEPT (ordinal)", f"coalesce(stored_id, {last_id} + ordinal) AS log_id"
-    )
-    raw_rows = batch.where("stored_id IS NULL").selectExpr(
+    repeated, fresh = split_by(batch, known, "ordinal", scratch) if known_count else (None, batch)
+    batch = fresh.selectExpr("* EXCEPT (ordinal)", f"{last_id} + ordinal AS log_id")
+    raw_rows = batch.selectExpr(
         "*", "log_id AS id", "contract_id AS contract_address", "md5(log) AS log_hash"
     )
+    if known_count:
+        repeated = lookup(repeated, known, ["ordinal"]).drop("ordinal")
+        batch = batch.unionByName(repeated.withColumnRenamed("stored_id", "log_id"))
     steps = [partial(NewEvents, store, decoder, batch, scratch, heights)]
     if added:
         steps.append(partial(store.append, RAW_LOGS, raw_rows))

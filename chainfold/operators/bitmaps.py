@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, expr
 
 from chainfold.operators.grouping import aggregate
+from chainfold.storage.scratch import Scratch
 
 # A sieve has 8 MiB of bits at most. With more keys than fit, it only lets more rows through.
 _MAX_SIEVE_WORDS = 2**20
@@ -22,6 +23,22 @@ def bit_of(number: str) -> str:
     return f"shiftleft(1L, int({number} & 63))"
 
 
+def split_by(
+    rows: DataFrame, members: DataFrame, number: str, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``number`` occurs in ``members``, and the others.
+
+    Row numbers lie close together, so Spark can broadcast their bitmap long after the members
+    themselves have grown too large for that.
+    """
+    word, bit = f"{word_of(number)} AS _word", bit_of(number)
+    words = scratch.stage(aggregate(members, [word], f"bit_or({bit}) AS _bits"))
+    marked = rows.selectExpr("*", word).join(words, "_word", "left")
+    is_member = f"coalesce(_bits & {bit}, 0) <> 0"
+    inside, outside = marked.where(is_member), marked.where(f"NOT ({is_member})")
+    return inside.drop("_word", "_bits"), outside.drop("_word", "_bits")
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """All rows whose key occurs in the ``count`` wanted rows, and a few per cent of the others.
 

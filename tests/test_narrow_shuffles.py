@@ -9,6 +9,7 @@ import pytest
 from pyarrow.parquet import read_metadata
 from pyspark.sql import DataFrameWriter
 
+from chainfold.ingest import appending
 from chainfold.ingest.audits import rejected_logs
 from chainfold.ingest.events import FROM_START
 from chainfold.ingest.indexer import Indexer
@@ -113,3 +114,22 @@ def test_the_search_for_rejects_can_be_narrowed_to_early_logs(spark):
     logs = table(spark, RAW_LOGS, [raw_log(n, n, "beacon", "tick|1e99") for n in (9, 10)])
     assert rows_of(rejected_logs(logs, RULES, None), "log_id") == [(9,), (10,)]
     assert rows_of(rejected_logs(logs, RULES, None, f"NOT {FROM_START}"), "log_id") == [(9,)]
+
+
+def test_only_the_repeated_logs_of_a_batch_are_joined_with_their_ids(spark, store, monkeypatch):
+    lookup, joined = appending.lookup, []
+
+    def counted(rows, facts, keys, *how):
+        if keys == ["ordinal"]:
+            joined.append(rows.count())
+        return lookup(rows, facts, keys, *how)
+
+    monkeypatch.setattr(appending, "lookup", counted)
+    ids = {63: 1, 64: 2, 130: 3}
+    stored = [raw_log(number, 20, "beacon", f"tick|{n}", "txa") for n, number in ids.items()]
+    store.load(RAW_LOGS, table(spark, RAW_LOGS, stored))
+    ticks = output("a", 20, "beacon", *(f"tick|{n}" for n in range(1, 201)))
+    assert Indexer(store, RULES, CLOCK).index(node(spark, [ticks])).logs == 197
+    expected = [(n, ids.get(n, n + 3)) for n in range(1, 201)]
+    assert rows_of(store.read("ticks"), "price", "indexer_log_id") == expected
+    assert joined == [3]
