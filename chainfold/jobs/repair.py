@@ -58,7 +58,7 @@ def replay_raw_logs(spark: SparkSession, folder: str, target: str | None = None)
     export = Export(spark, folder)
     rules = export.rules
     store = new_store(export, REGISTRY, *STORED_EVENT_TABLES, target=target)
-    return replay(store, rules, Scratch(spark), raw_logs=export.spread(RAW_LOGS)).inserted
+    return replay(store, rules, Scratch(spark), raw_logs=export.table(RAW_LOGS)).inserted
 
 
 def repair_null_columns(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def backfill_legacy_pools(spark: SparkSession, folder: str, target: str | None =
     rules = export.rules
     store = new_store(export, REGISTRY, target=target)
     with Scratch(spark) as scratch:
-        replay(store, rules, scratch, legacy_pools.REBUILT_COLUMNS, export.spread(RAW_LOGS))
+        replay(store, rules, scratch, legacy_pools.REBUILT_COLUMNS, export.table(RAW_LOGS))
     outputs, transactions = export.table("contract_outputs"), export.table("transaction_pool")
     calls = legacy_pools.legacy_calls(outputs, transactions)
     return legacy_pools.merge_legacy_calls(Indexer(store, rules, CLOCK), calls, Scratch(spark))

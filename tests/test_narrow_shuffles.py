@@ -13,10 +13,12 @@ from chainfold.ingest import appending
 from chainfold.ingest.audits import rejected_logs
 from chainfold.ingest.events import FROM_START
 from chainfold.ingest.indexer import Indexer
+from chainfold.jobs.repair import replay_raw_logs
 from chainfold.operators.bitmaps import sieve
 from chainfold.repair import release
 from chainfold.repair.replay import replay
 from chainfold.rules import Field, RuleSet
+from chainfold.sources.export import Export
 from chainfold.storage.store import QUARANTINE, RAW_LOGS
 from chainfold.streaming.followers import TableFollower
 from tests.builders import CLOCK, RULES, frame, node, output, piped, raw_log, rows_of, table
@@ -133,3 +135,11 @@ def test_only_the_repeated_logs_of_a_batch_are_joined_with_their_ids(spark, stor
     expected = [(n, ids.get(n, n + 3)) for n in range(1, 201)]
     assert rows_of(store.read("ticks"), "price", "indexer_log_id") == expected
     assert joined == [3]
+
+
+def test_the_replay_job_deals_out_its_logs_once(spark, empty_export, monkeypatch, shuffles):
+    spread = Export.spread
+    monkeypatch.setattr(Export, "spread", lambda export, name: spread(export, name, above=0))
+    assert replay_raw_logs(spark, empty_export).isEmpty()
+    of_logs = " ".join(keys for columns, keys in shuffles if "log" in columns)
+    assert re.findall("RoundRobin|rangepartitioning", of_logs) == ["rangepartitioning"]
