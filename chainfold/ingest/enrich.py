@@ -10,6 +10,7 @@ from chainfold.operators.grouping import aggregate, first_per_key
 from chainfold.operators.intervals import least_covering
 from chainfold.operators.joins import lookup, lookup_where_known
 from chainfold.sources.node import USABLE, Node
+from chainfold.storage.scratch import Scratch
 
 OUTPUT_ORDER = ("output_height", "output_id", "result_pos", "log_pos")
 LOG_IDENTITY = ("contract_id", "block_height", "tx_hash", "log")
@@ -55,9 +56,16 @@ def distinct_logs(logs: DataFrame) -> DataFrame:
     return first_per_key(logs, LOG_IDENTITY, OUTPUT_ORDER)
 
 
-def resolve_times(logs: DataFrame, node: Node, clock: datetime) -> DataFrame:
-    """Add ``ts``: the earliest time of the log's block, else of a range over it, else the clock."""
-    return lookup(logs, _block_times(node), ["block_height"]).selectExpr(
+def resolve_times(
+    logs: DataFrame, node: Node, clock: datetime, scratch: Scratch | None = None
+) -> DataFrame:
+    """Add ``ts``: the earliest time of the log's block, else of a range over it, else the clock.
+
+    With a ``scratch`` folder the times are staged. Spark then knows their size beforehand, and
+    does not shuffle the logs if it can broadcast the times.
+    """
+    times = scratch.stage(_block_times(node)) if scratch else _block_times(node)
+    return lookup(logs, times, ["block_height"]).selectExpr(
         "* EXCEPT (found)",
         f"coalesce(found.ts, {literal(clock)}) AS ts",
         "coalesce(found.source, 'clock') AS time_source",

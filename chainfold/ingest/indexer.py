@@ -154,7 +154,7 @@ class Indexer:
     ) -> Appended:
         now = self.now()
         logs = distinct_logs(resolve_heights(output_logs(tracked), node.transactions))
-        logs = resolve_times(logs, node, now)
+        logs = resolve_times(logs, node, now, scratch.with_options(DENSE))
         logs = logs.selectExpr(*LOG_IDENTITY, *OUTPUT_ORDER, "discover_event", "ts")
         appended = append_logs(store, self.decoder, logs, OUTPUT_ORDER, scratch)
         register_contracts(store, found, now)

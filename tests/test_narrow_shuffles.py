@@ -143,3 +143,14 @@ def test_the_replay_job_deals_out_its_logs_once(spark, empty_export, monkeypatch
     assert replay_raw_logs(spark, empty_export).isEmpty()
     of_logs = " ".join(keys for columns, keys in shuffles if "log" in columns)
     assert re.findall("RoundRobin|rangepartitioning", of_logs) == ["rangepartitioning"]
+
+
+def test_logs_are_not_shuffled_for_the_times_of_few_blocks(spark, store, settings, shuffles):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    ranges = [(start, start + 40, "2026-01-01T00:00:00") for start in range(200)]
+    blocks = [{"block": {"block_number": 21, "timestamp": "2027-01-01T00:00:00"}}]
+    source = node(spark, [output("a", 20, "beacon", "tick|1")], blocks=blocks, ranges=ranges)
+    Indexer(store, RULES, CLOCK).index(source)
+    assert rows_of(store.read(RAW_LOGS), "year(ts)") == [(2026,)]
+    by_height = [columns for columns, keys in shuffles if "hashpartitioning(block_height" in keys]
+    assert by_height and not [columns for columns in by_height if "log" in columns]
