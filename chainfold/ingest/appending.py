@@ -4,19 +4,19 @@ Every table is checked against its own rows. What is new in an event table is ne
 what was new in the raw log table, because a log can be stored long before a rule decodes it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from chainfold.functions.documents import exceeds_parser
-from chainfold.functions.sql import literal, quoted
+from chainfold.functions.sql import literal, one_of, quoted
 from chainfold.functions.text import EVENT_HASH
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.enrich import LOG_IDENTITY
 from chainfold.operators.bitmaps import sieve, split_by
-from chainfold.operators.grouping import aggregate
+from chainfold.operators.grouping import aggregate, first_per_key
 from chainfold.operators.joins import lookup
 from chainfold.operators.numbering import ChosenRows, NumberedRows, with_positions
 from chainfold.session import run_together
@@ -45,6 +45,39 @@ class Appended:
     rejected: int = 0
 
 
+@dataclass(frozen=True)
+class DecodedLogs:
+    """At most ``count`` staged logs, each with a ``target``, a ``position`` and decoded slots."""
+
+    rows: DataFrame
+    count: int
+
+    def events(self, tables: Iterable[str]) -> DataFrame:
+        """The logs that become rows of some tables: of each event hash the lowest ``log_id``."""
+        accepted = self.rows.where(one_of("target", tables))
+        return first_per_key(accepted, ["event_hash", "event_table"], ["log_id"])
+
+
+def decode_logs(decoder: Decoder, logs: DataFrame, scratch: Scratch, *more: str) -> DecodedLogs:
+    """Put logs in order while they are narrow, then decode and stage them with ``more`` columns."""
+    routed = decoder.route(logs.repartitionByRange("log_id"))
+    set_aside = f"if(event_table IS NULL, {exceeds_parser('log')}, rejected) AS set_aside"
+    decoded = decoder.decode(routed).selectExpr("*", set_aside).selectExpr(
+        "log_id", "contract_id", "block_height", "tx_hash", "ts",
+        "output_id" if "output_id" in logs.columns else "CAST(NULL AS string) AS output_id",
+        "rule_no", "event_table", "event_hash", *(slot.name for slot in decoder.slots),
+        f"if(set_aside, '{_REJECTED}', coalesce(event_table, '{_UNMAPPED}')) AS target",
+        "if(rejected OR event_table IS NULL, log_id, NULL) AS _kept_apart",
+        f"{decoder.bad_columns()} AS bad_columns",
+        "if(set_aside, log, NULL) AS log",
+        *more,
+    )
+    decoded, seen = scratch.with_options(DENSE | _SHORT_PAGES).stage_measured(
+        with_positions(decoded, "target", ["log_id"])
+    )
+    return DecodedLogs(decoded, seen["count"])
+
+
 class NewEvents:
     """The events of some logs that a store lacks: decoded once, numbered and ready to append.
 
@@ -52,39 +85,28 @@ class NewEvents:
     only those are checked for stored events. The store should be a transaction, so that the check
     still holds when the events are committed.
 
-    Logs are put in order before they are decoded, while they are narrow. Of the decoded rows, only
-    hashes and positions are shuffled.
+    The logs may be decoded already, by an equal decoder. Of the decoded rows, only hashes and
+    positions are shuffled.
     """
 
     def __init__(
         self,
         store: Store,
         decoder: Decoder,
-        logs: DataFrame,
+        logs: DataFrame | DecodedLogs,
         scratch: Scratch,
         heights: Heights | None = None,
     ):
         self._store, self._decoder, self._heights = store, decoder, heights
         scratch = scratch.with_options(DENSE)
-        routed = decoder.route(logs.repartitionByRange("log_id"))
-        set_aside = f"if(event_table IS NULL, {exceeds_parser('log')}, rejected) AS set_aside"
-        decoded = decoder.decode(routed).selectExpr("*", set_aside).selectExpr(
-            "log_id", "contract_id", "block_height", "tx_hash", "ts",
-            "output_id" if "output_id" in logs.columns else "CAST(NULL AS string) AS output_id",
-            "rule_no", "event_table", "event_hash", *(slot.name for slot in decoder.slots),
-            f"if(set_aside, '{_REJECTED}', coalesce(event_table, '{_UNMAPPED}')) AS target",
-            "if(rejected OR event_table IS NULL, log_id, NULL) AS _kept_apart",
-            f"{decoder.bad_columns()} AS bad_columns",
-            "if(set_aside, log, NULL) AS log",
-        )
-        decoded, seen = scratch.with_options(_SHORT_PAGES).stage_measured(
-            with_positions(decoded, "target", ["log_id"])
-        )
+        if not isinstance(logs, DecodedLogs):
+            logs = decode_logs(decoder, logs, scratch)
+        decoded = logs.rows
         stored = store.envelopes(decoder.tables, heights).selectExpr(
             "event_table AS target", "indexer_log_hash AS event_hash"
         )
         if heights is not None:
-            stored = sieve(stored, decoded, ["event_hash"], seen["count"])
+            stored = sieve(stored, decoded, ["event_hash"], logs.count)
         self._numbered = ChosenRows(decoded, _first_missing(decoded, stored), "target", scratch)
 
     def rows(self) -> DataFrame:

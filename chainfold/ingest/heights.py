@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from chainfold.operators.bitmaps import sieve
 from chainfold.operators.grouping import aggregate, stack_rows
 from chainfold.operators.joins import matching
 from chainfold.sources.node import Node, TableFiles
@@ -10,6 +11,22 @@ from chainfold.storage.tiers import PLACE, TieredTable, commit_tiers
 
 _PLACED = f"xxhash64(id) AS {PLACE}"
 
+# A batch is large from so many transactions on, if it also wants one in so many of the node's.
+_LARGE_FROM, _ONE_IN = 256, 32
+
+
+def batch_heights(node: Node, wanted: DataFrame, count: int, kept: Results) -> DataFrame:
+    """The ``transaction_heights`` of ``count`` wanted rows, and for a large batch a few others.
+
+    Such a batch would read every slot of the lookup and shuffle all of it. The transactions are
+    sieved in their own scan instead, and the lookup is left for the next small batch to extend.
+    """
+    if count >= _LARGE_FROM and (files := _files_of(node)):
+        transactions = files.read()
+        if count * _ONE_IN >= transactions.count():
+            return sieve(_included(transactions), wanted, ["id"], count)
+    return transaction_heights(node, wanted, kept)
+
 
 def transaction_heights(node: Node, wanted: DataFrame, kept: Results) -> DataFrame:
     """The ``id`` and ``anchr_height`` of the wanted transactions that have a height.
@@ -17,14 +34,18 @@ def transaction_heights(node: Node, wanted: DataFrame, kept: Results) -> DataFra
     Transactions that lie in files are looked up in a table by hash among the ``kept`` results,
     which is first extended from the files that it lacks. Others are filtered in their scan.
     """
-    files = node.transaction_files
-    if files and files.rows is node.transactions:
+    if files := _files_of(node):
         candidates = _extended(kept, files).at(wanted.selectExpr(_PLACED))
     else:
         candidates = node.transactions
     return _included(matching(candidates, wanted, ["id"]))
 
 
+def _files_of(node: Node) -> TableFiles | None:
+    files = node.transaction_files
+    return files if files and files.rows is node.transactions else None
+
+
 def _extended(kept: Results, files: TableFiles) -> TieredTable:
     """If a file was changed or removed, the lookup is built anew, so it never differs from them."""
     heights, known = TieredTable(kept, "heights"), TieredTable(kept, "files")

@@ -23,14 +23,14 @@ from chainfold.ingest.enrich import (
     resolve_times,
     transaction_id,
 )
-from chainfold.ingest.heights import transaction_heights
+from chainfold.ingest.heights import batch_heights
 from chainfold.operators.constants import no_rows
 from chainfold.operators.grouping import aggregate
 from chainfold.operators.joins import matching
 from chainfold.operators.numbering import NumberedRows
 from chainfold.repair.switch import Counts, complete_switch
 from chainfold.rules import RuleSet
-from chainfold.sources.node import LOG_COUNT, Node, at_heights_of
+from chainfold.sources.node import LOG_COUNT, Node, at_heights_of, only_logs
 from chainfold.storage.commits import retried
 from chainfold.storage.results import Results
 from chainfold.storage.saved_rules import RuleVersion, SavedRules
@@ -163,16 +163,19 @@ class Indexer:
         return appended
 
     def _narrowed(self, node: Node, outputs: DataFrame, scratch: Scratch) -> Node:
-        """A node of some outputs, with only the transactions and block times that they can need."""
+        """A node of some outputs, with little more than the transactions and times they need."""
         scratch = scratch.with_options(DENSE)
         outputs, own = scratch.stage_measured(
-            outputs, low="min(block_height)", high="max(block_height)"
+            only_logs(outputs),
+            low="min(block_height)",
+            high="max(block_height)",
+            input_count="coalesce(sum(array_size(inputs)), 0)",
         )
         inputs = outputs.selectExpr("explode(inputs) AS input")
         wanted = inputs.selectExpr(f"{transaction_id('input')} AS id")
         kept = Results(self.store.spark, self.store.root / "_transactions")
         transactions, both = scratch.stage_measured(
-            transaction_heights(node, wanted, kept),
+            batch_heights(node, wanted, own["input_count"], kept),
             low=f"least(min(anchr_height), {literal(own['low'])})",
             high=f"greatest(max(anchr_height), {literal(own['high'])})",
         )

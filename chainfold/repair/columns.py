@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chainfold.functions.sql import any_of, literal, quoted
+from chainfold.ingest.appending import DecodedLogs
 from chainfold.ingest.cursors import newest_heights, saved_newest_heights
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.events import as_logs, stored_logs
@@ -50,19 +51,22 @@ def fill_null_columns(
 
 
 @atomic
-def refresh_values(store: Store, rules: RuleSet, tables: Collection[str]) -> dict[str, int]:
+def refresh_values(
+    store: Store, rules: RuleSet, tables: Collection[str], decoded: DecodedLogs | None = None
+) -> dict[str, int]:
     """Give all rows of some tables the values that their logs decode to under these rules.
 
     A row whose log is missing or now rejected stays. Returns the number of changed rows per table.
+    If the stored logs of these tables are given as ``decoded``, they are not decoded again.
     """
-    logs = stored_logs(store.read(RAW_LOGS), rules, store.read(REGISTRY))
+    logs = decoded or stored_logs(store.read(RAW_LOGS), rules, store.read(REGISTRY))
     return _decode_again(store, rules, logs, tables)
 
 
 def _decode_again(
     store: Store,
     rules: RuleSet,
-    logs: DataFrame,
+    logs: DataFrame | DecodedLogs,
     tables: Iterable[str],
     gaps_around: Heights | None = None,
 ) -> dict[str, int]:
@@ -70,7 +74,8 @@ def _decode_again(
     if not tables:
         return {}
     decoder = Decoder(rules, tables)
-    events = decoder.events(logs).selectExpr(
+    events = logs.events(tables) if isinstance(logs, DecodedLogs) else decoder.events(logs)
+    events = events.selectExpr(
         "event_table", "event_hash AS indexer_log_hash", *(slot.name for slot in decoder.slots)
     )
     with Scratch(store.spark) as scratch:

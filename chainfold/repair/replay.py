@@ -2,11 +2,11 @@
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from chainfold.ingest.appending import Appended, NewEvents
+from chainfold.ingest.appending import Appended, DecodedLogs, NewEvents, decode_logs
 from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.events import FROM_START, STORED_FROM_START, stored_logs
 from chainfold.operators.joins import matching
@@ -25,6 +25,15 @@ class Replayed:
     inserted: DataFrame
 
 
+def decode_stored(
+    store: Store, rules: RuleSet, scratch: Scratch, tables: Iterable[str]
+) -> DecodedLogs:
+    """Decode the stored logs that can belong to some tables, once for several repairs."""
+    store, decoder = store.snapshot(), Decoder(rules, tables)
+    logs = decoder.candidates(stored_logs(store.read(RAW_LOGS), rules, store.read(REGISTRY)))
+    return decode_logs(decoder, logs, scratch, f"{STORED_FROM_START} AS counts_as_event")
+
+
 @atomic
 def replay(
     store: Store,
@@ -32,20 +41,25 @@ def replay(
     scratch: Scratch,
     tables: Iterable[str] | None = None,
     raw_logs: DataFrame | None = None,
+    decoded: DecodedLogs | None = None,
 ) -> Replayed:
     """Insert every event of the raw logs whose hash its table lacks. Stored rows never change.
 
     Logs that were rejected under earlier rules and now become events leave the quarantine.
-    ``tables`` narrows the replay, and ``raw_logs`` replaces the store's own as its source.
+    ``tables`` narrows the replay, and ``raw_logs`` replaces the store's own as its source. So does
+    ``decoded``, which is what ``decode_stored`` gave for the same rules and tables.
     """
     store.ensure_tables(rules.tables)
-    counts_as_event = FROM_START if raw_logs is not None else STORED_FROM_START
-    if raw_logs is None:
-        raw_logs = store.read(RAW_LOGS)
     decoder = Decoder(rules, tables)
-    logs = stored_logs(raw_logs, rules, store.read(REGISTRY)).where(counts_as_event)
-    if tables is not None:
-        logs = decoder.candidates(logs)
+    if decoded is not None:
+        logs = replace(decoded, rows=decoded.rows.where("counts_as_event"))
+    else:
+        counts_as_event = FROM_START if raw_logs is not None else STORED_FROM_START
+        if raw_logs is None:
+            raw_logs = store.read(RAW_LOGS)
+        logs = stored_logs(raw_logs, rules, store.read(REGISTRY)).where(counts_as_event)
+        if tables is not None:
+            logs = decoder.candidates(logs)
     events = NewEvents(store, decoder, logs, scratch)
     if store.filled([QUARANTINE]):
         released = matching(store.read(QUARANTINE), events.rows(), ["log_id"])

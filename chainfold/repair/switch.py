@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from chainfold.functions.sql import any_of
 from chainfold.ingest.routing import competing_rules, start_height, track
 from chainfold.repair.columns import refresh_values
-from chainfold.repair.replay import replay
+from chainfold.repair.replay import decode_stored, replay
 from chainfold.rules import RuleSet
 from chainfold.storage.saved_rules import RuleVersion, SavedRules
 from chainfold.storage.scratch import Scratch
@@ -41,29 +42,35 @@ def complete_switch(
     Stored rows get the ``values`` of added columns and layouts, stored ``logs`` of added types
     become rows, and the ``history`` that some earlier rules did not track is given to ``index``.
     A step that stopped before it was saved finds nothing left to do, or has stored nothing.
+
+    The first two steps share one decoding of the stored logs. A log that is stored between them
+    is decoded by its own writer, because the store refuses rows under the earlier rules.
     """
     rules = version.rules
     affected = sorted({table for old in version.earlier for table in affected_tables(old, rules)})
+    scratch = Scratch(store.spark)
+    decoded = cache(partial(decode_stored, store, rules, scratch, affected))
+
+    def correct_values() -> Counts:
+        return refresh_values(store, rules, affected, decoded()) if affected else {}
 
-    def decode_stored_logs() -> Counts:
-        with Scratch(store.spark) as scratch:
-            return replay(store, rules, scratch, affected).counts.events if affected else {}
+    def replay_stored_logs() -> Counts:
+        if not affected:
+            return {}
+        return replay(store, rules, scratch, affected, decoded=decoded()).counts.events
 
     def index_history() -> Counts:
         skipped = (f"(block_height > {start_height(old)}) IS NOT TRUE" for old in version.earlier)
         history = track(outputs, rules, store.read(REGISTRY)).where(any_of(skipped))
         return index(history.drop("discover_event", "start_height"))
 
-    steps = {
-        "values": lambda: refresh_values(store, rules, affected),
-        "logs": decode_stored_logs,
-        "history": index_history,
-    }
+    steps = {"values": correct_values, "logs": replay_stored_logs, "history": index_history}
     done = dict(version.done)
-    for name, run in steps.items():
-        if name not in done:
-            done[name] = run()
-            saved.record(version, done=dict(done))
+    with scratch:
+        for name, run in steps.items():
+            if name not in done:
+                done[name] = run()
+                saved.record(version, done=dict(done))
     saved.record(version, earlier=[])
     logger.info("switched to version %d of the rules: %s", version.number, done)
     return done

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import redirect_stdout
+from dataclasses import replace
 from hashlib import sha256
 from io import StringIO
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from chainfold.ingest import appending
 from chainfold.ingest.audits import rejected_logs
+from chainfold.ingest.decoding import Decoder
 from chainfold.ingest.events import FROM_START
 from chainfold.ingest.indexer import Indexer
 from chainfold.jobs.repair import replay_raw_logs
@@ -19,9 +21,10 @@ from chainfold.repair import release
 from chainfold.repair.replay import replay
 from chainfold.rules import Field, RuleSet
 from chainfold.sources.export import Export
+from chainfold.sources.node import TableFiles
 from chainfold.storage.store import QUARANTINE, RAW_LOGS
 from chainfold.streaming.followers import TableFollower
-from tests.builders import CLOCK, RULES, frame, node, output, piped, raw_log, rows_of, table
+from tests.builders import CLOCK, RULES, TICK, frame, node, output, piped, raw_log, rows_of, table
 
 
 @pytest.fixture
@@ -154,3 +157,56 @@ def test_logs_are_not_shuffled_for_the_times_of_few_blocks(spark, store, setting
     assert rows_of(store.read(RAW_LOGS), "year(ts)") == [(2026,)]
     by_height = [columns for columns, keys in shuffles if "hashpartitioning(block_height" in keys]
     assert by_height and not [columns for columns in by_height if "log" in columns]
+
+
+def test_a_large_batch_gets_its_heights_without_shuffling_all_transactions(
+    spark, store, tmp_path, shuffles
+):
+    path = str(tmp_path / "transactions")
+    included = spark.range(3000).selectExpr("'tx' || id AS id", "nullif(id % 50, 0) anchr_height")
+    included.union(included.limit(20)).write.parquet(path)
+    files = TableFiles(spark.read.parquet(path), path)
+
+    def index(numbers: range) -> None:
+        source = node(spark, [output(str(n), 90, "beacon", f"tick|{n}") for n in numbers])
+        source = replace(source, transactions=files.rows, transaction_files=files)
+        Indexer(store, RULES, CLOCK).index_arrivals(source.outputs, source)
+
+    index(range(0, 3300, 5))
+    assert shuffles and not [columns for columns, _ in shuffles if "_place" in columns]
+    index(range(1, 3))
+    assert [columns for columns, _ in shuffles if "_place" in columns]
+    heights = {f"tx{n}": n < 3000 and n % 50 or 90 for n in (1, 2, *range(0, 3300, 5))}
+    assert rows_of(store.read(RAW_LOGS), "tx_hash", "block_height") == sorted(heights.items())
+
+
+def test_a_batch_is_tracked_without_shuffling_what_its_calls_returned(spark, store, shuffles):
+    results = [None, {"ret": "unused"}, {"ret": "unused", "logs": [None, "tick|1"]}]
+    third = {**output("a", 20, "beacon"), "inputs": ["x", "y", "z"], "results": results}
+    source = node(spark, [third, {**output("b", 21, "beacon"), "inputs": None, "results": None}])
+    Indexer(store, RULES, CLOCK).index_arrivals(source.outputs, source)
+    assert shuffles and not [c for c, by in shuffles if "results" in c and "contract_id" in by]
+    assert rows_of(store.read(RAW_LOGS), "tx_hash", "log") == [("z", "tick|1")]
+
+
+def test_a_rule_switch_decodes_the_stored_logs_once(spark, store, scratch, monkeypatch):
+    logs = [(5, "tick|1|a"), (20, "tick|2|b"), (20, "tick|2|b"), (5, "tock|3"), (20, "tock|4")]
+    logs += [(5, "tock|5"), (20, "tock|6"), (5, "tock|1e99"), (20, "tock|1e99")]
+    rows = [raw_log(n, height, "beacon", log, "tx") for n, (height, log) in enumerate(logs, 1)]
+    store.load(RAW_LOGS, table(spark, RAW_LOGS, rows))
+    earlier = RuleSet([replace(TICK, from_block_height=1)])
+    indexer, source = Indexer(store, earlier, CLOCK), node(spark, [])
+    indexer.finish_switch(lambda: source)
+    replay(store, earlier, scratch)
+
+    decodings, decode = [], Decoder.decode
+    monkeypatch.setattr(Decoder, "decode", lambda *a: decodings.append(a[0].tables) or decode(*a))
+    wider = replace(TICK, fields=(*TICK.fields, Field("note", "string", "2")))
+    indexer.use_rules(RuleSet([wider, replace(TICK, log_type="tock", event_table="tocks")]))
+    steps = indexer.finish_switch(lambda: source)
+    assert steps == {"values": {"ticks": 2}, "logs": {"tocks": 2}, "history": {}}
+    # Below the new start height, stored rows are corrected but none is added.
+    assert rows_of(store.read("ticks"), "indexer_id", "price", "note") == [(1, 1, "a"), (2, 2, "b")]
+    assert rows_of(store.read("tocks"), "indexer_id", "price") == [(1, 4), (2, 6)]
+    assert rows_of(store.read(QUARANTINE), "log_id") == [(9,)]
+    assert decodings == [["ticks", "tocks"]]
